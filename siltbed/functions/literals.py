@@ -1,4 +1,4 @@
-"""Constants inside plans: control rows, calendars and sorted cut points."""
+"""Constants inside plans: lists of values, control rows and calendars."""
 
 from __future__ import annotations
 
@@ -7,24 +7,26 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from siltbed.functions.expressions import literal
 
 
-def constant_array(values: Sequence[Any], element: DataType) -> Column:
-    """A list as one array expression, which Catalyst folds into a constant."""
-    return F.from_json(F.lit(json.dumps(values, default=lambda day: day.isoformat())), ArrayType(element))
+def constant(value: Any, data_type: DataType) -> str:
+    """Nested lists and dictionaries as one expression, which Catalyst folds into a literal."""
+    text = json.dumps(value, default=lambda moment: moment.isoformat())
+    return f"from_json({literal(text)}, {literal(data_type.json())})"
 
 
-def control_rows(
-    spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType | str
-) -> DataFrame:
+def constant_array(values: Sequence[Any], element: DataType) -> str:
+    return constant(values, ArrayType(element))
+
+
+def control_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
     """A handful of control rows, such as audit records, as a DataFrame that needs no Python worker."""
     element = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0, 1, 1, 1).select(F.inline(constant_array(list(rows), element)))
+    return spark.sql(f"SELECT inline({constant_array(list(rows), element)})")
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -35,17 +37,3 @@ def calendar(spark: SparkSession, first: date, last: date, name: str) -> DataFra
     """One row for each day from `first` to `last`."""
     days = spark.range(0, (last - first).days + 1, 1, 1)
     return days.selectExpr(f"date_add({literal(first)}, CAST(id AS INT)) AS {name}")
-
-
-def range_number(value: Column, cuts: Sequence[Any], element: DataType) -> Column:
-    """How many of the ascending `cuts` are at or below `value`, found by binary search; 0 for null."""
-    if not cuts:
-        return F.lit(0)
-    bounds = constant_array(cuts, element)
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
-
-    def advance(position: Column, step: Column) -> Column:
-        further = position + step
-        return F.when(F.try_element_at(bounds, further) <= value, further).otherwise(position)
-
-    return F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance)

@@ -8,7 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from siltbed.functions.expressions import any_of, quote
+from siltbed.functions.expressions import any_of, quote, quote_all
+from siltbed.functions.literals import constant_array
 
 # A sample of this size misplaces a quantile by one percent with a chance of about 4 in a billion
 # (Dvoretzky-Kiefer-Wolfowitz inequality).
@@ -47,6 +48,20 @@ def fixed_cuts(
     return {name: [cut for cut in values if cut is not None] for name, values in json.loads(cuts).items()}
 
 
+def with_range_number(rows: DataFrame, column: str, cuts: Sequence[Any], name: str) -> DataFrame:
+    """Add `name`: how many of the ascending `fixed_cuts` are at or below the column's value; 0 for null.
+
+    The binary search is spelled out as one expression per level, which keeps it in generated code.
+    """
+    data_type, levels, found = rows.schema[column].dataType, [], "0"
+    for level in reversed(range(len(cuts).bit_length())):
+        stride = 1 << level
+        pivot = f"get({constant_array(cuts[stride - 1 :: 2 * stride], data_type)}, {found})"
+        levels.append(f"2 * {found} + if({pivot} <= {quote(column)}, 1, 0) AS _level_{level}")
+        found = f"_level_{level}"
+    return rows.selectExpr("*", *levels).selectExpr(*quote_all(rows.columns), f"{found} AS {name}")
+
+
 def range_bounds(rows: DataFrame, columns: Sequence[str], ranges: int) -> DataFrame:
     """Rows of `cut_no` and `<column>_bound`: each column's quantiles, within one percent of their rank."""
     counts = rows.selectExpr(*(f"count({quote(name)})" for name in columns)).first()

@@ -13,10 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltbed.functions.expressions import column_list, quote, quote_all
+from siltbed.runtime import input_bytes
 
 HOT_KEY_ROWS = "spark.siltbed.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
+SMALL_INPUT_BYTES = "spark.siltbed.smallInputBytes"
+# Spark's smallest file split: it would read an input below this size in one task anyway.
+DEFAULT_SMALL_INPUT_BYTES = 4 * 1024 * 1024
+
 # Only the largest keys are split. Any key after them holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 # All hot keys together are split into about this many pieces at most; pieces grow beyond that.
@@ -35,6 +40,16 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def small_input_bytes(spark: SparkSession) -> int:
+    """The input size below which no job is spent on planning, set by `spark.siltbed.smallInputBytes`."""
+    return int(spark.conf.get(SMALL_INPUT_BYTES, str(DEFAULT_SMALL_INPUT_BYTES)))
+
+
+def is_small(rows: DataFrame) -> bool:
+    size = input_bytes(rows)
+    return size is not None and size < small_input_bytes(rows.sparkSession)
+
+
 def row_spread(rows: DataFrame) -> str:
     """A number that scatters rows, even identical ones, and is the same when a task runs again."""
     hashable = [field.name for field in rows.schema if "map<" not in field.dataType.simpleString()]
@@ -51,9 +66,9 @@ class HotKeys:
 
     @staticmethod
     def find(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
-        """Count a sample of the key columns. A `row_count` too small for any hot key saves that job."""
+        """Count a sample of the key columns. A small input, or a low bound `row_count`, saves that job."""
         threshold = hot_key_rows(rows.sparkSession)
-        if row_count is not None and row_count < threshold:
+        if is_small(rows) if row_count is None else row_count < threshold:
             return HotKeys(tuple(keys), {}, threshold)
         rate = min(1.0, SAMPLES_PER_HOT_KEY / threshold)
         largest = (

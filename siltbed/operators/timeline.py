@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltbed.functions.expressions import any_of, column_list, quote, quote_all
-from siltbed.functions.literals import range_number
 from siltbed.operators.dedupe import first_per_key
-from siltbed.operators.quantiles import fixed_cuts
-from siltbed.operators.skew import HotKeys, attach_summary
+from siltbed.operators.quantiles import fixed_cuts, with_range_number
+from siltbed.operators.skew import MAX_PIECES, HotKeys, attach_summary
 
 PIECE = "_piece"
 SAMPLES_PER_PIECE = 20
+MIN_SAMPLES = 2_000
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -36,7 +36,9 @@ class Timeline:
     time: str
     ties: tuple[str, ...]
     newest_first: bool
+    pieces: int = 0
     has_crowded_moment: bool = False
+    tasks: int | None = None
 
     @staticmethod
     def of(
@@ -46,24 +48,31 @@ class Timeline:
         ties: Sequence[str] = (),
         newest_first: bool = True,
         hot: HotKeys | None = None,
+        tasks: int | None = None,
     ) -> Timeline:
-        """Find the hot keys of `rows`, unless they are given, and choose where to cut them."""
+        """Find the hot keys of `rows`, unless they are given, and choose where to cut them.
+
+        With `tasks`, `without_copies` spreads the other keys as `repartition(tasks, *keys)` would and gives
+        each piece a task of its own, so that a bucketed write can follow without another shuffle.
+        """
         hot = HotKeys.find(rows, keys) if hot is None else hot
         if not hot:
-            return Timeline(rows, hot, time, tuple(ties), newest_first)
-        located = rows.selectExpr("*", f"struct({hot.key_hash} AS key, {quote(time)} AS time) AS _moment")
-        pieces = max(2, math.ceil(hot.row_count / hot.piece_rows))
-        cuts = fixed_cuts(
-            located.where(hot.is_hot), {"_moment": hot.row_count}, pieces, pieces * SAMPLES_PER_PIECE
-        )["_moment"]
-        piece = range_number(F.col("_moment"), cuts, located.schema["_moment"].dataType)
-        cut = located.withColumn(PIECE, F.when(F.expr(hot.is_hot), piece).otherwise(0)).drop("_moment")
+            return Timeline(rows, hot, time, tuple(ties), newest_first, tasks=tasks)
+        moment = f"if({hot.is_hot}, struct({hot.key_hash} AS key, {quote(time)} AS time), NULL)"
+        located = rows.selectExpr("*", f"{moment} AS _moment")
+        pieces = max(2, min(math.ceil(hot.row_count / hot.piece_rows), tasks or MAX_PIECES))
+        hot_rows, sample_size = located.where(hot.is_hot), max(MIN_SAMPLES, pieces * SAMPLES_PER_PIECE)
+        cuts = fixed_cuts(hot_rows, {"_moment": hot.row_count}, pieces, sample_size)["_moment"]
+        cut = with_range_number(located, "_moment", cuts, PIECE).drop("_moment")
         crowded = any(earlier == later for earlier, later in pairwise(cuts))
-        return Timeline(cut, hot, time, tuple(ties), newest_first, crowded)
+        return Timeline(cut, hot, time, tuple(ties), newest_first, pieces, crowded, tasks)
 
     def reduced(self, reduce: Callable[[DataFrame], DataFrame]) -> Timeline:
-        """The timeline over `reduce(rows)`, an aggregation that groups by all columns it is given."""
-        return replace(self, rows=reduce(self.rows))
+        """The timeline over `reduce(rows)`, an aggregation that groups by all columns it is given.
+
+        It shares the shuffle of `scan`, unless a moment is too crowded for one piece.
+        """
+        return replace(self, rows=reduce(self.rows if self.has_crowded_moment else self._spread(self.rows)))
 
     def without_copies(self, prefer: Sequence[str]) -> Timeline:
         """Of rows equal in key, time and ties, keep the first under the sort expressions `prefer`.
@@ -71,12 +80,12 @@ class Timeline:
         Copies are neighbours in the timeline's own order, so this shares the shuffle and the sort of
         `scan`. Only a single moment too crowded for one piece makes it reduce copies beforehand.
         """
-        rows = self.rows
         if self.has_crowded_moment:
-            return replace(self, rows=first_per_key(rows, [*quote_all(self.hot.keys), *self._moment], prefer))
+            distinct = first_per_key(self.rows, [*quote_all(self.hot.keys), *self._moment], prefer)
+            return replace(self, rows=self._spread(distinct))
         moment = self._moment_struct
-        marked = rows.selectExpr("*", f"lag({moment}) OVER ({self._window(*prefer)}) <=> {moment} AS _copy")
-        return replace(self, rows=marked.where("NOT _copy").drop("_copy"))
+        is_copy = f"lag({moment}) OVER ({self._window(*prefer)}) <=> {moment} AS _copy"
+        return replace(self, rows=self._spread(self.rows).selectExpr("*", is_copy).where("NOT _copy").drop("_copy"))
 
     def scan(
         self,
@@ -112,6 +121,15 @@ class Timeline:
         carried = self._carried_into_pieces(previous, least_before)
         return attach_summary(in_piece, carried, self._partition).selectExpr(*own_columns, *whole)
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each key, or of each piece of a hot key, together."""
+        if not self.tasks:
+            return rows.repartition(*quote_all(self._partition))
+        if not self.hot:
+            return rows.repartition(self.tasks, *quote_all(self.hot.keys))
+        task = f"if({self.hot.is_hot}, {self.tasks} + {PIECE}, pmod(hash({column_list(self.hot.keys)}), {self.tasks}))"
+        return rows.withColumn(PIECE, F.expr(task)).repartitionById(self.tasks + self.pieces, PIECE)
+
     def _carried_into_pieces(self, previous: Mapping[str, str], least_before: Mapping[str, str]) -> DataFrame:
         """For each piece of a hot key, a struct `_carried` that sums up the key's earlier pieces."""
         last_row = "min_by" if self.newest_first else "max_by"

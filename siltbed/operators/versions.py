@@ -55,10 +55,10 @@ class ChangeLog:
     def day(self) -> str:
         return f"CAST({quote(self.time)} AS DATE)"
 
-    def timeline(self, changes: DataFrame, newest_first: bool = True, hot: HotKeys | None = None) -> Timeline:
-        """Each key's distinct changes in order. The rows gain the column `_is_delete`."""
+    def timeline(self, changes: DataFrame, **options) -> Timeline:
+        """Each key's distinct changes in order, with the column `_is_delete`; see `Timeline.of` for options."""
         flagged = changes.selectExpr("*", f"{self.is_delete} AS {IS_DELETE}")
-        ordered = Timeline.of(flagged, self.keys, self.time, [IS_DELETE], newest_first, hot)
+        ordered = Timeline.of(flagged, self.keys, self.time, [IS_DELETE], **options)
         return ordered.without_copies(self.prefer)
 
 
@@ -67,13 +67,15 @@ def newest_changes(changes: DataFrame, log: ChangeLog, *within: str) -> DataFram
     return first_per_key(changes, quote_all([*log.keys, *within]), log.newest_first)
 
 
-def dated_versions(changes: DataFrame, log: ChangeLog, hot: HotKeys | None = None) -> DataFrame:
+def dated_versions(
+    changes: DataFrame, log: ChangeLog, hot: HotKeys | None = None, tasks: int | None = None
+) -> DataFrame:
     """Distinct changes with `from_date`, `to_date`, `version` (1 is the newest) and `active`.
 
     A version lasts until the day before the next one starts, so one that is superseded on its own day
-    ends before it begins. `timed_versions` gives exact bounds.
+    ends before it begins. `timed_versions` gives exact bounds. `hot` and `tasks` are as in `Timeline.of`.
     """
-    ranked = log.timeline(changes, hot=hot).scan(rank="version", previous={"_newer_day": log.day})
+    ranked = log.timeline(changes, hot=hot, tasks=tasks).scan(rank="version", previous={"_newer_day": log.day})
     return ranked.selectExpr(*quote_all(changes.columns), *_dated_validity(log))
 
 

@@ -6,11 +6,9 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from siltbed.functions.expressions import quote, quote_all
-from siltbed.functions.literals import range_number
-from siltbed.operators.quantiles import fixed_cuts
+from siltbed.functions.expressions import quote_all
+from siltbed.operators.quantiles import fixed_cuts, with_range_number
 from siltbed.operators.skew import row_spread
 
 CELLS_PER_FILE = 64
@@ -30,10 +28,9 @@ def z_ordered(
     bits = math.ceil(math.log2(files * CELLS_PER_FILE) / len(columns))
     bits = min(bits, MAX_BITS_PER_COLUMN, 62 // len(columns))
     cuts = fixed_cuts(rows, dict.fromkeys(columns, row_count), 1 << bits, SAMPLES_PER_RANGE << bits)
-    ranges = {
-        f"_range_{position}": range_number(F.col(quote(name)), cuts[name], rows.schema[name].dataType)
-        for position, name in enumerate(columns)
-    }
+    ranged, ranges = rows, [f"_range_{position}" for position in range(len(columns))]
+    for column, name in zip(columns, ranges):
+        ranged = with_range_number(ranged, column, cuts[column], name)
     curve = " | ".join(
         f"shiftleft(shiftright({name}, {bit}) & 1L, {bit * len(columns) + position})"
         for position, name in enumerate(reversed(ranges))
@@ -41,8 +38,7 @@ def z_ordered(
     )
     order = [*quote_all(within), "_z"]
     return (
-        rows.withColumns(ranges)
-        .selectExpr(*quote_all(rows.columns), f"{curve} AS _z", f"{row_spread(rows)} AS _spread")
+        ranged.selectExpr(*quote_all(rows.columns), f"{curve} AS _z", f"{row_spread(rows)} AS _spread")
         .repartitionByRange(files, *order, "_spread")
         .sortWithinPartitions(*order)
         .drop("_z", "_spread")

@@ -4,23 +4,22 @@ Loads may repeat and may come in any order; the tables end up the same. In the *
 carry validity dates and version numbers, which a load renumbers for the keys it touches. In the *append*
 form they carry none, and history only ever gains rows.
 
-A load returns its two writes with history first. Rows only move from current to history, so a stop between
-the two leaves a row in both tables, never in neither, and running the load again repairs it.
+A load reads only the buckets that its keys fall into, shuffles their rows once, and writes both tables from
+that one job. It returns its two writes with history first. Rows only move from current to history, so a stop
+between the two leaves a row in both tables, never in neither, and running the load again repairs it.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Collection
 from dataclasses import dataclass, replace
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from siltbed.functions.expressions import literal, quote_all
 from siltbed.operators.dedupe import first_per_key
-from siltbed.operators.skew import MAX_BROADCAST_KEYS, HotKeys
+from siltbed.operators.skew import MAX_BROADCAST_KEYS, small_input_bytes
 from siltbed.operators.versions import (
     FROM_CURRENT,
     FROM_FEED,
@@ -31,14 +30,18 @@ from siltbed.operators.versions import (
     dated_versions,
     timed_versions,
 )
-from siltbed.runtime import caching, concurrently
-from siltbed.tables import Lake, Mark, Snapshot, StagedWrite, Table, TableDefinition
+from siltbed.runtime import input_bytes
+from siltbed.tables import Lake, Mark, Replace, Snapshot, StagedWrite, Table, TableDefinition
 from siltbed.tables.definition import APPEND_ONLY
+from siltbed.tables.table import stage_split
+
+# Stored rows of other keys bypass the shuffle once the stored part is this many times the size of the load.
+BYPASS_RATIO = 4
 
 
 @dataclass(frozen=True)
 class Incoming:
-    """Valid changes to load, with their number and the buckets into which they fall."""
+    """Valid rows to load, with their number and the buckets into which they fall."""
 
     rows: DataFrame
     row_count: int
@@ -46,27 +49,25 @@ class Incoming:
 
 
 @dataclass(frozen=True)
-class _Scope:
-    """The part of both tables that a load rewrites.
+class _Stored:
+    """The buckets of one table that a load reads.
 
-    If the load's `keys` are few enough to broadcast, only their stored rows are versioned anew and the rest
-    is copied. Otherwise the whole part is versioned, which takes one shuffle where picking rows would take
-    three, and gives untouched keys the values they already have.
+    If a small load's `keys` are given, only their rows are versioned anew and the others are copied.
+    Otherwise all rows are versioned, which gives untouched keys the values they already have.
     """
 
-    current: Snapshot
-    history: Snapshot
-    keys: DataFrame | None
+    snapshot: Snapshot
+    rows: DataFrame
+    keys: DataFrame | None = None
 
-    def affected(self, stored: Snapshot) -> DataFrame:
-        rows = stored.read()
-        return rows if self.keys is None else rows.join(self.keys, self.keys.columns, "left_semi")
+    @property
+    def affected(self) -> DataFrame:
+        return self.rows if self.keys is None else self.rows.join(self.keys, self.keys.columns, "left_semi")
 
-    def replacing(self, stored: Snapshot, changed: DataFrame) -> DataFrame:
-        """All rows of `stored` once its affected ones are replaced by `changed`."""
+    def add_untouched(self, changed: DataFrame, *marks: str) -> DataFrame:
         if self.keys is None:
             return changed
-        untouched = stored.read().join(self.keys, self.keys.columns, "left_anti")
+        untouched = self.rows.join(self.keys, self.keys.columns, "left_anti").selectExpr("*", *marks)
         return changed.unionByName(untouched, allowMissingColumns=True)
 
 
@@ -85,6 +86,8 @@ class Type4Tables:
         """Both tables, created alike on first use. `insert_only` makes a new history refuse other writes."""
         current = lake.create(name, definition)
         stored = current.snapshot().definition
+        if stored.bucket_by not in ((), log.keys):
+            raise ValueError(f"{name} is bucketed by {list(stored.bucket_by)}, not by its keys {list(log.keys)}")
         guard = {APPEND_ONLY: "true"} if insert_only else {}
         location = stored.location and f"{stored.location}_history"
         history = replace(stored, location=location, properties={**stored.properties, **guard})
@@ -98,36 +101,33 @@ class Type4Tables:
         """The append form's rows with exact validity times and versions, derived while reading."""
         return timed_versions(self.combined().drop("table_name"), self.log)
 
-    def measure(self, rows: DataFrame) -> Incoming:
-        """Count changes and find their buckets."""
-        buckets = self.current.snapshot().definition.bucket_set
-        return Incoming(rows, *rows.selectExpr("count(*)", buckets).first())
-
     def stage_versioned(self, incoming: Incoming, mark: Mark, corrections_win: bool = False) -> list[StagedWrite]:
         """Stage a load of the versioned form.
 
         A resent change is ignored, unless `corrections_win`: then the log's own preference decides between
         the stored and the incoming copy.
         """
-        scope = self._scope(incoming)
+        current, history = self._stored(incoming)
         prefer = (*self.log.prefer, f"{ORIGIN} DESC") if corrections_win else (ORIGIN, *self.log.prefer)
-        with caching() as cache:
-            changes = cache(self._change_set(scope, scope.affected(scope.history), incoming, prefer))
-            scope, changes, metrics = self._narrowed(scope, changes)
-            return self._stage_both(scope, changes, mark, metrics)
+        changes = self._versioned(_candidates(current.affected, history.affected, incoming.rows), incoming, prefer)
+        changes, counts = _counting_new(changes)
+        rows = history.add_untouched(current.add_untouched(changes))
+        writes = self._stage_both(rows, rows.columns, current.snapshot, history.snapshot)
+        return _completing(writes, mark, counts, incoming)
 
     def stage_appended(self, incoming: Incoming, mark: Mark) -> list[StagedWrite]:
         """Stage a load of the append form. Of history, only the key, time and flag columns are read."""
-        scope, log = self._scope(incoming), self.log
-        known = scope.affected(scope.history).select(*quote_all([*log.keys, log.time, log.flag]))
+        (current, history), log = self._stored(incoming), self.log
+        known = history.affected
+        if history.snapshot.folders:
+            known = known.select(*quote_all([*log.keys, log.time, log.flag]))
         prefer = (f"{ORIGIN} = '{FROM_HISTORY}' DESC", ORIGIN, *log.prefer)
-        with caching() as cache:
-            changes = self._change_set(scope, known, incoming, prefer).where(f"{ORIGIN} <> '{FROM_HISTORY}'")
-            scope, changes, metrics = self._narrowed(scope, cache(changes))
-            superseded = changes.where("NOT active").drop(ORIGIN, *VALIDITY_COLUMNS)
-            live = scope.replacing(scope.current, changes.where("active").drop(ORIGIN, *VALIDITY_COLUMNS))
-            writes = [partial(self.history.stage, superseded), partial(self.current.stage, live, scope.current)]
-            return self._staged(writes, scope, mark, metrics)
+        changes = self._versioned(_candidates(current.affected, known, incoming.rows), incoming, prefer)
+        changes, counts = _counting_new(changes.where(f"{ORIGIN} <> '{FROM_HISTORY}'"))
+        rows = current.add_untouched(changes, "true AS active")
+        columns = [name for name in rows.columns if name not in VALIDITY_COLUMNS]
+        writes = self._stage_both(rows, columns, current.snapshot, Replace.NOTHING)
+        return _completing(writes, mark, counts, incoming)
 
     def withdraw(self, feed: DataFrame, bad_load: str) -> None:
         """Back the rows for which `bad_load` holds out of the versioned form, as if they had never arrived.
@@ -135,62 +135,49 @@ class Type4Tables:
         `feed` is every valid change that was loaded: copies that lost to a withdrawn row now take its place.
         Here rows move from history to current, so current is published first.
         """
-        bad, still_counts = self.measure(feed.where(bad_load)), f"({bad_load}) IS NOT TRUE"
-        scope, moment = self._scope(bad), [*self.log.keys, self.log.time]
-        moments, others = bad.rows.select(*quote_all(moment)), feed.where(still_counts)
-        if scope.keys is None:
-            resent = first_per_key(others, self.log.identity, self.log.prefer).join(moments.distinct(), moment, "left_semi")
-        else:
+        withdrawn, still_counts = feed.where(bad_load), f"({bad_load}) IS NOT TRUE"
+        buckets = self.current.snapshot().definition.bucket_set
+        bad = Incoming(withdrawn, *withdrawn.selectExpr("count(*)", buckets).first())
+        few = bad.row_count <= MAX_BROADCAST_KEYS
+
+        moment = [*self.log.keys, self.log.time]
+        moments, others = withdrawn.select(*quote_all(moment)), feed.where(still_counts)
+        if few:
             resent = others.join(F.broadcast(moments), moment, "left_semi")
-        candidates = _tagged(scope.affected(scope.current), scope.affected(scope.history), resent).where(still_counts)
-        with caching() as cache:
-            changes = cache(dated_versions(candidates, replace(self.log, prefer=(ORIGIN, *self.log.prefer))))
-            for write in reversed(self._stage_both(scope, changes, Mark(f"withdraw:{uuid.uuid4()}"), {})):
-                write.publish()
-
-    def _scope(self, incoming: Incoming) -> _Scope:
-        current, history = (table.snapshot().in_buckets(incoming.buckets) for table in (self.current, self.history))
-        widened = [
-            replace(stored, definition=stored.definition.accepting(incoming.rows.schema, add_columns=True))
-            for stored in (current, history)
-        ]
-        few = incoming.row_count <= MAX_BROADCAST_KEYS and (current.folders or history.folders)
-        return _Scope(*widened, F.broadcast(incoming.rows.select(*quote_all(self.log.keys))) if few else None)
-
-    def _change_set(self, scope: _Scope, history: DataFrame, incoming: Incoming, prefer: tuple[str, ...]) -> DataFrame:
-        """Incoming and affected stored rows, one per change and versioned anew, each with its origin."""
-        candidates = _tagged(scope.affected(scope.current), history, incoming.rows)
-        known_size = None if scope.current.folders or scope.history.folders else incoming.row_count
-        hot = HotKeys.find(candidates, self.log.keys, known_size)
-        return dated_versions(candidates, replace(self.log, prefer=prefer), hot)
-
-    def _narrowed(self, scope: _Scope, changes: DataFrame) -> tuple[_Scope, DataFrame, dict[str, int]]:
-        """Leave out the buckets that gain no change, so that a repeated load rewrites nothing.
-
-        After a stop between two writes the tables' marks differ, and every bucket in scope is repaired.
-        """
-        definition = scope.current.definition
-        new = changes.where(f"{ORIGIN} = '{FROM_FEED}'")
-        buckets, live, superseded = new.selectExpr(
-            definition.bucket_set, "count_if(active)", "count_if(NOT active)"
-        ).first()
-        metrics = {"new_in_current": live, "new_in_history": superseded}
-        if scope.current.marks != scope.history.marks:
-            return scope, changes, metrics
-        narrow = _Scope(scope.current.in_buckets(buckets), scope.history.in_buckets(buckets), scope.keys)
-        return narrow, changes.where(definition.in_buckets(buckets)), metrics
-
-    def _stage_both(self, scope: _Scope, changes: DataFrame, mark: Mark, metrics: dict[str, int]) -> list[StagedWrite]:
-        history = scope.replacing(scope.history, changes.where("NOT active").drop(ORIGIN))
-        current = scope.replacing(scope.current, changes.where("active").drop(ORIGIN))
-        writes = [partial(self.history.stage, history, scope.history), partial(self.current.stage, current, scope.current)]
-        return self._staged(writes, scope, mark, metrics)
-
-    def _staged(self, writes: list[partial], scope: _Scope, mark: Mark, metrics: dict[str, int]) -> list[StagedWrite]:
-        idle = not (scope.current.folders or scope.history.folders or any(metrics.values()))
-        options = {"merge_schema": True, "mark": mark, "row_count": 0 if idle else None}
-        history, current = concurrently(self.current.folder.spark, (partial(write, **options) for write in writes))
-        return [history, replace(current, metrics=metrics)]
+        else:
+            distinct = first_per_key(others, self.log.identity, self.log.prefer)
+            resent = distinct.join(moments.distinct(), moment, "left_semi")
+
+        current, history = self._stored(bad, load_bytes=0)
+        candidates = _candidates(current.affected, history.affected, resent).where(still_counts)
+        changes = self._versioned(candidates, bad, (ORIGIN, *self.log.prefer)).drop(ORIGIN)
+        rows = history.add_untouched(current.add_untouched(changes))
+        for write in reversed(self._stage_both(rows, rows.columns, current.snapshot, history.snapshot)):
+            write.publish()
+
+    def _stored(self, incoming: Incoming, load_bytes: int | None = None) -> list[_Stored]:
+        """The current and the history rows of the buckets that `incoming` touches."""
+        snapshots = [table.snapshot().in_buckets(incoming.buckets) for table in (self.current, self.history)]
+        parts = [_Stored(snapshot, snapshot.read()) for snapshot in snapshots]
+        if load_bytes is None:
+            load_bytes = input_bytes(incoming.rows) or 0
+        worthwhile = max(BYPASS_RATIO * load_bytes, small_input_bytes(incoming.rows.sparkSession))
+        stored_bytes = input_bytes(*(part.rows for part in parts if part.snapshot.folders))
+        if incoming.row_count > MAX_BROADCAST_KEYS or stored_bytes <= worthwhile:
+            return parts
+        keys = F.broadcast(incoming.rows.select(*quote_all(self.log.keys)).distinct())
+        return [replace(part, keys=keys) for part in parts]
+
+    def _versioned(self, candidates: DataFrame, incoming: Incoming, prefer: tuple[str, ...]) -> DataFrame:
+        """One row per change, versioned anew, in tasks that each hold a single bucket or a piece of hot keys."""
+        tasks = self.current.snapshot().definition.bucket_tasks([candidates], len(incoming.buckets))
+        return dated_versions(candidates, replace(self.log, prefer=prefer), tasks=tasks)
+
+    def _stage_both(
+        self, rows: DataFrame, columns: list[str], current: Snapshot, history: Replace | Snapshot
+    ) -> list[StagedWrite]:
+        destinations = {"history": (self.history, history), "current": (self.current, current)}
+        return stage_split(rows, columns, "if(active, 'current', 'history')", destinations)
 
 
 def combined_view(tables: dict[str, DataFrame]) -> DataFrame:
@@ -199,9 +186,26 @@ def combined_view(tables: dict[str, DataFrame]) -> DataFrame:
     return current.unionByName(history, allowMissingColumns=True)
 
 
-def _tagged(current: DataFrame, history: DataFrame, incoming: DataFrame) -> DataFrame:
+def _candidates(current: DataFrame, history: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored and incoming changes together, each with its origin."""
     tagged = incoming.selectExpr("*", f"'{FROM_FEED}' AS {ORIGIN}")
     for rows, origin in ((current, FROM_CURRENT), (history, FROM_HISTORY)):
-        stored = rows.drop(*VALIDITY_COLUMNS).selectExpr("*", f"'{origin}' AS {ORIGIN}")
-        tagged = tagged.unionByName(stored, allowMissingColumns=True)
-    return tagged
+        tagged = tagged.unionByName(rows.selectExpr("*", f"'{origin}' AS {ORIGIN}"), allowMissingColumns=True)
+    return tagged.drop(*VALIDITY_COLUMNS)
+
+
+def _counting_new(changes: DataFrame) -> tuple[DataFrame, Observation]:
+    """`changes` without their origin, counting the new ones as they are written."""
+    counts = Observation()
+    observed = changes.observe(
+        counts,
+        F.expr(f"count_if({ORIGIN} = '{FROM_FEED}' AND active) AS new_in_current"),
+        F.expr(f"count_if({ORIGIN} = '{FROM_FEED}' AND NOT active) AS new_in_history"),
+    )
+    return observed.drop(ORIGIN), counts
+
+
+def _completing(writes: list[StagedWrite], mark: Mark, counts: Observation, incoming: Incoming) -> list[StagedWrite]:
+    """Only the last write carries the load's mark: until it is published, the load has to be done again."""
+    history, current = writes
+    return [history, replace(current, mark=mark, metrics=counts.get if incoming.row_count else {})]

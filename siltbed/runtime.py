@@ -1,25 +1,23 @@
-"""Session-level helpers: settings, shared scratch space, caching and concurrent Spark jobs."""
+"""Session-level helpers: settings, shared scratch space and Spark jobs that run side by side."""
 
 from __future__ import annotations
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from siltbed.storage import Folder, OwnFolder
-
-T = TypeVar("T")
-Cache = Callable[[DataFrame], DataFrame]
+from siltbed.storage import Folder, OwnFolder, escape_glob
 
 MAX_CONCURRENT_JOBS = 8
 
-# Lets adaptive execution coalesce small partitions and split skewed ones in plans that get cached.
-ADAPTIVE_CACHING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_CHECKPOINT_DIR_LOCK = threading.Lock()
+# What Spark's planner reports for an input whose size it does not know.
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,37 +26,53 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
-        ADAPTIVE_CACHING: "true",
+        # A few loads generate more classes than the default of 100, and would compile them again each time.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("siltbed")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
+def checkpoint_folder(spark: SparkSession) -> Folder:
     """The shared folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="siltbed-"))
-    return context.getCheckpointDir()
+    with _CHECKPOINT_DIR_LOCK:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get("spark.checkpoint.dir", None)
+            if configured is None and not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="siltbed-"))
+    return Folder.at(spark, context.getCheckpointDir())
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Store `rows` in the shared checkpoint folder, where they outlive any executor."""
-    checkpoint_dir(rows.sparkSession)
+    checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new folder in the shared checkpoint folder that lasts as long as the application."""
-    folder = Folder.at(spark, checkpoint_dir(spark)).new_child("siltbed_")
+    folder = checkpoint_folder(spark).new_child("siltbed_")
     folder.remove_at_exit()
     return folder
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for a new folder that nobody watches, and that so needs no _SUCCESS file."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+
+
+def input_bytes(*frames: DataFrame) -> int | None:
+    """The size of everything that `frames` read, or None if Spark cannot tell. No job is run."""
+    total = 0
+    for rows in frames:
+        scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+        total += sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
+    return total if total < _UNKNOWN_SIZE else None
+
+
+def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that small jobs do not leave the cluster idle."""
     actions = list(actions)
     if len(actions) <= 1:
@@ -68,28 +82,46 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [future.result() for future in futures]
 
 
-@contextmanager
-def caching() -> Iterator[Cache]:
-    """Yields a function that persists a DataFrame until the block ends."""
-    held: list[DataFrame] = []
+class Workspace:
+    """Scratch tables and background actions for one `with` block, which awaits and removes them as it ends."""
 
-    def cache(rows: DataFrame) -> DataFrame:
-        held.append(rows.persist())
-        return rows
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = checkpoint_folder(spark).new_child("siltbed_work_")
+        # Actions may await one another, so there are more threads than callers start at once.
+        self._pool = ThreadPoolExecutor(4 * MAX_CONCURRENT_JOBS)
 
-    try:
-        yield cache
-    finally:
-        for rows in reversed(held):
-            rows.unpersist()
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._pool.shutdown()
+        self._folder.remove()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once, for several jobs to read.
+
+        They go to Parquet files in the shared checkpoint folder. Unlike a cache, those survive the loss of
+        executors, take none of their memory and tell the planner their true size.
+        """
+        path = self._folder.new_child("rows_").path
+        unmarked_writer(rows).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+    def start[T](self, action: Callable[[], T]) -> Future[T]:
+        """Run `action` in the background, in the caller's job group and scheduler pool."""
+        return self._pool.submit(inheritable_thread_target(self.spark)(action))
 
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one session setting for the length of a block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

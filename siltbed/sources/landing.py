@@ -5,6 +5,7 @@ Both give rows of `file_path` (relative), `file_date` and `raw_line`, so every j
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -15,14 +16,16 @@ from pyspark.sql import DataFrame
 from siltbed.functions.expressions import evaluated_once, literal
 from siltbed.functions.literals import control_rows, no_rows
 from siltbed.functions.parsing import LINE, line_content
-from siltbed.runtime import concurrently
+from siltbed.runtime import concurrently, unmarked_writer
 from siltbed.sources.timeslice import ALL_DATES, PathPattern, Timeslice
 from siltbed.storage import Folder, escape_glob
 
 _LINES = f"file_path STRING, file_date DATE, {LINE} STRING"
 
 # Paths that could leave the landing folder, or that a file system may refuse.
-_UNSAFE_PATH = r"(^|/)\.{0,2}(/|$)|[\p{Cntrl}:\\]|.{200}"
+_UNSAFE_PATH = re.compile(r"(^|/)\.{0,2}(/|$)|[\x00-\x1f:\\]")
+_MAX_PATH_BYTES = 200
+_BYTE_ORDER_MARK_BYTES = 3
 
 
 class Landing(Protocol):
@@ -41,17 +44,17 @@ class LandingFolder:
         return [path for path in self.root.glob(pattern.glob(timeslice)) if pattern.date_of(path)]
 
     def lines(self, pattern: PathPattern, timeslice: Timeslice = ALL_DATES) -> DataFrame:
-        spark, paths = self.root.spark, self.files(pattern, timeslice)
-        if not paths:
+        spark, found = self.root.spark, self.root.sizes(pattern.glob(timeslice))
+        sizes = {path: size for path, size in found.items() if pattern.date_of(path)}
+        if not sizes:
             return no_rows(spark, _LINES)
-        text = spark.read.text([escape_glob(f"{self.root.path}/{path}") for path in paths], lineSep="\n")
-        # A blank line is no record, but it lets counts per file include the files that are empty.
-        blanks = control_rows(spark, ({"file_path": path, LINE: ""} for path in paths), _LINES).drop("file_date")
-        return (
-            self._with_paths(text, pattern)
-            .unionByName(blanks)
-            .selectExpr("file_path", f"{pattern.date_sql('file_path')} AS file_date", f"{line_content(LINE)} AS {LINE}")
-        )
+        text = spark.read.text([escape_glob(f"{self.root.path}/{path}") for path in sizes], lineSep="\n")
+        lines = self._with_paths(text, pattern)
+        # A blank line is no record, but it lets counts per file include the files that have no line.
+        if blanks := [{"file_path": path, LINE: ""} for path, size in sizes.items() if size <= _BYTE_ORDER_MARK_BYTES]:
+            lines = lines.unionByName(control_rows(spark, blanks, lines.schema))
+        day = pattern.date_sql("file_path")
+        return lines.selectExpr("file_path", f"{day} AS file_date", f"{line_content(LINE)} AS {LINE}")
 
     def stream(self, pattern: PathPattern, max_files_per_batch: int | None = None) -> DataFrame:
         """A stream of `file_path` and `raw_line` over files as they land. Read its batches as a `LineTable`."""
@@ -89,14 +92,14 @@ class LineTable:
         absolute, climbs with `..` or is otherwise no usable file name are left in the table.
         """
         staging = root.new_child("_unpacked_")
-        (
-            self.rows.where(f"NOT file_path RLIKE {literal(_UNSAFE_PATH)}")
+        lines = (
+            self.rows.where(f"octet_length(file_path) BETWEEN 1 AND {_MAX_PATH_BYTES}")
             .sortWithinPartitions("file_path", *self.order)
             .select("file_path", LINE)
-            .write.partitionBy("file_path")
-            .text(staging.path)
         )
-        return {unquote(name.removeprefix("file_path=")): staging / name for name in staging.glob("file_path=*")}
+        unmarked_writer(lines).partitionBy("file_path").text(staging.path)
+        files = {unquote(name.removeprefix("file_path=")): staging / name for name in staging.glob("file_path=*")}
+        return {path: pieces for path, pieces in files.items() if not _UNSAFE_PATH.search(path)}
 
     def restore(self, root: Folder) -> LandingFolder:
         """Lay all files out under their paths below `root`."""

@@ -6,6 +6,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -55,12 +56,14 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """Sorted relative paths of the files and folders that match `pattern`."""
-        found = self._fs.api.globStatus(self._fs.path(f"{escape_glob(self.path)}/{pattern}"))
-        return sorted(status.getPath().toString()[len(self.path) + 1 :] for status in found or ())
+        return sorted(self._matches(pattern))
 
-    def size(self, relative: str) -> int:
-        """Bytes in a file, or in all files below a folder."""
-        return self._fs.api.getContentSummary(self._at(relative)).getLength()
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes in each file, or below each folder, that matches `pattern`."""
+        return {
+            path: status.getLen() if status.isFile() else self._fs.api.getContentSummary(status.getPath()).getLength()
+            for path, status in self._matches(pattern).items()
+        }
 
     def read_text(self, relative: str) -> str:
         stream = self._fs.api.open(self._at(relative))
@@ -96,7 +99,11 @@ class Folder:
         """A folder below this one with a unique name that starts with `prefix`."""
         return OwnFolder(self.spark, f"{self.path}/{prefix}{uuid.uuid4().hex[:16]}", self._fs)
 
-    def _at(self, relative: str = ""):
+    def _matches(self, pattern: str) -> dict[str, JavaObject]:
+        found = self._fs.api.globStatus(self._fs.path(f"{escape_glob(self.path)}/{pattern}"))
+        return {status.getPath().toString()[len(self.path) + 1 :]: status for status in found or ()}
+
+    def _at(self, relative: str = "") -> JavaObject:
         return self._fs.path(f"{self.path}/{relative}" if relative else self.path)
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import warnings
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields, replace
 from typing import Any
 
@@ -13,8 +14,11 @@ from pyspark.sql.types import NullType, StructField, StructType
 from siltbed.errors import SchemaMismatch
 from siltbed.functions.expressions import column_list, quote
 from siltbed.operators.constraints import Rule
+from siltbed.runtime import input_bytes
 
 BUCKET = "_bucket"
+# A task that rewrites part of a bucket gets about this many bytes of input files.
+TASK_BYTES = 64 * 1024 * 1024
 
 # Properties that change how a table behaves. Any other property is only stored.
 APPEND_ONLY = "appendOnly"
@@ -78,18 +82,27 @@ class TableDefinition:
 
     @property
     def bucket(self) -> str:
-        """A row's bucket number. A table without buckets counts as the single bucket 0."""
-        if not self.bucket_by:
-            return "0"
-        return f"CAST(pmod(xxhash64({column_list(self.bucket_by)}), {self.buckets}) AS INT)"
+        """A row's bucket, by the hash that `repartition` uses. A table without buckets counts as bucket 0."""
+        return f"pmod(hash({column_list(self.bucket_by)}), {self.buckets})" if self.bucket_by else "0"
 
     @property
     def bucket_set(self) -> str:
         """An aggregate for the distinct buckets of some rows."""
         return f"collect_set({self.bucket})"
 
-    def in_buckets(self, buckets: Collection[int]) -> str:
-        return f"{self.bucket} IN ({', '.join(map(str, sorted(buckets)))})" if buckets else "false"
+    def bucket_tasks(self, inputs: Sequence[DataFrame], buckets_used: int | None = None) -> int | None:
+        """How many ways to repartition `inputs` by the bucket columns; None for a table without buckets.
+
+        It is a multiple of the bucket count, so each task gets rows of one bucket and writes them as they are.
+        """
+        if not self.bucket_by:
+            return None
+        size = input_bytes(*inputs)
+        if size is None:
+            per_bucket = int(inputs[0].sparkSession.conf.get("spark.sql.shuffle.partitions")) / self.buckets
+        else:
+            per_bucket = size / TASK_BYTES / (buckets_used or self.buckets)
+        return self.buckets * max(1, math.ceil(per_bucket))
 
     def is_on(self, name: str, default: bool = False) -> bool:
         return self.properties.get(name, str(default)).lower() == "true"
@@ -119,8 +132,8 @@ class TableDefinition:
                 )
         return replace(self, schema=StructType(stored))
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """`rows` with exactly the table's columns in order; columns they lack are null."""
+    def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """`rows` with the table's columns in order, null where they lack one, and the select items `extra`."""
         given = {column.name.lower() for column in rows.schema if column.dataType != NullType()}
         return rows.selectExpr(
             *(
@@ -128,5 +141,6 @@ class TableDefinition:
                 if column.name.lower() in given
                 else f"CAST(NULL AS {column.dataType.simpleString()}) AS {quote(column.name)}"
                 for column in self.schema
-            )
+            ),
+            *extra,
         )

@@ -68,6 +68,11 @@ class Snapshot:
             grouped[partition_of(folder)].append(folder)
         return grouped
 
+    @property
+    def bucket_count(self) -> int:
+        """How many buckets of a bucketed table hold rows."""
+        return len({folder.rpartition("/")[2] for folder in self.folders})
+
     def with_folders(self, folders: Iterable[str]) -> Snapshot:
         return replace(self, folders=tuple(folders))
 

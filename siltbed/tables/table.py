@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltbed.errors import AppendOnlyViolation, ConcurrentWrite
+from siltbed.functions.expressions import quote_all
 from siltbed.operators import merge as merging
 from siltbed.operators.change_feed import diff
 from siltbed.storage import Folder, OwnFolder
@@ -25,8 +26,8 @@ from siltbed.tables.definition import APPEND_ONLY, AUTO_COMPACT, CHANGE_FEED, Ta
 from siltbed.tables.snapshot import BATCH, Mark, Snapshot, partition_of
 
 VERSIONS = "_versions"
-# With autoCompact, a partition is compacted once this many writes have added folders to it.
-AUTO_COMPACT_FOLDERS = 32
+# With autoCompact, a table is checked for small files whenever it has gained this many versions.
+AUTO_COMPACT_VERSIONS = 32
 
 
 class Replace(Enum):
@@ -121,26 +122,27 @@ class Table:
         merge_schema: bool = False,
         mark: Mark | None = None,
         row_count: int | None = None,
-        load: str | None = None,
+        arranged: bool = False,
+        files_by: str | None = None,
     ) -> StagedWrite:
         """Write `rows` without publishing them.
 
         `replacing` is a kind of overwrite, or the part of the table from which `rows` were computed.
-        `merge_schema` lets new columns in. A known `row_count` saves counting, and `load` keeps the rows of
-        each of its values in files of their own.
+        `merge_schema` lets new columns in. A known `row_count` saves counting, and rows already `arranged` by
+        partition save a shuffle. `files_by` keeps each value of an expression in files of its own.
         """
-        before = self.snapshot()
-        if replacing is not Replace.NOTHING:
-            self._require_changeable(before)
-        if before.has(mark):
+        definition = self._definition_after(rows.schema, replacing, merge_schema)
+        if self.snapshot().has(mark):
             return StagedWrite(self, None, mark=mark)
-        definition = before.definition
-        if replacing is Replace.ROWS_AND_SCHEMA:
-            definition = replace(definition, schema=None)
-        definition = definition.accepting(rows.schema, add_columns=merge_schema)
-        folders = []
-        if row_count != 0:
-            folders = writing.write_batch(rows, definition, self._data, self._new_batch(), row_count, load)
+        if row_count == 0:
+            return StagedWrite(self, definition.schema, (), replacing, mark)
+        batch = self._new_batch()
+        writing.write_rows(rows, definition, batch, row_count, arranged, part=files_by)
+        if files_by:
+            folders = [folder for part in batch.glob(f"{writing.PART}=*") for folder in self._adopt(batch / part)]
+            batch.remove()
+        else:
+            folders = self._folders_in(batch)
         return StagedWrite(self, definition.schema, tuple(folders), replacing, mark)
 
     def stage_merge(
@@ -170,6 +172,10 @@ class Table:
         target = stored.read()
         if not unique_source:
             merging.require_unambiguous(target, source, on)
+        layout = stored.definition
+        tasks = layout.bucket_tasks([target, source], stored.bucket_count) if layout.bucket_by == tuple(on) else None
+        if tasks:
+            target, source = (rows.repartition(tasks, *quote_all(on)) for rows in (target, source))
 
         counts = Observation()
         actions = (merging.INSERTED, merging.UPDATED, merging.DELETED)
@@ -179,7 +185,7 @@ class Table:
         if all(clause.action == merging.INSERTED for clause in clauses):
             merged, stored = merged.where(f"{merging.ACTION} = '{merging.INSERTED}'"), Replace.NOTHING
         rows = merged.where(f"{merging.ACTION} <> '{merging.DELETED}'").drop(merging.ACTION)
-        staged = self.stage(rows, stored, merge_schema=merge_schema, mark=mark)
+        staged = self.stage(rows, stored, merge_schema=merge_schema, mark=mark, arranged=bool(tasks))
         return replace(staged, metrics=counts.get)
 
     def publish(self, write: StagedWrite) -> None:
@@ -188,8 +194,8 @@ class Table:
             return
         if not self._try_save(write.applied_to(before)):
             raise ConcurrentWrite(f"another writer published version {before.version + 1} of {self.name}")
-        if write.replacing is Replace.NOTHING and before.definition.is_on(AUTO_COMPACT):
-            self.compact(min_folders=AUTO_COMPACT_FOLDERS)
+        if before.definition.is_on(AUTO_COMPACT) and self._latest.version % AUTO_COMPACT_VERSIONS == 0:
+            self.compact()
 
     def append(self, rows: DataFrame, **options) -> StagedWrite:
         return self.stage(rows, **options).publish()
@@ -212,25 +218,23 @@ class Table:
         touched = stored.where_partition(BATCH, batches)
         return self.stage(touched.read().where(f"({condition}) IS NOT TRUE"), touched).publish()
 
-    def stage_compaction(self, file_bytes: int = writing.TARGET_FILE_BYTES, min_folders: int = 1) -> StagedWrite:
+    def stage_compaction(self, file_bytes: int = writing.TARGET_FILE_BYTES) -> StagedWrite:
         """Rewrite, without publishing, the partitions whose files are far from `file_bytes` in size.
 
         Rows do not change, so append-only tables allow it. A Z-ordered table is clustered anew.
         """
         stored = self.snapshot()
-        crowded = stored.with_folders(
-            folder for folders in stored.partitions.values() if len(folders) >= min_folders for folder in folders
-        )
-        targets = writing.file_targets(crowded, file_bytes) if crowded.folders else {}
-        chosen = crowded.with_folders(folder for folder in crowded.folders if partition_of(folder) in targets)
+        targets = writing.file_targets(stored, file_bytes) if stored.folders else {}
+        chosen = stored.with_folders(folder for folder in stored.folders if partition_of(folder) in targets)
+        batch = self._new_batch()
         if targets and stored.definition.zorder_by:
-            folders = writing.write_batch(chosen.read(), stored.definition, self._data, self._new_batch())
+            writing.write_rows(chosen.read(), stored.definition, batch)
         else:
-            folders = writing.write_compacted(chosen, targets, self._new_batch())
-        return StagedWrite(self, None, tuple(folders), chosen)
+            writing.write_compacted(chosen, targets, batch)
+        return StagedWrite(self, None, tuple(self._folders_in(batch)), chosen)
 
-    def compact(self, file_bytes: int = writing.TARGET_FILE_BYTES, min_folders: int = 1) -> StagedWrite:
-        staged = self.stage_compaction(file_bytes, min_folders)
+    def compact(self, file_bytes: int = writing.TARGET_FILE_BYTES) -> StagedWrite:
+        staged = self.stage_compaction(file_bytes)
         return staged.publish() if staged.folders else staged
 
     def changes(self, keys: Sequence[str], first_version: int) -> DataFrame:
@@ -270,6 +274,23 @@ class Table:
         if snapshot.definition.is_on(APPEND_ONLY):
             raise AppendOnlyViolation(f"{self.name} is append-only")
 
+    def _definition_after(self, schema: StructType, replacing: Replace | Snapshot, widen: bool) -> TableDefinition:
+        """The definition that a write would leave. It raises if the table may not take that write."""
+        before = self.snapshot()
+        if replacing is not Replace.NOTHING:
+            self._require_changeable(before)
+        kept = None if replacing is Replace.ROWS_AND_SCHEMA else before.definition.schema
+        return replace(before.definition, schema=kept).accepting(schema, add_columns=widen)
+
+    def _adopt(self, written: Folder) -> list[str]:
+        """Move a folder that was just written in this table's layout into it, as a batch of its own."""
+        batch = self._new_batch()
+        written.move_to(batch)
+        return self._folders_in(batch)
+
+    def _folders_in(self, batch: Folder) -> list[str]:
+        return self._data.glob(batch.name + "/*=*" * len(self._latest.definition.folder_columns))
+
     def _new_batch(self) -> OwnFolder:
         batch = self._data.new_child(f"{BATCH}=")
         self._own_batches.append(batch)
@@ -299,5 +320,28 @@ class Table:
         return saved
 
 
+def stage_split(
+    rows: DataFrame, columns: Sequence[str], part: str, destinations: Mapping[str, tuple[Table, Replace | Snapshot]]
+) -> list[StagedWrite]:
+    """Stage `columns` of `rows` for several tables of one layout, computing the rows once.
+
+    The expression `part` gives each row's key in `destinations`, which holds a table and what to replace in it.
+    The tables gain the columns that they lack. Rows for bucketed tables must be arranged by bucket.
+    """
+    schema = StructType([rows.schema[name] for name in columns])
+    first, *others = (table._definition_after(schema, replacing, True) for table, replacing in destinations.values())
+    if any((other.folder_columns, other.bucket) != (first.folder_columns, first.bucket) for other in others):
+        raise ValueError(f"the layouts of {[table.name for table, _ in destinations.values()]} differ")
+    (host, _), *_ = destinations.values()
+    staging = host._new_batch()
+    writing.write_rows(rows, first, staging, arranged=not first.partitioned_by, part=part)
+    writes = []
+    for value, (table, replacing) in destinations.items():
+        written = staging / f"{writing.PART}={value}"
+        writes.append(StagedWrite(table, schema, tuple(table._adopt(written)) if written.exists() else (), replacing))
+    staging.remove()
+    return writes
+
+
 def _version_file(version: int) -> str:
     return f"{VERSIONS}/{version:010d}.json"

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltbed.errors import ConstraintViolation
-from siltbed.functions.expressions import literal, quote_all
+from siltbed.functions.expressions import quote_all
 from siltbed.operators.constraints import VIOLATION_MESSAGE, enforced
 from siltbed.operators.zorder import z_ordered
-from siltbed.runtime import concurrently
-from siltbed.storage import Folder, OwnFolder
+from siltbed.runtime import concurrently, unmarked_writer
+from siltbed.storage import OwnFolder
 from siltbed.tables.definition import BUCKET, OPTIMIZE_WRITE, ZORDER_FILE_ROWS, ZORDER_MIN_FILES, TableDefinition
 from siltbed.tables.snapshot import BATCH, Snapshot
 
@@ -24,75 +24,71 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 DEFAULT_ZORDER_MIN_FILES = 8
 DEFAULT_ZORDER_FILE_ROWS = 1_000_000
 
+PART = "_part"
 
-def write_batch(
+
+def write_rows(
     rows: DataFrame,
     definition: TableDefinition,
-    data: Folder,
-    batch: OwnFolder,
+    folder: OwnFolder,
     row_count: int | None = None,
-    load: str | None = None,
-) -> list[str]:
-    """Write `rows` under the table's constraints and return the folders written, relative to `data`.
+    arranged: bool = False,
+    part: str | None = None,
+) -> None:
+    """Write `rows` under the table's constraints. A failed write removes `folder` again.
 
-    With `load`, an expression, each of its values gets batch folders of its own, as if it had been appended
-    separately, although one job writes them all.
+    `arranged` says that each task already holds rows of few partitions. With the expression `part`, one job
+    fills a subfolder `_part=<value>` for each of its values.
     """
-    rows = enforced(definition.conform(rows), definition.rules)
-    folders = definition.folder_columns
-    if definition.bucket_by:
-        rows = rows.selectExpr("*", f"{definition.bucket} AS {BUCKET}")
-    if load:
-        prefix = batch.name.removeprefix(f"{BATCH}=")
-        rows = rows.selectExpr("*", f"concat_ws('_', {literal(prefix)}, CAST({load} AS STRING)) AS {BATCH}")
-        folders = [BATCH, *folders]
+    added = [f"{part} AS {PART}"] if part else []
+    added += [f"{definition.bucket} AS {BUCKET}"] if definition.bucket_by else []
+    levels = [PART, *definition.folder_columns] if part else definition.folder_columns
+    rows = enforced(definition.conform(rows, *added), definition.rules)
     try:
-        writer = _laid_out(rows, definition, folders, row_count).write.partitionBy(*folders)
-        writer.mode("append").parquet(data.path if load else batch.path)
+        if definition.zorder_by:
+            rows = _clustered(rows, definition, levels, rows.count() if row_count is None else row_count)
+        elif not arranged and definition.is_on(OPTIMIZE_WRITE, default=bool(levels)):
+            # Unlike a repartition, a rebalance lets adaptive execution split a partition that is too large.
+            rows = rows.hint("rebalance", *quote_all(levels))
+        unmarked_writer(rows).partitionBy(*levels).parquet(folder.path)
     except (PySparkException, Py4JJavaError) as error:
-        batch.remove()
+        folder.remove()
         if broken := re.search(f"{VIOLATION_MESSAGE}([^;\n]+);", str(error)):
             raise ConstraintViolation(f"{VIOLATION_MESSAGE}{broken[1]}") from error
         raise
-    return data.glob(f"{batch.name}*" + "/*=*" * len(definition.folder_columns))
 
 
 def file_targets(snapshot: Snapshot, file_bytes: int) -> dict[str, int]:
-    """The partitions with too many or too large files, each with the number of files it should have."""
+    """The partitions worth compacting, each with the number of files it should have.
+
+    Those are the ones whose files average under a quarter of `file_bytes`, or include one of twice that size.
+    """
     sizes = (
         snapshot.files()
         .groupBy(F.expr(f"regexp_extract(path, '.*/{BATCH}=[^/]+/?(.*)/[^/]+$', 1) AS partition"))
-        .agg(F.expr(f"ceil(sum(length) / {file_bytes}) AS wanted"), F.expr("count(*) AS files"))
+        .agg(*map(F.expr, ["count(*) AS files", "sum(length) AS bytes", "max(length) AS largest"]))
+        .where(f"files > ceil(4 * bytes / {file_bytes}) OR largest > {2 * file_bytes}")
     )
-    return {row.partition: row.wanted for row in sizes.where("files <> wanted").collect()}
+    return {row.partition: math.ceil(row.bytes / file_bytes) for row in sizes.collect()}
 
 
-def write_compacted(snapshot: Snapshot, targets: dict[str, int], batch: OwnFolder) -> list[str]:
-    """Rewrite each partition of `targets` into its number of files and return the folders written.
+def write_compacted(snapshot: Snapshot, targets: dict[str, int], batch: OwnFolder) -> None:
+    """Rewrite each partition of `targets` into its number of files.
 
     Small files are merged without a shuffle, which keeps the order of their rows.
     """
+    folders = snapshot.partitions
 
-    def rewrite(partition: str, files: int) -> str:
-        rows = snapshot.with_folders(partitions[partition]).read().drop(*snapshot.definition.partitioned_by)
+    def rewrite(partition: str, files: int) -> None:
+        rows = snapshot.with_folders(folders[partition]).read().drop(*snapshot.definition.partitioned_by)
         sized = rows.coalesce(files) if len(rows.inputFiles()) > files else rows.repartition(files)
-        folder = f"{batch.name}/{partition}".rstrip("/")
-        sized.write.parquet(f"{snapshot.data.path}/{folder}")
-        return folder
-
-    partitions = snapshot.partitions
-    return concurrently(batch.spark, (partial(rewrite, partition, files) for partition, files in targets.items()))
-
-
-def _laid_out(rows: DataFrame, definition: TableDefinition, folders: list[str], row_count: int | None) -> DataFrame:
-    """Arrange rows so that each task writes a few large files instead of one into every partition."""
-    if definition.zorder_by:
-        row_count = rows.count() if row_count is None else row_count
-        file_rows = int(definition.properties.get(ZORDER_FILE_ROWS, DEFAULT_ZORDER_FILE_ROWS))
-        min_files = int(definition.properties.get(ZORDER_MIN_FILES, DEFAULT_ZORDER_MIN_FILES))
-        files = max(min_files, math.ceil(row_count / file_rows))
-        return z_ordered(rows, definition.zorder_by, files, row_count, within=folders)
-    if definition.is_on(OPTIMIZE_WRITE, default=bool(folders)):
-        # Unlike a repartition, a rebalance lets adaptive execution split a partition that is too large.
-        return rows.hint("rebalance", *quote_all(folders))
-    return rows
+        unmarked_writer(sized).parquet((batch / partition).path)
+
+    concurrently(batch.spark, (partial(rewrite, partition, files) for partition, files in targets.items()))
+
+
+def _clustered(rows: DataFrame, definition: TableDefinition, levels: list[str], row_count: int) -> DataFrame:
+    file_rows = int(definition.properties.get(ZORDER_FILE_ROWS, DEFAULT_ZORDER_FILE_ROWS))
+    min_files = int(definition.properties.get(ZORDER_MIN_FILES, DEFAULT_ZORDER_MIN_FILES))
+    files = max(min_files, math.ceil(row_count / file_rows))
+    return z_ordered(rows, definition.zorder_by, files, row_count, within=levels)
