@@ -20,8 +20,8 @@ def join_preferences(load: Load) -> DataFrame:
     """Each customer record paired with each preference record of its id and file date."""
     customers, preferences = load.sources.values()
     on = ["id"] if load.run.parameters.get(MATCH_ACROSS_DAYS) else ["id", "_timeslice"]
-    pairs = balanced_join(customers, preferences.select(*on, "allow_contact"), on, load.records)
-    return load.cache(_with_partition_key(pairs))
+    pairs = balanced_join(customers, preferences.select(*on, "allow_contact"), on)
+    return load.keep(_with_partition_key(pairs))
 
 
 def customers_only(load: Load) -> DataFrame:
@@ -46,7 +46,7 @@ def join_arrivals(load: Load) -> dict[str, DataFrame]:
         .where(f"greatest(_arrival, _partner_arrival) = {batch}")
         .drop("_arrival", "_partner_arrival")
     )
-    return {**arrived, "raw.customer": load.cache(_with_partition_key(pairs))}
+    return {**arrived, "raw.customer": load.keep(_with_partition_key(pairs))}
 
 
 def dimension_rows(load: Load) -> DataFrame:

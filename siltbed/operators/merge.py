@@ -16,6 +16,7 @@ ACTION = "_action"
 INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
 
 _MATCHED = "target._present AND source._present"
+_IN_SOURCE = "source._present"
 _ONLY_IN_SOURCE = "target._present IS NULL"
 _ONLY_IN_TARGET = "source._present IS NULL"
 
@@ -58,6 +59,11 @@ def delete_missing(when: str = "true") -> Clause:
     return Clause(_ONLY_IN_TARGET, DELETED, when)
 
 
+def ignore(when: str) -> Clause:
+    """Let source rows do nothing: they are not inserted, and the rows that they match stay as they are."""
+    return Clause(_IN_SOURCE, KEPT, when)
+
+
 def upsert(when: str = "true") -> list[Clause]:
     """Insert new keys, and replace known ones where `when` holds."""
     return [update_all(when), insert_all()]
@@ -96,22 +102,20 @@ def merge(target: DataFrame, source: DataFrame, on: Sequence[str], clauses: Sequ
     """
     inserts = any(clause.rows == _ONLY_IN_SOURCE for clause in clauses)
     matches = " AND ".join(f"target.{key} = source.{key}" for key in quote_all(on))
-    joined = (
-        target.selectExpr("*", "true AS _present")
-        .alias("target")
-        .join(source.selectExpr("*", "true AS _present").alias("source"), F.expr(matches), "full" if inserts else "left")
-    )
+    stored, incoming = (rows.selectExpr("*", "true AS _present") for rows in (target, source))
+    joined = stored.alias("target").join(incoming.alias("source"), F.expr(matches), "full" if inserts else "left")
     choices = "".join(
         f" WHEN {clause.rows} AND ({clause.condition}) THEN {number}" for number, clause in enumerate(clauses)
     )
     actions = "".join(f" WHEN {number} THEN '{clause.action}'" for number, clause in enumerate(clauses))
+    action = f"CASE _clause{actions} ELSE '{KEPT}' END"
     in_source = {name.lower() for name in source.columns}
     return (
         joined.withColumn("_clause", F.expr(f"CASE{choices} END"))
-        .where("_clause IS NOT NULL OR target._present")
+        .where(f"target._present OR {action} = '{INSERTED}'")
         .selectExpr(
             *(_merged_column(name, name.lower() in in_source, clauses) for name in target.columns),
-            f"CASE _clause{actions} ELSE '{KEPT}' END AS {ACTION}",
+            f"{action} AS {ACTION}",
         )
     )
 

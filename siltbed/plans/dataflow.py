@@ -4,28 +4,26 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from itertools import takewhile
-from typing import TypeVar
+from itertools import batched, takewhile
 
 from pyspark.sql import DataFrame
 
 from siltbed.errors import LoadRefused, ThresholdBreach
 from siltbed.operators.thresholds import ERROR
-from siltbed.plans.intake import Intake, Source
-from siltbed.plans.runs import FAILED, REFUSED, SUCCEEDED, LoadRecord, Run, TargetCounts, is_complete, stage_audit
-from siltbed.plans.targets import SAVE_MODES, StagedTarget, Target
-from siltbed.runtime import Cache, caching, concurrently
+from siltbed.plans.intake import FileSource, Intake, Source, file_dates
+from siltbed.plans.runs import FAILED, REFUSED, SUCCEEDED, LoadRecord, Run, is_complete, stage_audit
+from siltbed.plans.targets import CheckedLoad, Target
+from siltbed.runtime import MAX_CONCURRENT_JOBS, Workspace, concurrently
 from siltbed.sources.landing import Landing
 from siltbed.tables import Lake, Mark, StagedWrite
 
 logger = logging.getLogger(__name__)
 
-T = TypeVar("T")
-
 # What a breached error threshold does: nothing more than a warning, keep the load out, or also raise.
 RECORD, REFUSE, FAIL = "record", "refuse", "fail"
 
@@ -34,17 +32,20 @@ RECORD, REFUSE, FAIL = "record", "refuse", "fail"
 class Load:
     """What a transformation is given.
 
-    `sources` are the well-formed rows by source name, `records` the most that any of them has, and `days`
-    their file dates. `cache` keeps a DataFrame until the run ends; use it on a costly result, because a
-    target reads its rows more than once.
+    `sources` are the well-formed rows by source name. `keep` computes a DataFrame once for the rest of the
+    run; use it on a costly result, because a target reads its rows more than once.
     """
 
     lake: Lake
     run: Run
     sources: Mapping[str, DataFrame]
-    records: int
-    days: Sequence[date]
-    cache: Cache
+    keep: Callable[[DataFrame], DataFrame]
+    intakes: Sequence[Intake]
+
+    @property
+    def days(self) -> list[date]:
+        """The dates of the files that the run reads."""
+        return file_dates(self.intakes)
 
 
 Transform = Callable[[Load], DataFrame | Mapping[str, DataFrame]]
@@ -56,14 +57,24 @@ def unchanged(load: Load) -> DataFrame:
     return rows
 
 
+@dataclass(frozen=True)
+class _CheckedRun:
+    """A run whose rows are read, transformed and checked. `refused` holds file dates, or None for all of it."""
+
+    run: Run
+    intakes: Sequence[Intake] = ()
+    refused: Collection[date | None] = ()
+    loads: Sequence[CheckedLoad] = ()
+
+
 @dataclass(frozen=True)
 class PreparedRun:
     """A run whose Spark jobs are done and whose writes are not yet visible."""
 
     dataflow: Dataflow
     run: Run
-    writes: Sequence[StagedWrite]
-    records: Sequence[LoadRecord]
+    writes: Sequence[StagedWrite] = ()
+    records: Sequence[LoadRecord] = ()
 
     def publish(self) -> list[LoadRecord]:
         """Publish exceptions, then each target after its quarantine, then the audit record."""
@@ -75,7 +86,7 @@ class PreparedRun:
         return list(self.records)
 
     def stop_before(self, table: str) -> None:
-        """Give the run up just before `table` is published, which is the state a crash there would leave."""
+        """Give the run up just before `table` is published, to rehearse recovery from a crash there."""
         for write in takewhile(lambda write: write.table.name != table, self.writes):
             write.publish()
         self.dataflow.record_failure(self.run, f"stopped before {table} was published")
@@ -103,6 +114,8 @@ class Dataflow:
     def __post_init__(self) -> None:
         if self.on_error_threshold not in (RECORD, REFUSE, FAIL):
             raise ValueError(f"on_error_threshold is {RECORD}, {REFUSE} or {FAIL}, not {self.on_error_threshold!r}")
+        if self.landing is None and self._file_sources:
+            raise ValueError(f"{self.name} reads files, so it needs a landing folder")
 
     def create_targets(self) -> None:
         """Create the target tables, empty, ahead of the first run, which would otherwise do so."""
@@ -111,51 +124,41 @@ class Dataflow:
 
     def run(self, run: Run | None = None) -> list[LoadRecord]:
         """Run, by default for today in UTC. Returns a record per load; none if the run was already complete."""
-        run = run or Run()
-        return self._with_retries(run, lambda: self.prepare(run).publish())
+        return self.run_all([run or Run()])
 
     def run_all(self, runs: Iterable[Run]) -> list[LoadRecord]:
-        """Apply several runs in order. The transformation must not read the targets.
+        """Apply several runs in order. Neither the sources nor the transformation may read the targets.
 
-        Appends and overwrites do not depend on what is stored, so their Spark jobs run side by side and only
-        publishing keeps the order.
+        The next few runs are read and checked while earlier ones are saved, which keeps the cluster busy
+        during a backfill. Only a run that may have to infer a schema waits for its turn.
         """
-        runs = list(runs)
-        if any(SAVE_MODES[run.save_mode or target.mode].needs for run in runs for target in self.targets):
-            return [record for run in runs for record in self.run(run)]
-        attempts = (partial(self._with_retries, run, partial(self.prepare, run)) for run in runs)
-        return [record for prepared in concurrently(self.lake.spark, attempts) for record in prepared.publish()]
+        at_once = 1 if any(source.infer_schema for source in self._file_sources) else MAX_CONCURRENT_JOBS
+        records = []
+        for group in batched(runs, at_once):
+            with Workspace(self.lake.spark) as work:
+                started = [work.start(partial(self._check, run, work)) for run in group]
+                for run, checked in zip(group, started):
+                    records += self._complete(run, checked)
+        return records
 
     def prepare(self, run: Run) -> PreparedRun:
         """Do all of a run's work without making any of it visible."""
-        finished = Mark(f"{self.name}:{run.run_id}", run.sequence)
-        if is_complete(self.lake, finished):
-            return PreparedRun(self, run, [], [])
-        with caching() as cache:
-            reads = (partial(source.read, self.lake, self.landing, run, cache) for source in self.sources)
-            intakes = concurrently(self.lake.spark, reads)
-            loads = _file_dates(intakes) if run.by_day else [None]
-            refused = {day for day in loads if self._refuses(intakes, day)}
-            outputs = {} if None in refused else self._outputs(run, intakes, refused, cache)
-            targets = [target for target in self.targets if target.name in outputs]
-            staged = concurrently(
-                self.lake.spark,
-                [intake.stage_exceptions for intake in intakes]
-                + [partial(target.stage, self.lake, outputs[target.name], run) for target in targets],
-            )
-        exceptions, saved = staged[: len(intakes)], list(zip(targets, staged[len(intakes) :]))
-        records = [self._record(run, day, intakes, [] if day in refused else saved, day in refused) for day in loads]
-        writes = [write for group in exceptions for write in group]
-        writes += [write for _, outcome in saved for write in outcome.writes]
-        return PreparedRun(self, run, [*writes, stage_audit(self.lake, records, finished)], records)
+        with Workspace(self.lake.spark) as work:
+            return self._stage(self._check(run, work))
 
     def record_failure(self, run: Run, reason: str) -> None:
         stage_audit(self.lake, [LoadRecord.of(self.name, run, FAILED, error=reason)]).publish()
 
-    def _with_retries(self, run: Run, attempt: Callable[[], T]) -> T:
-        for retries_left in reversed(range(self.retries + 1)):
+    @property
+    def _file_sources(self) -> list[FileSource]:
+        return [source for source in self.sources if isinstance(source, FileSource)]
+
+    def _complete(self, run: Run, checked: Future[_CheckedRun]) -> list[LoadRecord]:
+        """Save and publish a run. Each failed attempt is audited, and a retry starts from the sources again."""
+        attempt, retries_left = lambda: self._stage(checked.result()), self.retries
+        while True:
             try:
-                return attempt()
+                return attempt().publish()
             except ThresholdBreach:
                 raise
             except Exception as error:
@@ -163,47 +166,67 @@ class Dataflow:
                 if isinstance(error, LoadRefused) or not retries_left:
                     raise
                 logger.warning("run %s of %s failed and will be tried again: %s", run.run_id, self.name, error)
-                time.sleep(self.retry_wait_seconds)
-
-    def _refuses(self, intakes: Sequence[Intake], day: date | None) -> bool:
-        errors = (breach.level == ERROR for intake in intakes for breach in intake.breaches(day))
-        return self.on_error_threshold != RECORD and any(errors)
-
-    def _outputs(self, run: Run, intakes: Sequence[Intake], refused: set[date], cache: Cache) -> Mapping[str, DataFrame]:
-        if not self.targets:
-            return {}
-        sources = {intake.name: intake.rows(sorted(refused)) for intake in intakes}
-        records = max((intake.counts().records for intake in intakes), default=0)
-        days = [day for day in _file_dates(intakes) if day not in refused]
-        outputs = self.transform(Load(self.lake, run, sources, records, days, cache))
-        names = [target.name for target in self.targets]
+            time.sleep(self.retry_wait_seconds)
+            attempt, retries_left = partial(self.prepare, run), retries_left - 1
+
+    def _check(self, run: Run, work: Workspace) -> _CheckedRun:
+        """The part of a run that does not depend on the rows stored in its targets."""
+        if is_complete(self.lake, self._completion(run)):
+            return _CheckedRun(run)
+        spark = self.lake.spark
+        reads = [partial(source.read, self.lake, self.landing, run, work) for source in self.sources]
+        intakes = concurrently(spark, reads)
+        refused = self._refused(run, intakes)
+        if None in refused or not self.targets:
+            return _CheckedRun(run, intakes, refused)
+
+        sources = {intake.name: intake.rows(without_days=refused) for intake in intakes}
+        outputs = self._by_target(self.transform(Load(self.lake, run, sources, work.keep, intakes)))
+        checks = [partial(target.check, self.lake, rows, run, work) for target, rows in outputs]
+        return _CheckedRun(run, intakes, refused, concurrently(spark, checks))
+
+    def _stage(self, checked: _CheckedRun) -> PreparedRun:
+        run, intakes = checked.run, checked.intakes
+        if is_complete(self.lake, self._completion(run)):
+            return PreparedRun(self, run)
+        saved = concurrently(self.lake.spark, [load.stage for load in checked.loads])
+        records = [
+            LoadRecord.of(
+                self.name,
+                run,
+                REFUSED if day in checked.refused else SUCCEEDED,
+                day,
+                sources={intake.name: intake.counts(day) for intake in intakes},
+                targets={} if day in checked.refused else {target.name: target.counts(day) for target in saved},
+                breaches=[breach for intake in intakes for breach in intake.breaches(day)],
+            )
+            for day in _load_days(run, intakes)
+        ]
+        audit = stage_audit(self.lake, records, self._completion(run))
+        writes = [intake.exceptions.result() for intake in intakes if intake.exceptions]
+        writes += [write for target in saved for write in target.writes]
+        return PreparedRun(self, run, [*writes, audit], records)
+
+    def _completion(self, run: Run) -> Mark:
+        return Mark(f"{self.name}:{run.run_id}", run.sequence)
+
+    def _refused(self, run: Run, intakes: Sequence[Intake]) -> list[date | None]:
+        if self.on_error_threshold == RECORD:
+            return []
+        return [
+            day
+            for day in _load_days(run, intakes)
+            if any(breach.level == ERROR for intake in intakes for breach in intake.breaches(day))
+        ]
+
+    def _by_target(self, outputs: DataFrame | Mapping[str, DataFrame]) -> list[tuple[Target, DataFrame]]:
         if isinstance(outputs, DataFrame):
-            return dict.fromkeys(names, outputs)
-        if undeclared := set(outputs) - set(names):
+            return [(target, outputs) for target in self.targets]
+        if undeclared := set(outputs) - {target.name for target in self.targets}:
             raise ValueError(f"{self.name} declares no target named {sorted(undeclared)}")
-        return outputs
-
-    def _record(
-        self,
-        run: Run,
-        day: date | None,
-        intakes: Sequence[Intake],
-        saved: Sequence[tuple[Target, StagedTarget]],
-        refused: bool,
-    ) -> LoadRecord:
-        return LoadRecord.of(
-            self.name,
-            run,
-            REFUSED if refused else SUCCEEDED,
-            day,
-            sources={intake.name: intake.counts(day) for intake in intakes},
-            targets={
-                target.name: outcome.counts.get(day, TargetCounts(run.save_mode or target.mode))
-                for target, outcome in saved
-            },
-            breaches=[breach for intake in intakes for breach in intake.breaches(day)],
-        )
-
-
-def _file_dates(intakes: Sequence[Intake]) -> list[date]:
-    return sorted({file.day for intake in intakes for file in intake.files if file.day})
+        return [(target, outputs[target.name]) for target in self.targets if target.name in outputs]
+
+
+def _load_days(run: Run, intakes: Sequence[Intake]) -> list[date | None]:
+    """The loads that a run consists of: one for each file date, or a single one without a date."""
+    return file_dates(intakes) if run.by_day else [None]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,10 +20,12 @@ def applied_days(dimension: Table) -> list[date]:
     return sorted(date.fromisoformat(name.removeprefix(_SNAPSHOT)) for name in writers if name.startswith(_SNAPSHOT))
 
 
-def stage_snapshot(dimension: Table, snapshot: DataFrame, keys: Sequence[str], day: date, holds: DataFrame) -> StagedWrite:
+def stage_snapshot(
+    dimension: Table, snapshot: DataFrame, keys: Sequence[str], day: date, holds: Callable[[], DataFrame]
+) -> StagedWrite:
     """Stage the full snapshot of `day`, whether it comes in turn or late. A day is applied once.
 
-    `snapshot` has one row per key and a boolean `_held`; `holds` has the keys and the `day` of rows that
+    `snapshot` has one row per key and a boolean `_held`; `holds` gives the keys and the `day` of rows that
     were held in other snapshots. If the dimension is partitioned by `current`, a snapshot in turn rewrites
     only the open versions and adds the ones it closes beside the closed ones.
     """
@@ -31,7 +33,7 @@ def stage_snapshot(dimension: Table, snapshot: DataFrame, keys: Sequence[str], d
     later_days = [applied for applied in applied_days(dimension) if applied > day]
     if later_days:
         versions, can_change = stored.read(), f"to_date >= {midnight(literal(day))}"
-        later_holds = holds.where(f"day > {literal(day)}")
+        later_holds = holds().where(f"day > {literal(day)}")
         rewritten = slot_snapshot(versions.where(can_change), snapshot, keys, day, later_days, later_holds)
     else:
         if "current" in stored.definition.partitioned_by:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from siltbed.functions.expressions import date_key, literal, midnight, quote_all
 from siltbed.functions.parsing import CORRUPT, LINE
 from siltbed.plans.runs import Run
-from siltbed.runtime import caching
+from siltbed.runtime import Workspace
 from siltbed.sources.feeds import Feed, malformed, well_formed
 from siltbed.storage import Folder
 from siltbed.tables import Mark, Table
@@ -55,9 +55,9 @@ def reprocess(exceptions: Table, corrected: Feed, recovered: Table) -> None:
     stored = examined.read()
     of_feed = f"feed = {literal(corrected.name)}"
     arrived_since = latest.with_folders(sorted(set(latest.folders) - set(examined.folders))).read()
-    with caching() as cache:
+    with Workspace(stored.sparkSession) as work:
         lines = stored.where(of_feed).withColumnRenamed(CORRUPT, "_line").selectExpr("*", f"_line AS {LINE}")
-        reread = cache(corrected.parse(lines))
+        reread = work.keep(corrected.parse(lines))
         repaired = well_formed(reread).selectExpr(
             *quote_all(corrected.schema.names), f"_line AS {CORRUPT}", "_filename", "_timeslice"
         )

@@ -17,7 +17,7 @@ from siltbed.operators.constraints import breaks_any
 from siltbed.operators.dedupe import first_per_key
 from siltbed.plans.exceptions import as_exceptions
 from siltbed.plans.runs import SIDE_TABLE, Run
-from siltbed.runtime import caching, concurrently
+from siltbed.runtime import Workspace, concurrently
 from siltbed.sources.exports import IS_RECORD, entity_lines
 from siltbed.sources.feeds import well_formed
 from siltbed.sources.landing import Landing
@@ -46,17 +46,15 @@ class ExportLoader:
 
     def append(self, run: Run, entities: Sequence[str] | None = None) -> None:
         """Append the records of `entities`, by default of all. An entity without any gets an empty table."""
-        with caching() as cache:
-            records = {entity: cache(self._records(entity, run)) for entity in entities or self.schemas}
-            appends = [
-                partial(self.table(entity).stage, self._loaded(entity, rows), merge_schema=True, mark=run.mark)
-                for entity, rows in records.items()
-            ]
-            staged = concurrently(self.lake.spark, appends)
-            if records:
-                self._stage_rejected(records, run).publish()
-        for write in staged:
-            write.publish()
+        spark, entities = self.lake.spark, list(entities or self.schemas)
+        if not entities:
+            return
+        with Workspace(spark) as work:
+            parsed = concurrently(spark, [partial(self._records, entity, run, work) for entity in entities])
+            records = dict(zip(entities, parsed))
+            appends = [partial(self._stage_loaded, entity, rows, run) for entity, rows in records.items()]
+            for write in concurrently(spark, [partial(self._stage_rejected, records, run), *appends]):
+                write.publish()
 
     def upsert(self, run: Run, entity: str, keys: Sequence[str], newest_by: Sequence[str]) -> None:
         """Merge each export range into the entity's table, keeping per key the record greatest in `newest_by`.
@@ -66,8 +64,8 @@ class ExportLoader:
         table = self.table(entity)
         source, stored = (", ".join(f"{side}.{quote(name)}" for name in newest_by) for side in ("source", "target"))
         clauses = merge.upsert(when=f"struct({source}) > struct({stored})")
-        with caching() as cache:
-            records = cache(self._records(entity, run))
+        with Workspace(self.lake.spark) as work:
+            records = self._records(entity, run, work)
             self._stage_rejected({entity: records}, run).publish()
             loaded = self._loaded(entity, records)
             for first, last in sorted(loaded.select("_range_from", "_range_to").distinct().collect()):
@@ -76,7 +74,7 @@ class ExportLoader:
                 mark = Mark(f"{run.run_id}:{first}:{last}", run.sequence)
                 table.merge(newest, keys, clauses, merge_schema=True, unique_source=True, mark=mark)
 
-    def _records(self, entity: str, run: Run) -> DataFrame:
+    def _records(self, entity: str, run: Run, work: Workspace) -> DataFrame:
         """An entity's records. `_corrupt_record` holds the line of each one that cannot load."""
         schema = self.schemas[entity]
         lines = entity_lines(self.landing, entity, run.timeslice).where(IS_RECORD)
@@ -84,12 +82,15 @@ class ExportLoader:
         parsed = parse_json(lines.selectExpr(*origin, LINE, f"{LINE} AS _line"), schema)
         unfit = f"{CORRUPT} IS NOT NULL OR {breaks_any(TableDefinition(schema).rules)}"
         kept = quote_all(name for name in parsed.columns if name not in (CORRUPT, "_line"))
-        return parsed.selectExpr(*kept, f"if({unfit}, _line, NULL) AS {CORRUPT}")
+        return work.keep(parsed.selectExpr(*kept, f"if({unfit}, _line, NULL) AS {CORRUPT}"))
 
     def _loaded(self, entity: str, records: DataFrame) -> DataFrame:
         fields = quote_all(self.schemas[entity].names)
         return well_formed(records).selectExpr(*fields, "file_path AS _filename", "_range_from", "_range_to")
 
+    def _stage_loaded(self, entity: str, records: DataFrame, run: Run) -> StagedWrite:
+        return self.table(entity).stage(self._loaded(entity, records), merge_schema=True, mark=run.mark)
+
     def _stage_rejected(self, records: Mapping[str, DataFrame], run: Run) -> StagedWrite:
         rejected = reduce(DataFrame.unionByName, (as_exceptions(rows, entity, run) for entity, rows in records.items()))
         mark = Mark(f"{run.run_id}:{','.join(records)}", run.sequence)

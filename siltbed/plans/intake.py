@@ -2,26 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from siltbed.errors import MissingFiles
 from siltbed.functions.expressions import date_array, literal, midnight, quote, quote_all
 from siltbed.operators.thresholds import Breach, Thresholds
 from siltbed.plans.exceptions import as_exceptions, write_bad_records
 from siltbed.plans.runs import SIDE_TABLE, Run, SourceCounts
-from siltbed.runtime import Cache
-from siltbed.sources.feeds import CSV, IS_RECORD, RECORD_COUNTS, Feed, well_formed
+from siltbed.runtime import Workspace
+from siltbed.sources.feeds import CSV, IS_RECORD, Feed, counts_per_file, well_formed
 from siltbed.sources.landing import Landing
 from siltbed.sources.schemas import SchemaRepository, csv_field_types, json_field_types, schema_of
 from siltbed.sources.sql import SqlTemplate
 from siltbed.sources.timeslice import Timeslice
-from siltbed.tables import Lake, StagedWrite
+from siltbed.tables import Lake, Mark, StagedWrite
 from siltbed.tables.lake import split_name
 
 SAVED_SCHEMAS = "_schemas"
@@ -36,17 +36,28 @@ class FileCount(NamedTuple):
 
 @dataclass(frozen=True)
 class Intake:
-    """What one source delivers to a run. `rows` gives its good rows, leaving out the given file dates."""
+    """What one source delivers to a run: the select items `columns` of its good `records`.
+
+    Its `files` are counted, and its `exceptions` staged, while the run goes on.
+    """
 
     name: str
-    files: Sequence[FileCount]
     thresholds: Thresholds
-    rows: Callable[[Collection[date]], DataFrame]
-    stage_exceptions: Callable[[], list[StagedWrite]] = list
+    records: DataFrame
+    columns: Sequence[str]
+    files: Future[list[FileCount]]
+    exceptions: Future[StagedWrite] | None = None
+
+    def rows(self, without_days: Collection[date] = ()) -> DataFrame:
+        """The good rows, leaving out those of the given file dates."""
+        kept = self.records
+        if without_days:
+            kept = kept.where(f"NOT array_contains({date_array(without_days)}, file_date)")
+        return kept.selectExpr(*self.columns)
 
     def counts(self, day: date | None = None) -> SourceCounts:
         """The totals of one file date, or of the whole run."""
-        files = [file for file in self.files if day in (None, file.day)]
+        files = [file for file in self.files.result() if day in (None, file.day)]
         return SourceCounts(
             [file.path for file in files], sum(file.records for file in files), sum(file.exceptions for file in files)
         )
@@ -56,6 +67,11 @@ class Intake:
         return self.thresholds.breaches(self.name, counts.records, counts.exceptions)
 
 
+def file_dates(intakes: Sequence[Intake]) -> list[date]:
+    """The dates for which any of the sources has a file, oldest first."""
+    return sorted({file.day for intake in intakes for file in intake.files.result() if file.day})
+
+
 @dataclass(frozen=True)
 class FileSource:
     """A feed of landed files.
@@ -74,29 +90,17 @@ class FileSource:
     required: bool = False
     infer_schema: bool = False
 
-    def read(self, lake: Lake, landing: Landing, run: Run, cache: Cache) -> Intake:
+    def read(self, lake: Lake, landing: Landing, run: Run, work: Workspace) -> Intake:
         """Parse the timeslice once; counts, good rows and exceptions all come from that one pass."""
         feed = self._with_saved_schema(lake, landing, run) if self.infer_schema else self.feed
-        lines = cache(feed.classify(landing, run.timeslice))
-        per_file = lines.groupBy("file_path", "file_date").agg(*map(F.expr, RECORD_COUNTS))
-        files = sorted(FileCount(*row) for row in per_file.collect())
-        if self.required and not files:
+        lines = work.keep(feed.classify(landing, run.timeslice))
+        files = work.start(lambda: sorted(FileCount(*row) for row in counts_per_file(lines).collect()))
+        if self.required and not files.result():
             raise MissingFiles(f"{self.name} has no files for {run.timeslice}")
         records = lines.where(IS_RECORD)
-
-        def rows(without_days: Collection[date]) -> DataFrame:
-            kept = well_formed(records).where(f"NOT array_contains({date_array(without_days)}, file_date)")
-            return kept.selectExpr(*quote_all(feed.schema.names), *self.lineage_columns(run))
-
-        def stage_exceptions() -> list[StagedWrite]:
-            exceptions, count = as_exceptions(records, feed.name, run), sum(file.exceptions for file in files)
-            if self.bad_records_path and count:
-                write_bad_records(exceptions, lake.root / self.bad_records_path, run)
-            table = lake.create(self.exceptions_table or f"{self.name}_exceptions", SIDE_TABLE)
-            mark = replace(run.mark, writer=f"{run.run_id}:{self.name}")
-            return [table.stage(exceptions, mark=mark, row_count=count)]
-
-        return Intake(self.name, files, self.thresholds, rows, stage_exceptions)
+        exceptions = work.start(lambda: self._stage_exceptions(lake, records, files.result(), run))
+        columns = [*quote_all(feed.schema.names), *self.lineage_columns(run)]
+        return Intake(self.name, self.thresholds, well_formed(records), columns, files, exceptions)
 
     def lineage_columns(self, run: Run) -> list[str]:
         """Select items for the lineage of rows that have `file_path` and `file_date`."""
@@ -108,6 +112,13 @@ class FileSource:
         }
         return [f"{values[kind]} AS {quote(column)}" for kind, column in self.lineage.items()]
 
+    def _stage_exceptions(self, lake: Lake, records: DataFrame, files: Sequence[FileCount], run: Run) -> StagedWrite:
+        exceptions, count = as_exceptions(records, self.feed.name, run), sum(file.exceptions for file in files)
+        if self.bad_records_path and count:
+            write_bad_records(exceptions, lake.root / self.bad_records_path, run)
+        table = lake.create(self.exceptions_table or f"{self.name}_exceptions", SIDE_TABLE)
+        return table.stage(exceptions, mark=Mark(f"{run.run_id}:{self.name}", run.sequence), row_count=count)
+
     def _with_saved_schema(self, lake: Lake, landing: Landing, run: Run) -> Feed:
         repository = SchemaRepository(lake.root / SAVED_SCHEMAS)
         if repository.get(self.name) is None:
@@ -116,7 +127,7 @@ class FileSource:
                 raise MissingFiles(f"{self.name} has no schema, and no file for {run.timeslice} to infer one from")
             first = Timeslice.of(first_day)
             if self.feed.format == CSV:
-                fields = csv_field_types(self.feed, landing, first).dropDuplicates(["field_no"]).orderBy("field_no")
+                fields = csv_field_types(self.feed, landing, first, per=["file_date"]).orderBy("field_no")
             else:
                 fields = json_field_types(landing.lines(self.feed.pattern, first), ["file_date"]).orderBy("field_name")
             repository.save(self.name, schema_of(fields.collect()))
@@ -142,10 +153,12 @@ class SqlSource:
         parameters = {"database": database, "table": table, "timeslice": day, "load_time": run.load_time}
         return self.template.read(lake.spark, {**parameters, **run.parameters}, self.view)
 
-    def read(self, lake: Lake, landing: Landing | None, run: Run, cache: Cache) -> Intake:
+    def read(self, lake: Lake, landing: Landing | None, run: Run, work: Workspace) -> Intake:
+        if run.by_day:
+            raise ValueError(f"{self.name} has no file dates, so it cannot be loaded day by day in one run")
         rows = self.select(lake, run)
-        count = FileCount(self.name, run.timeslice.single_day(), rows.count(), 0)
-        return Intake(self.name, [count], self.thresholds, lambda without_days: rows)
+        counted = work.start(lambda: [FileCount(self.name, run.timeslice.single_day(), rows.count(), 0)])
+        return Intake(self.name, self.thresholds, rows, ["*"], counted)
 
 
 Source = FileSource | SqlSource

@@ -1,27 +1,26 @@
-"""The targets of a dataflow: checking rows against a table's constraints and saving them in some mode."""
+"""The targets of a dataflow: checking rows against a table's constraints before they are saved."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from siltbed.errors import ConstraintViolation
-from siltbed.functions.expressions import literal, quote, quote_all
-from siltbed.operators import constraints, merge
-from siltbed.operators.constraints import Rule
+from siltbed.functions.expressions import quote, quote_all
+from siltbed.operators import constraints
 from siltbed.operators.dedupe import first_per_key
-from siltbed.operators.scd2 import HELD
-from siltbed.operators.versions import ChangeLog, newest_changes
-from siltbed.plans.dimension import stage_snapshot
-from siltbed.plans.runs import SIDE_TABLE, Run, TargetCounts
-from siltbed.plans.type4 import Incoming, Type4Tables
-from siltbed.runtime import caching, concurrently
-from siltbed.tables import Lake, Replace, StagedWrite, Table, TableDefinition
+from siltbed.operators.versions import ChangeLog
+from siltbed.plans.quarantine import stage_quarantine
+from siltbed.plans.runs import Run, TargetCounts
+from siltbed.plans.save_modes import SAVE_MODES, Batch
+from siltbed.runtime import Workspace
+from siltbed.tables import Lake, StagedWrite, TableDefinition
 
 QUARANTINE, FAIL = "quarantine", "fail"
 # Runs that load day by day find each row's day in this lineage column.
@@ -29,11 +28,39 @@ DAY_COLUMN = "_timeslice"
 
 
 @dataclass(frozen=True)
-class StagedTarget:
-    """A target's writes in publishing order, and its row counts by file date (None for a whole run)."""
+class StagedLoad:
+    """The writes of one load into the target `name`, in publishing order."""
 
+    name: str
+    mode: str
     writes: Sequence[StagedWrite]
-    counts: Mapping[date | None, TargetCounts]
+    tallies: Mapping[date | None, Row]
+
+    def counts(self, day: date | None = None) -> TargetCounts:
+        """The counts of one file date if the run loads day by day, else of the whole run."""
+        tally = self.tallies.get(day, Row(written=0, quarantined=0))
+        metrics = {name: value for write in self.writes for name, value in write.metrics.items()}
+        return TargetCounts(self.mode, tally.written, tally.quarantined, metrics)
+
+    def publish(self) -> StagedLoad:
+        for write in self.writes:
+            write.publish()
+        return self
+
+
+@dataclass(frozen=True)
+class CheckedLoad:
+    """Rows that are split by a target's constraints, and wait for their turn to be saved."""
+
+    target: Target
+    tallies: Mapping[date | None, Row]
+    quarantine: Future[StagedWrite]
+    save: Callable[[], list[StagedWrite]]
+
+    def stage(self) -> StagedLoad:
+        """Save the rows against what the table holds now. Nothing is visible until published."""
+        writes = self.save()
+        return StagedLoad(self.target.name, self.target.mode, [self.quarantine.result(), *writes], self.tallies)
 
 
 @dataclass(frozen=True)
@@ -62,163 +89,60 @@ class Target:
             raise ValueError(f"{self.name} has the unknown save mode {self.mode!r}; choose from {list(SAVE_MODES)}")
         if (needed := SAVE_MODES[self.mode].needs) and not getattr(self, needed):
             raise ValueError(f"{self.name} needs {needed} for the save mode {self.mode}")
+        if self.keep_first and not self.keys:
+            raise ValueError(f"{self.name} needs keys for keep_first")
         if self.on_violation not in (QUARANTINE, FAIL):
             raise ValueError(f"on_violation is {QUARANTINE} or {FAIL}, not {self.on_violation!r}")
 
-    @property
-    def quarantine_table(self) -> str:
-        return f"{self.name}_quarantine"
+    def load(self, lake: Lake, rows: DataFrame, run: Run | None = None) -> StagedLoad:
+        """Check, save and publish `rows`, for loads that need no dataflow around them."""
+        with Workspace(lake.spark) as work:
+            return self.check(lake, rows, run or Run(), work).stage().publish()
 
-    def load(self, lake: Lake, rows: DataFrame, run: Run | None = None) -> StagedTarget:
-        """Stage and publish `rows`, for loads that need no dataflow around them."""
-        staged = self.stage(lake, rows, run or Run())
-        for write in staged.writes:
-            write.publish()
-        return staged
+    def check(self, lake: Lake, rows: DataFrame, run: Run, work: Workspace) -> CheckedLoad:
+        """Split `rows` by the constraints of the table, which is created on first use.
 
-    def stage(self, lake: Lake, rows: DataFrame, run: Run) -> StagedTarget:
-        """Check and write `rows`, creating the table on first use. Nothing is visible until published."""
+        The quarantine is written right away, and so are the rows of a mode that never reads the table.
+        """
         target = replace(self, mode=run.save_mode or self.mode)
         table = lake.create(self.name, self.definition)
-        with caching() as cache:
-            if self.keep_first:
-                keys = quote_all(self.keys)
-                rows = cache(first_per_key(rows.dropna(subset=keys), keys, self.keep_first))
-            batch, counts = target._checked(lake, table, rows, run)
-            quarantined = sum(count.quarantined for count in counts.values())
-            if quarantined and self.on_violation == FAIL:
-                example = batch.rejected.select(constraints.BROKEN_RULES).first()[0]
-                raise ConstraintViolation(f"{quarantined} rows for {self.name} break constraints, such as {example}")
-            aside = partial(stage_quarantine, lake, self.quarantine_table, batch.rejected, run, quarantined)
-            quarantine, writes = concurrently(lake.spark, [aside, partial(SAVE_MODES[target.mode].stage, batch)])
-        metrics = {name: value for write in writes for name, value in write.metrics.items()}
-        return StagedTarget([quarantine, *writes], {day: replace(count, metrics=metrics) for day, count in counts.items()})
-
-    def _checked(self, lake: Lake, table: Table, rows: DataFrame, run: Run) -> tuple[Batch, dict]:
-        """Split `rows` by the table's constraints; one aggregation counts both parts and finds the buckets."""
         definition = table.snapshot().definition
-        given = {name.lower() for name in rows.columns}
-        absent = [column for column in definition.schema or () if column.name.lower() not in given]
-        complete = rows.selectExpr(
-            "*", *(f"CAST(NULL AS {column.dataType.simpleString()}) AS {quote(column.name)}" for column in absent)
-        )
-        rules: list[Rule] = definition.rules
-        broken = constraints.breaks_any(rules)
-        totals = [f"count_if(NOT {broken})", f"count_if({broken})", f"{definition.bucket_set} FILTER (WHERE NOT {broken})"]
-        day = F.expr(f"CAST({DAY_COLUMN if run.by_day else 'NULL'} AS DATE)")
-        per_day = complete.groupBy(day).agg(*map(F.expr, totals)).collect()
-
-        counts = {day: TargetCounts(self.mode, written, quarantined) for day, written, quarantined, _ in per_day}
-        incoming = Incoming(
-            constraints.accepted(complete, rules).select(*quote_all(rows.columns)),
-            sum(count.written for count in counts.values()),
-            {bucket for *_, buckets in per_day for bucket in buckets},
-        )
-        return Batch(self, lake, table, run, incoming, constraints.rejected(complete, rules)), counts
-
-
-def stage_quarantine(lake: Lake, name: str, rejected: DataFrame, run: Run, row_count: int | None = None) -> StagedWrite:
-    """Stage rejected rows for the quarantine table `name`, stamped with the run that rejected them."""
-    stamped = rejected.selectExpr(
-        "*", f"{literal(run.run_id)} AS _run_id", f"{literal(str(run.timeslice))} AS _run_timeslice"
-    )
-    return lake.create(name, SIDE_TABLE).stage(stamped, merge_schema=True, mark=run.mark, row_count=row_count)
-
-
-@dataclass(frozen=True)
-class Batch:
-    """What a save mode is given: the rows that passed the constraints, and those that did not."""
-
-    target: Target
-    lake: Lake
-    table: Table
-    run: Run
-    accepted: Incoming
-    rejected: DataFrame
-
-
-def _write(replacing: Replace, batch: Batch) -> list[StagedWrite]:
-    """An empty batch replaces nothing, so that a day without files cannot wipe a table."""
-    rows, count = batch.accepted.rows, batch.accepted.row_count
-    replacing = replacing if count else Replace.NOTHING
-    return [batch.table.stage(rows, replacing, merge_schema=batch.target.merge_schema, mark=batch.run.mark, row_count=count)]
-
-
-def _merge(batch: Batch, source: DataFrame, keys: Sequence[str], clauses: list[merge.Clause], unique: bool) -> list[StagedWrite]:
-    options = {"merge_schema": batch.target.merge_schema, "mark": batch.run.mark, "unique_source": unique}
-    return [batch.table.stage_merge(source, keys, clauses, **options)]
-
-
-def _upsert(batch: Batch) -> list[StagedWrite]:
-    target = batch.target
-    clauses = [merge.update_all(also=target.on_update), merge.insert_all(also=target.on_insert)]
-    return _merge(batch, batch.accepted.rows, target.keys, clauses, unique=bool(target.keep_first))
-
-
-def _compare(batch: Batch) -> list[StagedWrite]:
-    target, rows = batch.target, batch.accepted.rows
-    stored = batch.table.snapshot().definition.schema
-    compared = rows.columns
-    if stored is not None and not target.merge_schema:
-        compared = [name for name in compared if name.lower() in map(str.lower, stored.names)]
-    clauses = merge.synchronise(compared, target.on_insert, target.on_update)
-    return _merge(batch, rows, target.keys, clauses, unique=bool(target.keep_first))
-
-
-def _apply_changes(batch: Batch) -> list[StagedWrite]:
-    target, log = batch.target, batch.target.change_log
-    clauses = merge.apply_changes(log, target.on_insert, target.on_update)
-    return _merge(batch, newest_changes(batch.accepted.rows, log), log.keys, clauses, unique=True)
-
-
-def _scd2(batch: Batch) -> list[StagedWrite]:
-    target, day = batch.target, batch.run.timeslice.single_day()
-    if day is None:
-        raise ValueError(f"a snapshot for {target.name} needs a single day, not {batch.run.timeslice}")
-    keys = quote_all(target.keys)
-    held = batch.rejected.dropna(subset=keys).selectExpr("*", f"true AS {HELD}")
-    snapshot = batch.accepted.rows.selectExpr("*", f"false AS {HELD}").unionByName(held, allowMissingColumns=True)
-    if not target.keep_first:
-        merge.require_unambiguous(snapshot, snapshot, target.keys)
-    quarantine = batch.lake.create(target.quarantine_table, SIDE_TABLE).snapshot()
-    holds = held.selectExpr(*keys, "CAST(NULL AS DATE) AS day").limit(0)
-    if quarantine.folders:
-        holds = quarantine.read().selectExpr(*keys, "try_cast(_run_timeslice AS DATE) AS day")
-    return [stage_snapshot(batch.table, snapshot, target.keys, day, holds)]
-
-
-def _type4_tables(batch: Batch, insert_only: bool) -> Type4Tables:
-    target = batch.target
-    batch.table.snapshot().definition.accepting(batch.accepted.rows.schema, target.merge_schema)
-    return Type4Tables.open(batch.lake, target.name, target.change_log, insert_only=insert_only)
-
-
-def _type4_versioned(batch: Batch) -> list[StagedWrite]:
-    tables = _type4_tables(batch, insert_only=False)
-    return tables.stage_versioned(batch.accepted, batch.run.mark, batch.target.corrections_win)
-
-
-def _type4_appended(batch: Batch) -> list[StagedWrite]:
-    return _type4_tables(batch, insert_only=True).stage_appended(batch.accepted, batch.run.mark)
-
-
-@dataclass(frozen=True)
-class SaveMode:
-    """`needs` names a setting that the target must have. Modes that need none never read the table."""
-
-    stage: Callable[[Batch], list[StagedWrite]]
-    needs: str | None = None
-
-
-SAVE_MODES = {
-    "append": SaveMode(partial(_write, Replace.NOTHING)),
-    "overwrite": SaveMode(partial(_write, Replace.ALL_ROWS)),
-    "overwrite_schema": SaveMode(partial(_write, Replace.ROWS_AND_SCHEMA)),
-    "partition_load": SaveMode(partial(_write, Replace.WRITTEN_PARTITIONS)),
-    "merge": SaveMode(_upsert, needs="keys"),
-    "merge_compare": SaveMode(_compare, needs="keys"),
-    "merge_cdc": SaveMode(_apply_changes, needs="change_log"),
-    "scd2": SaveMode(_scd2, needs="keys"),
-    "type4_merge": SaveMode(_type4_versioned, needs="change_log"),
-    "type4_append": SaveMode(_type4_appended, needs="change_log"),
-}
+        if self.keep_first:
+            keys = quote_all(self.keys)
+            rows = work.keep(first_per_key(rows.dropna(subset=keys), keys, self.keep_first))
+
+        complete = _with_absent_columns(rows, definition)
+        tallies = _tallies(complete, definition, run.by_day)
+        rejected = constraints.rejected(complete, definition.rules)
+        quarantined = sum(tally.quarantined for tally in tallies.values())
+        if quarantined and self.on_violation == FAIL:
+            example = rejected.select(constraints.BROKEN_RULES).first()[0]
+            raise ConstraintViolation(f"{quarantined} rows for {self.name} break constraints, such as {example}")
+        quarantine = work.start(partial(stage_quarantine, lake, self.name, rejected, run, quarantined))
+
+        accepted = constraints.accepted(complete, definition.rules).select(*quote_all(rows.columns))
+        written = sum(tally.written for tally in tallies.values())
+        buckets = {bucket for tally in tallies.values() for bucket in tally.buckets}
+        mode = SAVE_MODES[target.mode]
+        save = partial(mode.stage, Batch(target, lake, table, run, accepted, written, buckets, rejected))
+        return CheckedLoad(target, tallies, quarantine, save if mode.needs else work.start(save).result)
+
+
+def _with_absent_columns(rows: DataFrame, definition: TableDefinition) -> DataFrame:
+    """Constraints also apply to the declared columns that `rows` lack, which will be stored as null."""
+    given = {name.lower() for name in rows.columns}
+    absent = [column for column in definition.schema or () if column.name.lower() not in given]
+    nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {quote(column.name)}" for column in absent]
+    return rows.selectExpr("*", *nulls) if nulls else rows
+
+
+def _tallies(rows: DataFrame, definition: TableDefinition, by_day: bool) -> dict[date | None, Row]:
+    """One aggregation counts the `written` and the `quarantined` rows, and finds the `buckets` to be touched."""
+    broken = constraints.breaks_any(definition.rules)
+    totals = [
+        f"count_if(NOT {broken}) AS written",
+        f"count_if({broken}) AS quarantined",
+        f"{definition.bucket_set} FILTER (WHERE NOT {broken}) AS buckets",
+    ]
+    day = F.expr(f"CAST({DAY_COLUMN if by_day else 'NULL'} AS DATE) AS day")
+    return {tally.day: tally for tally in rows.groupBy(day).agg(*map(F.expr, totals)).collect()}

@@ -11,7 +11,6 @@ from siltbed.operators.constraints import accepted
 from siltbed.operators.dedupe import first_per_key
 from siltbed.plans.dataflow import Dataflow
 from siltbed.plans.targets import Target
-from siltbed.runtime import ADAPTIVE_CACHING
 from siltbed.sources.landing import LandingFolder, LineTable
 from siltbed.tables import Lake
 
@@ -27,7 +26,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def new_lake(spark: SparkSession) -> Lake:
-    spark.conf.set(ADAPTIVE_CACHING, "true")
     return Lake.scratch(spark)
 
 

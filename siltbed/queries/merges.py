@@ -13,8 +13,8 @@ from siltbed.operators import merge
 from siltbed.operators.constraints import rejected
 from siltbed.operators.dedupe import first_per_key
 from siltbed.operators.versions import newest_changes
+from siltbed.plans.quarantine import stage_quarantine
 from siltbed.plans.runs import Run
-from siltbed.plans.targets import stage_quarantine
 from siltbed.queries.inputs import latest_customers, new_lake, read_table, valid_changes
 from siltbed.runtime import cut_lineage
 from siltbed.sources.timeslice import ALL_DATES
@@ -28,7 +28,7 @@ def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, feed = new_lake(spark), read_table(spark, data_dir, "cdc_feed")
     table = _stored_customers(lake, data_dir, *CUSTOMER, f"{midnight('timeslice')} AS extract_date", "'kept' AS action")
     invalid = rejected(feed, PROJECT.rules("customer_changes"))
-    stage_quarantine(lake, f"{table.name}_quarantine", invalid, Run(ALL_DATES)).publish()
+    stage_quarantine(lake, table.name, invalid, Run(ALL_DATES)).publish()
     clauses = merge.apply_changes(CHANGE_LOG, on_insert={"action": "'inserted'"}, on_update={"action": "'updated'"})
     table.merge(newest_changes(valid_changes(feed), CHANGE_LOG), ["id"], clauses, unique_source=True)
     return table.read()

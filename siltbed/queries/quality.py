@@ -16,6 +16,7 @@ from siltbed.operators.coverage import delivery_gaps, join_cardinalities
 from siltbed.operators.thresholds import learned_row_limits
 from siltbed.plans.backfill import append_whole_loads
 from siltbed.plans.exceptions import as_exceptions, reprocess
+from siltbed.plans.quarantine import quarantine_of
 from siltbed.plans.runs import SIDE_TABLE, Run
 from siltbed.plans.targets import Target
 from siltbed.queries.inputs import archive, dataflow, new_lake, read_table
@@ -68,7 +69,7 @@ def quarantined_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, name = new_lake(spark), "raw.customer_changes"
     target = Target(name, replace(PROJECT.definition("customer_changes", lake, name), bucket_by=()), merge_schema=True)
     target.load(lake, read_table(spark, data_dir, "cdc_feed"))
-    return lake.table(target.quarantine_table).read().select("row_id", "timeslice", *CHANGE, BROKEN_RULES)
+    return quarantine_of(lake, name).read().select("row_id", "timeslice", *CHANGE, BROKEN_RULES)
 
 
 def refused_loads(spark: SparkSession, data_dir: str) -> DataFrame:

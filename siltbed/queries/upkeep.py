@@ -78,7 +78,7 @@ def compact_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the change feed in daily files, compact each month, and sum up each month's rows and files."""
     table = new_lake(spark).create("raw.change_journal", TableDefinition(partitioned_by=("load_month",)))
     feed = read_table(spark, data_dir, "cdc_feed").selectExpr("*", f"{month_key('timeslice')} AS load_month")
-    table.append(feed, load=date_key("timeslice"))
+    table.append(feed, files_by=date_key("timeslice"))
     before = table.snapshot().files().selectExpr("*", "false AS compacted")
     table.compact()
     after = table.snapshot().files().selectExpr("*", "true AS compacted")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -88,8 +89,8 @@ class Workspace:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._folder = checkpoint_folder(spark).new_child("siltbed_work_")
-        # Actions may await one another, so there are more threads than callers start at once.
-        self._pool = ThreadPoolExecutor(4 * MAX_CONCURRENT_JOBS)
+        # Actions start and await others, so each gets a thread at once; callers limit how many they start.
+        self._pool = ThreadPoolExecutor(sys.maxsize)
 
     def __enter__(self) -> Workspace:
         return self

@@ -58,7 +58,11 @@ class Feed:
 
     def file_counts(self, landing: Landing, timeslice: Timeslice = ALL_DATES) -> DataFrame:
         """One row per file, empty ones too, with its `records` and how many of them are `exceptions`."""
-        return self.classify(landing, timeslice).groupBy("file_path", "file_date").agg(*map(F.expr, RECORD_COUNTS))
+        return counts_per_file(self.classify(landing, timeslice))
+
+
+def counts_per_file(classified: DataFrame) -> DataFrame:
+    return classified.groupBy("file_path", "file_date").agg(*map(F.expr, RECORD_COUNTS))
 
 
 def well_formed(records: DataFrame) -> DataFrame:

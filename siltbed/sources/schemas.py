@@ -54,8 +54,10 @@ class SchemaRepository:
         return self.get(name) is None and self.saved.create_text(_schema_file(name), text)
 
 
-def csv_field_types(feed: Feed, landing: Landing, timeslice: Timeslice = ALL_DATES) -> DataFrame:
-    """For each file and field of a CSV feed, the narrowest `inferred_type` that fits all its values.
+def csv_field_types(
+    feed: Feed, landing: Landing, timeslice: Timeslice = ALL_DATES, per: Sequence[str] = ("file_path", "file_date")
+) -> DataFrame:
+    """For each field of a CSV feed, by default in each file, the narrowest `inferred_type` of all its values.
 
     Only the names of the feed's schema are used. Records with another field count are left out.
     """
@@ -74,9 +76,9 @@ def csv_field_types(feed: Feed, landing: Landing, timeslice: Timeslice = ALL_DAT
         )
     return (
         as_text.classify(landing, timeslice)
-        .groupBy("file_path", "file_date")
+        .groupBy(*per)
         .agg(F.expr(f"array({', '.join(verdicts)}) AS fields"))
-        .selectExpr("file_path", "file_date", "inline(fields)")
+        .selectExpr(*per, "inline(fields)")
     )
 
 

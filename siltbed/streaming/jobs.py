@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from siltbed.plans.dataflow import Dataflow
 from siltbed.plans.runs import Run
 from siltbed.plans.targets import Target
-from siltbed.runtime import caching, session_setting
+from siltbed.runtime import session_setting
 from siltbed.sources.landing import LineTable
 from siltbed.sources.timeslice import ALL_DATES
 from siltbed.storage import Folder
@@ -67,9 +68,4 @@ def dataflow_stream(flow: Dataflow, checkpoint: Folder, max_files_per_batch: int
 
 def target_stream(rows: DataFrame, lake: Lake, target: Target, checkpoint: Folder) -> StreamJob:
     """Load a stream of typed rows into a target, in any save mode."""
-
-    def store(batch: DataFrame, run: Run) -> None:
-        with caching() as cache:
-            target.load(lake, cache(batch), run)
-
-    return StreamJob(rows, checkpoint, store)
+    return StreamJob(rows, checkpoint, partial(target.load, lake))

@@ -16,7 +16,6 @@ from siltbed.functions.expressions import quote_all
 from siltbed.operators import merge
 from siltbed.operators.versions import ChangeLog, newest_changes
 from siltbed.plans.runs import Run
-from siltbed.runtime import caching
 from siltbed.storage import Folder
 from siltbed.streaming.jobs import StreamJob
 from siltbed.tables import Lake, Table, TableDefinition

@@ -73,9 +73,8 @@ class Lake:
     def catalog_name(self, name: str) -> str:
         """The name under which Spark SQL finds the latest version of a table, or an attached folder."""
         table = self.table(name)
-        if table.exists():
-            snapshot = table.snapshot()
-            if self._registered.get(name) != snapshot.version:
+        with self._lock:
+            if table.exists() and (snapshot := table.snapshot()).version != self._registered.get(name):
                 catalog.register(snapshot, self._in_catalog(name))
                 self._registered[name] = snapshot.version
         return self.catalog_prefix + name

@@ -7,7 +7,7 @@ small file that lists the table's live folders.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import Enum, auto
 from functools import reduce
@@ -154,11 +154,14 @@ class Table:
         merge_schema: bool = False,
         mark: Mark | None = None,
         unique_source: bool = False,
+        buckets: Collection[int] | None = None,
+        unstored: Sequence[str] = (),
     ) -> StagedWrite:
         """Merge `source` without publishing the result. Only the buckets it can touch are rewritten.
 
         It raises `AmbiguousMerge` if several source rows match one target row; `unique_source` is the
-        caller's word that none do, and saves the check.
+        caller's word that none do, and saves the check. Known `buckets` of the source save finding them.
+        `unstored` names source columns that only serve the clauses, and that `merge_schema` should not add.
         """
         stored = self.snapshot()
         if any(clause.action != merging.INSERTED for clause in clauses):
@@ -166,9 +169,10 @@ class Table:
         if stored.has(mark):
             return StagedWrite(self, None, mark=mark)
         if set(stored.definition.bucket_by) <= set(on) and not merging.changes_unmatched_targets(clauses):
-            stored = stored.holding_keys_of(source)
+            stored = stored.holding_keys_of(source) if buckets is None else stored.in_buckets(buckets)
         if merge_schema or stored.definition.schema is None:
-            stored = replace(stored, definition=stored.definition.accepting(source.schema, add_columns=True))
+            widened = stored.definition.accepting(source.drop(*unstored).schema, add_columns=True)
+            stored = replace(stored, definition=widened)
         target = stored.read()
         if not unique_source:
             merging.require_unambiguous(target, source, on)
