@@ -69,6 +69,11 @@ def any_of(conditions: Iterable[str]) -> str:
     return "(" + (" OR ".join(f"({condition})" for condition in conditions) or "false") + ")"
 
 
+def none_null(columns: Iterable[str]) -> str:
+    """Unlike `dropna`, this condition reaches the Parquet scan."""
+    return " AND ".join(f"{column} IS NOT NULL" for column in quote_all(columns))
+
+
 def differs(left: str, right: str, columns: Iterable[str]) -> str:
     return any_of(differences(left, right, columns).values())
 

@@ -31,6 +31,7 @@ CORRUPT = "_corrupt_record"
 CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]"
 
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 
@@ -48,6 +49,11 @@ def is_number(text: str) -> str:
     return f"{text} RLIKE {literal(_NUMBER)}"
 
 
+def is_whole_number(text: str) -> str:
+    """Digits with an optional sign, within 64 bits."""
+    return f"if({text} RLIKE {literal(_WHOLE_NUMBER)}, try_cast({text} AS BIGINT), NULL) IS NOT NULL"
+
+
 def parse_csv(
     lines: DataFrame, schema: StructType, separator: str = ",", timestamp_format: str | None = None
 ) -> DataFrame:
@@ -133,7 +139,8 @@ def json_fits(value: str, kind: str, data_type: DataType) -> str:
         return f"{kind} = 'BOOLEAN'"
     if isinstance(data_type, TimestampNTZType):
         text = f"CAST({value} AS STRING)"
-        return f"({text} RLIKE {literal(_ISO_TIMESTAMP)} AND try_cast({text} AS TIMESTAMP_NTZ) IS NOT NULL)"
+        is_real = f"try_cast({text} AS TIMESTAMP_NTZ) IS NOT NULL"
+        return f"({kind} = 'STRING' AND {text} RLIKE {literal(_ISO_TIMESTAMP)} AND {is_real})"
     return "true"
 
 

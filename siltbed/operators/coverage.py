@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltbed.functions.expressions import literal, quote_all
+from siltbed.functions.expressions import literal, none_null, quote_all
 
 
 def join_cardinalities(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -18,7 +18,7 @@ def join_cardinalities(left: DataFrame, right: DataFrame, on: Sequence[str]) ->
     keys = quote_all(on)
     sides = left.selectExpr(*keys, "true AS _is_left").unionByName(right.selectExpr(*keys, "false AS _is_left"))
     return (
-        sides.dropna()
+        sides.where(none_null(on))
         .groupBy(*keys)
         .agg(F.expr("count_if(_is_left) AS left_rows"), F.expr("count_if(NOT _is_left) AS right_rows"))
         .where("left_rows <> 1 OR right_rows <> 1")

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltbed.functions.expressions import column_list, differences, literal, names_where, quote, quote_all
+from siltbed.functions.expressions import column_list, differences, literal, names_where, none_null, quote, quote_all
+from siltbed.operators.skew import having_keys
 from siltbed.operators.timeline import Timeline
 from siltbed.operators.versions import DELETE, INSERT, IS_DELETE, UPDATE, ChangeLog
 
@@ -101,14 +102,14 @@ def conflicting_copies(changes: DataFrame, log: ChangeLog, attributes: Sequence[
     """Changes that arrived in several `variants`, with their `copies` and the `differing_columns`.
 
     The first and last value of the column `arrival` among the copies are `first_` and `last_<arrival>`.
+    Most changes arrive once, so copies are counted first and only their attributes are shuffled.
     """
     identity = [*quote_all([*log.keys, log.time]), "is_delete"]
     first, last = quote(f"first_{arrival}"), quote(f"last_{arrival}")
-    variants = (
-        changes.selectExpr("*", f"{log.is_delete} AS is_delete")
-        .groupBy(*identity, *quote_all(attributes))
-        .agg(*map(F.expr, ["count(*) AS copies", f"min({quote(arrival)}) AS {first}", f"max({quote(arrival)}) AS {last}"]))
-    )
+    flagged = changes.selectExpr("*", f"{log.is_delete} AS is_delete")
+    resent = flagged.groupBy(*identity).count().where("count > 1").drop("count")
+    arrivals = ["count(*) AS copies", f"min({quote(arrival)}) AS {first}", f"max({quote(arrival)}) AS {last}"]
+    variants = having_keys(flagged, resent).groupBy(*identity, *quote_all(attributes)).agg(*map(F.expr, arrivals))
     differing = {
         name: f"min({column}) <> max({column}) OR count({column}) NOT IN (0, count(*))"
         for name, column in zip(attributes, quote_all(attributes))
@@ -126,7 +127,7 @@ def conflicting_copies(changes: DataFrame, log: ChangeLog, attributes: Sequence[
 def lateness(changes: DataFrame, log: ChangeLog, load: str) -> DataFrame:
     """Per load, its rows dated before or after it, and those behind a change that an earlier load brought."""
     keys, time, day = quote_all(log.keys), quote(log.time), quote(load)
-    usable = " AND ".join(f"{column} IS NOT NULL" for column in [*keys, time])
+    usable = none_null([*log.keys, log.time])
     delays = [
         "count(*) AS total_rows",
         "count_if(delay > 0) AS late_rows",

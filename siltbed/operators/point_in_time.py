@@ -18,6 +18,7 @@ from siltbed.functions.expressions import (
     differences,
     literal,
     names_where,
+    none_null,
     quote,
     quote_all,
 )
@@ -77,7 +78,7 @@ def join_as_of(probes: DataFrame, day: str, changes: DataFrame, log: ChangeLog,
     """
     hot = HotKeys.find(probes, log.keys)
     keys = quote_all(log.keys)
-    keyed = changes.dropna(subset=keys).selectExpr("*", f"{log.day} AS _day")
+    keyed = changes.where(none_null(log.keys)).selectExpr("*", f"{log.day} AS _day")
     daily = newest_changes(keyed, log, "_day").selectExpr(
         *keys, "_day", "false AS _is_probe", f"struct({column_list(carry)}) AS change"
     )

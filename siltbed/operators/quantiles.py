@@ -53,11 +53,13 @@ def with_range_number(rows: DataFrame, column: str, cuts: Sequence[Any], name: s
 
     The binary search is spelled out as one expression per level, which keeps it in generated code.
     """
-    data_type, levels, found = rows.schema[column].dataType, [], "0"
+    data_type = rows.schema.toNullable()[column].dataType
+    # Giving the value the exact type of the cuts once keeps every level from converting it.
+    levels, found = [f"CAST({quote(column)} AS {data_type.simpleString()}) AS _sought"], "0"
     for level in reversed(range(len(cuts).bit_length())):
         stride = 1 << level
         pivot = f"get({constant_array(cuts[stride - 1 :: 2 * stride], data_type)}, {found})"
-        levels.append(f"2 * {found} + if({pivot} <= {quote(column)}, 1, 0) AS _level_{level}")
+        levels.append(f"2 * {found} + if({pivot} <= _sought, 1, 0) AS _level_{level}")
         found = f"_level_{level}"
     return rows.selectExpr("*", *levels).selectExpr(*quote_all(rows.columns), f"{found} AS {name}")
 

@@ -38,7 +38,8 @@ def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     counters = math.ceil(_FREQUENT_ITEMS_ERROR * 8 / share)
     candidates = math.ceil(2 / share)
     # One task merges all sketches, so their number follows the cluster's size and not the table's.
-    keys = rows.select(key).dropna().coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
+    sketches = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    keys = rows.select(key).where(f"{key} IS NOT NULL").coalesce(sketches)
     return (
         keys.selectExpr(f"approx_top_k({key}, {candidates}, {counters}) AS top", "count(*) AS total_rows")
         .selectExpr(f"inline(top) AS ({key}, estimated_rows)", "total_rows")

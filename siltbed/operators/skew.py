@@ -7,13 +7,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltbed.functions.expressions import column_list, quote, quote_all
-from siltbed.runtime import input_bytes
+from siltbed.functions.expressions import column_list, none_null, quote, quote_all
+from siltbed.runtime import cut_lineage, input_bytes, shuffle_partitions
 
 HOT_KEY_ROWS = "spark.siltbed.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
@@ -24,8 +24,9 @@ DEFAULT_SMALL_INPUT_BYTES = 4 * 1024 * 1024
 
 # Only the largest keys are split. Any key after them holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
-# All hot keys together are split into about this many pieces at most; pieces grow beyond that.
-MAX_PIECES = 8_192
+# All hot keys together are split into a few pieces for each task of a shuffle, within a fixed limit.
+PIECES_PER_TASK = 4
+MAX_PIECES = 32_768
 # Sampled rows expected of a key that is just hot, enough to estimate its size within about 15 percent.
 SAMPLES_PER_HOT_KEY = 200
 
@@ -58,11 +59,14 @@ def row_spread(rows: DataFrame) -> str:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of some key columns, as a map from their hash to their estimated row count."""
+    """The hot values of some key columns, as a map from their hash to their estimated row count.
+
+    They are split into pieces of about `piece_rows` rows.
+    """
 
     keys: tuple[str, ...]
     sizes: Mapping[int, int]
-    threshold: int
+    piece_rows: float
 
     @staticmethod
     def find(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
@@ -80,7 +84,9 @@ class HotKeys:
             .orderBy("count", ascending=False)
             .take(MAX_HOT_KEYS)
         )
-        return HotKeys(tuple(keys), {key: int(count / rate) for key, count in largest}, threshold)
+        sizes = {key: int(count / rate) for key, count in largest}
+        most_pieces = min(MAX_PIECES, PIECES_PER_TASK * shuffle_partitions(rows.sparkSession))
+        return HotKeys(tuple(keys), sizes, max(threshold / 2, sum(sizes.values()) / most_pieces))
 
     def __bool__(self) -> bool:
         return bool(self.sizes)
@@ -97,10 +103,6 @@ class HotKeys:
     def row_count(self) -> int:
         return sum(self.sizes.values())
 
-    @property
-    def piece_rows(self) -> float:
-        return max(self.threshold / 2, self.row_count / MAX_PIECES)
-
     @property
     def piece_count(self) -> str:
         """Into how many pieces a row's key is split; 1 unless it is hot."""
@@ -112,7 +114,7 @@ class HotKeys:
     def larger_than(self, other: HotKeys, or_equal: bool = False) -> HotKeys:
         """The keys that hold more rows here than in `other`."""
         sizes = {key: size for key, size in self.sizes.items() if size + or_equal > other.sizes.get(key, 0)}
-        return HotKeys(self.keys, sizes, self.threshold)
+        return replace(self, sizes=sizes)
 
     def scatter(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
         """Give each row one of its key's piece numbers."""
@@ -125,12 +127,18 @@ class HotKeys:
         return rows.selectExpr("*", f"{pieces} AS {salt}")
 
 
-def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], row_count: int | None = None) -> DataFrame:
-    """Inner join that splits each hot key's larger side and copies its smaller side to every piece.
+def co_located(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`rows` shuffled by `keys`, so that several steps which group by them, or more finely, share one shuffle.
 
-    `row_count`, if known, is an upper bound on the rows of either side.
+    If a key is hot they stay as they are, and each step reduces them before a shuffle of its own.
     """
-    hot_left, hot_right = HotKeys.find(left, on, row_count), HotKeys.find(right, on, row_count)
+    return rows if HotKeys.find(rows, keys) else rows.repartition(*quote_all(keys))
+
+
+def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join that splits each hot key's larger side and copies its smaller side to every piece."""
+    left, right = (rows.where(none_null(on)) for rows in (left, right))
+    hot_left, hot_right = HotKeys.find(left, on), HotKeys.find(right, on)
     salts = []
     if split := hot_left.larger_than(hot_right, or_equal=True):
         left, right = split.scatter(left, "_left_piece"), split.replicate(right, "_left_piece")
@@ -142,11 +150,12 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], row_coun
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key occurs in `keys`: a broadcast semi join if they are few, else a salted one."""
+    """The rows whose key is among the distinct `keys`: a broadcast semi join if those are few, else a salted one."""
+    keys = cut_lineage(keys)
     if keys.count() <= MAX_BROADCAST_KEYS:
         return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*quote_all(rows.columns))
     hot = HotKeys.find(rows, keys.columns)
-    found = hot.scatter(rows).join(hot.replicate(keys.distinct()), [*keys.columns, SALT], "left_semi")
+    found = hot.scatter(rows).join(hot.replicate(keys), [*keys.columns, SALT], "left_semi")
     return found.select(*quote_all(rows.columns))
 
 

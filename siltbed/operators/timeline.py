@@ -60,7 +60,7 @@ class Timeline:
             return Timeline(rows, hot, time, tuple(ties), newest_first, tasks=tasks)
         moment = f"if({hot.is_hot}, struct({hot.key_hash} AS key, {quote(time)} AS time), NULL)"
         located = rows.selectExpr("*", f"{moment} AS _moment")
-        pieces = max(2, min(math.ceil(hot.row_count / hot.piece_rows), tasks or MAX_PIECES))
+        pieces = max(2, min(tasks or math.ceil(hot.row_count / hot.piece_rows), MAX_PIECES))
         hot_rows, sample_size = located.where(hot.is_hot), max(MIN_SAMPLES, pieces * SAMPLES_PER_PIECE)
         cuts = fixed_cuts(hot_rows, {"_moment": hot.row_count}, pieces, sample_size)["_moment"]
         cut = with_range_number(located, "_moment", cuts, PIECE).drop("_moment")

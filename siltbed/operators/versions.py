@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from siltbed.functions.expressions import OPEN_DATE, OPEN_TIME, column_list, literal, quote, quote_all
+from siltbed.functions.expressions import OPEN_DATE, OPEN_TIME, column_list, literal, none_null, quote, quote_all
 from siltbed.operators.dedupe import first_per_key
 from siltbed.operators.skew import HotKeys
 from siltbed.operators.timeline import Timeline
@@ -93,11 +94,14 @@ def timed_versions(changes: DataFrame, log: ChangeLog) -> DataFrame:
 def first_versions(changes: DataFrame, log: ChangeLog, count: int) -> DataFrame:
     """The first `count` of `dated_versions` by key and version, numbered in `row_no`.
 
-    A version depends only on its key's newer changes, which sort before it. So the limit is taken
-    first and only those rows are versioned.
+    They belong to the first `count` keys, and a version depends only on its key's newer changes, which sort
+    before it. So the limit is taken first and only those rows are versioned.
     """
-    order = [*quote_all(log.keys), *log.newest_first]
-    distinct = first_per_key(changes, log.identity, log.prefer)
+    keys = quote_all(log.keys)
+    first_keys = changes.select(*keys).distinct().orderBy(*keys).limit(count)
+    candidates = changes.join(F.broadcast(first_keys), list(log.keys), "left_semi")
+    distinct = first_per_key(candidates.select(*quote_all(changes.columns)), log.identity, log.prefer)
+    order = [*keys, *log.newest_first]
     first = changes.sparkSession.sql(
         f"SELECT * FROM {{changes}} ORDER BY {', '.join(order)} LIMIT {count:d}", changes=distinct
     )
@@ -120,14 +124,38 @@ def preview_change_set(changes: DataFrame, log: ChangeLog, incoming: str) -> Dat
     return ranked.selectExpr(f"{origin} AS {ORIGIN}", *quote_all(changes.columns), *_dated_validity(log))
 
 
+def misplaced_versions(stored: DataFrame, log: ChangeLog, in_current: str) -> DataFrame:
+    """Check the rows of a current and a history table, told apart by the condition `in_current`.
+
+    Gives the key, the time and `is_delete` of each change with an `issue`: stored_twice, wrong_table, or, if the
+    tables carry validity columns, wrong_validity. Complete loads leave none.
+    """
+    moment = quote_all([*log.keys, log.time])
+    dated = set(VALIDITY_COLUMNS) <= set(stored.columns)
+    validity = f"struct({column_list(VALIDITY_COLUMNS)})" if dated else "0"
+    implied = dated_versions(stored.select(*moment, quote(log.flag)), replace(log, prefer=())).selectExpr(
+        *moment, f"{log.is_delete} AS is_delete", "active", f"{validity} AS implied"
+    )
+    totals = ["count(*) AS copies", f"bool_or({in_current}) AS in_current", f"min({validity}) AS found"]
+    found = stored.groupBy(*moment, F.expr(f"{log.is_delete} AS is_delete")).agg(*map(F.expr, totals))
+    issue = """CASE WHEN copies > 1 THEN 'stored_twice'
+                    WHEN in_current <> active THEN 'wrong_table'
+                    WHEN found IS DISTINCT FROM implied THEN 'wrong_validity' END"""
+    return (
+        found.join(implied, [*log.keys, log.time, "is_delete"])
+        .selectExpr(*moment, "is_delete", f"{issue} AS issue")
+        .where("issue IS NOT NULL")
+    )
+
+
 def ranked_keys(changes: DataFrame, log: ChangeLog) -> DataFrame:
     """Distinct keys, times and flags with their rank by time, newest first, as `version`.
 
     Equal times share a rank and are `tied`; `to_history` marks superseded keys and deletes.
     """
-    moment = [*log.keys, log.time]
-    columns = quote_all([*moment, log.flag])
-    complete = changes.select(*columns).dropna()
+    names = [*log.keys, log.time, log.flag]
+    columns = quote_all(names)
+    complete = changes.select(*columns).where(none_null(names))
     timeline = Timeline.of(complete, log.keys, log.time).reduced(DataFrame.distinct)
     return timeline.scan(rank="version", tied="tied").selectExpr(
         *columns, "version", f"version <> 1 OR {log.is_delete} AS to_history", "tied"

@@ -114,7 +114,7 @@ class Dataflow:
     def __post_init__(self) -> None:
         if self.on_error_threshold not in (RECORD, REFUSE, FAIL):
             raise ValueError(f"on_error_threshold is {RECORD}, {REFUSE} or {FAIL}, not {self.on_error_threshold!r}")
-        if self.landing is None and self._file_sources:
+        if self.landing is None and any(isinstance(source, FileSource) for source in self.sources):
             raise ValueError(f"{self.name} reads files, so it needs a landing folder")
 
     def create_targets(self) -> None:
@@ -130,9 +130,9 @@ class Dataflow:
         """Apply several runs in order. Neither the sources nor the transformation may read the targets.
 
         The next few runs are read and checked while earlier ones are saved, which keeps the cluster busy
-        during a backfill. Only a run that may have to infer a schema waits for its turn.
+        during a backfill. Only sources that save a schema or define a view make runs wait for their turn.
         """
-        at_once = 1 if any(source.infer_schema for source in self._file_sources) else MAX_CONCURRENT_JOBS
+        at_once = 1 if any(source.reads_in_turn for source in self.sources) else MAX_CONCURRENT_JOBS
         records = []
         for group in batched(runs, at_once):
             with Workspace(self.lake.spark) as work:
@@ -149,10 +149,6 @@ class Dataflow:
     def record_failure(self, run: Run, reason: str) -> None:
         stage_audit(self.lake, [LoadRecord.of(self.name, run, FAILED, error=reason)]).publish()
 
-    @property
-    def _file_sources(self) -> list[FileSource]:
-        return [source for source in self.sources if isinstance(source, FileSource)]
-
     def _complete(self, run: Run, checked: Future[_CheckedRun]) -> list[LoadRecord]:
         """Save and publish a run. Each failed attempt is audited, and a retry starts from the sources again."""
         attempt, retries_left = lambda: self._stage(checked.result()), self.retries
@@ -202,7 +198,8 @@ class Dataflow:
             )
             for day in _load_days(run, intakes)
         ]
-        audit = stage_audit(self.lake, records, self._completion(run))
+        # A run that was refused whole is not complete: it may be repeated once its files are mended.
+        audit = stage_audit(self.lake, records, None if None in checked.refused else self._completion(run))
         writes = [intake.exceptions.result() for intake in intakes if intake.exceptions]
         writes += [write for target in saved for write in target.writes]
         return PreparedRun(self, run, [*writes, audit], records)

@@ -41,4 +41,6 @@ def stage_snapshot(
         versions, can_change = stored.read(), "current"
         rewritten = apply_snapshot(versions.where(can_change), snapshot, keys, day)
     rows = rewritten.unionByName(versions.where(f"NOT ({can_change})"))
-    return dimension.stage(rows, stored, mark=Mark(f"{_SNAPSHOT}{day}"))
+    # With only open and closed partitions, each task writes two files, which is not worth another shuffle.
+    arranged = stored.definition.folder_columns == ["current"]
+    return dimension.stage(rows, stored, mark=Mark(f"{_SNAPSHOT}{day}"), arranged=arranged)

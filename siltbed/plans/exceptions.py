@@ -1,4 +1,4 @@
-"""Keeping malformed records, and recovering them later."""
+"""Keeping malformed records, in a table and in dated folders."""
 
 from __future__ import annotations
 
@@ -6,13 +6,11 @@ from urllib.parse import quote as url_quote
 
 from pyspark.sql import DataFrame
 
-from siltbed.functions.expressions import date_key, literal, midnight, quote_all
-from siltbed.functions.parsing import CORRUPT, LINE
+from siltbed.functions.expressions import date_key, literal, midnight
+from siltbed.functions.parsing import CORRUPT
 from siltbed.plans.runs import Run
-from siltbed.runtime import Workspace
-from siltbed.sources.feeds import Feed, malformed, well_formed
+from siltbed.sources.feeds import malformed
 from siltbed.storage import Folder
-from siltbed.tables import Mark, Table
 
 
 def as_exceptions(records: DataFrame, feed: str, run: Run) -> DataFrame:
@@ -36,31 +34,3 @@ def write_bad_records(exceptions: DataFrame, folder: Folder, run: Run) -> None:
         if not destination.exists():
             (staging / day).move_to(destination)
     staging.remove()
-
-
-def reprocess(exceptions: Table, corrected: Feed, recovered: Table) -> None:
-    """Read a feed's exceptions again with `corrected` settings, and move those that now parse to `recovered`.
-
-    A row is recovered once. If an earlier call stopped between its two writes, this one only finishes it.
-    """
-    writer = f"reprocess:{exceptions.name}:{corrected.name}"
-    latest = exceptions.snapshot()
-    appended_up_to = recovered.snapshot().marks.get(writer, -1)
-    unfinished = appended_up_to > latest.marks.get(writer, -1)
-    examined = exceptions.snapshot(appended_up_to) if unfinished else latest
-    if not examined.folders:
-        return
-    mark = Mark(writer, examined.version)
-
-    stored = examined.read()
-    of_feed = f"feed = {literal(corrected.name)}"
-    arrived_since = latest.with_folders(sorted(set(latest.folders) - set(examined.folders))).read()
-    with Workspace(stored.sparkSession) as work:
-        lines = stored.where(of_feed).withColumnRenamed(CORRUPT, "_line").selectExpr("*", f"_line AS {LINE}")
-        reread = work.keep(corrected.parse(lines))
-        repaired = well_formed(reread).selectExpr(
-            *quote_all(corrected.schema.names), f"_line AS {CORRUPT}", "_filename", "_timeslice"
-        )
-        recovered.append(repaired, merge_schema=True, mark=mark)
-        remaining = malformed(reread).select(*stored.columns).unionByName(stored.where(f"NOT {of_feed}"))
-        exceptions.stage(remaining.unionByName(arrived_since), latest, mark=mark).publish()

@@ -8,9 +8,11 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltbed.functions.expressions import column_list, literal, quote, quote_all
+from siltbed.functions.literals import control_rows, no_rows
 from siltbed.functions.parsing import CORRUPT, LINE, parse_json
 from siltbed.operators import merge
 from siltbed.operators.constraints import breaks_any
@@ -18,9 +20,9 @@ from siltbed.operators.dedupe import first_per_key
 from siltbed.plans.exceptions import as_exceptions
 from siltbed.plans.runs import SIDE_TABLE, Run
 from siltbed.runtime import Workspace, concurrently
-from siltbed.sources.exports import IS_RECORD, entity_lines
+from siltbed.sources.exports import EXPORT_FILES, IS_RECORD, entity_lines, with_export_names
 from siltbed.sources.feeds import well_formed
-from siltbed.sources.landing import Landing
+from siltbed.sources.landing import LandingFolder
 from siltbed.tables import Lake, Mark, StagedWrite, Table, TableDefinition
 
 EXCEPTIONS_TABLE = "landing.export_exceptions"
@@ -35,7 +37,7 @@ class ExportLoader:
     """
 
     lake: Lake
-    landing: Landing
+    landing: LandingFolder
     schemas: Mapping[str, StructType]
     database: str = "raw"
 
@@ -74,6 +76,28 @@ class ExportLoader:
                 mark = Mark(f"{run.run_id}:{first}:{last}", run.sequence)
                 table.merge(newest, keys, clauses, merge_schema=True, unique_source=True, mark=mark)
 
+    def totals(self, modified: str) -> DataFrame:
+        """Per entity: its `file_count`, `loaded_rows`, `rejected_rows`, and the greatest `modified` stored."""
+        spark = self.lake.spark
+        paths = ({"file_path": path} for path in self.landing.files(EXPORT_FILES))
+        facts = [with_export_names(control_rows(spark, paths, "file_path STRING")).selectExpr("entity", "1L AS files")]
+        for entity, schema in self.schemas.items():
+            latest = f"max(try_cast({quote(modified) if modified in schema.names else 'NULL'} AS TIMESTAMP_NTZ))"
+            stored = self.table(entity).read()
+            facts.append(stored.selectExpr(f"{literal(entity)} AS entity", "count(*) AS loaded", f"{latest} AS latest"))
+        if (exceptions := self.lake.table(EXCEPTIONS_TABLE)).exists():
+            facts.append(exceptions.read().selectExpr("feed AS entity", "1L AS rejected"))
+
+        nothing = no_rows(spark, "entity STRING, files BIGINT, loaded BIGINT, rejected BIGINT, latest TIMESTAMP_NTZ")
+        totals = [
+            "count(files) AS file_count",
+            "sum(loaded) AS loaded_rows",
+            "count(rejected) AS rejected_rows",
+            "max(latest) AS last_modified",
+        ]
+        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts, nothing)
+        return together.groupBy("entity").agg(*map(F.expr, totals)).where("loaded_rows IS NOT NULL")
+
     def _records(self, entity: str, run: Run, work: Workspace) -> DataFrame:
         """An entity's records. `_corrupt_record` holds the line of each one that cannot load."""
         schema = self.schemas[entity]

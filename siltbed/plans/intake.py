@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -26,6 +26,14 @@ from siltbed.tables.lake import split_name
 
 SAVED_SCHEMAS = "_schemas"
 
+# What a row can be stamped with, as expressions over its `file_path` and `file_date`.
+LINEAGE: Mapping[str, Callable[[Run], str]] = {
+    "filename": lambda run: "file_path",
+    "timeslice": lambda run: midnight("file_date"),
+    "context_id": lambda run: run.context_sql("file_date"),
+    "load_time": lambda run: literal(run.load_time),
+}
+
 
 class FileCount(NamedTuple):
     path: str
@@ -90,6 +98,15 @@ class FileSource:
     required: bool = False
     infer_schema: bool = False
 
+    def __post_init__(self) -> None:
+        if unknown := set(self.lineage) - set(LINEAGE):
+            raise ValueError(f"{self.name} asks for the unknown lineage {sorted(unknown)}; choose from {list(LINEAGE)}")
+
+    @property
+    def reads_in_turn(self) -> bool:
+        """Whether a read leaves something behind, so that the order of reads matters."""
+        return self.infer_schema
+
     def read(self, lake: Lake, landing: Landing, run: Run, work: Workspace) -> Intake:
         """Parse the timeslice once; counts, good rows and exceptions all come from that one pass."""
         feed = self._with_saved_schema(lake, landing, run) if self.infer_schema else self.feed
@@ -104,13 +121,7 @@ class FileSource:
 
     def lineage_columns(self, run: Run) -> list[str]:
         """Select items for the lineage of rows that have `file_path` and `file_date`."""
-        values = {
-            "filename": "file_path",
-            "timeslice": midnight("file_date"),
-            "context_id": run.context_sql("file_date"),
-            "load_time": literal(run.load_time),
-        }
-        return [f"{values[kind]} AS {quote(column)}" for kind, column in self.lineage.items()]
+        return [f"{LINEAGE[kind](run)} AS {quote(column)}" for kind, column in self.lineage.items()]
 
     def _stage_exceptions(self, lake: Lake, records: DataFrame, files: Sequence[FileCount], run: Run) -> StagedWrite:
         exceptions, count = as_exceptions(records, self.feed.name, run), sum(file.exceptions for file in files)
@@ -138,8 +149,9 @@ class FileSource:
 class SqlSource:
     """A query over the table `name`.
 
-    It is given the parameters database, table, timeslice (a date, or null for a wildcard) and load_time, and
-    those of the run. `view` also offers its rows as a temporary view.
+    It is given the run's own parameters, and database, table, load_time, timeslice (a date), year, month and
+    day; the last four are null for a wildcard. `view` also offers its rows under a name: `database.view` in
+    the catalog, any other name for the session only.
     """
 
     name: str
@@ -147,11 +159,24 @@ class SqlSource:
     thresholds: Thresholds = field(default_factory=Thresholds)
     view: str | None = None
 
+    @property
+    def reads_in_turn(self) -> bool:
+        return self.view is not None
+
     def select(self, lake: Lake, run: Run) -> DataFrame:
         database, table = split_name(lake.catalog_name(self.name))
-        day = run.timeslice.single_day()
-        parameters = {"database": database, "table": table, "timeslice": day, "load_time": run.load_time}
-        return self.template.read(lake.spark, {**parameters, **run.parameters}, self.view)
+        parameters = {
+            "database": database,
+            "table": table,
+            "load_time": run.load_time,
+            "timeslice": run.timeslice.single_day(),
+            **run.timeslice.parts(),
+            **run.parameters,
+        }
+        if self.view:
+            name = lake.new_catalog_name(self.view) if "." in self.view else self.view
+            self.template.create_view(lake.spark, parameters, name)
+        return self.template.read(lake.spark, parameters)
 
     def read(self, lake: Lake, landing: Landing | None, run: Run, work: Workspace) -> Intake:
         if run.by_day:

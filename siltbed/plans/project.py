@@ -2,7 +2,7 @@
 
     sources.yaml                      sources that dataflows share, by key
     schemas/<database>/<table>.yaml   the columns of a source's files
-    tables/<template>.yaml            table definitions
+    tables/<template>.yaml or .sql    table definitions, as settings, as a CREATE TABLE statement, or both
     dataflows/<name>.yaml             sources, transformation and targets of one job
     sql/<file>                        the text of SQL sources
 """
@@ -10,14 +10,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import cached_property
 from importlib.resources.abc import Traversable
 from pkgutil import resolve_name
 from string import Template
 from typing import Any
 
 import yaml
+from pyspark.sql import SparkSession
 
+from siltbed.functions.expressions import literal
 from siltbed.operators.constraints import Rule
 from siltbed.operators.thresholds import Thresholds
 from siltbed.operators.versions import ChangeLog
@@ -29,7 +32,7 @@ from siltbed.sources.landing import Landing
 from siltbed.sources.schemas import SchemaRepository, text_schema
 from siltbed.sources.sql import SqlTemplate
 from siltbed.sources.timeslice import PathPattern
-from siltbed.tables import Lake, TableDefinition
+from siltbed.tables import Lake, TableDefinition, ddl
 from siltbed.tables.lake import split_name
 
 _FEED_SETTINGS = ("format", "separator", "timestamp_format")
@@ -41,16 +44,22 @@ class Project:
 
     root: Traversable
 
+    def dataflow_names(self) -> list[str]:
+        files = self.root.joinpath("dataflows").iterdir()
+        return sorted(file.name.removesuffix(".yaml") for file in files if file.name.endswith(".yaml"))
+
     def dataflow(
         self, name: str, lake: Lake, landing: Landing | None = None, transform: Transform | None = None
     ) -> Dataflow:
         """The dataflow `name` over a lake. `transform` replaces the `module:function` that it names."""
         settings = self._yaml(f"dataflows/{name}.yaml")
+        if not settings:
+            raise ValueError(f"the project has no dataflow {name!r}; choose from {self.dataflow_names()}")
         sources = [self._source(dataset, declared) for dataset, declared in settings.pop("sources").items()]
         targets = [self._target(lake, table, declared) for table, declared in settings.pop("targets", {}).items()]
         named = settings.pop("transform", None)
         transform = transform or (resolve_name(named) if named else unchanged)
-        return Dataflow(name, lake, sources, targets, landing, transform, **settings)
+        return Dataflow(name, lake, sources, targets, landing, transform, **_known(settings, Dataflow, name))
 
     def source(self, name: str) -> Source:
         """One of the shared sources."""
@@ -61,27 +70,41 @@ class Project:
 
     def definition(self, template: str, lake: Lake, name: str, path: str | None = None) -> TableDefinition:
         """A table definition with `${database}`, `${table}` and `${path}` filled in for the table `name`."""
-        database, table = split_name(name)
-        values = {"database": database, "table": table, "path": path or lake.path_of(name)}
-        declared = _filled(self._yaml(f"tables/{template}.yaml"), values)
-        if (defined := declared.pop("name", name)) != name:
-            raise ValueError(f"the template {template} defines {defined}, not {name}")
-        return TableDefinition.from_dict(declared)
+        return self._definition(lake.spark, template, name, path or lake.path_of(name))
 
-    def rules(self, template: str) -> list[Rule]:
+    def rules(self, template: str, spark: SparkSession) -> list[Rule]:
         """The constraints of a table definition, for checking rows without storing them."""
-        declared = self._yaml(f"tables/{template}.yaml")
-        return TableDefinition.from_dict({key: declared[key] for key in ("columns", "checks") if key in declared}).rules
+        return self._definition(spark, template, f"unstored.{template}", template).rules
+
+    def _definition(self, spark: SparkSession, template: str, name: str, path: str) -> TableDefinition:
+        """Where a template has both files, its settings add to what its statement declares."""
+        database, table = split_name(name)
+        values = {"database": database, "table": table, "path": path}
+        parts = []
+        if statement := self._text(f"tables/{template}.sql"):
+            parts.append(ddl.declared_by(spark, _filled(statement, {**values, "path": literal(path)[1:-1]})))
+        if settings := self._yaml(f"tables/{template}.yaml"):
+            parts.append(_filled(settings, values))
+        if not parts:
+            raise ValueError(f"the project has no table definition {template!r}")
+        if others := {part.pop("name", name) for part in parts} - {name}:
+            raise ValueError(f"the template {template} defines {others.pop()}, not {name}")
+        first, *added = map(TableDefinition.from_dict, parts)
+        return first.completed_by(*added) if added else first
+
+    @cached_property
+    def _shared_sources(self) -> Mapping[str, Mapping[str, Any]]:
+        return self._yaml("sources.yaml")
 
     def _source(self, name: str, declared: Mapping[str, Any] | None) -> Source:
         """A dataflow's own settings for a source override the shared ones of that name."""
-        shared = self._yaml("sources.yaml") if self.root.joinpath("sources.yaml").is_file() else {}
-        settings = {**shared.get(name, {}), **(declared or {})}
+        settings = {**self._shared_sources.get(name, {}), **(declared or {})}
         settings["thresholds"] = Thresholds(**settings.get("thresholds", {}))
         if "sql" in settings:
-            return SqlSource(name, SqlTemplate(settings.pop("sql")), **settings)
+            return SqlSource(name, SqlTemplate(settings.pop("sql")), **_known(settings, SqlSource, name))
         if "sql_file" in settings:
-            return SqlSource(name, SqlTemplate.from_file(self.root.joinpath("sql", settings.pop("sql_file"))), **settings)
+            template = SqlTemplate.from_file(self.root.joinpath("sql", settings.pop("sql_file")))
+            return SqlSource(name, template, **_known(settings, SqlSource, name))
         if "path" not in settings:
             raise ValueError(f"the source {name} needs a path, sql or sql_file")
 
@@ -92,19 +115,32 @@ class Project:
             raise ValueError(f"the project has no schema {schema_name}; declare it or set infer_schema")
         reading = {key: settings.pop(key) for key in _FEED_SETTINGS if key in settings}
         feed = Feed(split_name(name)[1], PathPattern(settings.pop("path")), schema, **reading)
-        return FileSource(name, feed, **settings)
+        return FileSource(name, feed, **_known(settings, FileSource, name))
 
     def _target(self, lake: Lake, name: str, declared: Mapping[str, Any] | None) -> Target:
         settings = _with_tuples(declared or {})
         path = settings.pop("path", None)
         template = settings.pop("definition", None)
-        definition = self.definition(template, lake, name, path) if template else TableDefinition(location=path)
+        definition = self.definition(template, lake, name, path) if template else TableDefinition()
+        own = TableDefinition(partitioned_by=settings.pop("partitioned_by", ()), location=path)
         if "change_log" in settings:
-            settings["change_log"] = ChangeLog(**_with_tuples(settings["change_log"]))
-        return Target(name, definition.with_partitioning(settings.pop("partitioned_by", ())), **settings)
+            settings["change_log"] = ChangeLog(**_known(_with_tuples(settings["change_log"]), ChangeLog, name))
+        return Target(name, definition.completed_by(own), **_known(settings, Target, name))
+
+    def _text(self, relative: str) -> str:
+        """A file's text, which is empty if the project has no such file."""
+        file = self.root.joinpath(relative)
+        return file.read_text(encoding="utf-8") if file.is_file() else ""
+
+    def _yaml(self, relative: str) -> dict[str, Any]:
+        return yaml.safe_load(self._text(relative)) or {}
+
 
-    def _yaml(self, file: str) -> dict[str, Any]:
-        return yaml.safe_load(self.root.joinpath(file).read_text(encoding="utf-8"))
+def _known(settings: dict[str, Any], kind: type, name: str) -> dict[str, Any]:
+    """`settings`, once they are known to be fields of the dataclass `kind`."""
+    if unknown := set(settings) - {field.name for field in fields(kind)}:
+        raise ValueError(f"{name} has no setting {', '.join(sorted(unknown))}")
+    return settings
 
 
 def _with_tuples(settings: Mapping[str, Any]) -> dict[str, Any]:

@@ -10,6 +10,8 @@ from siltbed.functions.literals import no_rows
 from siltbed.plans.runs import SIDE_TABLE, Run
 from siltbed.tables import Lake, StagedWrite, Table
 
+RUN_COLUMNS = ("_run_id", "_run_timeslice")
+
 
 def quarantine_of(lake: Lake, name: str) -> Table:
     """The quarantine of the table `name`, created on first use."""
@@ -18,9 +20,8 @@ def quarantine_of(lake: Lake, name: str) -> Table:
 
 def stage_quarantine(lake: Lake, name: str, rejected: DataFrame, run: Run, row_count: int | None = None) -> StagedWrite:
     """Stage the rows that the table `name` rejected, stamped with the run that brought them."""
-    stamped = rejected.selectExpr(
-        "*", f"{literal(run.run_id)} AS _run_id", f"{literal(str(run.timeslice))} AS _run_timeslice"
-    )
+    stamps = zip(RUN_COLUMNS, (run.run_id, str(run.timeslice)))
+    stamped = rejected.selectExpr("*", *(f"{literal(value)} AS {column}" for column, value in stamps))
     return quarantine_of(lake, name).stage(stamped, merge_schema=True, mark=run.mark, row_count=row_count)
 
 

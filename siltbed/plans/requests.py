@@ -39,7 +39,7 @@ def requested_runs(requests: DataFrame) -> list[Run]:
 def matching_files(requests: DataFrame, feeds: Mapping[Feed, Landing]) -> DataFrame:
     """For each request and feed, the files it would read: their number, their records and their dates."""
     wanted = {request.request_no: _timeslice(request) for request in requests.collect()}
-    matches = ", ".join(f"if({timeslice.condition('file_date')}, {number}L, NULL)" for number, timeslice in wanted.items())
+    matches = ", ".join(f"if({dates.condition('file_date')}, {number}L, NULL)" for number, dates in wanted.items())
     files = (
         landing.lines(feed.pattern)
         .groupBy("file_path", "file_date")
@@ -53,7 +53,8 @@ def matching_files(requests: DataFrame, feeds: Mapping[Feed, Landing]) -> DataFr
         for feed, landing in feeds.items()
     )
     asked = ({"request_no": number, "feed": feed.name} for number in wanted for feed in feeds)
-    unmatched = control_rows(requests.sparkSession, asked, "request_no BIGINT, feed STRING, file_date DATE, records BIGINT")
+    columns = "request_no BIGINT, feed STRING, file_date DATE, records BIGINT"
+    unmatched = control_rows(requests.sparkSession, asked, columns)
     totals = [
         "count(file_date) AS file_count",
         "coalesce(sum(records), 0) AS record_count",

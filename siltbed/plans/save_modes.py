@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
-from siltbed.functions.expressions import quote_all
+from siltbed.functions.expressions import none_null, quote_all
 from siltbed.operators import merge
+from siltbed.operators.constraints import Rule, accepted, breaks_any
 from siltbed.operators.scd2 import HELD
 from siltbed.operators.versions import newest_changes
 from siltbed.plans.dimension import stage_snapshot
@@ -25,24 +26,40 @@ if TYPE_CHECKING:
 
 @dataclass(frozen=True)
 class Batch:
-    """What a save mode is given: the `rows` that passed the constraints, and the `rejected` ones."""
+    """What a save mode is given: the `columns` of the `checked` rows, of which `row_count` pass all `rules`."""
 
     target: Target
     lake: Lake
     table: Table
     run: Run
-    rows: DataFrame
+    checked: DataFrame
+    columns: Sequence[str]
+    rules: Sequence[Rule]
     row_count: int
     buckets: Collection[int]
-    rejected: DataFrame
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows that pass."""
+        return accepted(self.checked, self.rules).selectExpr(*quote_all(self.columns))
+
+    @property
+    def snapshot(self) -> DataFrame:
+        """All rows that have a key, with `_held` true in those that were quarantined."""
+        keyed = self.checked.where(none_null(self.target.keys))
+        return keyed.selectExpr(*quote_all(self.columns), f"{breaks_any(self.rules)} AS {HELD}")
 
 
 @dataclass(frozen=True)
 class SaveMode:
-    """`needs` names a setting that the target must have. Modes that need none never read the table."""
+    """`needs` names a setting that the target must have. Modes that need none never read the table.
+
+    A mode that `takes_snapshots` treats the keys that a load lacks as deleted.
+    """
 
     stage: Callable[[Batch], list[StagedWrite]]
     needs: str | None = None
+    takes_snapshots: bool = False
 
 
 def _write(replacing: Replace, batch: Batch) -> list[StagedWrite]:
@@ -65,12 +82,12 @@ def _upsert(batch: Batch) -> list[StagedWrite]:
 
 def _compare(batch: Batch) -> list[StagedWrite]:
     """A key whose row was quarantined is still in the snapshot, so it stays as it was."""
-    target, compared = batch.target, batch.rows.columns
+    target, compared = batch.target, batch.columns
     stored = batch.table.snapshot().definition.schema
     if stored is not None and not target.merge_schema:
         compared = [name for name in compared if name.lower() in map(str.lower, stored.names)]
     clauses = [merge.ignore(f"source.{HELD}"), *merge.synchronise(compared, target.on_insert, target.on_update)]
-    return _merge(batch, _with_held_keys(batch), target.keys, clauses, unique=bool(target.keep_first))
+    return _merge(batch, batch.snapshot, target.keys, clauses, unique=bool(target.keep_first))
 
 
 def _apply_changes(batch: Batch) -> list[StagedWrite]:
@@ -83,7 +100,7 @@ def _scd2(batch: Batch) -> list[StagedWrite]:
     target, day = batch.target, batch.run.timeslice.single_day()
     if day is None:
         raise ValueError(f"a snapshot for {target.name} needs a single day, not {batch.run.timeslice}")
-    snapshot = _with_held_keys(batch)
+    snapshot = batch.snapshot
     if not target.keep_first:
         merge.require_unambiguous(snapshot, snapshot, target.keys)
     holds = partial(quarantined_keys, batch.lake, target.name, snapshot.select(*quote_all(target.keys)).schema)
@@ -116,14 +133,6 @@ def _merge(
     return [write]
 
 
-def _with_held_keys(batch: Batch) -> DataFrame:
-    """The whole snapshot, with `_held` true in the rows that were quarantined."""
-    held = batch.rejected.dropna(subset=quote_all(batch.target.keys))
-    return batch.rows.selectExpr("*", f"false AS {HELD}").unionByName(
-        held.selectExpr(*quote_all(batch.rows.columns), f"true AS {HELD}")
-    )
-
-
 def _type4_load(batch: Batch, insert_only: bool) -> tuple[Type4Tables, Incoming]:
     target = batch.target
     batch.table.snapshot().definition.accepting(batch.rows.schema, target.merge_schema)
@@ -137,9 +146,9 @@ SAVE_MODES = {
     "overwrite_schema": SaveMode(partial(_write, Replace.ROWS_AND_SCHEMA)),
     "partition_load": SaveMode(partial(_write, Replace.WRITTEN_PARTITIONS)),
     "merge": SaveMode(_upsert, needs="keys"),
-    "merge_compare": SaveMode(_compare, needs="keys"),
+    "merge_compare": SaveMode(_compare, needs="keys", takes_snapshots=True),
     "merge_cdc": SaveMode(_apply_changes, needs="change_log"),
-    "scd2": SaveMode(_scd2, needs="keys"),
+    "scd2": SaveMode(_scd2, needs="keys", takes_snapshots=True),
     "type4_merge": SaveMode(_type4_versioned, needs="change_log"),
     "type4_append": SaveMode(_type4_appended, needs="change_log"),
 }

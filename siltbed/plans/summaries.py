@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from siltbed.operators.change_feed import VERSION, adjusted_totals
 from siltbed.tables import Lake, Mark, Table, TableDefinition
-from siltbed.tables.definition import APPEND_ONLY
+from siltbed.tables.definition import APPEND_ONLY, OPTIMIZE_WRITE
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,9 @@ class StoredFeed:
 
     @staticmethod
     def open(lake: Lake, name: str) -> StoredFeed:
-        return StoredFeed(lake.create(name, TableDefinition(partitioned_by=(VERSION,), properties={APPEND_ONLY: "true"})))
+        # A write brings few versions, so its rows need not be gathered by partition first.
+        properties = {APPEND_ONLY: "true", OPTIMIZE_WRITE: "false"}
+        return StoredFeed(lake.create(name, TableDefinition(partitioned_by=(VERSION,), properties=properties)))
 
     def since(self, first_version: int) -> DataFrame:
         return self.table.read().where(f"{VERSION} >= {first_version}")
@@ -47,8 +49,9 @@ class Summary:
         The version applied is published together with the totals, so none is ever added twice.
         """
         columns = self.feed.table.snapshot().definition.schema
+        groups = [columns[name] for name in self.groups]
         totals = [StructField(name, LongType()) for name in (self.count, *self.sums)]
-        table = self.lake.create(self.name, TableDefinition(StructType([columns[name] for name in self.groups] + totals)))
+        table = self.lake.create(self.name, TableDefinition(StructType(groups + totals)))
         states = {}
         for version in range(table.snapshot().marks.get(self.feed.table.name, 0) + 1, last_version + 1):
             stored = table.snapshot()

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from siltbed.errors import ConstraintViolation
-from siltbed.functions.expressions import quote, quote_all
+from siltbed.functions.expressions import none_null, quote, quote_all
 from siltbed.operators import constraints
 from siltbed.operators.dedupe import first_per_key
 from siltbed.operators.versions import ChangeLog
 from siltbed.plans.quarantine import stage_quarantine
 from siltbed.plans.runs import Run, TargetCounts
 from siltbed.plans.save_modes import SAVE_MODES, Batch
+from siltbed.plans.type4 import history_name
 from siltbed.runtime import Workspace
 from siltbed.tables import Lake, StagedWrite, TableDefinition
+from siltbed.tables.definition import APPEND_ONLY
 
 QUARANTINE, FAIL = "quarantine", "fail"
 # Runs that load day by day find each row's day in this lineage column.
@@ -94,6 +96,14 @@ class Target:
         if self.on_violation not in (QUARANTINE, FAIL):
             raise ValueError(f"on_violation is {QUARANTINE} or {FAIL}, not {self.on_violation!r}")
 
+    def alter(self, lake: Lake) -> None:
+        """Give the stored table, and its history if it has one, the checks and properties of `definition`."""
+        checks, properties = self.definition.checks, self.definition.properties
+        if self.change_log and (history := lake.table(history_name(self.name))).exists():
+            guard = {APPEND_ONLY: "true"} if history.snapshot().definition.is_on(APPEND_ONLY) else {}
+            history.alter(checks, {**properties, **guard})
+        lake.create(self.name, self.definition).alter(checks, properties)
+
     def load(self, lake: Lake, rows: DataFrame, run: Run | None = None) -> StagedLoad:
         """Check, save and publish `rows`, for loads that need no dataflow around them."""
         with Workspace(lake.spark) as work:
@@ -107,9 +117,9 @@ class Target:
         target = replace(self, mode=run.save_mode or self.mode)
         table = lake.create(self.name, self.definition)
         definition = table.snapshot().definition
+        delivered = rows
         if self.keep_first:
-            keys = quote_all(self.keys)
-            rows = work.keep(first_per_key(rows.dropna(subset=keys), keys, self.keep_first))
+            rows = work.keep(first_per_key(rows.where(none_null(self.keys)), quote_all(self.keys), self.keep_first))
 
         complete = _with_absent_columns(rows, definition)
         tallies = _tallies(complete, definition, run.by_day)
@@ -120,11 +130,14 @@ class Target:
             raise ConstraintViolation(f"{quarantined} rows for {self.name} break constraints, such as {example}")
         quarantine = work.start(partial(stage_quarantine, lake, self.name, rejected, run, quarantined))
 
-        accepted = constraints.accepted(complete, definition.rules).select(*quote_all(rows.columns))
         written = sum(tally.written for tally in tallies.values())
         buckets = {bucket for tally in tallies.values() for bucket in tally.buckets}
+        batch = Batch(target, lake, table, run, complete, rows.columns, definition.rules, written, buckets)
         mode = SAVE_MODES[target.mode]
-        save = partial(mode.stage, Batch(target, lake, table, run, accepted, written, buckets, rejected))
+        if mode.takes_snapshots and not tallies and delivered.isEmpty():
+            # A day without any row is a missing snapshot, which must not empty the table.
+            return CheckedLoad(target, tallies, quarantine, save=list)
+        save = partial(mode.stage, batch)
         return CheckedLoad(target, tallies, quarantine, save if mode.needs else work.start(save).result)
 
 

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from siltbed.functions.expressions import literal, quote_all
-from siltbed.operators.dedupe import first_per_key
-from siltbed.operators.skew import MAX_BROADCAST_KEYS, small_input_bytes
+from siltbed.operators.skew import MAX_BROADCAST_KEYS, having_keys, small_input_bytes
 from siltbed.operators.versions import (
     FROM_CURRENT,
     FROM_FEED,
@@ -28,9 +27,10 @@ from siltbed.operators.versions import (
     VALIDITY_COLUMNS,
     ChangeLog,
     dated_versions,
+    misplaced_versions,
     timed_versions,
 )
-from siltbed.runtime import input_bytes
+from siltbed.runtime import Workspace, input_bytes
 from siltbed.tables import Lake, Mark, Replace, Snapshot, StagedWrite, Table, TableDefinition
 from siltbed.tables.definition import APPEND_ONLY
 from siltbed.tables.table import stage_split
@@ -91,7 +91,7 @@ class Type4Tables:
         guard = {APPEND_ONLY: "true"} if insert_only else {}
         location = stored.location and f"{stored.location}_history"
         history = replace(stored, location=location, properties={**stored.properties, **guard})
-        return Type4Tables(current, lake.create(f"{name}_history", history), log)
+        return Type4Tables(current, lake.create(history_name(name), history), log)
 
     def combined(self) -> DataFrame:
         """The rows of both tables, with `table_name` saying where each is."""
@@ -101,6 +101,10 @@ class Type4Tables:
         """The append form's rows with exact validity times and versions, derived while reading."""
         return timed_versions(self.combined().drop("table_name"), self.log)
 
+    def inconsistencies(self) -> DataFrame:
+        """The stored changes that are not as the two tables together imply; see `misplaced_versions`."""
+        return misplaced_versions(self.combined(), self.log, f"table_name = {literal(self.current.name)}")
+
     def stage_versioned(self, incoming: Incoming, mark: Mark, corrections_win: bool = False) -> list[StagedWrite]:
         """Stage a load of the versioned form.
 
@@ -138,22 +142,15 @@ class Type4Tables:
         withdrawn, still_counts = feed.where(bad_load), f"({bad_load}) IS NOT TRUE"
         buckets = self.current.snapshot().definition.bucket_set
         bad = Incoming(withdrawn, *withdrawn.selectExpr("count(*)", buckets).first())
-        few = bad.row_count <= MAX_BROADCAST_KEYS
-
-        moment = [*self.log.keys, self.log.time]
-        moments, others = withdrawn.select(*quote_all(moment)), feed.where(still_counts)
-        if few:
-            resent = others.join(F.broadcast(moments), moment, "left_semi")
-        else:
-            distinct = first_per_key(others, self.log.identity, self.log.prefer)
-            resent = distinct.join(moments.distinct(), moment, "left_semi")
-
-        current, history = self._stored(bad, load_bytes=0)
-        candidates = _candidates(current.affected, history.affected, resent).where(still_counts)
-        changes = self._versioned(candidates, bad, (ORIGIN, *self.log.prefer)).drop(ORIGIN)
-        rows = history.add_untouched(current.add_untouched(changes))
-        for write in reversed(self._stage_both(rows, rows.columns, current.snapshot, history.snapshot)):
-            write.publish()
+        moments = withdrawn.select(*quote_all([*self.log.keys, self.log.time])).distinct()
+        with Workspace(feed.sparkSession) as work:
+            resent = work.keep(having_keys(feed.where(still_counts), moments))
+            current, history = self._stored(bad, load_bytes=0)
+            candidates = _candidates(current.affected, history.affected, resent).where(still_counts)
+            changes = self._versioned(candidates, bad, (ORIGIN, *self.log.prefer)).drop(ORIGIN)
+            rows = history.add_untouched(current.add_untouched(changes))
+            for write in reversed(self._stage_both(rows, rows.columns, current.snapshot, history.snapshot)):
+                write.publish()
 
     def _stored(self, incoming: Incoming, load_bytes: int | None = None) -> list[_Stored]:
         """The current and the history rows of the buckets that `incoming` touches."""
@@ -180,6 +177,10 @@ class Type4Tables:
         return stage_split(rows, columns, "if(active, 'current', 'history')", destinations)
 
 
+def history_name(name: str) -> str:
+    return f"{name}_history"
+
+
 def combined_view(tables: dict[str, DataFrame]) -> DataFrame:
     """A current and a history table as one, with each row's `table_name` in front."""
     current, history = (rows.selectExpr(f"{literal(name)} AS table_name", "*") for name, rows in tables.items())

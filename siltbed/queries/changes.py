@@ -27,7 +27,7 @@ def latest_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "cdc_feed")
     latest = feed.selectExpr("max(timeslice)").first()[0]
     changes, incoming = valid_changes(feed), f"timeslice = {literal(latest or date.max)}"
-    affected = having_keys(changes, changes.where(incoming).select("id"))
+    affected = having_keys(changes, changes.where(incoming).select("id").distinct())
     preview = versions.preview_change_set(affected, BY_LOAD, incoming)
     return preview.select(versions.ORIGIN, "row_id", *CHANGE, *versions.VALIDITY_COLUMNS)
 
@@ -99,7 +99,8 @@ def customers_at_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_live_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of live customers and the total of their amounts, for each day of the summer of 2022."""
     measures = {"live_ids": "1", "total_cents": cents("amount")}
-    return point_in_time.daily_totals(_valid(spark, data_dir), CHANGE_LOG, date(2022, 6, 1), date(2022, 8, 31), measures)
+    first, last = date(2022, 6, 1), date(2022, 8, 31)
+    return point_in_time.daily_totals(_valid(spark, data_dir), CHANGE_LOG, first, last, measures)
 
 
 def preferences_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,7 +127,8 @@ SELECT p.id, p.timeslice, allow_contact,
        row_id AS change_row_id, if(status = 'live', v.email, NULL) AS email,
        if(status = 'live', v.amount, NULL) AS amount
 FROM preference_feed p
-LEFT JOIN (FROM {_VERSIONS} WHERE from_date <= to_date) v ON p.id = v.id AND p.timeslice BETWEEN from_date AND to_date"""
+LEFT JOIN (FROM {_VERSIONS} WHERE from_date <= to_date) v
+    ON p.id = v.id AND p.timeslice BETWEEN from_date AND to_date"""
 
 _DISAGREEING = ", ".join(f"if(s.{name} IS DISTINCT FROM f.{name}, '{name}', NULL)" for name in _ATTRIBUTES)
 
@@ -137,7 +138,8 @@ SELECT coalesce(s.timeslice, as_of) AS timeslice, coalesce(s.id, f.id) AS id,
             ELSE 'differs' END AS issue,
        if(issue = 'differs', concat_ws(',', {_DISAGREEING}), NULL) AS differing_columns
 FROM {SNAPSHOT_ROWS} s
-FULL JOIN {_live_on(f"(SELECT timeslice AS as_of FROM {SNAPSHOT_DAYS})")} f ON s.timeslice = as_of AND s.id = f.id
+FULL JOIN {_live_on(f"(SELECT timeslice AS as_of FROM {SNAPSHOT_DAYS})")} f
+    ON s.timeslice = as_of AND s.id = f.id
 WHERE differing_columns IS DISTINCT FROM ''"""
 
 LINKED_IDS = """

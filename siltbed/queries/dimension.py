@@ -11,62 +11,66 @@ from pyspark.sql import DataFrame, SparkSession
 from siltbed.customers import CONSENTING_CUSTOMER, PROJECT
 from siltbed.functions.expressions import cents, date_array, literal
 from siltbed.functions.literals import no_rows
-from siltbed.operators.change_feed import VERSION, version_changes
+from siltbed.operators.change_feed import CHANGE_TYPE, VERSION, version_changes
+from siltbed.operators.skew import co_located
 from siltbed.plans.runs import Run
 from siltbed.plans.summaries import StoredFeed, Summary
-from siltbed.plans.targets import Target
-from siltbed.queries.inputs import counted_snapshot_rows, new_lake, read_table, table_path, timeslices
+from siltbed.queries.inputs import counted_snapshot_rows, read_table, sql_dataflow, table_path, timeslices
 from siltbed.sources.timeslice import Timeslice
-from siltbed.tables import Lake
-
-DIMENSION = "dw.dim_customer"
+from siltbed.tables import Lake, Table
 
 
 def snapshot_through_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """One snapshot read through the dimension's parameterised SQL source, by way of its view."""
-    lake, source = new_lake(spark), PROJECT.source("raw.customer_snapshots")
+    lake, source = Lake.scratch(spark), PROJECT.source("raw.customer_snapshots")
     lake.attach(source.name, table_path(data_dir, "customer_snapshots"))
     source.select(lake, Run(Timeslice(2022, 7, 12), load_time=datetime(2022, 7, 13, 2)))
-    return spark.table(source.view).select(*CONSENTING_CUSTOMER, "from_datetime", "to_datetime", "current", "deleted_datetime")
+    validity = ("from_datetime", "to_datetime", "current", "deleted_datetime")
+    return spark.table(source.view).select(*CONSENTING_CUSTOMER, *validity)
 
 
 def upserted_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension with one row per customer, upserted from each snapshot in turn."""
-    return _run_for_each_snapshot(spark, data_dir, "snapshot_to_dimension")
+    return _run_for_each_snapshot(spark, data_dir, "snapshot_to_dimension").read()
 
 
 def synchronised_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table made equal to each snapshot in turn, which records when a row came and last changed."""
-    return _run_for_each_snapshot(spark, data_dir, "sync_snapshot")
+    return _run_for_each_snapshot(spark, data_dir, "sync_snapshot").read()
+
+
+def synchronised_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of those merges did to the table, row by row, read from the versions that they published."""
+    changes = _run_for_each_snapshot(spark, data_dir, "sync_snapshot").changes(["id"], first_version=1)
+    return changes.select(VERSION, CHANGE_TYPE, *CONSENTING_CUSTOMER)
 
 
 def type2_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension with a row per version of a customer, kept from the snapshots in order."""
-    snapshots = read_table(spark, data_dir, "customer_snapshots")
-    return _apply_snapshots(snapshots, timeslices(snapshots))
+    return _run_for_each_snapshot(spark, data_dir, "snapshot_to_type2_dimension").read()
 
 
 def type2_with_late_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same dimension when the snapshot of July 12 arrives after all the others."""
-    snapshots = read_table(spark, data_dir, "customer_snapshots")
-    return _apply_snapshots(snapshots, sorted(timeslices(snapshots), key=lambda day: day == date(2022, 7, 12)))
+    return _run_for_each_snapshot(spark, data_dir, "snapshot_to_type2_dimension", late=date(2022, 7, 12)).read()
 
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row-level changes from each snapshot to the next, stored by version and read from the first on."""
     snapshots = read_table(spark, data_dir, "customer_snapshots")
-    return _stored_feed(new_lake(spark), snapshots, timeslices(snapshots)).since(1)
+    return _stored_feed(Lake.scratch(spark), snapshots, timeslices(snapshots)).since(1)
 
 
 def totals_by_job_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary per job title that follows the change feed, shown as it stood after each snapshot."""
-    lake, snapshots = new_lake(spark), read_table(spark, data_dir, "customer_snapshots")
+    lake, snapshots = Lake.scratch(spark), read_table(spark, data_dir, "customer_snapshots")
     days = timeslices(snapshots)
     sums = {
         "contactable": "if(allow_contact, 1, 0)",
         "total_cents": f"if(amount > -1000 AND amount < 10000, {cents('amount')}, 0)",
     }
-    summary = Summary(lake, "dw.job_title_totals", _stored_feed(lake, snapshots, days), ["job_title"], "customers", sums)
+    feed = _stored_feed(lake, snapshots, days)
+    summary = Summary(lake, "dw.job_title_totals", feed, ["job_title"], "customers", sums)
     states = (
         state.selectExpr(f"{literal(days[version - 1])} AS timeslice", "*")
         for version, state in summary.catch_up(len(days)).items()
@@ -75,28 +79,18 @@ def totals_by_job_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, states, no_rows(spark, columns))
 
 
-def _run_for_each_snapshot(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    flow = PROJECT.dataflow(name, new_lake(spark))
-    (source,), (target,) = flow.sources, flow.targets
-    flow.lake.attach(source.name, table_path(data_dir, "customer_snapshots"))
+def _run_for_each_snapshot(spark: SparkSession, data_dir: str, name: str, late: date | None = None) -> Table:
+    """The target of the dataflow `name` after a run for each snapshot: oldest first, and the `late` one last."""
+    flow = sql_dataflow(spark, data_dir, name, "customer_snapshots")
     flow.create_targets()
-    days = timeslices(spark.table(flow.lake.catalog_name(source.name)))
+    days = sorted(timeslices(read_table(spark, data_dir, "customer_snapshots")), key=lambda day: day == late)
     flow.run_all(Run(Timeslice.of(day), load_time=datetime.combine(day, time.min)) for day in days)
-    return flow.lake.table(target.name).read()
-
-
-def _apply_snapshots(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
-    lake = new_lake(snapshots.sparkSession)
-    definition = PROJECT.definition("dim_customer", lake, DIMENSION).with_partitioning(["current"])
-    dimension = lake.create(DIMENSION, definition)
-    target = Target(DIMENSION, definition, "scd2", keys=("id",), keep_first=("row_id DESC",))
-    for day in days:
-        target.load(lake, snapshots.where(f"timeslice = {literal(day)}"), Run(Timeslice.of(day)))
-    return dimension.read()
+    (target,) = flow.targets
+    return flow.lake.table(target.name)
 
 
 def _stored_feed(lake: Lake, snapshots: DataFrame, days: Sequence[date]) -> StoredFeed:
-    numbered = counted_snapshot_rows(snapshots).selectExpr(
+    numbered = counted_snapshot_rows(co_located(snapshots.where("id IS NOT NULL"), ["id"])).selectExpr(
         f"array_position({date_array(days)}, timeslice) AS {VERSION}", *CONSENTING_CUSTOMER
     )
     feed = StoredFeed.open(lake, "raw.customer_change_feed")

@@ -56,6 +56,9 @@ UNION ALL
 SELECT version, if(state IS NULL, 'delete', 'update_preimage'), id, earlier.*
 FROM steps WHERE earlier IS NOT NULL"""
 
+# A table's first version is its creation, so the first merge publishes the second.
+TABLE_CHANGES = f"SELECT * REPLACE (_commit_version + 1 AS _commit_version) FROM ({CHANGE_FEED})"
+
 TOTALS_BY_JOB_TITLE = f"""
 SELECT timeslice, job_title, count(*) AS customers, count(*) FILTER (allow_contact) AS contactable,
        sum(if(amount > -1000 AND amount < 10000, round(amount * 100), 0)::BIGINT)::BIGINT AS total_cents

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siltbed.functions.expressions import literal, quote
-from siltbed.functions.literals import control_rows
-from siltbed.plans.exports import EXCEPTIONS_TABLE, ExportLoader
+from siltbed.functions.expressions import quote
+from siltbed.plans.exports import ExportLoader
 from siltbed.plans.intake import SAVED_SCHEMAS
 from siltbed.plans.runs import Run
-from siltbed.queries.inputs import archive, new_lake, read_table, restore
+from siltbed.queries.inputs import archive, read_table, restore
 from siltbed.runtime import cut_lineage
 from siltbed.sources import exports
-from siltbed.sources.schemas import SchemaRepository, json_field_types, schema_of
+from siltbed.sources.schemas import SchemaRepository, schema_of
 from siltbed.sources.timeslice import ALL_DATES
+from siltbed.tables import Lake
 
 SALESPERSON = (
     "business_entity_id",
@@ -49,11 +50,10 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each entity's fields from all of its records, and save them as its starter schema."""
-    lines = exports.with_export_names(archive(spark, data_dir, "landing_exports").lines(exports.EXPORT_FILES))
-    types = cut_lineage(json_field_types(lines, ["entity"]))
-    repository, fields = SchemaRepository(new_lake(spark).root / SAVED_SCHEMAS), sorted(types.collect())
-    for entity in {field.entity for field in fields}:
-        repository.save(f"exports.{entity}", schema_of(field for field in fields if field.entity == entity))
+    types = cut_lineage(exports.inferred_fields(archive(spark, data_dir, "landing_exports")))
+    repository = SchemaRepository(Lake.scratch(spark).root / SAVED_SCHEMAS)
+    for entity, fields in groupby(sorted(types.collect()), key=lambda field: field.entity):
+        repository.save(f"exports.{entity}", schema_of(fields))
     return types
 
 
@@ -67,24 +67,7 @@ def load_all_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every declared entity into a table of its own, and sum up its files and its stored rows."""
     loader = _loader(spark, data_dir)
     loader.append(Run(ALL_DATES))
-
-    paths = ({"file_path": path} for path in loader.landing.files(exports.EXPORT_FILES))
-    facts = exports.with_export_names(control_rows(spark, paths, "file_path STRING")).selectExpr(
-        "entity", "1L AS files", "CAST(NULL AS BIGINT) AS loaded", "0L AS rejected", "CAST(NULL AS TIMESTAMP_NTZ) AS modified"
-    )
-    for entity, schema in loader.schemas.items():
-        modified = "ModifiedDate" if "ModifiedDate" in schema.names else "NULL"
-        stored = loader.table(entity).read()
-        facts = facts.union(stored.selectExpr(literal(entity), "0", "count(*)", "0", f"max(try_cast({modified} AS TIMESTAMP_NTZ))"))
-    if loader.schemas:
-        facts = facts.union(loader.lake.table(EXCEPTIONS_TABLE).read().selectExpr("feed", "0", "0", "1", "NULL"))
-    totals = [
-        "sum(files) AS file_count",
-        "sum(loaded) AS loaded_rows",
-        "sum(rejected) AS rejected_rows",
-        "max(modified) AS last_modified",
-    ]
-    return facts.groupBy("entity").agg(*map(F.expr, totals)).where("loaded_rows IS NOT NULL")
+    return loader.totals(modified="ModifiedDate")
 
 
 def upsert_salespeople(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +87,7 @@ def load_product_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loader(spark: SparkSession, data_dir: str) -> ExportLoader:
-    lake = new_lake(spark)
+    lake = Lake.scratch(spark)
     schemas = exports.declared_schemas(read_table(spark, data_dir, "export_schemas"))
     return ExportLoader(lake, restore(lake, data_dir, "landing_exports"), schemas)
 
@@ -116,4 +99,5 @@ def _fields_for(columns: tuple[str, ...], schema: StructType) -> dict[str, str]:
 
 
 def _in_snake_case(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    return rows.selectExpr(*(f"{quote(field)} AS {column}" for column, field in _fields_for(columns, rows.schema).items()))
+    fields = _fields_for(columns, rows.schema)
+    return rows.selectExpr(*(f"{quote(field)} AS {column}" for column, field in fields.items()))

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siltbed.customers import CHANGE, CHANGE_LOG
 from siltbed.operators.versions import VALIDITY_COLUMNS
+from siltbed.plans.dataflow import Dataflow
 from siltbed.plans.runs import Run
-from siltbed.plans.type4 import Type4Tables, combined_view
+from siltbed.plans.type4 import Type4Tables, combined_view, history_name
 from siltbed.queries.inputs import (
     APPENDED,
     VERSIONED,
     dataflow,
     history_target,
-    new_lake,
     read_table,
+    sql_dataflow,
     timeslices,
     valid_changes,
 )
@@ -30,7 +31,7 @@ AUGUST = Timeslice(2022, 8)
 def versioned_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """A month of change files in one run; both tables are then read through the catalog as one view."""
     lake = _load(spark, data_dir, VERSIONED, [AUGUST])
-    both = combined_view({name: lake.read(name) for name in (VERSIONED, f"{VERSIONED}_history")})
+    both = combined_view({name: lake.read(name) for name in (VERSIONED, history_name(VERSIONED))})
     return both.select("table_name", *CHANGE, *VALIDITY_COLUMNS, "_filename")
 
 
@@ -50,7 +51,7 @@ def versioned_out_of_order_days(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def versioned_increment_after_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A month, the same month again, which rewrites nothing, and then one small day."""
+    """A month, the same month again, which changes nothing, and then one small day."""
     return from_files(_load(spark, data_dir, VERSIONED, [AUGUST, AUGUST, Timeslice(2022, 9, 1)]), VERSIONED)
 
 
@@ -59,6 +60,12 @@ def versioned_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_files(_load_with_stop(spark, data_dir, VERSIONED), VERSIONED)
 
 
+def stopped_load_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a consistency check finds while a load that stopped between its two writes awaits its rerun."""
+    flow, _ = _stop_third_load(spark, data_dir, VERSIONED)
+    return Type4Tables.open(flow.lake, VERSIONED, CHANGE_LOG).inconsistencies()
+
+
 def appended_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """A month of change files in one run, into a current table and an insert-only history."""
     return from_files(_load(spark, data_dir, APPENDED, [AUGUST]), APPENDED)
@@ -86,18 +93,16 @@ def appended_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrections_win(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly loads of the typed feed in which a change's latest resend replaces the stored row."""
-    lake, feed = new_lake(spark), read_table(spark, data_dir, "cdc_feed")
-    latest_copy = replace(CHANGE_LOG, prefer=("row_id DESC",))
-    target = history_target(lake, VERSIONED, change_log=latest_copy, corrections_win=True)
-    months = dict.fromkeys(Timeslice(day.year, day.month) for day in timeslices(feed))
-    for month in months or [ALL_DATES]:
-        target.load(lake, feed.where(month.condition("timeslice")), Run(month))
-    return from_feed(lake, VERSIONED)
+    flow = sql_dataflow(spark, data_dir, "corrections_to_versioned_history", "cdc_feed")
+    days = timeslices(read_table(spark, data_dir, "cdc_feed"))
+    months = dict.fromkeys(Timeslice(day.year, day.month) for day in days)
+    flow.run_all(map(Run, months or [ALL_DATES]))
+    return from_feed(flow.lake, VERSIONED)
 
 
 def undo_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole typed feed, then back one bad day out again."""
-    lake, feed = new_lake(spark), read_table(spark, data_dir, "cdc_feed")
+    lake, feed = Lake.scratch(spark), read_table(spark, data_dir, "cdc_feed")
     history_target(lake, VERSIONED).load(lake, feed, Run(ALL_DATES))
     Type4Tables.open(lake, VERSIONED, CHANGE_LOG).withdraw(valid_changes(feed), "timeslice = DATE '2022-07-19'")
     return from_feed(lake, VERSIONED)
@@ -105,7 +110,7 @@ def undo_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validity_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed feed without validity columns, and read it through a view that derives exact ones."""
-    lake = new_lake(spark)
+    lake = Lake.scratch(spark)
     history_target(lake, APPENDED).load(lake, read_table(spark, data_dir, "cdc_feed"), Run(ALL_DATES))
     view = f"{lake.catalog_prefix}customer_versions"
     Type4Tables.open(lake, APPENDED, CHANGE_LOG).with_validity().createOrReplaceTempView(view)
@@ -134,12 +139,17 @@ def _load(spark: SparkSession, data_dir: str, name: str, loads: list[Timeslice])
     return flow.lake
 
 
-def _load_with_stop(spark: SparkSession, data_dir: str, name: str) -> Lake:
-    first, second, stopped, last = map(Run, _days(1, 2, 4, 3))
+def _stop_third_load(spark: SparkSession, data_dir: str, name: str) -> tuple[Dataflow, Run]:
+    """Load days 1 and 2, and stop day 4 once it has published its history."""
+    first, second, stopped = map(Run, _days(1, 2, 4))
     flow = dataflow(spark, data_dir, DATAFLOWS[name], "landing_cdc")
     flow.run_all([first, second])
     flow.prepare(stopped).stop_before(name)
+    return flow, stopped
+
 
-    restarted = replace(flow, lake=Lake(spark, flow.lake.root.path))
-    restarted.run_all([stopped, last])
+def _load_with_stop(spark: SparkSession, data_dir: str, name: str) -> Lake:
+    flow, stopped = _stop_third_load(spark, data_dir, name)
+    restarted = replace(flow, lake=flow.lake.reopened())
+    restarted.run_all([stopped, *map(Run, _days(3))])
     return restarted.lake

@@ -21,7 +21,8 @@ def versioned_files(turn: str) -> str:
 
 
 def appended_files(turn: str) -> str:
-    return f"SELECT table_name, {CHANGE}, file_path AS _filename FROM {versions(_loaded(turn), 'raw.cdc_append_customer')}"
+    both_tables = versions(_loaded(turn), "raw.cdc_append_customer")
+    return f"SELECT table_name, {CHANGE}, file_path AS _filename FROM {both_tables}"
 
 
 VERSIONED_AUGUST = versioned_files(_AUGUST)
@@ -31,6 +32,16 @@ VERSIONED_OUT_OF_ORDER = versioned_files(_turn(1, 4, 2, 3))
 VERSIONED_THIRD_DAY_LAST = versioned_files(_turn(1, 2, 4, 3))
 VERSIONED_WITH_INCREMENT = versioned_files(f"if(file_date = DATE '2022-09-01', file_date, {_AUGUST})")
 
+HALF_LOADED_INCONSISTENCIES = f"""
+WITH stored AS MATERIALIZED (
+    SELECT * FROM ({versioned_files(_turn(1, 2))}) WHERE active
+    UNION ALL SELECT * FROM ({versioned_files(_turn(1, 2, 4))}) WHERE NOT active),
+implied AS {versions("(SELECT id, extract_date, load_flag, count(*) AS copies FROM stored GROUP BY ALL)")}
+SELECT DISTINCT id, extract_date, load_flag = 'D' AS is_delete,
+       CASE WHEN copies > 1 THEN 'stored_twice' WHEN s.active <> i.active THEN 'wrong_table'
+            WHEN s.version <> i.version OR s.to_date <> i.to_date THEN 'wrong_validity' END AS issue
+FROM stored s JOIN implied i USING (id, extract_date, load_flag) WHERE issue IS NOT NULL"""
+
 APPENDED_AUGUST = appended_files(_AUGUST)
 APPENDED_FORWARD = appended_files(_turn(1, 2, 3, 4))
 APPENDED_BACKWARD = appended_files(_turn(4, 3, 2, 1))

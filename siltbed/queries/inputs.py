@@ -25,10 +25,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def new_lake(spark: SparkSession) -> Lake:
-    return Lake.scratch(spark)
-
-
 def archive(spark: SparkSession, data_dir: str, *names: str) -> LineTable:
     """The landing files that the tables `names` hold line by line."""
     return LineTable(spark.read.parquet(*(table_path(data_dir, name) for name in names)), order=("line_id",))
@@ -41,20 +37,28 @@ def restore(lake: Lake, data_dir: str, *names: str) -> LandingFolder:
 
 def dataflow(spark: SparkSession, data_dir: str, name: str, *archives: str) -> Dataflow:
     """The project's dataflow `name` over an empty lake and the files of `archives`."""
-    lake = new_lake(spark)
+    lake = Lake.scratch(spark)
     return PROJECT.dataflow(name, lake, restore(lake, data_dir, *archives))
 
 
+def sql_dataflow(spark: SparkSession, data_dir: str, name: str, table: str) -> Dataflow:
+    """The project's dataflow `name` over an empty lake, with `table` attached for its SQL source to read."""
+    flow = PROJECT.dataflow(name, Lake.scratch(spark))
+    (source,) = flow.sources
+    flow.lake.attach(source.name, table_path(data_dir, table))
+    return flow
+
+
 def valid_changes(feed: DataFrame) -> DataFrame:
     """The changes that a history table would accept."""
-    return accepted(feed, PROJECT.rules("customer_changes"))
+    return accepted(feed, PROJECT.rules("customer_changes", feed.sparkSession))
 
 
-def history_target(lake: Lake, name: str, **settings) -> Target:
+def history_target(lake: Lake, name: str) -> Target:
     """The current and history tables `VERSIONED` or `APPENDED`, as a target for the typed change feed."""
     mode = "type4_merge" if name == VERSIONED else "type4_append"
     definition = PROJECT.definition("customer_changes", lake, name)
-    return Target(name, definition, mode, merge_schema=True, **{"change_log": CHANGE_LOG, **settings})
+    return Target(name, definition, mode, merge_schema=True, change_log=CHANGE_LOG)
 
 
 def timeslices(rows: DataFrame) -> list[date]:

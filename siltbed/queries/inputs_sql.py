@@ -125,7 +125,9 @@ CSV_CUSTOMERS = csv_records(CUSTOMER_LINES, CUSTOMER_FIELDS)
 CSV_PREFERENCES = csv_records(PREFERENCE_LINES, PREFERENCE_FIELDS)
 CSV_CHANGES = csv_records(CHANGE_LINES, CHANGE_FIELDS)
 JSON_CUSTOMERS = json_records(feed_lines("landing_jsonl", "customer", CUSTOMER_FIELDS), CUSTOMER_FIELDS)
-JSON_PREFERENCES = json_records(feed_lines("landing_jsonl", "customer_preferences", PREFERENCE_FIELDS), PREFERENCE_FIELDS)
+JSON_PREFERENCES = json_records(
+    feed_lines("landing_jsonl", "customer_preferences", PREFERENCE_FIELDS), PREFERENCE_FIELDS
+)
 
 CSV_FILE_COUNTS = f"""(
     SELECT feed, file_path, file_date, count(malformed) AS records, count(*) FILTER (malformed) AS exceptions,

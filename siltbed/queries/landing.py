@@ -70,7 +70,7 @@ def restart_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     july = Run(Timeslice(2022, 7))
     flow.prepare(july).stop_before(RAW)
 
-    restarted = replace(flow, lake=Lake(spark, flow.lake.root.path))
+    restarted = replace(flow, lake=flow.lake.reopened())
     restarted.run(july)
     restarted.run(july)
     return raw_customers(restarted.lake)

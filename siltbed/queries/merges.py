@@ -15,7 +15,7 @@ from siltbed.operators.dedupe import first_per_key
 from siltbed.operators.versions import newest_changes
 from siltbed.plans.quarantine import stage_quarantine
 from siltbed.plans.runs import Run
-from siltbed.queries.inputs import latest_customers, new_lake, read_table, valid_changes
+from siltbed.queries.inputs import latest_customers, read_table, valid_changes
 from siltbed.runtime import cut_lineage
 from siltbed.sources.timeslice import ALL_DATES
 from siltbed.tables import Lake, Table
@@ -25,9 +25,9 @@ logger = logging.getLogger(__name__)
 
 def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each customer's newest valid change to the stored table; `action` tells what became of a row."""
-    lake, feed = new_lake(spark), read_table(spark, data_dir, "cdc_feed")
+    lake, feed = Lake.scratch(spark), read_table(spark, data_dir, "cdc_feed")
     table = _stored_customers(lake, data_dir, *CUSTOMER, f"{midnight('timeslice')} AS extract_date", "'kept' AS action")
-    invalid = rejected(feed, PROJECT.rules("customer_changes"))
+    invalid = rejected(feed, PROJECT.rules("customer_changes", spark))
     stage_quarantine(lake, table.name, invalid, Run(ALL_DATES)).publish()
     clauses = merge.apply_changes(CHANGE_LOG, on_insert={"action": "'inserted'"}, on_update={"action": "'updated'"})
     table.merge(newest_changes(valid_changes(feed), CHANGE_LOG), ["id"], clauses, unique_source=True)
@@ -36,7 +36,7 @@ def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_consent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each customer's latest consent answer into that one column. On a day of both answers, no wins."""
-    table = _stored_customers(new_lake(spark), data_dir, *CONSENTING_CUSTOMER, "false AS updated")
+    table = _stored_customers(Lake.scratch(spark), data_dir, *CONSENTING_CUSTOMER, "false AS updated")
     answers = read_table(spark, data_dir, "preference_feed").dropna(subset=["id", "allow_contact"])
     latest = first_per_key(answers, ["id"], ["timeslice DESC", "allow_contact"])
     change = merge.update(
@@ -49,7 +49,7 @@ def update_consent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_new_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert a delivery with new, missing and reordered columns; the table gains the new ones."""
-    table = _stored_customers(new_lake(spark), data_dir, *CONSENTING_CUSTOMER, "timeslice")
+    table = _stored_customers(Lake.scratch(spark), data_dir, *CONSENTING_CUSTOMER, "timeslice")
     delivery = latest_customers(read_table(spark, data_dir, "customer_redelivery")).drop("row_id")
     table.merge(delivery, ["id"], merge.upsert(), merge_schema=True, unique_source=True)
     return table.read()
@@ -57,7 +57,7 @@ def upsert_new_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ambiguous_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that would make each daily load ambiguous as a merge source. The first such merge is refused."""
-    table, feed = _stored_customers(new_lake(spark), data_dir, *CUSTOMER), read_table(spark, data_dir, "cdc_feed")
+    table, feed = _stored_customers(Lake.scratch(spark), data_dir, *CUSTOMER), read_table(spark, data_dir, "cdc_feed")
     row_ids = ["min(row_id) AS first_row_id", "max(row_id) AS last_row_id"]
     report = cut_lineage(merge.ambiguous_keys(table.read(), feed, ["id"], per=["timeslice"], details=row_ids))
     if day := report.selectExpr("min(timeslice)").first()[0]:

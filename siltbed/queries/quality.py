@@ -15,14 +15,16 @@ from siltbed.operators.constraints import BROKEN_RULES, violation_counts
 from siltbed.operators.coverage import delivery_gaps, join_cardinalities
 from siltbed.operators.thresholds import learned_row_limits
 from siltbed.plans.backfill import append_whole_loads
-from siltbed.plans.exceptions import as_exceptions, reprocess
+from siltbed.plans.exceptions import as_exceptions
 from siltbed.plans.quarantine import quarantine_of
+from siltbed.plans.recovery import release, reprocess
 from siltbed.plans.runs import SIDE_TABLE, Run
 from siltbed.plans.targets import Target
-from siltbed.queries.inputs import archive, dataflow, new_lake, read_table
+from siltbed.queries.inputs import archive, dataflow, read_table
 from siltbed.queries.scans import CSV_SOURCES
 from siltbed.sources.feeds import well_formed
 from siltbed.sources.timeslice import ALL_DATES
+from siltbed.tables import Lake
 
 
 def shared_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +36,9 @@ def shared_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reprocess_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the customer exceptions that were written with semicolons; shows the fate of each exception."""
-    lake, feed = new_lake(spark), PROJECT.feed("landing.customer")
-    exceptions, recovered = lake.create("landing.customer_exceptions", SIDE_TABLE), lake.create("raw.recovered_customer")
+    lake, feed = Lake.scratch(spark), PROJECT.feed("landing.customer")
+    exceptions = lake.create("landing.customer_exceptions", SIDE_TABLE)
+    recovered = lake.create("raw.recovered_customer")
     exceptions.append(as_exceptions(feed.scan(archive(spark, data_dir, "landing_csv")), feed.name, Run(ALL_DATES)))
     reprocess(exceptions, replace(feed, separator=";"), recovered)
     return (
@@ -61,20 +64,36 @@ def learned_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each snapshot, how many rows break each constraint of the customer table."""
-    return violation_counts(read_table(spark, data_dir, "customer_snapshots"), PROJECT.rules("raw_customer"), ["timeslice"])
+    snapshots = read_table(spark, data_dir, "customer_snapshots")
+    return violation_counts(snapshots, PROJECT.rules("raw_customer", spark), ["timeslice"])
 
 
 def quarantined_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the change feed's fit rows, and show the quarantine that takes the others."""
-    lake, name = new_lake(spark), "raw.customer_changes"
+    lake, name = Lake.scratch(spark), "raw.customer_changes"
     target = Target(name, replace(PROJECT.definition("customer_changes", lake, name), bucket_by=()), merge_schema=True)
     target.load(lake, read_table(spark, data_dir, "cdc_feed"))
     return quarantine_of(lake, name).read().select("row_id", "timeslice", *CHANGE, BROKEN_RULES)
 
 
+def release_after_raised_bound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the snapshots, raise the bound on amounts to a million, and load the quarantined rows that now fit.
+
+    Shows every row; those that are still in quarantine have their `broken_rules`.
+    """
+    lake, name = Lake.scratch(spark), "raw.customer_snapshots"
+    snapshots = read_table(spark, data_dir, "customer_snapshots")
+    target = Target(name, PROJECT.definition("customer_snapshots", lake, name))
+    target.load(lake, snapshots)
+    lake.table(name).alter(checks={**target.definition.checks, "amount_upper_bound": "amount < 1000000"})
+    release(lake, target)
+    still_held = quarantine_of(lake, name).read().select(*snapshots.columns, BROKEN_RULES)
+    return lake.table(name).read().unionByName(still_held, allowMissingColumns=True)
+
+
 def refused_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each daily load whole or not at all; shows each verdict and the rows stored up to that day."""
-    lake, name = new_lake(spark), "raw.change_journal"
+    lake, name = Lake.scratch(spark), "raw.change_journal"
     table = lake.create(name, PROJECT.definition("change_journal", lake, name))
     verdicts = append_whole_loads(lake, table, read_table(spark, data_dir, "cdc_feed"), "timeslice")
     stored = table.read().groupBy("timeslice").count()
@@ -105,8 +124,6 @@ def join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days on which a daily feed delivered no well-formed record, to plan backfills by."""
     files, feeds = archive(spark, data_dir, "landing_csv"), [PROJECT.feed(name) for name in CSV_SOURCES]
-    delivered = (
-        feed.file_counts(files).selectExpr(f"{literal(feed.name)} AS feed", "file_date", "records > exceptions AS usable")
-        for feed in feeds
-    )
-    return delivery_gaps(reduce(DataFrame.unionByName, delivered), [feed.name for feed in feeds])
+    counts = (feed.file_counts(files).selectExpr("*", f"{literal(feed.name)} AS feed") for feed in feeds)
+    delivered = reduce(DataFrame.unionByName, counts).selectExpr("feed", "file_date", "records > exceptions AS usable")
+    return delivery_gaps(delivered, [feed.name for feed in feeds])

@@ -54,6 +54,11 @@ SELECT row_id, timeslice, {CHANGE},
                  if(amount >= 1000000, 'amount_upper_bound', NULL)) AS broken_rules
 FROM cdc_feed WHERE broken_rules <> ''"""
 
+ROWS_AFTER_RELEASE = """
+SELECT *, CASE WHEN amount <= -1000 THEN 'amount_lower_bound'
+               WHEN amount >= 1000000 THEN 'amount_upper_bound' END AS broken_rules
+FROM customer_snapshots"""
+
 LOAD_VERDICTS = """
 SELECT *, sum(if(accepted, batch_rows, 0)) OVER (ORDER BY timeslice)::BIGINT AS table_rows
 FROM (SELECT timeslice, count(*) AS batch_rows,

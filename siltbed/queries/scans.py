@@ -4,21 +4,26 @@ from __future__ import annotations
 
 from datetime import datetime
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType
 
 from siltbed.customers import CHANGE, CUSTOMER, PROJECT
 from siltbed.functions.expressions import literal, midnight
+from siltbed.functions.literals import constant
 from siltbed.functions.parsing import CORRUPT
 from siltbed.plans.exceptions import as_exceptions
 from siltbed.plans.intake import SAVED_SCHEMAS
 from siltbed.plans.requests import matching_files
 from siltbed.plans.runs import SIDE_TABLE, Run
-from siltbed.queries.inputs import archive, new_lake, read_table, restore
+from siltbed.queries.inputs import archive, read_table, restore
 from siltbed.runtime import cut_lineage
 from siltbed.sources.feeds import well_formed
 from siltbed.sources.schemas import SchemaRepository, csv_field_types, schema_of
 from siltbed.sources.timeslice import ALL_DATES
+from siltbed.tables import Lake
 
 CSV_SOURCES = ("landing.customer", "landing.customer_preferences")
 
@@ -35,7 +40,7 @@ def scan_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_changes_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of the change files, each stamped with its file, date, run and load time."""
-    lake, source = new_lake(spark), PROJECT.source("landing.cdc_customer")
+    lake, source = Lake.scratch(spark), PROJECT.source("landing.cdc_customer")
     run = Run(ALL_DATES, run_id="run-0001", load_time=datetime(2022, 9, 2, 6))
     records = source.feed.scan(restore(lake, data_dir, "landing_cdc"), run.timeslice)
     lake.create(source.exceptions_table, SIDE_TABLE).append(as_exceptions(records, source.feed.name, run))
@@ -51,20 +56,29 @@ def files_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each feed's schema as inferred from its first file, and show where other files would differ."""
-    files, repository = archive(spark, data_dir, "landing_csv"), SchemaRepository(new_lake(spark).root / SAVED_SCHEMAS)
+    files = archive(spark, data_dir, "landing_csv")
+    repository = SchemaRepository(Lake.scratch(spark).root / SAVED_SCHEMAS)
     per_source = (
         csv_field_types(PROJECT.feed(name), files).selectExpr("*", f"{literal(name)} AS source") for name in CSV_SOURCES
     )
-    saved = "first(inferred_type) OVER (PARTITION BY source, field_no ORDER BY file_date) AS saved_type"
-    types = cut_lineage(reduce(DataFrame.unionByName, per_source).selectExpr("*", saved))
-    first = sorted(types.selectExpr("source", "field_no", "field_name", "saved_type AS inferred_type").distinct().collect())
-    for name in {field.source for field in first}:
-        repository.save(name, schema_of(field for field in first if field.source == name))
+    types = cut_lineage(reduce(DataFrame.unionByName, per_source))
+    of_first_file = F.expr("min_by(inferred_type, file_date) AS inferred_type")
+    starters = sorted(types.groupBy("source", "field_no", "field_name").agg(of_first_file).collect())
+    saved = {}
+    for name, fields in groupby(starters, key=lambda field: field.source):
+        repository.save(name, schema_of(fields))
+        saved[name] = [field.dataType.simpleString() for field in repository.get(name)]
+    saved_types = constant(saved, MapType(StringType(), ArrayType(StringType())))
     return types.selectExpr(
-        "file_path", "field_no", "field_name", "inferred_type", "saved_type", "inferred_type <> saved_type AS differs"
+        "file_path",
+        "field_no",
+        "field_name",
+        "inferred_type",
+        f"element_at({saved_types}[source], field_no) AS saved_type",
+        "inferred_type <> saved_type AS differs",
     )
 
 
 def _permissive_scan(spark: SparkSession, data_dir: str, source: str, table: str) -> DataFrame:
-    records = PROJECT.feed(source).scan(restore(new_lake(spark), data_dir, table), ALL_DATES)
+    records = PROJECT.feed(source).scan(restore(Lake.scratch(spark), data_dir, table), ALL_DATES)
     return records.selectExpr(*CUSTOMER, CORRUPT, f"{midnight('file_date')} AS _timeslice")

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltbed.customers import CHANGE, CHANGE_LOG, PROJECT
-from siltbed.functions.expressions import literal
+from siltbed.functions.expressions import literal, month_key
 from siltbed.operators.thresholds import EXCEPTION_PERCENT
 from siltbed.operators.versions import DELETE, INSERT, UPDATE
 from siltbed.queries.history import DATAFLOWS, from_feed, from_files
-from siltbed.queries.inputs import APPENDED, VERSIONED, archive, history_target, new_lake, read_table, valid_changes
+from siltbed.queries.inputs import APPENDED, VERSIONED, archive, history_target, read_table, valid_changes
 from siltbed.queries.landing import raw_customers
 from siltbed.queries.scans import CSV_SOURCES
 from siltbed.sources.feeds import RECORD_COUNTS
@@ -30,18 +30,17 @@ STATE = "raw.stream_state"
 
 def landing_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join customer and preference files as they land in no particular order."""
-    lake = new_lake(spark)
+    lake = Lake.scratch(spark)
     files = archive(spark, data_dir, "landing_csv")
     replay = Replay.of_files(files, lake.root / "_files", WAVES, order=lambda path: zlib.crc32(path.encode()))
     flow = PROJECT.dataflow("landing_stream_to_raw", lake, LandingFolder(replay.root))
-    flow.create_targets()
     replay.play(dataflow_stream(flow, _checkpoint(lake)))
     return raw_customers(lake)
 
 
 def versioned_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep current and versioned history tables up to date as change files land, oldest first."""
-    lake = new_lake(spark)
+    lake = Lake.scratch(spark)
     replay = Replay.of_files(archive(spark, data_dir, "landing_cdc"), lake.root / "_files", WAVES)
     flow = PROJECT.dataflow(DATAFLOWS[VERSIONED], lake, LandingFolder(replay.root))
     replay.play(dataflow_stream(flow, _checkpoint(lake)))
@@ -66,8 +65,8 @@ def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct change passed on once, however late it is resent."""
     lake, replay, changes = _replayed(spark, data_dir, "cdc_feed", "row_id")
-    replay.play(first_deliveries(changes.select(*CHANGE), ["id", "extract_date"], lake, STATE, _checkpoint(lake)))
-    return lake.table(STATE).read()
+    replay.play(first_deliveries(changes.select(*CHANGE), month_key("extract_date"), lake, STATE, _checkpoint(lake)))
+    return lake.table(STATE).read().select(*CHANGE)
 
 
 def hourly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +110,7 @@ def threshold_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replayed(
     spark: SparkSession, data_dir: str, table: str, arrival: str, in_order: bool = False
 ) -> tuple[Lake, Replay, DataFrame]:
-    lake, rows = new_lake(spark), read_table(spark, data_dir, table)
+    lake, rows = Lake.scratch(spark), read_table(spark, data_dir, table)
     replay = Replay.of_rows(rows, lake.root / "_files", WAVES, arrival, in_order)
     return lake, replay, replay.row_stream(rows)
 

@@ -13,8 +13,8 @@ from siltbed.functions.expressions import date_key, month_key
 from siltbed.operators import merge
 from siltbed.operators.quantiles import range_bounds
 from siltbed.plans.targets import Target
-from siltbed.queries.inputs import new_lake, read_table
-from siltbed.tables import Table, TableDefinition
+from siltbed.queries.inputs import read_table
+from siltbed.tables import Lake, Table, TableDefinition
 from siltbed.tables.catalog import describe
 from siltbed.tables.definition import APPEND_ONLY, ZORDER_MIN_FILES
 
@@ -24,16 +24,15 @@ _PARTITION_KEY = f"{date_key('timeslice')} AS _partition_key"
 
 def create_and_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a table from its template, load it, create it again to no effect, and describe what is stored."""
-    lake = new_lake(spark)
+    lake = Lake.scratch(spark)
     definition = PROJECT.definition("customer_snapshots", lake, CUSTOMERS)
     Target(CUSTOMERS, definition).load(lake, _snapshots(spark, data_dir))
-    folder = lake.create(CUSTOMERS, definition).folder
-    return describe(Table(CUSTOMERS, folder).snapshot())
+    return describe(lake.reopened().create(CUSTOMERS, definition).snapshot())
 
 
 def append_new_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a delivery with reordered, new and missing columns by name; the table gains the new ones."""
-    lake = new_lake(spark)
+    lake = Lake.scratch(spark)
     lake.create(CUSTOMERS).append(_snapshots(spark, data_dir))
     lake.table(CUSTOMERS).append(read_table(spark, data_dir, "customer_redelivery"), merge_schema=True)
     return lake.table(CUSTOMERS).read()
@@ -41,7 +40,7 @@ def append_new_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overwrite_with_new_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a table's rows and columns in one step; until that step, readers see the old table."""
-    table = new_lake(spark).create(CUSTOMERS)
+    table = Lake.scratch(spark).create(CUSTOMERS)
     table.append(_snapshots(spark, data_dir))
     table.overwrite(read_table(spark, data_dir, "customer_redelivery"), with_schema=True)
     return table.read()
@@ -64,7 +63,7 @@ def read_one_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def zorder_by_email_and_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots stored in Z-order, each row with the number of the file that holds it."""
     layout = TableDefinition(zorder_by=("email", "id"), properties={ZORDER_MIN_FILES: "32"})
-    table = new_lake(spark).create(CUSTOMERS, layout)
+    table = Lake.scratch(spark).create(CUSTOMERS, layout)
     table.append(_snapshots(spark, data_dir))
     return table.snapshot().read("CAST(split_part(_metadata.file_name, '-', 2) AS INT) AS file_no")
 
@@ -76,7 +75,7 @@ def clustering_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the change feed in daily files, compact each month, and sum up each month's rows and files."""
-    table = new_lake(spark).create("raw.change_journal", TableDefinition(partitioned_by=("load_month",)))
+    table = Lake.scratch(spark).create("raw.change_journal", TableDefinition(partitioned_by=("load_month",)))
     feed = read_table(spark, data_dir, "cdc_feed").selectExpr("*", f"{month_key('timeslice')} AS load_month")
     table.append(feed, files_by=date_key("timeslice"))
     before = table.snapshot().files().selectExpr("*", "false AS compacted")
@@ -101,7 +100,7 @@ def compact_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def guard_append_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try five writes on an append-only table, and show which were accepted and what was stored after each."""
     feed = read_table(spark, data_dir, "cdc_feed")
-    table = new_lake(spark).create("raw.change_journal", TableDefinition(properties={APPEND_ONLY: "true"}))
+    table = Lake.scratch(spark).create("raw.change_journal", TableDefinition(properties={APPEND_ONLY: "true"}))
     earlier, later = (feed.where(f"timeslice {side} DATE '2022-08-01'") for side in ("<", ">="))
     writes = [
         ("append", partial(table.append, earlier)),
@@ -118,7 +117,8 @@ def guard_append_only(spark: SparkSession, data_dir: str) -> DataFrame:
         except AppendOnlyViolation:
             accepted = False
         attempt = [f"{step} AS step_no", f"'{operation}' AS operation", f"{accepted} AS accepted"]
-        outcomes.append(table.read().selectExpr(*attempt, "count(*) AS rows_after", "count_if(amount <> 0) AS nonzero_amounts"))
+        stored = ["count(*) AS rows_after", "count_if(amount <> 0) AS nonzero_amounts"]
+        outcomes.append(table.read().selectExpr(*attempt, *stored))
     return reduce(DataFrame.unionByName, outcomes)
 
 
@@ -127,8 +127,8 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _partitioned_snapshots(spark: SparkSession, data_dir: str, requested_partitions: tuple[str, ...] = ()) -> Table:
-    lake = new_lake(spark)
-    definition = PROJECT.definition("keyed_snapshots", lake, CUSTOMERS).with_partitioning(requested_partitions)
-    table = lake.create(CUSTOMERS, definition)
+    lake = Lake.scratch(spark)
+    settings = TableDefinition(partitioned_by=requested_partitions)
+    table = lake.create(CUSTOMERS, PROJECT.definition("keyed_snapshots", lake, CUSTOMERS).completed_by(settings))
     table.append(_snapshots(spark, data_dir).selectExpr("*", _PARTITION_KEY))
     return table

@@ -64,6 +64,12 @@ def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle of this session is planned with, before adaptive execution merges any."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def input_bytes(*frames: DataFrame) -> int | None:
     """The size of everything that `frames` read, or None if Spark cannot tell. No job is run."""
     total = 0

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import json
 import re
 from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DecimalType, LongType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, DataType, DecimalType, LongType, StringType, StructType, TimestampNTZType
 
 from siltbed.functions.expressions import literal, quote_all
-from siltbed.functions.parsing import LINE, json_fits, json_kind, json_objects
+from siltbed.functions.literals import constant
+from siltbed.functions.parsing import LINE, json_fits
 from siltbed.sources.landing import Landing
+from siltbed.sources.schemas import json_key_counts, types_from_key_counts
 from siltbed.sources.timeslice import ALL_DATES, PathPattern, Timeslice
 
 # File names are erp_<entity>_<export id>_<from yyyyMMdd>_<to yyyyMMdd>.jsonl; the export id is a GUID.
@@ -53,7 +54,7 @@ def entity_lines(landing: Landing, entity: str, timeslice: Timeslice = ALL_DATES
 def inventory(landing: Landing) -> DataFrame:
     """One row per export file, with the parts of its name and its `record_count`."""
     counts = landing.lines(EXPORT_FILES).groupBy("file_path").agg(F.expr(f"count_if({IS_RECORD}) AS record_count"))
-    return with_export_names(counts).select("file_path", "entity", "export_id", "range_from", "range_to", "record_count")
+    return with_export_names(counts).selectExpr("* EXCEPT (record_count)", "record_count")
 
 
 def declared_schemas(fields: DataFrame) -> dict[str, StructType]:
@@ -65,42 +66,46 @@ def declared_schemas(fields: DataFrame) -> dict[str, StructType]:
     return dict(schemas)
 
 
+def inferred_fields(landing: Landing) -> DataFrame:
+    """For each entity and key in any of its records, the `inferred_type` and whether it is `nullable`."""
+    counts = with_export_names(json_key_counts(landing.lines(EXPORT_FILES), ["file_path"]))
+    return types_from_key_counts(counts, ["entity"])
+
+
 def schema_drift(landing: Landing, schemas: Mapping[str, StructType]) -> DataFrame:
     """Per file and key, the records with an `issue`: undeclared, absent, null_required or wrong_type.
 
-    Records are first reduced to their shape, that is their keys and the types each value would fit. Files
-    have few distinct shapes, and only those are compared with the schemas.
+    Records are first reduced to counts by key and kind of value, and only those are compared with the schemas.
     """
     fits = ", ".join(
-        f"if({json_fits('entry.value', 'entry.kind', data_type)}, {literal(data_type.simpleString())}, NULL)"
+        f"if({json_fits('value', 'kind', data_type)}, {literal(data_type.simpleString())}, NULL)"
         for data_type in FIELD_TYPES.values()
     )
-    kinds = f"transform(map_entries(entries), e -> struct(e.key AS key, e.value AS value, {json_kind('e.value')} AS kind))"
-    shape = f"transform({kinds}, entry -> struct(entry.key, if(entry.kind = 'VOID', array(), array('string', {fits}))))"
-    shapes = (
-        json_objects(landing.lines(EXPORT_FILES))
-        .groupBy("file_path", F.expr(f"{shape} AS shape"))
-        .agg(F.expr("count(*) AS records"))
-    )
-    issue = """CASE WHEN field IS NULL THEN 'undeclared'
-                    WHEN types IS NULL THEN 'absent'
-                    WHEN size(types) = 0 THEN if(field.required, 'null_required', NULL)
-                    WHEN array_position(types, field.type) = 0 THEN 'wrong_type' END"""
-    issues = f"map_zip_with(fields, map_from_entries(shape), (name, field, types) -> {issue})"
+    counts = json_key_counts(landing.lines(EXPORT_FILES), ["file_path"], f"concat_ws(';', 'string', {fits}) AS fits")
+    issue = """CASE WHEN field_name IS NULL THEN NULL
+                    WHEN field IS NULL THEN 'undeclared'
+                    WHEN kind = 'VOID' THEN if(field.required, 'null_required', NULL)
+                    WHEN NOT array_contains(split(fits, ';'), field.type) THEN 'wrong_type' END"""
+    # Every record counts as lacking all declared keys, and each key that it has takes that back.
+    findings = f"""array(struct(field_name, {issue} AS issue, seen AS record_count),
+                         struct(field_name, 'absent' AS issue, -seen AS record_count))
+        || transform(map_keys(fields), key -> struct(key AS field_name, 'absent' AS issue, records AS record_count))"""
     return (
-        with_export_names(shapes)
-        .withColumn("fields", F.try_element_at(_declared_fields(schemas), "entity"))
-        .selectExpr("file_path", "entity", "records", f"explode({issues}) AS (field_name, issue)")
+        with_export_names(counts)
+        .selectExpr("*", f"try_element_at({_declared_fields(schemas)}, entity) AS fields")
+        .selectExpr("*", "try_element_at(fields, field_name) AS field")
+        .selectExpr("file_path", "entity", f"inline({findings})")
         .where("issue IS NOT NULL")
         .groupBy("file_path", "entity", "field_name", "issue")
-        .agg(F.expr("sum(records) AS record_count"))
+        .agg(F.expr("sum(record_count) AS record_count"))
+        .where("record_count > 0")
     )
 
 
-def _declared_fields(schemas: Mapping[str, StructType]) -> Column:
+def _declared_fields(schemas: Mapping[str, StructType]) -> str:
     """A constant map from entity and field name to the field's `type` and whether it is `required`."""
     fields = {
-        entity: {field.name: {"type": field.dataType.simpleString(), "required": not field.nullable} for field in schema}
+        entity: {item.name: {"type": item.dataType.simpleString(), "required": not item.nullable} for item in schema}
         for entity, schema in schemas.items()
     }
-    return F.from_json(F.lit(json.dumps(fields)), "MAP<STRING, MAP<STRING, STRUCT<type: STRING, required: BOOLEAN>>>")
+    return constant(fields, DataType.fromDDL("MAP<STRING, MAP<STRING, STRUCT<type: STRING, required: BOOLEAN>>>"))

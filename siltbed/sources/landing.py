@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from siltbed.functions.expressions import evaluated_once, literal
 from siltbed.functions.literals import control_rows, no_rows
 from siltbed.functions.parsing import LINE, line_content
+from siltbed.operators.skew import is_small
 from siltbed.runtime import concurrently, unmarked_writer
 from siltbed.sources.timeslice import ALL_DATES, PathPattern, Timeslice
 from siltbed.storage import Folder, escape_glob
@@ -80,7 +81,8 @@ class LineTable:
 
     def lines(self, pattern: PathPattern, timeslice: Timeslice = ALL_DATES) -> DataFrame:
         return (
-            self.rows.selectExpr("file_path", evaluated_once(pattern.date_sql("file_path"), "file_date"), LINE)
+            self.rows.where(pattern.may_match("file_path", timeslice))
+            .selectExpr("file_path", evaluated_once(pattern.date_sql("file_path"), "file_date"), LINE)
             .where(timeslice.condition("file_date"))
             .selectExpr("file_path", "file_date", f"{line_content(LINE)} AS {LINE}")
         )
@@ -88,15 +90,15 @@ class LineTable:
     def unpack(self, root: Folder) -> dict[str, Folder]:
         """Write the lines as text into a hidden folder of `root`; gives each file's folder of pieces by path.
 
-        Each task writes its own piece of a file, so nothing is shuffled or held whole. Lines whose path is
-        absolute, climbs with `..` or is otherwise no usable file name are left in the table.
+        Each task writes its own piece of a file, so no file is held whole. Lines whose path is absolute,
+        climbs with `..` or is otherwise no usable file name are left in the table.
         """
         staging = root.new_child("_unpacked_")
-        lines = (
-            self.rows.where(f"octet_length(file_path) BETWEEN 1 AND {_MAX_PATH_BYTES}")
-            .sortWithinPartitions("file_path", *self.order)
-            .select("file_path", LINE)
-        )
+        lines = self.rows.where(f"octet_length(file_path) BETWEEN 1 AND {_MAX_PATH_BYTES}")
+        if is_small(lines):
+            # One task would read it all, and then spend most of its time opening one file after another.
+            lines = lines.repartition(root.spark.sparkContext.defaultParallelism, "file_path")
+        lines = lines.sortWithinPartitions("file_path", *self.order).select("file_path", LINE)
         unmarked_writer(lines).partitionBy("file_path").text(staging.path)
         files = {unquote(name.removeprefix("file_path=")): staging / name for name in staging.glob("file_path=*")}
         return {path: pieces for path, pieces in files.items() if not _UNSAFE_PATH.search(path)}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from importlib.resources.abc import Traversable
+from urllib.parse import quote as url_quote
 
 import yaml
 from pyspark.sql import DataFrame, Row
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from siltbed.functions.expressions import literal, quote, quote_all
-from siltbed.functions.parsing import CORRUPT, is_number, json_kind, json_objects
+from siltbed.functions.parsing import CORRUPT, is_number, is_whole_number, json_kind, json_objects
 from siltbed.sources.feeds import IS_RECORD, Feed
 from siltbed.sources.landing import Landing
 from siltbed.sources.timeslice import ALL_DATES, Timeslice
@@ -20,13 +21,17 @@ from siltbed.storage import Folder
 
 _INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType(), "string": StringType()}
 
+# One bit for each form that a value can have, so that `bit_or` tells which forms occur in a field.
+_NOTHING, _WHOLE, _FRACTION, _BOOLEAN, _TEXT = 0, 1, 2, 4, 8
+
 
 @dataclass(frozen=True)
 class SchemaRepository:
-    """Schemas by dataset name, each a YAML file `<database>/<table>.yaml` listing columns in SQL syntax.
+    """Schemas by dataset name, each a YAML file `<database>/<table>.yaml`.
 
-    Schemas `declared` by a project come first. Inferred ones are `saved` beside the data, to be checked and
-    moved into the project. A stored schema ends in `_corrupt_record`, which receives malformed lines.
+    A file lists its `columns` in SQL syntax, or has the layout of `StructType.jsonValue`. Schemas `declared`
+    by a project come first. Inferred ones are `saved` beside the data, to be checked and moved into the
+    project. A stored schema ends in `_corrupt_record`, which receives malformed lines.
     """
 
     saved: Folder | None = None
@@ -36,13 +41,13 @@ class SchemaRepository:
         """The fields that a dataset's files hold, or None if it has no schema yet."""
         file = _schema_file(name)
         if self.declared is not None and self.declared.joinpath(file).is_file():
-            text = self.declared.joinpath(file).read_text(encoding="utf-8")
+            stored = yaml.safe_load(self.declared.joinpath(file).read_text(encoding="utf-8"))
         elif self.saved is not None and self.saved.exists(file):
-            text = self.saved.read_text(file)
+            stored = yaml.safe_load(self.saved.read_text(file))
         else:
             return None
-        stored = StructType.fromDDL(", ".join(yaml.safe_load(text)["columns"]))
-        return StructType([field for field in stored if field.name != CORRUPT])
+        schema = StructType.fromJson(stored) if "fields" in stored else StructType.fromDDL(", ".join(stored["columns"]))
+        return StructType([field for field in schema if field.name != CORRUPT])
 
     def save(self, name: str, schema: StructType) -> bool:
         """Store a schema unless the dataset has one. A stored schema is never replaced."""
@@ -63,52 +68,59 @@ def csv_field_types(
     """
     names = feed.schema.names
     as_text = Feed(feed.name, feed.pattern, text_schema(names), separator=feed.separator)
-    verdicts = []
-    for number, name in enumerate(names, start=1):
-        value = quote(name)
-        whole, numeric, boolean = (
-            f"bool_and({test}) FILTER (WHERE {IS_RECORD} AND {value} IS NOT NULL)"
-            for test in (_is_whole(value), is_number(value), f"lower({value}) IN ('true', 'false')")
-        )
-        verdicts.append(
-            f"struct({number} AS field_no, {literal(name)} AS field_name, "
-            f"{_narrowest(whole, numeric, boolean)} AS inferred_type)"
-        )
+    forms = [F.expr(f"bit_or({_text_form(quote(name))}) AS _forms_{i}") for i, name in enumerate(names)]
+    fields = ", ".join(
+        f"struct({i + 1} AS field_no, {literal(name)} AS field_name, _forms_{i} AS forms)"
+        for i, name in enumerate(names)
+    )
     return (
         as_text.classify(landing, timeslice)
         .groupBy(*per)
-        .agg(F.expr(f"array({', '.join(verdicts)}) AS fields"))
-        .selectExpr(*per, "inline(fields)")
+        .agg(*forms)
+        .selectExpr(*per, f"inline(array({fields}))")
+        .selectExpr(*per, "field_no", "field_name", f"{_narrowest_type('forms')} AS inferred_type")
+    )
+
+
+def json_key_counts(lines: DataFrame, per: Sequence[str], *traits: str) -> DataFrame:
+    """For each group of JSON lines, how often each top-level key `field_name` is `seen` with each `kind` of value.
+
+    `traits` are select items over `value` and `kind` by which to tell values further apart. Every record
+    counts towards `records` in exactly one row, so that column adds up to the records of the group.
+    """
+    groups, kind = quote_all(per), f"substring_index({json_kind('value')}, '<', 1) AS kind"
+    values = (
+        json_objects(lines)
+        .selectExpr(*groups, "posexplode_outer(entries) AS (position, field_name, value)")
+        .selectExpr(*groups, "position", "field_name", kind, *traits)
     )
+    # An empty object gives one row, with a null key and a null position.
+    counts = ["count(*) AS seen", "count_if(coalesce(position, 0) = 0) AS records"]
+    return values.groupBy(*quote_all(name for name in values.columns if name != "position")).agg(*map(F.expr, counts))
 
 
 def json_field_types(lines: DataFrame, per: Sequence[str]) -> DataFrame:
     """For each group of JSON lines and top-level key: its `inferred_type`, and whether it is `nullable`."""
+    return types_from_key_counts(json_key_counts(lines, per), per)
+
+
+def types_from_key_counts(counts: DataFrame, per: Sequence[str]) -> DataFrame:
+    """`json_field_types` from the rows of `json_key_counts`, whose groups may be finer than `per`."""
     groups = quote_all(per)
-    has_value = "FILTER (WHERE kind <> 'VOID')"
     # A whole number beyond 64 bits is reported as a decimal without scale.
-    whole = f"bool_and(kind RLIKE '^(BIGINT|DECIMAL.(19|[2-3][0-9]),0.)$') {has_value}"
-    numeric = f"bool_and(kind RLIKE '^(BIGINT|DECIMAL|DOUBLE)') {has_value}"
-    boolean = f"bool_and(kind = 'BOOLEAN') {has_value}"
-    # Position 0, or the null position of an empty object, occurs once per record and so counts records.
-    kinds = (
-        json_objects(lines)
-        .selectExpr(*groups, "posexplode_outer(entries) AS (position, field_name, value)")
-        .groupBy(*groups, "field_name", F.expr(f"substring_index({json_kind('value')}, '<', 1) AS kind"))
-        .agg(F.expr("count(*) AS seen"), F.expr("count_if(coalesce(position, 0) = 0) AS records"))
-    )
-    totals = [
-        f"{_narrowest(whole, numeric, boolean)} AS inferred_type",
-        f"coalesce(sum(seen) {has_value}, 0) AS filled",
-        "sum(records) AS records",
-    ]
+    form = f"""CASE WHEN kind = 'VOID' THEN {_NOTHING}
+                    WHEN kind RLIKE '^(BIGINT|DECIMAL.(19|[2-3][0-9]),0.)$' THEN {_WHOLE}
+                    WHEN kind RLIKE '^(DECIMAL|DOUBLE)' THEN {_FRACTION}
+                    WHEN kind = 'BOOLEAN' THEN {_BOOLEAN}
+                    ELSE {_TEXT} END"""
+    totals = [f"bit_or({form}) AS forms", "sum(if(kind = 'VOID', 0, seen)) AS filled", "sum(records) AS records"]
     return (
-        kinds.groupBy(*groups, "field_name")
+        counts.groupBy(*groups, "field_name")
         .agg(*map(F.expr, totals))
         .selectExpr(
             *groups,
             "field_name",
-            "inferred_type",
+            f"{_narrowest_type('forms')} AS inferred_type",
             f"filled < sum(records) OVER (PARTITION BY {', '.join(groups)}) AS nullable",
         )
         .where("field_name IS NOT NULL")
@@ -129,13 +141,21 @@ def text_schema(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _is_whole(text: str) -> str:
-    return f"if({text} RLIKE '^[+-]?[0-9]+$', try_cast({text} AS BIGINT), NULL) IS NOT NULL"
+def _text_form(text: str) -> str:
+    return f"""CASE WHEN {text} IS NULL OR NOT {IS_RECORD} THEN {_NOTHING}
+                    WHEN {is_number(text)} THEN if({is_whole_number(text)}, {_WHOLE}, {_FRACTION})
+                    WHEN octet_length({text}) <= 5 AND {text} RLIKE '^(?i)(true|false)$' THEN {_BOOLEAN}
+                    ELSE {_TEXT} END"""
 
 
-def _narrowest(whole: str, numeric: str, boolean: str) -> str:
-    return f"CASE WHEN {whole} THEN 'bigint' WHEN {numeric} THEN 'double' WHEN {boolean} THEN 'boolean' ELSE 'string' END"
+def _narrowest_type(forms: str) -> str:
+    return f"""CASE WHEN {forms} = {_WHOLE} THEN 'bigint'
+                    WHEN {forms} IN ({_FRACTION}, {_FRACTION | _WHOLE}) THEN 'double'
+                    WHEN {forms} = {_BOOLEAN} THEN 'boolean'
+                    ELSE 'string' END"""
 
 
 def _schema_file(name: str) -> str:
-    return f"{name.replace('.', '/', 1)}.yaml"
+    """A name may come from a file name, so it is encoded until it cannot leave the repository."""
+    database, _, table = name.partition(".")
+    return f"{url_quote(database, safe='')}/{url_quote(table, safe='')}.yaml"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +26,17 @@ class SqlTemplate:
     def from_file(file: Traversable) -> SqlTemplate:
         return SqlTemplate(file.read_text(encoding="utf-8"))
 
-    def read(self, spark: SparkSession, parameters: Mapping[str, object], view: str | None = None) -> DataFrame:
-        """The query's rows, also offered as a temporary view if `view` names one."""
-        # PySpark would take a datetime for a time in the machine's zone.
-        bound = {
-            name: F.expr(literal(value)) if isinstance(value, date | datetime) else value
-            for name, value in parameters.items()
-        }
-        rows = spark.sql(self.text, args=bound)
-        if view:
-            rows.createOrReplaceTempView(view)
-        return rows
+    def read(self, spark: SparkSession, parameters: Mapping[str, object]) -> DataFrame:
+        return spark.sql(self.text, args=_bound(parameters))
+
+    def create_view(self, spark: SparkSession, parameters: Mapping[str, object], name: str) -> None:
+        """Offer the query's rows as a view: in the catalog if `name` has a database, else for this session."""
+        if "." in name:
+            spark.sql(f"CREATE OR REPLACE VIEW {name} AS\n{self.text}", args=_bound(parameters))
+        else:
+            self.read(spark, parameters).createOrReplaceTempView(name)
+
+
+def _bound(parameters: Mapping[str, object]) -> dict[str, object]:
+    """Dates and times go in as literals, because PySpark would take a datetime for one in the machine's zone."""
+    return {name: F.expr(literal(value)) if isinstance(value, date) else value for name, value in parameters.items()}

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
 
 from siltbed.functions.expressions import literal
+from siltbed.storage import escape_glob
 
 ANY = "*"
 
@@ -57,6 +58,10 @@ class Timeslice:
         value = getattr(self, part)
         return None if value == ANY else f"{value:0{width}d}"
 
+    def parts(self) -> dict[str, int | None]:
+        """The year, the month and the day by name, each None where any value will do."""
+        return {part: None if value == ANY else value for part, value in asdict(self).items()}
+
     def single_day(self) -> date | None:
         """The one date that this timeslice names, if there is one."""
         try:
@@ -66,7 +71,7 @@ class Timeslice:
 
     def condition(self, day: str) -> str:
         """The SQL condition that the date expression `day` lies in this timeslice."""
-        fixed = [f"{part}({day}) = {getattr(self, part)}" for part, _ in _PARTS.values() if getattr(self, part) != ANY]
+        fixed = [f"{part}({day}) = {value}" for part, value in self.parts().items() if value is not None]
         return " AND ".join([f"{day} IS NOT NULL", *fixed])
 
 
@@ -94,10 +99,15 @@ class PathPattern:
 
     def glob(self, timeslice: Timeslice = ALL_DATES) -> str:
         """A glob for the files of `timeslice`, so that no other folder is listed."""
-        pieces = _TOKENS.split(self.template)
-        return "".join(
-            (timeslice.digits(piece) or "[0-9]" * _PARTS[piece][1]) if piece in _PARTS else piece for piece in pieces
-        )
+        globs = {token: timeslice.digits(token) or "[0-9]" * width for token, (_, width) in _PARTS.items()}
+        return "".join({ANY: ANY, **globs}.get(piece, escape_glob(piece)) for piece in _TOKENS.split(self.template))
+
+    def may_match(self, path: str, timeslice: Timeslice = ALL_DATES) -> str:
+        """A cheap SQL condition, which Parquet can skip data by, that holds for all paths of `timeslice`."""
+        known = re.sub("%[Ymd]", lambda token: timeslice.digits(token[0]) or ANY, self.template)
+        first, *inner, last = known.split(ANY) if ANY in known else (known, known)
+        tests = [("startswith", first), *(("contains", text) for text in inner if text), ("endswith", last)]
+        return " AND ".join(f"{test}({path}, {literal(text)})" for test, text in tests)
 
     def date_of(self, path: str) -> date | None:
         """The date of a matching path, else None."""

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import nullcontext
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -42,11 +41,12 @@ class StreamJob:
             .outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint.path)
         )
-        partitions = nullcontext()
-        if self.state_partitions:
-            partitions = session_setting(self.stream.sparkSession, "spark.sql.shuffle.partitions", str(self.state_partitions))
-        with partitions:
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        if trigger:
+            writer = writer.trigger(**trigger)
+        if not self.state_partitions:
+            return writer.start()
+        with session_setting(self.stream.sparkSession, "spark.sql.shuffle.partitions", str(self.state_partitions)):
+            return writer.start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
@@ -60,10 +60,9 @@ class StreamJob:
 
 def dataflow_stream(flow: Dataflow, checkpoint: Folder, max_files_per_batch: int | None = None) -> StreamJob:
     """Run a dataflow on its sources' files as they land in its landing folder."""
-    first, *others = (flow.landing.stream(source.feed.pattern, max_files_per_batch) for source in flow.sources)
-    for other in others:
-        first = first.unionByName(other)
-    return StreamJob(first, checkpoint, lambda batch, run: replace(flow, landing=LineTable(batch)).run(run))
+    streams = (flow.landing.stream(source.feed.pattern, max_files_per_batch) for source in flow.sources)
+    lines = reduce(DataFrame.unionByName, streams)
+    return StreamJob(lines, checkpoint, lambda batch, run: replace(flow, landing=LineTable(batch)).run(run))
 
 
 def target_stream(rows: DataFrame, lake: Lake, target: Target, checkpoint: Folder) -> StreamJob:

@@ -5,12 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from siltbed.functions.expressions import quote
+from siltbed.functions.literals import no_rows
+from siltbed.plans.runs import Run
 from siltbed.sources.landing import LineTable, deliver
-from siltbed.storage import Folder
+from siltbed.sources.timeslice import ALL_DATES
+from siltbed.storage import Folder, escape_glob
 from siltbed.streaming.jobs import StreamJob
 
 
@@ -25,8 +29,8 @@ class Replay:
     def of_files(files: LineTable, root: Folder, waves: int, order: Callable[[str], object] = str) -> Replay:
         """Archived landing files, arriving by `order` of their paths."""
         unpacked = files.unpack(root)
-        paths, size = sorted(unpacked, key=order), max(1, math.ceil(len(unpacked) / waves))
-        return Replay(root, [{path: unpacked[path] for path in paths[i : i + size]} for i in range(0, len(paths), size)])
+        groups = batched(sorted(unpacked, key=order), max(1, math.ceil(len(unpacked) / waves)))
+        return Replay(root, [{path: unpacked[path] for path in paths} for paths in groups])
 
     @staticmethod
     def of_rows(rows: DataFrame, root: Folder, waves: int, arrival: str, in_order: bool) -> Replay:
@@ -42,9 +46,12 @@ class Replay:
 
     def row_stream(self, like: DataFrame) -> DataFrame:
         """The stream in which the rows of `of_rows` arrive."""
-        return self.root.spark.readStream.schema(like.schema).parquet(f"{self.root.path}/wave-*")
+        return self.root.spark.readStream.schema(like.schema).parquet(f"{escape_glob(self.root.path)}/wave-*")
 
     def play(self, job: StreamJob) -> None:
+        """Deliver each wave and let `job` catch up. Without any wave, an empty batch creates the job's tables."""
+        if not self.waves:
+            job.store(no_rows(self.root.spark, job.stream.schema), Run(ALL_DATES))
         for wave in self.waves:
             deliver(wave, self.root)
             job.catch_up()

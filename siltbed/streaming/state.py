@@ -1,7 +1,7 @@
 """Streams that keep state: each key's latest change, changes already seen, and running counts.
 
 No change is ever too late for these, so no watermark could bound their state. State that grows with the
-data therefore lives in bucketed tables; only counts, which grow with the calendar, use Spark's state store.
+data therefore lives in tables; only counts, which grow with the calendar, use Spark's state store.
 """
 
 from __future__ import annotations
@@ -12,44 +12,66 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltbed.functions.expressions import quote_all
+from siltbed.functions.expressions import column_list, quote_all
 from siltbed.operators import merge
+from siltbed.operators.skew import MAX_BROADCAST_KEYS
 from siltbed.operators.versions import ChangeLog, newest_changes
 from siltbed.plans.runs import Run
 from siltbed.storage import Folder
 from siltbed.streaming.jobs import StreamJob
 from siltbed.tables import Lake, Table, TableDefinition
-from siltbed.tables.definition import APPEND_ONLY, AUTO_COMPACT
+from siltbed.tables.definition import APPEND_ONLY, AUTO_COMPACT, OPTIMIZE_WRITE
 
 COUNT_STATE_PARTITIONS = 4
+PERIOD = "_period"
 
 
 def latest_changes(changes: DataFrame, log: ChangeLog, lake: Lake, name: str, checkpoint: Folder) -> StreamJob:
     """Keep each key's newest change in the table `name`, in whatever order changes arrive.
 
     Deletes are kept like any other change, so that an older update cannot revive a key. Readers who want
-    the live rows leave them out.
+    the live rows leave them out. A batch rewrites only the buckets that its keys fall into.
     """
     table = _state_table(lake, name, changes, TableDefinition(bucket_by=log.keys))
 
     def store(batch: DataFrame, run: Run) -> None:
         stored = table.snapshot().holding_keys_of(batch)
-        table.stage(newest_changes(stored.read().unionByName(batch), log), stored, mark=run.mark).publish()
+        rivals = stored.read().unionByName(newest_changes(batch, log))
+        tasks = stored.definition.bucket_tasks([rivals], stored.bucket_count)
+        newest = newest_changes(rivals.repartition(tasks, *quote_all(log.keys)), log)
+        table.stage(newest, stored, mark=run.mark, arranged=True).publish()
 
     return StreamJob(changes, checkpoint, store)
 
 
-def first_deliveries(changes: DataFrame, bucket_by: Sequence[str], lake: Lake, name: str, checkpoint: Folder) -> StreamJob:
-    """Append each distinct row of a stream to the table `name` once; null equals null."""
-    layout = TableDefinition(bucket_by=tuple(bucket_by), properties={APPEND_ONLY: "true", AUTO_COMPACT: "true"})
-    table = _state_table(lake, name, changes, layout)
-    same_row = " AND ".join(f"arrived.{column} <=> seen.{column}" for column in quote_all(changes.columns))
+def first_deliveries(changes: DataFrame, period: str, lake: Lake, name: str, checkpoint: Folder) -> StreamJob:
+    """Append each distinct row of a stream to the table `name` once; null equals null.
 
-    def store(batch: DataFrame, run: Run) -> None:
-        seen = table.snapshot().holding_keys_of(batch).read().alias("seen")
-        table.append(batch.distinct().alias("arrived").join(seen, F.expr(same_row), "left_anti"), mark=run.mark)
+    `period` is a whole-number expression over the row, such as the month of its time, and is stored as the
+    partition `_period`. Copies share their period, so a batch is compared only with the periods it has rows of.
+    """
+    periodic = changes.selectExpr("*", f"coalesce({period}, 0) AS {PERIOD}")
+    properties = {APPEND_ONLY: "true", AUTO_COMPACT: "true", OPTIMIZE_WRITE: "false"}
+    table = _state_table(lake, name, periodic, TableDefinition(partitioned_by=(PERIOD,), properties=properties))
+    fingerprint = f"xxhash64({column_list(changes.columns)})"
 
-    return StreamJob(changes, checkpoint, store)
+    def store(batch: DataFrame, run: Run) -> None:
+        row_count, periods = batch.selectExpr("count(*)", f"collect_set({PERIOD})").first()
+        seen = table.snapshot().where_partition(PERIOD, periods).read()
+        if row_count <= MAX_BROADCAST_KEYS:
+            # Fingerprints only keep unrelated rows out of the shuffle; the values themselves decide.
+            arrived = F.broadcast(batch.selectExpr(f"{fingerprint} AS _fingerprint"))
+            seen = seen.join(arrived, F.expr(f"{fingerprint} = _fingerprint"), "left_semi")
+        unseen = (
+            batch.selectExpr("*", "false AS _seen")
+            .unionByName(seen.selectExpr("*", "true AS _seen"))
+            .groupBy(*quote_all(batch.columns))
+            .agg(F.expr("bool_or(_seen) AS _seen"))
+            .where("NOT _seen")
+        )
+        table.append(unseen.drop("_seen"), mark=run.mark)
+
+    return StreamJob(periodic, checkpoint, store)
 
 
 def running_totals(totals: DataFrame, groups: Sequence[str], lake: Lake, name: str, checkpoint: Folder) -> StreamJob:

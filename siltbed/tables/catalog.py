@@ -71,4 +71,5 @@ def describe(snapshot: Snapshot) -> DataFrame:
 
 def _partition_spec(folder: str) -> str:
     pairs = (map(unquote, level.split("=", 1)) for level in folder.split("/"))
-    return ", ".join(f"{quote(name)} = {'NULL' if value == _NULL_PARTITION else literal(value)}" for name, value in pairs)
+    values = {name: "NULL" if value == _NULL_PARTITION else literal(value) for name, value in pairs}
+    return ", ".join(f"{quote(name)} = {value}" for name, value in values.items())

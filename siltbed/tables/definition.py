@@ -14,7 +14,7 @@ from pyspark.sql.types import NullType, StructField, StructType
 from siltbed.errors import SchemaMismatch
 from siltbed.functions.expressions import column_list, quote
 from siltbed.operators.constraints import Rule
-from siltbed.runtime import input_bytes
+from siltbed.runtime import input_bytes, shuffle_partitions
 
 BUCKET = "_bucket"
 # A task that rewrites part of a bucket gets about this many bytes of input files.
@@ -99,22 +99,28 @@ class TableDefinition:
             return None
         size = input_bytes(*inputs)
         if size is None:
-            per_bucket = int(inputs[0].sparkSession.conf.get("spark.sql.shuffle.partitions")) / self.buckets
+            per_bucket = shuffle_partitions(inputs[0].sparkSession) / self.buckets
         else:
             per_bucket = size / TASK_BYTES / (buckets_used or self.buckets)
         return self.buckets * max(1, math.ceil(per_bucket))
 
+    def setting(self, name: str, default: object) -> str:
+        """The value of a property. Its name may have a dotted prefix, as other table formats write it."""
+        prefixed = (value for key, value in self.properties.items() if key.endswith(f".{name}"))
+        return self.properties.get(name, next(prefixed, str(default)))
+
     def is_on(self, name: str, default: bool = False) -> bool:
-        return self.properties.get(name, str(default)).lower() == "true"
-
-    def with_partitioning(self, columns: Sequence[str]) -> TableDefinition:
-        """Partition by `columns`, unless the definition has partitions of its own: those win."""
-        if not self.partitioned_by:
-            return replace(self, partitioned_by=tuple(columns))
-        if columns and tuple(columns) != self.partitioned_by:
-            message = f"partitioning by {list(columns)} is overridden by the definition's {list(self.partitioned_by)}"
+        return self.setting(name, default).lower() == "true"
+
+    def completed_by(self, settings: TableDefinition) -> TableDefinition:
+        """This definition with what `settings` add to it. Where both say something, the definition wins."""
+        own, asked = list(self.partitioned_by), list(settings.partitioned_by)
+        if own and asked and own != asked:
+            message = f"partitioning by {asked} is overridden by the definition's {own}"
             warnings.warn(message, PartitioningOverridden, stacklevel=2)
-        return self
+        values = {item.name: getattr(self, item.name) or getattr(settings, item.name) for item in fields(self)}
+        values.update(checks={**settings.checks, **self.checks}, properties={**settings.properties, **self.properties})
+        return TableDefinition(**values)
 
     def accepting(self, incoming: StructType, add_columns: bool) -> TableDefinition:
         """The definition after a write of `incoming` columns, which match by name in any order or case."""

@@ -46,6 +46,10 @@ class Lake:
         folder = scratch_folder(spark)
         return Lake(spark, folder.path, catalog_prefix=f"{folder.name}_")
 
+    def reopened(self) -> Lake:
+        """The same lake as a new process would find it, knowing only what is stored."""
+        return Lake(self.spark, self.root.path, self.catalog_prefix)
+
     def path_of(self, name: str) -> str:
         return self._home(name).path
 
@@ -75,10 +79,17 @@ class Lake:
         table = self.table(name)
         with self._lock:
             if table.exists() and (snapshot := table.snapshot()).version != self._registered.get(name):
-                catalog.register(snapshot, self._in_catalog(name))
+                catalog.register(snapshot, self.new_catalog_name(name))
                 self._registered[name] = snapshot.version
         return self.catalog_prefix + name
 
+    def new_catalog_name(self, name: str) -> str:
+        """The name to give a new entry in Spark's catalog. Its database is created if need be."""
+        database, _ = split_name(name)
+        location = literal((self.root / database).path)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.catalog_prefix}{database} LOCATION {location}")
+        return self.catalog_prefix + name
+
     def read(self, name: str) -> DataFrame:
         """Read a table through Spark's catalog, which prunes partitions before listing any file."""
         return self.spark.table(self.catalog_name(name)).select(
@@ -88,7 +99,7 @@ class Lake:
     def attach(self, name: str, path: str) -> None:
         """Give Parquet data that lives elsewhere a name in this lake's catalog, for SQL sources to read."""
         location = literal(Folder.at(self.spark, path).path)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._in_catalog(name)} USING parquet LOCATION {location}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.new_catalog_name(name)} USING parquet LOCATION {location}")
 
     def reset(self) -> list[str]:
         """Drop every table and return their names. Landing files and attached data are not touched."""
@@ -100,9 +111,3 @@ class Lake:
 
     def _home(self, name: str) -> Folder:
         return self.root / "/".join(split_name(name))
-
-    def _in_catalog(self, name: str) -> str:
-        database, _ = split_name(name)
-        location = literal((self.root / database).path)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.catalog_prefix}{database} LOCATION {location}")
-        return self.catalog_prefix + name

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siltbed.errors import AppendOnlyViolation, ConcurrentWrite
+from siltbed.errors import AppendOnlyViolation, ConcurrentWrite, ConstraintViolation
 from siltbed.functions.expressions import quote_all
 from siltbed.operators import merge as merging
 from siltbed.operators.change_feed import diff
+from siltbed.operators.constraints import BROKEN_RULES, rejected
 from siltbed.storage import Folder, OwnFolder
 from siltbed.tables import writing
 from siltbed.tables.definition import APPEND_ONLY, AUTO_COMPACT, CHANGE_FEED, TableDefinition
@@ -97,13 +98,25 @@ class Table:
 
     def create(self, definition: TableDefinition | None = None) -> Table:
         """Create the table, empty, unless it exists. An existing table keeps its definition."""
-        if not self.exists():
+        stored = self._refresh()
+        if stored.definition is None:
             definition = definition or TableDefinition()
             if definition.bucket_by and not definition.buckets:
                 definition = replace(definition, buckets=self.folder.spark.sparkContext.defaultParallelism)
-            self._try_save(replace(self._latest, definition=definition))
+            self._try_save(replace(stored, definition=definition))
         return self
 
+    def alter(self, checks: Mapping[str, str] | None = None, properties: Mapping[str, str] | None = None) -> None:
+        """Replace the check constraints, the properties or both. A check that stored rows break is refused."""
+        stored = self.snapshot()
+        given = {"checks": checks, "properties": properties}
+        altered = replace(stored.definition, **{name: value for name, value in given.items() if value is not None})
+        new_rules = [rule for rule in altered.rules if rule not in stored.definition.rules]
+        if new_rules and stored.folders and (example := rejected(stored.read(), new_rules).first()):
+            raise ConstraintViolation(f"stored rows of {self.name} break {example[BROKEN_RULES]}")
+        if altered != stored.definition:
+            self._save(replace(stored, definition=altered))
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest state of the table, or an earlier version of it."""
         snapshot = self._refresh() if version is None else self._load(version)
@@ -193,12 +206,15 @@ class Table:
         return replace(staged, metrics=counts.get)
 
     def publish(self, write: StagedWrite) -> None:
+        """Make a staged write visible as the next version. An append of nothing makes no version."""
         before = self.snapshot()
         if before.has(write.mark):
             return
-        if not self._try_save(write.applied_to(before)):
-            raise ConcurrentWrite(f"another writer published version {before.version + 1} of {self.name}")
-        if before.definition.is_on(AUTO_COMPACT) and self._latest.version % AUTO_COMPACT_VERSIONS == 0:
+        after = write.applied_to(before)
+        if write.replacing is Replace.NOTHING and not write.folders and after.definition == before.definition:
+            return
+        self._save(after)
+        if before.definition.is_on(AUTO_COMPACT) and (before.version + 1) % AUTO_COMPACT_VERSIONS == 0:
             self.compact()
 
     def append(self, rows: DataFrame, **options) -> StagedWrite:
@@ -231,10 +247,7 @@ class Table:
         targets = writing.file_targets(stored, file_bytes) if stored.folders else {}
         chosen = stored.with_folders(folder for folder in stored.folders if partition_of(folder) in targets)
         batch = self._new_batch()
-        if targets and stored.definition.zorder_by:
-            writing.write_rows(chosen.read(), stored.definition, batch)
-        else:
-            writing.write_compacted(chosen, targets, batch)
+        writing.write_compacted(chosen, targets, batch)
         return StagedWrite(self, None, tuple(self._folders_in(batch)), chosen)
 
     def compact(self, file_bytes: int = writing.TARGET_FILE_BYTES) -> StagedWrite:
@@ -269,8 +282,8 @@ class Table:
 
         Files of earlier runs stay in place and are listed by `unused_folders`.
         """
-        if self.exists() and not self._try_save(Snapshot(self._data, self._latest.version)):
-            raise ConcurrentWrite(f"{self.name} changed while it was being dropped")
+        if self.exists():
+            self._save(Snapshot(self._data, self.snapshot().version))
         while self._own_batches:
             self._own_batches.pop().remove()
 
@@ -315,6 +328,10 @@ class Table:
             return Snapshot(self._data)
         return Snapshot.from_json(self._data, version, self.folder.read_text(_version_file(version)))
 
+    def _save(self, changed: Snapshot) -> None:
+        if not self._try_save(changed):
+            raise ConcurrentWrite(f"another writer published version {changed.version + 1} of {self.name}")
+
     def _try_save(self, changed: Snapshot) -> bool:
         """Publish `changed` as the version after the one it was derived from, unless that is taken."""
         following = replace(changed, version=changed.version + 1)

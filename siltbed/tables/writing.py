@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import re
+import sys
+from dataclasses import replace
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -75,12 +77,16 @@ def file_targets(snapshot: Snapshot, file_bytes: int) -> dict[str, int]:
 def write_compacted(snapshot: Snapshot, targets: dict[str, int], batch: OwnFolder) -> None:
     """Rewrite each partition of `targets` into its number of files.
 
-    Small files are merged without a shuffle, which keeps the order of their rows.
+    Small files are merged without a shuffle, which keeps the order of their rows, unless the table is Z-ordered.
     """
-    folders = snapshot.partitions
+    definition, folders = snapshot.definition, snapshot.partitions
+    if targets and definition.zorder_by:
+        sized = {ZORDER_MIN_FILES: str(sum(targets.values())), ZORDER_FILE_ROWS: str(sys.maxsize)}
+        write_rows(snapshot.read(), replace(definition, properties=sized), batch)
+        return
 
     def rewrite(partition: str, files: int) -> None:
-        rows = snapshot.with_folders(folders[partition]).read().drop(*snapshot.definition.partitioned_by)
+        rows = snapshot.with_folders(folders[partition]).read().drop(*definition.partitioned_by)
         sized = rows.coalesce(files) if len(rows.inputFiles()) > files else rows.repartition(files)
         unmarked_writer(sized).parquet((batch / partition).path)
 
@@ -88,7 +94,7 @@ def write_compacted(snapshot: Snapshot, targets: dict[str, int], batch: OwnFolde
 
 
 def _clustered(rows: DataFrame, definition: TableDefinition, levels: list[str], row_count: int) -> DataFrame:
-    file_rows = int(definition.properties.get(ZORDER_FILE_ROWS, DEFAULT_ZORDER_FILE_ROWS))
-    min_files = int(definition.properties.get(ZORDER_MIN_FILES, DEFAULT_ZORDER_MIN_FILES))
+    file_rows = int(definition.setting(ZORDER_FILE_ROWS, DEFAULT_ZORDER_FILE_ROWS))
+    min_files = int(definition.setting(ZORDER_MIN_FILES, DEFAULT_ZORDER_MIN_FILES))
     files = max(min_files, math.ceil(row_count / file_rows))
     return z_ordered(rows, definition.zorder_by, files, row_count, within=levels)
