@@ -79,12 +79,14 @@ def release(spark: SparkSession, options: Namespace) -> None:
         recovery.release(flow.lake, target)
 
 
+def register(spark: SparkSession, options: Namespace) -> None:
+    """point Spark's catalog at the latest version of every table, for readers that share a metastore"""
+    Lake(spark, options.lake).register_all()
+
+
 def sql(spark: SparkSession, options: Namespace) -> None:
     """run a SQL query over the tables of a lake"""
-    lake = Lake(spark, options.lake)
-    for table in lake.tables():
-        if table.snapshot().definition.schema:
-            lake.catalog_name(table.name)
+    register(spark, options)
     spark.sql(options.statement).show(options.rows, truncate=False)
 
 
@@ -155,6 +157,7 @@ def _parser() -> ArgumentParser:
     add(stream, on_dataflow).add_argument("--every", help="keep watching at an interval such as '5 minutes'")
     add(alter, on_dataflow)
     add(release, on_dataflow)
+    add(register, on_lake)
     add(sql, on_lake, showing).add_argument("statement")
     add(describe, on_table)
     add(compact, on_table)

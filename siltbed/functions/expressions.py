@@ -33,10 +33,15 @@ def literal(value: str | int | date | datetime) -> str:
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\u007b") + "'"
+        return f"'{escaped(value)}'"
     return str(value)
 
 
+def escaped(text: str) -> str:
+    """`text` as it has to stand between single quotes, where Spark would also substitute `${...}`."""
+    return text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\u007b")
+
+
 def date_array(days: Iterable[date]) -> str:
     return f"CAST(array({', '.join(map(literal, days))}) AS ARRAY<DATE>)"
 

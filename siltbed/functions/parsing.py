@@ -16,8 +16,8 @@ from pyspark.sql.types import (
     DecimalType,
     FractionalType,
     IntegralType,
+    NumericType,
     StringType,
-    StructField,
     StructType,
     TimestampNTZType,
     VariantType,
@@ -27,6 +27,7 @@ from siltbed.functions.expressions import any_of, evaluated_once, literal, quote
 
 LINE = "raw_line"
 CORRUPT = "_corrupt_record"
+NOT_BLANK = f"trim({LINE}) <> ''"
 
 CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]"
@@ -35,6 +36,10 @@ _WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 
+# from_csv takes U+FFFF for the end of a line and would read the rest as the next row's line. While it parses,
+# a sequence of Unicode noncharacters stands in for that character.
+_CSV_LINE_END, _MASK = "\uffff", "\ufdd0\ufffe\ufdd1"
+
 
 def line_content(line: str) -> str:
     """A line without its leading byte-order mark and trailing carriage return."""
@@ -45,13 +50,10 @@ def line_content(line: str) -> str:
     )
 
 
-def is_number(text: str) -> str:
-    return f"{text} RLIKE {literal(_NUMBER)}"
-
-
-def is_whole_number(text: str) -> str:
-    """Digits with an optional sign, within 64 bits."""
-    return f"if({text} RLIKE {literal(_WHOLE_NUMBER)}, try_cast({text} AS BIGINT), NULL) IS NOT NULL"
+def as_number(text: str, data_type: NumericType) -> str:
+    """The number that `text` spells in plain digits; null for any other text, or if it does not fit the type."""
+    form = _WHOLE_NUMBER if isinstance(data_type, IntegralType) else _NUMBER
+    return f"if({text} RLIKE {literal(form)}, try_cast({text} AS {data_type.simpleString()}), NULL)"
 
 
 def parse_csv(
@@ -62,25 +64,33 @@ def parse_csv(
     Quotes inside a quoted field are doubled, backslashes are ordinary, nothing is trimmed, and an
     empty field is null. A wrong field count or a value not of its type makes the line malformed.
     """
-    read_as, checked = StructType(), {}
+    line_end, mask = literal(_CSV_LINE_END), literal(_MASK)
+    read_as, values, faults = StructType(), [], [f"_parsed.{CORRUPT} IS NOT NULL"]
     for position, field in enumerate(schema):
-        raw = f"_parsed.c{position}"
-        if isinstance(field.dataType, FractionalType):
-            checked[raw] = f"if({is_number(raw)}, try_cast({raw} AS {field.dataType.simpleString()}), NULL)"
-        read_as.add(f"c{position}", StringType() if raw in checked else field.dataType)
-    options = {"sep": separator, "escape": '"', **_strict_options(timestamp_format or CSV_TIMESTAMP)}
+        raw, data_type = f"_parsed.c{position}", field.dataType
+        if isinstance(data_type, NumericType):
+            values.append(as_number(raw, data_type))
+            faults.append(f"{raw} IS NOT NULL AND _v{position} IS NULL")
+            data_type = StringType()
+        elif isinstance(data_type, StringType):
+            values.append(f"if(_masked, replace({raw}, {mask}, {line_end}), {raw})")
+        else:
+            values.append(raw)
+        read_as.add(f"c{position}", data_type)
     # A quote that opens the last field and is never closed stands for an empty field.
-    closed = (
-        f"""if(endswith({LINE}, {literal(separator + '"')}) AND regexp_count({LINE}, '"') % 2 = 1, """
-        f"""{LINE} || '"', {LINE})"""
-    )
-    parsed = lines.withColumn(
-        "_parsed", F.from_csv(F.expr(closed), read_as.add(CORRUPT, "string").simpleString(), options)
+    ends_open = f"""endswith({LINE}, {literal(separator + '"')}) AND regexp_count({LINE}, '"') % 2 = 1"""
+    prepared = f"""if(_masked, replace({LINE}, {line_end}, {mask}), {LINE}) || if({ends_open}, '"', '')"""
+    options = {
+        "sep": separator,
+        "escape": '"',
+        # By default this is NUL, which would then vanish from quoted fields.
+        "charToEscapeQuoteEscaping": _CSV_LINE_END,
+        **_strict_options(timestamp_format or CSV_TIMESTAMP),
+    }
+    parsed = lines.selectExpr("*", f"contains({LINE}, {line_end}) AS _masked").withColumn(
+        "_parsed", F.from_csv(F.expr(prepared), read_as.add(CORRUPT, "string").simpleString(), options)
     )
-    raws = [f"_parsed.c{position}" for position in range(len(schema))]
-    faults = [f"_parsed.{CORRUPT} IS NOT NULL"]
-    faults += [f"{raw} IS NOT NULL AND _v{i} IS NULL" for i, raw in enumerate(raws) if raw in checked]
-    return _all_or_nothing(parsed, schema, [checked.get(raw, raw) for raw in raws], faults)
+    return _all_or_nothing(parsed, lines.columns, schema, values, faults)
 
 
 def parse_json(lines: DataFrame, schema: StructType, timestamp_format: str | None = None) -> DataFrame:
@@ -90,7 +100,8 @@ def parse_json(lines: DataFrame, schema: StructType, timestamp_format: str | Non
     exactly one JSON object, or holds a value not of its type, is malformed. Decimals keep every digit.
     """
     read_as, values = StructType(), []
-    faults = [f"_parsed.{CORRUPT} IS NOT NULL", "get(_parsed.r, 0) IS NULL", "array_size(_parsed.r) > 1"]
+    not_one_object = "get(_parsed.r, 0) IS NULL OR array_size(_parsed.r) > 1 OR _parsed.ended IS NULL"
+    faults = [f"_parsed.{CORRUPT} IS NOT NULL", not_one_object]
     for position, field in enumerate(schema):
         raw = f"get(_parsed.r, 0).{quote(field.name)}"
         if isinstance(field.dataType, DecimalType):
@@ -102,15 +113,15 @@ def parse_json(lines: DataFrame, schema: StructType, timestamp_format: str | Non
             read_as.add(field.name, field.dataType)
             values.append(raw)
     # Inside an array, anything that follows the object is a syntax error instead of being skipped.
-    wrapped = F.expr(f"""'{{"r":[' || {LINE} || ']}}'""")
-    wrapper = StructType([StructField("r", ArrayType(read_as)), StructField(CORRUPT, StringType())])
+    wrapped = F.expr(f"""'{{"r":[' || {LINE} || '],"ended":true}}'""")
+    wrapper = StructType().add("r", ArrayType(read_as)).add("ended", BooleanType()).add(CORRUPT, StringType())
     options = {
         "allowSingleQuotes": "false",
         "allowNonNumericNumbers": "false",
         **_strict_options(timestamp_format or JSON_TIMESTAMP),
     }
     parsed = lines.withColumn("_parsed", F.from_json(wrapped, wrapper, options))
-    return _all_or_nothing(parsed, schema, values, faults)
+    return _all_or_nothing(parsed, lines.columns, schema, values, faults)
 
 
 def json_objects(lines: DataFrame) -> DataFrame:
@@ -154,9 +165,11 @@ def _strict_options(timestamp_format: str) -> dict[str, str]:
     }
 
 
-def _all_or_nothing(parsed: DataFrame, schema: StructType, values: list[str], faults: list[str]) -> DataFrame:
+def _all_or_nothing(
+    parsed: DataFrame, line_columns: list[str], schema: StructType, values: list[str], faults: list[str]
+) -> DataFrame:
     """Name the `values` after `schema`, or blank them all if any of `faults` holds (`_v0`... are the values)."""
-    carried = quote_all(name for name in parsed.columns if name not in (LINE, "_parsed"))
+    carried = quote_all(name for name in line_columns if name != LINE)
     fields = [f"if(_malformed, NULL, _v{i}) AS {quote(field.name)}" for i, field in enumerate(schema)]
     record = f"struct({', '.join(fields)}, if(_malformed, {LINE}, NULL) AS {CORRUPT})"
     return (

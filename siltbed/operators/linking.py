@@ -54,7 +54,7 @@ def component_stars(edges: DataFrame) -> DataFrame:
         )
         if not unsettled:
             return edges
-        hubs = HotKeys.find(neighbours, ["node"], row_count=widest)
+        hubs = HotKeys.find(neighbours, ["node"], largest_key=widest)
         edges = _small_star(_large_star(neighbours, hubs), hubs)
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltbed.errors import AmbiguousMerge
-from siltbed.functions.expressions import differs, quote, quote_all
+from siltbed.functions.expressions import differs, literal, quote, quote_all
 from siltbed.operators.versions import DELETE, ChangeLog
 
 ACTION = "_action"
 INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
+ACTION_COUNTS = tuple(f"count_if({ACTION} = '{action}') AS {action}" for action in (INSERTED, UPDATED, DELETED))
 
 _MATCHED = "target._present AND source._present"
 _IN_SOURCE = "source._present"
@@ -77,9 +78,7 @@ def synchronise(
     return [update_all(changed, on_update), insert_all(also=on_insert), delete_missing()]
 
 
-def apply_changes(
-    log: ChangeLog, on_insert: Values | None = None, on_update: Values | None = None
-) -> list[Clause]:
+def apply_changes(log: ChangeLog, on_insert: Values | None = None, on_update: Values | None = None) -> list[Clause]:
     """Apply one change per key: a delete always deletes, any other replaces only an older row."""
     deletes, time = log.has_flag(DELETE, "source"), quote(log.time)
     return [
@@ -89,6 +88,10 @@ def apply_changes(
     ]
 
 
+def only_inserts(clauses: Sequence[Clause]) -> bool:
+    return all(clause.action in (INSERTED, KEPT) for clause in clauses)
+
+
 def changes_unmatched_targets(clauses: Sequence[Clause]) -> bool:
     return any(clause.rows == _ONLY_IN_TARGET for clause in clauses)
 
@@ -120,6 +123,11 @@ def merge(target: DataFrame, source: DataFrame, on: Sequence[str], clauses: Sequ
     )
 
 
+def rows_with(merged: DataFrame, *actions: str) -> DataFrame:
+    """The rows of a `merge` to which one of `actions` happened, in the target's columns."""
+    return merged.where(f"{ACTION} IN ({', '.join(map(literal, actions))})").drop(ACTION)
+
+
 def ambiguous_keys(
     target: DataFrame,
     source: DataFrame,

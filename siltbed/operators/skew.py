@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltbed.functions.expressions import column_list, none_null, quote, quote_all
+from siltbed.functions.expressions import column_list, literal, none_null, quote, quote_all
 from siltbed.runtime import cut_lineage, input_bytes, shuffle_partitions
 
 HOT_KEY_ROWS = "spark.siltbed.hotKeyRows"
@@ -33,7 +33,7 @@ SAMPLES_PER_HOT_KEY = 200
 # Key values are broadcast up to this many rows, some tens of megabytes; beyond it both sides are shuffled.
 MAX_BROADCAST_KEYS = 1_000_000
 
-SALT = "_salt"
+SALT, SPREAD = "_salt", "_spread"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -51,10 +51,17 @@ def is_small(rows: DataFrame) -> bool:
     return size is not None and size < small_input_bytes(rows.sparkSession)
 
 
-def row_spread(rows: DataFrame) -> str:
-    """A number that scatters rows, even identical ones, and is the same when a task runs again."""
+def with_spread(rows: DataFrame, split_copies: bool = True) -> DataFrame:
+    """Add `_spread`, a number that scatters rows and, unlike a random one, is the same when a task runs again.
+
+    To `split_copies`, identical rows are told apart by their position after a sort within their task.
+    """
     hashable = [field.name for field in rows.schema if "map<" not in field.dataType.simpleString()]
-    return f"xxhash64(spark_partition_id(), {column_list(hashable)})"
+    row_hash = f"xxhash64({column_list(hashable)})"
+    if not split_copies:
+        return rows.selectExpr("*", f"xxhash64(spark_partition_id(), {row_hash}) AS {SPREAD}")
+    in_fixed_order = rows.sortWithinPartitions(F.expr(row_hash))
+    return in_fixed_order.selectExpr("*", f"xxhash64(monotonically_increasing_id()) AS {SPREAD}")
 
 
 @dataclass(frozen=True)
@@ -69,10 +76,10 @@ class HotKeys:
     piece_rows: float
 
     @staticmethod
-    def find(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
-        """Count a sample of the key columns. A small input, or a low bound `row_count`, saves that job."""
+    def find(rows: DataFrame, keys: Sequence[str], largest_key: float = math.inf) -> HotKeys:
+        """Count a sample of the key columns. A small input, or a low bound on the `largest_key`, saves that job."""
         threshold = hot_key_rows(rows.sparkSession)
-        if is_small(rows) if row_count is None else row_count < threshold:
+        if largest_key < threshold or is_small(rows):
             return HotKeys(tuple(keys), {}, threshold)
         rate = min(1.0, SAMPLES_PER_HOT_KEY / threshold)
         largest = (
@@ -118,8 +125,10 @@ class HotKeys:
 
     def scatter(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
         """Give each row one of its key's piece numbers."""
-        piece = f"if({self.is_hot}, pmod({row_spread(rows)}, {self.piece_count}), 0)" if self else "0"
-        return rows.selectExpr("*", f"CAST({piece} AS INT) AS {salt}")
+        if not self:
+            return rows.selectExpr("*", f"0 AS {salt}")
+        piece = f"CAST(pmod({SPREAD}, {self.piece_count}) AS INT) AS {salt}"
+        return with_spread(rows).selectExpr(*quote_all(rows.columns), piece)
 
     def replicate(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
         """Copy each row to all pieces of its key."""
@@ -135,6 +144,22 @@ def co_located(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows if HotKeys.find(rows, keys) else rows.repartition(*quote_all(keys))
 
 
+def one_day_per_task(rows: DataFrame, day: str, task_rows: int = 2_000_000) -> DataFrame:
+    """`rows` in tasks that each hold one value of the non-null date column `day`; large days get several."""
+    counts = sorted(rows.groupBy(quote(day)).count().collect())
+    if not counts:
+        return rows
+    tasks, choices = 0, []
+    for value, count in counts:
+        pieces = math.ceil(count / task_rows)
+        choices.append(f"{literal(value)}, struct({tasks} AS first, {pieces} AS pieces)")
+        tasks += pieces
+    of_day = f"map({', '.join(choices)})[{quote(day)}] AS _tasks"
+    placed = with_spread(rows, split_copies=False).selectExpr("*", of_day)
+    task = F.expr(f"CAST(_tasks.first + pmod({SPREAD}, _tasks.pieces) AS INT)")
+    return placed.repartitionById(tasks, task).drop("_tasks", SPREAD)
+
+
 def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join that splits each hot key's larger side and copies its smaller side to every piece."""
     left, right = (rows.where(none_null(on)) for rows in (left, right))
@@ -146,6 +171,10 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
     if split := hot_right.larger_than(hot_left):
         left, right = split.replicate(left, "_right_piece"), split.scatter(right, "_right_piece")
         salts.append("_right_piece")
+    if salts:
+        # Judging by its inputs, Spark might join without a shuffle or in few tasks, but hot keys multiply rows.
+        tasks = shuffle_partitions(left.sparkSession)
+        left, right = (rows.repartition(tasks, *quote_all([*on, *salts])) for rows in (left, right))
     return left.join(right, [*on, *salts]).drop(*salts)
 
 

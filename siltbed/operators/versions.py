@@ -105,7 +105,7 @@ def first_versions(changes: DataFrame, log: ChangeLog, count: int) -> DataFrame:
     first = changes.sparkSession.sql(
         f"SELECT * FROM {{changes}} ORDER BY {', '.join(order)} LIMIT {count:d}", changes=distinct
     )
-    versions = dated_versions(first, log, HotKeys.find(first, log.keys, row_count=count))
+    versions = dated_versions(first, log, HotKeys.find(first, log.keys, largest_key=count))
     return versions.selectExpr(f"row_number() OVER (ORDER BY {column_list(log.keys)}, version) AS row_no", "*")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from siltbed.functions.expressions import quote_all
 from siltbed.operators.quantiles import fixed_cuts, with_range_number
-from siltbed.operators.skew import row_spread
+from siltbed.operators.skew import SPREAD, with_spread
 
 CELLS_PER_FILE = 64
 MAX_BITS_PER_COLUMN = 12
@@ -28,7 +28,10 @@ def z_ordered(
     bits = math.ceil(math.log2(files * CELLS_PER_FILE) / len(columns))
     bits = min(bits, MAX_BITS_PER_COLUMN, 62 // len(columns))
     cuts = fixed_cuts(rows, dict.fromkeys(columns, row_count), 1 << bits, SAMPLES_PER_RANGE << bits)
-    ranged, ranges = rows, [f"_range_{position}" for position in range(len(columns))]
+    # Only if each column has a value frequent enough to be several cuts can many rows be identical.
+    may_have_copies = all(len(set(map(str, values))) < len(values) for values in cuts.values())
+    ranged = with_spread(rows, split_copies=may_have_copies)
+    ranges = [f"_range_{position}" for position in range(len(columns))]
     for column, name in zip(columns, ranges):
         ranged = with_range_number(ranged, column, cuts[column], name)
     curve = " | ".join(
@@ -38,8 +41,8 @@ def z_ordered(
     )
     order = [*quote_all(within), "_z"]
     return (
-        ranged.selectExpr(*quote_all(rows.columns), f"{curve} AS _z", f"{row_spread(rows)} AS _spread")
-        .repartitionByRange(files, *order, "_spread")
+        ranged.selectExpr(*quote_all(rows.columns), f"{curve} AS _z", SPREAD)
+        .repartitionByRange(files, *order, SPREAD)
         .sortWithinPartitions(*order)
-        .drop("_z", "_spread")
+        .drop("_z", SPREAD)
     )

@@ -9,7 +9,7 @@ from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from itertools import batched, takewhile
+from itertools import batched, count, takewhile
 
 from pyspark.sql import DataFrame
 
@@ -151,19 +151,18 @@ class Dataflow:
 
     def _complete(self, run: Run, checked: Future[_CheckedRun]) -> list[LoadRecord]:
         """Save and publish a run. Each failed attempt is audited, and a retry starts from the sources again."""
-        attempt, retries_left = lambda: self._stage(checked.result()), self.retries
-        while True:
+        for failures in count():
             try:
-                return attempt().publish()
+                prepared = self.prepare(run) if failures else self._stage(checked.result())
+                return prepared.publish()
             except ThresholdBreach:
                 raise
             except Exception as error:
                 self.record_failure(run, f"{type(error).__name__}: {error}")
-                if isinstance(error, LoadRefused) or not retries_left:
+                if isinstance(error, LoadRefused) or failures == self.retries:
                     raise
                 logger.warning("run %s of %s failed and will be tried again: %s", run.run_id, self.name, error)
             time.sleep(self.retry_wait_seconds)
-            attempt, retries_left = partial(self.prepare, run), retries_left - 1
 
     def _check(self, run: Run, work: Workspace) -> _CheckedRun:
         """The part of a run that does not depend on the rows stored in its targets."""

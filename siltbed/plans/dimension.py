@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -11,6 +12,8 @@ from siltbed.functions.expressions import literal, midnight
 from siltbed.operators.scd2 import apply_snapshot, slot_snapshot
 from siltbed.tables import Mark, StagedWrite, Table
 
+logger = logging.getLogger(__name__)
+
 _SNAPSHOT = "snapshot:"
 
 
@@ -29,8 +32,11 @@ def stage_snapshot(
     were held in other snapshots. If the dimension is partitioned by `current`, a snapshot in turn rewrites
     only the open versions and adds the ones it closes beside the closed ones.
     """
-    stored = dimension.snapshot()
-    later_days = [applied for applied in applied_days(dimension) if applied > day]
+    stored, applied = dimension.snapshot(), applied_days(dimension)
+    if day in applied:
+        logger.warning("%s already has the snapshot of %s, and stays as it is", dimension.name, day)
+        return StagedWrite(dimension)
+    later_days = [other for other in applied if other > day]
     if later_days:
         versions, can_change = stored.read(), f"to_date >= {midnight(literal(day))}"
         later_holds = holds().where(f"day > {literal(day)}")

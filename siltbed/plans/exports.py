@@ -13,14 +13,14 @@ from pyspark.sql.types import StructType
 
 from siltbed.functions.expressions import column_list, literal, quote, quote_all
 from siltbed.functions.literals import control_rows, no_rows
-from siltbed.functions.parsing import CORRUPT, LINE, parse_json
+from siltbed.functions.parsing import CORRUPT, LINE, NOT_BLANK, parse_json
 from siltbed.operators import merge
 from siltbed.operators.constraints import breaks_any
 from siltbed.operators.dedupe import first_per_key
 from siltbed.plans.exceptions import as_exceptions
 from siltbed.plans.runs import SIDE_TABLE, Run
 from siltbed.runtime import Workspace, concurrently
-from siltbed.sources.exports import EXPORT_FILES, IS_RECORD, entity_lines, with_export_names
+from siltbed.sources.exports import EXPORT_FILES, entity_lines, with_export_names
 from siltbed.sources.feeds import well_formed
 from siltbed.sources.landing import LandingFolder
 from siltbed.tables import Lake, Mark, StagedWrite, Table, TableDefinition
@@ -101,7 +101,7 @@ class ExportLoader:
     def _records(self, entity: str, run: Run, work: Workspace) -> DataFrame:
         """An entity's records. `_corrupt_record` holds the line of each one that cannot load."""
         schema = self.schemas[entity]
-        lines = entity_lines(self.landing, entity, run.timeslice).where(IS_RECORD)
+        lines = entity_lines(self.landing, entity, run.timeslice).where(NOT_BLANK)
         origin = ["file_path", "file_date", "range_from AS _range_from", "range_to AS _range_to"]
         parsed = parse_json(lines.selectExpr(*origin, LINE, f"{LINE} AS _line"), schema)
         unfit = f"{CORRUPT} IS NOT NULL OR {breaks_any(TableDefinition(schema).rules)}"

@@ -20,7 +20,7 @@ from typing import Any
 import yaml
 from pyspark.sql import SparkSession
 
-from siltbed.functions.expressions import literal
+from siltbed.functions.expressions import escaped
 from siltbed.operators.constraints import Rule
 from siltbed.operators.thresholds import Thresholds
 from siltbed.operators.versions import ChangeLog
@@ -82,7 +82,7 @@ class Project:
         values = {"database": database, "table": table, "path": path}
         parts = []
         if statement := self._text(f"tables/{template}.sql"):
-            parts.append(ddl.declared_by(spark, _filled(statement, {**values, "path": literal(path)[1:-1]})))
+            parts.append(ddl.declared_by(spark, _filled(statement, {**values, "path": escaped(path)})))
         if settings := self._yaml(f"tables/{template}.yaml"):
             parts.append(_filled(settings, values))
         if not parts:

@@ -136,7 +136,7 @@ class Target:
         mode = SAVE_MODES[target.mode]
         if mode.takes_snapshots and not tallies and delivered.isEmpty():
             # A day without any row is a missing snapshot, which must not empty the table.
-            return CheckedLoad(target, tallies, quarantine, save=list)
+            return CheckedLoad(target, tallies, quarantine, save=lambda: [])
         save = partial(mode.stage, batch)
         return CheckedLoad(target, tallies, quarantine, save if mode.needs else work.start(save).result)
 

@@ -33,7 +33,6 @@ from siltbed.operators.versions import (
 from siltbed.runtime import Workspace, input_bytes
 from siltbed.tables import Lake, Mark, Replace, Snapshot, StagedWrite, Table, TableDefinition
 from siltbed.tables.definition import APPEND_ONLY
-from siltbed.tables.table import stage_split
 
 # Stored rows of other keys bypass the shuffle once the stored part is this many times the size of the load.
 BYPASS_RATIO = 4
@@ -174,7 +173,7 @@ class Type4Tables:
         self, rows: DataFrame, columns: list[str], current: Snapshot, history: Replace | Snapshot
     ) -> list[StagedWrite]:
         destinations = {"history": (self.history, history), "current": (self.current, current)}
-        return stage_split(rows, columns, "if(active, 'current', 'history')", destinations)
+        return Table.stage_split(rows, columns, "if(active, 'current', 'history')", destinations)
 
 
 def history_name(name: str) -> str:

@@ -12,6 +12,7 @@ from siltbed.errors import AppendOnlyViolation
 from siltbed.functions.expressions import date_key, month_key
 from siltbed.operators import merge
 from siltbed.operators.quantiles import range_bounds
+from siltbed.operators.skew import one_day_per_task
 from siltbed.plans.targets import Target
 from siltbed.queries.inputs import read_table
 from siltbed.tables import Lake, Table, TableDefinition
@@ -48,16 +49,17 @@ def overwrite_with_new_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace only the partitions that occur in a redelivered batch."""
-    table = _partitioned_snapshots(spark, data_dir)
+    table = _partitioned_snapshots(Lake.scratch(spark), data_dir)
     batch = read_table(spark, data_dir, "customer_redelivery").drop("loyalty_tier", "signup_date")
     table.replace_partitions(batch.selectExpr("*", _PARTITION_KEY))
     return table.read()
 
 
 def read_one_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """July's contactable customers, read without opening a file of any other partition."""
-    table = _partitioned_snapshots(spark, data_dir, requested_partitions=("_partition_key",))
-    return table.read().where("_partition_key BETWEEN 20220701 AND 20220731 AND allow_contact")
+    """July's contactable customers, read without even listing the files of any other partition."""
+    lake = Lake.scratch(spark)
+    _partitioned_snapshots(lake, data_dir, requested_partitions=("_partition_key",))
+    return lake.read(CUSTOMERS).where("_partition_key BETWEEN 20220701 AND 20220731 AND allow_contact")
 
 
 def zorder_by_email_and_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,7 @@ def compact_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the change feed in daily files, compact each month, and sum up each month's rows and files."""
     table = Lake.scratch(spark).create("raw.change_journal", TableDefinition(partitioned_by=("load_month",)))
     feed = read_table(spark, data_dir, "cdc_feed").selectExpr("*", f"{month_key('timeslice')} AS load_month")
-    table.append(feed, files_by=date_key("timeslice"))
+    table.append(one_day_per_task(feed, "timeslice"), arranged=True)
     before = table.snapshot().files().selectExpr("*", "false AS compacted")
     table.compact()
     after = table.snapshot().files().selectExpr("*", "true AS compacted")
@@ -126,9 +128,8 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "customer_snapshots").select("row_id", "timeslice", *CONSENTING_CUSTOMER)
 
 
-def _partitioned_snapshots(spark: SparkSession, data_dir: str, requested_partitions: tuple[str, ...] = ()) -> Table:
-    lake = Lake.scratch(spark)
+def _partitioned_snapshots(lake: Lake, data_dir: str, requested_partitions: tuple[str, ...] = ()) -> Table:
     settings = TableDefinition(partitioned_by=requested_partitions)
     table = lake.create(CUSTOMERS, PROJECT.definition("keyed_snapshots", lake, CUSTOMERS).completed_by(settings))
-    table.append(_snapshots(spark, data_dir).selectExpr("*", _PARTITION_KEY))
+    table.append(_snapshots(lake.spark, data_dir).selectExpr("*", _PARTITION_KEY))
     return table

@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, DataType, DecimalType, LongType, Stri
 
 from siltbed.functions.expressions import literal, quote_all
 from siltbed.functions.literals import constant
-from siltbed.functions.parsing import LINE, json_fits
+from siltbed.functions.parsing import NOT_BLANK, json_fits
 from siltbed.sources.landing import Landing
 from siltbed.sources.schemas import json_key_counts, types_from_key_counts
 from siltbed.sources.timeslice import ALL_DATES, PathPattern, Timeslice
@@ -29,8 +29,6 @@ FIELD_TYPES = {
     "decimal": DecimalType(19, 4),
 }
 
-IS_RECORD = f"trim({LINE}) <> ''"
-
 
 def with_export_names(rows: DataFrame) -> DataFrame:
     """The rows whose `file_path` names an export, with `entity`, `export_id`, `range_from` and `range_to`."""
@@ -53,7 +51,7 @@ def entity_lines(landing: Landing, entity: str, timeslice: Timeslice = ALL_DATES
 
 def inventory(landing: Landing) -> DataFrame:
     """One row per export file, with the parts of its name and its `record_count`."""
-    counts = landing.lines(EXPORT_FILES).groupBy("file_path").agg(F.expr(f"count_if({IS_RECORD}) AS record_count"))
+    counts = landing.lines(EXPORT_FILES).groupBy("file_path").agg(F.expr(f"count_if({NOT_BLANK}) AS record_count"))
     return with_export_names(counts).selectExpr("* EXCEPT (record_count)", "record_count")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltbed.functions.expressions import literal
-from siltbed.functions.parsing import CORRUPT, LINE, parse_csv, parse_json
+from siltbed.functions.parsing import CORRUPT, LINE, NOT_BLANK, parse_csv, parse_json
 from siltbed.sources.landing import Landing
 from siltbed.sources.timeslice import ALL_DATES, PathPattern, Timeslice
 
@@ -22,7 +22,10 @@ RECORD_COUNTS = (f"count_if({IS_RECORD}) AS records", f"count_if({IS_RECORD} AND
 
 @dataclass(frozen=True)
 class Feed:
-    """Every line of a feed's files is a record, except blank lines and CSV headers, wherever they stand."""
+    """Every line of a feed's files is a record, except blank lines and CSV headers, wherever they stand.
+
+    The header is the schema's names joined by the separator, unless `header_line` spells it otherwise.
+    """
 
     name: str
     pattern: PathPattern
@@ -30,16 +33,19 @@ class Feed:
     format: str = CSV
     separator: str = ","
     timestamp_format: str | None = None
+    header_line: str | None = None
 
     def __post_init__(self) -> None:
         if self.format not in (CSV, JSON_LINES):
             raise ValueError(f"feed {self.name} has the format {self.format!r}; choose {CSV} or {JSON_LINES}")
+        if taken := {name.lower() for name in self.schema.names} & {"file_path", "file_date", LINE}:
+            raise ValueError(f"feed {self.name} has fields named {sorted(taken)}, like the origin of its lines")
 
     @property
     def is_record(self) -> str:
         if self.format == CSV:
-            return f"trim({LINE}) <> '' AND {LINE} <> {literal(self.separator.join(self.schema.names))}"
-        return f"trim({LINE}) <> ''"
+            return f"{NOT_BLANK} AND {LINE} <> {literal(self.header_line or self.separator.join(self.schema.names))}"
+        return NOT_BLANK
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Replace `raw_line` by the schema's fields and `_corrupt_record`."""

@@ -5,6 +5,7 @@ Both give rows of `file_path` (relative), `file_date` and `raw_line`, so every j
 
 from __future__ import annotations
 
+import logging
 import re
 from dataclasses import dataclass
 from functools import partial
@@ -21,6 +22,8 @@ from siltbed.runtime import concurrently, unmarked_writer
 from siltbed.sources.timeslice import ALL_DATES, PathPattern, Timeslice
 from siltbed.storage import Folder, escape_glob
 
+logger = logging.getLogger(__name__)
+
 _LINES = f"file_path STRING, file_date DATE, {LINE} STRING"
 
 # Paths that could leave the landing folder, or that a file system may refuse.
@@ -101,7 +104,10 @@ class LineTable:
         lines = lines.sortWithinPartitions("file_path", *self.order).select("file_path", LINE)
         unmarked_writer(lines).partitionBy("file_path").text(staging.path)
         files = {unquote(name.removeprefix("file_path=")): staging / name for name in staging.glob("file_path=*")}
-        return {path: pieces for path, pieces in files.items() if not _UNSAFE_PATH.search(path)}
+        for path in list(filter(_UNSAFE_PATH.search, files)):
+            logger.warning("the lines of %r are not laid out: that is no safe file name", path)
+            del files[path]
+        return files
 
     def restore(self, root: Folder) -> LandingFolder:
         """Lay all files out under their paths below `root`."""

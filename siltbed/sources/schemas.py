@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from siltbed.functions.expressions import literal, quote, quote_all
-from siltbed.functions.parsing import CORRUPT, is_number, is_whole_number, json_kind, json_objects
+from siltbed.functions.parsing import CORRUPT, as_number, json_kind, json_objects
 from siltbed.sources.feeds import IS_RECORD, Feed
 from siltbed.sources.landing import Landing
 from siltbed.sources.timeslice import ALL_DATES, Timeslice
@@ -143,7 +143,8 @@ def text_schema(names: Iterable[str]) -> StructType:
 
 def _text_form(text: str) -> str:
     return f"""CASE WHEN {text} IS NULL OR NOT {IS_RECORD} THEN {_NOTHING}
-                    WHEN {is_number(text)} THEN if({is_whole_number(text)}, {_WHOLE}, {_FRACTION})
+                    WHEN {as_number(text, DoubleType())} IS NOT NULL
+                        THEN if({as_number(text, LongType())} IS NULL, {_FRACTION}, {_WHOLE})
                     WHEN octet_length({text}) <= 5 AND {text} RLIKE '^(?i)(true|false)$' THEN {_BOOLEAN}
                     ELSE {_TEXT} END"""
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from siltbed.plans.dataflow import Dataflow
+from siltbed.plans.intake import FileSource
 from siltbed.plans.runs import Run
 from siltbed.plans.targets import Target
 from siltbed.runtime import session_setting
@@ -60,6 +61,8 @@ class StreamJob:
 
 def dataflow_stream(flow: Dataflow, checkpoint: Folder, max_files_per_batch: int | None = None) -> StreamJob:
     """Run a dataflow on its sources' files as they land in its landing folder."""
+    if not all(isinstance(source, FileSource) for source in flow.sources):
+        raise ValueError(f"{flow.name} has a SQL source, and only files can be streamed")
     streams = (flow.landing.stream(source.feed.pattern, max_files_per_batch) for source in flow.sources)
     lines = reduce(DataFrame.unionByName, streams)
     return StreamJob(lines, checkpoint, lambda batch, run: replace(flow, landing=LineTable(batch)).run(run))

@@ -26,6 +26,7 @@ def register(snapshot: Snapshot, identifier: str) -> None:
         **definition.properties,
     }
     unregister(spark, identifier)
+    snapshot.data.create()
     spark.sql(
         f"""CREATE TABLE {identifier} ({", ".join(columns)}) USING parquet
             PARTITIONED BY ({column_list([BATCH, *definition.folder_columns])})

@@ -17,8 +17,10 @@ from siltbed.operators.constraints import Rule
 from siltbed.runtime import input_bytes, shuffle_partitions
 
 BUCKET = "_bucket"
-# A task that rewrites part of a bucket gets about this many bytes of input files.
+# A task that rewrites part of a bucket gets about this many bytes of input files, and more only where
+# that would take more tasks than a shuffle can keep track of.
 TASK_BYTES = 64 * 1024 * 1024
+MAX_TASKS = 100_000
 
 # Properties that change how a table behaves. Any other property is only stored.
 APPEND_ONLY = "appendOnly"
@@ -102,7 +104,7 @@ class TableDefinition:
             per_bucket = shuffle_partitions(inputs[0].sparkSession) / self.buckets
         else:
             per_bucket = size / TASK_BYTES / (buckets_used or self.buckets)
-        return self.buckets * max(1, math.ceil(per_bucket))
+        return self.buckets * max(1, min(math.ceil(per_bucket), MAX_TASKS // self.buckets))
 
     def setting(self, name: str, default: object) -> str:
         """The value of a property. Its name may have a dotted prefix, as other table formats write it."""

@@ -12,7 +12,8 @@ from siltbed.runtime import scratch_folder
 from siltbed.storage import Folder
 from siltbed.tables import catalog
 from siltbed.tables.definition import TableDefinition
-from siltbed.tables.table import VERSIONS, Table
+from siltbed.tables.manifests import VERSIONS
+from siltbed.tables.table import Table
 
 # In the lake folder of a table that is stored elsewhere, the file that says where.
 _POINTER = "_location"
@@ -83,6 +84,12 @@ class Lake:
                 self._registered[name] = snapshot.version
         return self.catalog_prefix + name
 
+    def register_all(self) -> None:
+        """Bring Spark's catalog up to date with every table that has columns."""
+        for table in self.tables():
+            if table.snapshot().definition.schema:
+                self.catalog_name(table.name)
+
     def new_catalog_name(self, name: str) -> str:
         """The name to give a new entry in Spark's catalog. Its database is created if need be."""
         database, _ = split_name(name)

@@ -8,9 +8,11 @@ small file that lists the table's live folders.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from enum import Enum, auto
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -24,9 +26,9 @@ from siltbed.operators.constraints import BROKEN_RULES, rejected
 from siltbed.storage import Folder, OwnFolder
 from siltbed.tables import writing
 from siltbed.tables.definition import APPEND_ONLY, AUTO_COMPACT, CHANGE_FEED, TableDefinition
+from siltbed.tables.manifests import Manifests
 from siltbed.tables.snapshot import BATCH, Mark, Snapshot, partition_of
 
-VERSIONS = "_versions"
 # With autoCompact, a table is checked for small files whenever it has gained this many versions.
 AUTO_COMPACT_VERSIONS = 32
 
@@ -45,7 +47,7 @@ class StagedWrite:
     """Rows that are written but invisible until `publish`. `metrics` counts rows by what happened to them."""
 
     table: Table
-    schema: StructType | None
+    schema: StructType | None = None
     folders: tuple[str, ...] = ()
     replacing: Replace | Snapshot = Replace.NOTHING
     mark: Mark | None = None
@@ -56,22 +58,17 @@ class StagedWrite:
         return self
 
     def applied_to(self, before: Snapshot) -> Snapshot:
-        """The table's next snapshot."""
-        if isinstance(self.replacing, Snapshot):
-            if self.replacing.version != before.version:
-                raise ConcurrentWrite(f"{self.table.name} changed after version {self.replacing.version} was read")
-            replaced = set(self.replacing.folders)
-        elif self.replacing is Replace.WRITTEN_PARTITIONS:
-            written = set(map(partition_of, self.folders))
-            replaced = {folder for folder in before.folders if partition_of(folder) in written}
-        else:
-            replaced = set() if self.replacing is Replace.NOTHING else set(before.folders)
-
+        """The table after this write. It is `before` itself if the write was taken already or appends nothing."""
+        if before.has(self.mark):
+            return before
         definition = before.definition
         if self.replacing is Replace.ROWS_AND_SCHEMA:
             definition = replace(definition, schema=self.schema)
         elif self.schema is not None:
             definition = definition.accepting(self.schema, add_columns=True)
+        if self.replacing is Replace.NOTHING and not self.folders and definition == before.definition:
+            return before
+        replaced = self._replaced_folders(before)
         return replace(
             before,
             definition=definition,
@@ -79,6 +76,16 @@ class StagedWrite:
             marks={**before.marks, self.mark.writer: self.mark.sequence} if self.mark else before.marks,
         )
 
+    def _replaced_folders(self, before: Snapshot) -> set[str]:
+        if isinstance(self.replacing, Snapshot):
+            if self.replacing.version != before.version:
+                raise ConcurrentWrite(f"{self.table.name} changed after version {self.replacing.version} was read")
+            return set(self.replacing.folders)
+        if self.replacing is Replace.WRITTEN_PARTITIONS:
+            written = set(map(partition_of, self.folders))
+            return {folder for folder in before.folders if partition_of(folder) in written}
+        return set() if self.replacing is Replace.NOTHING else set(before.folders)
+
 
 class Table:
     """A named table in a folder. It expects one writer at a time; readers are never disturbed.
@@ -90,20 +97,20 @@ class Table:
         self.name = name
         self.folder = folder
         self._data = folder / "data"
-        self._latest: Snapshot | None = None
+        self._manifests = Manifests(folder, self._data)
         self._own_batches: list[OwnFolder] = []
 
     def exists(self) -> bool:
-        return self._refresh().definition is not None
+        return self._manifests.latest().definition is not None
 
     def create(self, definition: TableDefinition | None = None) -> Table:
         """Create the table, empty, unless it exists. An existing table keeps its definition."""
-        stored = self._refresh()
+        stored, definition = self._manifests.latest(), definition or TableDefinition()
         if stored.definition is None:
-            definition = definition or TableDefinition()
             if definition.bucket_by and not definition.buckets:
                 definition = replace(definition, buckets=self.folder.spark.sparkContext.defaultParallelism)
-            self._try_save(replace(stored, definition=definition))
+            with suppress(ConcurrentWrite):
+                self._manifests.add(replace(stored, definition=definition))
         return self
 
     def alter(self, checks: Mapping[str, str] | None = None, properties: Mapping[str, str] | None = None) -> None:
@@ -115,11 +122,21 @@ class Table:
         if new_rules and stored.folders and (example := rejected(stored.read(), new_rules).first()):
             raise ConstraintViolation(f"stored rows of {self.name} break {example[BROKEN_RULES]}")
         if altered != stored.definition:
-            self._save(replace(stored, definition=altered))
+            self._manifests.add(replace(stored, definition=altered))
+
+    def drop(self) -> None:
+        """Drop the table, and remove the files that were written through this object.
+
+        Files of earlier runs stay in place and are listed by `unused_folders`.
+        """
+        if self.exists():
+            self._manifests.add(Snapshot(self._data, self.snapshot().version))
+        while self._own_batches:
+            self._own_batches.pop().remove()
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest state of the table, or an earlier version of it."""
-        snapshot = self._refresh() if version is None else self._load(version)
+        snapshot = self._manifests.latest() if version is None else self._manifests.at(version)
         if snapshot.definition is None:
             raise LookupError(f"table {self.name} does not exist")
         return snapshot
@@ -127,6 +144,58 @@ class Table:
     def read(self) -> DataFrame:
         return self.snapshot().read()
 
+    def changes(self, keys: Sequence[str], first_version: int) -> DataFrame:
+        """The row changes of `first_version` and all later ones, for a table with one row per key.
+
+        Only the folders that a version added or replaced are read.
+        """
+        latest = self.snapshot()
+        if not latest.definition.is_on(CHANGE_FEED):
+            raise ValueError(f"{self.name} has no change feed; set the property {CHANGE_FEED}")
+        nothing = latest.with_folders(()).read()
+
+        def only_in(snapshot: Snapshot, other: Snapshot) -> DataFrame:
+            folders = sorted(set(snapshot.folders) - set(other.folders))
+            return snapshot.with_folders(folders).read() if folders else nothing
+
+        steps = pairwise(map(self._manifests.at, range(max(first_version, 1) - 1, latest.version + 1)))
+        feeds = (diff(only_in(before, after), only_in(after, before), keys, after.version) for before, after in steps)
+        no_changes = diff(nothing, nothing, keys, latest.version)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds, no_changes)
+
+    def unused_folders(self) -> list[str]:
+        """Paths of the writes with no live row left, for the storage's own retention rules to clear.
+
+        Writes that are staged but not yet published are among them, so the rules should spare recent folders.
+        """
+        live = {folder.partition("/")[0] for folder in self._manifests.latest().folders}
+        return [f"{self._data.path}/{batch}" for batch in self._data.glob(f"{BATCH}=*") if batch not in live]
+
+    def append(self, rows: DataFrame, **options) -> StagedWrite:
+        """Add `rows`, matching columns by name. This and the next two methods take the options of `stage`."""
+        return self.stage(rows, **options).publish()
+
+    def overwrite(self, rows: DataFrame, *, with_schema: bool = False, **options) -> StagedWrite:
+        return self.stage(rows, Replace.ROWS_AND_SCHEMA if with_schema else Replace.ALL_ROWS, **options).publish()
+
+    def replace_partitions(self, rows: DataFrame, **options) -> StagedWrite:
+        """Replace the partitions that occur in `rows`. The files of all others stay as they are."""
+        return self.stage(rows, Replace.WRITTEN_PARTITIONS, **options).publish()
+
+    def merge(self, source: DataFrame, on: Sequence[str], clauses: Sequence[merging.Clause], **options) -> StagedWrite:
+        return self.stage_merge(source, on, clauses, **options).publish()
+
+    def delete(self, condition: str) -> StagedWrite:
+        """Delete the rows for which `condition` is true, rewriting only the writes that hold any."""
+        stored = self.snapshot()
+        self._require_changeable(stored)
+        batches = stored.read(BATCH).where(condition).selectExpr(f"collect_set({BATCH})").first()[0]
+        touched = stored.where_partition(BATCH, batches)
+        return self.stage(touched.read().where(f"({condition}) IS NOT TRUE"), touched).publish()
+
+    def compact(self, file_bytes: int = writing.TARGET_FILE_BYTES) -> StagedWrite:
+        return self.stage_compaction(file_bytes).publish()
+
     def stage(
         self,
         rows: DataFrame,
@@ -136,27 +205,21 @@ class Table:
         mark: Mark | None = None,
         row_count: int | None = None,
         arranged: bool = False,
-        files_by: str | None = None,
     ) -> StagedWrite:
         """Write `rows` without publishing them.
 
         `replacing` is a kind of overwrite, or the part of the table from which `rows` were computed.
         `merge_schema` lets new columns in. A known `row_count` saves counting, and rows already `arranged` by
-        partition save a shuffle. `files_by` keeps each value of an expression in files of its own.
+        partition save a shuffle.
         """
         definition = self._definition_after(rows.schema, replacing, merge_schema)
         if self.snapshot().has(mark):
-            return StagedWrite(self, None, mark=mark)
+            return StagedWrite(self)
         if row_count == 0:
             return StagedWrite(self, definition.schema, (), replacing, mark)
         batch = self._new_batch()
-        writing.write_rows(rows, definition, batch, row_count, arranged, part=files_by)
-        if files_by:
-            folders = [folder for part in batch.glob(f"{writing.PART}=*") for folder in self._adopt(batch / part)]
-            batch.remove()
-        else:
-            folders = self._folders_in(batch)
-        return StagedWrite(self, definition.schema, tuple(folders), replacing, mark)
+        writing.write_rows(rows, definition, batch, row_count, arranged)
+        return StagedWrite(self, definition.schema, self._folders_in(batch, definition), replacing, mark)
 
     def stage_merge(
         self,
@@ -177,67 +240,33 @@ class Table:
         `unstored` names source columns that only serve the clauses, and that `merge_schema` should not add.
         """
         stored = self.snapshot()
-        if any(clause.action != merging.INSERTED for clause in clauses):
+        only_inserts = merging.only_inserts(clauses)
+        if not only_inserts:
             self._require_changeable(stored)
         if stored.has(mark):
-            return StagedWrite(self, None, mark=mark)
+            return StagedWrite(self)
         if set(stored.definition.bucket_by) <= set(on) and not merging.changes_unmatched_targets(clauses):
             stored = stored.holding_keys_of(source) if buckets is None else stored.in_buckets(buckets)
         if merge_schema or stored.definition.schema is None:
             widened = stored.definition.accepting(source.drop(*unstored).schema, add_columns=True)
             stored = replace(stored, definition=widened)
-        target = stored.read()
+
+        target, by_bucket = stored.read(), stored.definition.bucket_by == tuple(on)
         if not unique_source:
             merging.require_unambiguous(target, source, on)
-        layout = stored.definition
-        tasks = layout.bucket_tasks([target, source], stored.bucket_count) if layout.bucket_by == tuple(on) else None
-        if tasks:
+        if by_bucket:
+            tasks = stored.definition.bucket_tasks([target, source], stored.bucket_count)
             target, source = (rows.repartition(tasks, *quote_all(on)) for rows in (target, source))
 
         counts = Observation()
-        actions = (merging.INSERTED, merging.UPDATED, merging.DELETED)
-        merged = merging.merge(target, source, on, clauses).observe(
-            counts, *(F.expr(f"count_if({merging.ACTION} = '{action}') AS {action}") for action in actions)
-        )
-        if all(clause.action == merging.INSERTED for clause in clauses):
-            merged, stored = merged.where(f"{merging.ACTION} = '{merging.INSERTED}'"), Replace.NOTHING
-        rows = merged.where(f"{merging.ACTION} <> '{merging.DELETED}'").drop(merging.ACTION)
-        staged = self.stage(rows, stored, merge_schema=merge_schema, mark=mark, arranged=bool(tasks))
+        merged = merging.merge(target, source, on, clauses).observe(counts, *map(F.expr, merging.ACTION_COUNTS))
+        if only_inserts:
+            rows, replacing = merging.rows_with(merged, merging.INSERTED), stored.with_folders(())
+        else:
+            rows, replacing = merging.rows_with(merged, merging.INSERTED, merging.UPDATED, merging.KEPT), stored
+        staged = self.stage(rows, replacing, merge_schema=merge_schema, mark=mark, arranged=by_bucket)
         return replace(staged, metrics=counts.get)
 
-    def publish(self, write: StagedWrite) -> None:
-        """Make a staged write visible as the next version. An append of nothing makes no version."""
-        before = self.snapshot()
-        if before.has(write.mark):
-            return
-        after = write.applied_to(before)
-        if write.replacing is Replace.NOTHING and not write.folders and after.definition == before.definition:
-            return
-        self._save(after)
-        if before.definition.is_on(AUTO_COMPACT) and (before.version + 1) % AUTO_COMPACT_VERSIONS == 0:
-            self.compact()
-
-    def append(self, rows: DataFrame, **options) -> StagedWrite:
-        return self.stage(rows, **options).publish()
-
-    def overwrite(self, rows: DataFrame, *, with_schema: bool = False, **options) -> StagedWrite:
-        return self.stage(rows, Replace.ROWS_AND_SCHEMA if with_schema else Replace.ALL_ROWS, **options).publish()
-
-    def replace_partitions(self, rows: DataFrame, **options) -> StagedWrite:
-        """Replace the partitions that occur in `rows`. The files of all others stay as they are."""
-        return self.stage(rows, Replace.WRITTEN_PARTITIONS, **options).publish()
-
-    def merge(self, source: DataFrame, on: Sequence[str], clauses: Sequence[merging.Clause], **options) -> StagedWrite:
-        return self.stage_merge(source, on, clauses, **options).publish()
-
-    def delete(self, condition: str) -> StagedWrite:
-        """Delete the rows for which `condition` is true, rewriting only the writes that hold any."""
-        stored = self.snapshot()
-        self._require_changeable(stored)
-        batches = stored.read(BATCH).where(condition).selectExpr(f"collect_set({BATCH})").first()[0]
-        touched = stored.where_partition(BATCH, batches)
-        return self.stage(touched.read().where(f"({condition}) IS NOT TRUE"), touched).publish()
-
     def stage_compaction(self, file_bytes: int = writing.TARGET_FILE_BYTES) -> StagedWrite:
         """Rewrite, without publishing, the partitions whose files are far from `file_bytes` in size.
 
@@ -245,47 +274,47 @@ class Table:
         """
         stored = self.snapshot()
         targets = writing.file_targets(stored, file_bytes) if stored.folders else {}
+        if not targets:
+            return StagedWrite(self)
         chosen = stored.with_folders(folder for folder in stored.folders if partition_of(folder) in targets)
         batch = self._new_batch()
         writing.write_compacted(chosen, targets, batch)
-        return StagedWrite(self, None, tuple(self._folders_in(batch)), chosen)
-
-    def compact(self, file_bytes: int = writing.TARGET_FILE_BYTES) -> StagedWrite:
-        staged = self.stage_compaction(file_bytes)
-        return staged.publish() if staged.folders else staged
-
-    def changes(self, keys: Sequence[str], first_version: int) -> DataFrame:
-        """The row changes of `first_version` and all later ones, for a table with one row per key.
+        return StagedWrite(self, None, self._folders_in(batch, stored.definition), chosen)
 
-        Only the folders that a version added or replaced are read.
-        """
-        latest = self.snapshot()
-        if not latest.definition.is_on(CHANGE_FEED):
-            raise ValueError(f"{self.name} has no change feed; set the property {CHANGE_FEED}")
-        nothing = latest.with_folders(()).read()
-        feeds = [diff(nothing, nothing, keys, latest.version)]
-        for version in range(max(first_version, 1), latest.version + 1):
-            before, after = self._load(version - 1), self._load(version)
-            removed, added = set(before.folders) - set(after.folders), set(after.folders) - set(before.folders)
-            old_rows = before.with_folders(sorted(removed)).read() if removed else nothing
-            new_rows = after.with_folders(sorted(added)).read() if added else nothing
-            feeds.append(diff(old_rows, new_rows, keys, version))
-        return reduce(lambda earlier, later: earlier.unionByName(later, allowMissingColumns=True), feeds)
-
-    def unused_folders(self) -> list[str]:
-        """Paths of the writes with no live row left, for the storage's own retention rules to clear."""
-        live = {folder.partition("/")[0] for folder in self._refresh().folders}
-        return [f"{self._data.path}/{batch}" for batch in self._data.glob(f"{BATCH}=*") if batch not in live]
+    def publish(self, write: StagedWrite) -> None:
+        """Make a staged write visible as the next version."""
+        before = self.snapshot()
+        after = write.applied_to(before)
+        if after is before:
+            return
+        published = self._manifests.add(after)
+        if published.definition.is_on(AUTO_COMPACT) and published.version % AUTO_COMPACT_VERSIONS == 0:
+            self.compact()
 
-    def drop(self) -> None:
-        """Drop the table, and remove the files that were written through this object.
+    @staticmethod
+    def stage_split(
+        rows: DataFrame, columns: Sequence[str], part: str, destinations: Mapping[str, tuple[Table, Replace | Snapshot]]
+    ) -> list[StagedWrite]:
+        """Stage `columns` of `rows` for several tables of one layout, computing the rows once.
 
-        Files of earlier runs stay in place and are listed by `unused_folders`.
+        The expression `part` gives each row's key in `destinations`, which holds a table and what to replace in
+        it. The tables gain the columns that they lack. Rows for bucketed tables must be arranged by bucket.
         """
-        if self.exists():
-            self._save(Snapshot(self._data, self.snapshot().version))
-        while self._own_batches:
-            self._own_batches.pop().remove()
+        schema = StructType([rows.schema[name] for name in columns])
+        tables = [table for table, _ in destinations.values()]
+        layouts = [table._definition_after(schema, replacing, True) for table, replacing in destinations.values()]
+        if len({(*layout.folder_columns, layout.bucket) for layout in layouts}) > 1:
+            raise ValueError(f"the layouts of {[table.name for table in tables]} differ")
+        layout, staging = layouts[0], tables[0]._new_batch()
+        writing.write_rows(rows, layout, staging, arranged=not layout.partitioned_by, part=part)
+        writes = []
+        for value, (table, replacing) in destinations.items():
+            written, batch = staging / f"{writing.PART}={value}", table._new_batch()
+            if written.exists():
+                written.move_to(batch)
+            writes.append(StagedWrite(table, schema, table._folders_in(batch, layout), replacing))
+        staging.remove()
+        return writes
 
     def _require_changeable(self, snapshot: Snapshot) -> None:
         if snapshot.definition.is_on(APPEND_ONLY):
@@ -294,75 +323,16 @@ class Table:
     def _definition_after(self, schema: StructType, replacing: Replace | Snapshot, widen: bool) -> TableDefinition:
         """The definition that a write would leave. It raises if the table may not take that write."""
         before = self.snapshot()
-        if replacing is not Replace.NOTHING:
+        only_adds = replacing is Replace.NOTHING or (isinstance(replacing, Snapshot) and not replacing.folders)
+        if not only_adds:
             self._require_changeable(before)
         kept = None if replacing is Replace.ROWS_AND_SCHEMA else before.definition.schema
         return replace(before.definition, schema=kept).accepting(schema, add_columns=widen)
 
-    def _adopt(self, written: Folder) -> list[str]:
-        """Move a folder that was just written in this table's layout into it, as a batch of its own."""
-        batch = self._new_batch()
-        written.move_to(batch)
-        return self._folders_in(batch)
-
-    def _folders_in(self, batch: Folder) -> list[str]:
-        return self._data.glob(batch.name + "/*=*" * len(self._latest.definition.folder_columns))
+    def _folders_in(self, batch: Folder, layout: TableDefinition) -> tuple[str, ...]:
+        return tuple(self._data.glob(batch.name + "/*=*" * len(layout.folder_columns)))
 
     def _new_batch(self) -> OwnFolder:
         batch = self._data.new_child(f"{BATCH}=")
         self._own_batches.append(batch)
         return batch
-
-    def _refresh(self) -> Snapshot:
-        latest = self._latest
-        if latest is None:
-            published = (self.folder / VERSIONS).glob("*.json")
-            latest = self._load(int(published[-1].removesuffix(".json")) if published else 0)
-        while self.folder.exists(_version_file(latest.version + 1)):
-            latest = self._load(latest.version + 1)
-        self._latest = latest
-        return latest
-
-    def _load(self, version: int) -> Snapshot:
-        if version == 0:
-            return Snapshot(self._data)
-        return Snapshot.from_json(self._data, version, self.folder.read_text(_version_file(version)))
-
-    def _save(self, changed: Snapshot) -> None:
-        if not self._try_save(changed):
-            raise ConcurrentWrite(f"another writer published version {changed.version + 1} of {self.name}")
-
-    def _try_save(self, changed: Snapshot) -> bool:
-        """Publish `changed` as the version after the one it was derived from, unless that is taken."""
-        following = replace(changed, version=changed.version + 1)
-        saved = self.folder.create_text(_version_file(following.version), following.to_json())
-        if saved:
-            self._latest = following
-        return saved
-
-
-def stage_split(
-    rows: DataFrame, columns: Sequence[str], part: str, destinations: Mapping[str, tuple[Table, Replace | Snapshot]]
-) -> list[StagedWrite]:
-    """Stage `columns` of `rows` for several tables of one layout, computing the rows once.
-
-    The expression `part` gives each row's key in `destinations`, which holds a table and what to replace in it.
-    The tables gain the columns that they lack. Rows for bucketed tables must be arranged by bucket.
-    """
-    schema = StructType([rows.schema[name] for name in columns])
-    first, *others = (table._definition_after(schema, replacing, True) for table, replacing in destinations.values())
-    if any((other.folder_columns, other.bucket) != (first.folder_columns, first.bucket) for other in others):
-        raise ValueError(f"the layouts of {[table.name for table, _ in destinations.values()]} differ")
-    (host, _), *_ = destinations.values()
-    staging = host._new_batch()
-    writing.write_rows(rows, first, staging, arranged=not first.partitioned_by, part=part)
-    writes = []
-    for value, (table, replacing) in destinations.items():
-        written = staging / f"{writing.PART}={value}"
-        writes.append(StagedWrite(table, schema, tuple(table._adopt(written)) if written.exists() else (), replacing))
-    staging.remove()
-    return writes
-
-
-def _version_file(version: int) -> str:
-    return f"{VERSIONS}/{version:010d}.json"

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 import re
-import sys
-from dataclasses import replace
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -36,11 +34,12 @@ def write_rows(
     row_count: int | None = None,
     arranged: bool = False,
     part: str | None = None,
+    zorder_files: int | None = None,
 ) -> None:
     """Write `rows` under the table's constraints. A failed write removes `folder` again.
 
     `arranged` says that each task already holds rows of few partitions. With the expression `part`, one job
-    fills a subfolder `_part=<value>` for each of its values.
+    fills a subfolder `_part=<value>` for each of its values. `zorder_files` overrides the table's properties.
     """
     added = [f"{part} AS {PART}"] if part else []
     added += [f"{definition.bucket} AS {BUCKET}"] if definition.bucket_by else []
@@ -48,7 +47,9 @@ def write_rows(
     rows = enforced(definition.conform(rows, *added), definition.rules)
     try:
         if definition.zorder_by:
-            rows = _clustered(rows, definition, levels, rows.count() if row_count is None else row_count)
+            row_count = rows.count() if row_count is None else row_count
+            files = zorder_files or _zorder_files(definition, row_count)
+            rows = z_ordered(rows, definition.zorder_by, files, row_count, within=levels)
         elif not arranged and definition.is_on(OPTIMIZE_WRITE, default=bool(levels)):
             # Unlike a repartition, a rebalance lets adaptive execution split a partition that is too large.
             rows = rows.hint("rebalance", *quote_all(levels))
@@ -81,8 +82,7 @@ def write_compacted(snapshot: Snapshot, targets: dict[str, int], batch: OwnFolde
     """
     definition, folders = snapshot.definition, snapshot.partitions
     if targets and definition.zorder_by:
-        sized = {ZORDER_MIN_FILES: str(sum(targets.values())), ZORDER_FILE_ROWS: str(sys.maxsize)}
-        write_rows(snapshot.read(), replace(definition, properties=sized), batch)
+        write_rows(snapshot.read(), definition, batch, zorder_files=sum(targets.values()))
         return
 
     def rewrite(partition: str, files: int) -> None:
@@ -93,8 +93,7 @@ def write_compacted(snapshot: Snapshot, targets: dict[str, int], batch: OwnFolde
     concurrently(batch.spark, (partial(rewrite, partition, files) for partition, files in targets.items()))
 
 
-def _clustered(rows: DataFrame, definition: TableDefinition, levels: list[str], row_count: int) -> DataFrame:
+def _zorder_files(definition: TableDefinition, row_count: int) -> int:
     file_rows = int(definition.setting(ZORDER_FILE_ROWS, DEFAULT_ZORDER_FILE_ROWS))
     min_files = int(definition.setting(ZORDER_MIN_FILES, DEFAULT_ZORDER_MIN_FILES))
-    files = max(min_files, math.ceil(row_count / file_rows))
-    return z_ordered(rows, definition.zorder_by, files, row_count, within=levels)
+    return max(min_files, math.ceil(row_count / file_rows))

@@ -13,7 +13,7 @@ from tests.support import frame
 
 @pytest.mark.parametrize("cuts", [[], ["b"], ["a", "b", "b", "it's", "\U0001f600"]])
 def test_range_numbers_count_the_cuts_at_or_below_a_value(spark, cuts):
-    values = ["", "a", "b", "c", "it's", "￮", "\U0001f600"]
+    values = ["", "a", "b", "c", "it's", "\uffee", "\U0001f600"]
     numbered = with_range_number(frame("text STRING", [(None,), *zip(values)]), "text", cuts, "number")
     assert dict(numbered.collect()) == {None: 0, **{value: bisect_right(cuts, value) for value in values}}
 
@@ -25,9 +25,9 @@ def test_sampled_bounds_are_within_one_percent_and_null_without_values(spark):
     assert {cut.nothing_bound for cut in cuts} == {None}
 
 
-def test_zorder_narrows_both_columns_and_splits_a_frequent_point(spark):
-    rows = spark.range(90_000).selectExpr(
-        "id", "if(id % 3 = 0, 0, pmod(hash(id), 1000)) AS x", "if(id % 3 = 0, 0, pmod(xxhash64(id), 1000)) AS y"
+def test_zorder_narrows_both_columns_and_splits_identical_rows(spark):
+    rows = spark.range(0, 90_000, 1, 1).selectExpr(
+        "if(id % 3 = 0, 0, pmod(hash(id), 1000)) AS x", "if(id % 3 = 0, 0, pmod(xxhash64(id), 1000)) AS y"
     )
     spans = [F.count("*").alias("size"), *((F.max(name) - F.min(name)).alias(name) for name in "xy")]
     parts = z_ordered(rows, ["x", "y"], 24, 90_000).groupBy(F.spark_partition_id()).agg(*spans)

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from siltbed.operators import skew
 from siltbed.operators.skew import HotKeys
@@ -50,6 +51,25 @@ def test_a_join_spreads_a_key_with_half_of_all_rows(spark, fixed_tasks):
         assert largest_task_share(skew.balanced_join(left, right, ["id"])) < 0.2
 
 
+def test_a_join_spreads_identical_rows_of_one_task_even_if_their_partners_are_few(spark, splitting):
+    copies, partners = spark.range(0, 4000, 1, 1).selectExpr("0 AS key"), spark.range(5).selectExpr("0 AS key", "id")
+    with session_setting(spark, "spark.sql.shuffle.partitions", "32"):
+        assert largest_task_share(skew.balanced_join(copies, partners, ["key"])) < 0.2
+
+
+def test_the_spread_of_rows_does_not_depend_on_the_order_in_which_a_task_gets_them(spark):
+    rows = [(number % 7,) for number in range(50)]
+    forward, backward = (skew.with_spread(frame("id INT", ordered).coalesce(1)) for ordered in (rows, rows[::-1]))
+    assert bag(forward) == bag(backward) and len(bag(forward)) == len(rows)
+
+
+def test_no_task_holds_two_days_and_a_large_day_is_split(spark):
+    rows = spark.range(1000).selectExpr("id", "date_add(DATE '2022-01-01', if(id < 900, 0, int(id % 4))) AS day")
+    tasks = skew.one_day_per_task(rows, "day", task_rows=300).groupBy(F.spark_partition_id(), "day").count().collect()
+    assert sorted(task for task, _, _ in tasks) == list(range(7))
+    assert sum(size for *_, size in tasks) == 1000 and max(size for *_, size in tasks) <= 300
+
+
 def test_a_balanced_join_equals_a_plain_one(spark, splitting):
     left = [(key, number % 7) for key, rows in {1: 60, 2: 3, 3: 40, 4: 1, None: 30}.items() for number in range(rows)]
     right = [(key, number) for key, rows in {1: 2, 2: 50, 3: 40, 5: 1, None: 30}.items() for number in range(rows)]

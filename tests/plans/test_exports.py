@@ -18,10 +18,10 @@ def export(entity, year):
 @pytest.fixture
 def loader(lake, tmp_path):
     files = {
-        export("item", 2021): '﻿{"Item No": 1, "Rev": 2}\r\n{"Item No": 2, "Rev": 1}\r\n{"Rev": 1}\r\n{"Item\r\n',
+        export("item", 2021): '\ufeff{"Item No": 1, "Rev": 2}\r\n{"Item No": 2, "Rev": 1}\r\n{"Rev": 1}\r\n{"Item\r\n',
         export("item", 2022): '{"Item No": 1, "Rev": 1}\n{"Item No": 2, "Rev": 3}\n{"Item No": 2, "Rev": null}\n',
         export("item_part", 2022): '{"Item No": 9}\n',
-        export("log", 2022): "﻿",
+        export("log", 2022): "\ufeff",
     }
     schema = StructType.fromDDL("`Item No` BIGINT NOT NULL, Rev BIGINT")
     return ExportLoader(lake, land(tmp_path, files), {"item": schema, "log": schema})

@@ -14,7 +14,7 @@ ATTRIBUTES = "first_name STRING, last_name STRING, email STRING, gender STRING,
 LINES = "line_id BIGINT, file_path STRING, raw_line STRING"
 
 BUSY_ID = 7
-TEXTS = ["Ana", "ana", " Ana ", "", None, "Zoë", "Zoë", "\U0001f600", "￮", 'say "hi", Bo', "a\\b"]
+TEXTS = ["Ana", "ana", " Ana ", "", None, "Zo\u00eb", "Zoe\u0308", "\U0001f600", "\uffee", 'say "hi", Bo', "a\\b"]
 AMOUNTS = [None, 0.0, 0.125, -0.125, 12.5, 99.0, -999.99, -1000.0, 9999.99, 10000.0, 1000000.0]
 FILE_DAYS = [date(2021, 12, 31), date(2022, 6, 30), date(2022, 7, 11), date(2022, 7, 12)]
 
@@ -57,7 +57,7 @@ class OddRows:
         header, lines = ",".join(names), [",".join(map(field, row)) for row in rows]
         damaged = [header, "", "  ", "x" + lines[0][lines[0].find(",") :], lines[1] + ",extra", lines[2] + "\r"]
         with_semicolons = ";".join(map(field, rows[3])).replace('"', "").replace(",", "")
-        return [(path, line) for line in ["﻿" + header, *self.repeating([*lines, *damaged, with_semicolons])]]
+        return [(path, line) for line in ["\ufeff" + header, *self.repeating([*lines, *damaged, with_semicolons])]]
 
     def json_file(self, path, names, rows):
         lines = [json.dumps(dict(zip(names, row)), ensure_ascii=self.draw.random() < 0.5) for row in rows]

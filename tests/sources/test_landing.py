@@ -13,7 +13,7 @@ from tests.support import frame, land
 
 PATTERN = PathPattern("in/%Y%m/feed_%Y%m%d.csv")
 FILES = {
-    "in/202112/feed_20211211.csv": "﻿id\r\n1\r\n",
+    "in/202112/feed_20211211.csv": "\ufeffid\r\n1\r\n",
     "in/202207/feed_20220711.csv": "id\n2\n\n  \nid\nx\n",
     "in/202207/feed_20220712.csv/part-0": "3\n",
     "in/202207/feed_20220712.csv/part-1": "4",

@@ -1,5 +1,6 @@
 """Strict parsing of lines. The damaged lines are made up for these tests."""
 
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -40,12 +41,24 @@ def test_csv_quoting_and_field_count(spark):
     assert parsed(parse_csv, "one STRING, two STRING", expected) == expected
 
 
+def test_any_text_comes_back_from_csv_and_spoils_no_other_line(spark):
+    draw, pieces = random.Random(1), [*"xx \t\r\x00,;'\"\\#\u00e9\ufeff\uffff\u2028\U0001f600", "null"]
+
+    def written(text):
+        return '"' + text.replace('"', '""') + '"' if set(text) & set('",') or draw.random() < 0.4 else text
+
+    records = [["".join(draw.choices(pieces, k=draw.randint(0, 4))) for _ in range(3)] for _ in range(3000)]
+    expected = {",".join(map(written, texts)): tuple(text or None for text in texts) for texts in records}
+    assert parsed(parse_csv, "one STRING, two STRING, three STRING", expected) == expected
+
+
 def test_csv_types(spark):
     expected = {
         "+7,-1.5e3,TRUE,2022-03-13 02:30:00": (7, -1500.0, True, datetime(2022, 3, 13, 2, 30)),
         '"-9223372036854775808",.5,false,': (-(2**63), 0.5, False, None),
         "9223372036854775808,,,": MALFORMED,
         "1.0,,,": MALFORMED,
+        "\u0661\u0662,,,": MALFORMED,
         ",12d,,": MALFORMED,
         ',"1,000",,': MALFORMED,
         ",,yes,": MALFORMED,
@@ -67,12 +80,13 @@ def test_csv_separator_and_timestamp_format(spark):
 def test_json_must_be_one_object(spark):
     expected = {
         '{"s": "", "n": 1, "other": [1]}': (1, ""),
-        '{"N": 1, "s": "a\\r\\n\\u00e9"}': (None, "a\r\né"),
+        '{"N": 1, "s": "a\\r\\n\\u00e9"}': (None, "a\r\n\u00e9"),
         " {} ": (None, None),
         '{"n": 1}{"n": 2}': MALFORMED,
         '{"n": 1},{"n": 2}': MALFORMED,
         '{"n": 1} trailing': MALFORMED,
         '[{"n": 1}]': MALFORMED,
+        '{"n": 1}]}': MALFORMED,
         '{"n": 1': MALFORMED,
         "null": MALFORMED,
         "7": MALFORMED,
