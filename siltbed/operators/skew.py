@@ -16,7 +16,9 @@ from siltbed.functions.expressions import column_list, literal, none_null, quote
 from siltbed.runtime import cut_lineage, input_bytes, shuffle_partitions
 
 HOT_KEY_ROWS = "spark.siltbed.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 20_000
+DEFAULT_HOT_KEY_ROWS = 100_000
+# A join may multiply rows, so there each counts this many times towards making its key hot.
+JOIN_WEIGHT = 20
 
 SMALL_INPUT_BYTES = "spark.siltbed.smallInputBytes"
 # Spark's smallest file split: it would read an input below this size in one task anyway.
@@ -76,9 +78,9 @@ class HotKeys:
     piece_rows: float
 
     @staticmethod
-    def find(rows: DataFrame, keys: Sequence[str], largest_key: float = math.inf) -> HotKeys:
+    def find(rows: DataFrame, keys: Sequence[str], largest_key: float = math.inf, weight: int = 1) -> HotKeys:
         """Count a sample of the key columns. A small input, or a low bound on the `largest_key`, saves that job."""
-        threshold = hot_key_rows(rows.sparkSession)
+        threshold = max(2, hot_key_rows(rows.sparkSession) // weight)
         if largest_key < threshold or is_small(rows):
             return HotKeys(tuple(keys), {}, threshold)
         rate = min(1.0, SAMPLES_PER_HOT_KEY / threshold)
@@ -163,7 +165,7 @@ def one_day_per_task(rows: DataFrame, day: str, task_rows: int = 2_000_000) -> D
 def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join that splits each hot key's larger side and copies its smaller side to every piece."""
     left, right = (rows.where(none_null(on)) for rows in (left, right))
-    hot_left, hot_right = HotKeys.find(left, on), HotKeys.find(right, on)
+    hot_left, hot_right = (HotKeys.find(rows, on, weight=JOIN_WEIGHT) for rows in (left, right))
     salts = []
     if split := hot_left.larger_than(hot_right, or_equal=True):
         left, right = split.scatter(left, "_left_piece"), split.replicate(right, "_left_piece")

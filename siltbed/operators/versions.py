@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltbed.functions.expressions import OPEN_DATE, OPEN_TIME, column_list, literal, none_null, quote, quote_all
+from siltbed.operators.constraints import Rule
 from siltbed.operators.dedupe import first_per_key
 from siltbed.operators.skew import HotKeys
 from siltbed.operators.timeline import Timeline
@@ -44,6 +45,13 @@ class ChangeLog:
     def is_delete(self) -> str:
         return f"({self.has_flag(DELETE)})"
 
+    @property
+    def rules(self) -> list[Rule]:
+        """What a change needs in order to be placed: a key, a time and a known flag."""
+        flags = ", ".join(map(literal, (INSERT, UPDATE, DELETE)))
+        required = [Rule.not_null(name) for name in (*self.keys, self.time, self.flag)]
+        return [*required, Rule(f"{self.flag}_known", f"{quote(self.flag)} IN ({flags})")]
+
     @property
     def identity(self) -> list[str]:
         return [*quote_all(self.keys), quote(self.time), self.is_delete]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from siltbed.errors import ConstraintViolation
 from siltbed.functions.expressions import none_null, quote, quote_all
 from siltbed.operators import constraints
+from siltbed.operators.constraints import Rule
 from siltbed.operators.dedupe import first_per_key
 from siltbed.operators.versions import ChangeLog
 from siltbed.plans.quarantine import stage_quarantine
@@ -96,6 +97,12 @@ class Target:
         if self.on_violation not in (QUARANTINE, FAIL):
             raise ValueError(f"on_violation is {QUARANTINE} or {FAIL}, not {self.on_violation!r}")
 
+    def rules(self, lake: Lake) -> list[Rule]:
+        """The constraints of the stored table, and those of the change log that it does not declare itself."""
+        declared = lake.table(self.name).snapshot().definition.rules
+        implied = self.change_log.rules if self.change_log else []
+        return declared + [rule for rule in implied if rule.name not in {own.name for own in declared}]
+
     def alter(self, lake: Lake) -> None:
         """Give the stored table, and its history if it has one, the checks and properties of `definition`."""
         checks, properties = self.definition.checks, self.definition.properties
@@ -116,14 +123,13 @@ class Target:
         """
         target = replace(self, mode=run.save_mode or self.mode)
         table = lake.create(self.name, self.definition)
-        definition = table.snapshot().definition
-        delivered = rows
+        definition, rules, delivered = table.snapshot().definition, self.rules(lake), rows
         if self.keep_first:
             rows = work.keep(first_per_key(rows.where(none_null(self.keys)), quote_all(self.keys), self.keep_first))
 
         complete = _with_absent_columns(rows, definition)
-        tallies = _tallies(complete, definition, run.by_day)
-        rejected = constraints.rejected(complete, definition.rules)
+        tallies = _tallies(complete, rules, definition, run.by_day)
+        rejected = constraints.rejected(complete, rules)
         quarantined = sum(tally.quarantined for tally in tallies.values())
         if quarantined and self.on_violation == FAIL:
             example = rejected.select(constraints.BROKEN_RULES).first()[0]
@@ -132,7 +138,7 @@ class Target:
 
         written = sum(tally.written for tally in tallies.values())
         buckets = {bucket for tally in tallies.values() for bucket in tally.buckets}
-        batch = Batch(target, lake, table, run, complete, rows.columns, definition.rules, written, buckets)
+        batch = Batch(target, lake, table, run, complete, rows.columns, rules, written, buckets)
         mode = SAVE_MODES[target.mode]
         if mode.takes_snapshots and not tallies and delivered.isEmpty():
             # A day without any row is a missing snapshot, which must not empty the table.
@@ -149,9 +155,9 @@ def _with_absent_columns(rows: DataFrame, definition: TableDefinition) -> DataFr
     return rows.selectExpr("*", *nulls) if nulls else rows
 
 
-def _tallies(rows: DataFrame, definition: TableDefinition, by_day: bool) -> dict[date | None, Row]:
+def _tallies(rows: DataFrame, rules: list[Rule], definition: TableDefinition, by_day: bool) -> dict[date | None, Row]:
     """One aggregation counts the `written` and the `quarantined` rows, and finds the `buckets` to be touched."""
-    broken = constraints.breaks_any(definition.rules)
+    broken = constraints.breaks_any(rules)
     totals = [
         f"count_if(NOT {broken}) AS written",
         f"count_if({broken}) AS quarantined",

@@ -17,8 +17,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from siltbed.functions.expressions import literal, quote_all
-from siltbed.operators.skew import MAX_BROADCAST_KEYS, having_keys, small_input_bytes
+from siltbed.functions.expressions import literal, quote, quote_all
+from siltbed.operators.key_filter import USEFUL_KEYS, KeyFilter
+from siltbed.operators.skew import having_keys, is_small, small_input_bytes
 from siltbed.operators.versions import (
     FROM_CURRENT,
     FROM_FEED,
@@ -37,6 +38,9 @@ from siltbed.tables.definition import APPEND_ONLY
 # Stored rows of other keys bypass the shuffle once the stored part is this many times the size of the load.
 BYPASS_RATIO = 4
 
+# Both tables count their loads under this name. History is ahead only after a stop between the two writes.
+_LOADS = "type4 loads"
+
 
 @dataclass(frozen=True)
 class Incoming:
@@ -49,25 +53,28 @@ class Incoming:
 
 @dataclass(frozen=True)
 class _Stored:
-    """The buckets of one table that a load reads.
+    """The part of one table that a load reads.
 
-    If a small load's `keys` are given, only their rows are versioned anew and the others are copied.
-    Otherwise all rows are versioned, which gives untouched keys the values they already have.
+    With a filter for a small load's `keys`, only the rows that pass are versioned anew and the others are
+    copied. Versioning a key that the load does not touch is harmless: it gets the values it already has.
     """
 
     snapshot: Snapshot
     rows: DataFrame
-    keys: DataFrame | None = None
+    keys: KeyFilter | None = None
+
+    @staticmethod
+    def of(snapshot: Snapshot) -> _Stored:
+        return _Stored(snapshot, snapshot.read())
 
     @property
     def affected(self) -> DataFrame:
-        return self.rows if self.keys is None else self.rows.join(self.keys, self.keys.columns, "left_semi")
+        return self.keys.passing(self.rows) if self.keys else self.rows
 
-    def add_untouched(self, changed: DataFrame, *marks: str) -> DataFrame:
-        if self.keys is None:
+    def add_untouched(self, changed: DataFrame, *extra: str) -> DataFrame:
+        if not self.keys:
             return changed
-        untouched = self.rows.join(self.keys, self.keys.columns, "left_anti").selectExpr("*", *marks)
-        return changed.unionByName(untouched, allowMissingColumns=True)
+        return changed.unionByName(self.keys.stopped(self.rows).selectExpr("*", *extra), allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -88,7 +95,7 @@ class Type4Tables:
         if stored.bucket_by not in ((), log.keys):
             raise ValueError(f"{name} is bucketed by {list(stored.bucket_by)}, not by its keys {list(log.keys)}")
         guard = {APPEND_ONLY: "true"} if insert_only else {}
-        location = stored.location and f"{stored.location}_history"
+        location = stored.location and history_name(stored.location.rstrip("/"))
         history = replace(stored, location=location, properties={**stored.properties, **guard})
         return Type4Tables(current, lake.create(history_name(name), history), log)
 
@@ -110,27 +117,34 @@ class Type4Tables:
         A resent change is ignored, unless `corrections_win`: then the log's own preference decides between
         the stored and the incoming copy.
         """
-        current, history = self._stored(incoming)
+        current, history = self._stored(incoming, input_bytes(incoming.rows) or 0)
         prefer = (*self.log.prefer, f"{ORIGIN} DESC") if corrections_win else (ORIGIN, *self.log.prefer)
         changes = self._versioned(_candidates(current.affected, history.affected, incoming.rows), incoming, prefer)
         changes, counts = _counting_new(changes)
         rows = history.add_untouched(current.add_untouched(changes))
         writes = self._stage_both(rows, rows.columns, current.snapshot, history.snapshot)
-        return _completing(writes, mark, counts, incoming)
+        return self._completing(writes, mark, counts.get if incoming.row_count else {})
 
     def stage_appended(self, incoming: Incoming, mark: Mark) -> list[StagedWrite]:
-        """Stage a load of the append form. Of history, only the key, time and flag columns are read."""
-        (current, history), log = self._stored(incoming), self.log
-        known = history.affected
+        """Stage a load of the append form. Of history, only the key, time and flag of recent changes are read."""
+        log = self.log
+        if _load_count(self.history) > _load_count(self.current):
+            # A stopped load may have left rows of any key and age in both tables, so this one repairs them all.
+            current, history = (_Stored.of(table.snapshot()) for table in (self.current, self.history))
+            known = history.rows
+        else:
+            current, history = self._stored(incoming, input_bytes(incoming.rows) or 0)
+            known = self._not_older_than(incoming, history)
         if history.snapshot.folders:
             known = known.select(*quote_all([*log.keys, log.time, log.flag]))
+
         prefer = (f"{ORIGIN} = '{FROM_HISTORY}' DESC", ORIGIN, *log.prefer)
         changes = self._versioned(_candidates(current.affected, known, incoming.rows), incoming, prefer)
         changes, counts = _counting_new(changes.where(f"{ORIGIN} <> '{FROM_HISTORY}'"))
         rows = current.add_untouched(changes, "true AS active")
         columns = [name for name in rows.columns if name not in VALIDITY_COLUMNS]
         writes = self._stage_both(rows, columns, current.snapshot, Replace.NOTHING)
-        return _completing(writes, mark, counts, incoming)
+        return self._completing(writes, mark, counts.get if incoming.row_count else {})
 
     def withdraw(self, feed: DataFrame, bad_load: str) -> None:
         """Back the rows for which `bad_load` holds out of the versioned form, as if they had never arrived.
@@ -144,26 +158,30 @@ class Type4Tables:
         moments = withdrawn.select(*quote_all([*self.log.keys, self.log.time])).distinct()
         with Workspace(feed.sparkSession) as work:
             resent = work.keep(having_keys(feed.where(still_counts), moments))
-            current, history = self._stored(bad, load_bytes=0)
+            current, history = self._stored(bad, input_bytes(resent))
             candidates = _candidates(current.affected, history.affected, resent).where(still_counts)
             changes = self._versioned(candidates, bad, (ORIGIN, *self.log.prefer)).drop(ORIGIN)
             rows = history.add_untouched(current.add_untouched(changes))
             for write in reversed(self._stage_both(rows, rows.columns, current.snapshot, history.snapshot)):
                 write.publish()
 
-    def _stored(self, incoming: Incoming, load_bytes: int | None = None) -> list[_Stored]:
+    def _stored(self, incoming: Incoming, load_bytes: int) -> list[_Stored]:
         """The current and the history rows of the buckets that `incoming` touches."""
-        snapshots = [table.snapshot().in_buckets(incoming.buckets) for table in (self.current, self.history)]
-        parts = [_Stored(snapshot, snapshot.read()) for snapshot in snapshots]
-        if load_bytes is None:
-            load_bytes = input_bytes(incoming.rows) or 0
+        parts = [_Stored.of(table.snapshot().in_buckets(incoming.buckets)) for table in (self.current, self.history)]
         worthwhile = max(BYPASS_RATIO * load_bytes, small_input_bytes(incoming.rows.sparkSession))
         stored_bytes = input_bytes(*(part.rows for part in parts if part.snapshot.folders))
-        if incoming.row_count > MAX_BROADCAST_KEYS or stored_bytes <= worthwhile:
+        if incoming.row_count > USEFUL_KEYS or stored_bytes <= worthwhile:
             return parts
-        keys = F.broadcast(incoming.rows.select(*quote_all(self.log.keys)).distinct())
+        keys = KeyFilter.of(incoming.rows, self.log.keys)
         return [replace(part, keys=keys) for part in parts]
 
+    def _not_older_than(self, incoming: Incoming, history: _Stored) -> DataFrame:
+        """The history that can repeat or supersede an incoming change. Parquet statistics skip older files."""
+        if is_small(history.rows) or not (history.snapshot.folders and incoming.row_count):
+            return history.affected
+        first_day = incoming.rows.selectExpr(f"CAST(min({self.log.day}) AS STRING)").first()[0]
+        return history.affected.where(f"{quote(self.log.time)} >= DATE {literal(first_day)}")
+
     def _versioned(self, candidates: DataFrame, incoming: Incoming, prefer: tuple[str, ...]) -> DataFrame:
         """One row per change, versioned anew, in tasks that each hold a single bucket or a piece of hot keys."""
         tasks = self.current.snapshot().definition.bucket_tasks([candidates], len(incoming.buckets))
@@ -175,6 +193,11 @@ class Type4Tables:
         destinations = {"history": (self.history, history), "current": (self.current, current)}
         return Table.stage_split(rows, columns, "if(active, 'current', 'history')", destinations)
 
+    def _completing(self, writes: list[StagedWrite], mark: Mark, metrics: dict[str, int]) -> list[StagedWrite]:
+        """Only the last write carries the load's mark: until it is published, the load has to be done again."""
+        history, current = (replace(write, counters={_LOADS: _load_count(self.current) + 1}) for write in writes)
+        return [history, replace(current, mark=mark, metrics=metrics)]
+
 
 def history_name(name: str) -> str:
     return f"{name}_history"
@@ -186,6 +209,10 @@ def combined_view(tables: dict[str, DataFrame]) -> DataFrame:
     return current.unionByName(history, allowMissingColumns=True)
 
 
+def _load_count(table: Table) -> int:
+    return table.snapshot().marks.get(_LOADS, 0)
+
+
 def _candidates(current: DataFrame, history: DataFrame, incoming: DataFrame) -> DataFrame:
     """Stored and incoming changes together, each with its origin."""
     tagged = incoming.selectExpr("*", f"'{FROM_FEED}' AS {ORIGIN}")
@@ -203,9 +230,3 @@ def _counting_new(changes: DataFrame) -> tuple[DataFrame, Observation]:
         F.expr(f"count_if({ORIGIN} = '{FROM_FEED}' AND NOT active) AS new_in_history"),
     )
     return observed.drop(ORIGIN), counts
-
-
-def _completing(writes: list[StagedWrite], mark: Mark, counts: Observation, incoming: Incoming) -> list[StagedWrite]:
-    """Only the last write carries the load's mark: until it is published, the load has to be done again."""
-    history, current = writes
-    return [history, replace(current, mark=mark, metrics=counts.get if incoming.row_count else {})]

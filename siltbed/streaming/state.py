@@ -12,9 +12,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltbed.functions.expressions import column_list, quote_all
+from siltbed.functions.expressions import quote_all
 from siltbed.operators import merge
-from siltbed.operators.skew import MAX_BROADCAST_KEYS
+from siltbed.operators.key_filter import USEFUL_KEYS, KeyFilter
+from siltbed.operators.skew import is_small
 from siltbed.operators.versions import ChangeLog, newest_changes
 from siltbed.plans.runs import Run
 from siltbed.storage import Folder
@@ -53,15 +54,12 @@ def first_deliveries(changes: DataFrame, period: str, lake: Lake, name: str, che
     periodic = changes.selectExpr("*", f"coalesce({period}, 0) AS {PERIOD}")
     properties = {APPEND_ONLY: "true", AUTO_COMPACT: "true", OPTIMIZE_WRITE: "false"}
     table = _state_table(lake, name, periodic, TableDefinition(partitioned_by=(PERIOD,), properties=properties))
-    fingerprint = f"xxhash64({column_list(changes.columns)})"
 
     def store(batch: DataFrame, run: Run) -> None:
         row_count, periods = batch.selectExpr("count(*)", f"collect_set({PERIOD})").first()
         seen = table.snapshot().where_partition(PERIOD, periods).read()
-        if row_count <= MAX_BROADCAST_KEYS:
-            # Fingerprints only keep unrelated rows out of the shuffle; the values themselves decide.
-            arrived = F.broadcast(batch.selectExpr(f"{fingerprint} AS _fingerprint"))
-            seen = seen.join(arrived, F.expr(f"{fingerprint} = _fingerprint"), "left_semi")
+        if row_count <= USEFUL_KEYS and not is_small(seen):
+            seen = KeyFilter.of(batch, changes.columns).passing(seen)
         unseen = (
             batch.selectExpr("*", "false AS _seen")
             .unionByName(seen.selectExpr("*", "true AS _seen"))

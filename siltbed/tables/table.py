@@ -44,7 +44,10 @@ class Replace(Enum):
 
 @dataclass(frozen=True)
 class StagedWrite:
-    """Rows that are written but invisible until `publish`. `metrics` counts rows by what happened to them."""
+    """Rows that are written but invisible until `publish`.
+
+    `metrics` counts rows by what happened to them. `counters` are stored among the table's marks.
+    """
 
     table: Table
     schema: StructType | None = None
@@ -52,6 +55,7 @@ class StagedWrite:
     replacing: Replace | Snapshot = Replace.NOTHING
     mark: Mark | None = None
     metrics: Mapping[str, int] = field(default_factory=dict)
+    counters: Mapping[str, int] = field(default_factory=dict)
 
     def publish(self) -> StagedWrite:
         self.table.publish(self)
@@ -69,11 +73,12 @@ class StagedWrite:
         if self.replacing is Replace.NOTHING and not self.folders and definition == before.definition:
             return before
         replaced = self._replaced_folders(before)
+        taken = {self.mark.writer: self.mark.sequence} if self.mark else {}
         return replace(
             before,
             definition=definition,
             folders=(*(folder for folder in before.folders if folder not in replaced), *self.folders),
-            marks={**before.marks, self.mark.writer: self.mark.sequence} if self.mark else before.marks,
+            marks={**before.marks, **self.counters, **taken},
         )
 
     def _replaced_folders(self, before: Snapshot) -> set[str]:

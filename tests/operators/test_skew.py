@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from siltbed.operators import skew
+from siltbed.operators import key_filter, skew
+from siltbed.operators.key_filter import KeyFilter
 from siltbed.operators.skew import HotKeys
 from siltbed.operators.versions import dated_versions
 from siltbed.runtime import session_setting
@@ -86,6 +87,15 @@ def test_group_values_cover_all_pieces_of_a_hot_or_null_key(spark, splitting):
     assert bag(counted) == Counter({(key, size): size for key, size in sizes.items()})
 
 
+def test_a_key_filter_misses_no_key_and_stays_within_its_size(spark, monkeypatch):
+    monkeypatch.setattr(key_filter, "WORDS", 64)
+    rows, keys = spark.range(5000).selectExpr("nullif(id, 0) AS id"), "id IS NULL OR id % 10 = 0"
+    held = KeyFilter.of(rows.where(keys), ["id"])
+    passing, stopped = bag(held.passing(rows)), bag(held.stopped(rows))
+    assert passing + stopped == bag(rows) and passing > bag(rows.where(keys))
+    assert passing.total() < 1500 and held.words.count() <= 64
+
+
 @pytest.mark.parametrize(("limit", "broadcast"), [(2, True), (1, False)])
 def test_keys_are_broadcast_only_up_to_their_limit(spark, fixed_tasks, splitting, monkeypatch, limit, broadcast):
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", limit)

@@ -58,12 +58,12 @@ def test_latest_changes_remember_deletes(lake):
     assert bag(lake.table(NAME).read()) == bag(row[:5] for row in versions_by_hand(ROWS) if row[7] == 1)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1000])
-def test_each_distinct_row_is_passed_on_once(lake, monkeypatch, broadcast_limit):
+@pytest.mark.parametrize("filter_limit", [0, 1000])
+def test_each_distinct_row_is_passed_on_once(lake, splitting, monkeypatch, filter_limit):
     def job(changes, checkpoint):
         return state.first_deliveries(changes.select("id", "value"), "length(value)", lake, NAME, checkpoint)
 
-    monkeypatch.setattr(state, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(state, "USEFUL_KEYS", filter_limit)
     play(lake, job)
     assert bag(lake.table(NAME).read().select("id", "value")) == bag({(row[0], row[4]) for row in ROWS})
 

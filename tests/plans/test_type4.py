@@ -20,6 +20,12 @@ LOADS = [random_changes(1)[start : start + 100] for start in (0, 100, 200)]
 both_forms = pytest.mark.parametrize("target", [VERSIONED, APPENDED], ids=lambda target: target.mode)
 
 
+@pytest.fixture
+def bypassing(splitting, monkeypatch):
+    """Treat every load as small beside large tables."""
+    monkeypatch.setattr(type4, "BYPASS_RATIO", 0)
+
+
 def load_all(lake, target, loads):
     for changes in loads:
         target.load(lake, frame(CHANGES, changes))
@@ -62,8 +68,7 @@ def test_a_late_update_does_not_revive_a_deleted_key(lake, target):
 
 
 @both_forms
-def test_a_small_load_rewrites_one_bucket_and_keeps_its_other_keys(lake, splitting, monkeypatch, target):
-    monkeypatch.setattr(type4, "BYPASS_RATIO", 0)
+def test_a_small_load_rewrites_one_bucket_and_keeps_its_other_keys(lake, bypassing, target):
     tables, small = load_all(lake, target, [LOADS[0]]), [(0, datetime(2023, 1, 1), "U", 999, "new")]
     before = [set(table.snapshot().folders) for table in (tables.current, tables.history)]
     counts = target.load(lake, frame(CHANGES, small)).counts()
@@ -84,7 +89,7 @@ def test_a_stopped_load_is_found_by_the_check_and_repaired_by_its_rerun(lake, ta
 
 
 @both_forms
-def test_another_load_may_come_before_the_rerun(lake, target):
+def test_another_load_may_come_before_the_rerun(lake, bypassing, target):
     distinct = [row[:5] for row in versions_by_hand(random_changes(2))]
     first, second, third = distinct[2::3], distinct[0::3], distinct[1::3]
     load_all(lake, target, [first])
@@ -102,15 +107,31 @@ def test_the_append_form_never_touches_stored_history(lake):
         tables.history.delete("true")
 
 
+def test_an_old_row_that_a_stopped_load_appended_is_not_appended_again(lake, bypassing):
+    keys_and_years = [(1, 2001), (1, 2022), (2, 2023)]
+    old, stopped, other = ([(key, datetime(year, 1, 1), "U", 0, "x")] for key, year in keys_and_years)
+    load_all(lake, APPENDED, [old])
+    stop_between_writes(lake, APPENDED, stopped, Run())
+    assert_holds(load_all(lake, APPENDED, [other, stopped]), [old, stopped, other])
+
+
+def test_changes_that_cannot_be_placed_are_quarantined_without_any_declared_constraint(lake):
+    at = datetime(2022, 1, 1)
+    tables = load_all(lake, VERSIONED, [[(None, at, "U", 1, ""), (1, None, "U", 2, ""), (1, at, "u", 3, "")]])
+    assert tables.combined().isEmpty()
+    broken = lake.table(f"{NAME}_quarantine").read().select("arrival", "broken_rules")
+    assert dict(broken.collect()) == {1: "id_not_null", 2: "at_not_null", 3: "flag_known"}
+
+
 def test_corrections_win_whichever_load_brings_them(lake):
     target = replace(VERSIONED, change_log=replace(LOG, prefer=("arrival DESC",)), corrections_win=True)
     tables = load_all(lake, target, [LOADS[1], LOADS[2], LOADS[0]])
     assert_holds(tables, [changes[::-1] for changes in LOADS[::-1]])
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1000])
-def test_a_withdrawn_load_gives_way_to_its_resends(lake, splitting, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(type4, "MAX_BROADCAST_KEYS", broadcast_limit)
+@pytest.mark.parametrize("filter_limit", [0, 1000])
+def test_a_withdrawn_load_gives_way_to_its_resends(lake, bypassing, monkeypatch, filter_limit):
+    monkeypatch.setattr(type4, "USEFUL_KEYS", filter_limit)
     everything = [change for changes in LOADS for change in changes]
     tables = load_all(lake, VERSIONED, [everything])
     tables.withdraw(frame(CHANGES, everything), "arrival < 100")
