@@ -33,7 +33,7 @@ CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]"
 
 _WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 
 # from_csv takes U+FFFF for the end of a line and would read the rest as the next row's line. While it parses,

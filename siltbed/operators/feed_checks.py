@@ -20,7 +20,8 @@ from siltbed.operators.versions import DELETE, INSERT, IS_DELETE, UPDATE, Change
 def action_counts(changes: DataFrame, log: ChangeLog, load: str, loads: DataFrame) -> DataFrame:
     """Per load, how many keys it inserts, updates, deletes or leaves unchanged, and `live_ids` after it.
 
-    `loads` has the column `load` with every load to report, also those without changes.
+    `loads` has the column `load` with every load to report, also those without changes. Changes are first
+    reduced to one row per key and load, so no window holds more rows than there are loads.
     """
     time, load = quote(log.time), quote(load)
     per_key = changes.groupBy(*quote_all(log.keys), load).agg(

@@ -16,7 +16,10 @@ _FREQUENT_ITEMS_ERROR = 3.5
 
 
 def distinct_keys_per_load(rows: DataFrame, key: str, load: str) -> DataFrame:
-    """Per load: its exact `row_count`, and estimates of the distinct keys `ids_in_load` and `ids_to_date`."""
+    """Per load: its exact `row_count`, and estimates of the distinct keys `ids_in_load` and `ids_to_date`.
+
+    The running union is over one sketch per load.
+    """
     load = quote(load)
     sketches = rows.groupBy(load).agg(
         F.expr("count(*) AS row_count"), F.expr(f"hll_sketch_agg({quote(key)}, {HLL_PRECISION}) AS sketch")

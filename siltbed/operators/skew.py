@@ -146,6 +146,12 @@ def co_located(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows if HotKeys.find(rows, keys) else rows.repartition(*quote_all(keys))
 
 
+def spread_if_small(rows: DataFrame, column: str) -> DataFrame:
+    """Before a write partitioned by `column`: one task would read a small input and write its files in turn."""
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks, quote(column)) if is_small(rows) else rows
+
+
 def one_day_per_task(rows: DataFrame, day: str, task_rows: int = 2_000_000) -> DataFrame:
     """`rows` in tasks that each hold one value of the non-null date column `day`; large days get several."""
     counts = sorted(rows.groupBy(quote(day)).count().collect())

@@ -88,7 +88,7 @@ def learned_row_limits(rows: DataFrame, day: str, first_predicted: date) -> Data
 
     The expected size is the median of the same weekday, or of all days if that weekday is unseen. The band
     around it is multiplicative and follows the median deviation of past loads, so that a first bulk load or
-    an outage in the training days moves neither.
+    an outage in the training days moves neither. The windows run over one row per day.
     """
     day = quote(day)
     past = f"if({day} < {literal(first_predicted)}, actual_rows, NULL)"

@@ -19,10 +19,18 @@ def quarantine_of(lake: Lake, name: str) -> Table:
 
 
 def stage_quarantine(lake: Lake, name: str, rejected: DataFrame, run: Run, row_count: int | None = None) -> StagedWrite:
-    """Stage the rows that the table `name` rejected, stamped with the run that brought them."""
+    """Stage the rows that the table `name` rejected, stamped with the run that brought them.
+
+    A column that the quarantine already has with another type is stored as `<column>_<type>`.
+    """
+    quarantine = quarantine_of(lake, name)
+    known = {column.name.lower(): column.dataType for column in quarantine.snapshot().definition.schema or ()}
+    for column in rejected.schema.toNullable():
+        if known.get(column.name.lower(), column.dataType) != column.dataType:
+            rejected = rejected.withColumnRenamed(column.name, f"{column.name}_{column.dataType.typeName()}")
     stamps = zip(RUN_COLUMNS, (run.run_id, str(run.timeslice)))
     stamped = rejected.selectExpr("*", *(f"{literal(value)} AS {column}" for column, value in stamps))
-    return quarantine_of(lake, name).stage(stamped, merge_schema=True, mark=run.mark, row_count=row_count)
+    return quarantine.stage(stamped, merge_schema=True, mark=run.mark, row_count=row_count)
 
 
 def quarantined_keys(lake: Lake, name: str, keys: StructType) -> DataFrame:

@@ -41,10 +41,11 @@ def release(lake: Lake, target: Target) -> None:
     """Load the quarantined rows that pass the target's constraints as they are now, after `Table.alter`."""
     if target.mode not in _ORDERLESS_MODES:
         raise ValueError(f"rows cannot be released out of turn in the save mode {target.mode}")
-    move = _Move.begin(quarantine_of(lake, target.name), lake.table(target.name), f"release:{target.name}")
+    table = lake.table(target.name)
+    move = _Move.begin(quarantine_of(lake, target.name), table, f"release:{target.name}")
     if not move.examined.folders:
         return
-    rows, rules = move.examined.read().drop(BROKEN_RULES), target.rules(lake)
+    rows, rules = move.examined.read().drop(BROKEN_RULES), target.rules(table.snapshot().definition)
     run = Run(ALL_DATES, run_id=move.mark.writer, sequence=move.mark.sequence)
     target.load(lake, accepted(rows, rules).drop(*RUN_COLUMNS), run)
     move.finish(rejected(rows, rules))

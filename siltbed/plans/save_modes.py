@@ -54,22 +54,24 @@ class Batch:
 class SaveMode:
     """`needs` names a setting that the target must have. Modes that need none never read the table.
 
-    A mode that `takes_snapshots` treats the keys that a load lacks as deleted.
+    A mode that `takes_snapshots` treats the keys that a load lacks as deleted. One that `replaces_columns` is
+    not bound by the stored ones.
     """
 
     stage: Callable[[Batch], list[StagedWrite]]
     needs: str | None = None
     takes_snapshots: bool = False
+    replaces_columns: bool = False
 
 
 def _write(replacing: Replace, batch: Batch) -> list[StagedWrite]:
     """An empty batch replaces nothing, so that a day without files cannot wipe a table."""
+    if not batch.row_count:
+        if replacing is Replace.ROWS_AND_SCHEMA:
+            return []
+        replacing = Replace.NOTHING
     write = batch.table.stage(
-        batch.rows,
-        replacing if batch.row_count else Replace.NOTHING,
-        merge_schema=batch.target.merge_schema or replacing is Replace.ROWS_AND_SCHEMA,
-        mark=batch.run.mark,
-        row_count=batch.row_count,
+        batch.rows, replacing, merge_schema=batch.target.merge_schema, mark=batch.run.mark, row_count=batch.row_count
     )
     return [write]
 
@@ -143,7 +145,7 @@ def _type4_load(batch: Batch, insert_only: bool) -> tuple[Type4Tables, Incoming]
 SAVE_MODES = {
     "append": SaveMode(partial(_write, Replace.NOTHING)),
     "overwrite": SaveMode(partial(_write, Replace.ALL_ROWS)),
-    "overwrite_schema": SaveMode(partial(_write, Replace.ROWS_AND_SCHEMA)),
+    "overwrite_schema": SaveMode(partial(_write, Replace.ROWS_AND_SCHEMA), replaces_columns=True),
     "partition_load": SaveMode(partial(_write, Replace.WRITTEN_PARTITIONS)),
     "merge": SaveMode(_upsert, needs="keys"),
     "merge_compare": SaveMode(_compare, needs="keys", takes_snapshots=True),

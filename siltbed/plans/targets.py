@@ -72,7 +72,9 @@ class Target:
 
     Rows that break a constraint go to `<name>_quarantine`, or refuse the whole load if `on_violation` is
     fail. `keep_first` holds sort expressions that pick one row per non-null key before constraints are
-    checked, as a snapshot with repeated keys needs.
+    checked, as a snapshot with repeated keys needs. `merge_schema` lets the table gain columns. In merges,
+    `on_insert` and `on_update` set further columns from SQL over `source` and `target`. With
+    `corrections_win`, type4_merge lets the change log's preference, not the stored copy, decide about a resend.
     """
 
     name: str
@@ -97,11 +99,11 @@ class Target:
         if self.on_violation not in (QUARANTINE, FAIL):
             raise ValueError(f"on_violation is {QUARANTINE} or {FAIL}, not {self.on_violation!r}")
 
-    def rules(self, lake: Lake) -> list[Rule]:
+    def rules(self, stored: TableDefinition) -> list[Rule]:
         """The constraints of the stored table, and those of the change log that it does not declare itself."""
-        declared = lake.table(self.name).snapshot().definition.rules
+        declared = {rule.name for rule in stored.rules}
         implied = self.change_log.rules if self.change_log else []
-        return declared + [rule for rule in implied if rule.name not in {own.name for own in declared}]
+        return stored.rules + [rule for rule in implied if rule.name not in declared]
 
     def alter(self, lake: Lake) -> None:
         """Give the stored table, and its history if it has one, the checks and properties of `definition`."""
@@ -122,8 +124,11 @@ class Target:
         The quarantine is written right away, and so are the rows of a mode that never reads the table.
         """
         target = replace(self, mode=run.save_mode or self.mode)
-        table = lake.create(self.name, self.definition)
-        definition, rules, delivered = table.snapshot().definition, self.rules(lake), rows
+        mode, table = SAVE_MODES[target.mode], lake.create(self.name, self.definition)
+        definition = table.snapshot().definition
+        if mode.replaces_columns:
+            definition = replace(definition, schema=None)
+        rules, delivered = self.rules(definition), rows
         if self.keep_first:
             rows = work.keep(first_per_key(rows.where(none_null(self.keys)), quote_all(self.keys), self.keep_first))
 
@@ -136,14 +141,12 @@ class Target:
             raise ConstraintViolation(f"{quarantined} rows for {self.name} break constraints, such as {example}")
         quarantine = work.start(partial(stage_quarantine, lake, self.name, rejected, run, quarantined))
 
-        written = sum(tally.written for tally in tallies.values())
-        buckets = {bucket for tally in tallies.values() for bucket in tally.buckets}
-        batch = Batch(target, lake, table, run, complete, rows.columns, rules, written, buckets)
-        mode = SAVE_MODES[target.mode]
         if mode.takes_snapshots and not tallies and delivered.isEmpty():
             # A day without any row is a missing snapshot, which must not empty the table.
             return CheckedLoad(target, tallies, quarantine, save=lambda: [])
-        save = partial(mode.stage, batch)
+        written = sum(tally.written for tally in tallies.values())
+        buckets = {bucket for tally in tallies.values() for bucket in tally.buckets}
+        save = partial(mode.stage, Batch(target, lake, table, run, complete, rows.columns, rules, written, buckets))
         return CheckedLoad(target, tallies, quarantine, save if mode.needs else work.start(save).result)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from siltbed.functions.expressions import evaluated_once, literal
 from siltbed.functions.literals import control_rows, no_rows
 from siltbed.functions.parsing import LINE, line_content
-from siltbed.operators.skew import is_small
+from siltbed.operators.skew import spread_if_small
 from siltbed.runtime import concurrently, unmarked_writer
 from siltbed.sources.timeslice import ALL_DATES, PathPattern, Timeslice
 from siltbed.storage import Folder, escape_glob
@@ -97,12 +97,9 @@ class LineTable:
         climbs with `..` or is otherwise no usable file name are left in the table.
         """
         staging = root.new_child("_unpacked_")
-        lines = self.rows.where(f"octet_length(file_path) BETWEEN 1 AND {_MAX_PATH_BYTES}")
-        if is_small(lines):
-            # One task would read it all, and then spend most of its time opening one file after another.
-            lines = lines.repartition(root.spark.sparkContext.defaultParallelism, "file_path")
-        lines = lines.sortWithinPartitions("file_path", *self.order).select("file_path", LINE)
-        unmarked_writer(lines).partitionBy("file_path").text(staging.path)
+        named = self.rows.where(f"octet_length(file_path) BETWEEN 1 AND {_MAX_PATH_BYTES}")
+        lines = spread_if_small(named, "file_path").sortWithinPartitions("file_path", *self.order)
+        unmarked_writer(lines.select("file_path", LINE)).partitionBy("file_path").text(staging.path)
         files = {unquote(name.removeprefix("file_path=")): staging / name for name in staging.glob("file_path=*")}
         for path in list(filter(_UNSAFE_PATH.search, files)):
             logger.warning("the lines of %r are not laid out: that is no safe file name", path)

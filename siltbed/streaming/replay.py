@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from siltbed.functions.expressions import quote
 from siltbed.functions.literals import no_rows
+from siltbed.operators.skew import spread_if_small
 from siltbed.plans.runs import Run
 from siltbed.sources.landing import LineTable, deliver
 from siltbed.sources.timeslice import ALL_DATES
@@ -41,8 +42,10 @@ class Replay:
             cuts = rows.selectExpr(f"approx_percentile({quote(arrival)}, array({shares}), 100)").first()[0]
             wave = "0" + "".join(f" + CAST({quote(arrival)} > {cut} AS INT)" for cut in cuts or ())
         staging = root.new_child("_unpacked_")
-        rows.selectExpr("*", f"format_string('%04d', {wave}) AS wave").write.partitionBy("wave").parquet(staging.path)
-        return Replay(root, [{name.replace("=", "-"): staging / name} for name in staging.glob("wave=*")])
+        numbered = spread_if_small(rows.selectExpr("*", f"{wave} AS wave"), "wave")
+        numbered.write.partitionBy("wave").parquet(staging.path)
+        written = [number for number in range(waves) if staging.exists(f"wave={number}")]
+        return Replay(root, [{f"wave-{number}": staging / f"wave={number}"} for number in written])
 
     def row_stream(self, like: DataFrame) -> DataFrame:
         """The stream in which the rows of `of_rows` arrive."""

@@ -294,7 +294,9 @@ class Table:
             return
         published = self._manifests.add(after)
         if published.definition.is_on(AUTO_COMPACT) and published.version % AUTO_COMPACT_VERSIONS == 0:
-            self.compact()
+            # The write is done, so a compaction that another writer overtakes must not fail it.
+            with suppress(ConcurrentWrite):
+                self.compact()
 
     @staticmethod
     def stage_split(

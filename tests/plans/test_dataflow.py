@@ -43,6 +43,25 @@ def test_save_modes_apply_in_order_and_an_empty_load_replaces_nothing(shop):
     assert shop.stored() == bag([(2, 1), (3, 1), (3, 1)])
 
 
+def test_an_empty_overwrite_prepared_before_the_first_load_still_replaces_nothing(shop):
+    shop.deliver(1, "1,1")
+    empty = shop.dataflow().prepare(day(9, "overwrite"))
+    shop.dataflow().run(day(1))
+    empty.publish()
+    assert shop.stored() == bag([(1, 1)])
+
+
+def test_replacing_the_schema_may_drop_a_required_column_and_change_a_type(shop):
+    def reshaped(load):
+        return unchanged(load).selectExpr("size / 2 AS size", "_timeslice")
+
+    shop.deliver(1, "1,1", "2,300")
+    shop.dataflow().run(day(1))
+    shop.dataflow(transform=reshaped).run_all([day(9, "overwrite_schema"), day(1, "overwrite_schema")])
+    assert shop.stored(columns="* EXCEPT (_timeslice)") == bag([(0.5,)])
+    assert shop.stored("raw.orders_quarantine", "size, size_double") == bag([(300, None), (None, 150.0)])
+
+
 def test_an_error_threshold_refuses_only_its_own_day(shop):
     shop.deliver(1, "1,1", "oops", "oops")
     shop.deliver(2, "2,1", "oops")

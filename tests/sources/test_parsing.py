@@ -118,6 +118,10 @@ def test_long_text_is_kept_whole(spark):
     assert list(parsed(parse_json, "s STRING", [f'{{"s": "{text}"}}']).values()) == [(text,)]
 
 
+def test_a_very_long_run_of_digits_is_judged_without_backtracking(spark):
+    assert list(parsed(parse_csv, "x DOUBLE", ["1" * 1_000_000 + "x"]).values()) == [MALFORMED]
+
+
 def test_any_text_survives_as_a_literal(spark):
     texts = ["it's", "a\\'; DROP", "${spark.app.name}", "line\nbreak", "100%_\\%", "\\u0041", ""]
     assert list(spark.range(1).selectExpr(*map(literal, texts)).first()) == texts
