@@ -10,7 +10,7 @@ from siltbed.functions.literals import no_rows
 from siltbed.plans.runs import SIDE_TABLE, Run
 from siltbed.tables import Lake, StagedWrite, Table
 
-RUN_COLUMNS = ("_run_id", "_run_timeslice")
+RUN_ID, RUN_TIMESLICE = "_quarantine_run_id", "_quarantine_timeslice"
 
 
 def quarantine_of(lake: Lake, name: str) -> Table:
@@ -28,8 +28,9 @@ def stage_quarantine(lake: Lake, name: str, rejected: DataFrame, run: Run, row_c
     for column in rejected.schema.toNullable():
         if known.get(column.name.lower(), column.dataType) != column.dataType:
             rejected = rejected.withColumnRenamed(column.name, f"{column.name}_{column.dataType.typeName()}")
-    stamps = zip(RUN_COLUMNS, (run.run_id, str(run.timeslice)))
-    stamped = rejected.selectExpr("*", *(f"{literal(value)} AS {column}" for column, value in stamps))
+    stamped = rejected.selectExpr(
+        "*", f"{literal(run.run_id)} AS {RUN_ID}", f"{literal(str(run.timeslice))} AS {RUN_TIMESLICE}"
+    )
     return quarantine.stage(stamped, merge_schema=True, mark=run.mark, row_count=row_count)
 
 
@@ -38,4 +39,4 @@ def quarantined_keys(lake: Lake, name: str, keys: StructType) -> DataFrame:
     stored = quarantine_of(lake, name).snapshot()
     if not stored.folders:
         return no_rows(lake.spark, StructType(list(keys)).add("day", "date"))
-    return stored.read().selectExpr(*quote_all(keys.names), "try_cast(_run_timeslice AS DATE) AS day")
+    return stored.read().selectExpr(*quote_all(keys.names), f"try_cast({RUN_TIMESLICE} AS DATE) AS day")

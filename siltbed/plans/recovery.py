@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from siltbed.functions.expressions import literal, quote_all
 from siltbed.functions.parsing import CORRUPT, LINE
 from siltbed.operators.constraints import BROKEN_RULES, accepted, rejected
-from siltbed.plans.quarantine import RUN_COLUMNS, quarantine_of
+from siltbed.plans.quarantine import RUN_ID, RUN_TIMESLICE, quarantine_of
 from siltbed.plans.runs import Run
 from siltbed.plans.targets import Target
 from siltbed.runtime import Workspace
@@ -47,7 +47,7 @@ def release(lake: Lake, target: Target) -> None:
         return
     rows, rules = move.examined.read().drop(BROKEN_RULES), target.rules(table.snapshot().definition)
     run = Run(ALL_DATES, run_id=move.mark.writer, sequence=move.mark.sequence)
-    target.load(lake, accepted(rows, rules).drop(*RUN_COLUMNS), run)
+    target.load(lake, accepted(rows, rules).drop(RUN_ID, RUN_TIMESLICE), run)
     move.finish(rejected(rows, rules))
 
 

@@ -1,11 +1,13 @@
 """The command line. The malformed lines are made up for these tests."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from siltbed.cli import main
-from tests.support import bag
+from tests.support import bag, land
 
 
 @pytest.fixture
@@ -46,6 +48,21 @@ def test_streaming_then_relaxing_a_check_and_releasing_rows(shop, command):
     assert shop.stored() == bag([(1, 1), (2, 150)])
 
 
+def test_the_project_in_the_readme_runs(shop, command):
+    readme = (Path(__file__).parents[2] / "README.md").read_text(encoding="utf-8")
+    shown = dict(re.findall(r"```\w+\n# (\S+)\n(.*?)```", readme, re.DOTALL))
+    others = {
+        "schemas/landing/orders.yaml": "columns: [id INT, price DOUBLE, quantity INT, at TIMESTAMP]",
+        "tables/orders.sql": "CREATE TABLE raw.orders (id INT NOT NULL, price DOUBLE, CHECK (price > 0))",
+        "tables/orders.yaml": "bucket_by: [id]",
+        "landing/202207/orders_20220701.csv": "1,2.5,2,2022-07-01 10:00:00\n2,-1,1,\n",
+        "landing/202207/orders_20220702.csv": "1,3,3,2022-07-02 10:00:00\n3,1,1,\n",
+    }
+    land(shop.root, {**shown, **others})
+    assert command("run", "--timeslice", "2022-07-01", "2022-07-02")[0] == 0
+    assert shop.stored(columns="id, total, hour(at)") == bag([(1, 9.0, 10), (3, 1.0, None)])
+
+
 def test_a_refused_load_gives_a_failing_status(shop, command):
     shop.dataflow(on_error_threshold="fail")
     shop.deliver(1, "oops", "oops")
