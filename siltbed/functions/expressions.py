@@ -8,6 +8,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
+
 # End of validity of a row that nothing has superseded yet, at day and at timestamp grain.
 OPEN_DATE = "DATE '9999-12-31'"
 OPEN_TIME = "TIMESTAMP_NTZ '9999-12-31 23:59:59.999'"
@@ -42,6 +44,21 @@ def escaped(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\u007b")
 
 
+def type_sql(data_type: DataType) -> str:
+    """A type in SQL syntax. Unlike `simpleString`, this quotes the names of nested fields."""
+    if isinstance(data_type, StructType):
+        return f"struct<{', '.join(f'{quote(field.name)}: {type_sql(field.dataType)}' for field in data_type)}>"
+    if isinstance(data_type, ArrayType):
+        return f"array<{type_sql(data_type.elementType)}>"
+    if isinstance(data_type, MapType):
+        return f"map<{type_sql(data_type.keyType)}, {type_sql(data_type.valueType)}>"
+    return data_type.simpleString()
+
+
+def null_column(column: StructField) -> str:
+    return f"CAST(NULL AS {type_sql(column.dataType)}) AS {quote(column.name)}"
+
+
 def date_array(days: Iterable[date]) -> str:
     return f"CAST(array({', '.join(map(literal, days))}) AS ARRAY<DATE>)"
 

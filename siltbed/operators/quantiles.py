@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from siltbed.functions.expressions import any_of, quote, quote_all
+from siltbed.functions.expressions import any_of, quote, quote_all, type_sql
 from siltbed.functions.literals import constant_array
 
 # A sample of this size misplaces a quantile by one percent with a chance of about 4 in a billion
@@ -55,7 +55,7 @@ def with_range_number(rows: DataFrame, column: str, cuts: Sequence[Any], name: s
     """
     data_type = rows.schema.toNullable()[column].dataType
     # Giving the value the exact type of the cuts once keeps every level from converting it.
-    levels, found = [f"CAST({quote(column)} AS {data_type.simpleString()}) AS _sought"], "0"
+    levels, found = [f"CAST({quote(column)} AS {type_sql(data_type)}) AS _sought"], "0"
     for level in reversed(range(len(cuts).bit_length())):
         stride = 1 << level
         pivot = f"get({constant_array(cuts[stride - 1 :: 2 * stride], data_type)}, {found})"

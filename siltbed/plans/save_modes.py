@@ -9,11 +9,12 @@ from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
+from siltbed.errors import SchemaMismatch
 from siltbed.functions.expressions import none_null, quote_all
 from siltbed.operators import merge
 from siltbed.operators.constraints import Rule, accepted, breaks_any
 from siltbed.operators.scd2 import HELD
-from siltbed.operators.versions import newest_changes
+from siltbed.operators.versions import ORIGIN, VALIDITY_COLUMNS, newest_changes
 from siltbed.plans.dimension import stage_snapshot
 from siltbed.plans.quarantine import quarantined_keys
 from siltbed.plans.runs import Run
@@ -137,6 +138,8 @@ def _merge(
 
 def _type4_load(batch: Batch, insert_only: bool) -> tuple[Type4Tables, Incoming]:
     target = batch.target
+    if taken := {name.lower() for name in batch.columns} & {*VALIDITY_COLUMNS, ORIGIN}:
+        raise SchemaMismatch(f"history loads work out {sorted(taken)} themselves; rename those columns")
     batch.table.snapshot().definition.accepting(batch.rows.schema, target.merge_schema)
     tables = Type4Tables.open(batch.lake, target.name, target.change_log, insert_only=insert_only)
     return tables, Incoming(batch.rows, batch.row_count, batch.buckets)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from siltbed.errors import ConstraintViolation
-from siltbed.functions.expressions import none_null, quote, quote_all
+from siltbed.functions.expressions import none_null, null_column, quote_all
 from siltbed.operators import constraints
 from siltbed.operators.constraints import Rule
 from siltbed.operators.dedupe import first_per_key
@@ -154,8 +154,7 @@ def _with_absent_columns(rows: DataFrame, definition: TableDefinition) -> DataFr
     """Constraints also apply to the declared columns that `rows` lack, which will be stored as null."""
     given = {name.lower() for name in rows.columns}
     absent = [column for column in definition.schema or () if column.name.lower() not in given]
-    nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {quote(column.name)}" for column in absent]
-    return rows.selectExpr("*", *nulls) if nulls else rows
+    return rows.selectExpr("*", *map(null_column, absent)) if absent else rows
 
 
 def _tallies(rows: DataFrame, rules: list[Rule], definition: TableDefinition, by_day: bool) -> dict[date | None, Row]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from siltbed.functions.expressions import literal, quote, quote_all
+from siltbed.functions.expressions import literal, quote, quote_all, type_sql
 from siltbed.functions.parsing import CORRUPT, as_number, json_kind, json_objects
 from siltbed.sources.feeds import IS_RECORD, Feed
 from siltbed.sources.landing import Landing
@@ -52,7 +52,7 @@ class SchemaRepository:
     def save(self, name: str, schema: StructType) -> bool:
         """Store a schema unless the dataset has one. A stored schema is never replaced."""
         columns = [
-            f"{quote(field.name)} {field.dataType.simpleString()}{'' if field.nullable else ' NOT NULL'}"
+            f"{quote(field.name)} {type_sql(field.dataType)}{'' if field.nullable else ' NOT NULL'}"
             for field in [*schema, StructField(CORRUPT, StringType())]
         ]
         text = yaml.safe_dump({"columns": columns}, allow_unicode=True)

@@ -6,7 +6,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siltbed.functions.expressions import column_list, literal, quote
+from siltbed.functions.expressions import column_list, literal, quote, type_sql
 from siltbed.functions.literals import control_rows
 from siltbed.tables.definition import BUCKET
 from siltbed.tables.snapshot import BATCH, Snapshot
@@ -18,7 +18,7 @@ _VERSION_PROPERTY = "siltbed.version"
 def register(snapshot: Snapshot, identifier: str) -> None:
     """Point the external table `identifier` at the snapshot's folders, for SELECT, DESCRIBE and SHOW."""
     spark, definition = snapshot.data.spark, snapshot.definition
-    columns = [f"{quote(column.name)} {column.dataType.simpleString()}" for column in definition.schema]
+    columns = [f"{quote(column.name)} {type_sql(column.dataType)}" for column in definition.schema]
     columns += [f"{BATCH} STRING", f"{BUCKET} INT"] if definition.bucket_by else [f"{BATCH} STRING"]
     properties = {
         _VERSION_PROPERTY: str(snapshot.version),

@@ -9,10 +9,10 @@ from dataclasses import dataclass, field, fields, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NullType, StructField, StructType
+from pyspark.sql.types import NullType, StringType, StructField, StructType, VarcharType
 
 from siltbed.errors import SchemaMismatch
-from siltbed.functions.expressions import column_list, quote
+from siltbed.functions.expressions import column_list, null_column, quote
 from siltbed.operators.constraints import Rule
 from siltbed.runtime import input_bytes, shuffle_partitions
 
@@ -65,7 +65,7 @@ class TableDefinition:
             key: str(value).lower() if isinstance(value, bool) else str(value)
             for key, value in values.get("properties", {}).items()
         }
-        return TableDefinition(**values)
+        return TableDefinition(**values)._with_length_checks()
 
     def to_dict(self) -> dict[str, Any]:
         values = {item.name: getattr(self, item.name) for item in fields(self)}
@@ -143,12 +143,20 @@ class TableDefinition:
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """`rows` with the table's columns in order, null where they lack one, and the select items `extra`."""
         given = {column.name.lower() for column in rows.schema if column.dataType != NullType()}
-        return rows.selectExpr(
-            *(
-                f"{quote(column.name)} AS {quote(column.name)}"
-                if column.name.lower() in given
-                else f"CAST(NULL AS {column.dataType.simpleString()}) AS {quote(column.name)}"
-                for column in self.schema
-            ),
-            *extra,
+        columns = (
+            f"{quote(column.name)} AS {quote(column.name)}" if column.name.lower() in given else null_column(column)
+            for column in self.schema
         )
+        return rows.selectExpr(*columns, *extra)
+
+    def _with_length_checks(self) -> TableDefinition:
+        """DataFrames have no VARCHAR, so such a column is stored as a string with a check of its length."""
+        limited = [column for column in self.schema or () if isinstance(column.dataType, VarcharType)]
+        if not limited:
+            return self
+        checks = {f"{item.name}_length": f"length({quote(item.name)}) <= {item.dataType.length}" for item in limited}
+        columns = [
+            StructField(column.name, StringType(), column.nullable) if column in limited else column
+            for column in self.schema
+        ]
+        return replace(self, schema=StructType(columns), checks={**checks, **self.checks})

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from siltbed import Run, TableDefinition, Target
-from siltbed.errors import AppendOnlyViolation
+from siltbed.errors import AppendOnlyViolation, SchemaMismatch
 from siltbed.plans import type4
 from siltbed.plans.type4 import Type4Tables
 from siltbed.runtime import Workspace
@@ -123,6 +123,12 @@ def test_changes_that_cannot_be_placed_are_quarantined_without_any_declared_cons
     assert dict(broken.collect()) == {1: "id_not_null", 2: "at_not_null", 3: "flag_known"}
 
 
+@both_forms
+def test_a_column_that_versioning_would_overwrite_is_refused(lake, target):
+    with pytest.raises(SchemaMismatch, match="version"):
+        target.load(lake, frame(CHANGES, LOADS[0]).withColumnRenamed("value", "Version"))
+
+
 def test_corrections_win_whichever_load_brings_them(lake):
     target = replace(VERSIONED, change_log=replace(LOG, prefer=("arrival DESC",)), corrections_win=True)
     tables = load_all(lake, target, [LOADS[1], LOADS[2], LOADS[0]])

@@ -35,6 +35,16 @@ def test_sql_sees_the_latest_version_with_its_partitions_and_properties(spark, l
     assert {("team", "crm"), ("constraint.small", "id < 10")} <= set(bag(spark.sql(f"SHOW TBLPROPERTIES {name}")))
 
 
+def test_nested_columns_and_awkward_folder_names(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "a lake [1] 5% it's"), catalog_prefix="awkward_")
+    table = lake.create("shop.items", TableDefinition(partitioned_by=("the kind",)))
+    rows = spark.sql("SELECT 1 AS id, array(named_struct('a b', 2)) AS parts, 'x:y/ 5%' AS `the kind`")
+    table.append(rows)
+    table.append(rows.drop("parts"))
+    for stored in (table.read(), lake.read(table.name)):
+        assert bag(stored.selectExpr("parts[0].`a b`", "`the kind`")) == bag([(2, "x:y/ 5%"), (None, "x:y/ 5%")])
+
+
 def test_a_catalog_table_of_someone_else_is_not_replaced(spark, lake):
     spark.range(1).write.saveAsTable(lake.new_catalog_name("shop.others"))
     lake.create("shop.others").append(frame(COLUMNS, ROWS))

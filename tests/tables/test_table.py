@@ -92,6 +92,12 @@ def test_constraints_refuse_a_whole_write_and_are_named(lake):
     assert bag(table.read()) == bag(ROWS)
 
 
+def test_a_varchar_column_takes_strings_up_to_its_length(lake):
+    table = filled(lake, columns=["id INT", "kind VARCHAR(2)"])
+    with pytest.raises(ConstraintViolation, match="kind_length"):
+        lake.reopened().table(table.name).append(frame(COLUMNS, [(4, "long")]))
+
+
 def test_a_new_check_must_hold_for_the_stored_rows(lake):
     table = filled(lake)
     with pytest.raises(ConstraintViolation, match="small"):
