@@ -7,6 +7,8 @@ the cases that Spark's readers let through, such as `12d` for a number or text a
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -39,6 +41,14 @@ _ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9
 # from_csv takes U+FFFF for the end of a line and would read the rest as the next row's line. While it parses,
 # a sequence of Unicode noncharacters stands in for that character.
 _CSV_LINE_END, _MASK = "\uffff", "\ufdd0\ufffe\ufdd1"
+# from_csv fails the whole job on a line with more fields than it has room for. It gets this many to spare, and in
+# a line with as many separators another mask stands in for the quoted ones.
+_SPARE_FIELDS, _SEPARATOR_MASK = 20_000, "\ufdd0\ufffe\ufdd2"
+
+# Spark's JSON parsers skip whatever follows a complete value. So a line is parsed inside an array, before an object
+# with this key, which no line can know: only a line of exactly one value leaves that object in second place.
+_SENTINEL = f"end_{uuid.uuid4().hex[:12]}"
+_IN_ARRAY = f"""'[' || {LINE} || ',{{"{_SENTINEL}":true}}]'"""
 
 
 def line_content(line: str) -> str:
@@ -64,7 +74,7 @@ def parse_csv(
     Quotes inside a quoted field are doubled, backslashes are ordinary, nothing is trimmed, and an
     empty field is null. A wrong field count or a value not of its type makes the line malformed.
     """
-    line_end, mask = literal(_CSV_LINE_END), literal(_MASK)
+    line_end, mask, between, hidden = map(literal, (_CSV_LINE_END, _MASK, separator, _SEPARATOR_MASK))
     read_as, values, faults = StructType(), [], [f"_parsed.{CORRUPT} IS NOT NULL"]
     for position, field in enumerate(schema):
         raw, data_type = f"_parsed.c{position}", field.dataType
@@ -73,21 +83,25 @@ def parse_csv(
             faults.append(f"{raw} IS NOT NULL AND _v{position} IS NULL")
             data_type = StringType()
         elif isinstance(data_type, StringType):
-            values.append(f"if(_masked, replace({raw}, {mask}, {line_end}), {raw})")
+            values.append(f"if(_masked, replace(replace({raw}, {hidden}, {between}), {mask}, {line_end}), {raw})")
         else:
             values.append(raw)
         read_as.add(f"c{position}", data_type)
     # A quote that opens the last field and is never closed stands for an empty field.
     ends_open = f"""endswith({LINE}, {literal(separator + '"')}) AND regexp_count({LINE}, '"') % 2 = 1"""
-    prepared = f"""if(_masked, replace({LINE}, {line_end}, {mask}), {LINE}) || if({ends_open}, '"', '')"""
+    tamed = _first_fields(f"replace({LINE}, {line_end}, {mask})", separator, len(schema) + 1)
+    prepared = f"""if(_masked, {tamed}, {LINE}) || if({ends_open}, '"', '')"""
     options = {
         "sep": separator,
+        "maxColumns": str(len(schema) + _SPARE_FIELDS),
         "escape": '"',
         # By default this is NUL, which would then vanish from quoted fields.
         "charToEscapeQuoteEscaping": _CSV_LINE_END,
         **_strict_options(timestamp_format or CSV_TIMESTAMP),
     }
-    parsed = lines.selectExpr("*", f"contains({LINE}, {line_end}) AS _masked").withColumn(
+    separator_bytes = f"octet_length({LINE}) - octet_length(replace({LINE}, {between}))"
+    is_wide = f"octet_length({LINE}) >= {_SPARE_FIELDS} AND {separator_bytes} >= {_SPARE_FIELDS}"
+    parsed = lines.selectExpr("*", f"contains({LINE}, {line_end}) OR {is_wide} AS _masked").withColumn(
         "_parsed", F.from_csv(F.expr(prepared), read_as.add(CORRUPT, "string").simpleString(), options)
     )
     return _all_or_nothing(parsed, lines.columns, schema, values, faults)
@@ -99,11 +113,11 @@ def parse_json(lines: DataFrame, schema: StructType, timestamp_format: str | Non
     Keys are case-sensitive, absent keys are null and undeclared ones are ignored. A line that is not
     exactly one JSON object, or holds a value not of its type, is malformed. Decimals keep every digit.
     """
-    read_as, values = StructType(), []
-    not_one_object = "get(_parsed.r, 0) IS NULL OR array_size(_parsed.r) > 1 OR _parsed.ended IS NULL"
+    read_as, values, record = StructType(), [], f"get(_parsed.{_SENTINEL}, 0)"
+    not_one_object = f"{record} IS NULL OR get(_parsed.{_SENTINEL}, 1).{_SENTINEL} IS NULL"
     faults = [f"_parsed.{CORRUPT} IS NOT NULL", not_one_object]
     for position, field in enumerate(schema):
-        raw = f"get(_parsed.r, 0).{quote(field.name)}"
+        raw = f"{record}.{quote(field.name)}"
         if isinstance(field.dataType, DecimalType):
             read_as.add(field.name, VariantType())
             fits = json_fits(raw, json_kind(raw), field.dataType)
@@ -112,9 +126,8 @@ def parse_json(lines: DataFrame, schema: StructType, timestamp_format: str | Non
         else:
             read_as.add(field.name, field.dataType)
             values.append(raw)
-    # Inside an array, anything that follows the object is a syntax error instead of being skipped.
-    wrapped = F.expr(f"""'{{"r":[' || {LINE} || '],"ended":true}}'""")
-    wrapper = StructType().add("r", ArrayType(read_as)).add("ended", BooleanType()).add(CORRUPT, StringType())
+    wrapped = F.expr(f"""'{{"{_SENTINEL}":' || {_IN_ARRAY} || '}}'""")
+    wrapper = StructType().add(_SENTINEL, ArrayType(read_as.add(_SENTINEL, BooleanType()))).add(CORRUPT, StringType())
     options = {
         "allowSingleQuotes": "false",
         "allowNonNumericNumbers": "false",
@@ -126,11 +139,11 @@ def parse_json(lines: DataFrame, schema: StructType, timestamp_format: str | Non
 
 def json_objects(lines: DataFrame) -> DataFrame:
     """The lines that are one JSON object, with `raw_line` replaced by `entries`, a map of variants."""
-    objects = f"try_cast(try_parse_json('[' || {LINE} || ']') AS ARRAY<MAP<STRING, VARIANT>>)"
+    objects = f"try_cast(try_parse_json({_IN_ARRAY}) AS ARRAY<MAP<STRING, VARIANT>>)"
     carried = quote_all(name for name in lines.columns if name != LINE)
     return (
         lines.selectExpr(*carried, evaluated_once(objects, "_objects"))
-        .where("array_size(_objects) = 1 AND get(_objects, 0) IS NOT NULL")
+        .where(f"get(_objects, 0) IS NOT NULL AND map_contains_key(get(_objects, 1), '{_SENTINEL}')")
         .selectExpr(*carried, "get(_objects, 0) AS entries")
     )
 
@@ -155,6 +168,15 @@ def json_fits(value: str, kind: str, data_type: DataType) -> str:
     return "true"
 
 
+def _first_fields(line: str, separator: str, count: int) -> str:
+    """A CSV line cut after `count` fields, with the separators inside quoted fields masked."""
+    spelled = "".join(rf"\x{{{ord(character):x}}}" for character in separator)
+    field = rf'(?s){spelled}((?:"(?:[^"]++|"")*+"?)?+(?:(?!{spelled}).)*+)'
+    joint, between, hidden = map(literal, (_CSV_LINE_END, separator, _SEPARATOR_MASK))
+    fields = f"slice(regexp_extract_all({between} || {line}, {literal(field)}), 1, {count})"
+    return f"replace(replace(array_join({fields}, {joint}), {between}, {hidden}), {joint}, {between})"
+
+
 def _strict_options(timestamp_format: str) -> dict[str, str]:
     return {
         "mode": "PERMISSIVE",

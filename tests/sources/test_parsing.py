@@ -4,10 +4,11 @@ import random
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql.types import StructType
 
 from siltbed.functions.expressions import literal
-from siltbed.functions.parsing import parse_csv, parse_json
+from siltbed.functions.parsing import json_objects, parse_csv, parse_json
 from tests.support import frame
 
 MALFORMED = None
@@ -52,6 +53,21 @@ def test_any_text_comes_back_from_csv_and_spoils_no_other_line(spark):
     assert parsed(parse_csv, "one STRING, two STRING, three STRING", expected) == expected
 
 
+@pytest.mark.parametrize("separator", [",", "|", "::"])
+def test_no_number_of_separators_fails_a_load(spark, separator):
+    many = separator * 100_000
+    expected = {
+        many: MALFORMED,
+        f"1{many}x": MALFORMED,
+        f'"1" "{separator}"{many}x': MALFORMED,
+        f'1{separator}"{many}""\uffff"': (1, f'{many}"\uffff'),
+        f'2{separator}"{many}': (2, many),
+        f"3{separator}x": (3, "x"),
+    }
+    outcomes = parsed(parse_csv, "n INT, s STRING", expected, separator=separator)
+    assert [outcomes[line] == outcome for line, outcome in expected.items()] == [True] * len(expected)
+
+
 def test_csv_types(spark):
     expected = {
         "+7,-1.5e3,TRUE,2022-03-13 02:30:00": (7, -1500.0, True, datetime(2022, 3, 13, 2, 30)),
@@ -87,12 +103,17 @@ def test_json_must_be_one_object(spark):
         '{"n": 1} trailing': MALFORMED,
         '[{"n": 1}]': MALFORMED,
         '{"n": 1}]}': MALFORMED,
+        '{"n": 1}],"x":[1': MALFORMED,
+        '{"n": 1}],"r":[{"n": 2}': MALFORMED,
+        '{"n": 1}],"ended":true}': MALFORMED,
         '{"n": 1': MALFORMED,
         "null": MALFORMED,
         "7": MALFORMED,
         '""': MALFORMED,
     }
     assert parsed(parse_json, "n BIGINT, s STRING", expected) == expected
+    objects = json_objects(frame("line STRING, raw_line STRING", [(line, line) for line in expected]))
+    assert {row.line for row in objects.select("line").collect()} == set(filter(expected.get, expected))
 
 
 def test_json_types(spark):
