@@ -24,8 +24,8 @@ SMALL_INPUT_BYTES = "spark.siltbed.smallInputBytes"
 # Spark's smallest file split: it would read an input below this size in one task anyway.
 DEFAULT_SMALL_INPUT_BYTES = 4 * 1024 * 1024
 
-# Only the largest keys are split. Any key after them holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+# Only the largest keys are split. Any key after them holds under a ten-thousandth of the rows.
+MAX_HOT_KEYS = 10_000
 # All hot keys together are split into a few pieces for each task of a shuffle, within a fixed limit.
 PIECES_PER_TASK = 4
 MAX_PIECES = 32_768
@@ -217,3 +217,17 @@ def with_group_value(rows: DataFrame, hot: HotKeys, aggregate: str, name: str) -
     return attach_summary(local, whole, hot.keys).selectExpr(
         *quote_all(rows.columns), f"if({hot.is_hot}, _whole, _local) AS {name}"
     )
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], size: str, how: str = "inner") -> DataFrame:
+    """Join `rows` to `totals`, which has one row per key and in `size` how many rows that key stands for.
+
+    Keys with more than 1 / MAX_HOT_KEYS of the total size, of which there can be no more than that many, are
+    broadcast, and their rows stay where they are. Only the rows of the other keys are shuffled, so no key
+    overloads a task. Both inputs are read more than once and should be stored. `how` is `inner` or `left`.
+    """
+    keys = list(keys)
+    (total,) = totals.agg(F.sum(size)).first()
+    hot = totals.where(F.col(size) > (total or 0) // MAX_HOT_KEYS)
+    other_rows = rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti")
+    return rows.join(F.broadcast(hot), keys).unionByName(other_rows.join(totals, keys, how))

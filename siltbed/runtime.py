@@ -5,11 +5,12 @@ from __future__ import annotations
 import sys
 import tempfile
 import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from siltbed.storage import Folder, OwnFolder, escape_glob
@@ -59,6 +60,16 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
     return folder
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into a table in the shared checkpoint folder that lasts as long as the application.
+
+    Unlike a checkpoint, it is compressed, can be read by column and tells the planner its true size.
+    """
+    path = (scratch_folder(rows.sparkSession) / "rows").path
+    unmarked_writer(rows).parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
 def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer for a new folder that nobody watches, and that so needs no _SUCCESS file."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
@@ -120,15 +131,13 @@ class Workspace:
         return self._pool.submit(inheritable_thread_target(self.spark)(action))
 
 
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one session setting for the length of a block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for `settings`, which no other user of `spark` gets to see."""
+    separate = spark.newSession()
+    inherited = separate.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            # A builder can leave settings on a running session that cannot be changed, and have no effect.
+            with suppress(AnalysisException):
+                separate.conf.set(key, value)
+    return separate

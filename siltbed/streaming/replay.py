@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
@@ -13,6 +13,7 @@ from siltbed.functions.expressions import quote
 from siltbed.functions.literals import no_rows
 from siltbed.operators.skew import spread_if_small
 from siltbed.plans.runs import Run
+from siltbed.runtime import session_with
 from siltbed.sources.landing import LineTable, deliver
 from siltbed.sources.timeslice import ALL_DATES
 from siltbed.storage import Folder, escape_glob
@@ -47,9 +48,10 @@ class Replay:
         written = [number for number in range(waves) if staging.exists(f"wave={number}")]
         return Replay(root, [{f"wave-{number}": staging / f"wave={number}"} for number in written])
 
-    def row_stream(self, like: DataFrame) -> DataFrame:
-        """The stream in which the rows of `of_rows` arrive."""
-        return self.root.spark.readStream.schema(like.schema).parquet(f"{escape_glob(self.root.path)}/wave-*")
+    def row_stream(self, like: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+        """The stream in which the rows of `of_rows` arrive, in a session of its own if it needs other `settings`."""
+        spark = session_with(self.root.spark, settings) if settings else self.root.spark
+        return spark.readStream.schema(like.schema).parquet(f"{escape_glob(self.root.path)}/wave-*")
 
     def play(self, job: StreamJob) -> None:
         """Deliver each wave and let `job` catch up. Without any wave, an empty batch creates the job's tables."""

@@ -9,8 +9,7 @@ from siltbed.operators import key_filter, skew
 from siltbed.operators.key_filter import KeyFilter
 from siltbed.operators.skew import HotKeys
 from siltbed.operators.versions import dated_versions
-from siltbed.runtime import session_setting
-from tests.support import LOG, bag, frame, plan_of
+from tests.support import LOG, bag, frame, plan_of, session_setting
 
 ROWS = 240_000
 
@@ -103,3 +102,12 @@ def test_keys_are_broadcast_only_up_to_their_limit(spark, fixed_tasks, splitting
     found = skew.having_keys(frame("n INT, id INT", rows), frame("id INT", [(1,), (2,)]))
     assert ("BroadcastHashJoin" in plan_of(found)) == broadcast
     assert bag(found) == bag(row for row in rows if row[1] != 3)
+
+
+@pytest.mark.parametrize("most_keys", [1, 4, 10_000])
+def test_a_join_with_totals_is_the_same_however_many_keys_are_broadcast(spark, monkeypatch, most_keys):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", most_keys)
+    rows = spark.range(90).selectExpr("id", "if(id < 30, 0, id div 3) AS key")
+    totals = rows.groupBy("key").count().where("key < 20")
+    for how in ("inner", "left"):
+        assert bag(skew.join_totals(rows, totals, ["key"], "count", how)) == bag(rows.join(totals, "key", how))

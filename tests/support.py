@@ -40,6 +40,32 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextlib.contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Change one session setting for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+@contextlib.contextmanager
+def unreadable(rows: DataFrame):
+    """Spoil the files of `rows` on purpose for the length of a block, so that any job that scans one fails."""
+    files = {file: file.read_bytes() for file in (Path(url.removeprefix("file://")) for url in rows.inputFiles())}
+    assert files
+    for file, content in files.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in files.items():
+        file.write_bytes(content)
+
+
 def land(root: Path, files: dict[str, str]) -> LandingFolder:
     for path, text in files.items():
         (root / path).parent.mkdir(parents=True, exist_ok=True)
@@ -47,17 +73,23 @@ def land(root: Path, files: dict[str, str]) -> LandingFolder:
     return LandingFolder(Folder.at(SparkSession.active(), str(root)))
 
 
-def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
-    """The result of `sql` over the Parquet files in `data_dir`, each a view named after it."""
+def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A connection in which each Parquet file in `data_dir` is a view named after it."""
     connection = duckdb.connect()
     for file in Path(data_dir).glob("*.parquet"):
         connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
-    return connection.sql(sql).fetchall()
+    return connection
+
+
+def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
+    return duckdb_over(data_dir).execute(sql).fetchall()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    columns = ", ".join(f'"{name}"' for name in result.columns)
-    found, expected = bag(result), bag(duckdb_rows(data_dir, f"SELECT {columns} FROM ({sql})"))
+    """Both have the same columns in the same order, and the same rows."""
+    answer = duckdb_over(data_dir).execute(sql)
+    assert result.columns == [column[0] for column in answer.description]
+    found, expected = bag(result), bag(answer.fetchall())
     unexpected, missing = list(found - expected)[:3], list(expected - found)[:3]
     assert (unexpected, missing) == ([], [])
 
