@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 import os
 import sys
+import uuid
 from argparse import ArgumentParser, Namespace
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, replace
+from dataclasses import asdict
 from pathlib import Path
 from pkgutil import resolve_name
 
@@ -15,7 +17,7 @@ import yaml
 from pyspark.sql import SparkSession
 
 from siltbed.customers import PROJECT
-from siltbed.errors import LoadRefused
+from siltbed.errors import LoadRefused, LoadTypeRefused
 from siltbed.plans import recovery
 from siltbed.plans.dataflow import Dataflow
 from siltbed.plans.project import Project
@@ -46,19 +48,19 @@ def run(spark: SparkSession, options: Namespace) -> None:
     """run a dataflow for one or more timeslices, and print what each load did"""
     parameters = {name: yaml.safe_load(value) for name, value in options.parameter}
     runs = [
-        Run(timeslice, options.save_mode, by_day=options.by_day, parameters=parameters)
-        for timeslice in options.timeslice or [Timeslice.today()]
+        Run(dates, options.save_mode, options.run_id or str(uuid.uuid4()), by_day=options.by_day, parameters=parameters)
+        for dates in options.timeslice or [Timeslice.today()]
     ]
-    if options.run_id:
-        runs = [replace(each, run_id=options.run_id, sequence=number) for number, each in enumerate(runs)]
-    records = _dataflow(spark, options).run_all(runs)
-    print(json.dumps([asdict(record) for record in records], indent=2, default=str))
+    flow = _dataflow(spark, options)
+    print(json.dumps([asdict(record) for record in flow.run_all(runs)], indent=2, default=str))
+    if refusal := flow.refusal(options.save_mode):
+        raise LoadTypeRefused(refusal)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """run a dataflow on the files that have landed since it last ran"""
     flow = _dataflow(spark, options)
-    job = dataflow_stream(flow, flow.lake.root / f"_checkpoints/{flow.name}")
+    job = dataflow_stream(flow, flow.lake.checkpoint(flow.name))
     if options.every:
         job.start(processingTime=options.every).awaitTermination()
     else:
@@ -108,6 +110,11 @@ def reset(spark: SparkSession, options: Namespace) -> None:
     print(*Lake(spark, options.lake).reset(), sep="\n")
 
 
+def unused(spark: SparkSession, options: Namespace) -> None:
+    """print the folders of a lake that nothing uses any more, for retention rules to clear"""
+    print(*Lake(spark, options.lake).unused_folders(), sep="\n")
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """run a ready-made job or report, such as history.versioned_month"""
     resolve_name(f"siltbed.queries.{options.name}")(spark, options.data_dir).show(options.rows, truncate=False)
@@ -120,7 +127,10 @@ def _dataflow(spark: SparkSession, options: Namespace) -> Dataflow:
         sys.path.append(str(options.project))
         project = Project(options.project)
     landing = LandingFolder(Folder.at(spark, options.landing or options.lake))
-    return project.dataflow(options.dataflow, Lake(spark, options.lake), landing)
+    overrides = defaultdict(dict)
+    for source, name, value in options.source_option:
+        overrides[source][name] = {"true": True, "false": False}.get(value, value)
+    return project.dataflow(options.dataflow, Lake(spark, options.lake), landing, source_options=overrides)
 
 
 def _session() -> SparkSession:
@@ -135,6 +145,9 @@ def _parser() -> ArgumentParser:
     on_dataflow.add_argument("dataflow")
     on_dataflow.add_argument("--project", type=Path, help="a project folder (default: the customer project)")
     on_dataflow.add_argument("--landing", help="the folder in which source paths start (default: the lake)")
+    on_dataflow.add_argument(
+        "--source-option", nargs=3, action="append", default=[], metavar=("SOURCE", "NAME", "VALUE")
+    )
     on_table = ArgumentParser(add_help=False, parents=[on_lake])
     on_table.add_argument("table", help="database.table")
     showing = ArgumentParser(add_help=False)
@@ -162,6 +175,7 @@ def _parser() -> ArgumentParser:
     add(describe, on_table)
     add(compact, on_table)
     add(reset, on_lake)
+    add(unused, on_lake)
     querying = add(query, showing)
     querying.add_argument("name")
     querying.add_argument("data_dir", help="the folder that holds the input tables")

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from siltbed.customers import CHANGE, CUSTOMER
-from siltbed.functions.expressions import date_key, literal, midnight
+from siltbed.functions.expressions import date_key
 from siltbed.operators.skew import balanced_join
 from siltbed.operators.versions import UPDATE
 from siltbed.plans.dataflow import Load
@@ -31,22 +31,23 @@ def customers_only(load: Load) -> DataFrame:
 def join_arrivals(load: Load) -> dict[str, DataFrame]:
     """The pairs that one batch of a stream completes, and its records, to be kept for later batches.
 
-    A pair belongs to the batch that brought its later half. Of earlier records, only those of the batch's
-    own file dates are read.
+    A pair belongs to the batch that brought its later half. Of earlier records, only the partitions of the
+    batch's own file dates are read.
     """
     batch = load.run.sequence
     arrived = {
         "landing.arrived_customers": load.sources["landing.customer"],
         "landing.arrived_preferences": load.sources["landing.customer_preferences"],
     }
-    arrived = {name: rows.selectExpr("*", f"{batch}L AS _arrival") for name, rows in arrived.items()}
+    arrived = {name: _with_partition_key(rows, f"{batch}L AS _arrival") for name, rows in arrived.items()}
     customers, preferences = (_with_earlier_arrivals(load, name, rows) for name, rows in arrived.items())
+    partners = preferences.withColumnRenamed("_arrival", "_partner_arrival").drop("_partition_key")
     pairs = (
-        balanced_join(customers, preferences.withColumnRenamed("_arrival", "_partner_arrival"), ["id", "_timeslice"])
+        balanced_join(customers, partners, ["id", "_timeslice"])
         .where(f"greatest(_arrival, _partner_arrival) = {batch}")
         .drop("_arrival", "_partner_arrival")
     )
-    return {**arrived, "raw.customer": load.keep(_with_partition_key(pairs))}
+    return {**arrived, "raw.customer": load.keep(pairs)}
 
 
 def dimension_rows(load: Load) -> DataFrame:
@@ -66,13 +67,13 @@ def customer_directory(load: Load) -> DataFrame:
     return reduce(DataFrame.unionByName, channels)
 
 
-def _with_partition_key(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"{date_key('_timeslice')} AS _partition_key")
+def _with_partition_key(rows: DataFrame, *extra: str) -> DataFrame:
+    return rows.selectExpr("*", f"{date_key('_timeslice')} AS _partition_key", *extra)
 
 
 def _with_earlier_arrivals(load: Load, name: str, rows: DataFrame) -> DataFrame:
     table = load.lake.table(name)
     if not (load.days and table.exists() and table.snapshot().folders):
         return rows
-    days = ", ".join(midnight(literal(day)) for day in load.days)
-    return rows.unionByName(table.read().where(f"_arrival < {load.run.sequence} AND _timeslice IN ({days})"))
+    of_days = table.snapshot().where_partition("_partition_key", [int(f"{day:%Y%m%d}") for day in load.days])
+    return rows.unionByName(of_days.read().where(f"_arrival < {load.run.sequence}"))

@@ -29,5 +29,9 @@ class MissingFiles(LoadRefused):
     """A required source has no file in the requested timeslice."""
 
 
+class LoadTypeRefused(LoadRefused):
+    """A run asks for a save mode that its dataflow has not enabled, or that would damage a target."""
+
+
 class ConcurrentWrite(Exception):
     """The table changed after a write had read it; running the write again is safe."""

@@ -78,8 +78,8 @@ def midnight(day: str) -> str:
 
 
 def cents(amount: str) -> str:
-    """An amount in whole cents, halves away from zero. Sums of cents are exact in any order."""
-    return f"CAST(round({amount} * 100) AS BIGINT)"
+    """An amount in whole cents, rounded as written, halves away from zero. Sums of cents are exact in any order."""
+    return f"CAST(CAST({amount} AS DECIMAL(18, 2)) * 100 AS BIGINT)"
 
 
 def differences(left: str, right: str, columns: Iterable[str]) -> dict[str, str]:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltbed.errors import AmbiguousMerge
-from siltbed.functions.expressions import differs, literal, quote, quote_all
+from siltbed.functions.expressions import differs, literal, none_null, quote, quote_all
 from siltbed.operators.versions import DELETE, ChangeLog
 
 ACTION = "_action"
@@ -96,31 +97,31 @@ def changes_unmatched_targets(clauses: Sequence[Clause]) -> bool:
     return any(clause.rows == _ONLY_IN_TARGET for clause in clauses)
 
 
-def merge(target: DataFrame, source: DataFrame, on: Sequence[str], clauses: Sequence[Clause]) -> DataFrame:
+def merge(
+    target: DataFrame,
+    source: DataFrame,
+    on: Sequence[str],
+    clauses: Sequence[Clause],
+    tasks: int | None = None,
+    unmatched: str = "false",
+) -> DataFrame:
     """The target after the merge, with `_action` telling what happened to each row.
 
     The first clause that holds for a row applies. Deleted rows are still there, marked as such, so that
     callers can count them. Columns match by name, whatever their case; null keys match nothing.
     The source needs one row per matched key, which `require_unambiguous` checks.
+
+    Rows with a null key, and the source rows that the caller knows to be `unmatched`, could overload one task of
+    the join and go around it. With `tasks`, the others are spread as by `repartition(tasks, *on)`.
     """
-    inserts = any(clause.rows == _ONLY_IN_SOURCE for clause in clauses)
-    matches = " AND ".join(f"target.{key} = source.{key}" for key in quote_all(on))
-    stored, incoming = (rows.selectExpr("*", "true AS _present") for rows in (target, source))
-    joined = stored.alias("target").join(incoming.alias("source"), F.expr(matches), "full" if inserts else "left")
-    choices = "".join(
-        f" WHEN {clause.rows} AND ({clause.condition}) THEN {number}" for number, clause in enumerate(clauses)
-    )
-    actions = "".join(f" WHEN {number} THEN '{clause.action}'" for number, clause in enumerate(clauses))
-    action = f"CASE _clause{actions} ELSE '{KEPT}' END"
-    in_source = {name.lower() for name in source.columns}
-    return (
-        joined.withColumn("_clause", F.expr(f"CASE{choices} END"))
-        .where(f"target._present OR {action} = '{INSERTED}'")
-        .selectExpr(
-            *(_merged_column(name, name.lower() in in_source, clauses) for name in target.columns),
-            f"{action} AS {ACTION}",
-        )
-    )
+    keyed, may_match = none_null(on), f"{none_null(on)} AND NOT ({unmatched})"
+    sides = [target.where(keyed), source.where(may_match)]
+    if tasks:
+        sides = [rows.repartition(tasks, *quote_all(on)) for rows in sides]
+    # Catalyst turns a join with no rows into a projection.
+    pairs = [sides, (target.where(f"NOT ({keyed})"), source.limit(0))]
+    pairs.append((target.limit(0), source.where(f"NOT ({may_match})")))
+    return reduce(DataFrame.union, (_joined(*pair, on, clauses) for pair in pairs))
 
 
 def rows_with(merged: DataFrame, *actions: str) -> DataFrame:
@@ -154,6 +155,27 @@ def require_unambiguous(target: DataFrame, source: DataFrame, on: Sequence[str])
         raise AmbiguousMerge(f"several source rows match one target row: {example.asDict()}")
 
 
+def _joined(target: DataFrame, source: DataFrame, on: Sequence[str], clauses: Sequence[Clause]) -> DataFrame:
+    inserts = any(clause.rows == _ONLY_IN_SOURCE for clause in clauses)
+    matches = " AND ".join(f"target.{key} = source.{key}" for key in quote_all(on))
+    stored, incoming = (rows.selectExpr("*", "true AS _present") for rows in (target, source))
+    joined = stored.alias("target").join(incoming.alias("source"), F.expr(matches), "full" if inserts else "left")
+    choices = "".join(
+        f" WHEN {clause.rows} AND ({clause.condition}) THEN {number}" for number, clause in enumerate(clauses)
+    )
+    actions = "".join(f" WHEN {number} THEN '{clause.action}'" for number, clause in enumerate(clauses))
+    action = f"CASE _clause{actions} ELSE '{KEPT}' END"
+    in_source = {name.lower() for name in source.columns}
+    return (
+        joined.withColumn("_clause", F.expr(f"CASE{choices} END"))
+        .where(f"target._present OR {action} = '{INSERTED}'")
+        .selectExpr(
+            *(_merged_column(name, name.lower() in in_source, clauses) for name in target.columns),
+            f"{action} AS {ACTION}",
+        )
+    )
+
+
 def _merged_column(name: str, in_source: bool, clauses: Sequence[Clause]) -> str:
     column, cases = quote(name), ""
     for number, clause in enumerate(clauses):

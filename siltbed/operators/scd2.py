@@ -42,7 +42,7 @@ def slot_snapshot(
     later_days: Sequence[date],
     later_holds: DataFrame,
 ) -> DataFrame:
-    """Rewrite `versions` as if a late snapshot, taken on `day`, had been applied in its turn.
+    """Rewrite `versions` as if the snapshot of `day` had been applied in its turn, and no other one of that day.
 
     `versions` must include all that end on or after `day`. `later_days` are the snapshots already applied
     after it, and `later_holds` has the keys and the `day` of every row held in them. What the late snapshot
@@ -53,29 +53,28 @@ def slot_snapshot(
     held_days = later_holds.groupBy(*key_columns).agg(F.expr("collect_set(day) AS _held_days"))
     resumes = midnight(f"array_min(array_except({date_array(later_days)}, coalesce(_held_days, array())))")
 
-    # An event says what a key's values are from a time on; null values mean that it is absent.
+    # An event says what a key's values are from a time on; null values mean that it is absent. Of the events at one
+    # time, the first by precedence counts. That of a held key only voids the others.
     stored_events = versions.selectExpr(
         *key_columns,
         f"inline(array(struct(from_date, {values} AS _values), struct(deleted_date AS from_date, NULL AS _values)))",
         "0 AS _precedence",
+        "false AS _void",
     )
+    seen = f"struct({now} AS from_date, _seen AS _values, -1 AS _precedence, {HELD} IS TRUE AS _void)"
+    resumed = f"struct({resumes} AS from_date, _stored AS _values, 1 AS _precedence, false AS _void)"
     late_events = (
         _compared(versions.where(f"from_date <= {now} AND {now} < to_date"), snapshot, keys)
-        .where("_changed")
+        .where(f"_changed OR {HELD}")
         .join(held_days, list(keys), "left")
-        .selectExpr(
-            *key_columns,
-            f"inline(array(struct({now} AS from_date, _seen AS _values), "
-            f"struct({resumes} AS from_date, _stored AS _values)))",
-            "1 AS _precedence",
-        )
+        .selectExpr(*key_columns, f"inline(array({seen}, {resumed}))")
     )
     in_order = f"PARTITION BY {column_list(keys)} ORDER BY from_date, _precedence"
     spans = (
         stored_events.unionByName(late_events)
         .where("from_date IS NOT NULL")
         .selectExpr("*", f"lag(from_date) OVER ({in_order}) <=> from_date AS _overruled")
-        .where("NOT _overruled")
+        .where("NOT (_overruled OR _void)")
         .selectExpr("*", f"lag(_values) OVER ({in_order}) <=> _values AS _repeats")
         .where("NOT _repeats")
         .selectExpr(

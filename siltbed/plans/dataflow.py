@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 from itertools import batched, count, takewhile
@@ -16,11 +16,23 @@ from pyspark.sql import DataFrame
 from siltbed.errors import LoadRefused, ThresholdBreach
 from siltbed.operators.thresholds import ERROR
 from siltbed.plans.intake import FileSource, Intake, Source, file_dates
-from siltbed.plans.runs import FAILED, REFUSED, SUCCEEDED, LoadRecord, Run, is_complete, stage_audit
+from siltbed.plans.runs import (
+    FAILED,
+    REFUSED,
+    SUCCEEDED,
+    LoadRecord,
+    Run,
+    TargetCounts,
+    completed_loads,
+    completion,
+    stage_audit,
+)
+from siltbed.plans.save_modes import LOAD_TYPES, load_type
 from siltbed.plans.targets import CheckedLoad, Target
 from siltbed.runtime import MAX_CONCURRENT_JOBS, Workspace, concurrently
 from siltbed.sources.landing import Landing
-from siltbed.tables import Lake, Mark, StagedWrite
+from siltbed.sources.timeslice import Timeslice
+from siltbed.tables import Lake, StagedWrite
 
 logger = logging.getLogger(__name__)
 
@@ -64,6 +76,7 @@ class _CheckedRun:
     run: Run
     intakes: Sequence[Intake] = ()
     refused: Collection[date | None] = ()
+    exceptions: Sequence[Future[StagedWrite]] = ()
     loads: Sequence[CheckedLoad] = ()
 
 
@@ -80,7 +93,7 @@ class PreparedRun:
         """Publish exceptions, then each target after its quarantine, then the audit record."""
         for write in self.writes:
             write.publish()
-        refused = [record for record in self.records if record.status == REFUSED]
+        refused = [record for record in self.records if record.status == REFUSED and record.breaches]
         if refused and self.dataflow.on_error_threshold == FAIL:
             raise ThresholdBreach(f"{self.dataflow.name} refused {refused[0].timeslice}: {refused[0].breaches}")
         return list(self.records)
@@ -99,6 +112,9 @@ class Dataflow:
     A run reads its timeslice, keeps malformed records, checks thresholds, transforms, checks constraints,
     saves, and leaves an audit record. The transformation returns its rows by target name, or one DataFrame
     for all targets. A run that fails for a reason other than its data is tried `retries` more times.
+
+    Only the `load_types` listed are enabled: full_load for both kinds of overwrite, and other save modes by name.
+    A run of any other type is refused before anything is read, and leaves only its audit record.
     """
 
     name: str
@@ -110,10 +126,13 @@ class Dataflow:
     on_error_threshold: str = RECORD
     retries: int = 0
     retry_wait_seconds: float = 0
+    load_types: Sequence[str] = LOAD_TYPES
 
     def __post_init__(self) -> None:
         if self.on_error_threshold not in (RECORD, REFUSE, FAIL):
             raise ValueError(f"on_error_threshold is {RECORD}, {REFUSE} or {FAIL}, not {self.on_error_threshold!r}")
+        if unknown := set(self.load_types) - set(LOAD_TYPES):
+            raise ValueError(f"{self.name} enables the unknown load types {sorted(unknown)}; choose from {LOAD_TYPES}")
         if self.landing is None and any(isinstance(source, FileSource) for source in self.sources):
             raise ValueError(f"{self.name} reads files, so it needs a landing folder")
 
@@ -122,24 +141,36 @@ class Dataflow:
         for target in self.targets:
             self.lake.create(target.name, target.definition)
 
+    def refusal(self, save_mode: str | None = None) -> str | None:
+        """Why a run in `save_mode`, or in the targets' own modes, would be refused, if it would."""
+        for target in self.targets:
+            if (asked := load_type(save_mode or target.mode)) not in self.load_types:
+                return f"the load type {asked} is not enabled"
+            if reason := target.refusal(save_mode):
+                return reason
+        return None
+
     def run(self, run: Run | None = None) -> list[LoadRecord]:
         """Run, by default for today in UTC. Returns a record per load; none if the run was already complete."""
         return self.run_all([run or Run()])
 
     def run_all(self, runs: Iterable[Run]) -> list[LoadRecord]:
-        """Apply several runs in order. Neither the sources nor the transformation may read the targets.
+        """The records of all loads of `run_each`."""
+        return [record for records in self.run_each(runs) for record in records]
+
+    def run_each(self, runs: Iterable[Run]) -> Iterator[list[LoadRecord]]:
+        """Apply several runs in order, and give the records of each as soon as it is published.
 
         The next few runs are read and checked while earlier ones are saved, which keeps the cluster busy
-        during a backfill. Only sources that save a schema or define a view make runs wait for their turn.
+        during a backfill, so neither the sources nor the transformation may read the targets. Only sources
+        that save a schema or define a view make runs wait for their turn.
         """
         at_once = 1 if any(source.reads_in_turn for source in self.sources) else MAX_CONCURRENT_JOBS
-        records = []
         for group in batched(runs, at_once):
             with Workspace(self.lake.spark) as work:
                 started = [work.start(partial(self._check, run, work)) for run in group]
                 for run, checked in zip(group, started):
-                    records += self._complete(run, checked)
-        return records
+                    yield self._complete(run, checked)
 
     def prepare(self, run: Run) -> PreparedRun:
         """Do all of a run's work without making any of it visible."""
@@ -166,24 +197,36 @@ class Dataflow:
 
     def _check(self, run: Run, work: Workspace) -> _CheckedRun:
         """The part of a run that does not depend on the rows stored in its targets."""
-        if is_complete(self.lake, self._completion(run)):
+        done = completed_loads(self.lake, self.name, run)
+        if run.load_name() in done or self.refusal(run.save_mode):
             return _CheckedRun(run)
+        if run.by_day:
+            loaded = (Timeslice.parse(name).single_day() for name in sorted(done))
+            run = replace(run, timeslice=replace(run.timeslice, without=tuple(filter(None, loaded))))
         spark = self.lake.spark
         reads = [partial(source.read, self.lake, self.landing, run, work) for source in self.sources]
         intakes = concurrently(spark, reads)
         refused = self._refused(run, intakes)
+        stagers = (intake.stage_exceptions for intake in intakes if intake.stage_exceptions)
+        exceptions = [work.start(partial(stage, refused)) for stage in stagers]
         if None in refused or not self.targets:
-            return _CheckedRun(run, intakes, refused)
+            return _CheckedRun(run, intakes, refused, exceptions)
 
         sources = {intake.name: intake.rows(without_days=refused) for intake in intakes}
         outputs = self._by_target(self.transform(Load(self.lake, run, sources, work.keep, intakes)))
-        checks = [partial(target.check, self.lake, rows, run, work) for target, rows in outputs]
-        return _CheckedRun(run, intakes, refused, concurrently(spark, checks))
+        checks = [partial(target.check, self.lake, self._typed(target, rows), run, work) for target, rows in outputs]
+        return _CheckedRun(run, intakes, refused, exceptions, concurrently(spark, checks))
 
     def _stage(self, checked: _CheckedRun) -> PreparedRun:
         run, intakes = checked.run, checked.intakes
-        if is_complete(self.lake, self._completion(run)):
+        done = completed_loads(self.lake, self.name, run)
+        if run.load_name() in done:
             return PreparedRun(self, run)
+        if reason := self.refusal(run.save_mode):
+            asked = {target.name: TargetCounts(run.save_mode or target.mode) for target in self.targets}
+            records = [LoadRecord.of(self.name, run, REFUSED, targets=asked, error=reason)]
+            return PreparedRun(self, run, [stage_audit(self.lake, records)], records)
+
         saved = concurrently(self.lake.spark, [load.stage for load in checked.loads])
         records = [
             LoadRecord.of(
@@ -196,15 +239,21 @@ class Dataflow:
                 breaches=[breach for intake in intakes for breach in intake.breaches(day)],
             )
             for day in _load_days(run, intakes)
+            if run.load_name(day) not in done
         ]
-        # A run that was refused whole is not complete: it may be repeated once its files are mended.
-        audit = stage_audit(self.lake, records, None if None in checked.refused else self._completion(run))
-        writes = [intake.exceptions.result() for intake in intakes if intake.exceptions]
+        # A refused load is not complete: it may be repeated once its files or their reader options are mended.
+        succeeded = [record.timeslice for record in records if record.status == SUCCEEDED]
+        audit = stage_audit(self.lake, records, completion(self.name, run, succeeded) if succeeded else None)
+        writes = [staging.result() for staging in checked.exceptions]
         writes += [write for target in saved for write in target.writes]
         return PreparedRun(self, run, [*writes, audit], records)
 
-    def _completion(self, run: Run) -> Mark:
-        return Mark(f"{self.name}:{run.run_id}", run.sequence)
+    def _typed(self, target: Target, rows: DataFrame) -> DataFrame:
+        """The lineage columns are the library's own, so they take whatever type the target declares."""
+        for source in self.sources:
+            if isinstance(source, FileSource) and target.definition.schema:
+                rows = source.with_declared_lineage(rows, target.definition.schema)
+        return rows
 
     def _refused(self, run: Run, intakes: Sequence[Intake]) -> list[date | None]:
         if self.on_error_threshold == RECORD:

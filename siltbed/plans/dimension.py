@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,41 +12,44 @@ from siltbed.functions.expressions import literal, midnight
 from siltbed.operators.scd2 import apply_snapshot, slot_snapshot
 from siltbed.tables import Mark, StagedWrite, Table
 
-logger = logging.getLogger(__name__)
+# Among the metrics of a load that took the place of an earlier snapshot of its day.
+CORRECTION_APPLIED = "correction_applied"
 
-_SNAPSHOT = "snapshot:"
-
-
-def applied_days(dimension: Table) -> list[date]:
-    """The days of the snapshots that the dimension has taken in."""
-    writers = dimension.snapshot().marks
-    return sorted(date.fromisoformat(name.removeprefix(_SNAPSHOT)) for name in writers if name.startswith(_SNAPSHOT))
+_SNAPSHOTS = "snapshots"
 
 
 def stage_snapshot(
-    dimension: Table, snapshot: DataFrame, keys: Sequence[str], day: date, holds: Callable[[], DataFrame]
+    dimension: Table,
+    snapshot: DataFrame,
+    keys: Sequence[str],
+    day: date,
+    mark: Mark,
+    holds: Callable[[Mapping[date, str]], DataFrame],
 ) -> StagedWrite:
-    """Stage the full snapshot of `day`, whether it comes in turn or late. A day is applied once.
+    """Stage the full snapshot of `day`, whether it comes in turn, late, or to correct one of the same day.
 
-    `snapshot` has one row per key and a boolean `_held`; `holds` gives the keys and the `day` of rows that
-    were held in other snapshots. If the dimension is partitioned by `current`, a snapshot in turn rewrites
-    only the open versions and adds the ones it closes beside the closed ones.
+    `snapshot` has one row per key and a boolean `_held`; `holds` gives the keys and the `day` of the rows that
+    the given runs held. If the dimension has `month_of` its `to_date`, versions that closed in earlier months are
+    not touched: a snapshot in turn rewrites only the open versions, and adds those it closes beside the others.
     """
-    stored, applied = dimension.snapshot(), applied_days(dimension)
-    if day in applied:
-        logger.warning("%s already has the snapshot of %s, and stays as it is", dimension.name, day)
-        return StagedWrite(dimension)
-    later_days = [other for other in applied if other > day]
-    if later_days:
+    stored = dimension.snapshot()
+    applied = stored.notes.get(_SNAPSHOTS, {})
+    corrects = str(day) in applied
+    later = {date.fromisoformat(other): run_id for other, run_id in applied.items() if other > str(day)}
+    if stored.definition.month_of == "to_date":
+        stored = stored.since(day if later or corrects else date.max)
+
+    if later or corrects:
         versions, can_change = stored.read(), f"to_date >= {midnight(literal(day))}"
-        later_holds = holds().where(f"day > {literal(day)}")
-        rewritten = slot_snapshot(versions.where(can_change), snapshot, keys, day, later_days, later_holds)
+        rewritten = slot_snapshot(versions.where(can_change), snapshot, keys, day, list(later), holds(later))
     else:
         if "current" in stored.definition.partitioned_by:
             stored = stored.where_partition("current", [True])
         versions, can_change = stored.read(), "current"
         rewritten = apply_snapshot(versions.where(can_change), snapshot, keys, day)
     rows = rewritten.unionByName(versions.where(f"NOT ({can_change})"))
-    # With only open and closed partitions, each task writes two files, which is not worth another shuffle.
-    arranged = stored.definition.folder_columns == ["current"]
-    return dimension.stage(rows, stored, mark=Mark(f"{_SNAPSHOT}{day}"), arranged=arranged)
+    # Each task writes a file of open versions and one for each month that closed any, which is not worth a shuffle.
+    write = dimension.stage(rows, stored, mark=mark, arranged=set(stored.definition.partitioned_by) <= {"current"})
+    is_correction = corrects and applied[str(day)] != mark.writer
+    notes = {_SNAPSHOTS: {**applied, str(day): mark.writer}}
+    return replace(write, notes=notes, metrics={CORRECTION_APPLIED: 1} if is_correction else {})

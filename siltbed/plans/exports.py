@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ from siltbed.sources.landing import LandingFolder
 from siltbed.tables import Lake, Mark, StagedWrite, Table, TableDefinition
 
 EXCEPTIONS_TABLE = "landing.export_exceptions"
+_LONGEST_NAME = 100
 
 
 @dataclass(frozen=True)
@@ -42,8 +44,10 @@ class ExportLoader:
     database: str = "raw"
 
     def table(self, entity: str) -> Table:
-        """An entity's table. Characters that a table name cannot hold are spelled by their code."""
+        """An entity's table. Characters that a name cannot hold are spelled by their code; a long one is hashed."""
         name = re.sub("[^a-z0-9]", lambda found: f"_{ord(found[0]):x}_", entity)
+        if len(name) > _LONGEST_NAME:
+            name = f"{name[:_LONGEST_NAME]}_{hashlib.sha256(entity.encode()).hexdigest()[:24]}"
         return self.lake.create(f"{self.database}.{name}", TableDefinition(self.schemas[entity]))
 
     def append(self, run: Run, entities: Sequence[str] | None = None) -> None:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from siltbed.errors import MissingFiles
 from siltbed.functions.expressions import date_array, literal, midnight, quote, quote_all
@@ -16,12 +20,12 @@ from siltbed.operators.thresholds import Breach, Thresholds
 from siltbed.plans.exceptions import as_exceptions, write_bad_records
 from siltbed.plans.runs import SIDE_TABLE, Run, SourceCounts
 from siltbed.runtime import Workspace
+from siltbed.sources import schemas
 from siltbed.sources.feeds import CSV, IS_RECORD, Feed, counts_per_file, well_formed
 from siltbed.sources.landing import Landing
-from siltbed.sources.schemas import SchemaRepository, csv_field_types, json_field_types, schema_of
 from siltbed.sources.sql import SqlTemplate
 from siltbed.sources.timeslice import Timeslice
-from siltbed.tables import Lake, Mark, StagedWrite
+from siltbed.tables import Lake, StagedWrite
 from siltbed.tables.lake import split_name
 
 SAVED_SCHEMAS = "_schemas"
@@ -46,7 +50,7 @@ class FileCount(NamedTuple):
 class Intake:
     """What one source delivers to a run: the select items `columns` of its good `records`.
 
-    Its `files` are counted, and its `exceptions` staged, while the run goes on.
+    Its `files` are counted while the run goes on. `stage_exceptions` is told which of the run's loads are refused.
     """
 
     name: str
@@ -54,7 +58,7 @@ class Intake:
     records: DataFrame
     columns: Sequence[str]
     files: Future[list[FileCount]]
-    exceptions: Future[StagedWrite] | None = None
+    stage_exceptions: Callable[[Collection[date | None]], StagedWrite] | None = None
 
     def rows(self, without_days: Collection[date] = ()) -> DataFrame:
         """The good rows, leaving out those of the given file dates."""
@@ -85,8 +89,8 @@ class FileSource:
     """A feed of landed files.
 
     `lineage` maps any of filename, timeslice, context_id and load_time to the column that should hold it.
-    With `infer_schema`, the feed's schema gives only the names in a CSV header: types come from the first
-    file ever loaded, and are saved in the lake for later runs.
+    With `infer_schema`, the feed's schema gives at most the names in a CSV header: the rest comes from the first
+    file ever loaded, and is saved in the lake for later runs.
     """
 
     name: str
@@ -115,7 +119,7 @@ class FileSource:
         if self.required and not files.result():
             raise MissingFiles(f"{self.name} has no files for {run.timeslice}")
         records = lines.where(IS_RECORD)
-        exceptions = work.start(lambda: self._stage_exceptions(lake, records, files.result(), run))
+        exceptions = partial(self._stage_exceptions, lake, records, files, run)
         columns = [*quote_all(feed.schema.names), *self.lineage_columns(run)]
         return Intake(self.name, self.thresholds, well_formed(records), columns, files, exceptions)
 
@@ -123,27 +127,59 @@ class FileSource:
         """Select items for the lineage of rows that have `file_path` and `file_date`."""
         return [f"{LINEAGE[kind](run)} AS {quote(column)}" for kind, column in self.lineage.items()]
 
-    def _stage_exceptions(self, lake: Lake, records: DataFrame, files: Sequence[FileCount], run: Run) -> StagedWrite:
-        exceptions, count = as_exceptions(records, self.feed.name, run), sum(file.exceptions for file in files)
-        if self.bad_records_path and count:
+    def with_declared_lineage(self, rows: DataFrame, declared: StructType) -> DataFrame:
+        """`rows` with the times among this source's lineage in the types that a table has `declared` for them.
+
+        As a TIMESTAMP, the load time is its instant, and a timeslice is midnight in the session's zone.
+        """
+        kinds = {column.lower(): kind for kind, column in self.lineage.items()}
+        unzoned = {column.name.lower() for column in rows.schema if column.dataType == TimestampNTZType()}
+        for column in declared:
+            if column.name.lower() in unzoned & kinds.keys() and column.dataType != TimestampNTZType():
+                is_instant = kinds[column.name.lower()] == "load_time" and column.dataType == TimestampType()
+                value = f"CAST({quote(column.name)} AS STRING) || 'Z'" if is_instant else quote(column.name)
+                rows = rows.withColumn(column.name, F.expr(value).cast(column.dataType))
+        return rows
+
+    def _stage_exceptions(
+        self, lake: Lake, records: DataFrame, files: Future[list[FileCount]], run: Run, refused: Collection[date | None]
+    ) -> StagedWrite:
+        loads = defaultdict(list)
+        for file in files.result():
+            loads[file.day if run.by_day else None].append(file)
+        counts = {day: sum(file.exceptions for file in own) for day, own in loads.items()}
+        exceptions = as_exceptions(records, self.feed.name, run)
+        if self.bad_records_path and any(counts.values()):
             write_bad_records(exceptions, lake.root / self.bad_records_path, run)
+
+        def label(day: date | None) -> str:
+            """A refused load comes again, and its exceptions are new unless it was read just as before."""
+            outcome = f" refused {counts.get(day)}/{sum(file.records for file in loads.get(day, ()))}"
+            return f" {self.name}{outcome if day in refused else ''}"
+
         table = lake.create(self.exceptions_table or f"{self.name}_exceptions", SIDE_TABLE)
-        return table.stage(exceptions, mark=Mark(f"{run.run_id}:{self.name}", run.sequence), row_count=count)
+        due = run.due(table, exceptions, counts, label)
+        return table.stage(due.rows, mark=due.mark, row_count=due.row_count)
 
     def _with_saved_schema(self, lake: Lake, landing: Landing, run: Run) -> Feed:
-        repository = SchemaRepository(lake.root / SAVED_SCHEMAS)
+        repository = schemas.SchemaRepository(lake.root / SAVED_SCHEMAS)
         if repository.get(self.name) is None:
             first_day = landing.lines(self.feed.pattern, run.timeslice).selectExpr("min(file_date)").first()[0]
             if first_day is None:
                 raise MissingFiles(f"{self.name} has no schema, and no file for {run.timeslice} to infer one from")
-            first = Timeslice.of(first_day)
-            if self.feed.format == CSV:
-                fields = csv_field_types(self.feed, landing, first, per=["file_date"]).orderBy("field_no")
-            else:
-                fields = json_field_types(landing.lines(self.feed.pattern, first), ["file_date"]).orderBy("field_name")
-            repository.save(self.name, schema_of(fields.collect()))
+            repository.save(self.name, self._inferred_schema(landing, Timeslice.of(first_day)))
         return replace(self.feed, schema=repository.get(self.name))
 
+    def _inferred_schema(self, landing: Landing, day: Timeslice) -> StructType:
+        if self.feed.format != CSV:
+            return schemas.json_schema(schemas.json_field_types(self.feed.lines(landing, day), ["file_date"]))
+        names = self.feed.schema.names or self.feed.header_names(landing, day)
+        if not names:
+            raise MissingFiles(f"{self.name} has no header on {day} to take its field names from")
+        named = replace(self.feed, schema=schemas.text_schema(names))
+        fields = schemas.csv_field_types(named, landing, day, per=["file_date"])
+        return schemas.schema_of(fields.orderBy("field_no").collect())
+
 
 @dataclass(frozen=True)
 class SqlSource:

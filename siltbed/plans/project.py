@@ -10,7 +10,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from functools import cached_property
 from importlib.resources.abc import Traversable
 from pkgutil import resolve_name
@@ -19,6 +19,7 @@ from typing import Any
 
 import yaml
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from siltbed.functions.expressions import escaped
 from siltbed.operators.constraints import Rule
@@ -35,7 +36,8 @@ from siltbed.sources.timeslice import PathPattern
 from siltbed.tables import Lake, TableDefinition, ddl
 from siltbed.tables.lake import split_name
 
-_FEED_SETTINGS = ("format", "separator", "timestamp_format")
+_FEED_SETTINGS = ("format", "header", "separator", "timestamp_format")
+_TABLE_SETTINGS = ("month_of", "partitioned_by", "properties")
 
 
 @dataclass(frozen=True)
@@ -49,13 +51,24 @@ class Project:
         return sorted(file.name.removesuffix(".yaml") for file in files if file.name.endswith(".yaml"))
 
     def dataflow(
-        self, name: str, lake: Lake, landing: Landing | None = None, transform: Transform | None = None
+        self,
+        name: str,
+        lake: Lake,
+        landing: Landing | None = None,
+        transform: Transform | None = None,
+        source_options: Mapping[str, Mapping[str, Any]] | None = None,
     ) -> Dataflow:
-        """The dataflow `name` over a lake. `transform` replaces the `module:function` that it names."""
+        """The dataflow `name` over a lake.
+
+        `transform` replaces the `module:function` that it names, and `source_options` settings of its sources.
+        """
         settings = self._yaml(f"dataflows/{name}.yaml")
         if not settings:
             raise ValueError(f"the project has no dataflow {name!r}; choose from {self.dataflow_names()}")
-        sources = [self._source(dataset, declared) for dataset, declared in settings.pop("sources").items()]
+        own, options = settings.pop("sources"), source_options or {}
+        if unknown := set(options) - set(own):
+            raise ValueError(f"{name} has no source {', '.join(sorted(unknown))}")
+        sources = [self._source(dataset, {**(own[dataset] or {}), **options.get(dataset, {})}) for dataset in own]
         targets = [self._target(lake, table, declared) for table, declared in settings.pop("targets", {}).items()]
         named = settings.pop("transform", None)
         transform = transform or (resolve_name(named) if named else unchanged)
@@ -110,7 +123,7 @@ class Project:
 
         schema_name = settings.pop("schema", name)
         if settings.get("infer_schema"):
-            schema = text_schema(settings.pop("header", ()))
+            schema = text_schema(settings.pop("header") if isinstance(settings.get("header"), list) else ())
         elif (schema := SchemaRepository(declared=self.root.joinpath("schemas")).get(schema_name)) is None:
             raise ValueError(f"the project has no schema {schema_name}; declare it or set infer_schema")
         reading = {key: settings.pop(key) for key in _FEED_SETTINGS if key in settings}
@@ -118,11 +131,16 @@ class Project:
         return FileSource(name, feed, **_known(settings, FileSource, name))
 
     def _target(self, lake: Lake, name: str, declared: Mapping[str, Any] | None) -> Target:
+        """A target may add `columns`, a `path`, partitions and `properties` to the `definition` that it names."""
         settings = _with_tuples(declared or {})
         path = settings.pop("path", None)
         template = settings.pop("definition", None)
         definition = self.definition(template, lake, name, path) if template else TableDefinition()
-        own = TableDefinition(partitioned_by=settings.pop("partitioned_by", ()), location=path)
+        if added := settings.pop("columns", ()):
+            columns = [*(definition.schema or ()), *StructType.fromDDL(", ".join(added))]
+            definition = replace(definition, schema=StructType(columns))
+        layout = {key: settings.pop(key) for key in _TABLE_SETTINGS if key in settings}
+        own = TableDefinition.from_dict({"location": path, **layout})
         if "change_log" in settings:
             settings["change_log"] = ChangeLog(**_known(_with_tuples(settings["change_log"]), ChangeLog, name))
         return Target(name, definition.completed_by(own), **_known(settings, Target, name))

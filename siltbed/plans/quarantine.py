@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -18,8 +21,10 @@ def quarantine_of(lake: Lake, name: str) -> Table:
     return lake.create(f"{name}_quarantine", SIDE_TABLE)
 
 
-def stage_quarantine(lake: Lake, name: str, rejected: DataFrame, run: Run, row_count: int | None = None) -> StagedWrite:
-    """Stage the rows that the table `name` rejected, stamped with the run that brought them.
+def stage_quarantine(
+    lake: Lake, name: str, rejected: DataFrame, run: Run, counts: Mapping[date | None, int] | None = None
+) -> StagedWrite:
+    """Stage the rows that the table `name` rejected, stamped with the run that brought them; see `Run.due`.
 
     A column that the quarantine already has with another type is stored as `<column>_<type>`.
     """
@@ -31,12 +36,17 @@ def stage_quarantine(lake: Lake, name: str, rejected: DataFrame, run: Run, row_c
     stamped = rejected.selectExpr(
         "*", f"{literal(run.run_id)} AS {RUN_ID}", f"{literal(str(run.timeslice))} AS {RUN_TIMESLICE}"
     )
-    return quarantine.stage(stamped, merge_schema=True, mark=run.mark, row_count=row_count)
+    if counts is None:
+        return quarantine.stage(stamped, merge_schema=True, mark=run.mark)
+    due = run.due(quarantine, stamped, counts)
+    return quarantine.stage(due.rows, merge_schema=True, mark=due.mark, row_count=due.row_count)
 
 
-def quarantined_keys(lake: Lake, name: str, keys: StructType) -> DataFrame:
-    """The `keys` of the rows that the table `name` rejected, with the `day` of their run if it had one."""
+def quarantined_keys(lake: Lake, name: str, keys: StructType, run_ids: Mapping[date, str]) -> DataFrame:
+    """The `keys` and the `day` of the rows that the table `name` rejected in the given run of each day."""
     stored = quarantine_of(lake, name).snapshot()
     if not stored.folders:
         return no_rows(lake.spark, StructType(list(keys)).add("day", "date"))
-    return stored.read().selectExpr(*quote_all(keys.names), f"try_cast({RUN_TIMESLICE} AS DATE) AS day")
+    runs = "".join(f", {literal(f'{day}{run_id}')}" for day, run_id in run_ids.items())
+    rejected = stored.read().where(f"{RUN_TIMESLICE} || {RUN_ID} IN (NULL{runs})")
+    return rejected.selectExpr(*quote_all(keys.names), f"try_cast({RUN_TIMESLICE} AS DATE) AS day")

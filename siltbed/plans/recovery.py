@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +15,8 @@ from siltbed.plans.targets import Target
 from siltbed.runtime import Workspace
 from siltbed.sources.feeds import Feed, malformed, well_formed
 from siltbed.sources.timeslice import ALL_DATES
-from siltbed.tables import Lake, Mark, Snapshot, Table
+from siltbed.tables import Lake, Mark, Snapshot, StagedWrite, Table
+from siltbed.tables.snapshot import PINNED
 
 # The save modes in which rows that come late cannot displace newer ones.
 _ORDERLESS_MODES = ("append", "type4_merge", "type4_append")
@@ -23,7 +24,7 @@ _ORDERLESS_MODES = ("append", "type4_merge", "type4_append")
 
 def reprocess(exceptions: Table, corrected: Feed, recovered: Table) -> None:
     """Read a feed's exceptions again with `corrected` settings, and move those that now parse to `recovered`."""
-    move = _Move.begin(exceptions, recovered, f"reprocess:{exceptions.name}:{corrected.name}")
+    move = _Move.begin(exceptions, f"reprocess:{exceptions.name}:{corrected.name}")
     if not move.examined.folders:
         return
     stored, of_feed = move.examined.read(), f"feed = {literal(corrected.name)}"
@@ -42,7 +43,7 @@ def release(lake: Lake, target: Target) -> None:
     if target.mode not in _ORDERLESS_MODES:
         raise ValueError(f"rows cannot be released out of turn in the save mode {target.mode}")
     table = lake.table(target.name)
-    move = _Move.begin(quarantine_of(lake, target.name), table, f"release:{target.name}")
+    move = _Move.begin(quarantine_of(lake, target.name), f"release:{target.name}")
     if not move.examined.folders:
         return
     rows, rules = move.examined.read().drop(BROKEN_RULES), target.rules(table.snapshot().definition)
@@ -55,22 +56,25 @@ def release(lake: Lake, target: Target) -> None:
 class _Move:
     """Takes rows out of `source` exactly once: first they are written elsewhere under `mark`, then removed.
 
-    If an earlier move stopped between its two writes, this one examines the same rows and only finishes it.
+    The source notes which of its folders are being examined until the move is finished. So if one stops between
+    its two writes, the next of its writer examines the same rows under the same mark, and only finishes it.
     """
 
     source: Table
-    latest: Snapshot
     examined: Snapshot
     mark: Mark
 
     @staticmethod
-    def begin(source: Table, destination: Table, writer: str) -> _Move:
-        latest = source.snapshot()
-        written_up_to = destination.snapshot().marks.get(writer, -1)
-        unfinished = written_up_to > latest.marks.get(writer, -1)
-        examined = source.snapshot(written_up_to) if unfinished else latest
-        return _Move(source, latest, examined, Mark(writer, examined.version))
+    def begin(source: Table, writer: str) -> _Move:
+        stored = source.snapshot()
+        new = {"writer": writer, "sequence": stored.version, "folders": stored.folders}
+        move = stored.notes.get(PINNED, new)
+        if move["writer"] != writer:
+            raise ValueError(f"{move['writer']} stopped halfway through {source.name}; run it again first")
+        if move is new and stored.folders:
+            StagedWrite(source, notes={PINNED: move}).publish()
+        return _Move(source, source.snapshot().with_folders(move["folders"]), Mark(writer, move["sequence"]))
 
     def finish(self, remaining: DataFrame) -> None:
         """Replace the examined rows by those `remaining`. Rows that have arrived since stay as they are."""
-        self.source.stage(remaining, self.latest.with_folders(self.examined.folders), mark=self.mark).publish()
+        replace(self.source.stage(remaining, self.examined), notes={PINNED: None}).publish()

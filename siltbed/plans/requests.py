@@ -21,19 +21,19 @@ logger = logging.getLogger(__name__)
 _REPLACING_MODES = ("overwrite", "partition_load")
 
 
-def requested_runs(requests: DataFrame) -> list[Run]:
-    """The requests as runs, in order. Any save mode but overwrite and partition_load appends.
+def requested_runs(requests: DataFrame) -> dict[int, Run]:
+    """The run of each request by its number, in order. Any save mode but overwrite and partition_load appends.
 
     A run's id is `request:<request_no>`, so going through the table again skips the requests that are done.
     """
-    return [
-        Run(
+    return {
+        request.request_no: Run(
             _timeslice(request),
             request.save_mode if request.save_mode in _REPLACING_MODES else "append",
             run_id=f"request:{request.request_no}",
         )
         for request in sorted(requests.collect(), key=lambda request: request.request_no)
-    ]
+    }
 
 
 def matching_files(requests: DataFrame, feeds: Mapping[Feed, Landing]) -> DataFrame:
@@ -41,7 +41,7 @@ def matching_files(requests: DataFrame, feeds: Mapping[Feed, Landing]) -> DataFr
     wanted = {request.request_no: _timeslice(request) for request in requests.collect()}
     matches = ", ".join(f"if({dates.condition('file_date')}, {number}L, NULL)" for number, dates in wanted.items())
     files = (
-        landing.lines(feed.pattern)
+        feed.lines(landing)
         .groupBy("file_path", "file_date")
         .agg(F.expr(f"count_if({feed.is_record}) AS records"))
         .selectExpr(

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, date, datetime
 from typing import Any
 
-from siltbed.functions.expressions import literal
+from pyspark.sql import DataFrame
+
+from siltbed.functions.expressions import date_array, literal
 from siltbed.functions.literals import control_rows
 from siltbed.operators.thresholds import Breach
 from siltbed.sources.timeslice import Timeslice
-from siltbed.tables import Lake, Mark, StagedWrite, TableDefinition
+from siltbed.tables import Lake, Mark, StagedWrite, Table, TableDefinition
 from siltbed.tables.definition import APPEND_ONLY, AUTO_COMPACT, OPTIMIZE_WRITE
 
 SUCCEEDED, REFUSED, FAILED = "succeeded", "refused", "failed"
 
+# Runs that load day by day find each row's day in this lineage column.
+DAY_COLUMN = "_timeslice"
+
 AUDIT_TABLE = "audit.loads"
 _AUDIT_COLUMNS = """
     dataflow STRING, context_id STRING, timeslice STRING, load_time TIMESTAMP_NTZ, status STRING,
@@ -34,10 +39,11 @@ SIDE_TABLE = TableDefinition(properties={OPTIMIZE_WRITE: "true"})
 
 @dataclass(frozen=True)
 class Run:
-    """One run of a job. Running again under the same `run_id` and `sequence` completes it, never repeats it.
+    """One run of a job. Running a timeslice again under the same `run_id` completes it, never repeats it.
 
     `save_mode` overrides the mode of every target. With `by_day`, each file date is a load of its own, with
-    its own context id, thresholds and audit record, although one set of Spark jobs handles all of them.
+    its own context id, thresholds and audit record, although one set of Spark jobs handles all of them; running
+    again then loads just the days that were refused or had not landed. Streams number their batches in `sequence`.
     """
 
     timeslice: Timeslice = field(default_factory=Timeslice.today)
@@ -50,7 +56,30 @@ class Run:
 
     @property
     def mark(self) -> Mark:
-        return Mark(self.run_id, self.sequence)
+        return Mark(self.run_id, self.sequence, (self.load_name(),))
+
+    def load_name(self, day: date | None = None) -> str:
+        """What the load of one file date is called, or that of the whole timeslice."""
+        return str(day or self.timeslice)
+
+    def due(
+        self,
+        table: Table,
+        rows: DataFrame,
+        counts: Mapping[date | None, int],
+        label: Callable[[date | None], str] = lambda day: "",
+    ) -> Due:
+        """What `table` has not taken yet of `rows`, which have these `counts` by load.
+
+        An attempt that stopped may have left its days in some tables and not in others. `label` tells apart
+        several writes of one load into the same table.
+        """
+        names = {day: self.load_name(day) + label(day) for day in (counts if self.by_day else [None])}
+        taken = table.snapshot().parts_taken(self.mark)
+        left = {day: name for day, name in names.items() if name not in taken} or names
+        if done := sorted(names.keys() - left.keys()):
+            rows = rows.where(f"NOT array_contains({date_array(done)}, CAST({DAY_COLUMN} AS DATE))")
+        return Due(rows, sum(counts.get(day, 0) for day in left), replace(self.mark, parts=tuple(left.values())))
 
     def context_id(self, day: date | None = None) -> str:
         return f"{self.run_id}/{day}" if day else self.run_id
@@ -60,6 +89,15 @@ class Run:
         return f"{literal(self.run_id + '/')} || CAST({day} AS DATE)" if self.by_day else literal(self.run_id)
 
 
+@dataclass(frozen=True)
+class Due:
+    """Rows to write under `mark`. If the table has that mark already, it takes none of them."""
+
+    rows: DataFrame
+    row_count: int
+    mark: Mark
+
+
 @dataclass(frozen=True)
 class SourceCounts:
     paths: Sequence[str]
@@ -91,7 +129,7 @@ class LoadRecord:
 
     @staticmethod
     def of(dataflow: str, run: Run, status: str, day: date | None = None, **details: Any) -> LoadRecord:
-        return LoadRecord(dataflow, run.context_id(day), str(day or run.timeslice), run.load_time, status, **details)
+        return LoadRecord(dataflow, run.context_id(day), run.load_name(day), run.load_time, status, **details)
 
 
 def stage_audit(lake: Lake, records: Sequence[LoadRecord], mark: Mark | None = None) -> StagedWrite:
@@ -99,7 +137,12 @@ def stage_audit(lake: Lake, records: Sequence[LoadRecord], mark: Mark | None = N
     return lake.create(AUDIT_TABLE, _AUDIT).stage(rows, mark=mark, row_count=len(records))
 
 
-def is_complete(lake: Lake, mark: Mark) -> bool:
-    """Whether a run has stored its audit record, which is the last thing it publishes."""
+def completion(dataflow: str, run: Run, loads: Collection[str] = ()) -> Mark:
+    """The mark of the audit records that say that these `loads` of a run succeeded."""
+    return Mark(f"{dataflow}:{run.run_id}", run.sequence, tuple(loads))
+
+
+def completed_loads(lake: Lake, dataflow: str, run: Run) -> set[str]:
+    """The loads under a run's id that have stored their audit record, which is the last thing they publish."""
     audit = lake.table(AUDIT_TABLE)
-    return audit.exists() and audit.snapshot().has(mark)
+    return audit.snapshot().parts_taken(completion(dataflow, run)) if audit.exists() else set()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property, partial
 from typing import TYPE_CHECKING
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from siltbed.errors import SchemaMismatch
 from siltbed.functions.expressions import none_null, quote_all
+from siltbed.functions.literals import no_rows
 from siltbed.operators import merge
 from siltbed.operators.constraints import Rule, accepted, breaks_any
 from siltbed.operators.scd2 import HELD
@@ -19,25 +21,33 @@ from siltbed.plans.dimension import stage_snapshot
 from siltbed.plans.quarantine import quarantined_keys
 from siltbed.plans.runs import Run
 from siltbed.plans.type4 import Incoming, Type4Tables
-from siltbed.tables import Lake, Replace, StagedWrite, Table
+from siltbed.tables import Lake, Mark, Replace, StagedWrite, Table
 
 if TYPE_CHECKING:
     from siltbed.plans.targets import Target
 
+# The load type of the modes that replace all rows. That of any other mode is its name.
+FULL_LOAD = "full_load"
+
 
 @dataclass(frozen=True)
 class Batch:
-    """What a save mode is given: the `columns` of the `checked` rows, of which `row_count` pass all `rules`."""
+    """What a save mode is given: the `columns` of the `checked` rows, of which `row_count` pass all `rules`.
+
+    Those fall into `buckets` and, if they are changes, were made from `first_day` on.
+    """
 
     target: Target
     lake: Lake
     table: Table
     run: Run
+    mark: Mark
     checked: DataFrame
     columns: Sequence[str]
     rules: Sequence[Rule]
     row_count: int
     buckets: Collection[int]
+    first_day: date
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -56,13 +66,20 @@ class SaveMode:
     """`needs` names a setting that the target must have. Modes that need none never read the table.
 
     A mode that `takes_snapshots` treats the keys that a load lacks as deleted. One that `replaces_columns` is
-    not bound by the stored ones.
+    not bound by the stored ones. One that `derives_rows` stores something other than what it is given, so its
+    tables take no other mode; only a full load can rebuild them, if the mode has a way to `reload`.
     """
 
     stage: Callable[[Batch], list[StagedWrite]]
     needs: str | None = None
     takes_snapshots: bool = False
     replaces_columns: bool = False
+    derives_rows: bool = False
+    reload: Callable[[Batch], list[StagedWrite]] | None = None
+
+
+def load_type(mode: str) -> str:
+    return FULL_LOAD if mode in ("overwrite", "overwrite_schema") else mode
 
 
 def _write(replacing: Replace, batch: Batch) -> list[StagedWrite]:
@@ -72,7 +89,7 @@ def _write(replacing: Replace, batch: Batch) -> list[StagedWrite]:
             return []
         replacing = Replace.NOTHING
     write = batch.table.stage(
-        batch.rows, replacing, merge_schema=batch.target.merge_schema, mark=batch.run.mark, row_count=batch.row_count
+        batch.rows, replacing, merge_schema=batch.target.merge_schema, mark=batch.mark, row_count=batch.row_count
     )
     return [write]
 
@@ -99,6 +116,18 @@ def _apply_changes(batch: Batch) -> list[StagedWrite]:
     return _merge(batch, newest_changes(batch.rows, log), log.keys, clauses, unique=True)
 
 
+def _reapply_changes(batch: Batch) -> list[StagedWrite]:
+    """The table as a merge of the changes into no rows would leave it."""
+    target, log, stored = batch.target, batch.target.change_log, batch.table.snapshot().definition
+    if not batch.row_count:
+        return []
+    if target.merge_schema or stored.schema is None:
+        stored = stored.accepting(batch.rows.schema, add_columns=True)
+    nothing, clauses = no_rows(batch.lake.spark, stored.schema), merge.apply_changes(log, target.on_insert)
+    rows = merge.rows_with(merge.merge(nothing, newest_changes(batch.rows, log), log.keys, clauses), merge.INSERTED)
+    return [batch.table.stage(rows, Replace.ALL_ROWS, merge_schema=True, mark=batch.mark)]
+
+
 def _scd2(batch: Batch) -> list[StagedWrite]:
     target, day = batch.target, batch.run.timeslice.single_day()
     if day is None:
@@ -107,17 +136,25 @@ def _scd2(batch: Batch) -> list[StagedWrite]:
     if not target.keep_first:
         merge.require_unambiguous(snapshot, snapshot, target.keys)
     holds = partial(quarantined_keys, batch.lake, target.name, snapshot.select(*quote_all(target.keys)).schema)
-    return [stage_snapshot(batch.table, snapshot, target.keys, day, holds)]
+    return [stage_snapshot(batch.table, snapshot, target.keys, day, batch.mark, holds)]
 
 
 def _type4_versioned(batch: Batch) -> list[StagedWrite]:
     tables, incoming = _type4_load(batch, insert_only=False)
-    return tables.stage_versioned(incoming, batch.run.mark, batch.target.corrections_win)
+    return tables.stage_versioned(incoming, batch.mark, batch.target.corrections_win)
 
 
 def _type4_appended(batch: Batch) -> list[StagedWrite]:
     tables, incoming = _type4_load(batch, insert_only=True)
-    return tables.stage_appended(incoming, batch.run.mark)
+    return tables.stage_appended(incoming, batch.mark)
+
+
+def _type4_reloaded(insert_only: bool, batch: Batch) -> list[StagedWrite]:
+    """As in any overwrite, an empty batch replaces nothing."""
+    if not batch.row_count:
+        return []
+    tables, incoming = _type4_load(batch, insert_only)
+    return tables.stage_afresh(incoming, batch.mark, versioned=not insert_only)
 
 
 def _merge(
@@ -128,7 +165,7 @@ def _merge(
         keys,
         clauses,
         merge_schema=batch.target.merge_schema,
-        mark=batch.run.mark,
+        mark=batch.mark,
         unique_source=unique,
         buckets=batch.buckets,
         unstored=[HELD],
@@ -142,7 +179,7 @@ def _type4_load(batch: Batch, insert_only: bool) -> tuple[Type4Tables, Incoming]
         raise SchemaMismatch(f"history loads work out {sorted(taken)} themselves; rename those columns")
     batch.table.snapshot().definition.accepting(batch.rows.schema, target.merge_schema)
     tables = Type4Tables.open(batch.lake, target.name, target.change_log, insert_only=insert_only)
-    return tables, Incoming(batch.rows, batch.row_count, batch.buckets)
+    return tables, Incoming(batch.rows, batch.row_count, batch.buckets, batch.first_day)
 
 
 SAVE_MODES = {
@@ -152,8 +189,9 @@ SAVE_MODES = {
     "partition_load": SaveMode(partial(_write, Replace.WRITTEN_PARTITIONS)),
     "merge": SaveMode(_upsert, needs="keys"),
     "merge_compare": SaveMode(_compare, needs="keys", takes_snapshots=True),
-    "merge_cdc": SaveMode(_apply_changes, needs="change_log"),
-    "scd2": SaveMode(_scd2, needs="keys", takes_snapshots=True),
-    "type4_merge": SaveMode(_type4_versioned, needs="change_log"),
-    "type4_append": SaveMode(_type4_appended, needs="change_log"),
+    "merge_cdc": SaveMode(_apply_changes, needs="change_log", derives_rows=True, reload=_reapply_changes),
+    "scd2": SaveMode(_scd2, needs="keys", takes_snapshots=True, derives_rows=True),
+    "type4_merge": SaveMode(_type4_versioned, "change_log", derives_rows=True, reload=partial(_type4_reloaded, False)),
+    "type4_append": SaveMode(_type4_appended, "change_log", derives_rows=True, reload=partial(_type4_reloaded, True)),
 }
+LOAD_TYPES = tuple(dict.fromkeys(map(load_type, SAVE_MODES)))

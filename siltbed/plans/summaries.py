@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
-from siltbed.operators.change_feed import VERSION, adjusted_totals
-from siltbed.tables import Lake, Mark, Table, TableDefinition
+from siltbed.operators.change_feed import VERSION, adjusted_totals, diff
+from siltbed.tables import Lake, Mark, StagedWrite, Table, TableDefinition
 from siltbed.tables.definition import APPEND_ONLY, OPTIMIZE_WRITE
 
+_LAST_VERSION = "last version"
+
 
 @dataclass(frozen=True)
 class StoredFeed:
@@ -25,6 +27,19 @@ class StoredFeed:
         properties = {APPEND_ONLY: "true", OPTIMIZE_WRITE: "false"}
         return StoredFeed(lake.create(name, TableDefinition(partitioned_by=(VERSION,), properties=properties)))
 
+    @staticmethod
+    def of_table(lake: Lake, name: str) -> StoredFeed:
+        """The feed that the loads of the table `name` keep, a version for each."""
+        return StoredFeed.open(lake, f"{name}_changes")
+
+    def stage_changes(self, write: StagedWrite, keys: Sequence[str]) -> StagedWrite:
+        """Stage what `write` does to a table with one row per key, from just the folders that it adds and replaces."""
+        before = write.table.snapshot()
+        after, version = write.applied_to(before), self.table.snapshot().notes.get(_LAST_VERSION, 0) + 1
+        replaced = before.with_folders(sorted(set(before.folders) - set(after.folders)))
+        changes = diff(replaced.read(), after.with_folders(write.folders).read(), keys, version)
+        return replace(self.table.stage(changes, merge_schema=True, mark=write.mark), notes={_LAST_VERSION: version})
+
     def since(self, first_version: int) -> DataFrame:
         return self.table.read().where(f"{VERSION} >= {first_version}")
 

@@ -11,23 +11,22 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from siltbed.errors import ConstraintViolation
-from siltbed.functions.expressions import none_null, null_column, quote_all
+from siltbed.errors import ConstraintViolation, LoadTypeRefused
+from siltbed.functions.expressions import literal, none_null, null_column, quote_all
 from siltbed.operators import constraints
 from siltbed.operators.constraints import Rule
 from siltbed.operators.dedupe import first_per_key
 from siltbed.operators.versions import ChangeLog
 from siltbed.plans.quarantine import stage_quarantine
-from siltbed.plans.runs import Run, TargetCounts
-from siltbed.plans.save_modes import SAVE_MODES, Batch
+from siltbed.plans.runs import DAY_COLUMN, Run, TargetCounts
+from siltbed.plans.save_modes import FULL_LOAD, SAVE_MODES, Batch, SaveMode, load_type
+from siltbed.plans.summaries import StoredFeed
 from siltbed.plans.type4 import history_name
 from siltbed.runtime import Workspace
-from siltbed.tables import Lake, StagedWrite, TableDefinition
-from siltbed.tables.definition import APPEND_ONLY
+from siltbed.tables import Lake, Snapshot, StagedWrite, TableDefinition
+from siltbed.tables.definition import APPEND_ONLY, CHANGE_FEED
 
 QUARANTINE, FAIL = "quarantine", "fail"
-# Runs that load day by day find each row's day in this lineage column.
-DAY_COLUMN = "_timeslice"
 
 
 @dataclass(frozen=True)
@@ -75,6 +74,9 @@ class Target:
     checked, as a snapshot with repeated keys needs. `merge_schema` lets the table gain columns. In merges,
     `on_insert` and `on_update` set further columns from SQL over `source` and `target`. With
     `corrections_win`, type4_merge lets the change log's preference, not the stored copy, decide about a resend.
+
+    If a table with one row per key has the property enableChangeDataFeed, what each load does to its rows is
+    stored in `<name>_changes`.
     """
 
     name: str
@@ -105,6 +107,13 @@ class Target:
         implied = self.change_log.rules if self.change_log else []
         return stored.rules + [rule for rule in implied if rule.name not in declared]
 
+    def refusal(self, save_mode: str | None) -> str | None:
+        """Why a run may not ask for `save_mode` instead of the target's own, if it may not."""
+        own = SAVE_MODES[self.mode]
+        if save_mode in (None, self.mode) or not own.derives_rows or (save_mode == "overwrite" and own.reload):
+            return None
+        return f"{self.name} is kept by {self.mode}, and the save mode {save_mode} would damage it"
+
     def alter(self, lake: Lake) -> None:
         """Give the stored table, and its history if it has one, the checks and properties of `definition`."""
         checks, properties = self.definition.checks, self.definition.properties
@@ -123,9 +132,11 @@ class Target:
 
         The quarantine is written right away, and so are the rows of a mode that never reads the table.
         """
+        if refusal := self.refusal(run.save_mode):
+            raise LoadTypeRefused(refusal)
         target = replace(self, mode=run.save_mode or self.mode)
-        mode, table = SAVE_MODES[target.mode], lake.create(self.name, self.definition)
-        definition = table.snapshot().definition
+        table = lake.create(self.name, self.definition.sized_for(rows))
+        mode, definition = self._save_mode(run, table.snapshot()), table.snapshot().definition
         if mode.replaces_columns:
             definition = replace(definition, schema=None)
         rules, delivered = self.rules(definition), rows
@@ -133,21 +144,49 @@ class Target:
             rows = work.keep(first_per_key(rows.where(none_null(self.keys)), quote_all(self.keys), self.keep_first))
 
         complete = _with_absent_columns(rows, definition)
-        tallies = _tallies(complete, rules, definition, run.by_day)
+        tallies = _tallies(complete, rules, definition, self.change_log, run.by_day)
         rejected = constraints.rejected(complete, rules)
-        quarantined = sum(tally.quarantined for tally in tallies.values())
-        if quarantined and self.on_violation == FAIL:
+        quarantined = {day: tally.quarantined for day, tally in tallies.items()}
+        if (broken := sum(quarantined.values())) and self.on_violation == FAIL:
             example = rejected.select(constraints.BROKEN_RULES).first()[0]
-            raise ConstraintViolation(f"{quarantined} rows for {self.name} break constraints, such as {example}")
+            raise ConstraintViolation(f"{broken} rows for {self.name} break constraints, such as {example}")
         quarantine = work.start(partial(stage_quarantine, lake, self.name, rejected, run, quarantined))
 
         if mode.takes_snapshots and not tallies and delivered.isEmpty():
             # A day without any row is a missing snapshot, which must not empty the table.
             return CheckedLoad(target, tallies, quarantine, save=lambda: [])
-        written = sum(tally.written for tally in tallies.values())
+        due = run.due(table, complete, {day: tally.written for day, tally in tallies.items()})
         buckets = {bucket for tally in tallies.values() for bucket in tally.buckets}
-        save = partial(mode.stage, Batch(target, lake, table, run, complete, rows.columns, rules, written, buckets))
-        return CheckedLoad(target, tallies, quarantine, save if mode.needs else work.start(save).result)
+        first_day = min((tally.first_day for tally in tallies.values() if tally.first_day), default=date.max)
+        batch = Batch(
+            target, lake, table, run, due.mark, due.rows, rows.columns, rules, due.row_count, buckets, first_day
+        )
+        stage = partial(mode.stage, batch) if mode.needs else work.start(partial(mode.stage, batch)).result
+        return CheckedLoad(target, tallies, quarantine, partial(self._save, batch, stage))
+
+    def _save_mode(self, run: Run, stored: Snapshot) -> SaveMode:
+        own, asked = SAVE_MODES[self.mode], run.save_mode or self.mode
+        if run.by_day and load_type(asked) == FULL_LOAD and stored.parts_taken(run.mark):
+            # An earlier attempt has replaced the table with some of the run's days. The others must join them.
+            return own if own.derives_rows else SAVE_MODES["append"]
+        return replace(own, stage=own.reload) if own.derives_rows and asked != self.mode else SAVE_MODES[asked]
+
+    def _save(self, batch: Batch, stage: Callable[[], list[StagedWrite]]) -> list[StagedWrite]:
+        """The writes of a load that the table lacks, after those of its change feed."""
+        stored = batch.table.snapshot()
+        if stored.has(batch.mark):
+            return []
+        writes = stage()
+        if writes and self._row_keys and stored.definition.is_on(CHANGE_FEED):
+            return [StoredFeed.of_table(batch.lake, self.name).stage_changes(*writes, self._row_keys), *writes]
+        return writes
+
+    @property
+    def _row_keys(self) -> tuple[str, ...]:
+        """The columns that identify a stored row. Tables of versions, which are their own change feed, have none."""
+        if self.mode == "merge_cdc":
+            return self.change_log.keys
+        return () if SAVE_MODES[self.mode].derives_rows else self.keys
 
 
 def _with_absent_columns(rows: DataFrame, definition: TableDefinition) -> DataFrame:
@@ -157,13 +196,16 @@ def _with_absent_columns(rows: DataFrame, definition: TableDefinition) -> DataFr
     return rows.selectExpr("*", *map(null_column, absent)) if absent else rows
 
 
-def _tallies(rows: DataFrame, rules: list[Rule], definition: TableDefinition, by_day: bool) -> dict[date | None, Row]:
-    """One aggregation counts the `written` and the `quarantined` rows, and finds the `buckets` to be touched."""
-    broken = constraints.breaks_any(rules)
+def _tallies(
+    rows: DataFrame, rules: list[Rule], definition: TableDefinition, log: ChangeLog | None, by_day: bool
+) -> dict[date | None, Row]:
+    """One aggregation counts the `quarantined` rows, and the `written` ones with their `buckets` and `first_day`."""
+    broken, made = constraints.breaks_any(rules), f"greatest({log.day}, {literal(date.min)})" if log else "NULL"
     totals = [
         f"count_if(NOT {broken}) AS written",
         f"count_if({broken}) AS quarantined",
         f"{definition.bucket_set} FILTER (WHERE NOT {broken}) AS buckets",
+        f"min({made}) FILTER (WHERE NOT {broken}) AS first_day",
     ]
     day = F.expr(f"CAST({DAY_COLUMN if by_day else 'NULL'} AS DATE) AS day")
     return {tally.day: tally for tally in rows.groupBy(day).agg(*map(F.expr, totals)).collect()}

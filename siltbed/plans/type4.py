@@ -4,22 +4,26 @@ Loads may repeat and may come in any order; the tables end up the same. In the *
 carry validity dates and version numbers, which a load renumbers for the keys it touches. In the *append*
 form they carry none, and history only ever gains rows.
 
-A load reads only the buckets that its keys fall into, shuffles their rows once, and writes both tables from
-that one job. It returns its two writes with history first. Rows only move from current to history, so a stop
-between the two leaves a row in both tables, never in neither, and running the load again repairs it.
+A load reads only the buckets that its keys fall into, shuffles the rows of those keys once, and writes both tables
+from that one job. No load rewrites the history of other keys: the versioned form writes that of the keys it
+changes, which supersedes their earlier rows, and the append form reads only the months that its changes reach.
+
+A load returns its two writes with history first. Rows only move from current to history, so a stop between the two
+leaves a row in both tables, never in neither, and running the load again repairs it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from siltbed.functions.expressions import literal, quote, quote_all
+from siltbed.functions.expressions import literal, month_key, quote, quote_all
 from siltbed.operators.key_filter import USEFUL_KEYS, KeyFilter
-from siltbed.operators.skew import having_keys, is_small, small_input_bytes
+from siltbed.operators.skew import having_keys
 from siltbed.operators.versions import (
     FROM_CURRENT,
     FROM_FEED,
@@ -35,46 +39,45 @@ from siltbed.runtime import Workspace, input_bytes
 from siltbed.tables import Lake, Mark, Replace, Snapshot, StagedWrite, Table, TableDefinition
 from siltbed.tables.definition import APPEND_ONLY
 
-# Stored rows of other keys bypass the shuffle once the stored part is this many times the size of the load.
+# Stored rows of other keys bypass a shuffle once the stored part is this many times the size of the load.
 BYPASS_RATIO = 4
 
-# Both tables count their loads under this name. History is ahead only after a stop between the two writes.
-_LOADS = "type4 loads"
+# The append form counts its loads in both tables under this note. History is ahead only after a stop between the
+# two writes, and its other note then says on which day the changes of the unfinished loads begin.
+_LOADS, _FIRST_DAY = "type4 loads", "type4 first day"
+_NEW_ROWS = {"new_in_current": "active", "new_in_history": "NOT active"}
 
 
 @dataclass(frozen=True)
 class Incoming:
-    """Valid rows to load, with their number and the buckets into which they fall."""
+    """Valid rows to load, with their number, the buckets into which they fall and a day that none is before."""
 
     rows: DataFrame
     row_count: int
     buckets: Collection[int]
+    first_day: date = date.min
 
 
 @dataclass(frozen=True)
 class _Stored:
     """The part of one table that a load reads.
 
-    With a filter for a small load's `keys`, only the rows that pass are versioned anew and the others are
-    copied. Versioning a key that the load does not touch is harmless: it gets the values it already has.
+    With a filter for the load's `keys`, only the rows that pass are versioned anew. Versioning a key that the
+    load does not touch is harmless: it gets the values it already has.
     """
 
     snapshot: Snapshot
-    rows: DataFrame
     keys: KeyFilter | None = None
 
-    @staticmethod
-    def of(snapshot: Snapshot) -> _Stored:
-        return _Stored(snapshot, snapshot.read())
-
     @property
     def affected(self) -> DataFrame:
-        return self.keys.passing(self.rows) if self.keys else self.rows
+        return self.snapshot.read(of_keys=self.keys.passing) if self.keys else self.snapshot.read()
 
     def add_untouched(self, changed: DataFrame, *extra: str) -> DataFrame:
         if not self.keys:
             return changed
-        return changed.unionByName(self.keys.stopped(self.rows).selectExpr("*", *extra), allowMissingColumns=True)
+        untouched = self.snapshot.read(of_keys=self.keys.stopped)
+        return changed.unionByName(untouched.selectExpr("*", *extra), allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -89,14 +92,16 @@ class Type4Tables:
     def open(
         lake: Lake, name: str, log: ChangeLog, definition: TableDefinition | None = None, insert_only: bool = False
     ) -> Type4Tables:
-        """Both tables, created alike on first use. `insert_only` makes a new history refuse other writes."""
+        """Both tables, created alike on first use. `insert_only` lays a new history out for the append form."""
         current = lake.create(name, definition)
         stored = current.snapshot().definition
         if stored.bucket_by not in ((), log.keys):
             raise ValueError(f"{name} is bucketed by {list(stored.bucket_by)}, not by its keys {list(log.keys)}")
-        guard = {APPEND_ONLY: "true"} if insert_only else {}
-        location = stored.location and history_name(stored.location.rstrip("/"))
-        history = replace(stored, location=location, properties={**stored.properties, **guard})
+        history = replace(stored, location=stored.location and history_name(stored.location.rstrip("/")))
+        if insert_only:
+            history = replace(history, month_of=log.time, properties={**stored.properties, APPEND_ONLY: "true"})
+        else:
+            history = replace(history, supersede_by=log.keys)
         return Type4Tables(current, lake.create(history_name(name), history), log)
 
     def combined(self) -> DataFrame:
@@ -112,91 +117,133 @@ class Type4Tables:
         return misplaced_versions(self.combined(), self.log, f"table_name = {literal(self.current.name)}")
 
     def stage_versioned(self, incoming: Incoming, mark: Mark, corrections_win: bool = False) -> list[StagedWrite]:
-        """Stage a load of the versioned form.
+        """Stage a load of the versioned form. One that brings nothing new writes nothing.
 
         A resent change is ignored, unless `corrections_win`: then the log's own preference decides between
         the stored and the incoming copy.
         """
-        current, history = self._stored(incoming, input_bytes(incoming.rows) or 0)
+        if not any(table.snapshot().folders for table in (self.current, self.history)):
+            return self.stage_afresh(incoming, mark, versioned=True)
         prefer = (*self.log.prefer, f"{ORIGIN} DESC") if corrections_win else (ORIGIN, *self.log.prefer)
-        changes = self._versioned(_candidates(current.affected, history.affected, incoming.rows), incoming, prefer)
-        changes, counts = _counting_new(changes)
-        rows = history.add_untouched(current.add_untouched(changes))
-        writes = self._stage_both(rows, rows.columns, current.snapshot, history.snapshot)
-        return self._completing(writes, mark, counts.get if incoming.row_count else {})
+        with Workspace(incoming.rows.sparkSession) as work:
+            changed = incoming if corrections_win else self._summed_up(work.keep(self._changed_keys(incoming)))
+            if not changed.row_count:
+                return [StagedWrite(self.current, metrics=dict.fromkeys(_NEW_ROWS, 0))]
+            current, history = self._stored(changed)
+            arriving = current.keys.passing(incoming.rows) if current.keys else incoming.rows
+            arriving = arriving.where(F.expr(self._layout.bucket).isin(*changed.buckets))
+            changes = self._versioned(_candidates(current.affected, history.affected, arriving), changed, prefer)
+            changes, counts = _counting_new(changes)
+            rows, replaced = current.add_untouched(changes), Replace.WRITTEN_KEYS
+            if not (history.keys and history.snapshot.definition.supersede_by == self.log.keys):
+                rows, replaced = history.add_untouched(rows), history.snapshot
+            return _marked(self._stage_both(rows, rows.columns, current.snapshot, replaced), mark, counts)
 
     def stage_appended(self, incoming: Incoming, mark: Mark) -> list[StagedWrite]:
-        """Stage a load of the append form. Of history, only the key, time and flag of recent changes are read."""
-        log = self.log
+        """Stage a load of the append form. Of history, only the key, time and flag of recent months are read.
+
+        Older changes can neither repeat nor supersede an incoming one. The old rows that a load moves out of the
+        current table are filed under the load's first month, so that it adds files to few partitions.
+        """
+        log, first_day = self.log, incoming.first_day
         if _load_count(self.history) > _load_count(self.current):
-            # A stopped load may have left rows of any key and age in both tables, so this one repairs them all.
-            current, history = (_Stored.of(table.snapshot()) for table in (self.current, self.history))
-            known = history.rows
+            # Any current row may be one that a stopped load has appended, so this one checks them all.
+            first_day = min(first_day, date.fromisoformat(self.history.snapshot().notes[_FIRST_DAY]))
+            current, known = _Stored(self.current.snapshot()), self.history.snapshot().since(first_day).read()
         else:
-            current, history = self._stored(incoming, input_bytes(incoming.rows) or 0)
-            known = self._not_older_than(incoming, history)
-        if history.snapshot.folders:
+            current, history = self._stored(incoming, BYPASS_RATIO)
+            known = history.affected
+        if known.columns:
             known = known.select(*quote_all([*log.keys, log.time, log.flag]))
 
         prefer = (f"{ORIGIN} = '{FROM_HISTORY}' DESC", ORIGIN, *log.prefer)
         changes = self._versioned(_candidates(current.affected, known, incoming.rows), incoming, prefer)
         changes, counts = _counting_new(changes.where(f"{ORIGIN} <> '{FROM_HISTORY}'"))
         rows = current.add_untouched(changes, "true AS active")
-        columns = [name for name in rows.columns if name not in VALIDITY_COLUMNS]
-        writes = self._stage_both(rows, columns, current.snapshot, Replace.NOTHING)
-        return self._completing(writes, mark, counts.get if incoming.row_count else {})
+        writes = self._stage_both(rows, _without_validity(rows), current.snapshot, Replace.NOTHING, first_day)
+        return _marked(self._counted(writes, first_day), mark, counts if incoming.row_count else None)
+
+    def stage_afresh(self, incoming: Incoming, mark: Mark, versioned: bool) -> list[StagedWrite]:
+        """Stage both tables as a first load of `incoming` leaves them, in the place of whatever they hold."""
+        nothing = self.current.snapshot().with_folders(()).read()
+        candidates = _candidates(nothing, nothing, incoming.rows)
+        rows, counts = _counting_new(self._versioned(candidates, incoming, self.log.prefer))
+        columns = rows.columns if versioned else _without_validity(rows)
+        writes = self._stage_both(rows, columns, self.current.snapshot(), Replace.DERIVED_ROWS)
+        return _marked(self._counted(writes, date.min), mark, counts if incoming.row_count else None)
 
     def withdraw(self, feed: DataFrame, bad_load: str) -> None:
         """Back the rows for which `bad_load` holds out of the versioned form, as if they had never arrived.
 
         `feed` is every valid change that was loaded: copies that lost to a withdrawn row now take its place.
-        Here rows move from history to current, so current is published first.
+        Here rows move from history to current, so current is published first. The buckets that hold a withdrawn
+        row are rewritten, so that none stays in the table's files.
         """
-        withdrawn, still_counts = feed.where(bad_load), f"({bad_load}) IS NOT TRUE"
-        buckets = self.current.snapshot().definition.bucket_set
-        bad = Incoming(withdrawn, *withdrawn.selectExpr("count(*)", buckets).first())
-        moments = withdrawn.select(*quote_all([*self.log.keys, self.log.time])).distinct()
+        bad, still_counts = self._summed_up(feed.where(bad_load)), f"({bad_load}) IS NOT TRUE"
+        moments = bad.rows.select(*quote_all([*self.log.keys, self.log.time])).distinct()
         with Workspace(feed.sparkSession) as work:
             resent = work.keep(having_keys(feed.where(still_counts), moments))
-            current, history = self._stored(bad, input_bytes(resent))
+            current, history = self._stored(bad)
             candidates = _candidates(current.affected, history.affected, resent).where(still_counts)
             changes = self._versioned(candidates, bad, (ORIGIN, *self.log.prefer)).drop(ORIGIN)
             rows = history.add_untouched(current.add_untouched(changes))
             for write in reversed(self._stage_both(rows, rows.columns, current.snapshot, history.snapshot)):
                 write.publish()
 
-    def _stored(self, incoming: Incoming, load_bytes: int) -> list[_Stored]:
-        """The current and the history rows of the buckets that `incoming` touches."""
-        parts = [_Stored.of(table.snapshot().in_buckets(incoming.buckets)) for table in (self.current, self.history)]
-        worthwhile = max(BYPASS_RATIO * load_bytes, small_input_bytes(incoming.rows.sparkSession))
-        stored_bytes = input_bytes(*(part.rows for part in parts if part.snapshot.folders))
-        if incoming.row_count > USEFUL_KEYS or stored_bytes <= worthwhile:
+    @property
+    def _layout(self) -> TableDefinition:
+        return self.current.snapshot().definition
+
+    def _summed_up(self, rows: DataFrame) -> Incoming:
+        return Incoming(rows, *rows.selectExpr("count(*)", self._layout.bucket_set).first())
+
+    def _stored(self, incoming: Incoming, bypass_ratio: int = 0) -> list[_Stored]:
+        """The current and the history rows that `incoming` can affect.
+
+        They are filtered by its keys, unless those are too many, or the rows under `bypass_ratio` times its size.
+        """
+        current, history = (table.snapshot().in_buckets(incoming.buckets) for table in (self.current, self.history))
+        parts = [_Stored(current), _Stored(history.since(incoming.first_day))]
+        if incoming.row_count > USEFUL_KEYS:
             return parts
+        if bypass_ratio:
+            stored_bytes = sum(part.snapshot.size for part in parts)
+            if stored_bytes <= bypass_ratio * (input_bytes(incoming.rows) or 0):
+                return parts
         keys = KeyFilter.of(incoming.rows, self.log.keys)
         return [replace(part, keys=keys) for part in parts]
 
-    def _not_older_than(self, incoming: Incoming, history: _Stored) -> DataFrame:
-        """The history that can repeat or supersede an incoming change. Parquet statistics skip older files."""
-        if is_small(history.rows) or not (history.snapshot.folders and incoming.row_count):
-            return history.affected
-        first_day = incoming.rows.selectExpr(f"CAST(min({self.log.day}) AS STRING)").first()[0]
-        return history.affected.where(f"{quote(self.log.time)} >= DATE {literal(first_day)}")
+    def _changed_keys(self, incoming: Incoming) -> DataFrame:
+        """The key of each change that is not stored yet, or that a stopped load left in both tables.
+
+        Superseded history rows are changes that are still stored, so they need not be sorted out.
+        """
+        current, history = self._stored(incoming, BYPASS_RATIO)
+        history = replace(history, snapshot=replace(history.snapshot, superseding=()))
+        seen_in = (f"bool_or({ORIGIN} = '{origin}') AS {origin}" for origin in (FROM_CURRENT, FROM_HISTORY))
+        return (
+            _candidates(current.affected, history.affected, incoming.rows)
+            .groupBy(*map(F.expr, self.log.identity))
+            .agg(*map(F.expr, seen_in))
+            .where(f"{FROM_CURRENT} = {FROM_HISTORY}")
+            .select(*quote_all(self.log.keys))
+        )
 
     def _versioned(self, candidates: DataFrame, incoming: Incoming, prefer: tuple[str, ...]) -> DataFrame:
         """One row per change, versioned anew, in tasks that each hold a single bucket or a piece of hot keys."""
-        tasks = self.current.snapshot().definition.bucket_tasks([candidates], len(incoming.buckets))
+        tasks = self._layout.bucket_tasks([candidates], len(incoming.buckets))
         return dated_versions(candidates, replace(self.log, prefer=prefer), tasks=tasks)
 
     def _stage_both(
-        self, rows: DataFrame, columns: list[str], current: Snapshot, history: Replace | Snapshot
+        self, rows: DataFrame, names: list[str], current: Snapshot, history: Replace | Snapshot, since: date = date.min
     ) -> list[StagedWrite]:
         destinations = {"history": (self.history, history), "current": (self.current, current)}
-        return Table.stage_split(rows, columns, "if(active, 'current', 'history')", destinations)
+        month = f"if(active, 0, greatest({month_key(quote(self.log.time))}, {month_key(literal(since))}))"
+        return Table.stage_split(rows, names, "if(active, 'current', 'history')", destinations, month)
 
-    def _completing(self, writes: list[StagedWrite], mark: Mark, metrics: dict[str, int]) -> list[StagedWrite]:
-        """Only the last write carries the load's mark: until it is published, the load has to be done again."""
-        history, current = (replace(write, counters={_LOADS: _load_count(self.current) + 1}) for write in writes)
-        return [history, replace(current, mark=mark, metrics=metrics)]
+    def _counted(self, writes: list[StagedWrite], first_day: date) -> list[StagedWrite]:
+        notes = {_LOADS: _load_count(self.current) + 1, _FIRST_DAY: first_day.isoformat()}
+        return [replace(write, notes=notes) for write in writes]
 
 
 def history_name(name: str) -> str:
@@ -210,7 +257,17 @@ def combined_view(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _load_count(table: Table) -> int:
-    return table.snapshot().marks.get(_LOADS, 0)
+    return table.snapshot().notes.get(_LOADS, 0)
+
+
+def _marked(writes: list[StagedWrite], mark: Mark, counts: Observation | None) -> list[StagedWrite]:
+    """Only the last write carries the load's mark: until it is published, the load has to be done again."""
+    history, current = writes
+    return [history, replace(current, mark=mark, metrics=counts.get if counts else {})]
+
+
+def _without_validity(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name not in VALIDITY_COLUMNS]
 
 
 def _candidates(current: DataFrame, history: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -224,9 +281,5 @@ def _candidates(current: DataFrame, history: DataFrame, incoming: DataFrame) ->
 def _counting_new(changes: DataFrame) -> tuple[DataFrame, Observation]:
     """`changes` without their origin, counting the new ones as they are written."""
     counts = Observation()
-    observed = changes.observe(
-        counts,
-        F.expr(f"count_if({ORIGIN} = '{FROM_FEED}' AND active) AS new_in_current"),
-        F.expr(f"count_if({ORIGIN} = '{FROM_FEED}' AND NOT active) AS new_in_history"),
-    )
-    return observed.drop(ORIGIN), counts
+    totals = (f"count_if({ORIGIN} = '{FROM_FEED}' AND {where}) AS {name}" for name, where in _NEW_ROWS.items())
+    return changes.observe(counts, *map(F.expr, totals)).drop(ORIGIN), counts

@@ -2,6 +2,7 @@
 
 from siltbed.queries.inputs_sql import (
     ATTRIBUTES,
+    CENTS,
     CHANGE,
     KEPT_CHANGES,
     NEWEST_FIRST,
@@ -118,7 +119,7 @@ _SUMMER = "(SELECT unnest(generate_series(DATE '2022-06-01', DATE '2022-08-31',
 MONTH_END_CUSTOMERS = f"SELECT as_of, row_id, {CHANGE} FROM {_live_on(_MONTH_ENDS)}"
 
 DAILY_LIVE_CUSTOMERS = f"""
-SELECT as_of, count(id) AS live_ids, coalesce(sum(round(amount * 100)::BIGINT), 0)::BIGINT AS total_cents
+SELECT as_of, count(id) AS live_ids, coalesce(sum({CENTS}), 0)::BIGINT AS total_cents
 FROM {_SUMMER} LEFT JOIN {_live_on(_SUMMER)} USING (as_of) GROUP BY as_of"""
 
 PREFERENCES_WITH_CUSTOMER = f"""

@@ -13,11 +13,20 @@ from siltbed.functions.expressions import cents, date_array, literal
 from siltbed.functions.literals import no_rows
 from siltbed.operators.change_feed import CHANGE_TYPE, VERSION, version_changes
 from siltbed.operators.skew import co_located
+from siltbed.plans.dataflow import Dataflow
 from siltbed.plans.runs import Run
 from siltbed.plans.summaries import StoredFeed, Summary
-from siltbed.queries.inputs import counted_snapshot_rows, read_table, sql_dataflow, table_path, timeslices
+from siltbed.queries.inputs import (
+    counted_snapshot_rows,
+    dataflow,
+    landed_days,
+    read_table,
+    sql_dataflow,
+    table_path,
+    timeslices,
+)
 from siltbed.sources.timeslice import Timeslice
-from siltbed.tables import Lake, Table
+from siltbed.tables import Lake
 
 
 def snapshot_through_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,28 +40,50 @@ def snapshot_through_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upserted_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension with one row per customer, upserted from each snapshot in turn."""
-    return _run_for_each_snapshot(spark, data_dir, "snapshot_to_dimension").read()
+    return _target_rows(_run_for_each_snapshot(spark, data_dir, "snapshot_to_dimension"))
+
+
+def dimension_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain, month by month: landed files into the raw table, and what that stored into the dimension."""
+    loading = dataflow(spark, data_dir, "landing_to_raw", "landing_csv")
+    curating = PROJECT.dataflow("raw_to_dimension", loading.lake)
+    curating.create_targets()
+    runs = [Run(month) for month in dict.fromkeys(Timeslice(day.year, day.month) for day in landed_days(loading))]
+    for run, _ in zip(runs, loading.run_each(runs), strict=True):
+        curating.run(run)
+    return _target_rows(curating)
 
 
 def synchronised_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table made equal to each snapshot in turn, which records when a row came and last changed."""
-    return _run_for_each_snapshot(spark, data_dir, "sync_snapshot").read()
+    return _target_rows(_run_for_each_snapshot(spark, data_dir, "sync_snapshot"))
 
 
 def synchronised_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each of those merges did to the table, row by row, read from the versions that they published."""
-    changes = _run_for_each_snapshot(spark, data_dir, "sync_snapshot").changes(["id"], first_version=1)
-    return changes.select(VERSION, CHANGE_TYPE, *CONSENTING_CUSTOMER)
+    """What each of those merges did to the table, row by row, from the change feed that they stored."""
+    flow = _run_for_each_snapshot(spark, data_dir, "sync_snapshot_with_changes")
+    nothing = _target_rows(flow).limit(0).selectExpr(f"0L AS {VERSION}", f"'' AS {CHANGE_TYPE}", *CONSENTING_CUSTOMER)
+    changes = StoredFeed.of_table(flow.lake, "raw.customer").table.read()
+    return nothing.unionByName(changes, allowMissingColumns=True).select(*nothing.columns)
 
 
 def type2_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension with a row per version of a customer, kept from the snapshots in order."""
-    return _run_for_each_snapshot(spark, data_dir, "snapshot_to_type2_dimension").read()
+    return _target_rows(_run_for_each_snapshot(spark, data_dir, "snapshot_to_type2_dimension"))
 
 
 def type2_with_late_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same dimension when the snapshot of July 12 arrives after all the others."""
-    return _run_for_each_snapshot(spark, data_dir, "snapshot_to_type2_dimension", late=date(2022, 7, 12)).read()
+    return _target_rows(_run_for_each_snapshot(spark, data_dir, "snapshot_to_type2_dimension", late=date(2022, 7, 12)))
+
+
+def type2_with_corrected_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same dimension once each day of the table `corrected_snapshot` has taken the place of its first delivery."""
+    flow = _run_for_each_snapshot(spark, data_dir, "snapshot_to_type2_dimension")
+    flow.lake.attach("raw.corrected_snapshots", table_path(data_dir, "corrected_snapshot"))
+    days = timeslices(read_table(spark, data_dir, "corrected_snapshot"))
+    flow.run_all(Run(Timeslice.of(day), parameters={"table": "corrected_snapshots"}) for day in days)
+    return _target_rows(flow)
 
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +110,18 @@ def totals_by_job_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, states, no_rows(spark, columns))
 
 
-def _run_for_each_snapshot(spark: SparkSession, data_dir: str, name: str, late: date | None = None) -> Table:
-    """The target of the dataflow `name` after a run for each snapshot: oldest first, and the `late` one last."""
+def _run_for_each_snapshot(spark: SparkSession, data_dir: str, name: str, late: date | None = None) -> Dataflow:
+    """The dataflow `name` after a run for each snapshot: oldest first, and the `late` one last."""
     flow = sql_dataflow(spark, data_dir, name, "customer_snapshots")
     flow.create_targets()
     days = sorted(timeslices(read_table(spark, data_dir, "customer_snapshots")), key=lambda day: day == late)
     flow.run_all(Run(Timeslice.of(day), load_time=datetime.combine(day, time.min)) for day in days)
+    return flow
+
+
+def _target_rows(flow: Dataflow) -> DataFrame:
     (target,) = flow.targets
-    return flow.lake.table(target.name)
+    return flow.lake.table(target.name).read()
 
 
 def _stored_feed(lake: Lake, snapshots: DataFrame, days: Sequence[date]) -> StoredFeed:

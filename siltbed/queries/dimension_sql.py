@@ -2,27 +2,39 @@
 
 from siltbed.queries.inputs_sql import (
     ATTRIBUTES,
+    CENTS,
     CUSTOMER,
     FITS_CUSTOMER_TABLE,
     OPEN_TIME,
-    SNAPSHOT_DAYS,
     SNAPSHOT_ROWS,
+    counted_rows,
     latest_rows,
 )
+from siltbed.queries.landing_sql import ALL_PAIRS
 
 
-def _steps(condition: str = "true") -> str:
+def _steps(condition: str = "true", snapshots: str = "customer_snapshots") -> str:
     """Each id's changes of state over the snapshots in which `condition` holds; a null state is absence."""
     return f"""(
         SELECT id, timeslice, version, if(row_id IS NULL, NULL, struct_pack({ATTRIBUTES}, allow_contact)) AS state,
                lag(state) OVER (PARTITION BY id ORDER BY timeslice) AS earlier
         FROM (SELECT id, unnest(days) AS timeslice, generate_subscripts(days, 1) AS version
-              FROM (SELECT DISTINCT id, (SELECT list(timeslice ORDER BY timeslice) FROM {SNAPSHOT_DAYS}) AS days
-                    FROM customer_snapshots))
-        LEFT JOIN {SNAPSHOT_ROWS} USING (id, timeslice)
+              FROM (SELECT DISTINCT id, (SELECT list(DISTINCT timeslice ORDER BY timeslice) FROM {snapshots}) AS days
+                    FROM {snapshots}))
+        LEFT JOIN {counted_rows(snapshots)} USING (id, timeslice)
         WHERE {condition} QUALIFY state IS DISTINCT FROM earlier)"""
 
 
+def _type2(snapshots: str) -> str:
+    return f"""
+        SELECT id, state.*, timeslice::TIMESTAMP AS from_date, coalesce(ends, {OPEN_TIME}) AS to_date,
+               ends IS NULL AS current, if(following IS NULL, ends, NULL) AS deleted_date
+        FROM (SELECT *, lead(timeslice::TIMESTAMP) OVER by_id AS ends, lead(state) OVER by_id AS following
+              FROM {_steps(f"row_id IS NULL OR {FITS_CUSTOMER_TABLE}", snapshots)}
+              WINDOW by_id AS (PARTITION BY id ORDER BY timeslice))
+        WHERE state IS NOT NULL"""
+
+
 SNAPSHOT_WITH_VALIDITY = f"""
 SELECT {CUSTOMER}, allow_contact, TIMESTAMP '2022-07-13 02:00:00' AS from_datetime, {OPEN_TIME} AS to_datetime,
        true AS current, NULL::TIMESTAMP AS deleted_datetime
@@ -39,13 +51,19 @@ FROM (SELECT *, max(timeslice) FILTER (earlier IS NULL) OVER (PARTITION BY id) A
       FROM {_steps()} QUALIFY timeslice = max(timeslice) OVER (PARTITION BY id))
 WHERE state IS NOT NULL"""
 
-TYPE2_DIMENSION = f"""
-SELECT id, state.*, timeslice::TIMESTAMP AS from_date, coalesce(ends, {OPEN_TIME}) AS to_date,
-       ends IS NULL AS current, if(following IS NULL, ends, NULL) AS deleted_date
-FROM (SELECT *, lead(timeslice::TIMESTAMP) OVER by_id AS ends, lead(state) OVER by_id AS following
-      FROM {_steps(f"row_id IS NULL OR {FITS_CUSTOMER_TABLE}")}
-      WINDOW by_id AS (PARTITION BY id ORDER BY timeslice))
-WHERE state IS NOT NULL"""
+DIMENSION_FROM_LANDING = f"""
+SELECT {CUSTOMER}, allow_contact, _timeslice AS from_date, {OPEN_TIME} AS to_date,
+       true AS current, NULL::TIMESTAMP AS deleted_date
+FROM ({ALL_PAIRS})
+QUALIFY row_number() OVER (
+    PARTITION BY id
+    ORDER BY _timeslice DESC, {ATTRIBUTES.replace(",", " DESC,")} DESC, allow_contact DESC) = 1"""
+
+TYPE2_DIMENSION = _type2("customer_snapshots")
+
+CORRECTED_TYPE2_DIMENSION = _type2("""(
+    SELECT * FROM customer_snapshots WHERE timeslice NOT IN (SELECT timeslice FROM corrected_snapshot)
+    UNION ALL BY NAME SELECT * FROM corrected_snapshot)""")
 
 CHANGE_FEED = f"""
 WITH steps AS MATERIALIZED {_steps()}
@@ -56,10 +74,7 @@ UNION ALL
 SELECT version, if(state IS NULL, 'delete', 'update_preimage'), id, earlier.*
 FROM steps WHERE earlier IS NOT NULL"""
 
-# A table's first version is its creation, so the first merge publishes the second.
-TABLE_CHANGES = f"SELECT * REPLACE (_commit_version + 1 AS _commit_version) FROM ({CHANGE_FEED})"
-
 TOTALS_BY_JOB_TITLE = f"""
 SELECT timeslice, job_title, count(*) AS customers, count(*) FILTER (allow_contact) AS contactable,
-       sum(if(amount > -1000 AND amount < 10000, round(amount * 100), 0)::BIGINT)::BIGINT AS total_cents
+       sum(if(amount > -1000 AND amount < 10000, {CENTS}, 0))::BIGINT AS total_cents
 FROM {SNAPSHOT_ROWS} GROUP BY timeslice, job_title"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import groupby
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,9 +10,8 @@ from siltbed.plans.exports import ExportLoader
 from siltbed.plans.intake import SAVED_SCHEMAS
 from siltbed.plans.runs import Run
 from siltbed.queries.inputs import archive, read_table, restore
-from siltbed.runtime import cut_lineage
 from siltbed.sources import exports
-from siltbed.sources.schemas import SchemaRepository, schema_of
+from siltbed.sources.schemas import SchemaRepository
 from siltbed.sources.timeslice import ALL_DATES
 from siltbed.tables import Lake
 
@@ -50,10 +47,9 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each entity's fields from all of its records, and save them as its starter schema."""
-    types = cut_lineage(exports.inferred_fields(archive(spark, data_dir, "landing_exports")))
+    types = exports.inferred_fields(archive(spark, data_dir, "landing_exports"))
     repository = SchemaRepository(Lake.scratch(spark).root / SAVED_SCHEMAS)
-    for entity, fields in groupby(sorted(types.collect()), key=lambda field: field.entity):
-        repository.save(f"exports.{entity}", schema_of(fields))
+    repository.save_all(types.selectExpr("'exports.' || entity AS dataset", "*"))
     return types
 
 

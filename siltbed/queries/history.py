@@ -60,6 +60,14 @@ def versioned_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_files(_load_with_stop(spark, data_dir, VERSIONED), VERSIONED)
 
 
+def versioned_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After two daily loads, one overwrite run rebuilds both tables from a month of files, as if it were the first."""
+    flow = dataflow(spark, data_dir, DATAFLOWS[VERSIONED], "landing_cdc")
+    reload = Run(AUGUST, save_mode="overwrite", run_id="reload-0001")
+    flow.run_all([Run(Timeslice(2022, 8, 4)), Run(Timeslice(2022, 9, 1)), reload])
+    return from_files(flow.lake, VERSIONED, "_correlation_id")
+
+
 def stopped_load_damage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a consistency check finds while a load that stopped between its two writes awaits its rerun."""
     flow, _ = _stop_third_load(spark, data_dir, VERSIONED)
@@ -117,10 +125,11 @@ def validity_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(view).select("row_id", *CHANGE, "valid_to", "version", "active")
 
 
-def from_files(lake: Lake, name: str) -> DataFrame:
+def from_files(lake: Lake, name: str, *extra: str) -> DataFrame:
     """Current and history together, for changes that came from files."""
     validity = VALIDITY_COLUMNS if name == VERSIONED else ()
-    return Type4Tables.open(lake, name, CHANGE_LOG).combined().select("table_name", *CHANGE, *validity, "_filename")
+    both = Type4Tables.open(lake, name, CHANGE_LOG).combined()
+    return both.select("table_name", *CHANGE, *validity, "_filename", *extra)
 
 
 def from_feed(lake: Lake, name: str) -> DataFrame:
@@ -134,7 +143,7 @@ def _days(*days: int) -> list[Timeslice]:
 
 
 def _load(spark: SparkSession, data_dir: str, name: str, loads: list[Timeslice]) -> Lake:
-    flow = dataflow(spark, data_dir, DATAFLOWS[name], "landing_cdc")
+    flow = dataflow(spark, data_dir, DATAFLOWS[name], "landing_cdc", dates=loads)
     flow.run_all(map(Run, loads))
     return flow.lake
 

@@ -31,6 +31,7 @@ VERSIONED_BACKWARD = versioned_files(_turn(4, 3, 2, 1))
 VERSIONED_OUT_OF_ORDER = versioned_files(_turn(1, 4, 2, 3))
 VERSIONED_THIRD_DAY_LAST = versioned_files(_turn(1, 2, 4, 3))
 VERSIONED_WITH_INCREMENT = versioned_files(f"if(file_date = DATE '2022-09-01', file_date, {_AUGUST})")
+RELOADED_AUGUST = f"SELECT *, 'reload-0001' AS _correlation_id FROM ({VERSIONED_AUGUST})"
 
 HALF_LOADED_INCONSISTENCIES = f"""
 WITH stored AS MATERIALIZED (

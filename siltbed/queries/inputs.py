@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from siltbed.operators.dedupe import first_per_key
 from siltbed.plans.dataflow import Dataflow
 from siltbed.plans.targets import Target
 from siltbed.sources.landing import LandingFolder, LineTable
+from siltbed.sources.timeslice import ALL_DATES, Timeslice
 from siltbed.tables import Lake
 
 VERSIONED, APPENDED = "raw.cdc_customer", "raw.cdc_append_customer"
@@ -35,10 +37,22 @@ def restore(lake: Lake, data_dir: str, *names: str) -> LandingFolder:
     return archive(lake.spark, data_dir, *names).restore(lake.root / "_files")
 
 
-def dataflow(spark: SparkSession, data_dir: str, name: str, *archives: str) -> Dataflow:
-    """The project's dataflow `name` over an empty lake and the files of `archives`."""
+def dataflow(
+    spark: SparkSession, data_dir: str, name: str, *archives: str, dates: Sequence[Timeslice] = (ALL_DATES,)
+) -> Dataflow:
+    """The project's dataflow `name` over an empty lake, and over its feeds' files of `dates` from `archives`."""
     lake = Lake.scratch(spark)
-    return PROJECT.dataflow(name, lake, restore(lake, data_dir, *archives))
+    flow = PROJECT.dataflow(name, lake, LandingFolder(lake.root / "_files"))
+    feeds = [source.feed for source in flow.sources]
+    files = archive(spark, data_dir, *archives).only([feed.pattern for feed in feeds], dates)
+    files.restore(flow.landing.root, in_order=any(feed.header is True for feed in feeds))
+    return flow
+
+
+def landed_days(flow: Dataflow) -> list[date]:
+    """The dates for which a dataflow has files, oldest first."""
+    patterns = [source.feed.pattern for source in flow.sources]
+    return sorted({pattern.date_of(path) for pattern in patterns for path in flow.landing.files(pattern)})
 
 
 def sql_dataflow(spark: SparkSession, data_dir: str, name: str, table: str) -> Dataflow:

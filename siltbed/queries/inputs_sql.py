@@ -5,6 +5,7 @@ CUSTOMER = f"id, {ATTRIBUTES}"
 CHANGE = f"extract_date, load_flag, {CUSTOMER}"
 
 OPEN_TIME = "TIMESTAMP '9999-12-31 23:59:59.999'"
+CENTS = "(amount::VARCHAR::DECIMAL(18, 2) * 100)::BIGINT"
 NEWEST_FIRST = "extract_date DESC, load_flag = 'D' DESC"
 
 FITS_CUSTOMER_TABLE = "first_name IS NOT NULL AND coalesce(amount > -1000 AND amount < 10000, true)"
@@ -103,6 +104,13 @@ def versions(changes: str, table: str = "raw.cdc_customer") -> str:
               FROM {changes} WINDOW by_id AS (PARTITION BY id ORDER BY {NEWEST_FIRST})))"""
 
 
+def counted_rows(snapshots: str) -> str:
+    """Each id's last row in each timeslice."""
+    return f"""(
+        SELECT * FROM {snapshots} WHERE id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY timeslice, id ORDER BY row_id DESC) = 1)"""
+
+
 def latest_rows(table: str) -> str:
     """Each id's last row in the latest timeslice that has one."""
     return f"""(
@@ -143,9 +151,7 @@ KEPT_CHANGES = kept("cdc_feed", "row_id")
 NEWEST_CHANGES = f"(SELECT * FROM {versions(KEPT_CHANGES)} WHERE version = 1)"
 
 SNAPSHOT_DAYS = "(SELECT DISTINCT timeslice FROM customer_snapshots)"
-SNAPSHOT_ROWS = """(
-    SELECT * FROM customer_snapshots WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY timeslice, id ORDER BY row_id DESC) = 1)"""
+SNAPSHOT_ROWS = counted_rows("customer_snapshots")
 
 # Whether the load request r asks for the file date of f.
 REQUEST_MATCHES = " AND ".join(

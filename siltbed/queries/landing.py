@@ -5,12 +5,15 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from siltbed.customers import CONSENTING_CUSTOMER
+from siltbed.customers import CONSENTING_CUSTOMER, PROJECT
 from siltbed.customers.transforms import MATCH_ACROSS_DAYS
+from siltbed.functions.literals import control_rows
 from siltbed.plans.requests import requested_runs
-from siltbed.plans.runs import AUDIT_TABLE, Run
-from siltbed.queries.inputs import dataflow, read_table
+from siltbed.plans.runs import AUDIT_TABLE, REFUSED, SUCCEEDED, Run
+from siltbed.plans.save_modes import load_type
+from siltbed.queries.inputs import dataflow, landed_days, read_table
 from siltbed.sources.timeslice import ALL_DATES, Timeslice
 from siltbed.tables import Lake
 
@@ -23,15 +26,17 @@ def raw_customers(lake: Lake, *extra: str) -> DataFrame:
 
 def append_two_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily load, run for two days. Each row names the run that brought it in `_context_id`."""
-    flow = dataflow(spark, data_dir, "landing_to_raw", "landing_csv")
-    flow.run_all(Run(Timeslice(2022, 7, day)) for day in (11, 12))
+    days = [Timeslice(2022, 7, day) for day in (11, 12)]
+    flow = dataflow(spark, data_dir, "landing_to_raw", "landing_csv", dates=days)
+    flow.run_all(map(Run, days))
     return raw_customers(flow.lake, "_context_id")
 
 
 def append_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run over a wildcard month, which equals loading it day by day."""
-    flow = dataflow(spark, data_dir, "landing_to_raw", "landing_csv")
-    flow.run(Run(Timeslice(2022, 7)))
+    july = Timeslice(2022, 7)
+    flow = dataflow(spark, data_dir, "landing_to_raw", "landing_csv", dates=[july])
+    flow.run(Run(july))
     return raw_customers(flow.lake)
 
 
@@ -80,10 +85,51 @@ def run_requested_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the table of load requests in order. Each row names the request that wrote it."""
     flow = dataflow(spark, data_dir, "landing_to_raw", "landing_csv")
     flow.create_targets()
-    flow.run_all(requested_runs(read_table(spark, data_dir, "load_requests")))
+    flow.run_all(requested_runs(read_table(spark, data_dir, "load_requests")).values())
     return raw_customers(flow.lake, "CAST(substring_index(_context_id, ':', -1) AS BIGINT) AS request_no")
 
 
+def run_enabled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same requests under a dataflow that allows no full load: whether each ran, and the rows stored after it."""
+    flow = dataflow(spark, data_dir, "landing_to_raw_incremental", "landing_csv")
+    flow.create_targets()
+    runs = requested_runs(read_table(spark, data_dir, "load_requests"))
+    outcomes = [
+        {
+            "request_no": number,
+            "load_type": load_type(record.targets[RAW].save_mode),
+            "accepted": record.status == SUCCEEDED,
+            "written_rows": record.targets[RAW].written,
+            "rows_after": flow.lake.table(RAW).read().count(),
+        }
+        for number, (record,) in zip(runs, flow.run_each(runs.values()), strict=True)
+    ]
+    columns = "request_no BIGINT, load_type STRING, accepted BOOLEAN, written_rows BIGINT, rows_after BIGINT"
+    return control_rows(spark, outcomes, columns)
+
+
+def reload_refused_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the customer files, then rerun under the same id with semicolons for the days that were refused.
+
+    Shows what each pass did about each day, and how many rows of that day were stored after it.
+    """
+    name, source, table = "customer_backfill", "landing.customer", "raw.backfilled_customer"
+    first = dataflow(spark, data_dir, name, "landing_csv")
+    mended = PROJECT.dataflow(name, first.lake.reopened(), first.landing, source_options={source: {"separator": ";"}})
+    run, outcomes = Run(ALL_DATES, by_day=True), []
+    for pass_no, flow in enumerate((first, mended), start=1):
+        records = {record.timeslice: record for record in flow.run(run)}
+        stored = dict(flow.lake.table(table).read().groupBy(F.to_date("_timeslice")).count().collect())
+        for day in landed_days(flow):
+            read = {"outcome": "skipped", "records": 0, "malformed_records": 0}
+            if record := records.get(run.load_name(day)):
+                counts, outcome = record.sources[source], "refused" if record.status == REFUSED else "loaded"
+                read = {"outcome": outcome, "records": counts.records, "malformed_records": counts.exceptions}
+            outcomes.append({"timeslice": day, "pass_no": pass_no, **read, "stored_rows": stored.get(day, 0)})
+    counted = "records BIGINT, malformed_records BIGINT, stored_rows BIGINT"
+    return control_rows(spark, outcomes, f"timeslice DATE, pass_no INT, outcome STRING, {counted}")
+
+
 def reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load everything, drop all tables (twice, which is harmless), and rebuild from the landing files."""
     flow = dataflow(spark, data_dir, "landing_to_raw", "landing_csv")

@@ -2,17 +2,21 @@
 
 from siltbed.queries.inputs_sql import (
     CHANGE,
+    CONTENT,
     CSV_CHANGES,
     CSV_CUSTOMERS,
     CSV_FILE_COUNTS,
     CSV_PREFERENCES,
     CUSTOMER,
+    CUSTOMER_FIELDS,
     FITS_CUSTOMER_TABLE,
     IS_VALID_CHANGE,
     JSON_CUSTOMERS,
     JSON_PREFERENCES,
     NEWEST_FIRST,
     REQUEST_MATCHES,
+    csv_records,
+    feed_lines,
 )
 
 _RAW_COLUMNS = f"""{CUSTOMER}, allow_contact, file_date::TIMESTAMP AS _timeslice,
@@ -53,6 +57,48 @@ WHERE NOT EXISTS (
            OR later.save_mode = 'partition_load' AND later.file_date = b.file_date
               AND later.allow_contact IS NOT DISTINCT FROM b.allow_contact))"""
 
+ENABLED_REQUESTS = f"""
+WITH batches AS MATERIALIZED (
+    SELECT request_no, save_mode, file_date, allow_contact, count(*) AS pairs
+    FROM load_requests r JOIN {_KEPT_PAIRS} f ON {REQUEST_MATCHES}
+    WHERE save_mode IS DISTINCT FROM 'overwrite' GROUP BY ALL),
+lives AS (
+    SELECT *, min(request_no) FILTER (save_mode = 'partition_load') OVER (
+        PARTITION BY file_date, allow_contact ORDER BY request_no
+        ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS replaced_by
+    FROM batches)
+SELECT r.request_no,
+       CASE r.save_mode WHEN 'overwrite' THEN 'full_load' WHEN 'partition_load' THEN r.save_mode
+                        ELSE 'append' END AS load_type,
+       r.save_mode IS DISTINCT FROM 'overwrite' AS accepted,
+       coalesce(sum(pairs) FILTER (b.request_no = r.request_no), 0)::BIGINT AS written_rows,
+       coalesce(sum(pairs) FILTER ((replaced_by <= r.request_no) IS NOT TRUE), 0)::BIGINT AS rows_after
+FROM load_requests r LEFT JOIN lives b ON b.request_no <= r.request_no GROUP BY r.request_no, r.save_mode"""
+
+_WITHOUT_FIRST_LINES = f"""(
+    SELECT file_path, if(line_id = min(line_id) FILTER (trim({CONTENT}, ' ') <> '') OVER (PARTITION BY file_path),
+                         '', raw_line) AS raw_line
+    FROM landing_csv)"""
+_BELOW_HEADERS = f"""(
+    SELECT * REPLACE (trim(line, ' ') <> '' AS is_record)
+    FROM {feed_lines(_WITHOUT_FIRST_LINES, "customer", CUSTOMER_FIELDS)})"""
+
+
+def _backfill_attempts(pass_no: int, separator: str) -> str:
+    return f"""
+        SELECT file_date, {pass_no} AS pass_no, count(malformed) AS read, count(*) FILTER (malformed) AS bad,
+               100 * bad > 80 * read AS refused, count(id) FILTER ({FITS_CUSTOMER_TABLE}) AS fit
+        FROM (SELECT DISTINCT file_date FROM {_BELOW_HEADERS})
+        LEFT JOIN {csv_records(_BELOW_HEADERS, CUSTOMER_FIELDS, separator)} USING (file_date) GROUP BY file_date"""
+
+
+BACKFILL_PASSES = f"""
+SELECT file_date AS timeslice, pass_no, if(skipped, 'skipped', if(refused, 'refused', 'loaded')) AS outcome,
+       if(skipped, 0, read) AS records, if(skipped, 0, bad) AS malformed_records,
+       sum(if(skipped OR refused, 0, fit)) OVER (PARTITION BY file_date ORDER BY pass_no)::BIGINT AS stored_rows
+FROM (SELECT *, NOT lag(refused, 1, true) OVER (PARTITION BY file_date ORDER BY pass_no) AS skipped
+      FROM ({_backfill_attempts(1, ",")} UNION ALL {_backfill_attempts(2, ";")}))"""
+
 LOAD_COUNTS = f"""
 WITH files AS (
     SELECT file_date,

@@ -19,7 +19,7 @@ from siltbed.plans.intake import SAVED_SCHEMAS
 from siltbed.plans.requests import matching_files
 from siltbed.plans.runs import SIDE_TABLE, Run
 from siltbed.queries.inputs import archive, read_table, restore
-from siltbed.runtime import cut_lineage
+from siltbed.runtime import cut_lineage, stored
 from siltbed.sources.feeds import well_formed
 from siltbed.sources.schemas import SchemaRepository, csv_field_types, schema_of
 from siltbed.sources.timeslice import ALL_DATES
@@ -42,7 +42,7 @@ def scan_changes_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of the change files, each stamped with its file, date, run and load time."""
     lake, source = Lake.scratch(spark), PROJECT.source("landing.cdc_customer")
     run = Run(ALL_DATES, run_id="run-0001", load_time=datetime(2022, 9, 2, 6))
-    records = source.feed.scan(restore(lake, data_dir, "landing_cdc"), run.timeslice)
+    records = stored(source.feed.scan(restore(lake, data_dir, "landing_cdc"), run.timeslice))
     lake.create(source.exceptions_table, SIDE_TABLE).append(as_exceptions(records, source.feed.name, run))
     return well_formed(records).selectExpr(*CHANGE, *source.lineage_columns(run))
 

@@ -26,6 +26,8 @@ from siltbed.tables import Lake
 
 WAVES = 3
 STATE = "raw.stream_state"
+# Counts by hour or by file are few, whatever the data's volume.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 def landing_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +73,7 @@ def without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserts, updates and deletes per hour of source time; late rows still count towards their own hour."""
-    lake, replay, changes = _replayed(spark, data_dir, "cdc_feed", "row_id")
+    lake, replay, changes = _replayed(spark, data_dir, "cdc_feed", "row_id", small_state=True)
     flags = {"inserts": INSERT, "updates": UPDATE, "deletes": DELETE}
     counts = [
         *(f"count_if({CHANGE_LOG.has_flag(flag)}) AS {name}" for name, flag in flags.items()),
@@ -87,7 +89,7 @@ def hourly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landing file's counts and threshold status, kept up to date while its lines stream in."""
-    lake, replay, lines = _replayed(spark, data_dir, "landing_csv", "line_id")
+    lake, replay, lines = _replayed(spark, data_dir, "landing_csv", "line_id", small_state=True)
     sources = [PROJECT.source(name) for name in CSV_SOURCES]
     classified = (
         source.feed.classify(LineTable(lines))
@@ -108,11 +110,11 @@ def threshold_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(
-    spark: SparkSession, data_dir: str, table: str, arrival: str, in_order: bool = False
+    spark: SparkSession, data_dir: str, table: str, arrival: str, in_order: bool = False, small_state: bool = False
 ) -> tuple[Lake, Replay, DataFrame]:
     lake, rows = Lake.scratch(spark), read_table(spark, data_dir, table)
     replay = Replay.of_rows(rows, lake.root / "_files", WAVES, arrival, in_order)
-    return lake, replay, replay.row_stream(rows)
+    return lake, replay, replay.row_stream(rows, _SMALL_STATE if small_state else None)
 
 
 def _checkpoint(lake: Lake) -> Folder:

@@ -14,12 +14,12 @@ from siltbed.functions.expressions import literal, quote_all
 from siltbed.functions.literals import constant
 from siltbed.functions.parsing import NOT_BLANK, json_fits
 from siltbed.sources.landing import Landing
-from siltbed.sources.schemas import json_key_counts, types_from_key_counts
+from siltbed.sources.schemas import json_key_counts, types_from_key_counts, written_kinds
 from siltbed.sources.timeslice import ALL_DATES, PathPattern, Timeslice
 
 # File names are erp_<entity>_<export id>_<from yyyyMMdd>_<to yyyyMMdd>.jsonl; the export id is a GUID.
 EXPORT_FILES = PathPattern("landing/exports/%Y-%m-%d/erp_*.jsonl")
-_FILE_NAME = r"^erp_(.+)_(\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12})_([0-9]{8})_([0-9]{8})\.jsonl\z"
+_FILE_NAME = r"(?s)^erp_(.+)_(\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12})_([0-9]{8})_([0-9]{8})\.jsonl\z"
 
 # The field types that an export can declare. Any other is text.
 FIELD_TYPES = {
@@ -45,7 +45,7 @@ def with_export_names(rows: DataFrame) -> DataFrame:
 
 def entity_lines(landing: Landing, entity: str, timeslice: Timeslice = ALL_DATES) -> DataFrame:
     """The lines of one entity's files, with the parts of the file name. Other files are not opened."""
-    candidates = PathPattern(EXPORT_FILES.template.replace("*", f"{re.sub('[^A-Za-z0-9]', '*', entity)}_*"))
+    candidates = PathPattern(EXPORT_FILES.template.replace("*", f"{re.sub('[^A-Za-z0-9]+', '*', entity)}_*"))
     return with_export_names(landing.lines(candidates, timeslice)).where(f"entity = {literal(entity)}")
 
 
@@ -66,7 +66,7 @@ def declared_schemas(fields: DataFrame) -> dict[str, StructType]:
 
 def inferred_fields(landing: Landing) -> DataFrame:
     """For each entity and key in any of its records, the `inferred_type` and whether it is `nullable`."""
-    counts = with_export_names(json_key_counts(landing.lines(EXPORT_FILES), ["file_path"]))
+    counts = with_export_names(written_kinds(landing.lines(EXPORT_FILES), ["file_path"]))
     return types_from_key_counts(counts, ["entity"])
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from siltbed.functions.expressions import literal
 from siltbed.functions.parsing import CORRUPT, LINE, NOT_BLANK, parse_csv, parse_json
-from siltbed.sources.landing import Landing
+from siltbed.sources.landing import POSITION, Landing
 from siltbed.sources.timeslice import ALL_DATES, PathPattern, Timeslice
 
 CSV, JSON_LINES = "csv", "jsonl"
@@ -22,9 +23,11 @@ RECORD_COUNTS = (f"count_if({IS_RECORD}) AS records", f"count_if({IS_RECORD} AND
 
 @dataclass(frozen=True)
 class Feed:
-    """Every line of a feed's files is a record, except blank lines and CSV headers, wherever they stand.
+    """Every line of a feed's files is a record, except blank lines and headers.
 
-    The header is the schema's names joined by the separator, unless `header_line` spells it otherwise.
+    By default a CSV header is any line that is the schema's names joined by the separator, wherever it stands.
+    `header` may spell that line otherwise. If it is true, the header is each file's first line that is not blank,
+    whatever it holds, and no other; if it is false, there is none.
     """
 
     name: str
@@ -33,7 +36,7 @@ class Feed:
     format: str = CSV
     separator: str = ","
     timestamp_format: str | None = None
-    header_line: str | None = None
+    header: bool | str | None = None
 
     def __post_init__(self) -> None:
         if self.format not in (CSV, JSON_LINES):
@@ -43,10 +46,26 @@ class Feed:
 
     @property
     def is_record(self) -> str:
-        if self.format == CSV:
-            return f"{NOT_BLANK} AND {LINE} <> {literal(self.header_line or self.separator.join(self.schema.names))}"
+        if self.format == CSV and not isinstance(self.header, bool):
+            return f"{NOT_BLANK} AND {LINE} <> {literal(self.header or self.separator.join(self.schema.names))}"
         return NOT_BLANK
 
+    def lines(self, landing: Landing, timeslice: Timeslice = ALL_DATES) -> DataFrame:
+        """The lines to which `is_record` applies. Headers that are known by their place have been blanked."""
+        if self.header is not True:
+            return landing.lines(self.pattern, timeslice)
+        lines = landing.lines(self.pattern, timeslice, ordered=True)
+        # One row per file, like the listing of the files.
+        headers = F.broadcast(lines.where(NOT_BLANK).groupBy("file_path").agg(F.min(POSITION).alias("_header")))
+        blanked = f"if({POSITION} = _header, '', {LINE}) AS {LINE}"
+        return lines.join(headers, "file_path", "left").selectExpr("file_path", "file_date", blanked)
+
+    def header_names(self, landing: Landing, timeslice: Timeslice) -> list[str]:
+        """The field names in the first line of the timeslice's first file."""
+        lines = landing.lines(self.pattern, timeslice, ordered=True).where(NOT_BLANK)
+        first = lines.selectExpr(f"min_by({LINE}, struct(file_path, {POSITION}))").first()[0]
+        return next(csv.reader([first], delimiter=self.separator)) if first else []
+
     def parse(self, lines: DataFrame) -> DataFrame:
         """Replace `raw_line` by the schema's fields and `_corrupt_record`."""
         if self.format == CSV:
@@ -55,12 +74,11 @@ class Feed:
 
     def classify(self, landing: Landing, timeslice: Timeslice = ALL_DATES) -> DataFrame:
         """Every line parsed, with `_is_record` false for blank lines and headers."""
-        lines = landing.lines(self.pattern, timeslice)
-        return self.parse(lines.selectExpr("*", f"{self.is_record} AS {IS_RECORD}"))
+        return self.parse(self.lines(landing, timeslice).selectExpr("*", f"{self.is_record} AS {IS_RECORD}"))
 
     def scan(self, landing: Landing, timeslice: Timeslice = ALL_DATES) -> DataFrame:
         """One row per record with its `file_path` and `file_date`; malformed ones have a `_corrupt_record`."""
-        return self.parse(landing.lines(self.pattern, timeslice).where(self.is_record))
+        return self.parse(self.lines(landing, timeslice).where(self.is_record))
 
     def file_counts(self, landing: Landing, timeslice: Timeslice = ALL_DATES) -> DataFrame:
         """One row per file, empty ones too, with its `records` and how many of them are `exceptions`."""

@@ -5,36 +5,42 @@ Both give rows of `file_path` (relative), `file_date` and `raw_line`, so every j
 
 from __future__ import annotations
 
-import logging
 import re
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Protocol
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from siltbed.functions.expressions import evaluated_once, literal
-from siltbed.functions.literals import control_rows, no_rows
+from siltbed.functions.expressions import column_list, evaluated_once, literal
+from siltbed.functions.literals import control_rows
 from siltbed.functions.parsing import LINE, line_content
 from siltbed.operators.skew import spread_if_small
 from siltbed.runtime import concurrently, unmarked_writer
 from siltbed.sources.timeslice import ALL_DATES, PathPattern, Timeslice
 from siltbed.storage import Folder, escape_glob
 
-logger = logging.getLogger(__name__)
+POSITION = "_position"
 
-_LINES = f"file_path STRING, file_date DATE, {LINE} STRING"
+# Paths that every file system takes, and that stay inside the folder. A file with any other path is laid out as
+# `_renamed/<digest>`, beside a note of its true path, under which it is then found and read.
+_PORTABLE, _PORTABLE_LENGTH = r"[A-Za-z0-9][\w. -]*(/[A-Za-z0-9][\w. -]*)*", 200
+_RENAMED, _TRUE_PATH = "_renamed", "_path"
 
-# Paths that could leave the landing folder, or that a file system may refuse.
-_UNSAFE_PATH = re.compile(r"(^|/)\.{0,2}(/|$)|[\x00-\x1f:\\]")
-_MAX_PATH_BYTES = 200
 _BYTE_ORDER_MARK_BYTES = 3
+# The pieces of a file in the order of their numbers, and the splits of a piece in the order of their bytes.
+_SPLIT = "struct(length(_metadata.file_name) AS length, _metadata.file_name, _metadata.file_block_start)"
 
 
 class Landing(Protocol):
-    def lines(self, pattern: PathPattern, timeslice: Timeslice = ALL_DATES) -> DataFrame:
-        """The lines of the matching files, without byte-order marks and trailing carriage returns."""
+    def lines(self, pattern: PathPattern, timeslice: Timeslice = ALL_DATES, ordered: bool = False) -> DataFrame:
+        """The lines of the matching files, without byte-order marks and trailing carriage returns.
+
+        If `ordered`, each also has a `_position` that ascends within its file.
+        """
 
 
 @dataclass(frozen=True)
@@ -45,75 +51,125 @@ class LandingFolder:
 
     def files(self, pattern: PathPattern, timeslice: Timeslice = ALL_DATES) -> list[str]:
         """Relative paths of the files that a load of `timeslice` reads."""
-        return [path for path in self.root.glob(pattern.glob(timeslice)) if pattern.date_of(path)]
-
-    def lines(self, pattern: PathPattern, timeslice: Timeslice = ALL_DATES) -> DataFrame:
-        spark, found = self.root.spark, self.root.sizes(pattern.glob(timeslice))
-        sizes = {path: size for path, size in found.items() if pattern.date_of(path)}
-        if not sizes:
-            return no_rows(spark, _LINES)
-        text = spark.read.text([escape_glob(f"{self.root.path}/{path}") for path in sizes], lineSep="\n")
-        lines = self._with_paths(text, pattern)
+        paths = [*self.root.glob(pattern.glob(timeslice)), *self._true_paths().values()]
+        return sorted(path for path in paths if pattern.date_of(path) in timeslice)
+
+    def lines(self, pattern: PathPattern, timeslice: Timeslice = ALL_DATES, ordered: bool = False) -> DataFrame:
+        found = self.root.sizes(pattern.glob(timeslice))
+        sizes = {path: size for path, size in found.items() if pattern.date_of(path) in timeslice}
+        renamed = {place: path for place, path in self._true_paths().items() if pattern.date_of(path) in timeslice}
+        places = [escape_glob(f"{self.root.path}/{place}") for place in (*sizes, *renamed)]
+        lines = self._with_places(self.root.spark.read.text(places, lineSep="\n"), pattern.depth)
+        lines = _under_true_paths(_numbered(lines) if ordered else lines.drop("_split"), renamed)
+
         # A blank line is no record, but it lets counts per file include the files that have no line.
-        if blanks := [{"file_path": path, LINE: ""} for path, size in sizes.items() if size <= _BYTE_ORDER_MARK_BYTES]:
-            lines = lines.unionByName(control_rows(spark, blanks, lines.schema))
-        day = pattern.date_sql("file_path")
-        return lines.selectExpr("file_path", f"{day} AS file_date", f"{line_content(LINE)} AS {LINE}")
+        maybe_empty = [*(path for path, size in sizes.items() if size <= _BYTE_ORDER_MARK_BYTES), *renamed.values()]
+        if blanks := [{"file_path": path, LINE: ""} for path in maybe_empty]:
+            lines = lines.unionByName(control_rows(self.root.spark, blanks, lines.schema.toNullable()))
+        return _contents(lines.selectExpr("*", f"{pattern.date_sql('file_path')} AS file_date"))
 
-    def stream(self, pattern: PathPattern, max_files_per_batch: int | None = None) -> DataFrame:
-        """A stream of `file_path` and `raw_line` over files as they land. Read its batches as a `LineTable`."""
+    def stream(self, patterns: Collection[PathPattern], max_files_per_batch: int | None = None) -> DataFrame:
+        """A stream of the lines of files as they land. Read each of its batches through `batch`."""
         reader = self.root.spark.readStream.option("lineSep", "\n").option("maxFileAge", "36500d")
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return self._with_paths(reader.text(f"{escape_glob(self.root.path)}/{pattern.glob()}"), pattern)
-
-    def _with_paths(self, text: DataFrame, pattern: PathPattern) -> DataFrame:
+        depths = {pattern.glob(): pattern.depth for pattern in patterns}
+        if not all(_is_portable(pattern.glob(Timeslice.today())) for pattern in patterns):
+            depths[f"{_RENAMED}/*"] = 2
+        root = escape_glob(self.root.path)
+        streams = (self._with_places(reader.text(f"{root}/{glob}"), depth) for glob, depth in depths.items())
+        return reduce(DataFrame.unionByName, streams)
+
+    def batch(self, lines: DataFrame) -> LineTable:
+        """The files in one batch of `stream`."""
+        return LineTable(_under_true_paths(_numbered(lines), self._true_paths()), order=(POSITION,))
+
+    def _true_paths(self) -> dict[str, str]:
+        """The path of each renamed file, by the place where it lies."""
+        notes = self.root.glob(f"{_RENAMED}/*/{_TRUE_PATH}")
+        return {note.removesuffix(f"/{_TRUE_PATH}"): self.root.read_text(note) for note in notes}
+
+    def _with_places(self, text: DataFrame, depth: int) -> DataFrame:
         root, url = f"{self.root.url_path}/", "_metadata.file_path"
-        below_root = f"substring({url}, instr({url}, {literal(root)}) + {len(root)})"
-        path = f"substring_index({below_root}, '/', {pattern.depth})"
-        decoded = "if(contains(path, '%'), url_decode(replace(path, '+', '%2B')), path)"
-        return text.selectExpr(f"{path} AS path", "value").selectExpr(f"{decoded} AS file_path", f"value AS {LINE}")
+        below_root = f"substring({url}, instr({url}, {literal(root)}) + {len(root)}) AS path"
+        place = f"substring_index(path, '/', if(startswith(path, '{_RENAMED}/'), 2, {depth})) AS path"
+        decoded = "if(contains(path, '%'), url_decode(replace(path, '+', '%2B')), path) AS file_path"
+        lines = text.selectExpr(below_root, f"value AS {LINE}", f"{_SPLIT} AS _split")
+        return lines.selectExpr(place, LINE, "_split").selectExpr(decoded, LINE, "_split")
 
 
 @dataclass(frozen=True)
 class LineTable:
-    """Landing files held as rows of `file_path` and `raw_line`; `order` names columns that order the lines."""
+    """Landing files held as rows of `file_path` and `raw_line`; `order` names columns that number the lines."""
 
     rows: DataFrame
     order: tuple[str, ...] = ()
 
-    def lines(self, pattern: PathPattern, timeslice: Timeslice = ALL_DATES) -> DataFrame:
-        return (
+    def lines(self, pattern: PathPattern, timeslice: Timeslice = ALL_DATES, ordered: bool = False) -> DataFrame:
+        if ordered and not self.order:
+            raise ValueError("these lines have no order, so the first of a file cannot be told")
+        position = [f"struct({column_list(self.order)}) AS {POSITION}"] if ordered else []
+        return _contents(
             self.rows.where(pattern.may_match("file_path", timeslice))
-            .selectExpr("file_path", evaluated_once(pattern.date_sql("file_path"), "file_date"), LINE)
+            .selectExpr("file_path", evaluated_once(pattern.date_sql("file_path"), "file_date"), LINE, *position)
             .where(timeslice.condition("file_date"))
-            .selectExpr("file_path", "file_date", f"{line_content(LINE)} AS {LINE}")
         )
 
-    def unpack(self, root: Folder) -> dict[str, Folder]:
-        """Write the lines as text into a hidden folder of `root`; gives each file's folder of pieces by path.
+    def only(self, patterns: Sequence[PathPattern], timeslices: Sequence[Timeslice]) -> LineTable:
+        """Without most of the files that no load of `timeslices` reads, by a filter that reaches the scan."""
+        wanted = {pattern.may_match("file_path", dates) for pattern in patterns for dates in timeslices}
+        return LineTable(self.rows.where(" OR ".join(sorted(wanted)) or "false"), self.order)
+
+    def unpack(self, root: Folder, in_order: bool = False) -> dict[str, Folder]:
+        """Write the lines as text into a hidden folder of `root`; gives each file's folder of pieces by its place.
 
-        Each task writes its own piece of a file, so no file is held whole. Lines whose path is absolute,
-        climbs with `..` or is otherwise no usable file name are left in the table.
+        Each task writes its own piece of a file, so no file is held whole. Lines are sorted within a piece, and
+        `in_order` spends a shuffle on sorting them across the pieces too. No line is left out, whatever its path.
         """
-        staging = root.new_child("_unpacked_")
-        named = self.rows.where(f"octet_length(file_path) BETWEEN 1 AND {_MAX_PATH_BYTES}")
-        lines = spread_if_small(named, "file_path").sortWithinPartitions("file_path", *self.order)
-        unmarked_writer(lines.select("file_path", LINE)).partitionBy("file_path").text(staging.path)
-        files = {unquote(name.removeprefix("file_path=")): staging / name for name in staging.glob("file_path=*")}
-        for path in list(filter(_UNSAFE_PATH.search, files)):
-            logger.warning("the lines of %r are not laid out: that is no safe file name", path)
-            del files[path]
+        staging, whole = root.new_child("_unpacked_"), literal(rf"^{_PORTABLE}\z")
+        portable = f"length(replace(file_path, '/', '%2F')) <= {_PORTABLE_LENGTH} AND file_path RLIKE {whole}"
+        place = f"if({portable}, file_path, '{_RENAMED}/' || sha2(file_path, 256)) AS place"
+        placed = self.rows.selectExpr(place, LINE, *self.order)
+        spread = placed.repartitionByRange("place", *self.order) if in_order else spread_if_small(placed, "place")
+        lines = spread.sortWithinPartitions("place", *self.order).select("place", LINE)
+        unmarked_writer(lines).partitionBy("place").text(staging.path)
+
+        files = {unquote(name.removeprefix("place=")): staging / name for name in staging.glob("place=*")}
+        if not all(map(_is_portable, files)):
+            for file in self.rows.where(f"NOT ({portable})").selectExpr(place, "file_path").distinct().collect():
+                files[file.place].create_text(_TRUE_PATH, file.file_path)
         return files
 
-    def restore(self, root: Folder) -> LandingFolder:
-        """Lay all files out under their paths below `root`."""
-        deliver(self.unpack(root), root)
+    def restore(self, root: Folder, in_order: bool = False) -> LandingFolder:
+        """Lay all files out below `root`; see `unpack`."""
+        deliver(self.unpack(root, in_order), root)
         return LandingFolder(root)
 
 
 def deliver(files: dict[str, Folder], root: Folder) -> None:
-    """Move unpacked files to their paths below `root`. Each appears whole, as a landing file should."""
+    """Move unpacked files to their places below `root`. Each appears whole, as a landing file should."""
     for depth in sorted({path.count("/") for path in files}):
         level = [path for path in files if path.count("/") == depth]
         concurrently(root.spark, (partial(files[path].move_to, root / path) for path in level))
+
+
+def _is_portable(path: str) -> bool:
+    return len(path.replace("/", "%2F")) <= _PORTABLE_LENGTH and bool(re.fullmatch(_PORTABLE, path, re.ASCII))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """A task reads each split from start to end, so within a split its row numbers follow the lines."""
+    return lines.selectExpr("file_path", LINE, f"struct(_split, monotonically_increasing_id() AS line) AS {POSITION}")
+
+
+def _under_true_paths(lines: DataFrame, true_paths: Mapping[str, str]) -> DataFrame:
+    if not true_paths:
+        return lines
+    notes = ({"file_path": place, "_true": path} for place, path in true_paths.items())
+    names = F.broadcast(control_rows(lines.sparkSession, notes, "file_path STRING, _true STRING"))
+    return lines.join(names, "file_path", "left").withColumn("file_path", F.coalesce("_true", "file_path")).drop("_true")
+
+
+def _contents(lines: DataFrame) -> DataFrame:
+    position = [POSITION] if POSITION in lines.columns else []
+    return lines.selectExpr("file_path", "file_date", f"{line_content(LINE)} AS {LINE}", *position)

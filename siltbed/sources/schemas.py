@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from importlib.resources.abc import Traversable
 from urllib.parse import quote as url_quote
 
@@ -12,18 +12,27 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
+from siltbed.errors import SchemaMismatch
 from siltbed.functions.expressions import literal, quote, quote_all, type_sql
-from siltbed.functions.parsing import CORRUPT, as_number, json_kind, json_objects
+from siltbed.functions.parsing import CORRUPT, LINE, as_number, json_kind, json_objects
+from siltbed.runtime import stored, unmarked_writer
 from siltbed.sources.feeds import IS_RECORD, Feed
 from siltbed.sources.landing import Landing
 from siltbed.sources.timeslice import ALL_DATES, Timeslice
-from siltbed.storage import Folder
+from siltbed.storage import Folder, escape_glob
+
+MAX_FIELDS = 10_000
 
 _INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType(), "string": StringType()}
 
 # One bit for each form that a value can have, so that `bit_or` tells which forms occur in a field.
 _NOTHING, _WHOLE, _FRACTION, _BOOLEAN, _TEXT = 0, 1, 2, 4, 8
 
+_SAVED_TOGETHER = "_inferred"
+_FIELD_ROWS = "dataset STRING, field_name STRING, inferred_type STRING, nullable BOOLEAN"
+# A JSON string, or the first digit of a whole number that may not fit into 64 bits and its other digits.
+_STRING_OR_LONG_NUMBER = r'("(?:[^"\\]++|\\.)*+")|(?<![0-9.eE+-])(-?[1-9])[0-9]{18,}+(?![.eE])'
+
 
 @dataclass(frozen=True)
 class SchemaRepository:
@@ -31,7 +40,8 @@ class SchemaRepository:
 
     A file lists its `columns` in SQL syntax, or has the layout of `StructType.jsonValue`. Schemas `declared`
     by a project come first. Inferred ones are `saved` beside the data, to be checked and moved into the
-    project. A stored schema ends in `_corrupt_record`, which receives malformed lines.
+    project. A stored schema ends in `_corrupt_record`, which receives malformed lines. Schemas that were
+    saved together lie in `_inferred`, as a JSON line for each field.
     """
 
     saved: Folder | None = None
@@ -41,12 +51,12 @@ class SchemaRepository:
         """The fields that a dataset's files hold, or None if it has no schema yet."""
         file = _schema_file(name)
         if self.declared is not None and self.declared.joinpath(file).is_file():
-            stored = yaml.safe_load(self.declared.joinpath(file).read_text(encoding="utf-8"))
+            layout = yaml.safe_load(self.declared.joinpath(file).read_text(encoding="utf-8"))
         elif self.saved is not None and self.saved.exists(file):
-            stored = yaml.safe_load(self.saved.read_text(file))
+            layout = yaml.safe_load(self.saved.read_text(file))
         else:
-            return None
-        schema = StructType.fromJson(stored) if "fields" in stored else StructType.fromDDL(", ".join(stored["columns"]))
+            return self._saved_together(name)
+        schema = StructType.fromJson(layout) if "fields" in layout else StructType.fromDDL(", ".join(layout["columns"]))
         return StructType([field for field in schema if field.name != CORRUPT])
 
     def save(self, name: str, schema: StructType) -> bool:
@@ -58,6 +68,19 @@ class SchemaRepository:
         text = yaml.safe_dump({"columns": columns}, allow_unicode=True)
         return self.get(name) is None and self.saved.create_text(_schema_file(name), text)
 
+    def save_all(self, fields: DataFrame) -> None:
+        """Like `save`, for the rows of `json_field_types` of each `dataset`, however many keys the data has."""
+        staging, earlier = self.saved.new_child("_staging_"), self.saved.glob(f"{_SAVED_TOGETHER}/*")
+        unmarked_writer(fields.to(StructType.fromDDL(_FIELD_ROWS))).json(staging.path)
+        staging.move_to(self.saved / f"{_SAVED_TOGETHER}/{len(earlier):06d}")
+
+    def _saved_together(self, name: str) -> StructType | None:
+        for folder in self.saved.glob(f"{_SAVED_TOGETHER}/*") if self.saved else ():
+            fields = self.saved.spark.read.schema(_FIELD_ROWS).json(escape_glob((self.saved / folder).path))
+            if schema := json_schema(fields.where(F.col("dataset") == name)):
+                return schema
+        return None
+
 
 def csv_field_types(
     feed: Feed, landing: Landing, timeslice: Timeslice = ALL_DATES, per: Sequence[str] = ("file_path", "file_date")
@@ -67,7 +90,7 @@ def csv_field_types(
     Only the names of the feed's schema are used. Records with another field count are left out.
     """
     names = feed.schema.names
-    as_text = Feed(feed.name, feed.pattern, text_schema(names), separator=feed.separator)
+    as_text = replace(feed, schema=text_schema(names))
     forms = [F.expr(f"bit_or({_text_form(quote(name))}) AS _forms_{i}") for i, name in enumerate(names)]
     fields = ", ".join(
         f"struct({i + 1} AS field_no, {literal(name)} AS field_name, _forms_{i} AS forms)"
@@ -101,32 +124,44 @@ def json_key_counts(lines: DataFrame, per: Sequence[str], *traits: str) -> DataF
 
 def json_field_types(lines: DataFrame, per: Sequence[str]) -> DataFrame:
     """For each group of JSON lines and top-level key: its `inferred_type`, and whether it is `nullable`."""
-    return types_from_key_counts(json_key_counts(lines, per), per)
+    return types_from_key_counts(written_kinds(lines, per), per)
+
+
+def written_kinds(lines: DataFrame, per: Sequence[str]) -> DataFrame:
+    """`json_key_counts`, with BIGINT as the kind of just the numbers written without fraction or exponent.
+
+    A parsed number has lost its spelling, so whole numbers that would become decimals are shortened beforehand.
+    """
+    shortened = f"regexp_replace({LINE}, {literal(_STRING_OR_LONG_NUMBER)}, '$1$2')"
+    return json_key_counts(lines.withColumn(LINE, F.expr(f"if({LINE} RLIKE '[0-9]{{19}}', {shortened}, {LINE})")), per)
 
 
 def types_from_key_counts(counts: DataFrame, per: Sequence[str]) -> DataFrame:
-    """`json_field_types` from the rows of `json_key_counts`, whose groups may be finer than `per`."""
+    """`json_field_types` from the rows of `written_kinds`, whose groups may be finer than `per`."""
     groups = quote_all(per)
-    # A whole number beyond 64 bits is reported as a decimal without scale.
     form = f"""CASE WHEN kind = 'VOID' THEN {_NOTHING}
-                    WHEN kind RLIKE '^(BIGINT|DECIMAL.(19|[2-3][0-9]),0.)$' THEN {_WHOLE}
+                    WHEN kind = 'BIGINT' THEN {_WHOLE}
                     WHEN kind RLIKE '^(DECIMAL|DOUBLE)' THEN {_FRACTION}
                     WHEN kind = 'BOOLEAN' THEN {_BOOLEAN}
                     ELSE {_TEXT} END"""
     totals = [f"bit_or({form}) AS forms", "sum(if(kind = 'VOID', 0, seen)) AS filled", "sum(records) AS records"]
+    keys = stored(counts.groupBy(*groups, "field_name").agg(*map(F.expr, totals)))
+    sizes = keys.groupBy(*groups).agg(F.expr("sum(records) AS size"))
     return (
-        counts.groupBy(*groups, "field_name")
-        .agg(*map(F.expr, totals))
-        .selectExpr(
-            *groups,
-            "field_name",
-            f"{_narrowest_type('forms')} AS inferred_type",
-            f"filled < sum(records) OVER (PARTITION BY {', '.join(groups)}) AS nullable",
-        )
-        .where("field_name IS NOT NULL")
+        keys.where("field_name IS NOT NULL")
+        .join(stored(sizes), list(per))
+        .selectExpr(*groups, "field_name", f"{_narrowest_type('forms')} AS inferred_type", "filled < size AS nullable")
     )
 
 
+def json_schema(fields: DataFrame) -> StructType:
+    """The schema for one group's rows of `json_field_types`. Keys are data, so there can be too many for a table."""
+    found = fields.orderBy("field_name").take(MAX_FIELDS + 1)
+    if len(found) > MAX_FIELDS:
+        raise SchemaMismatch(f"the records have more than {MAX_FIELDS} different keys; declare a schema for them")
+    return schema_of(found)
+
+
 def schema_of(fields: Iterable[Row]) -> StructType:
     """The schema for rows of `csv_field_types` or `json_field_types`."""
     return StructType(

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import re
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
-from siltbed.functions.expressions import literal
+from siltbed.functions.expressions import date_array, literal
 from siltbed.storage import escape_glob
 
 ANY = "*"
@@ -19,12 +19,14 @@ _TOKENS = re.compile(r"(%Y|%m|%d|\*)")
 class Timeslice:
     """A year, a month and a day, each a number or `*` for any.
 
-    Parts are compared as numbers and need not form a date: February 30 simply matches nothing.
+    Parts are compared as numbers and need not form a date: February 30 simply matches nothing. The dates
+    in `without` are left out, such as those that an earlier attempt has loaded.
     """
 
     year: int | str = ANY
     month: int | str = ANY
     day: int | str = ANY
+    without: tuple[date, ...] = ()
 
     def __post_init__(self) -> None:
         for part, _ in _PARTS.values():
@@ -60,7 +62,12 @@ class Timeslice:
 
     def parts(self) -> dict[str, int | None]:
         """The year, the month and the day by name, each None where any value will do."""
-        return {part: None if value == ANY else value for part, value in asdict(self).items()}
+        return {part: None if getattr(self, part) == ANY else getattr(self, part) for part, _ in _PARTS.values()}
+
+    def __contains__(self, day: date | None) -> bool:
+        if day is None or day in self.without:
+            return False
+        return all(value in (None, getattr(day, part)) for part, value in self.parts().items())
 
     def single_day(self) -> date | None:
         """The one date that this timeslice names, if there is one."""
@@ -72,6 +79,7 @@ class Timeslice:
     def condition(self, day: str) -> str:
         """The SQL condition that the date expression `day` lies in this timeslice."""
         fixed = [f"{part}({day}) = {value}" for part, value in self.parts().items() if value is not None]
+        fixed += [f"NOT array_contains({date_array(self.without)}, {day})"] if self.without else []
         return " AND ".join([f"{day} IS NOT NULL", *fixed])
 
 

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from siltbed.errors import LoadTypeRefused
 from siltbed.plans.dataflow import Dataflow
 from siltbed.plans.intake import FileSource
 from siltbed.plans.runs import Run
 from siltbed.plans.targets import Target
-from siltbed.runtime import session_setting
-from siltbed.sources.landing import LineTable
 from siltbed.sources.timeslice import ALL_DATES
 from siltbed.storage import Folder
 from siltbed.tables import Lake
@@ -26,14 +25,12 @@ class StreamJob:
 
     `store` gets each batch as a `Run` named after the checkpoint and numbered like the batch. Tables take
     such a run once, so a batch that Spark replays after a stop is completed and not repeated.
-    `state_partitions` sizes the state of an aggregation whose groups are few whatever the data's volume.
     """
 
     stream: DataFrame
     checkpoint: Folder
     store: Callable[[DataFrame, Run], object]
     output_mode: str = "append"
-    state_partitions: int | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream; the arguments are those of `DataStreamWriter.trigger`."""
@@ -42,12 +39,7 @@ class StreamJob:
             .outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint.path)
         )
-        if trigger:
-            writer = writer.trigger(**trigger)
-        if not self.state_partitions:
-            return writer.start()
-        with session_setting(self.stream.sparkSession, "spark.sql.shuffle.partitions", str(self.state_partitions)):
-            return writer.start()
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
@@ -63,9 +55,10 @@ def dataflow_stream(flow: Dataflow, checkpoint: Folder, max_files_per_batch: int
     """Run a dataflow on its sources' files as they land in its landing folder."""
     if not all(isinstance(source, FileSource) for source in flow.sources):
         raise ValueError(f"{flow.name} has a SQL source, and only files can be streamed")
-    streams = (flow.landing.stream(source.feed.pattern, max_files_per_batch) for source in flow.sources)
-    lines = reduce(DataFrame.unionByName, streams)
-    return StreamJob(lines, checkpoint, lambda batch, run: replace(flow, landing=LineTable(batch)).run(run))
+    if refusal := flow.refusal():
+        raise LoadTypeRefused(refusal)
+    lines = flow.landing.stream([source.feed.pattern for source in flow.sources], max_files_per_batch)
+    return StreamJob(lines, checkpoint, lambda batch, run: replace(flow, landing=flow.landing.batch(batch)).run(run))
 
 
 def target_stream(rows: DataFrame, lake: Lake, target: Target, checkpoint: Folder) -> StreamJob:

@@ -23,7 +23,6 @@ from siltbed.streaming.jobs import StreamJob
 from siltbed.tables import Lake, Table, TableDefinition
 from siltbed.tables.definition import APPEND_ONLY, AUTO_COMPACT, OPTIMIZE_WRITE
 
-COUNT_STATE_PARTITIONS = 4
 PERIOD = "_period"
 
 
@@ -76,13 +75,14 @@ def running_totals(totals: DataFrame, groups: Sequence[str], lake: Lake, name: s
     """Keep the table `name` equal to `totals`, a streaming aggregation by the non-null columns `groups`.
 
     Spark emits the new total of each group that changed, so storing a batch twice counts nothing twice.
+    The state has as many partitions as a shuffle in the session that reads the stream.
     """
     table = _state_table(lake, name, totals, TableDefinition())
 
     def store(batch: DataFrame, run: Run) -> None:
         table.merge(batch, groups, merge.upsert(), unique_source=True)
 
-    return StreamJob(totals, checkpoint, store, "update", COUNT_STATE_PARTITIONS)
+    return StreamJob(totals, checkpoint, store, "update")
 
 
 def _state_table(lake: Lake, name: str, rows: DataFrame, layout: TableDefinition) -> Table:

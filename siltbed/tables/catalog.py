@@ -2,52 +2,51 @@
 
 from __future__ import annotations
 
+import hashlib
+from itertools import batched
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siltbed.functions.expressions import column_list, literal, quote, type_sql
 from siltbed.functions.literals import control_rows
-from siltbed.tables.definition import BUCKET
 from siltbed.tables.snapshot import BATCH, Snapshot
 
+PARTITIONS_PER_STATEMENT = 1000
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_VERSION_PROPERTY = "siltbed.version"
+# Marks the catalog entries of a lake, and tells whether a table's entry still has its definition.
+_OWN_PROPERTY = "siltbed.definition"
+_FILES = "__files"
 
 
 def register(snapshot: Snapshot, identifier: str) -> None:
-    """Point the external table `identifier` at the snapshot's folders, for SELECT, DESCRIBE and SHOW."""
-    spark, definition = snapshot.data.spark, snapshot.definition
-    columns = [f"{quote(column.name)} {type_sql(column.dataType)}" for column in definition.schema]
-    columns += [f"{BATCH} STRING", f"{BUCKET} INT"] if definition.bucket_by else [f"{BATCH} STRING"]
-    properties = {
-        _VERSION_PROPERTY: str(snapshot.version),
-        **{f"constraint.{rule.name}": rule.condition for rule in definition.rules},
-        **definition.properties,
-    }
-    unregister(spark, identifier)
-    snapshot.data.create()
-    spark.sql(
-        f"""CREATE TABLE {identifier} ({", ".join(columns)}) USING parquet
-            PARTITIONED BY ({column_list([BATCH, *definition.folder_columns])})
-            LOCATION {literal(snapshot.data.path)}
-            TBLPROPERTIES ({", ".join(f"{literal(key)} = {literal(value)}" for key, value in properties.items())})"""
-    )
-    if snapshot.folders:
-        partitions = (
-            f"PARTITION ({_partition_spec(folder)}) LOCATION {literal(f'{snapshot.data.path}/{folder}')}"
-            for folder in snapshot.folders
-        )
-        spark.sql(f"ALTER TABLE {identifier} ADD {' '.join(partitions)}")
+    """Point the external table `identifier` at the snapshot's folders, for SELECT, DESCRIBE and SHOW.
+
+    Only the partitions that came or went are touched, unless the definition has changed. A table that can hold
+    superseded rows is a view, which leaves them out of such an external table.
+    """
+    keys = column_list(snapshot.definition.supersede_by)
+    if not keys:
+        _register_files(snapshot, identifier)
+        return
+    files, number = identifier + _FILES, snapshot.write_number
+    _register_files(snapshot, files)
+    query = f"SELECT stored.* FROM {files} AS stored"
+    if snapshot.superseding:
+        latest = f"SELECT {keys}, max({number}) AS _write FROM {files} WHERE {number} > 0 GROUP BY {keys}"
+        query += f" ANTI JOIN ({latest}) AS latest ON {snapshot.is_superseded}"
+    _own_property(snapshot.data.spark, identifier)
+    snapshot.data.spark.sql(f"CREATE OR REPLACE VIEW {identifier} {_properties(snapshot, 'view')} AS {query}")
 
 
 def unregister(spark: SparkSession, identifier: str) -> None:
-    """Drop the catalog entry that `register` made; no file is touched. Anyone else's table is refused."""
-    if not spark.catalog.tableExists(identifier):
-        return
-    if _VERSION_PROPERTY not in dict(spark.sql(f"SHOW TBLPROPERTIES {identifier}").collect()):
-        raise ValueError(f"the catalog's table {identifier} does not belong to a lake")
-    spark.sql(f"DROP TABLE {identifier}")
+    """Drop the catalog entries that `register` made; no file is touched. Anyone else's table is refused."""
+    if (own := _own_property(spark, identifier)) == "view":
+        spark.sql(f"DROP VIEW {identifier}")
+        unregister(spark, identifier + _FILES)
+    elif own:
+        spark.sql(f"DROP TABLE {identifier}")
 
 
 def describe(snapshot: Snapshot) -> DataFrame:
@@ -70,6 +69,45 @@ def describe(snapshot: Snapshot) -> DataFrame:
     return control_rows(snapshot.data.spark, declared, "section STRING, name STRING, value STRING").union(row_count)
 
 
+def _register_files(snapshot: Snapshot, identifier: str) -> None:
+    spark, definition = snapshot.data.spark, snapshot.definition
+    columns = [f"{quote(column.name)} {type_sql(column.dataType)}" for column in definition.schema]
+    columns += [f"{name} INT" for name in definition.folder_columns if name not in definition.partitioned_by]
+    layout = f"""({", ".join(columns)}, {BATCH} STRING) USING parquet
+        PARTITIONED BY ({column_list([BATCH, *definition.folder_columns])}) LOCATION {literal(snapshot.data.path)}"""
+    digest = hashlib.sha256(f"{layout} {_properties(snapshot, '')}".encode()).hexdigest()
+    known = set()
+    if _own_property(spark, identifier) == digest:
+        known = {_partition_spec(folder) for (folder,) in spark.sql(f"SHOW PARTITIONS {identifier}").collect()}
+    else:
+        unregister(spark, identifier)
+        snapshot.data.create()
+        spark.sql(f"CREATE TABLE {identifier} {layout} {_properties(snapshot, digest)}")
+
+    live = {_partition_spec(folder): literal(f"{snapshot.data.path}/{folder}") for folder in snapshot.folders}
+    for gone in batched(sorted(known - live.keys()), PARTITIONS_PER_STATEMENT):
+        spark.sql(f"ALTER TABLE {identifier} DROP {', '.join(f'PARTITION ({spec})' for spec in gone)}")
+    for new in batched(sorted(live.keys() - known), PARTITIONS_PER_STATEMENT):
+        added = " ".join(f"PARTITION ({spec}) LOCATION {live[spec]}" for spec in new)
+        spark.sql(f"ALTER TABLE {identifier} ADD {added}")
+
+
+def _own_property(spark: SparkSession, identifier: str) -> str | None:
+    """The lake's property of a catalog entry, or None if there is no entry. It raises if that is someone else's."""
+    if not spark.catalog.tableExists(identifier):
+        return None
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {identifier}").collect())
+    if _OWN_PROPERTY not in properties:
+        raise ValueError(f"the catalog's table {identifier} does not belong to a lake")
+    return properties[_OWN_PROPERTY]
+
+
+def _properties(snapshot: Snapshot, own: str) -> str:
+    constraints = {f"constraint.{rule.name}": rule.condition for rule in snapshot.definition.rules}
+    properties = {**constraints, **snapshot.definition.properties, _OWN_PROPERTY: own}
+    return f"TBLPROPERTIES ({', '.join(f'{literal(key)} = {literal(value)}' for key, value in properties.items())})"
+
+
 def _partition_spec(folder: str) -> str:
     pairs = (map(unquote, level.split("=", 1)) for level in folder.split("/"))
     values = {name: "NULL" if value == _NULL_PARTITION else literal(value) for name, value in pairs}

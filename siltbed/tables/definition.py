@@ -16,7 +16,10 @@ from siltbed.functions.expressions import column_list, null_column, quote
 from siltbed.operators.constraints import Rule
 from siltbed.runtime import input_bytes, shuffle_partitions
 
-BUCKET = "_bucket"
+BUCKET, MONTH = "_bucket", "_month"
+# Unless it says otherwise, a table gets a bucket for this much of its first load, within these limits.
+BUCKET_BYTES = 256 * 1024 * 1024
+MIN_BUCKETS, MAX_BUCKETS = 8, 32_768
 # A task that rewrites part of a bucket gets about this many bytes of input files, and more only where
 # that would take more tasks than a shuffle can keep track of.
 TASK_BYTES = 64 * 1024 * 1024
@@ -40,8 +43,10 @@ class TableDefinition:
     """A table's declaration. Without a `schema`, the first write fixes it.
 
     `bucket_by` adds a hidden partition on a hash of those columns, so that a merge rewrites only the
-    buckets it touches. The number of `buckets` defaults to the cluster's cores when the table is created.
-    `location` keeps the files somewhere other than the table's folder in the lake.
+    buckets it touches. The number of `buckets` follows the size of the first load, unless it is given.
+    `month_of` names a date or time column and adds a hidden partition that is its month or a later one, so that
+    loads can skip the past. With `supersede_by`, a write can replace all rows of some keys without touching the
+    files of the others. `location` keeps the files somewhere other than the table's folder in the lake.
     """
 
     schema: StructType | None = None
@@ -52,6 +57,8 @@ class TableDefinition:
     checks: Mapping[str, str] = field(default_factory=dict)
     properties: Mapping[str, str] = field(default_factory=dict)
     location: str | None = None
+    month_of: str | None = None
+    supersede_by: tuple[str, ...] = ()
 
     @staticmethod
     def from_dict(declared: Mapping[str, Any]) -> TableDefinition:
@@ -79,8 +86,15 @@ class TableDefinition:
 
     @property
     def folder_columns(self) -> list[str]:
-        """The columns that become folders: the declared partitions, then the bucket."""
-        return [*self.partitioned_by, BUCKET] if self.bucket_by else list(self.partitioned_by)
+        """The columns that become folders: the month, the declared partitions, then the bucket."""
+        return [*([MONTH] if self.month_of else []), *self.partitioned_by, *([BUCKET] if self.bucket_by else [])]
+
+    def sized_for(self, *first_load: DataFrame) -> TableDefinition:
+        """The definition with a number of buckets, if it needs one."""
+        if self.buckets or not self.bucket_by:
+            return self
+        wanted = math.ceil((input_bytes(*first_load) or 0) / BUCKET_BYTES)
+        return replace(self, buckets=min(max(wanted, MIN_BUCKETS), MAX_BUCKETS))
 
     @property
     def bucket(self) -> str:

@@ -17,6 +17,8 @@ from siltbed.tables.table import Table
 
 # In the lake folder of a table that is stored elsewhere, the file that says where.
 _POINTER = "_location"
+# Streams keep their checkpoints in the last of its numbered folders, and each reset starts a new one.
+_CHECKPOINTS = "_checkpoints"
 
 
 def split_name(name: str) -> tuple[str, str]:
@@ -72,8 +74,16 @@ class Lake:
             return self.table(name).create(definition)
 
     def tables(self) -> list[Table]:
-        names = {".".join(path.split("/")[:2]) for path in self.root.glob(f"*/*/{{{VERSIONS},{_POINTER}}}")}
-        return [table for table in map(self.table, sorted(names)) if table.exists()]
+        return [table for table in self._tables_ever() if table.exists()]
+
+    def checkpoint(self, stream: str) -> Folder:
+        """The folder for the checkpoint of a stream into this lake. After a reset it is a new, empty one."""
+        return self.root / f"{_CHECKPOINTS}/{self._resets():06d}/{stream}"
+
+    def unused_folders(self) -> list[str]:
+        """What overwrites, merges and resets have left behind, for the storage's retention rules to clear."""
+        checkpoints = [(self.root / folder).path for folder in self.root.glob(f"{_CHECKPOINTS}/[0-9]*")[:-1]]
+        return [folder for table in self._tables_ever() for folder in table.unused_folders()] + checkpoints
 
     def catalog_name(self, name: str) -> str:
         """The name under which Spark SQL finds the latest version of a table, or an attached folder."""
@@ -109,12 +119,24 @@ class Lake:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.new_catalog_name(name)} USING parquet LOCATION {location}")
 
     def reset(self) -> list[str]:
-        """Drop every table and return their names. Landing files and attached data are not touched."""
+        """Drop every table and return their names. Runs and streams then load everything afresh.
+
+        Landing files and attached data are not touched. Of the tables' files, those written through this object are
+        removed; those of earlier processes are never removed by the library, and are listed by `unused_folders`.
+        """
         dropped = self.tables()
         for table in dropped:
             table.drop()
             catalog.unregister(self.spark, self.catalog_prefix + table.name)
+        (self.root / f"{_CHECKPOINTS}/{self._resets() + 1:06d}").create()
         return [table.name for table in dropped]
 
+    def _tables_ever(self) -> list[Table]:
+        names = {".".join(path.split("/")[:2]) for path in self.root.glob(f"*/*/{{{VERSIONS},{_POINTER}}}")}
+        return [self.table(name) for name in sorted(names)]
+
+    def _resets(self) -> int:
+        return max((int(folder.partition("/")[2]) for folder in self.root.glob(f"{_CHECKPOINTS}/[0-9]*")), default=0)
+
     def _home(self, name: str) -> Folder:
         return self.root / "/".join(split_name(name))

@@ -1,4 +1,4 @@
-"""The numbered files, one per version, that say which folders make up a table."""
+"""The file that says which folders make up a table."""
 
 from __future__ import annotations
 
@@ -12,7 +12,10 @@ VERSIONS = "_versions"
 
 
 class Manifests:
-    """Each file is a whole `Snapshot`, is written once, and is never changed. The highest number counts."""
+    """Not every file system can replace a file in one step, so each `Snapshot` gets the next number instead.
+
+    Only the highest counts. Earlier states are never read: their folders may have been cleared.
+    """
 
     def __init__(self, table_folder: Folder, data: Folder):
         self._folder = table_folder / VERSIONS
@@ -23,18 +26,12 @@ class Manifests:
         snapshot = self._last_seen
         if snapshot is None:
             published = self._folder.glob("*.json")
-            snapshot = self.at(int(published[-1].removesuffix(".json")) if published else 0)
+            snapshot = self._read(int(published[-1].removesuffix(".json")) if published else 0)
         while self._folder.exists(_file_name(snapshot.version + 1)):
-            snapshot = self.at(snapshot.version + 1)
+            snapshot = self._read(snapshot.version + 1)
         self._last_seen = snapshot
         return snapshot
 
-    def at(self, version: int) -> Snapshot:
-        """Version 0 is the table before it was created."""
-        if version == 0:
-            return Snapshot(self._data)
-        return Snapshot.from_json(self._data, version, self._folder.read_text(_file_name(version)))
-
     def add(self, changed: Snapshot) -> Snapshot:
         """Publish `changed` as the version after the one that it was derived from."""
         following = replace(changed, version=changed.version + 1)
@@ -43,6 +40,12 @@ class Manifests:
         self._last_seen = following
         return following
 
+    def _read(self, version: int) -> Snapshot:
+        """Version 0 is the table before it was created."""
+        if version == 0:
+            return Snapshot(self._data)
+        return Snapshot.from_json(self._data, version, self._folder.read_text(_file_name(version)))
+
 
 def _file_name(version: int) -> str:
     return f"{version:010d}.json"

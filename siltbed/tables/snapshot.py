@@ -1,31 +1,52 @@
-"""One published state of a table: its definition and the folders that hold its rows."""
+"""The published state of a table: its definition and the folders that hold its rows."""
 
 from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siltbed.functions.expressions import quote_all
+from siltbed.functions.expressions import literal, quote_all
 from siltbed.functions.literals import no_rows
+from siltbed.runtime import input_bytes
 from siltbed.storage import Folder, escape_glob
-from siltbed.tables.definition import BUCKET, TableDefinition
+from siltbed.tables.definition import BUCKET, MONTH, TableDefinition
 
 BATCH = "_batch"
+# A table remembers this many of its latest loads.
+MAX_MARKS = 10_000
+# While this note is set, a job that stopped halfway relies on the table's folders, and they are not compacted.
+PINNED = "pinned"
 
 _FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 @dataclass(frozen=True)
 class Mark:
-    """Names a write so that a table takes it once: a run id, or a stream and its batch number."""
+    """Names a write so that a table takes it once: a run id, and the timeslices or other `parts` that it brings.
+
+    Each part is remembered by itself. A stream numbers its batches in `sequence`, of which only the last is kept.
+    """
 
     writer: str
     sequence: int = 0
+    parts: tuple[str, ...] = ()
+
+    @property
+    def names(self) -> list[str]:
+        return [f"{self.writer}@{part}" for part in self.parts] or [self.writer]
+
+
+def batch_of(folder: str) -> str:
+    """`_batch=1f/day=3/flag=true` gives `_batch=1f`."""
+    return folder.partition("/")[0]
 
 
 def partition_of(folder: str) -> str:
@@ -35,30 +56,44 @@ def partition_of(folder: str) -> str:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table as of one version, or some partitions of it. Later writes never change what it reads.
+    """A table as it stood when it was opened, or some partitions of it. Later writes never change what it reads.
 
-    `folders` lie below `data`, each as `_batch=<write>/<partition>=<value>/...`. `marks` holds the last
-    sequence taken from each writer. A table that does not exist has no `definition`.
+    `folders` lie below `data`, each as `_batch=<write>/<partition>=<value>/...`. `superseding` lists, oldest first,
+    those of the writes that brought all rows of some keys; of such a key only the latest of these writes counts.
+    `marks` holds the sequence taken under each name, and `notes` what jobs remember about the table. A table that
+    does not exist has no `definition`.
     """
 
     data: Folder
     version: int = 0
     definition: TableDefinition | None = None
     folders: tuple[str, ...] = ()
+    superseding: tuple[str, ...] = ()
     marks: Mapping[str, int] = field(default_factory=dict)
+    notes: Mapping[str, Any] = field(default_factory=dict)
 
     @staticmethod
     def from_json(data: Folder, version: int, text: str) -> Snapshot:
-        stored = json.loads(text)
-        definition = stored["definition"] and TableDefinition.from_dict(stored["definition"])
-        return Snapshot(data, version, definition, tuple(stored["folders"]), stored["marks"])
+        stored = {key: tuple(value) if isinstance(value, list) else value for key, value in json.loads(text).items()}
+        definition = stored.pop("definition")
+        return Snapshot(data, version, definition and TableDefinition.from_dict(definition), **stored)
 
     def to_json(self) -> str:
-        definition = self.definition and self.definition.to_dict()
-        return json.dumps({"definition": definition, "folders": self.folders, "marks": self.marks}, indent=1)
+        state = {name: getattr(self, name) for name in ("folders", "superseding", "marks", "notes")}
+        return json.dumps({"definition": self.definition and self.definition.to_dict(), **state}, indent=1)
 
     def has(self, mark: Mark | None) -> bool:
-        return mark is not None and self.marks.get(mark.writer, -1) >= mark.sequence
+        return mark is not None and all(self.marks.get(name, -1) >= mark.sequence for name in mark.names)
+
+    def parts_taken(self, mark: Mark) -> set[str]:
+        """All parts that the table has from the writer of `mark`, at its sequence or a later one."""
+        names = (name.rpartition("@") for name, sequence in self.marks.items() if sequence >= mark.sequence)
+        return {part for writer, _, part in names if writer == mark.writer}
+
+    def with_mark(self, mark: Mark | None) -> Snapshot:
+        latest = dict.fromkeys(mark.names, mark.sequence) if mark else {}
+        earlier = [(name, sequence) for name, sequence in self.marks.items() if name not in latest]
+        return replace(self, marks=dict(earlier[max(0, len(earlier) + len(latest) - MAX_MARKS) :]) | latest)
 
     @property
     def partitions(self) -> dict[str, list[str]]:
@@ -73,6 +108,11 @@ class Snapshot:
         """How many buckets of a bucketed table hold rows."""
         return len({folder.rpartition("/")[2] for folder in self.folders})
 
+    @property
+    def size(self) -> int:
+        """The bytes in its folders, as Spark's file listing gives them."""
+        return input_bytes(self._load("parquet", self.definition.schema)) if self.folders else 0
+
     def with_folders(self, folders: Iterable[str]) -> Snapshot:
         return replace(self, folders=tuple(folders))
 
@@ -81,11 +121,20 @@ class Snapshot:
         wanted = {f"{column}={str(value).lower()}" for value in values}
         return self.with_folders(folder for folder in self.folders if not wanted.isdisjoint(folder.split("/")))
 
+    def since(self, day: date) -> Snapshot:
+        """Without the months before that of `day`, if the table is partitioned by month."""
+        if not self.definition.month_of:
+            return self
+        months = {folder: folder.split("/")[1].removeprefix(f"{MONTH}=") for folder in self.folders}
+        first = day.year * 100 + day.month
+        return self.with_folders(folder for folder, month in months.items() if month.isdigit() and int(month) >= first)
+
     def in_buckets(self, buckets: Collection[int]) -> Snapshot:
         """Only the given buckets."""
-        if self.definition.bucket_by:
-            return self.where_partition(BUCKET, buckets)
-        return self if buckets else self.with_folders(())
+        if not self.definition.bucket_by:
+            return self if buckets else self.with_folders(())
+        part = self.where_partition(BUCKET, buckets)
+        return replace(part, superseding=tuple(filter(set(part.folders).__contains__, self.superseding)))
 
     def holding_keys_of(self, rows: DataFrame) -> Snapshot:
         """Only the buckets into which some of `rows` fall."""
@@ -94,12 +143,33 @@ class Snapshot:
         typed = rows.to(StructType([self.definition.schema[name] for name in self.definition.bucket_by]).toNullable())
         return self.in_buckets(typed.selectExpr(self.definition.bucket_set).first()[0])
 
-    def read(self, *extra: str) -> DataFrame:
-        """The rows. `extra` adds expressions over the files, such as `_metadata.file_path`."""
+    def read(self, *extra: str, of_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows. `extra` adds expressions over the files, such as `_metadata.file_path`.
+
+        `of_keys` filters by key before superseded rows are sorted out, which may take a shuffle.
+        """
         schema = self.definition.schema or StructType()
         if not self.folders and not extra:
             return no_rows(self.data.spark, schema)
-        return self._load("parquet", schema).selectExpr(*quote_all(schema.names), *extra)
+        rows = of_keys(self._load("parquet", schema))
+        if self.superseding:
+            newer = of_keys(self.with_folders(self.superseding)._load("parquet", schema))
+            keys = quote_all(self.definition.supersede_by)
+            latest = newer.groupBy(*keys).agg(F.expr(f"max({self.write_number}) AS _write"))
+            rows = rows.alias("stored").join(latest.alias("latest"), F.expr(self.is_superseded), "left_anti")
+        return rows.selectExpr(*quote_all(schema.names), *extra)
+
+    @property
+    def write_number(self) -> str:
+        """The place of a row's write among the superseding ones, from 1, or 0."""
+        batches = dict.fromkeys(batch_of(folder).removeprefix(f"{BATCH}=") for folder in self.superseding)
+        return f"array_position(array({', '.join(map(literal, batches))}), {BATCH})"
+
+    @property
+    def is_superseded(self) -> str:
+        """The condition that a `stored` row is older than the `_write` of its key in `latest`."""
+        same_key = [f"stored.{key} = latest.{key}" for key in quote_all(self.definition.supersede_by)]
+        return " AND ".join([*same_key, f"{self.write_number} < latest._write"])
 
     def files(self) -> DataFrame:
         """One row per data file, with its partition columns, `path` and `length`. No file is opened."""

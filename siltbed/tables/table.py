@@ -11,26 +11,27 @@ from collections.abc import Collection, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from enum import Enum, auto
-from functools import partial, reduce
-from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltbed.errors import AppendOnlyViolation, ConcurrentWrite, ConstraintViolation
-from siltbed.functions.expressions import quote_all
 from siltbed.operators import merge as merging
-from siltbed.operators.change_feed import diff
 from siltbed.operators.constraints import BROKEN_RULES, rejected
+from siltbed.operators.skew import HotKeys
 from siltbed.storage import Folder, OwnFolder
 from siltbed.tables import writing
-from siltbed.tables.definition import APPEND_ONLY, AUTO_COMPACT, CHANGE_FEED, TableDefinition
+from siltbed.tables.definition import APPEND_ONLY, AUTO_COMPACT, MONTH, TableDefinition
 from siltbed.tables.manifests import Manifests
-from siltbed.tables.snapshot import BATCH, Mark, Snapshot, partition_of
+from siltbed.tables.snapshot import BATCH, PINNED, Mark, Snapshot, batch_of, partition_of
 
 # With autoCompact, a table is checked for small files whenever it has gained this many versions.
 AUTO_COMPACT_VERSIONS = 32
+# Superseding writes are weighed each time there are this many more, and folded in once they outweigh the rest of
+# the table. So a fold, which rewrites all rows, never costs more than twice the writes that led to it.
+WEIGHED_WRITES = 8
 
 
 class Replace(Enum):
@@ -38,15 +39,22 @@ class Replace(Enum):
 
     NOTHING = auto()
     WRITTEN_PARTITIONS = auto()
+    # All rows of the keys that the write has, in a table with `supersede_by`.
+    WRITTEN_KEYS = auto()
     ALL_ROWS = auto()
     ROWS_AND_SCHEMA = auto()
+    # All rows, by the job that derives the table from its source. Only this may replace an append-only table.
+    DERIVED_ROWS = auto()
+
+
+_ADDING = (Replace.NOTHING, Replace.WRITTEN_KEYS)
 
 
 @dataclass(frozen=True)
 class StagedWrite:
     """Rows that are written but invisible until `publish`.
 
-    `metrics` counts rows by what happened to them. `counters` are stored among the table's marks.
+    `metrics` counts rows by what happened to them. `notes` are stored with the table; None removes one.
     """
 
     table: Table
@@ -55,7 +63,7 @@ class StagedWrite:
     replacing: Replace | Snapshot = Replace.NOTHING
     mark: Mark | None = None
     metrics: Mapping[str, int] = field(default_factory=dict)
-    counters: Mapping[str, int] = field(default_factory=dict)
+    notes: Mapping[str, Any] = field(default_factory=dict)
 
     def publish(self) -> StagedWrite:
         self.table.publish(self)
@@ -65,20 +73,23 @@ class StagedWrite:
         """The table after this write. It is `before` itself if the write was taken already or appends nothing."""
         if before.has(self.mark):
             return before
+        if self.mark and not before.parts_taken(self.mark).isdisjoint(self.mark.parts):
+            raise ConcurrentWrite(f"{self.table.name} took part of this write after it was staged")
         definition = before.definition
         if self.replacing is Replace.ROWS_AND_SCHEMA:
             definition = replace(definition, schema=self.schema)
         elif self.schema is not None:
             definition = definition.accepting(self.schema, add_columns=True)
-        if self.replacing is Replace.NOTHING and not self.folders and definition == before.definition:
+        if self.replacing in _ADDING and not (self.folders or self.notes) and definition == before.definition:
             return before
         replaced = self._replaced_folders(before)
-        taken = {self.mark.writer: self.mark.sequence} if self.mark else {}
+        supersedes = self.folders if self.replacing is Replace.WRITTEN_KEYS and before.folders else ()
         return replace(
-            before,
+            before.with_mark(self.mark),
             definition=definition,
             folders=(*(folder for folder in before.folders if folder not in replaced), *self.folders),
-            marks={**before.marks, **self.counters, **taken},
+            superseding=(*(folder for folder in before.superseding if folder not in replaced), *supersedes),
+            notes={name: note for name, note in {**before.notes, **self.notes}.items() if note is not None},
         )
 
     def _replaced_folders(self, before: Snapshot) -> set[str]:
@@ -89,7 +100,7 @@ class StagedWrite:
         if self.replacing is Replace.WRITTEN_PARTITIONS:
             written = set(map(partition_of, self.folders))
             return {folder for folder in before.folders if partition_of(folder) in written}
-        return set() if self.replacing is Replace.NOTHING else set(before.folders)
+        return set() if self.replacing in _ADDING else set(before.folders)
 
 
 class Table:
@@ -112,10 +123,8 @@ class Table:
         """Create the table, empty, unless it exists. An existing table keeps its definition."""
         stored, definition = self._manifests.latest(), definition or TableDefinition()
         if stored.definition is None:
-            if definition.bucket_by and not definition.buckets:
-                definition = replace(definition, buckets=self.folder.spark.sparkContext.defaultParallelism)
             with suppress(ConcurrentWrite):
-                self._manifests.add(replace(stored, definition=definition))
+                self._manifests.add(replace(stored, definition=definition.sized_for()))
         return self
 
     def alter(self, checks: Mapping[str, str] | None = None, properties: Mapping[str, str] | None = None) -> None:
@@ -139,9 +148,9 @@ class Table:
         while self._own_batches:
             self._own_batches.pop().remove()
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The latest state of the table, or an earlier version of it."""
-        snapshot = self._manifests.latest() if version is None else self._manifests.at(version)
+    def snapshot(self) -> Snapshot:
+        """The table as it is now."""
+        snapshot = self._manifests.latest()
         if snapshot.definition is None:
             raise LookupError(f"table {self.name} does not exist")
         return snapshot
@@ -149,31 +158,12 @@ class Table:
     def read(self) -> DataFrame:
         return self.snapshot().read()
 
-    def changes(self, keys: Sequence[str], first_version: int) -> DataFrame:
-        """The row changes of `first_version` and all later ones, for a table with one row per key.
-
-        Only the folders that a version added or replaced are read.
-        """
-        latest = self.snapshot()
-        if not latest.definition.is_on(CHANGE_FEED):
-            raise ValueError(f"{self.name} has no change feed; set the property {CHANGE_FEED}")
-        nothing = latest.with_folders(()).read()
-
-        def only_in(snapshot: Snapshot, other: Snapshot) -> DataFrame:
-            folders = sorted(set(snapshot.folders) - set(other.folders))
-            return snapshot.with_folders(folders).read() if folders else nothing
-
-        steps = pairwise(map(self._manifests.at, range(max(first_version, 1) - 1, latest.version + 1)))
-        feeds = (diff(only_in(before, after), only_in(after, before), keys, after.version) for before, after in steps)
-        no_changes = diff(nothing, nothing, keys, latest.version)
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds, no_changes)
-
     def unused_folders(self) -> list[str]:
         """Paths of the writes with no live row left, for the storage's own retention rules to clear.
 
         Writes that are staged but not yet published are among them, so the rules should spare recent folders.
         """
-        live = {folder.partition("/")[0] for folder in self._manifests.latest().folders}
+        live = set(map(batch_of, self._manifests.latest().folders))
         return [f"{self._data.path}/{batch}" for batch in self._data.glob(f"{BATCH}=*") if batch not in live]
 
     def append(self, rows: DataFrame, **options) -> StagedWrite:
@@ -195,7 +185,7 @@ class Table:
         stored = self.snapshot()
         self._require_changeable(stored)
         batches = stored.read(BATCH).where(condition).selectExpr(f"collect_set({BATCH})").first()[0]
-        touched = stored.where_partition(BATCH, batches)
+        touched = stored if batches and stored.superseding else stored.where_partition(BATCH, batches)
         return self.stage(touched.read().where(f"({condition}) IS NOT TRUE"), touched).publish()
 
     def compact(self, file_bytes: int = writing.TARGET_FILE_BYTES) -> StagedWrite:
@@ -257,14 +247,16 @@ class Table:
             stored = replace(stored, definition=widened)
 
         target, by_bucket = stored.read(), stored.definition.bucket_by == tuple(on)
+        unmatched = "false"
         if not unique_source:
             merging.require_unambiguous(target, source, on)
-        if by_bucket:
-            tasks = stored.definition.bucket_tasks([target, source], stored.bucket_count)
-            target, source = (rows.repartition(tasks, *quote_all(on)) for rows in (target, source))
+            # A key that the source repeats is now known to match nothing.
+            unmatched = HotKeys.find(source, on).is_hot
+        tasks = stored.definition.bucket_tasks([target, source], stored.bucket_count) if by_bucket else None
 
         counts = Observation()
-        merged = merging.merge(target, source, on, clauses).observe(counts, *map(F.expr, merging.ACTION_COUNTS))
+        merged = merging.merge(target, source, on, clauses, tasks, unmatched)
+        merged = merged.observe(counts, *map(F.expr, merging.ACTION_COUNTS))
         if only_inserts:
             rows, replacing = merging.rows_with(merged, merging.INSERTED), stored.with_folders(())
         else:
@@ -275,11 +267,15 @@ class Table:
     def stage_compaction(self, file_bytes: int = writing.TARGET_FILE_BYTES) -> StagedWrite:
         """Rewrite, without publishing, the partitions whose files are far from `file_bytes` in size.
 
-        Rows do not change, so append-only tables allow it. A Z-ordered table is clustered anew.
+        Rows do not change, so append-only tables allow it. A Z-ordered table is clustered anew. A table with
+        superseded rows is rewritten whole, without them.
         """
         stored = self.snapshot()
-        targets = writing.file_targets(stored, file_bytes) if stored.folders else {}
-        if not targets:
+        if PINNED in stored.notes or not stored.folders:
+            return StagedWrite(self)
+        if stored.superseding:
+            return self.stage(stored.read(), stored)
+        if not (targets := writing.file_targets(stored, file_bytes)):
             return StagedWrite(self)
         chosen = stored.with_folders(folder for folder in stored.folders if partition_of(folder) in targets)
         batch = self._new_batch()
@@ -290,39 +286,51 @@ class Table:
         """Make a staged write visible as the next version."""
         before = self.snapshot()
         after = write.applied_to(before)
-        if after is before:
-            return
-        published = self._manifests.add(after)
-        if published.definition.is_on(AUTO_COMPACT) and published.version % AUTO_COMPACT_VERSIONS == 0:
+        if after is not before and self._is_due_for_compaction(self._manifests.add(after)):
             # The write is done, so a compaction that another writer overtakes must not fail it.
             with suppress(ConcurrentWrite):
                 self.compact()
 
     @staticmethod
     def stage_split(
-        rows: DataFrame, columns: Sequence[str], part: str, destinations: Mapping[str, tuple[Table, Replace | Snapshot]]
+        rows: DataFrame,
+        columns: Sequence[str],
+        part: str,
+        destinations: Mapping[str, tuple[Table, Replace | Snapshot]],
+        month: str = "0",
     ) -> list[StagedWrite]:
         """Stage `columns` of `rows` for several tables of one layout, computing the rows once.
 
         The expression `part` gives each row's key in `destinations`, which holds a table and what to replace in
-        it. The tables gain the columns that they lack. Rows for bucketed tables must be arranged by bucket.
+        it. The tables gain the columns that they lack. Rows for bucketed tables must be arranged by bucket. If the
+        first table is partitioned by month, `month` gives that, and 0 for the rows of tables that are not.
         """
         schema = StructType([rows.schema[name] for name in columns])
         tables = [table for table, _ in destinations.values()]
         layouts = [table._definition_after(schema, replacing, True) for table, replacing in destinations.values()]
-        if len({(*layout.folder_columns, layout.bucket) for layout in layouts}) > 1:
+        if len({(*layout.partitioned_by, layout.bucket) for layout in layouts}) > 1:
             raise ValueError(f"the layouts of {[table.name for table in tables]} differ")
-        layout, staging = layouts[0], tables[0]._new_batch()
-        writing.write_rows(rows, layout, staging, arranged=not layout.partitioned_by, part=part)
+        shared, staging = layouts[0], tables[0]._new_batch()
+        writing.write_rows(rows, shared, staging, arranged=not shared.partitioned_by, part=part, month=month)
         writes = []
-        for value, (table, replacing) in destinations.items():
+        for (value, (table, replacing)), layout in zip(destinations.items(), layouts):
             written, batch = staging / f"{writing.PART}={value}", table._new_batch()
+            if shared.month_of and not layout.month_of:
+                written /= f"{MONTH}=0"
             if written.exists():
                 written.move_to(batch)
             writes.append(StagedWrite(table, schema, table._folders_in(batch, layout), replacing))
         staging.remove()
         return writes
 
+    def _is_due_for_compaction(self, published: Snapshot) -> bool:
+        if not published.definition.is_on(AUTO_COMPACT):
+            return False
+        if not (newer := set(map(batch_of, published.superseding))):
+            return published.version % AUTO_COMPACT_VERSIONS == 0
+        newer_part = published.with_folders(published.superseding)
+        return len(newer) % WEIGHED_WRITES == 0 and 2 * newer_part.size > published.size
+
     def _require_changeable(self, snapshot: Snapshot) -> None:
         if snapshot.definition.is_on(APPEND_ONLY):
             raise AppendOnlyViolation(f"{self.name} is append-only")
@@ -331,8 +339,12 @@ class Table:
         """The definition that a write would leave. It raises if the table may not take that write."""
         before = self.snapshot()
         only_adds = replacing is Replace.NOTHING or (isinstance(replacing, Snapshot) and not replacing.folders)
-        if not only_adds:
+        if not only_adds and replacing is not Replace.DERIVED_ROWS:
             self._require_changeable(before)
+        if replacing is Replace.WRITTEN_KEYS and not before.definition.supersede_by:
+            raise ValueError(f"{self.name} has no keys by which rows could be superseded")
+        if before.superseding and replacing in (Replace.NOTHING, Replace.WRITTEN_PARTITIONS):
+            raise ValueError(f"{self.name} has superseded rows, so it takes only whole keys until it is compacted")
         kept = None if replacing is Replace.ROWS_AND_SCHEMA else before.definition.schema
         return replace(before.definition, schema=kept).accepting(schema, add_columns=widen)
 

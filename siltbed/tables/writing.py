@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from functools import partial
+from itertools import accumulate
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltbed.errors import ConstraintViolation
-from siltbed.functions.expressions import quote_all
+from siltbed.functions.expressions import month_key, quote, quote_all
+from siltbed.functions.literals import control_rows
 from siltbed.operators.constraints import VIOLATION_MESSAGE, enforced
+from siltbed.operators.skew import SPREAD, with_spread
 from siltbed.operators.zorder import z_ordered
-from siltbed.runtime import concurrently, unmarked_writer
+from siltbed.runtime import unmarked_writer
 from siltbed.storage import OwnFolder
-from siltbed.tables.definition import BUCKET, OPTIMIZE_WRITE, ZORDER_FILE_ROWS, ZORDER_MIN_FILES, TableDefinition
+from siltbed.tables.definition import BUCKET, MONTH, OPTIMIZE_WRITE, ZORDER_FILE_ROWS, ZORDER_MIN_FILES, TableDefinition
 from siltbed.tables.snapshot import BATCH, Snapshot
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -35,13 +37,16 @@ def write_rows(
     arranged: bool = False,
     part: str | None = None,
     zorder_files: int | None = None,
+    month: str | None = None,
 ) -> None:
     """Write `rows` under the table's constraints. A failed write removes `folder` again.
 
     `arranged` says that each task already holds rows of few partitions. With the expression `part`, one job
-    fills a subfolder `_part=<value>` for each of its values. `zorder_files` overrides the table's properties.
+    fills a subfolder `_part=<value>` for each of its values. `zorder_files` overrides the table's properties,
+    and the expression `month` the hidden month of each row.
     """
     added = [f"{part} AS {PART}"] if part else []
+    added += [f"{month or month_key(quote(definition.month_of))} AS {MONTH}"] if definition.month_of else []
     added += [f"{definition.bucket} AS {BUCKET}"] if definition.bucket_by else []
     levels = [PART, *definition.folder_columns] if part else definition.folder_columns
     rows = enforced(definition.conform(rows, *added), definition.rules)
@@ -68,7 +73,7 @@ def file_targets(snapshot: Snapshot, file_bytes: int) -> dict[str, int]:
     """
     sizes = (
         snapshot.files()
-        .groupBy(F.expr(f"regexp_extract(path, '.*/{BATCH}=[^/]+/?(.*)/[^/]+$', 1) AS partition"))
+        .groupBy(F.expr(f"{_partition_in('path')} AS partition"))
         .agg(*map(F.expr, ["count(*) AS files", "sum(length) AS bytes", "max(length) AS largest"]))
         .where(f"files > ceil(4 * bytes / {file_bytes}) OR largest > {2 * file_bytes}")
     )
@@ -76,21 +81,28 @@ def file_targets(snapshot: Snapshot, file_bytes: int) -> dict[str, int]:
 
 
 def write_compacted(snapshot: Snapshot, targets: dict[str, int], batch: OwnFolder) -> None:
-    """Rewrite each partition of `targets` into its number of files.
-
-    Small files are merged without a shuffle, which keeps the order of their rows, unless the table is Z-ordered.
-    """
-    definition, folders = snapshot.definition, snapshot.partitions
-    if targets and definition.zorder_by:
-        write_rows(snapshot.read(), definition, batch, zorder_files=sum(targets.values()))
+    """Rewrite each partition of `targets` into its number of files, all in one job with a task for each file."""
+    definition, files = snapshot.definition, sum(targets.values())
+    if definition.zorder_by:
+        write_rows(snapshot.read(), definition, batch, zorder_files=files)
         return
+    tasks = (
+        {"_partition": partition, "_first": first, "_files": count}
+        for (partition, count), first in zip(targets.items(), accumulate(targets.values(), initial=0))
+    )
+    partition = _partition_in("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    hidden = [name for name in definition.folder_columns if name not in definition.partitioned_by]
+    rows = (
+        with_spread(snapshot.read(*hidden, f"{partition} AS _partition"), split_copies=False)
+        .join(F.broadcast(control_rows(batch.spark, tasks, "_partition STRING, _first INT, _files INT")), "_partition")
+        .repartitionById(files, F.expr(f"CAST(_first + pmod({SPREAD}, _files) AS INT)"))
+        .select(*quote_all([*definition.schema.names, *hidden]))
+    )
+    unmarked_writer(rows).partitionBy(*definition.folder_columns).parquet(batch.path)
 
-    def rewrite(partition: str, files: int) -> None:
-        rows = snapshot.with_folders(folders[partition]).read().drop(*definition.partitioned_by)
-        sized = rows.coalesce(files) if len(rows.inputFiles()) > files else rows.repartition(files)
-        unmarked_writer(sized).parquet((batch / partition).path)
 
-    concurrently(batch.spark, (partial(rewrite, partition, files) for partition, files in targets.items()))
+def _partition_in(path: str) -> str:
+    return f"regexp_extract(substring_index({path}, '/{BATCH}=', -1), '^[^/]+/?(.*)/[^/]+$', 1)"
 
 
 def _zorder_files(definition: TableDefinition, row_count: int) -> int:

@@ -7,9 +7,9 @@ import pytest
 
 from siltbed import Lake
 from siltbed.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES
-from siltbed.runtime import local_session, session_setting
+from siltbed.runtime import local_session
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.support", "tests.queries.columns")
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -38,8 +40,12 @@ def lake(spark):
 @pytest.fixture
 def splitting(spark):
     """Make even tiny inputs take the paths meant for large ones, on which hot keys are found and split."""
-    with session_setting(spark, HOT_KEY_ROWS, "20"), session_setting(spark, SMALL_INPUT_BYTES, "0"):
-        yield
+    settings = {HOT_KEY_ROWS: "20", SMALL_INPUT_BYTES: "0"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
 
 
 @pytest.fixture(params=["whole keys", "split keys"])

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from siltbed.functions.expressions import cents
 from siltbed.operators import change_feed, constraints
 from siltbed.operators.constraints import Rule
 from siltbed.operators.coverage import delivery_gaps
@@ -76,3 +77,8 @@ def test_totals_follow_a_diff_and_lose_their_empty_groups(spark):
     totals = frame("kind STRING, n BIGINT, total BIGINT", [("a", 1, 1), (None, 1, 2), ("b", 1, 3)])
     adjusted = change_feed.adjusted_totals(totals, changes, ["kind"], "n", {"total": "size"})
     assert bag(adjusted) == bag([(None, 2, 7), ("c", 1, 0)])
+
+
+def test_half_a_cent_rounds_away_from_zero_as_it_is_written(spark):
+    expected = {1.005: 101, 1.115: 112, -1.005: -101, 0.125: 13, 1.0049: 100, 1e-9: 0, None: None}
+    assert dict(frame("amount DOUBLE", zip(expected)).selectExpr("amount", cents("amount")).collect()) == expected

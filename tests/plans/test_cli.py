@@ -72,3 +72,30 @@ def test_a_refused_load_gives_a_failing_status(shop, command):
 def test_a_ready_made_query_is_printed(spark, data_dir, capsys):
     assert main(["query", "quality.violation_report", data_dir], spark) == 0
     assert "amount_upper_bound" in capsys.readouterr().out
+
+
+def test_a_refused_day_loads_under_its_old_run_id_after_a_later_one_succeeded(shop, command):
+    shop.dataflow(on_error_threshold="refuse", load_types=["append"])
+    shop.deliver(1, "1;1", "1;2")
+    shop.deliver(2, "2,2")
+    load = ("run", "--run-id", "backfill", "--timeslice", "2022-01-01", "2022-01-02")
+    assert [record["status"] for record in json.loads(command(*load)[1])] == ["refused", "succeeded"]
+    assert command(*load, "--save-mode", "overwrite")[0] == 1
+    (record,) = json.loads(command(*load, "--source-option", "landing.orders", "separator", ";")[1])
+    assert (record["timeslice"], record["status"]) == ("2022-01-01", "succeeded")
+    assert shop.stored() == bag([(1, 1), (1, 2), (2, 2)])
+
+
+@pytest.mark.parametrize("load", [("stream",), ("run", "--run-id", "same", "--timeslice", "2022-*-*")], ids=str)
+def test_after_a_reset_the_same_command_rebuilds_the_table(shop, command, load):
+    shop.dataflow()
+    shop.deliver(1, "1,1")
+    command(*load)
+    (old_file,) = shop.lake.reopened().table("raw.orders").read().inputFiles()
+    command("reset")
+    command(*load)
+    assert shop.stored() == bag([(1, 1)])
+    unused = [Path(folder.removeprefix("file:")) for folder in command("unused")[1].split()]
+    (new_file,) = shop.lake.reopened().table("raw.orders").read().inputFiles()
+    for file, is_listed in ((old_file, True), (new_file, False)):
+        assert any(Path(file.removeprefix("file://")).is_relative_to(folder) for folder in unused) == is_listed

@@ -1,6 +1,7 @@
 """Configured dataflows from files to tables. The malformed lines are made up for these tests."""
 
 import json
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from siltbed import Run, Timeslice
 from siltbed.errors import ConstraintViolation, MissingFiles, ThresholdBreach
 from siltbed.plans.dataflow import unchanged
 from siltbed.plans.runs import AUDIT_TABLE
-from tests.support import bag
+from tests.support import bag, land
 
 JANUARY = Timeslice(2022, 1)
 
@@ -142,3 +143,56 @@ def test_a_schema_inferred_from_the_first_file_governs_later_ones(shop):
 def test_a_transformation_may_return_rows_for_declared_targets_only(shop):
     with pytest.raises(ValueError, match="raw.other"):
         shop.dataflow(transform=lambda load: {"raw.other": unchanged(load)}).run(day(1))
+
+
+@pytest.mark.parametrize("stop", [None, "raw.orders", AUDIT_TABLE])
+@pytest.mark.parametrize("save_mode", ["append", "overwrite"])
+def test_running_a_backfill_again_loads_just_the_mended_days(shop, save_mode, stop):
+    shop.deliver(1, "1,1", "oops", "oops")
+    shop.deliver(2, "2,1", "2,100", "cut")
+    flow, run = shop.dataflow(on_error_threshold="refuse"), Run(JANUARY, save_mode, by_day=True)
+    if stop:
+        flow.prepare(run).stop_before(stop)
+    else:
+        flow.run(run)
+        assert [(record.timeslice, record.status) for record in flow.run(run)] == [("2022-01-01", "refused")]
+    shop.deliver(1, "1,1", "1,100", "still bad")
+    assert ("2022-01-01", "succeeded") in [(record.timeslice, record.status) for record in flow.run(run)]
+    assert flow.run(run) == []
+    assert shop.stored() == bag([(1, 1), (2, 1)]) and shop.stored("raw.orders_quarantine") == bag([(1, 100), (2, 100)])
+    assert shop.stored("landing.orders_exceptions", "_corrupt_record") == bag(zip(["oops", "oops", "cut", "still bad"]))
+
+
+def test_a_load_type_that_is_not_enabled_leaves_only_its_audit_record(shop):
+    shop.deliver(1, "1,1", "oops")
+    flow = shop.dataflow(load_types=["append"])
+    flow.run(day(1, "overwrite"))
+    assert [table.name for table in flow.lake.tables()] == [AUDIT_TABLE]
+    assert shop.stored(AUDIT_TABLE, "status, error") == bag([("refused", "the load type full_load is not enabled")])
+    assert [record.status for record in flow.run_all([day(1, "partition_load"), day(1)])] == ["refused", "succeeded"]
+    assert shop.stored() == bag([(1, 1)])
+
+
+def test_a_line_of_countless_fields_is_an_exception_like_any_other(shop):
+    shop.deliver(1, "1,1", "," * 100_000)
+    shop.dataflow().run(day(1))
+    assert shop.stored() == bag([(1, 1)])
+    assert shop.stored("landing.orders_exceptions", "length(_corrupt_record)") == bag([(100_000,)])
+
+
+def test_the_first_line_can_be_a_header_in_any_spelling_and_name_the_fields(shop):
+    land(shop.root, {"in/orders_20220101.csv": '\n"Order, No";"size"\n1;2.5\n'})
+    reading = {"header": True, "separator": ";", "infer_schema": True}
+    (record,) = shop.dataflow(source=reading, target={"definition": None}).run(day(1))
+    assert (record.sources["landing.orders"].records, record.sources["landing.orders"].exceptions) == (1, 0)
+    assert shop.lake.table("raw.orders").read().dtypes[:2] == [("Order, No", "bigint"), ("size", "double")]
+
+
+def test_lineage_takes_the_types_that_its_table_declares(shop):
+    shop.deliver(1, "1,1")
+    source = {"lineage": {"timeslice": "_day", "load_time": "_loaded"}}
+    target = {"definition": None, "columns": ["id BIGINT", "size BIGINT", "_DAY TIMESTAMP", "_loaded TIMESTAMP"]}
+    run = Run(Timeslice(2022, 1, 1), load_time=datetime(2022, 3, 13, 2, 30))
+    shop.dataflow(source, target).run(run)
+    instant = run.load_time.replace(tzinfo=UTC).timestamp()
+    assert shop.stored(columns="string(_day), unix_seconds(_loaded)") == bag([("2022-01-01 00:00:00", instant)])

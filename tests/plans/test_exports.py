@@ -3,11 +3,14 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltbed import Run, Timeslice
 from siltbed.plans.exports import EXCEPTIONS_TABLE, ExportLoader
-from tests.support import bag, land
+from siltbed.sources.exports import inventory
+from siltbed.sources.landing import LineTable
+from tests.support import bag, frame, land
 
 
 def export(entity, year):
@@ -42,3 +45,16 @@ def test_upserts_keep_the_greatest_record_in_any_order(loader, years):
     for year in years:
         loader.upsert(Run(Timeslice(year)), "item", ["Item No"], ["Rev"])
     assert bag(loader.table("item").read().select("Item No", "Rev")) == bag([(1, 2), (2, 3)])
+
+
+def test_exports_load_in_full_whatever_their_path(lake):
+    entities = ["item", "long" * 75, "dbo:item", "a\\b\tc 100%", "größe"]
+    lines = [(export(entity, 2022), f'{{"No": {number}}}') for entity in entities for number in range(3)]
+    archive = LineTable(frame("file_path STRING, raw_line STRING", [*lines, (export("dbo:item", 2021), "")]))
+    schemas = dict.fromkeys(entities, StructType.fromDDL("No INT"))
+    loader = ExportLoader(lake, archive.restore(lake.root / "_files"), schemas)
+    loader.append(Run(Timeslice()))
+    listed = inventory(archive).groupBy("entity").agg(F.count("*"), F.sum("record_count"))
+    assert bag(loader.totals(modified="At").select("entity", "file_count", "loaded_rows")) == bag(listed)
+    for entity in entities:
+        assert bag(loader.table(entity).read().select("_filename")) == bag([(export(entity, 2022),)] * 3)

@@ -35,6 +35,7 @@ def test_the_partitions_of_a_definition_win_with_a_warning(shop):
         ({"source": {"format": "xml"}}, "format"),
         ({"source": {"lineage": {"file": "_file"}}}, "lineage"),
         ({"on_error_threshold": "ignore"}, "on_error_threshold"),
+        ({"load_types": ["reload"]}, "unknown load types"),
     ],
 )
 def test_mistakes_are_reported_before_anything_runs(shop, settings, complaint):

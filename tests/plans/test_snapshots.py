@@ -10,7 +10,7 @@ from siltbed import Run, TableDefinition, Target, Timeslice
 from siltbed.errors import AmbiguousMerge
 from siltbed.operators.change_feed import version_changes
 from siltbed.plans.summaries import StoredFeed, Summary
-from tests.support import OPEN_TIME, bag, frame
+from tests.support import OPEN_TIME, bag, frame, unreadable
 
 COLUMNS = "id INT, size INT"
 VALIDITY = "from_date TIMESTAMP_NTZ, to_date TIMESTAMP_NTZ, current BOOLEAN, deleted_date TIMESTAMP_NTZ"
@@ -19,12 +19,12 @@ ABSENT, INVALID = "absent", -1
 LIVES = list(product([ABSENT, INVALID, None, 1, 2], repeat=4))
 
 
-def snapshot(day):
-    return frame(COLUMNS, [(key, life[day - 1]) for key, life in enumerate(LIVES) if life[day - 1] != ABSENT])
+def snapshot(day, lives=LIVES):
+    return frame(COLUMNS, [(key, life[day - 1]) for key, life in enumerate(lives) if life[day - 1] != ABSENT])
 
 
-def versions_by_hand():
-    for key, life in enumerate(LIVES):
+def versions_by_hand(lives=LIVES):
+    for key, life in enumerate(lives):
         state, since = ABSENT, None
         for day, seen in enumerate(life, start=1):
             if seen not in (INVALID, state):
@@ -36,22 +36,60 @@ def versions_by_hand():
             yield key, state, since, OPEN_TIME, True, None
 
 
-def dimension(partitioned_by=()):
+def dimension(**layout):
     schema, checks = StructType.fromDDL(f"{COLUMNS}, {VALIDITY}"), {"sized": "size > 0"}
-    return Target("dw.items", TableDefinition(schema, partitioned_by, checks=checks), "scd2", keys=("id",))
+    return Target("dw.items", TableDefinition(schema, checks=checks, **layout), "scd2", keys=("id",))
 
 
 @pytest.mark.parametrize(
-    ("order", "partitioned_by"),
-    [((1, 2, 2, 3, 4), ("current",)), ((1, 3, 4, 2), ("current",)), ((4, 3, 2, 1), ()), ((2, 4, 1, 3), ())],
+    ("order", "layout"),
+    [
+        ((1, 2, 2, 3, 4), {"partitioned_by": ("current",)}),
+        ((1, 3, 4, 2), {"partitioned_by": ("current",)}),
+        ((1, 3, 4, 2), {"month_of": "to_date"}),
+        ((4, 3, 2, 1), {}),
+        ((2, 4, 1, 3), {}),
+    ],
     ids=str,
 )
-def test_type2_versions_do_not_depend_on_the_order_of_snapshots(lake, order, partitioned_by):
+def test_type2_versions_do_not_depend_on_the_order_of_snapshots(lake, order, layout):
     for day in order:
-        dimension(partitioned_by).load(lake, snapshot(day), Run(Timeslice(2022, 1, day)))
+        dimension(**layout).load(lake, snapshot(day), Run(Timeslice(2022, 1, day)))
     assert bag(lake.table("dw.items").read()) == bag(versions_by_hand())
 
 
+@pytest.mark.parametrize("days", [(1, 2, 3, 4, 2), (1, 2, 3, 4, 4), (1, 2, 3, 4, 1), (1, 3, 4, 3, 2)], ids=str)
+def test_a_second_delivery_of_a_day_takes_the_place_of_the_first(lake, days):
+    deliveries, target = list(product([ABSENT, INVALID, 1, 2], repeat=len(days))), dimension(month_of="to_date")
+    for number, day in enumerate(days, start=1):
+        counts = target.load(lake, snapshot(number, deliveries), Run(Timeslice(2022, 1, day))).counts()
+        assert counts.metrics == ({"correction_applied": 1} if day in days[: number - 1] else {})
+    lives = [[seen for _, seen in sorted(dict(zip(days, delivered)).items())] for delivered in deliveries]
+    assert bag(lake.table("dw.items").read()) == bag(versions_by_hand(lives))
+
+
+def test_a_late_snapshot_does_not_open_versions_that_closed_in_earlier_months(lake):
+    target = dimension(month_of="to_date")
+    for month in (1, 2, 4):
+        target.load(lake, frame(COLUMNS, [(1, month)]), Run(Timeslice(2022, month, 1)))
+    with unreadable(lake.table("dw.items").snapshot().where_partition("_month", [202202]).read()):
+        target.load(lake, frame(COLUMNS, [(1, 3)]), Run(Timeslice(2022, 3, 1)))
+    assert dict(lake.read("dw.items").selectExpr("size", "month(to_date)").collect()) == {1: 2, 2: 3, 3: 4, 4: 12}
+
+
+def test_loads_store_their_row_changes_once_and_apart_from_the_table(lake):
+    layout = TableDefinition(bucket_by=("id",), properties={"enableChangeDataFeed": "true"})
+    target, repeated = Target("raw.items", layout, "merge", keys=("id",)), Run()
+    target.load(lake, frame(COLUMNS, [(1, 1), (2, 2)]))
+    lake.table("raw.items").compact()
+    for _ in range(2):
+        target.load(lake, frame(COLUMNS, [(1, 5), (2, 2)]), repeated)
+    target.load(lake, frame(COLUMNS, [(1, 5)]), Run(save_mode="overwrite"))
+    changes = StoredFeed.of_table(lake, "raw.items").since(2)
+    assert bag(changes) == bag([(2, "update_preimage", 1, 1), (2, "update_postimage", 1, 5), (3, "delete", 2, 2)])
+    assert all("/items_changes/" in file for file in changes.inputFiles())
+
+
 def test_a_type2_snapshot_needs_one_day_and_one_row_per_key(lake):
     with pytest.raises(ValueError, match="single day"):
         dimension().load(lake, frame(COLUMNS, [(1, 1)]), Run(Timeslice(2022, 1)))

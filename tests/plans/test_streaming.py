@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from siltbed import TableDefinition, Target
+from siltbed.customers import PROJECT
 from siltbed.plans.type4 import Type4Tables
-from siltbed.sources.landing import deliver
+from siltbed.sources.landing import LineTable, deliver
 from siltbed.streaming import state
 from siltbed.streaming.jobs import dataflow_stream, target_stream
 from siltbed.streaming.replay import Replay
-from tests.support import CHANGES, LOG, bag, frame, random_changes, versions_by_hand
+from tests.support import CHANGES, LOG, bag, frame, land, random_changes, unreadable, versions_by_hand
 
 ROWS = random_changes(1)
 NAME = "raw.state"
@@ -74,3 +75,35 @@ def test_running_totals_count_nothing_twice(lake):
 
     play(lake, job)
     assert dict(lake.table(NAME).read().collect()) == {flag: [row[2] for row in ROWS].count(flag) for flag in "IUD"}
+
+
+def test_a_stream_reads_renamed_files_under_their_true_paths_and_skips_their_headers(shop):
+    source = {"path": "in/*_%Y%m%d.csv", "header": True, "lineage": {"filename": "_file"}}
+    flow = shop.dataflow(source, {"definition": None})
+    job, paths = dataflow_stream(flow, shop.lake.checkpoint("orders")), ["in/a_20220101.csv", "in/a:b_20220102.csv"]
+    for path in paths:
+        lines = frame("n INT, file_path STRING, raw_line STRING", [(1, path, "0,0"), (2, path, "1,1")])
+        LineTable(lines, order=("n",)).restore(flow.landing.root, in_order=True)
+        job.catch_up()
+    assert shop.stored(columns="id, _file") == bag((1, path) for path in paths)
+
+
+def test_pairing_arrivals_does_not_open_those_of_other_days(lake, tmp_path):
+    def arrive(day, feed, line):
+        land(tmp_path, {f"landing/{day}/{feed}_{day}.csv": line})
+        job.catch_up()
+
+    job = dataflow_stream(PROJECT.dataflow("landing_stream_to_raw", lake, land(tmp_path, {})), lake.checkpoint("pairs"))
+    arrive(20220701, "customer", "1,Ana,,,,,")
+    with unreadable(lake.table("landing.arrived_customers").read()):
+        arrive(20220702, "customer", "2,Bo,,,,,")
+        arrive(20220702, "customer_preferences", "2,true")
+    arrive(20220701, "customer_preferences", "1,false")
+    assert bag(lake.table("raw.customer").read().select("id", "allow_contact")) == bag([(1, False), (2, True)])
+
+
+def test_a_streams_own_settings_stay_out_of_the_shared_session(spark, lake, splitting):
+    rows, key = frame(CHANGES, ROWS), "spark.sql.shuffle.partitions"
+    before = spark.conf.getAll
+    stream = Replay(lake.root / "_files", []).row_stream(rows, {key: "3"})
+    assert stream.sparkSession.conf.getAll == {**before, key: "3"} and spark.conf.getAll == before

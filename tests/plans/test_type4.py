@@ -1,16 +1,16 @@
 """Current and history tables end up the same however their loads arrive."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from siltbed import Run, TableDefinition, Target
-from siltbed.errors import AppendOnlyViolation, SchemaMismatch
+from siltbed.errors import AppendOnlyViolation, LoadTypeRefused, SchemaMismatch
 from siltbed.plans import type4
 from siltbed.plans.type4 import Type4Tables
 from siltbed.runtime import Workspace
-from tests.support import CHANGES, LOG, bag, frame, random_changes, versions_by_hand
+from tests.support import CHANGES, LOG, bag, frame, random_changes, unreadable, versions_by_hand
 
 NAME = "raw.items"
 LAYOUT = TableDefinition(bucket_by=("id",), buckets=4)
@@ -139,6 +139,82 @@ def test_corrections_win_whichever_load_brings_them(lake):
 def test_a_withdrawn_load_gives_way_to_its_resends(lake, bypassing, monkeypatch, filter_limit):
     monkeypatch.setattr(type4, "USEFUL_KEYS", filter_limit)
     everything = [change for changes in LOADS for change in changes]
-    tables = load_all(lake, VERSIONED, [everything])
+    tables = load_all(lake, VERSIONED, [everything[:200], everything[200:]])
     tables.withdraw(frame(CHANGES, everything), "arrival < 100")
     assert_holds(tables, LOADS[1:])
+
+
+def test_a_repeat_writes_no_file_and_a_small_load_only_the_history_of_its_keys(spark, lake):
+    tables = load_all(lake, VERSIONED, [LOADS[0]])
+    before = [table.snapshot() for table in (tables.current, tables.history)]
+    load_all(lake, VERSIONED, [LOADS[0]])
+    assert [table.snapshot() for table in (tables.current, tables.history)] == before
+    assert not tables.current.unused_folders() and not tables.history.unused_folders()
+
+    mostly_resent = [*LOADS[0], (3, datetime(2023, 1, 1), "D", 999, "new")]
+    after = load_all(lake, VERSIONED, [mostly_resent]).history.snapshot()
+    assert set(before[1].folders) < set(after.folders)
+    added = set(after.read().inputFiles()) - set(before[1].read().inputFiles())
+    assert {row.id for row in spark.read.parquet(*added).collect()} == {3}
+    assert bag(lake.read(tables.history.name)) == bag(after.read())
+    tables.history.compact()
+    assert_holds(tables, [mostly_resent])
+
+
+def test_the_append_form_does_not_open_the_history_of_earlier_months(lake):
+    tables, june = load_all(lake, APPENDED, [LOADS[0]]), datetime(2022, 6, 1)
+    later = [[(key, june.replace(day=day), "UD"[key % 2], 0, "x") for key in range(30)] for day in (2, 2, 1)]
+    with unreadable(tables.history.read()):
+        load_all(lake, APPENDED, later)
+    tables.history.compact()
+    assert_holds(load_all(lake, APPENDED, [LOADS[0], LOADS[1]]), [LOADS[0], *later, LOADS[1]])
+
+
+@both_forms
+def test_an_overwrite_leaves_both_tables_as_a_first_load_and_no_other_mode_may_touch_them(lake, target):
+    tables, reload = load_all(lake, target, LOADS[:2]), Run(save_mode="overwrite")
+    for mode in ("append", "partition_load", "overwrite_schema", "merge_cdc"):
+        with pytest.raises(LoadTypeRefused, match=mode):
+            target.load(lake, frame(CHANGES, LOADS[2]), Run(save_mode=mode))
+    target.load(lake, frame(CHANGES, []), Run(save_mode="overwrite"))
+    assert_holds(tables, LOADS[:2])
+
+    stop_between_writes(lake, target, LOADS[2], reload)
+    target.load(lake, frame(CHANGES, LOADS[2]), reload)
+    assert_holds(tables, [LOADS[2]])
+    load_all(lake, target, [LOADS[0]])
+    target.load(lake, frame(CHANGES, LOADS[2]), reload)
+    assert_holds(tables, [LOADS[2], LOADS[0]])
+
+
+def test_an_overwrite_of_applied_changes_leaves_each_keys_live_row(lake):
+    target = replace(VERSIONED, mode="merge_cdc")
+    target.load(lake, frame(CHANGES, LOADS[0]))
+    target.load(lake, frame(CHANGES, LOADS[1]), Run(save_mode="overwrite"))
+    assert bag(lake.table(NAME).read()) == bag(row[:5] for row in versions_by_hand(LOADS[1]) if row[-1])
+
+
+# The ids that each of four days inserts, updates and deletes.
+FOUR_DAYS = {
+    1: {"I": range(1, 11)},
+    2: {"I": [11, 12, 13, 14], "U": [1, 2], "D": [3]},
+    3: {"I": [3, 15, 16, 17], "U": [1, 8, 10, 11, 12], "D": [9, 13]},
+    4: {"I": [17, 18, 19, 20], "U": [1, 8, 11], "D": [7, 14]},
+}
+
+
+@both_forms
+@pytest.mark.parametrize("order", ["1 1 2 2 3 4", "4 3 2 1", "1 4 2 3", "1234 1234 2"])
+def test_four_days_leave_sixteen_current_rows_and_twenty_one_in_history(lake, target, order):
+    def changes(day):
+        return [(key, datetime(2008, 1, day), flag, 0, "x") for flag, keys in FOUR_DAYS[day].items() for key in keys]
+
+    tables = load_all(lake, target, [[row for day in days for row in changes(int(day))] for days in order.split()])
+    current, history = tables.current.read().collect(), tables.history.read().collect()
+    live = {1: [4, 5, 6], 2: [2], 3: [3, 10, 12, 15, 16], 4: [1, 8, 11, 17, 18, 19, 20]}
+    past = {1: [1, 2, 3, 7, 8, 9, 10], 2: [1, 3, 11, 12, 13, 14], 3: [1, 8, 9, 11, 13, 17], 4: [7, 14]}
+    for rows, expected in ((current, live), (history, past)):
+        assert sorted((row.at.day, row.id) for row in rows) == [(day, key) for day in expected for key in expected[day]]
+    if target is VERSIONED:
+        ends = {(row.id, row.version): row.to_date for row in history}
+        assert (ends[1, 4], ends[7, 2], ends[7, 1]) == (date(2008, 1, 1), date(2008, 1, 3), date.max)

@@ -15,7 +15,7 @@ LINES = "line_id BIGINT, file_path STRING, raw_line STRING"
 
 BUSY_ID = 7
 TEXTS = ["Ana", "ana", " Ana ", "", None, "Zo\u00eb", "Zoe\u0308", "\U0001f600", "\uffee", 'say "hi", Bo', "a\\b"]
-AMOUNTS = [None, 0.0, 0.125, -0.125, 12.5, 99.0, -999.99, -1000.0, 9999.99, 10000.0, 1000000.0]
+AMOUNTS = [None, 0.0, 0.125, -0.125, 1.005, 12.5, 99.0, -999.99, -1000.0, 9999.99, 10000.0, 1000000.0]
 FILE_DAYS = [date(2021, 12, 31), date(2022, 6, 30), date(2022, 7, 11), date(2022, 7, 12)]
 
 

@@ -24,6 +24,7 @@ from siltbed.queries import (
     upkeep,
     upkeep_sql,
 )
+from tests.queries.columns import result_of
 from tests.support import assert_matches_sql
 
 EXPECTED = {
@@ -34,6 +35,8 @@ EXPECTED = {
     landing.gated_backfill: landing_sql.GATED_PAIRS,
     landing.restart_stopped_load: landing_sql.JUNE_AND_JULY_PAIRS,
     landing.run_requested_loads: landing_sql.REQUESTED_PAIRS,
+    landing.run_enabled_requests: landing_sql.ENABLED_REQUESTS,
+    landing.reload_refused_days: landing_sql.BACKFILL_PASSES,
     landing.reset_and_reload: landing_sql.ALL_PAIRS,
     landing.customer_directory: landing_sql.CUSTOMER_DIRECTORY,
     scans.scan_csv: scans_sql.CSV_RECORDS,
@@ -56,6 +59,7 @@ EXPECTED = {
     history.versioned_out_of_order_days: history_sql.VERSIONED_OUT_OF_ORDER,
     history.versioned_increment_after_bulk: history_sql.VERSIONED_WITH_INCREMENT,
     history.versioned_restart: history_sql.VERSIONED_THIRD_DAY_LAST,
+    history.versioned_full_reload: history_sql.RELOADED_AUGUST,
     history.stopped_load_damage: history_sql.HALF_LOADED_INCONSISTENCIES,
     history.appended_month: history_sql.APPENDED_AUGUST,
     history.appended_repeated_days: history_sql.APPENDED_FORWARD,
@@ -82,9 +86,11 @@ EXPECTED = {
     dimension.snapshot_through_sql: dimension_sql.SNAPSHOT_WITH_VALIDITY,
     dimension.upserted_dimension: dimension_sql.UPSERTED_DIMENSION,
     dimension.synchronised_table: dimension_sql.SYNCHRONISED_TABLE,
-    dimension.synchronised_table_changes: dimension_sql.TABLE_CHANGES,
+    dimension.synchronised_table_changes: dimension_sql.CHANGE_FEED,
     dimension.type2_dimension: dimension_sql.TYPE2_DIMENSION,
     dimension.type2_with_late_snapshot: dimension_sql.TYPE2_DIMENSION,
+    dimension.type2_with_corrected_snapshot: dimension_sql.CORRECTED_TYPE2_DIMENSION,
+    dimension.dimension_from_landing: dimension_sql.DIMENSION_FROM_LANDING,
     dimension.change_feed: dimension_sql.CHANGE_FEED,
     dimension.totals_by_job_title: dimension_sql.TOTALS_BY_JOB_TITLE,
     merges.apply_change_feed: merges_sql.APPLIED_CHANGES,
@@ -116,6 +122,7 @@ EXPECTED = {
 ON_ODD_ROWS = [
     landing.overwrite_with_year,
     landing.load_json_lines,
+    landing.reload_refused_days,
     scans.scan_csv,
     scans.scan_json_lines,
     scans.scan_changes_with_lineage,
@@ -132,6 +139,7 @@ ON_ODD_ROWS = [
     history.validity_view,
     dimension.synchronised_table,
     dimension.type2_with_late_snapshot,
+    dimension.dimension_from_landing,
     dimension.totals_by_job_title,
     merges.apply_change_feed,
     merges.update_consent,
@@ -149,9 +157,9 @@ def short_name(query):
 @pytest.mark.filterwarnings("ignore::siltbed.tables.definition.PartitioningOverridden")
 @pytest.mark.parametrize("query", EXPECTED, ids=short_name)
 def test_result_equals_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, EXPECTED[query])
+    assert_matches_sql(result_of(query, spark, data_dir), data_dir, EXPECTED[query])
 
 
 @pytest.mark.parametrize("query", ON_ODD_ROWS, ids=short_name)
 def test_result_equals_sql_on_odd_rows_with_a_split_key(spark, odd_dir, splitting, query):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, EXPECTED[query])
+    assert_matches_sql(result_of(query, spark, odd_dir), odd_dir, EXPECTED[query])

@@ -8,6 +8,7 @@ from statistics import mean, median
 import pytest
 
 from siltbed.queries import changes, landing, landing_sql, quality, upkeep, upkeep_sql
+from tests.queries.columns import result_of
 from tests.support import assert_matches_sql, duckdb_rows
 
 
@@ -17,21 +18,21 @@ def tables(request):
 
 
 def test_each_daily_run_stamps_its_rows_with_its_own_id(spark, tables):
-    stored = landing.append_two_days(spark, tables)
+    stored = result_of(landing.append_two_days, spark, tables)
     assert_matches_sql(stored.drop("_context_id"), tables, landing_sql.TWO_DAYS)
     runs = stored.select("_partition_key", "_context_id").distinct().collect()
     assert len(runs) == len({run_id for _, run_id in runs if run_id}) == 2
 
 
 def test_audit_log_counts_each_load_under_its_own_id(spark, tables):
-    log = landing.audit_log(spark, tables)
+    log = result_of(landing.audit_log, spark, tables)
     assert_matches_sql(log.drop("context_id"), tables, landing_sql.LOAD_COUNTS)
     ids = [row.context_id for row in log.collect()]
     assert all(ids) and len(set(ids)) == len(ids)
 
 
 def test_compaction_keeps_the_rows_in_one_file_per_month(spark, tables):
-    months = upkeep.compact_daily_files(spark, tables)
+    months = result_of(upkeep.compact_daily_files, spark, tables)
     assert_matches_sql(months.drop("files_before", "files_after", "bytes_after"), tables, upkeep_sql.MONTHLY_CONTENTS)
     for month in months.collect():
         assert month.files_before >= month.timeslices
@@ -39,12 +40,12 @@ def test_compaction_keeps_the_rows_in_one_file_per_month(spark, tables):
 
 
 def test_zorder_keeps_the_rows(spark, tables):
-    stored = upkeep.zorder_by_email_and_id(spark, tables)
+    stored = result_of(upkeep.zorder_by_email_and_id, spark, tables)
     assert_matches_sql(stored.drop("file_no"), tables, "SELECT * FROM customer_snapshots")
 
 
 def test_zorder_gives_even_files_with_narrow_ranges_in_both_columns(spark, data_dir):
-    rows, files = upkeep.zorder_by_email_and_id(spark, data_dir).collect(), defaultdict(list)
+    rows, files = result_of(upkeep.zorder_by_email_and_id, spark, data_dir).collect(), defaultdict(list)
     for row in rows:
         files[row.file_no].append(row)
     assert len(files) >= 16
@@ -60,7 +61,7 @@ def test_distinct_id_estimates_are_within_five_percent(spark, tables):
     loads, so_far = defaultdict(list), set()
     for day, key in duckdb_rows(tables, "SELECT timeslice, id FROM cdc_feed"):
         loads[day].append(key)
-    estimates = sorted(changes.ids_per_load(spark, tables).collect())
+    estimates = sorted(result_of(changes.ids_per_load, spark, tables).collect())
     assert [estimate.timeslice for estimate in estimates] == sorted(loads)
     for day, row_count, in_load, to_date in estimates:
         keys = set(loads[day]) - {None}
@@ -71,7 +72,7 @@ def test_distinct_id_estimates_are_within_five_percent(spark, tables):
 
 def test_hot_ids_include_every_frequent_id_and_no_rare_one(spark, tables):
     counts = Counter(key for (key,) in duckdb_rows(tables, "SELECT id FROM cdc_feed WHERE id IS NOT NULL"))
-    total, reported = counts.total(), changes.hot_ids(spark, tables).collect()
+    total, reported = counts.total(), result_of(changes.hot_ids, spark, tables).collect()
     assert {row.id for row in reported} >= {key for key, count in counts.items() if count >= 0.01 * total}
     for key, estimated_rows, total_rows in reported:
         assert total_rows == total and counts[key] >= 0.005 * total
@@ -79,7 +80,7 @@ def test_hot_ids_include_every_frequent_id_and_no_rare_one(spark, tables):
 
 
 def test_clustering_bounds_are_values_near_their_quantiles(spark, tables):
-    cuts = sorted(upkeep.clustering_bounds(spark, tables).collect())
+    cuts = sorted(result_of(upkeep.clustering_bounds, spark, tables).collect())
     assert [cut.cut_no for cut in cuts] == list(range(1, 16))
     for column in ("id", "email"):
         found = duckdb_rows(tables, f"SELECT {column} FROM customer_snapshots WHERE {column} IS NOT NULL")
@@ -93,7 +94,7 @@ def test_clustering_bounds_are_values_near_their_quantiles(spark, tables):
 def test_learned_thresholds_predict_held_out_days_better_than_one_overall_size(spark, data_dir):
     sizes = dict(duckdb_rows(data_dir, "SELECT timeslice, count(*) FROM cdc_feed GROUP BY timeslice"))
     overall = median(size for day, size in sizes.items() if day < date(2022, 8, 1))
-    judged = quality.learned_thresholds(spark, data_dir).collect()
+    judged = result_of(quality.learned_thresholds, spark, data_dir).collect()
     assert {row.timeslice: row.actual_rows for row in judged} == {
         day: size for day, size in sizes.items() if day >= date(2022, 8, 1)
     }

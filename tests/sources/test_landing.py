@@ -1,5 +1,6 @@
 """Timeslices, path patterns, and reading the files that they choose."""
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 import pytest
@@ -9,7 +10,7 @@ from siltbed import Folder, Run, Timeslice
 from siltbed.sources.feeds import Feed
 from siltbed.sources.landing import LineTable
 from siltbed.sources.timeslice import PathPattern
-from tests.support import frame, land
+from tests.support import bag, frame, land, session_setting
 
 PATTERN = PathPattern("in/%Y%m/feed_%Y%m%d.csv")
 FILES = {
@@ -35,7 +36,8 @@ def landing(request, spark, tmp_path):
     if request.param == "folder":
         return land(tmp_path / "a folder [with] 100% odd+name", FILES)
     lines = [(path.split("/part-")[0], line) for path, text in FILES.items() for line in text.split("\n")]
-    return LineTable(frame("file_path STRING, raw_line STRING", lines))
+    numbered = [(number, *line) for number, line in enumerate(lines)]
+    return LineTable(frame("n INT, file_path STRING, raw_line STRING", numbered[::-1]), order=("n",))
 
 
 def test_timeslice_parts_are_numbers_or_wildcards():
@@ -85,3 +87,22 @@ def test_restored_files_keep_their_line_order_and_stay_inside_the_folder(spark,
     archive.restore(Folder.at(spark, str(tmp_path / "root")))
     assert [piece.read_text() for piece in (tmp_path / "root/in/a.csv").glob("part-*")] == ["first\nsecond\n"]
     assert [path.name for path in tmp_path.iterdir()] == ["root"]
+
+
+@pytest.mark.parametrize(
+    ("header", "records"),
+    [(True, "1 2 id x 4"), (False, "id 1 id 2 id x 3 4"), ("x", "id 1 id 2 id 3 4")],
+)
+def test_the_header_can_be_a_first_line_a_given_text_or_absent(feed, landing, header, records):
+    found = replace(feed, header=header).scan(landing).selectExpr("coalesce(CAST(id AS STRING), _corrupt_record)")
+    assert bag(found) == bag(zip(records.split()))
+
+
+def test_only_one_line_is_the_header_of_a_file_in_many_pieces_and_splits(spark, feed, tmp_path):
+    line = "if(id < 3, ' ', CAST(id AS STRING)) AS raw_line"
+    lines = spark.range(2000).repartition(5).selectExpr("id", "'in/202207/feed_20220711.csv' AS file_path", line)
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        landing = LineTable(lines, order=("id",)).restore(Folder.at(spark, str(tmp_path)), in_order=True)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
+        records = replace(feed, header=True).scan(landing)
+        assert len(records.inputFiles()) > 1 and bag(records.select("id")) == bag(zip(range(4, 2000)))

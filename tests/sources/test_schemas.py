@@ -1,10 +1,12 @@
 """The schema repository, inference and drift. The damaged lines are made up for these tests."""
 
+import pytest
 import yaml
 from pyspark.sql.types import StructType
 
 from siltbed import Folder
-from siltbed.sources import exports
+from siltbed.errors import SchemaMismatch
+from siltbed.sources import exports, schemas
 from siltbed.sources.feeds import Feed
 from siltbed.sources.schemas import SchemaRepository, csv_field_types, json_field_types, text_schema
 from siltbed.sources.timeslice import PathPattern
@@ -53,6 +55,27 @@ def test_json_keys_get_a_type_and_are_nullable_if_any_record_lacks_a_value(spark
     }
 
 
+def test_a_number_is_whole_only_if_it_is_written_so(spark):
+    long, key = "1234567890123456789", f"a:{'9' * 20},"
+    written = {"a": f"{long}.0", "b": "7" * 40, "c": f"-{long}1", "d": f"0.{long}", "e": f"{long}e1", key: "1"}
+    line = "{" + ", ".join(f'"{name}": {number}' for name, number in written.items()) + "}"
+    found = json_field_types(frame("feed INT, raw_line STRING", [(1, line)]), ["feed"]).collect()
+    assert {row.field_name for row in found if row.inferred_type == "bigint"} == {"b", "c", key}
+    assert {row.field_name for row in found if row.inferred_type == "double"} == {"a", "d", "e"}
+
+
+def test_schemas_saved_together_are_read_back_one_by_one_and_never_replaced(spark, tmp_path, monkeypatch):
+    repository = SchemaRepository(Folder.at(spark, str(tmp_path)))
+    first = [("shop.a", '{"y": 1, "x y": 1.5}'), ("shop.a", '{"y": 2}')]
+    for lines in (first, [("shop.a", '{"z": 1}'), ("shop.b", '{"z": ""}')]):
+        repository.save_all(json_field_types(frame("dataset STRING, raw_line STRING", lines), ["dataset"]))
+    assert repository.get("shop.a") == StructType.fromDDL("`x y` DOUBLE, y BIGINT NOT NULL")
+    assert repository.get("shop.b").names == ["z"] and repository.get("shop.c") is None
+    monkeypatch.setattr(schemas, "MAX_FIELDS", 1)
+    with pytest.raises(SchemaMismatch, match="declare a schema"):
+        repository.get("shop.a")
+
+
 def test_drift_counts_each_kind_of_departure_from_a_declared_schema(spark, tmp_path):
     path = "landing/exports/2022-01-01/erp_{}_00000000-0000-0000-0000-000000000000_20210101_20220101.jsonl"
     records = '{"Id": 1, "At": "2022-01-01T00:00:00"}\n{"Id": null, "At": "noon", "New": null}\n{"id": 1}\n{}\ncut{'

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from siltbed import Lake, TableDefinition
-from siltbed.runtime import Workspace, cut_lineage
+from siltbed.runtime import Workspace, cut_lineage, stored
 from tests.support import bag, frame, land
 
 COLUMNS = "id INT, kind STRING"
@@ -35,6 +35,21 @@ def test_sql_sees_the_latest_version_with_its_partitions_and_properties(spark, l
     assert {("team", "crm"), ("constraint.small", "id < 10")} <= set(bag(spark.sql(f"SHOW TBLPROPERTIES {name}")))
 
 
+def test_the_catalog_is_told_only_of_the_partitions_that_came_or_went(spark, lake, monkeypatch):
+    table = lake.create("shop.items", TableDefinition(partitioned_by=("kind",)))
+    table.append(frame(COLUMNS, [*ROWS, (3, "x:y/ 5%"), (4, "old")]))
+    lake.catalog_name(table.name)
+    table.replace_partitions(frame(COLUMNS, [(5, "old")]))
+    statements, run = [], spark.sql
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "sql", lambda text: statements.append(text) or run(text))
+        lake.reopened().catalog_name(table.name)
+    changes = [text for text in statements if text.startswith(("ALTER", "CREATE TABLE", "DROP"))]
+    assert [(text.split()[3], text.count("PARTITION (")) for text in changes] == [("DROP", 1), ("ADD", 1)]
+    table.replace_partitions(frame(COLUMNS, [(6, None), (7, "x:y/ 5%")]))
+    assert bag(lake.read(table.name).select("id")) == bag([(1,), (5,), (6,), (7,)])
+
+
 def test_nested_columns_and_awkward_folder_names(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "a lake [1] 5% it's"), catalog_prefix="awkward_")
     table = lake.create("shop.items", TableDefinition(partitioned_by=("the kind",)))
@@ -84,6 +99,8 @@ def test_scratch_rows_lie_in_the_configured_checkpoint_folder(spark):
         files = [Path(file.removeprefix("file://")) for file in work.keep(spark.range(3)).inputFiles()]
         assert files and all(file.is_relative_to(configured) and file.exists() for file in files)
     assert not any(file.exists() for file in files)
+    (file,) = stored(spark.range(0, 3, 1, 1)).inputFiles()
+    assert Path(file.removeprefix("file://")).is_relative_to(configured)
     before = set(configured.glob("*/rdd-*"))
     assert cut_lineage(spark.range(3)).count() == 3
     assert set(configured.glob("*/rdd-*")) - before

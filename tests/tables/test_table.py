@@ -8,7 +8,8 @@ import pytest
 from siltbed import TableDefinition
 from siltbed.errors import AmbiguousMerge, AppendOnlyViolation, ConcurrentWrite, ConstraintViolation, SchemaMismatch
 from siltbed.operators import merge
-from siltbed.tables import Mark
+from siltbed.tables import Mark, Replace
+from siltbed.tables import snapshot as snapshot_module
 from siltbed.tables import table as table_module
 from tests.support import bag, frame
 
@@ -177,15 +178,54 @@ def test_a_table_can_compact_itself(lake, monkeypatch):
     assert len(table.read().inputFiles()) == 1 and bag(table.read()) == bag(ROWS * 2)
 
 
-def test_the_change_feed_shows_row_changes_and_no_compaction(lake):
-    table = filled(lake, properties={"enableChangeDataFeed": True})
-    table.append(frame(COLUMNS, [(4, "d")]))
+def test_compaction_handles_odd_partition_values(lake):
+    table, rows = filled(lake, partitioned_by=["kind"]), [(4, "x/y=[z] 100%+"), (5, "_batch=1")]
+    for _ in range(2):
+        table.append(frame(COLUMNS, rows))
     table.compact()
-    table.merge(frame(COLUMNS, [(1, "x"), (2, "b")]), ["id"], merge.upsert())
-    table.delete("id = 3")
-    assert set(bag(table.changes(["id"], first_version=3))) == {
-        (3, "insert", 4, "d"),
-        (5, "update_preimage", 1, "a"),
-        (5, "update_postimage", 1, "x"),
-        (6, "delete", 3, None),
-    }
+    assert bag(table.read()) == bag(ROWS + rows * 2) and len(table.read().inputFiles()) == 5
+
+
+def test_the_latest_write_of_a_key_supersedes_its_other_rows_for_every_reader(lake):
+    table = filled(lake, supersede_by=["id"])
+    files = set(table.read().inputFiles())
+    for rows in ([(1, "x"), (2, "x")], [(2, "y"), (2, "z"), (4, "z")]):
+        table.stage(frame(COLUMNS, rows), Replace.WRITTEN_KEYS).publish()
+    expected = [(1, "x"), (2, "y"), (2, "z"), (3, None), (4, "z")]
+    assert files < set(table.read().inputFiles())
+    assert bag(lake.reopened().table(table.name).read()) == bag(lake.read(table.name)) == bag(expected)
+    with pytest.raises(ValueError, match="whole keys"):
+        table.append(frame(COLUMNS, ROWS))
+
+    table.delete("id = 1")
+    table.stage(frame(COLUMNS, [(4, "z")]), Replace.WRITTEN_KEYS).publish()
+    table.compact()
+    assert not table.snapshot().superseding
+    assert bag(table.read()) == bag(lake.read(table.name)) == bag(expected[1:])
+
+
+def test_superseding_writes_are_folded_in_only_once_they_outweigh_the_table(spark, lake, monkeypatch):
+    monkeypatch.setattr(table_module, "WEIGHED_WRITES", 1)
+    table = lake.create("shop.items", TableDefinition(supersede_by=("id",), properties={"autoCompact": "true"}))
+    for count, pending in ((5000, 0), (10, 1), (10, 2), (6000, 0)):
+        table.stage(spark.range(0, count, 1, 1), Replace.WRITTEN_KEYS).publish()
+        assert len(table.snapshot().superseding) == pending
+    assert table.read().count() == 6000
+
+
+def test_a_table_remembers_only_its_latest_loads(lake, monkeypatch):
+    monkeypatch.setattr(snapshot_module, "MAX_MARKS", 3)
+    stored = lake.create("shop.items").snapshot()
+    for mark in (Mark("stream", 0), Mark("old"), Mark("stream", 1), Mark("new", parts=("a", "b"))):
+        stored = stored.with_mark(mark)
+    assert stored.marks == {"stream": 1, "new@a": 0, "new@b": 0}
+
+
+@pytest.mark.parametrize("layout", [{}, {"bucket_by": ["id"]}], ids=str)
+def test_null_and_repeated_new_keys_are_merged_by_many_tasks(spark, lake, splitting, layout):
+    table = filled(lake, **layout)
+    crowd = spark.range(0, 400, 1, 4).selectExpr("if(id % 2 = 0, NULL, 7) AS id", "'new' AS kind")
+    written = table.merge(crowd.union(frame(COLUMNS, [(1, "x")])), ["id"], merge.upsert())
+    assert written.metrics == {"inserted": 400, "updated": 1, "deleted": 0}
+    per_file = bag(table.snapshot().read("_metadata.file_path").where("kind = 'new'"))
+    assert per_file.total() == 400 and max(per_file.values()) == 50
