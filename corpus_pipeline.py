@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltbed.llm.decontamination import drop_contaminated
-from siltbed.llm.frames import stored
 from siltbed.llm.language_id import LanguageProfiles
 from siltbed.llm.line_dedup import drop_boilerplate_lines
 from siltbed.llm.mixing import mix_sources, tempered_weights
 from siltbed.llm.simhash import drop_near_duplicates
 from siltbed.queries.inputs import read_table
+from siltbed.runtime import stored
 
 MIN_LANGUAGE_SCORE = 0.2
 
