@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltbed.llm.batches import NON_ALPHANUMERIC, Words, enumerate_segments, index_in, per_text
-from siltbed.llm.frames import document_key, packed, stored, unpacked
+from siltbed.llm.frames import document_key, packed, unpacked
+from siltbed.runtime import stored
 
 SHARD_BYTES = 32 << 20
 

@@ -1,39 +1,13 @@
-"""DataFrame steps and column expressions that the corpus operators share."""
+"""Projections and column expressions that the corpus operators share."""
 
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltbed.functions.expressions import quote
-from siltbed.runtime import scratch_folder, unmarked_writer
-from siltbed.storage import escape_glob
-
-MAX_HEAVY_KEYS = 10_000
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a table in the shared checkpoint folder that outlives any executor."""
-    path = (scratch_folder(rows.sparkSession) / "rows").path
-    unmarked_writer(rows).parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
-
-
-def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], size: str, how: str = "inner") -> DataFrame:
-    """Join `rows` to `totals`, which has one row per key and in `size` how many rows that key stands for.
-
-    Keys with more than 1 / `MAX_HEAVY_KEYS` of the total size, of which there can be no more than that many, are
-    broadcast, and their rows stay where they are. Only the rows of the other keys are shuffled, so no key
-    overloads a task. Both inputs are read more than once and should be stored. `how` is `inner` or `left`.
-    """
-    keys = list(keys)
-    (total,) = totals.agg(F.sum(size)).first()
-    heavy = totals.where(F.col(size) > (total or 0) // MAX_HEAVY_KEYS)
-    light_rows = rows.join(F.broadcast(heavy.select(*keys)), keys, "left_anti")
-    return rows.join(F.broadcast(heavy), keys).unionByName(light_rows.join(totals, keys, how))
 
 
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:

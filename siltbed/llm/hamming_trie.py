@@ -21,7 +21,8 @@ from pyspark.sql.types import LongType
 
 from siltbed.functions.literals import constant_array
 from siltbed.llm.batches import runs
-from siltbed.llm.frames import join_totals, stored
+from siltbed.operators.skew import join_totals
+from siltbed.runtime import stored
 
 SLICE_LEAVES = 2048
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from siltbed.functions.expressions import quote
 from siltbed.llm.batches import WHITE_SPACE, Words, is_one_of, per_text, segment_sums, utf8_bytes
-from siltbed.llm.frames import join_totals, stored
+from siltbed.operators.skew import join_totals
+from siltbed.runtime import stored
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 3

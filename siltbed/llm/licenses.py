@@ -24,8 +24,9 @@ from pyspark.sql.types import StringType
 
 from siltbed.functions.expressions import literal
 from siltbed.functions.literals import constant_array, control_rows
-from siltbed.llm.frames import ascii_lower, stored
+from siltbed.llm.frames import ascii_lower
 from siltbed.llm.license_templates import PHRASES, TEMPLATES, WORD, Template, words_of
+from siltbed.runtime import stored
 
 _INDEX = "token BIGINT, template INT, label STRING, family STRING, needed INT, template_tokens ARRAY<BIGINT>"
 

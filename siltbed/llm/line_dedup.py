@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltbed.functions.expressions import quote
-from siltbed.llm.frames import document_key, join_totals, packed, stored, unpacked
+from siltbed.llm.frames import document_key, packed, unpacked
+from siltbed.operators.skew import join_totals
+from siltbed.runtime import stored
 
 _OTHER_LINES = r"array_join(transform(array_except(sequence(0, size(lines) - 1), dropped), i -> lines[i]), '\n')"
 

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltbed.functions.expressions import quote
-from siltbed.llm.frames import packed, stored, unpacked
-from siltbed.runtime import shuffle_partitions
+from siltbed.llm.frames import packed, unpacked
+from siltbed.runtime import shuffle_partitions, stored
 
 # Thousandths and thirds are exact at this resolution.
 PERIOD = 6000

@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltbed.llm.batches import WHITE_SPACE, Words, bounds_of, enumerate_segments, per_text, segment_sums, utf8_bytes
-from siltbed.llm.frames import document_key, join_totals, packed, stored, unpacked
+from siltbed.llm.frames import document_key, packed, unpacked
 from siltbed.llm.hamming_trie import spanning_links
 from siltbed.operators.dedupe import first_per_key
 from siltbed.operators.linking import component_stars
+from siltbed.operators.skew import join_totals
+from siltbed.runtime import stored
 
 SEED = 42
 

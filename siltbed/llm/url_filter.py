@@ -15,7 +15,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltbed.llm.frames import ascii_lower, join_totals, stored
+from siltbed.llm.frames import ascii_lower
+from siltbed.operators.skew import join_totals
+from siltbed.runtime import stored
 
 BITS_PER_URL = 16
 # 64 MiB of filter bits.

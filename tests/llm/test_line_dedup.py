@@ -5,8 +5,8 @@ from collections import Counter
 
 import pytest
 
-from siltbed.llm import frames
 from siltbed.llm.line_dedup import drop_boilerplate_lines
+from siltbed.operators import skew
 from tests.llm.corpus import ODD_ROWS, documents, rows_of, with_clashing_columns
 from tests.support import bag
 
@@ -26,7 +26,7 @@ def cleaned_by_hand(rows, max_ratio, min_pages):
 
 @pytest.mark.parametrize("heavy_keys", [3, 10_000])
 def test_texts_equal_those_cleaned_by_hand(spark, monkeypatch, heavy_keys):
-    monkeypatch.setattr(frames, "MAX_HEAVY_KEYS", heavy_keys)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", heavy_keys)
     draw, rows = random.Random(4), list(ODD_ROWS)
     for number in range(100, 400):
         lines = ["", " ", "menu", " menu\r", "Menu", *(f"line {draw.randint(0, 60)}" for _ in range(9))]

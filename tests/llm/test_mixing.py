@@ -7,9 +7,8 @@ from fractions import Fraction
 import pytest
 
 from siltbed.llm.mixing import mix_sources, tempered_weights
-from siltbed.runtime import session_setting
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
-from tests.support import bag, frame
+from tests.support import bag, frame, session_setting
 
 WEIGHTS = "source STRING, weight DOUBLE"
 
