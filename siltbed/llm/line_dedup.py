@@ -10,6 +10,9 @@ from siltbed.llm.frames import document_key, packed, unpacked
 from siltbed.operators.skew import join_totals
 from siltbed.runtime import stored
 
+# At most this many line hashes are broadcast, and of one site only so many that a page can be checked against all.
+BROADCAST_LINES, LINES_PER_SITE = 2_000_000, 4096
+
 _OTHER_LINES = r"array_join(transform(array_except(sequence(0, size(lines) - 1), dropped), i -> lines[i]), '\n')"
 
 
@@ -27,20 +30,29 @@ def drop_boilerplate_lines(
     Blank lines always stay. A null text stays null and has no lines, and a page of nothing but boilerplate becomes
     empty. Rows without a host form one site. Every row is a page, also if it is repeated or has a null id or text.
 
-    Counting works on hashes. The text is shuffled at most once, by document, never by host or line.
+    Counting works on hashes. Large sites get their boilerplate by broadcast, so their text stays where it is. The
+    pages of the other sites are shuffled once, by document, never by host or line.
     """
     site = F.xxhash64(F.col(quote(host)))
-    page, lines = document_key(site), F.split("text", "\n")
-    pages = stored(docs.select(page.alias("page"), site.alias("site"), F.transform(lines, _line_hash).alias("lines")))
-
-    places = pages.select("page", "site", F.posexplode("lines").alias("place", "line")).where("line IS NOT NULL")
-    removals = stored(
-        join_totals(places, _boilerplate(pages, max_ratio, min_pages), ["site", "line"], "line_pages")
-        .groupBy("page")
-        .agg(F.collect_set("place").alias("dropped"))
-    )
-    marked = packed(docs, page=page).join(removals, "page", "left").withColumn("lines", F.split("row.text", "\n"))
-    columns = {"text": f"if(dropped IS NULL, row.text, {_OTHER_LINES})"}
+    page, hashes = document_key(site), F.transform(F.split("text", "\n"), _line_hash)
+    pages = stored(docs.select(page.alias("page"), site.alias("site"), hashes.alias("lines")))
+    sites = stored(pages.groupBy("site").agg(F.count("*").alias("site_pages")))
+    boilerplate = _boilerplate(pages, sites, max_ratio, min_pages)
+    lists = _short_lists(boilerplate, sites)
+
+    def elsewhere(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(lists.select("site")), "site", "left_anti")
+
+    rows, lines = packed(docs, page=page, site=site), F.split("row.text", "\n")
+    listed = F.transform("lines", lambda line, place: F.when(F.array_contains("listed", _line_hash(line)), place))
+    all_listed = elsewhere(boilerplate).isEmpty()
+    marked = rows.join(F.broadcast(lists), "site", "left" if all_listed else "inner")
+    marked = marked.withColumn("lines", lines).select("row", "lines", F.array_compact(listed).alias("dropped"))
+    if not all_listed:
+        removals = _removals(elsewhere(pages), boilerplate)
+        marked = marked.union(elsewhere(rows).join(removals, "page", "left").select("row", lines, "dropped"))
+
+    columns = {"text": f"if(array_size(dropped) > 0, {_OTHER_LINES}, row.text)"}
     if counts:
         columns |= {"n_lines": "coalesce(array_size(lines), 0L)", "n_dropped": "coalesce(array_size(dropped), 0L)"}
     return unpacked(marked, **{name: F.expr(value) for name, value in columns.items()})
@@ -51,9 +63,8 @@ def _line_hash(line: Column) -> Column:
     return F.when(content != "", F.xxhash64(content))
 
 
-def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate(pages: DataFrame, sites: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """The `site` and `line` of all boilerplate, with its `line_pages`."""
-    sites = stored(pages.groupBy("site").agg(F.count("*").alias("site_pages")))
     repeated = stored(
         pages.select("site", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
         .groupBy("site", "line")
@@ -61,4 +72,19 @@ def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFram
         .where(F.col("line_pages") >= min_pages)
     )
     rated = join_totals(repeated, sites, ["site"], "site_pages")
-    return stored(rated.where(F.col("line_pages") / F.col("site_pages") > max_ratio))
+    return stored(rated.where(F.col("line_pages") / F.col("site_pages") > max_ratio).drop("site_pages"))
+
+
+def _short_lists(boilerplate: DataFrame, sites: DataFrame) -> DataFrame:
+    """The boilerplate, as one array `listed`, of each site whose share of all pages earns it room in a broadcast."""
+    room_per_page = BROADCAST_LINES / (sites.agg(F.sum("site_pages")).first()[0] or 1)
+    room = F.least(F.col("site_pages") * room_per_page - 1, F.lit(LINES_PER_SITE))
+    chosen = sites.join(boilerplate.groupBy("site").count(), "site", "left").where(F.zeroifnull("count") <= room)
+    return stored(chosen.join(boilerplate, "site", "left").groupBy("site").agg(F.collect_list("line").alias("listed")))
+
+
+def _removals(pages: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """For each `page` with boilerplate, the places of the `dropped` lines."""
+    places = pages.select("page", "site", F.posexplode("lines").alias("place", "line"))
+    found = join_totals(places, boilerplate, ["site", "line"], "line_pages")
+    return stored(found.groupBy("page").agg(F.collect_set("place").alias("dropped")))

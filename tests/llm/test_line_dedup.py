@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from siltbed.llm import line_dedup
 from siltbed.llm.line_dedup import drop_boilerplate_lines
 from siltbed.operators import skew
 from tests.llm.corpus import ODD_ROWS, documents, rows_of, with_clashing_columns
@@ -24,9 +25,10 @@ def cleaned_by_hand(rows, max_ratio, min_pages):
         yield doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-@pytest.mark.parametrize("heavy_keys", [3, 10_000])
-def test_texts_equal_those_cleaned_by_hand(spark, monkeypatch, heavy_keys):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", heavy_keys)
+@pytest.mark.parametrize(("broadcast_lines", "hot_keys"), [(0, 3), (40, 3), (9999, 9999)], ids=["none", "some", "all"])
+def test_texts_equal_those_cleaned_by_hand_whatever_is_broadcast(spark, monkeypatch, broadcast_lines, hot_keys):
+    monkeypatch.setattr(line_dedup, "BROADCAST_LINES", broadcast_lines)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", hot_keys)
     draw, rows = random.Random(4), list(ODD_ROWS)
     for number in range(100, 400):
         lines = ["", " ", "menu", " menu\r", "Menu", *(f"line {draw.randint(0, 60)}" for _ in range(9))]
