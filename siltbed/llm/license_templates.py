@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-# A word, once A-Z are in lower case: digits, a-z and everything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word, once A-Z are in lower case: digits, a-z and everything outside ASCII. Java matches the same class many
+# times more slowly if it is written as the complement of the separators.
+WORD = "[0-9a-z\x80-\U0010ffff]+"
 
 
 def words_of(text: str) -> list[str]:
