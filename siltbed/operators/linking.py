@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltbed.functions.expressions import quote
-from siltbed.operators.skew import HotKeys, with_group_value
-from siltbed.runtime import cut_lineage
+from siltbed.operators.skew import HotKeys, join_totals, with_group_value
+from siltbed.runtime import Workspace, cut_lineage, stored
 
 _BOTH_DIRECTIONS = "inline(array(struct(node, other), struct(other AS node, node AS other)))"
 
@@ -41,34 +41,32 @@ def linked_groups(rows: DataFrame, key: str, link: str) -> DataFrame:
 
 
 def component_stars(edges: DataFrame) -> DataFrame:
-    """Reduce edges (`node`, `other`) to one edge from each node to the least node of its component."""
+    """Reduce edges (`node`, `other`) to one edge from each node to the least node of its component.
+
+    A node's edges are summed up before they are shuffled, so a hub with most of them overloads no task.
+    """
     edges = edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+    edges = stored(edges.where("node <> other").distinct())
     while True:
-        edges = cut_lineage(edges.where("node <> other").distinct())
-        neighbours = edges.selectExpr(_BOTH_DIRECTIONS)
-        unsettled, widest = (
-            neighbours.groupBy("node")
-            .agg(F.expr("count(*) AS degree"), F.expr("bool_or(other < node) AS has_parent"))
-            .selectExpr("count_if(has_parent AND degree > 1)", "max(degree)")
-            .first()
-        )
-        if not unsettled:
-            return edges
-        hubs = HotKeys.find(neighbours, ["node"], largest_key=widest)
-        edges = _small_star(_large_star(neighbours, hubs), hubs)
+        with Workspace(edges.sparkSession) as work:
+            nodes = work.keep(_neighbourhoods(edges.selectExpr(_BOTH_DIRECTIONS)))
+            if not nodes.where("lowest < node AND degree > 1").count():
+                return edges
+            larger = work.keep(_large_star(edges, nodes))
+            edges = stored(_small_star(larger, work.keep(_neighbourhoods(larger))).distinct())
+
 
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("other").alias("lowest"), F.count("*").alias("degree"))
 
-def _large_star(neighbours: DataFrame, hubs: HotKeys) -> DataFrame:
+
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the least node in its neighbourhood."""
-    return (
-        with_group_value(neighbours, hubs, "min(other)", "lowest")
-        .where("other > node")
-        .selectExpr("other AS node", "least(lowest, node) AS other")
-    )
+    upwards = join_totals(edges.selectExpr("other AS node", "node AS other"), nodes, ["node"], "degree")
+    return upwards.selectExpr("other AS node", "least(lowest, node) AS other")
 
 
-def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
+def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the least of them."""
-    return with_group_value(edges, hubs, "min(other)", "lowest").selectExpr(
-        "if(other = lowest, node, other) AS node", "lowest AS other"
-    )
+    downwards = join_totals(edges, nodes, ["node"], "degree")
+    return downwards.selectExpr("if(other = lowest, node, other) AS node", "lowest AS other")
