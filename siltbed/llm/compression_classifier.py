@@ -12,14 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltbed.functions.expressions import quote
+from siltbed.functions.literals import control_rows
 from siltbed.llm.batches import per_text
 from siltbed.runtime import stored
 
@@ -60,17 +62,10 @@ class CompressionClassifier:
         on, every score is 0.5.
         """
         sample = stored(_labelled_sample(docs, labels, label, sample_rows))
-        so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("draw"))
-        teaching = stored(
-            sample.where("draw % 2 = 0")
-            .select("label", "draw", so_far.alias("so_far"))
-            .where(F.col("so_far") <= sample_bytes)
-        )
-        examples = sample.join(F.broadcast(teaching), ["label", "draw"], "left_semi")
-        texts = sorted(set(map(tuple, examples.selectExpr("draw", "label", "CAST(text AS BINARY)").collect())))
-        bad, good = (_dictionary([text for _, own, text in texts if own == side], dictionary_bytes) for side in (0, 1))
-
-        unseen = sample.join(F.broadcast(teaching), "draw", "left_anti")
+        examples = [_examples(sample.where(F.col("label") == side), sample_bytes) for side in (0, 1)]
+        bad, good = (_dictionary(list(texts.values()), dictionary_bytes) for texts in examples)
+        seen = control_rows(docs.sparkSession, ({"draw": draw} for texts in examples for draw in texts), "draw BIGINT")
+        unseen = sample.join(F.broadcast(seen), "draw", "left_anti")
         points = sorted(unseen.select(_margin(good, bad), "label").collect())
         return CompressionClassifier(good, bad, *_logistic_fit(*np.array(points, float).reshape(-1, 2).T))
 
@@ -104,6 +99,18 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int)
     )
 
 
+def _examples(sample: DataFrame, most_bytes: int) -> dict[int, bytes]:
+    """Whole texts with an even `draw`, by draw and from the least on, as long as they fit into `most_bytes`."""
+    size = F.octet_length("text")
+    even = sample.where((F.col("draw") % 2 == 0) & (size <= most_bytes))
+    sizes = dict(sorted(even.select("draw", size).collect()))
+    fitting = [draw for draw, total in zip(sizes, accumulate(sizes.values())) if total <= most_bytes]
+    if not fitting:
+        return {}
+    chosen = even.where(F.col("draw") <= fitting[-1]).selectExpr("draw", "CAST(text AS BINARY)")
+    return dict(sorted(chosen.distinct().collect()))
+
+
 def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
     if sum(map(len, texts)) > size:
         try:
