@@ -26,7 +26,8 @@ def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def document_key(*more: Column) -> Column:
     """A join key that is never null, and tells rows with equal or null ids apart by their text and `more`."""
-    return F.struct("doc_id", F.xxhash64("text", *more).alias("text_hash"))
+    # A hash that can be null gives the key the type of its stored copies. A cast in a join would cost a shuffle.
+    return F.struct("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text", *more)).alias("text_hash"))
 
 
 def ascii_lower(text: Column) -> Column:

@@ -13,6 +13,7 @@ from siltbed.llm.batches import WHITE_SPACE, Words, bounds_of, enumerate_segment
 from siltbed.llm.frames import document_key, packed, unpacked
 from siltbed.llm.hamming_trie import spanning_links
 from siltbed.operators.dedupe import first_per_key
+from siltbed.operators.key_filter import USEFUL_KEYS, KeyFilter
 from siltbed.operators.linking import component_stars
 from siltbed.operators.skew import join_totals
 from siltbed.runtime import stored
@@ -57,11 +58,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """One row of `docs`, with all its columns, for each component of `near_duplicates`: the kept one, once."""
-    found = near_duplicates(docs, shingle_words, max_distance)
-    keepers = found.where("kept").select(F.struct("doc_id", "text_hash").alias("key")).distinct()
-    once = first_per_key(packed(docs, key=document_key()), ["key"], ["xxhash64(CAST(row AS STRING))"])
-    return unpacked(once.join(keepers, "key"))
+    """One row of `docs`, with all its columns, for each component of `near_duplicates`: the kept one, once.
+
+    Most texts have no copy. A bitmap of bounded size lets them pass without a shuffle, as long as it has room.
+    """
+    found = near_duplicates(docs, shingle_words, max_distance).where("component_size > 1")
+    grouped = stored(found.select(F.struct("doc_id", "text_hash").alias("key"), "kept").distinct())
+
+    def survivors(rows: DataFrame) -> DataFrame:
+        once = first_per_key(rows, ["key"], ["xxhash64(CAST(row AS STRING))"])
+        return unpacked(once.join(grouped, "key", "left").where("kept IS NOT FALSE"))
+
+    rows = packed(docs, key=document_key())
+    if grouped.count() > USEFUL_KEYS:
+        return survivors(rows)
+    suspects = KeyFilter.of(grouped, ["key"])
+    return unpacked(suspects.stopped(rows)).union(survivors(suspects.passing(rows)))
 
 
 def fingerprint(shingle_words: int = 4) -> Column:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from siltbed.llm import simhash
 from siltbed.llm.hamming_trie import Forest, spanning_links, top_masks
 from siltbed.llm.simhash import drop_near_duplicates, near_duplicates
 from tests.llm.corpus import (
@@ -80,7 +81,7 @@ def test_crowded_subtries_are_sliced_without_losing_a_link(spark, slice_leaves):
     assert components(prints, links) == components_by_hand(prints, 4)
 
 
-def test_fingerprints_and_components_equal_those_found_by_hand(spark):
+def test_fingerprints_and_components_equal_those_found_by_hand(spark, monkeypatch):
     near_copies = [f"{prose(family, 900)} {prose(copy, copy)}" for family in range(4) for copy in range(12)]
     rows = ODD_ROWS + [(100 + number, *row) for number, *row in rows_of(near_copies + [prose("hot")] * 30)]
     prints = [fingerprint_by_hand(row[1]) for row in rows]
@@ -94,9 +95,11 @@ def test_fingerprints_and_components_equal_those_found_by_hand(spark):
     docs = with_clashing_columns(documents(rows))
     assert bag(near_duplicates(docs).drop("text_hash", "kept")) == bag(expected)
 
-    survivors = drop_near_duplicates(docs)
-    assert survivors.columns == docs.columns
-    assert bag(survivors.select("doc_id")) == bag({groups[row[1]]: (row[2],) for row in expected}.values())
+    for bitmap_room in (0, 1000):
+        monkeypatch.setattr(simhash, "USEFUL_KEYS", bitmap_room)
+        survivors = drop_near_duplicates(docs)
+        assert survivors.columns == docs.columns
+        assert bag(survivors.select("doc_id")) == bag({groups[row[1]]: (row[2],) for row in expected}.values())
 
 
 def test_no_documents_give_no_rows(spark):
