@@ -11,15 +11,17 @@ period is worked out, and each document finds its slot from its rank in its sour
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltbed.functions.expressions import quote
 from siltbed.llm.frames import packed, unpacked
-from siltbed.runtime import shuffle_partitions, stored
+from siltbed.runtime import stored
 
 # Thousandths and thirds are exact at this resolution.
 PERIOD = 6000
+# Each source is ranked in at least this many buckets, and in so many that none has more rows than this.
+MIN_BUCKETS, BUCKET_ROWS = 256, 50_000
 
 # Folds over the slots of a period. `served` counts each source's blocks so far; `winners` are the sources chosen.
 _EARLIEST_DEADLINE_FIRST = """
@@ -59,8 +61,9 @@ def mix_sources(
     """Draw `total_rows` documents, by default as many as there are, so that every prefix has the target weights.
 
     `weights` has the columns `source` and `weight`. They are added up per source, scaled to 1 over the sources that
-    have documents, and rounded to multiples of 1 / `period`. Each source gives its documents in an order fixed by
-    `seed`, `block_rows` to a block, and starts again if it runs out.
+    have documents, and rounded to multiples of 1 / `period`. Sources lighter than that, however many, are pooled and
+    scheduled as one. Each source gives its documents in an order fixed by `seed`, `block_rows` to a block, and
+    starts again if it runs out.
 
     The result has the columns of `docs` and, in the place of any with these names: `weight`, as rounded; `epoch`,
     from 0; `block`, its `release`, `deadline` and `slot`; and `position` in the mix, from 0 and without gaps. A
@@ -72,31 +75,29 @@ def mix_sources(
     """
     if block_rows < 1 or period < 1:
         raise ValueError("block_rows and period must be at least 1")
-    # A bucket is a range of draws, so the order does not depend on how many there are.
+    row_count = docs.count()
+    total_rows = row_count if total_rows is None else total_rows
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    bucket = F.shiftright(draw, 64 - (8 * shuffle_partitions(docs.sparkSession)).bit_length())
-    origin = F.struct(F.col(quote(source)).cast("string").alias("name"))
-    rows = packed(docs, origin=origin, bucket=bucket, draw=draw)
+    bucket = F.shiftright(draw, 64 - max(MIN_BUCKETS - 1, row_count // BUCKET_ROWS).bit_length())
+    rows = packed(docs, origin=_origin(source), bucket=bucket, draw=draw)
 
     buckets = stored(rows.groupBy("origin", "bucket").count())
-    sizes = buckets.groupBy("origin").agg(F.sum("count").alias("size"))
-    if total_rows is None:
-        total_rows = buckets.agg(F.sum("count")).first()[0] or 0
-    turns = stored(_one_period(_shares(weights, sizes, period), period))
+    queues = stored(_queues(weights, buckets.groupBy("origin").agg(F.sum("count").alias("size")), period))
+    turns = stored(_one_period(_shares(queues, period), period))
 
     whole_periods, rest = divmod(total_rows, period * block_rows)
     rows_of_turn = f"{whole_periods * block_rows}L + least(greatest({rest} - offset * {block_rows}L, 0), {block_rows})"
-    quotas = turns.groupBy("origin", "share", "size").agg(F.expr(f"sum({rows_of_turn}) AS quota"))
+    quotas = turns.groupBy("queue", "share", "size").agg(F.expr(f"sum({rows_of_turn}) AS quota"))
 
     # Both broadcast tables have at most `period` rows.
     drawn = (
-        _ranked(rows, buckets)
-        .join(F.broadcast(quotas), "origin", "left")
+        _ranked(rows, buckets.join(queues.select("origin", "queue"), "origin"))
+        .join(F.broadcast(quotas), "queue", "left")
         .withColumn("epoch", F.expr("explode_outer(if(rank < quota, sequence(0, (quota - 1 - rank) div size), NULL))"))
         .withColumn("nth", F.expr("epoch * size + rank"))
         .withColumn("block", F.expr(f"nth div {block_rows}"))
         .withColumn("turn", F.expr("block % share"))
-        .join(F.broadcast(turns.select("origin", "turn", "offset")), ["origin", "turn"], "left")
+        .join(F.broadcast(turns.select("queue", "turn", "offset")), ["queue", "turn"], "left")
         .withColumn("slot", F.expr(f"block div share * {period} + offset"))
     )
     return unpacked(
@@ -111,49 +112,64 @@ def mix_sources(
     )
 
 
-def _shares(weights: DataFrame, sizes: DataFrame, period: int) -> DataFrame:
-    """Each source's `share` of the slots of a period, by largest remainders, if it gets any."""
+def _origin(source: str) -> Column:
+    """A source as a key that is never null."""
+    return F.struct(F.col(quote(source)).cast("string").alias("name"))
+
+
+def _queues(weights: DataFrame, sizes: DataFrame, period: int) -> DataFrame:
+    """For each source with a weight: its `size`, its `exact` share of a period, and its own `queue` or the pool."""
     weighted = (
         weights.where("weight > 0 AND NOT isnan(weight)")
-        .groupBy(F.struct(F.col("source").cast("string").alias("name")).alias("origin"))
+        .groupBy(_origin("source").alias("origin"))
         .agg(F.sum(F.col("weight").cast("double")).alias("weight"))
         .join(sizes, "origin")
     )
     total = weighted.agg(F.sum("weight")).first()[0] or 1.0
-    # A heavier source never gets fewer slots, so none beyond the heaviest `period` can get one.
+    return weighted.withColumn("exact", (F.col("weight") / total * period).cast("decimal(20, 9)")).selectExpr(
+        "origin", "size", "exact", "struct(exact < 1 AS pooled, if(exact < 1, NULL, origin.name) AS name) AS queue"
+    )
+
+
+def _shares(queues: DataFrame, period: int) -> DataFrame:
+    """The whole `share` of a period's slots, by largest remainders, of each of the at most `period` queues."""
     return (
-        weighted.orderBy(F.desc("weight"), "origin")
-        .limit(period)
-        .withColumn("exact", F.round(F.col("weight") / total * period, 9))
+        queues.groupBy("queue")
+        .agg(F.sum("size").alias("size"), F.sum("exact").alias("exact"))
         .selectExpr(
-            "origin",
-            "size",
-            "floor(exact) AS whole",
-            "row_number() OVER (ORDER BY exact - floor(exact) DESC, origin) AS claim",
-            f"{period} - sum(floor(exact)) OVER () AS spare",
+            "*",
+            "row_number() OVER (ORDER BY exact % 1 DESC, queue) AS claim",
+            f"{period} - sum(exact div 1) OVER () AS spare",
         )
-        .selectExpr("origin", "size", "whole + if(claim <= spare, 1, 0) AS share")
+        .selectExpr("queue", "size", "exact div 1 + if(claim <= spare, 1, 0) AS share")
         .where("share > 0")
     )
 
 
 def _one_period(shares: DataFrame, period: int) -> DataFrame:
-    """For each `offset` in a period, the source that it goes to, and which `turn` of that source it is."""
+    """For each `offset` in a period, the queue that it goes to, and which `turn` of that queue it is."""
     return (
-        shares.agg(F.expr("sort_array(collect_list(struct(origin, share, size))) AS sources"))
+        shares.agg(F.expr("sort_array(collect_list(struct(queue, share, size))) AS sources"))
         .where("size(sources) > 0")
         .select(F.posexplode(F.expr(_EARLIEST_DEADLINE_FIRST.format(period=period))).alias("offset", "winner"))
         .select("offset", "winner.*")
-        .withColumn("turn", F.row_number().over(Window.partitionBy("origin").orderBy("offset")) - 1)
+        .withColumn("turn", F.row_number().over(Window.partitionBy("queue").orderBy("offset")) - 1)
     )
 
 
 def _ranked(rows: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Each row's `rank` in its source, from 0: its rank in its bucket plus the rows of the buckets before."""
-    before = F.sum("count").over(Window.partitionBy("origin").orderBy("bucket")) - F.col("count")
-    in_bucket = Window.partitionBy("origin", "bucket").orderBy("draw", F.xxhash64(F.col("row").cast("string")))
+    """Each row's `queue` and `rank` in it, from 0, in the order of bucket, source and draw."""
+
+    def rows_before(order: str, *within: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*within).orderBy(order)) - F.col("count")
+
+    whole = buckets.groupBy("queue", "bucket").agg(F.sum("count").alias("count"))
+    starts = buckets.withColumn("in_bucket", rows_before("origin", "queue", "bucket")).join(
+        whole.select("queue", "bucket", rows_before("bucket", "queue").alias("in_queue")), ["queue", "bucket"]
+    )
+    by_draw = Window.partitionBy("origin", "bucket").orderBy("draw", F.xxhash64(F.col("row").cast("string")))
     return (
-        rows.withColumn("rank", F.row_number().over(in_bucket) - 1)
-        .join(buckets.select("origin", "bucket", before.alias("before")), ["origin", "bucket"])
-        .selectExpr("row", "origin", "before + rank AS rank")
+        rows.withColumn("rank", F.row_number().over(by_draw) - 1)
+        .join(starts, ["origin", "bucket"], "left")
+        .selectExpr("row", "queue", "in_queue + in_bucket + rank AS rank")
     )

@@ -74,10 +74,11 @@ def test_the_order_depends_on_the_seed_and_not_on_partitions(spark):
     assert in_order(mix_sources(docs, tempered_weights(docs), seed=1)) != first
 
 
-def test_more_sources_than_slots_in_a_period_go_to_the_heaviest(spark):
-    docs = corpus(a=9, b=8, c=7, d=6, e=5)
-    mixed = in_order(mix_sources(docs, tempered_weights(docs), period=3))
-    assert "".join(row.source for row in mixed) == ("abc" * 12)[:35]
+def test_sources_too_light_for_a_slot_share_those_of_their_total_weight(spark):
+    docs = corpus(big=300, **{f"tiny{number}": 2 for number in range(300)})
+    mixed = in_order(mix_sources(docs, tempered_weights(docs, exponent=1), period=3))
+    assert [row.source == "big" for row in mixed] == [False, True, False] * 300
+    assert sorted(row.doc_id for row in mixed) == list(range(900))
 
 
 def test_odd_rows_are_each_drawn_once_at_their_natural_weights(spark):
