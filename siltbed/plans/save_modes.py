@@ -34,7 +34,7 @@ FULL_LOAD = "full_load"
 class Batch:
     """What a save mode is given: the `columns` of the `checked` rows, of which `row_count` pass all `rules`.
 
-    Those fall into `buckets` and, if they are changes, were made from `first_day` on.
+    Those fall into `buckets` and, if they are changes, were made from the first to the last of `days`.
     """
 
     target: Target
@@ -47,7 +47,7 @@ class Batch:
     rules: Sequence[Rule]
     row_count: int
     buckets: Collection[int]
-    first_day: date
+    days: tuple[date, date]
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -179,7 +179,7 @@ def _type4_load(batch: Batch, insert_only: bool) -> tuple[Type4Tables, Incoming]
         raise SchemaMismatch(f"history loads work out {sorted(taken)} themselves; rename those columns")
     batch.table.snapshot().definition.accepting(batch.rows.schema, target.merge_schema)
     tables = Type4Tables.open(batch.lake, target.name, target.change_log, insert_only=insert_only)
-    return tables, Incoming(batch.rows, batch.row_count, batch.buckets, batch.first_day)
+    return tables, Incoming(batch.rows, batch.row_count, batch.buckets, *batch.days)
 
 
 SAVE_MODES = {

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from siltbed.errors import ConstraintViolation, LoadTypeRefused
-from siltbed.functions.expressions import literal, none_null, null_column, quote_all
+from siltbed.functions.expressions import OPEN_DATE, literal, none_null, null_column, quote_all
 from siltbed.operators import constraints
 from siltbed.operators.constraints import Rule
 from siltbed.operators.dedupe import first_per_key
@@ -157,10 +157,9 @@ class Target:
             return CheckedLoad(target, tallies, quarantine, save=lambda: [])
         due = run.due(table, complete, {day: tally.written for day, tally in tallies.items()})
         buckets = {bucket for tally in tallies.values() for bucket in tally.buckets}
-        first_day = min((tally.first_day for tally in tallies.values() if tally.first_day), default=date.max)
-        batch = Batch(
-            target, lake, table, run, due.mark, due.rows, rows.columns, rules, due.row_count, buckets, first_day
-        )
+        ends = [day for tally in tallies.values() for day in tally.days if day]
+        days = min(ends, default=date.max), max(ends, default=date.max)
+        batch = Batch(target, lake, table, run, due.mark, due.rows, rows.columns, rules, due.row_count, buckets, days)
         stage = partial(mode.stage, batch) if mode.needs else work.start(partial(mode.stage, batch)).result
         return CheckedLoad(target, tallies, quarantine, partial(self._save, batch, stage))
 
@@ -199,13 +198,14 @@ def _with_absent_columns(rows: DataFrame, definition: TableDefinition) -> DataFr
 def _tallies(
     rows: DataFrame, rules: list[Rule], definition: TableDefinition, log: ChangeLog | None, by_day: bool
 ) -> dict[date | None, Row]:
-    """One aggregation counts the `quarantined` rows, and the `written` ones with their `buckets` and `first_day`."""
-    broken, made = constraints.breaks_any(rules), f"greatest({log.day}, {literal(date.min)})" if log else "NULL"
+    """One aggregation counts the `quarantined` rows, and the `written` ones with their `buckets` and `days`."""
+    broken = constraints.breaks_any(rules)
+    made = f"if({broken}, NULL, least(greatest({log.day}, {literal(date.min)}), {OPEN_DATE}))" if log else "NULL"
     totals = [
         f"count_if(NOT {broken}) AS written",
         f"count_if({broken}) AS quarantined",
         f"{definition.bucket_set} FILTER (WHERE NOT {broken}) AS buckets",
-        f"min({made}) FILTER (WHERE NOT {broken}) AS first_day",
+        f"array(min({made}), max({made})) AS days",
     ]
     day = F.expr(f"CAST({DAY_COLUMN if by_day else 'NULL'} AS DATE) AS day")
     return {tally.day: tally for tally in rows.groupBy(day).agg(*map(F.expr, totals)).collect()}

@@ -6,7 +6,7 @@ form they carry none, and history only ever gains rows.
 
 A load reads only the buckets that its keys fall into, shuffles the rows of those keys once, and writes both tables
 from that one job. No load rewrites the history of other keys: the versioned form writes that of the keys it
-changes, which supersedes their earlier rows, and the append form reads only the months that its changes reach.
+changes, which supersedes their earlier rows, and the append form reads only as far back as its changes reach.
 
 A load returns its two writes with history first. Rows only move from current to history, so a stop between the two
 leaves a row in both tables, never in neither, and running the load again repairs it.
@@ -21,7 +21,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from siltbed.functions.expressions import literal, month_key, quote, quote_all
+from siltbed.functions.expressions import literal, quote, quote_all
 from siltbed.operators.key_filter import USEFUL_KEYS, KeyFilter
 from siltbed.operators.skew import having_keys
 from siltbed.operators.versions import (
@@ -50,12 +50,13 @@ _NEW_ROWS = {"new_in_current": "active", "new_in_history": "NOT active"}
 
 @dataclass(frozen=True)
 class Incoming:
-    """Valid rows to load, with their number, the buckets into which they fall and a day that none is before."""
+    """Valid rows to load, with their number, the buckets into which they fall and days between which they lie."""
 
     rows: DataFrame
     row_count: int
     buckets: Collection[int]
     first_day: date = date.min
+    last_day: date = date.max
 
 
 @dataclass(frozen=True)
@@ -137,31 +138,31 @@ class Type4Tables:
             rows, replaced = current.add_untouched(changes), Replace.WRITTEN_KEYS
             if not (history.keys and history.snapshot.definition.supersede_by == self.log.keys):
                 rows, replaced = history.add_untouched(rows), history.snapshot
-            return _marked(self._stage_both(rows, rows.columns, current.snapshot, replaced), mark, counts)
+            return _marked(self._stage_both(rows, rows.columns, current.snapshot, replaced, changed), mark, counts)
 
     def stage_appended(self, incoming: Incoming, mark: Mark) -> list[StagedWrite]:
-        """Stage a load of the append form. Of history, only the key, time and flag of recent months are read.
+        """Stage a load of the append form. Of history, only the key, time and flag of recent changes are read.
 
-        Older changes can neither repeat nor supersede an incoming one. The old rows that a load moves out of the
-        current table are filed under the load's first month, so that it adds files to few partitions.
+        Older ones can neither repeat nor supersede an incoming change, and their partitions are not even listed.
         """
-        log, first_day = self.log, incoming.first_day
+        log = self.log
         if _load_count(self.history) > _load_count(self.current):
             # Any current row may be one that a stopped load has appended, so this one checks them all.
-            first_day = min(first_day, date.fromisoformat(self.history.snapshot().notes[_FIRST_DAY]))
-            current, known = _Stored(self.current.snapshot()), self.history.snapshot().since(first_day).read()
+            history = self.history.snapshot()
+            unsettled_from = min(incoming.first_day, date.fromisoformat(history.notes[_FIRST_DAY]))
+            current, known, matters = _Stored(self.current.snapshot()), history.since(unsettled_from).read(), "true"
         else:
-            current, history = self._stored(incoming, BYPASS_RATIO)
-            known = history.affected
+            (current, recent), unsettled_from = self._stored(incoming, BYPASS_RATIO), incoming.first_day
+            known, matters = recent.affected, f"{log.day} >= {literal(incoming.first_day)}"
         if known.columns:
-            known = known.select(*quote_all([*log.keys, log.time, log.flag]))
+            known = known.where(matters).select(*quote_all([*log.keys, log.time, log.flag]))
 
         prefer = (f"{ORIGIN} = '{FROM_HISTORY}' DESC", ORIGIN, *log.prefer)
         changes = self._versioned(_candidates(current.affected, known, incoming.rows), incoming, prefer)
         changes, counts = _counting_new(changes.where(f"{ORIGIN} <> '{FROM_HISTORY}'"))
         rows = current.add_untouched(changes, "true AS active")
-        writes = self._stage_both(rows, _without_validity(rows), current.snapshot, Replace.NOTHING, first_day)
-        return _marked(self._counted(writes, first_day), mark, counts if incoming.row_count else None)
+        writes = self._stage_both(rows, _without_validity(rows), current.snapshot, Replace.NOTHING, incoming)
+        return _marked(self._counted(writes, unsettled_from), mark, counts if incoming.row_count else None)
 
     def stage_afresh(self, incoming: Incoming, mark: Mark, versioned: bool) -> list[StagedWrite]:
         """Stage both tables as a first load of `incoming` leaves them, in the place of whatever they hold."""
@@ -169,7 +170,7 @@ class Type4Tables:
         candidates = _candidates(nothing, nothing, incoming.rows)
         rows, counts = _counting_new(self._versioned(candidates, incoming, self.log.prefer))
         columns = rows.columns if versioned else _without_validity(rows)
-        writes = self._stage_both(rows, columns, self.current.snapshot(), Replace.DERIVED_ROWS)
+        writes = self._stage_both(rows, columns, self.current.snapshot(), Replace.DERIVED_ROWS, incoming)
         return _marked(self._counted(writes, date.min), mark, counts if incoming.row_count else None)
 
     def withdraw(self, feed: DataFrame, bad_load: str) -> None:
@@ -187,7 +188,7 @@ class Type4Tables:
             candidates = _candidates(current.affected, history.affected, resent).where(still_counts)
             changes = self._versioned(candidates, bad, (ORIGIN, *self.log.prefer)).drop(ORIGIN)
             rows = history.add_untouched(current.add_untouched(changes))
-            for write in reversed(self._stage_both(rows, rows.columns, current.snapshot, history.snapshot)):
+            for write in reversed(self._stage_both(rows, rows.columns, current.snapshot, history.snapshot, bad)):
                 write.publish()
 
     @property
@@ -235,11 +236,13 @@ class Type4Tables:
         return dated_versions(candidates, replace(self.log, prefer=prefer), tasks=tasks)
 
     def _stage_both(
-        self, rows: DataFrame, names: list[str], current: Snapshot, history: Replace | Snapshot, since: date = date.min
+        self, rows: DataFrame, names: list[str], current: Snapshot, history: Replace | Snapshot, load: Incoming
     ) -> list[StagedWrite]:
+        """The old rows that a load moves to history go with its first month, so that it adds to few partitions."""
         destinations = {"history": (self.history, history), "current": (self.current, current)}
-        month = f"if(active, 0, greatest({month_key(quote(self.log.time))}, {month_key(literal(since))}))"
-        return Table.stage_split(rows, names, "if(active, 'current', 'history')", destinations, month)
+        month_end = f"last_day(greatest({self.log.day}, {literal(load.first_day)}))"
+        until = f"if(active, NULL, least({month_end}, greatest({self.log.day}, {literal(load.last_day)})))"
+        return Table.stage_split(rows, names, "if(active, 'current', 'history')", destinations, until)
 
     def _counted(self, writes: list[StagedWrite], first_day: date) -> list[StagedWrite]:
         notes = {_LOADS: _load_count(self.current) + 1, _FIRST_DAY: first_day.isoformat()}

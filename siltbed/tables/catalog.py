@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siltbed.functions.expressions import column_list, literal, quote, type_sql
 from siltbed.functions.literals import control_rows
-from siltbed.tables.snapshot import BATCH, Snapshot
+from siltbed.tables.snapshot import BATCH, NULL_PARTITION, Snapshot
 
 PARTITIONS_PER_STATEMENT = 1000
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Marks the catalog entries of a lake, and tells whether a table's entry still has its definition.
 _OWN_PROPERTY = "siltbed.definition"
 _FILES = "__files"
@@ -110,5 +109,5 @@ def _properties(snapshot: Snapshot, own: str) -> str:
 
 def _partition_spec(folder: str) -> str:
     pairs = (map(unquote, level.split("=", 1)) for level in folder.split("/"))
-    values = {name: "NULL" if value == _NULL_PARTITION else literal(value) for name, value in pairs}
+    values = {name: "NULL" if value == NULL_PARTITION else literal(value) for name, value in pairs}
     return ", ".join(f"{quote(name)} = {value}" for name, value in values.items())

@@ -16,7 +16,7 @@ from siltbed.functions.expressions import column_list, null_column, quote
 from siltbed.operators.constraints import Rule
 from siltbed.runtime import input_bytes, shuffle_partitions
 
-BUCKET, MONTH = "_bucket", "_month"
+BUCKET, UNTIL = "_bucket", "_until"
 # Unless it says otherwise, a table gets a bucket for this much of its first load, within these limits.
 BUCKET_BYTES = 256 * 1024 * 1024
 MIN_BUCKETS, MAX_BUCKETS = 8, 32_768
@@ -44,9 +44,10 @@ class TableDefinition:
 
     `bucket_by` adds a hidden partition on a hash of those columns, so that a merge rewrites only the
     buckets it touches. The number of `buckets` follows the size of the first load, unless it is given.
-    `month_of` names a date or time column and adds a hidden partition that is its month or a later one, so that
-    loads can skip the past. With `supersede_by`, a write can replace all rows of some keys without touching the
-    files of the others. `location` keeps the files somewhere other than the table's folder in the lake.
+    `month_of` names a date or time column and adds a hidden partition, so that loads can skip the past: a day, as
+    yyyyMMdd, that none of the partition's values is after, by default the end of their month. With `supersede_by`,
+    a write can replace all rows of some keys without touching the files of the others. `location` keeps the files
+    somewhere other than the table's folder in the lake.
     """
 
     schema: StructType | None = None
@@ -87,7 +88,7 @@ class TableDefinition:
     @property
     def folder_columns(self) -> list[str]:
         """The columns that become folders: the month, the declared partitions, then the bucket."""
-        return [*([MONTH] if self.month_of else []), *self.partitioned_by, *([BUCKET] if self.bucket_by else [])]
+        return [*([UNTIL] if self.month_of else []), *self.partitioned_by, *([BUCKET] if self.bucket_by else [])]
 
     def sized_for(self, *first_load: DataFrame) -> TableDefinition:
         """The definition with a number of buckets, if it needs one."""

@@ -17,9 +17,11 @@ from siltbed.functions.expressions import literal, quote_all
 from siltbed.functions.literals import no_rows
 from siltbed.runtime import input_bytes
 from siltbed.storage import Folder, escape_glob
-from siltbed.tables.definition import BUCKET, MONTH, TableDefinition
+from siltbed.tables.definition import BUCKET, UNTIL, TableDefinition
 
 BATCH = "_batch"
+# What Spark calls the folder for a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A table remembers this many of its latest loads.
 MAX_MARKS = 10_000
 # While this note is set, a job that stopped halfway relies on the table's folders, and they are not compacted.
@@ -122,12 +124,12 @@ class Snapshot:
         return self.with_folders(folder for folder in self.folders if not wanted.isdisjoint(folder.split("/")))
 
     def since(self, day: date) -> Snapshot:
-        """Without the months before that of `day`, if the table is partitioned by month."""
+        """Without the partitions that end before `day`, if the table has `month_of`."""
         if not self.definition.month_of:
             return self
-        months = {folder: folder.split("/")[1].removeprefix(f"{MONTH}=") for folder in self.folders}
-        first = day.year * 100 + day.month
-        return self.with_folders(folder for folder, month in months.items() if month.isdigit() and int(month) >= first)
+        ends = {folder: folder.split("/")[1].removeprefix(f"{UNTIL}=") for folder in self.folders}
+        first = int(day.isoformat().replace("-", ""))
+        return self.with_folders(folder for folder, end in ends.items() if not end.isdigit() or int(end) >= first)
 
     def in_buckets(self, buckets: Collection[int]) -> Snapshot:
         """Only the given buckets."""

@@ -23,9 +23,9 @@ from siltbed.operators.constraints import BROKEN_RULES, rejected
 from siltbed.operators.skew import HotKeys
 from siltbed.storage import Folder, OwnFolder
 from siltbed.tables import writing
-from siltbed.tables.definition import APPEND_ONLY, AUTO_COMPACT, MONTH, TableDefinition
+from siltbed.tables.definition import APPEND_ONLY, AUTO_COMPACT, UNTIL, TableDefinition
 from siltbed.tables.manifests import Manifests
-from siltbed.tables.snapshot import BATCH, PINNED, Mark, Snapshot, batch_of, partition_of
+from siltbed.tables.snapshot import BATCH, NULL_PARTITION, PINNED, Mark, Snapshot, batch_of, partition_of
 
 # With autoCompact, a table is checked for small files whenever it has gained this many versions.
 AUTO_COMPACT_VERSIONS = 32
@@ -297,13 +297,13 @@ class Table:
         columns: Sequence[str],
         part: str,
         destinations: Mapping[str, tuple[Table, Replace | Snapshot]],
-        month: str = "0",
+        until: str | None = None,
     ) -> list[StagedWrite]:
         """Stage `columns` of `rows` for several tables of one layout, computing the rows once.
 
         The expression `part` gives each row's key in `destinations`, which holds a table and what to replace in
         it. The tables gain the columns that they lack. Rows for bucketed tables must be arranged by bucket. If the
-        first table is partitioned by month, `month` gives that, and 0 for the rows of tables that are not.
+        first table has `month_of`, the date `until` gives that partition; it is null for tables without one.
         """
         schema = StructType([rows.schema[name] for name in columns])
         tables = [table for table, _ in destinations.values()]
@@ -311,12 +311,12 @@ class Table:
         if len({(*layout.partitioned_by, layout.bucket) for layout in layouts}) > 1:
             raise ValueError(f"the layouts of {[table.name for table in tables]} differ")
         shared, staging = layouts[0], tables[0]._new_batch()
-        writing.write_rows(rows, shared, staging, arranged=not shared.partitioned_by, part=part, month=month)
+        writing.write_rows(rows, shared, staging, arranged=not shared.partitioned_by, part=part, until=until)
         writes = []
         for (value, (table, replacing)), layout in zip(destinations.items(), layouts):
             written, batch = staging / f"{writing.PART}={value}", table._new_batch()
             if shared.month_of and not layout.month_of:
-                written /= f"{MONTH}=0"
+                written /= f"{UNTIL}={NULL_PARTITION}"
             if written.exists():
                 written.move_to(batch)
             writes.append(StagedWrite(table, schema, table._folders_in(batch, layout), replacing))

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltbed.errors import ConstraintViolation
-from siltbed.functions.expressions import month_key, quote, quote_all
+from siltbed.functions.expressions import date_key, quote, quote_all
 from siltbed.functions.literals import control_rows
 from siltbed.operators.constraints import VIOLATION_MESSAGE, enforced
 from siltbed.operators.skew import SPREAD, with_spread
 from siltbed.operators.zorder import z_ordered
 from siltbed.runtime import unmarked_writer
 from siltbed.storage import OwnFolder
-from siltbed.tables.definition import BUCKET, MONTH, OPTIMIZE_WRITE, ZORDER_FILE_ROWS, ZORDER_MIN_FILES, TableDefinition
+from siltbed.tables.definition import BUCKET, OPTIMIZE_WRITE, UNTIL, ZORDER_FILE_ROWS, ZORDER_MIN_FILES, TableDefinition
 from siltbed.tables.snapshot import BATCH, Snapshot
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -37,16 +37,17 @@ def write_rows(
     arranged: bool = False,
     part: str | None = None,
     zorder_files: int | None = None,
-    month: str | None = None,
+    until: str | None = None,
 ) -> None:
     """Write `rows` under the table's constraints. A failed write removes `folder` again.
 
     `arranged` says that each task already holds rows of few partitions. With the expression `part`, one job
     fills a subfolder `_part=<value>` for each of its values. `zorder_files` overrides the table's properties,
-    and the expression `month` the hidden month of each row.
+    and the expression `until` the hidden partition of `month_of`.
     """
     added = [f"{part} AS {PART}"] if part else []
-    added += [f"{month or month_key(quote(definition.month_of))} AS {MONTH}"] if definition.month_of else []
+    if definition.month_of:
+        added.append(f"{date_key(until or f'last_day({quote(definition.month_of)})')} AS {UNTIL}")
     added += [f"{definition.bucket} AS {BUCKET}"] if definition.bucket_by else []
     levels = [PART, *definition.folder_columns] if part else definition.folder_columns
     rows = enforced(definition.conform(rows, *added), definition.rules)

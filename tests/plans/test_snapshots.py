@@ -72,7 +72,7 @@ def test_a_late_snapshot_does_not_open_versions_that_closed_in_earlier_months(la
     target = dimension(month_of="to_date")
     for month in (1, 2, 4):
         target.load(lake, frame(COLUMNS, [(1, month)]), Run(Timeslice(2022, month, 1)))
-    with unreadable(lake.table("dw.items").snapshot().where_partition("_month", [202202]).read()):
+    with unreadable(lake.table("dw.items").snapshot().where_partition("_until", [20220228]).read()):
         target.load(lake, frame(COLUMNS, [(1, 3)]), Run(Timeslice(2022, 3, 1)))
     assert dict(lake.read("dw.items").selectExpr("size", "month(to_date)").collect()) == {1: 2, 2: 3, 3: 4, 4: 12}
 

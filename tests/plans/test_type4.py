@@ -1,7 +1,7 @@
 """Current and history tables end up the same however their loads arrive."""
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -161,9 +161,9 @@ def test_a_repeat_writes_no_file_and_a_small_load_only_the_history_of_its_keys(s
     assert_holds(tables, [mostly_resent])
 
 
-def test_the_append_form_does_not_open_the_history_of_earlier_months(lake):
-    tables, june = load_all(lake, APPENDED, [LOADS[0]]), datetime(2022, 6, 1)
-    later = [[(key, june.replace(day=day), "UD"[key % 2], 0, "x") for key in range(30)] for day in (2, 2, 1)]
+def test_a_new_day_of_the_append_form_does_not_open_older_history(lake):
+    tables, next_day = load_all(lake, APPENDED, [LOADS[0]]), max(row[1] for row in LOADS[0]) + timedelta(days=1)
+    later = [[(key, next_day + timedelta(days), "UD"[key % 2], 0, "x") for key in range(30)] for days in (1, 1, 0)]
     with unreadable(tables.history.read()):
         load_all(lake, APPENDED, later)
     tables.history.compact()
