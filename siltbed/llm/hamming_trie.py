@@ -24,7 +24,7 @@ from siltbed.llm.batches import runs
 from siltbed.operators.skew import join_totals
 from siltbed.runtime import stored
 
-SLICE_LEAVES = 2048
+SLICE_LEAVES, MAX_SLICE_LEAVES = 2048, 500_000
 
 # The top of the tries is widened, up to this many blocks, until unrelated fingerprints make subtries this small.
 _MAX_TOP_BLOCKS, _TYPICAL_LEAVES = 4, 128
@@ -36,8 +36,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, slice_leaves: int
 
     `fingerprints` has distinct values in the BIGINT column `fingerprint`, and is read several times. Each subtrie
     gives fewer edges than it has leaves, never all of its close pairs. A subtrie with more than `slice_leaves`, as
-    a large family of near copies makes, is cut into slices of about that size, and each two of them are walked
-    in a task of their own, so that no task's input is unbounded and no link is lost.
+    a large family of near copies makes, is cut into slices, and each two of them are walked as one trie, so that no
+    link is lost. Number and size of the slices both grow as the root of the subtrie's, up to `MAX_SLICE_LEAVES`.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("the distance must be between 0 and 63 bits")
@@ -46,9 +46,10 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, slice_leaves: int
         "trie", "fingerprint & mask AS top", "fingerprint"
     )
     crowded = stored(leaves.groupBy("trie", "top").count().where(F.col("count") > slice_leaves))
+    slices = f"greatest(ceil(sqrt(count / {slice_leaves})), ceil(count / {MAX_SLICE_LEAVES}), 1)"
     subtries = (
         join_totals(leaves, crowded, ["trie", "top"], "count", "left")
-        .withColumn("slices", F.expr(f"coalesce(ceil(count / {slice_leaves}), 1)"))
+        .withColumn("slices", F.expr(slices))
         .withColumn("own", F.expr("pmod(xxhash64(fingerprint), slices)"))
         .withColumn("partner", F.expr("explode(sequence(0, slices - 1))"))
         .where("partner <> own OR slices = 1")
@@ -79,7 +80,7 @@ class Forest:
     """A path-compressed binary trie for each list of fingerprints, all in the same arrays.
 
     The first nodes are the leaves, in order. Node `len(leaves) + i` is the fork between leaves i and i + 1. Each
-    node knows its `first` leaf and the bits that are `open`, which means not the same in all of its leaves.
+    node knows its `first` and `last` leaf and the bits that are `open`, which means not the same in all its leaves.
     """
 
     def __init__(self, lists: pa.ListArray):
@@ -87,7 +88,7 @@ class Forest:
         owners = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
         self.leaves = values[np.lexsort((values, owners))]
         count = len(values)
-        self.first, last = np.tile(np.arange(count), 2), np.tile(np.arange(count), 2)
+        self.first, self.last = np.tile(np.arange(count), 2), np.tile(np.arange(count), 2)
         self.open = np.zeros(2 * count, np.uint64)
         self.children = np.zeros((2, 2 * count), np.int64)
 
@@ -99,35 +100,40 @@ class Forest:
             fork, zero, one = count + gap, ending_at[gap], starting_at[gap + 1]
             self.children[:, fork] = zero, one
             self.open[fork] = self.open[zero] | self.open[one] | gaps[gap]
-            self.first[fork], last[fork] = self.first[zero], last[one]
-            starting_at[self.first[fork]] = ending_at[last[fork]] = fork
+            self.first[fork], self.last[fork] = self.first[zero], self.last[one]
+            starting_at[self.first[fork]] = ending_at[self.last[fork]] = fork
 
     def links(self, budget: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each leaf that close pairs connect to an earlier one, and the earliest of those."""
-        roots = np.arange(len(self.leaves))
-        for left, right in self._close_nodes(budget):
-            roots = _united(roots, self.first[left], self.first[right])
-        linked = np.flatnonzero(roots != np.arange(len(roots)))
-        return self.leaves[linked].view(np.int64), self.leaves[roots[linked]].view(np.int64)
-
-    def _close_nodes(self, budget: int) -> Iterator[np.ndarray]:
-        """Pairs of nodes whose leaves are all within `budget` of each other. Depth first, to bound memory."""
-        pending = [self.children[:, self.forks]]
+        """Each leaf that pairs within `budget` connect to an earlier one, and the earliest of those.
+
+        The walk starts from the two children of every fork, the lowest first, and goes depth first to bound its
+        memory. It also skips nodes whose leaves are all connected already, so a dense family costs far less than
+        its number of close pairs.
+        """
+        # Each leaf's earliest connected leaf so far, and a number for each stretch of leaves that agree in it.
+        roots, stretches = np.arange(len(self.leaves)), np.arange(len(self.leaves))
+        pending = [self.children[:, self.forks[np.argsort(self.open[self.forks])[::-1]]]]
         while pending:
             pairs = pending.pop()
             if pairs.shape[1] > _PAIRS_AT_ONCE:
                 pending += np.array_split(pairs, 2, axis=1)
                 continue
-            bits, still_open = self.leaves[self.first[pairs]], self.open[pairs]
+            first, still_open = self.first[pairs], self.open[pairs]
             undecided = still_open[0] | still_open[1]
-            errors = np.bitwise_count((bits[0] ^ bits[1]) & ~undecided)
-            settled = errors + np.bitwise_count(undecided) <= budget
-            yield pairs[:, settled]
-
-            going_on = (errors <= budget) & ~settled
+            errors = np.bitwise_count((self.leaves[first[0]] ^ self.leaves[first[1]]) & ~undecided)
+            all_close = errors + np.bitwise_count(undecided) <= budget
+            apart = roots[first[0]] != roots[first[1]]
+            may_link = apart | (stretches[first] != stretches[self.last[pairs]]).any(axis=0)
+            if (all_close & apart).any():
+                roots = _united(roots, *first[:, all_close & apart])
+                stretches = np.cumsum(np.diff(roots, prepend=0) != 0)
+
+            going_on = (errors <= budget) & ~all_close & may_link
             higher, lower = np.where(still_open[0] >= still_open[1], pairs, pairs[::-1])[:, going_on]
             if len(higher):
-                pending.append(np.stack([self.children[:, higher].ravel(), np.tile(lower, 2)]))
+                pending.append(np.stack([self.children[:, higher].T.ravel(), np.repeat(lower, 2)]))
+        linked = np.flatnonzero(roots != np.arange(len(roots)))
+        return self.leaves[linked].view(np.int64), self.leaves[roots[linked]].view(np.int64)
 
 
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

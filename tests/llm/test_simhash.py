@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from siltbed.llm import simhash
+from siltbed.llm import hamming_trie, simhash
 from siltbed.llm.hamming_trie import Forest, spanning_links, top_masks
 from siltbed.llm.simhash import drop_near_duplicates, near_duplicates
 from tests.llm.corpus import (
@@ -58,7 +58,9 @@ def wandering_prints(seed, count):
 
 
 @pytest.mark.parametrize("distance", [0, 1, 4, 9])
-def test_the_walk_connects_what_all_pairs_would_and_only_within_a_trie(distance):
+@pytest.mark.parametrize("pairs_at_once", [50, 10**6])
+def test_the_walk_connects_what_all_pairs_would_and_only_within_a_trie(monkeypatch, distance, pairs_at_once):
+    monkeypatch.setattr(hamming_trie, "_PAIRS_AT_ONCE", pairs_at_once)
     lists = [wandering_prints(seed, count) for seed, count in enumerate([500, 3, 60])] + [[5]]
     together = set(zip(*Forest(pa.array(lists)).links(distance)))
     apart = [set(zip(*Forest(pa.array([prints])).links(distance))) for prints in lists]
@@ -74,7 +76,7 @@ def test_any_four_errors_spare_the_top_of_some_trie(count):
     assert ((errors[:, None] & masks) == 0).any(axis=1).all()
 
 
-@pytest.mark.parametrize("slice_leaves", [10, 10_000])
+@pytest.mark.parametrize("slice_leaves", [2, 10_000])
 def test_crowded_subtries_are_sliced_without_losing_a_link(spark, slice_leaves):
     prints = wandering_prints(7, 700)
     links = spanning_links(frame("fingerprint BIGINT", zip(prints)), 4, slice_leaves).collect()
