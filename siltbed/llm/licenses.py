@@ -46,6 +46,7 @@ def scan_licenses(
     - `phrase_labels`: the sorted labels of those phrases
     - `labels`: these, and for each block and family of templates the label of the one that the block fits best
     - `score`: the highest containment of a matching template, or 0
+    - `n_matches`: how many pairs of a block and a template match
 
     Among equally contained templates the longer wins, and then the greater label. Null texts are empty. Repeated
     rows and null ids get their own rows, and other columns are ignored.
@@ -54,9 +55,9 @@ def scan_licenses(
     quoted = (
         _containment_join(scanned, templates, threshold)
         .groupBy("row", "block", "family")
-        .agg(F.expr("max(struct(containment, overlap, label)) AS best"))
+        .agg(F.expr("max(struct(containment, overlap, label)) AS best"), F.count("*").alias("matches"))
         .groupBy("row")
-        .agg(F.expr("collect_set(best.label) AS quoted"), F.expr("max(best.containment) AS score"))
+        .agg(*map(F.expr, ["collect_set(best.label) AS quoted", "max(best.containment) AS score", "sum(matches) AS n"]))
     )
     return scanned.join(quoted, "row", "left").selectExpr(
         "doc_id",
@@ -67,6 +68,7 @@ def scan_licenses(
         "array_sort(array_distinct(places.label)) AS phrase_labels",
         "array_sort(array_union(places.label, coalesce(quoted, array()))) AS labels",
         "coalesce(score, 0D) AS score",
+        "coalesce(n, 0) AS n_matches",
     )
 
 

@@ -66,6 +66,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(phrase_labels, ',') AS base_labels",
         "array_join(labels, ',') AS labels",
         "score",
+        "n_matches",
     )
 
 

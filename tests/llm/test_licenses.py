@@ -64,7 +64,7 @@ def test_an_altered_and_wrapped_notice_matches_as_a_paragraph(spark):
     docs = documents(rows_of([f"{prose(1)}\n\n{wrapped}", prose(2)]))
     assert [row.labels for row in scan_licenses(docs).collect()] == [[], []]
     found, clean = sorted(scan_licenses(docs, block_separator=r"\n\s*\n").collect())
-    assert (found.labels, clean.labels, clean.score) == (["bsd"], [], 0)
+    assert (found.labels, found.n_matches, clean.labels, clean.score, clean.n_matches) == (["bsd"], 1, [], 0, 0)
     assert found.score == pytest.approx(1 - 1 / len(bsd.tokens))
 
 

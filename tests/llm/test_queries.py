@@ -22,7 +22,7 @@ COLUMNS = {
     queries.suffix_tree_scores: """held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT,
         base_score DOUBLE, score DOUBLE, perplexity DOUBLE""",
     queries.license_labels: """n_words BIGINT, n_base BIGINT, first_word BIGINT, last_word BIGINT, base_labels STRING,
-        labels STRING, score DOUBLE""",
+        labels STRING, score DOUBLE, n_matches BIGINT""",
     queries.simhash_components: "fingerprint STRING, component_id BIGINT, component_size BIGINT",
     queries.source_mix: """source STRING, weight DOUBLE, epoch BIGINT, block BIGINT, release BIGINT, deadline BIGINT,
         slot BIGINT, position BIGINT""",
