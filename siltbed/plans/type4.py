@@ -14,14 +14,14 @@ leaves a row in both tables, never in neither, and running the load again repair
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from siltbed.functions.expressions import literal, quote, quote_all
+from siltbed.functions.expressions import literal, quote_all
 from siltbed.operators.key_filter import USEFUL_KEYS, KeyFilter
 from siltbed.operators.skew import having_keys
 from siltbed.operators.versions import (
@@ -133,8 +133,11 @@ class Type4Tables:
             current, history = self._stored(changed)
             arriving = current.keys.passing(incoming.rows) if current.keys else incoming.rows
             arriving = arriving.where(F.expr(self._layout.bucket).isin(*changed.buckets))
-            changes = self._versioned(_candidates(current.affected, history.affected, arriving), changed, prefer)
-            changes, counts = _counting_new(changes)
+            candidates = _candidates(current.affected, history.affected, arriving)
+            if current.keys and _dwarfs([current, history], incoming):
+                # Planning the tasks then looks at the few rows that are left, and not at all of history again.
+                candidates = work.keep(candidates)
+            changes, counts = _counting_new(self._versioned(candidates, changed, prefer))
             rows, replaced = current.add_untouched(changes), Replace.WRITTEN_KEYS
             if not (history.keys and history.snapshot.definition.supersede_by == self.log.keys):
                 rows, replaced = history.add_untouched(rows), history.snapshot
@@ -152,7 +155,7 @@ class Type4Tables:
             unsettled_from = min(incoming.first_day, date.fromisoformat(history.notes[_FIRST_DAY]))
             current, known, matters = _Stored(self.current.snapshot()), history.since(unsettled_from).read(), "true"
         else:
-            (current, recent), unsettled_from = self._stored(incoming, BYPASS_RATIO), incoming.first_day
+            (current, recent), unsettled_from = self._stored(incoming, always_filter=False), incoming.first_day
             known, matters = recent.affected, f"{log.day} >= {literal(incoming.first_day)}"
         if known.columns:
             known = known.where(matters).select(*quote_all([*log.keys, log.time, log.flag]))
@@ -198,19 +201,15 @@ class Type4Tables:
     def _summed_up(self, rows: DataFrame) -> Incoming:
         return Incoming(rows, *rows.selectExpr("count(*)", self._layout.bucket_set).first())
 
-    def _stored(self, incoming: Incoming, bypass_ratio: int = 0) -> list[_Stored]:
+    def _stored(self, incoming: Incoming, always_filter: bool = True) -> list[_Stored]:
         """The current and the history rows that `incoming` can affect.
 
-        They are filtered by its keys, unless those are too many, or the rows under `bypass_ratio` times its size.
+        They are filtered by its keys if those fit into a filter, and `always_filter` or the rows dwarf the load.
         """
         current, history = (table.snapshot().in_buckets(incoming.buckets) for table in (self.current, self.history))
         parts = [_Stored(current), _Stored(history.since(incoming.first_day))]
-        if incoming.row_count > USEFUL_KEYS:
+        if incoming.row_count > USEFUL_KEYS or not (always_filter or _dwarfs(parts, incoming)):
             return parts
-        if bypass_ratio:
-            stored_bytes = sum(part.snapshot.size for part in parts)
-            if stored_bytes <= bypass_ratio * (input_bytes(incoming.rows) or 0):
-                return parts
         keys = KeyFilter.of(incoming.rows, self.log.keys)
         return [replace(part, keys=keys) for part in parts]
 
@@ -219,7 +218,7 @@ class Type4Tables:
 
         Superseded history rows are changes that are still stored, so they need not be sorted out.
         """
-        current, history = self._stored(incoming, BYPASS_RATIO)
+        current, history = self._stored(incoming, always_filter=False)
         history = replace(history, snapshot=replace(history.snapshot, superseding=()))
         seen_in = (f"bool_or({ORIGIN} = '{origin}') AS {origin}" for origin in (FROM_CURRENT, FROM_HISTORY))
         return (
@@ -259,6 +258,10 @@ def combined_view(tables: dict[str, DataFrame]) -> DataFrame:
     return current.unionByName(history, allowMissingColumns=True)
 
 
+def _dwarfs(stored: Iterable[_Stored], incoming: Incoming) -> bool:
+    return sum(part.snapshot.size for part in stored) > BYPASS_RATIO * (input_bytes(incoming.rows) or 0)
+
+
 def _load_count(table: Table) -> int:
     return table.snapshot().notes.get(_LOADS, 0)
 

@@ -167,7 +167,8 @@ def _under_true_paths(lines: DataFrame, true_paths: Mapping[str, str]) -> DataFr
         return lines
     notes = ({"file_path": place, "_true": path} for place, path in true_paths.items())
     names = F.broadcast(control_rows(lines.sparkSession, notes, "file_path STRING, _true STRING"))
-    return lines.join(names, "file_path", "left").withColumn("file_path", F.coalesce("_true", "file_path")).drop("_true")
+    named = lines.join(names, "file_path", "left")
+    return named.withColumn("file_path", F.coalesce("_true", "file_path")).drop("_true")
 
 
 def _contents(lines: DataFrame) -> DataFrame:
