@@ -14,7 +14,8 @@ LABELS = "doc_id BIGINT, quality INT"
 
 
 def text_of(seed, good, words=150):
-    return prose(seed, words) if good else prose(seed, words).upper().replace(" ", random.Random(seed).choice("|$!") * 2)
+    text = prose(seed, words)
+    return text if good else text.upper().replace(" ", random.Random(seed).choice("|$!") * 2)
 
 
 QUALITIES = [int(number % 4 > 0) for number in range(600)]
@@ -54,7 +55,8 @@ def test_scores_of_odd_rows_follow_from_the_compressed_sizes_of_whole_texts(clas
 def test_the_model_ignores_row_order_repeats_and_unusable_labels(classifier):
     unusable = [(None, 1), (900, 1), (901, 0), (901, 1), (902, None), (903, 2)]
     extra = [(doc_id, "some text", None, None, None) for doc_id in (None, 901, 902, 903)]
-    assert fitted(TRAINING[::-1] * 2 + extra, [*enumerate(QUALITIES)] * 2 + unusable, dictionary_bytes=8000) == classifier
+    labels = [*enumerate(QUALITIES)] * 2 + unusable
+    assert fitted(TRAINING[::-1] * 2 + extra, labels, dictionary_bytes=8000) == classifier
 
 
 def test_the_sample_is_bounded_in_bytes(spark):

@@ -34,7 +34,7 @@ def overlaps(rows, items, **options):
     return bag(found.selectExpr("doc_id", "n_words", "n_hit", "array_join(item_ids, ',')", "contaminated"))
 
 
-@pytest.mark.parametrize(("window", "gram", "shard_bytes"), [(10, 5, 10**6), (10, 5, 300), (7, 1, 10**6), (6, 6, 10**6)])
+@pytest.mark.parametrize(("window", "gram", "shard_bytes"), [(10, 5, 9999), (10, 5, 300), (7, 1, 9999), (6, 6, 9999)])
 def test_no_shared_window_is_missed_in_text_of_three_words(spark, window, gram, shard_bytes):
     draw = random.Random(window)
 

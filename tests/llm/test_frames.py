@@ -33,7 +33,8 @@ def test_words_never_reach_from_one_text_into_the_next(separators, split):
 
 
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
-    script = "import pickle, sys, pyarrow; print(*pickle.load(sys.stdin.buffer).of(pyarrow.array(['a b']), b' ').counts)"
+    script = "import pickle, sys, pyarrow; words = pickle.load(sys.stdin.buffer)"
+    script += "; print(*words.of(pyarrow.array(['a b']), b' ').counts)"
     shipped = cloudpickle.dumps(Words, pickle.HIGHEST_PROTOCOL)
     bare = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     assert subprocess.check_output([sys.executable, "-c", script], input=shipped, cwd=tmp_path, env=bare) == b"2\n"

@@ -37,7 +37,7 @@ def test_the_filters_lose_no_match_and_give_each_once(spark, threshold):
         for doc, text in enumerate(texts)
         for block, line in enumerate(text.split("\n"))
         for number, template in enumerate(templates)
-        if Fraction(len(shared := template.tokens & set(line.split())), len(template.tokens)) >= Fraction(str(threshold))
+        if len(shared := template.tokens & set(line.split())) >= Fraction(str(threshold)) * len(template.tokens)
     ]
     found = matching_blocks(documents(rows_of(texts)), templates, threshold)
     assert expected and bag(found.select("doc_id", "block", "template", "overlap")) == bag(expected)

@@ -26,7 +26,8 @@ COLUMNS = {
     queries.simhash_components: "fingerprint STRING, component_id BIGINT, component_size BIGINT",
     queries.source_mix: """source STRING, weight DOUBLE, epoch BIGINT, block BIGINT, release BIGINT, deadline BIGINT,
         slot BIGINT, position BIGINT""",
-    queries.benchmark_overlap: "n_words BIGINT, n_hit BIGINT, n_items BIGINT, items_sha256 STRING, contaminated BOOLEAN",
+    queries.benchmark_overlap: """n_words BIGINT, n_hit BIGINT, n_items BIGINT, items_sha256 STRING,
+        contaminated BOOLEAN""",
     queries.texts_without_boilerplate: "source STRING, text STRING, n_lines BIGINT, n_dropped BIGINT",
     queries.predicted_languages: "held_out BOOLEAN, lang_pred STRING, score DOUBLE",
     queries.quality_scores: "held_out BOOLEAN, score DOUBLE, predicted INT, margin DOUBLE",

@@ -44,7 +44,7 @@ def test_the_longest_fitting_rule_wins_over_shorter_ones_and_the_list(spark):
         None: ("", "", None, "allow"),
     }
     listed = urls(["http://shop.test/en/listed", "http://other.example/listed", None, ""])
-    clashing = (f"1 AS {name}" for name in ("host", "path", "rule", "block", "bits", "listed", "canonical_url", "count"))
+    clashing = (f"1 AS {name}" for name in "host path rule block bits listed canonical_url count".split())
     pages = frame(PAGES, enumerate(expected)).selectExpr("*", *clashing)
     assert [row[1:5] for row in sorted(filter_urls(pages, listed, rules).collect())] == list(expected.values())
 
