@@ -29,9 +29,9 @@ from siltbed.tables.snapshot import BATCH, NULL_PARTITION, PINNED, Mark, Snapsho
 
 # With autoCompact, a table is checked for small files whenever it has gained this many versions.
 AUTO_COMPACT_VERSIONS = 32
-# Superseding writes are weighed each time there are this many more, and folded in once they outweigh the rest of
-# the table. So a fold, which rewrites all rows, never costs more than twice the writes that led to it.
-WEIGHED_WRITES = 8
+# Folding superseding writes in rewrites all rows. So they are weighed each time there are this many more, and
+# folded in only once they outweigh the rest of the table, or are so many that they slow its readers down.
+WEIGHED_WRITES, MAX_SUPERSEDING_WRITES = 8, 256
 
 
 class Replace(Enum):
@@ -324,12 +324,14 @@ class Table:
         return writes
 
     def _is_due_for_compaction(self, published: Snapshot) -> bool:
-        if not published.definition.is_on(AUTO_COMPACT):
+        if not published.definition.is_on(AUTO_COMPACT, default=bool(published.superseding)):
             return False
         if not (newer := set(map(batch_of, published.superseding))):
             return published.version % AUTO_COMPACT_VERSIONS == 0
-        newer_part = published.with_folders(published.superseding)
-        return len(newer) % WEIGHED_WRITES == 0 and 2 * newer_part.size > published.size
+        if len(newer) % WEIGHED_WRITES:
+            return False
+        newer_bytes = published.with_folders(published.superseding).size
+        return 2 * newer_bytes > published.size or len(newer) >= MAX_SUPERSEDING_WRITES
 
     def _require_changeable(self, snapshot: Snapshot) -> None:
         if snapshot.definition.is_on(APPEND_ONLY):
