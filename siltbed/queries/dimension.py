@@ -78,11 +78,16 @@ def type2_with_late_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type2_with_corrected_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same dimension once each day of the table `corrected_snapshot` has taken the place of its first delivery."""
+    """The same dimension once each day of the table `corrected_snapshot` has taken the place of its first delivery.
+
+    The corrections are then run again, which changes nothing.
+    """
     flow = _run_for_each_snapshot(spark, data_dir, "snapshot_to_type2_dimension")
     flow.lake.attach("raw.corrected_snapshots", table_path(data_dir, "corrected_snapshot"))
     days = timeslices(read_table(spark, data_dir, "corrected_snapshot"))
-    flow.run_all(Run(Timeslice.of(day), parameters={"table": "corrected_snapshots"}) for day in days)
+    corrections = [Run(Timeslice.of(day), parameters={"table": "corrected_snapshots"}) for day in days]
+    flow.run_all(corrections)
+    flow.run_all(corrections)
     return _target_rows(flow)
 
 
