@@ -14,9 +14,11 @@ leaves a row in both tables, never in neither, and running the load again repair
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -41,6 +43,8 @@ from siltbed.tables.definition import APPEND_ONLY
 
 # Stored rows of other keys bypass a shuffle once the stored part is this many times the size of the load.
 BYPASS_RATIO = 4
+# A filter for this many keys lets about three in a hundred of the others pass. A load with more takes several jobs.
+KEYS_PER_JOB = USEFUL_KEYS // 16
 
 # The append form counts its loads in both tables under this note. History is ahead only after a stop between the
 # two writes, and its other note then says on which day the changes of the unfinished loads begin.
@@ -72,7 +76,10 @@ class _Stored:
 
     @property
     def affected(self) -> DataFrame:
-        return self.snapshot.read(of_keys=self.keys.passing) if self.keys else self.snapshot.read()
+        return self.snapshot.read(of_keys=self.narrowed)
+
+    def narrowed(self, rows: DataFrame) -> DataFrame:
+        return self.keys.passing(rows) if self.keys else rows
 
     def add_untouched(self, changed: DataFrame, *extra: str) -> DataFrame:
         if not self.keys:
@@ -130,18 +137,9 @@ class Type4Tables:
             changed = incoming if corrections_win else self._summed_up(work.keep(self._changed_keys(incoming)))
             if not changed.row_count:
                 return [StagedWrite(self.current, metrics=dict.fromkeys(_NEW_ROWS, 0))]
-            current, history = self._stored(changed)
-            arriving = current.keys.passing(incoming.rows) if current.keys else incoming.rows
-            arriving = arriving.where(F.expr(self._layout.bucket).isin(*changed.buckets))
-            candidates = _candidates(current.affected, history.affected, arriving)
-            if current.keys and _dwarfs([current, history], incoming):
-                # Planning the tasks then looks at the few rows that are left, and not at all of history again.
-                candidates = work.keep(candidates)
-            changes, counts = _counting_new(self._versioned(candidates, changed, prefer))
-            rows, replaced = current.add_untouched(changes), Replace.WRITTEN_KEYS
-            if not (history.keys and history.snapshot.definition.supersede_by == self.log.keys):
-                rows, replaced = history.add_untouched(rows), history.snapshot
-            return _marked(self._stage_both(rows, rows.columns, current.snapshot, replaced, changed), mark, counts)
+            staged = [self._stage_keys(keys, incoming, prefer, work) for keys in self._by_buckets(changed)]
+        history, current = map(StagedWrite.of_all, zip(*staged))
+        return [history, replace(current, mark=mark)]
 
     def stage_appended(self, incoming: Incoming, mark: Mark) -> list[StagedWrite]:
         """Stage a load of the append form. Of history, only the key, time and flag of recent changes are read.
@@ -214,7 +212,7 @@ class Type4Tables:
         return [replace(part, keys=keys) for part in parts]
 
     def _changed_keys(self, incoming: Incoming) -> DataFrame:
-        """The key of each change that is not stored yet, or that a stopped load left in both tables.
+        """The keys with a change that is not stored yet, or that a stopped load left in both tables.
 
         Superseded history rows are changes that are still stored, so they need not be sorted out.
         """
@@ -227,8 +225,35 @@ class Type4Tables:
             .agg(*map(F.expr, seen_in))
             .where(f"{FROM_CURRENT} = {FROM_HISTORY}")
             .select(*quote_all(self.log.keys))
+            .distinct()
         )
 
+    def _by_buckets(self, changed: Incoming) -> list[Incoming]:
+        """The changed keys in groups of buckets, each with few enough keys for a filter to stay selective."""
+        size = max(1, len(changed.buckets) * KEYS_PER_JOB // changed.row_count)
+        count = min(changed.row_count, math.ceil(changed.row_count * size / len(changed.buckets)))
+        groups = batched(sorted(changed.buckets), min(size, len(changed.buckets)))
+        return [Incoming(self._in_buckets(changed.rows, buckets), count, buckets) for buckets in groups]
+
+    def _in_buckets(self, rows: DataFrame, buckets: Collection[int]) -> DataFrame:
+        return rows.where(f"{self._layout.bucket} IN ({', '.join(map(str, buckets))})")
+
+    def _stage_keys(
+        self, changed: Incoming, incoming: Incoming, prefer: tuple[str, ...], work: Workspace
+    ) -> list[StagedWrite]:
+        """Version the `changed` keys anew. Of the other rows in their buckets, only the current ones are copied."""
+        current, history = self._stored(changed)
+        arriving = current.narrowed(self._in_buckets(incoming.rows, changed.buckets))
+        candidates = _candidates(current.affected, history.affected, arriving)
+        if current.keys and _dwarfs([current, history], incoming):
+            # Planning the tasks then looks at the few rows that are left, and not at all of history again.
+            candidates = work.keep(candidates)
+        changes, counts = _counting_new(self._versioned(candidates, changed, prefer))
+        rows, replaced = current.add_untouched(changes), Replace.WRITTEN_KEYS
+        if not (history.keys and history.snapshot.definition.supersede_by == self.log.keys):
+            rows, replaced = history.add_untouched(rows), history.snapshot
+        return _marked(self._stage_both(rows, rows.columns, current.snapshot, replaced, changed), None, counts)
+
     def _versioned(self, candidates: DataFrame, incoming: Incoming, prefer: tuple[str, ...]) -> DataFrame:
         """One row per change, versioned anew, in tasks that each hold a single bucket or a piece of hot keys."""
         tasks = self._layout.bucket_tasks([candidates], len(incoming.buckets))
@@ -266,7 +291,7 @@ def _load_count(table: Table) -> int:
     return table.snapshot().notes.get(_LOADS, 0)
 
 
-def _marked(writes: list[StagedWrite], mark: Mark, counts: Observation | None) -> list[StagedWrite]:
+def _marked(writes: list[StagedWrite], mark: Mark | None, counts: Observation | None) -> list[StagedWrite]:
     """Only the last write carries the load's mark: until it is published, the load has to be done again."""
     history, current = writes
     return [history, replace(current, mark=mark, metrics=counts.get if counts else {})]

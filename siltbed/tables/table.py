@@ -7,6 +7,7 @@ small file that lists the table's live folders.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field, replace
@@ -29,7 +30,7 @@ from siltbed.tables.snapshot import BATCH, NULL_PARTITION, PINNED, Mark, Snapsho
 
 # With autoCompact, a table is checked for small files whenever it has gained this many versions.
 AUTO_COMPACT_VERSIONS = 32
-# Folding superseding writes in rewrites all rows. So they are weighed each time there are this many more, and
+# Folding superseding writes in rewrites all rows. So they are weighed as soon as there are this many, and
 # folded in only once they outweigh the rest of the table, or are so many that they slow its readers down.
 WEIGHED_WRITES, MAX_SUPERSEDING_WRITES = 8, 256
 
@@ -65,6 +66,18 @@ class StagedWrite:
     metrics: Mapping[str, int] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    @staticmethod
+    def of_all(writes: Sequence[StagedWrite]) -> StagedWrite:
+        """Writes of one kind into different partitions of a table, to be published as one."""
+        first, metrics = writes[0], Counter()
+        for write in writes:
+            metrics.update(write.metrics)
+        replacing = first.replacing
+        if isinstance(replacing, Snapshot):
+            replacing = replacing.with_folders(folder for write in writes for folder in write.replacing.folders)
+        folders = tuple(folder for write in writes for folder in write.folders)
+        return replace(first, folders=folders, replacing=replacing, metrics=dict(metrics))
+
     def publish(self) -> StagedWrite:
         self.table.publish(self)
         return self
@@ -328,7 +341,7 @@ class Table:
             return False
         if not (newer := set(map(batch_of, published.superseding))):
             return published.version % AUTO_COMPACT_VERSIONS == 0
-        if len(newer) % WEIGHED_WRITES:
+        if len(newer) < WEIGHED_WRITES:
             return False
         newer_bytes = published.with_folders(published.superseding).size
         return 2 * newer_bytes > published.size or len(newer) >= MAX_SUPERSEDING_WRITES

@@ -161,6 +161,19 @@ def test_a_repeat_writes_no_file_and_a_small_load_only_the_history_of_its_keys(s
     assert_holds(tables, [mostly_resent])
 
 
+@pytest.mark.parametrize("filter_limit", [0, 1000])
+def test_a_load_with_very_many_keys_takes_several_jobs_and_one_step(lake, monkeypatch, filter_limit):
+    monkeypatch.setattr(type4, "KEYS_PER_JOB", 15)
+    monkeypatch.setattr(type4, "USEFUL_KEYS", filter_limit)
+    tables = load_all(lake, VERSIONED, [LOADS[0]])
+    version = tables.current.snapshot().version
+    counts = VERSIONED.load(lake, frame(CHANGES, LOADS[1])).counts()
+    after = tables.current.snapshot()
+    assert after.version == version + 1 and len({folder.split("/")[0] for folder in after.folders}) == 2
+    assert sum(counts.metrics.values()) == tables.combined().count() - len(versions_by_hand(LOADS[0]))
+    assert_holds(tables, LOADS[:2])
+
+
 def test_a_new_day_of_the_append_form_does_not_open_older_history(lake):
     tables, next_day = load_all(lake, APPENDED, [LOADS[0]]), max(row[1] for row in LOADS[0]) + timedelta(days=1)
     later = [[(key, next_day + timedelta(days), "UD"[key % 2], 0, "x") for key in range(30)] for days in (1, 1, 0)]
