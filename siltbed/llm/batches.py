@@ -22,11 +22,11 @@ WHITE_SPACE = string.whitespace.encode()
 NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
-def per_text(kernel: Callable[[pa.Array], Sequence], columns: str) -> Column:
+def per_text(kernel: Callable[[pa.Array], Sequence], columns: str, piece_bytes: int = PIECE_BYTES) -> Column:
     """A struct of `columns`, given in DDL, that `kernel` computes from the column `text`.
 
-    The kernel gets about a megabyte of whole texts at a time, nulls as empty texts, and returns an array for each
-    column. Only the text goes to Python.
+    The kernel gets about `piece_bytes` of whole texts at a time, nulls as empty texts, and returns an array for
+    each column. Only the text goes to Python.
     """
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_schema(schema))
@@ -36,14 +36,14 @@ def per_text(kernel: Callable[[pa.Array], Sequence], columns: str) -> Column:
         return pa.StructArray.from_arrays(arrays, fields=fields)
 
     def measure_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([struct_of(piece) for piece in pieces(texts)])
+        return pa.concat_arrays([struct_of(piece) for piece in pieces(texts, piece_bytes)])
 
     return F.arrow_udf(measure_texts, schema)(F.col("text").cast("string"))
 
 
-def pieces(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts with about `PIECE_BYTES` each. Nulls become empty texts."""
-    for run in runs(pc.binary_length(texts).fill_null(0).to_numpy(), PIECE_BYTES):
+def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive runs of whole texts with about `piece_bytes` each. Nulls become empty texts."""
+    for run in runs(pc.binary_length(texts).fill_null(0).to_numpy(), piece_bytes):
         yield texts[run].fill_null("")
 
 

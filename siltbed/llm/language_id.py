@@ -12,6 +12,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -27,6 +28,8 @@ MAX_LANGUAGES = 2000
 
 # An n-gram is a number with this many bits per code point.
 _BITS, _BLANK = 21, ord(" ")
+# The n-grams of a text take some seventy times its memory.
+_PIECE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -78,7 +81,8 @@ class LanguageProfiles:
         language lacks is a whole profile out of place. Ties go to the first language in sorted order. A text that is
         null or has no letter gets `UNDETERMINED` and 0, as do all if no language was learned.
         """
-        return per_text(lambda texts: self._predict(texts, min(text_size, self.size)), "lang_pred STRING, score DOUBLE")
+        predict = partial(self._predict, text_size=min(text_size, self.size))
+        return per_text(predict, "lang_pred STRING, score DOUBLE", _PIECE_BYTES)
 
     def _predict(self, texts: pa.Array, text_size: int) -> tuple[list[str], np.ndarray]:
         points, bounds, has_letter = _code_points(texts)
@@ -103,7 +107,7 @@ class LanguageProfiles:
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in pc.unique(batch["lang"]):
-            for piece in pieces(batch["text"].filter(pc.equal(batch["lang"], language))):
+            for piece in pieces(batch["text"].filter(pc.equal(batch["lang"], language)), _PIECE_BYTES):
                 grams, counts = np.unique(_grams(_code_points(piece)[0]), return_counts=True)
                 yield pa.record_batch([pa.repeat(language, len(grams)), grams, counts], ["lang", "gram", "n"])
 
