@@ -1,47 +1,30 @@
-"""Mixing sources to target weights with a proportionate-fair schedule, in Spark SQL alone.
+"""Mixing sources to target weights in proportionate-fair order, in Spark SQL alone.
 
-The mix is a sequence of slots, each filled by one block of a source's documents. As in Baruah et al.,
-"Proportionate Progress" (1996), block j (from 0) of a source with weight w is released at slot floor(j / w) and is
-due before slot ceil((j + 1) / w). Every slot goes to the released block with the earliest deadline. All deadlines
-are then met, so after any number of slots each source is less than one block away from its share.
-
-That choice is sequential, but with weights that are multiples of 1 / `period` it repeats every `period` slots. One
-period is worked out, and each document finds its slot from its rank in its source by arithmetic.
+The mix is a sequence of slots, each filled by one block of a source's documents. `pfair` says which block, and the
+documents are ranked within their source to say which of them it holds. Both steps work on hashes of the rows.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltbed.functions.expressions import quote
 from siltbed.llm.frames import packed, unpacked
+from siltbed.llm.pfair import pfair_order
+from siltbed.operators.dedupe import first_per_key
 from siltbed.runtime import stored
 
-# Thousandths and thirds are exact at this resolution.
-PERIOD = 6000
+# The first bounds the number of sources that compete for a slot, and the second the slots that a task holds at once.
+MIN_WEIGHT, MIN_POOL_WEIGHT = 1e-4, 1e-6
 # Each source is ranked in at least this many buckets, and in so many that none has more rows than this.
 MIN_BUCKETS, BUCKET_ROWS = 256, 50_000
 
-# Folds over the slots of a period. `served` counts each source's blocks so far; `winners` are the sources chosen.
-_EARLIEST_DEADLINE_FIRST = """
-    aggregate(
-        sequence(0, {period} - 1),
-        named_struct('served', array_repeat(0L, size(sources)), 'winners', CAST(array() AS ARRAY<INT>)),
-        (state, slot) -> transform(
-            array(array_min(transform(state.served, (served, i) -> if(
-                served * {period} div sources[i].share <= slot,
-                named_struct('deadline', ((served + 1) * {period} - 1) div sources[i].share + 1, 'source', i),
-                NULL
-            ))).source),
-            winner -> named_struct(
-                'served', transform(state.served, (served, i) -> if(i = winner, served + 1, served)),
-                'winners', concat(state.winners, array(winner))
-            )
-        )[0],
-        state -> transform(state.winners, winner -> sources[winner])
-    )
-"""
+# Weights become whole numbers, of which the sum has this many digits. Equal and decimal ones so stay exact.
+_DIGITS = 14
+_PLACEMENT = ("epoch", "block", "release", "deadline", "slot", "position")
 
 
 def tempered_weights(docs: DataFrame, source: str = "source", exponent: float = 0.5) -> DataFrame:
@@ -55,60 +38,51 @@ def mix_sources(
     source: str = "source",
     total_rows: int | None = None,
     block_rows: int = 1,
-    period: int = PERIOD,
+    min_weight: float = MIN_WEIGHT,
     seed: int = 0,
 ) -> DataFrame:
     """Draw `total_rows` documents, by default as many as there are, so that every prefix has the target weights.
 
-    `weights` has the columns `source` and `weight`. They are added up per source, scaled to 1 over the sources that
-    have documents, and rounded to multiples of 1 / `period`. Sources lighter than that, however many, are pooled and
-    scheduled as one. Each source gives its documents in an order fixed by `seed`, `block_rows` to a block, and
-    starts again if it runs out.
+    `weights` has the columns `source` and `weight`. They are added up per source and scaled to 1 over the sources
+    that have documents. In every prefix, each source is less than one block from its weight. Sources lighter than
+    `min_weight`, however many, are pooled and count as one, which is not drawn if it is under `MIN_POOL_WEIGHT`.
+    Each source gives its documents in an order fixed by `seed`, `block_rows` to a block, and starts again if it runs
+    out. Every source is considered for every block, so thousands of sources call for larger blocks.
 
-    The result has the columns of `docs` and, in the place of any with these names: `weight`, as rounded; `epoch`,
+    The result has the columns of `docs` and, in the place of any with these names: `weight`, as scaled; `epoch`,
     from 0; `block`, its `release`, `deadline` and `slot`; and `position` in the mix, from 0 and without gaps. A
     document has a row for each time it is drawn, or else one row in which all of these but `weight` are null.
 
-    A null source is a source like any other. One without a positive weight is not drawn. Equal deadlines go to the
-    lesser source. Repeated rows are separate documents; equal or null ids are ordered by their other columns. Rows
-    are shuffled once, and a large source is ranked by many tasks.
+    A null source is a source like any other. One without a positive, finite weight is not drawn. Equal deadlines go
+    to the lesser source. Repeated rows are separate documents; equal or null ids are ordered by their other columns.
+    Whole rows are shuffled once, and a large source is ranked by many tasks.
     """
-    if block_rows < 1 or period < 1:
-        raise ValueError("block_rows and period must be at least 1")
+    if block_rows < 1 or not MIN_WEIGHT <= min_weight <= 1:
+        raise ValueError(f"block_rows must be at least 1, and min_weight between {MIN_WEIGHT} and 1")
     row_count = docs.count()
     total_rows = row_count if total_rows is None else total_rows
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    bucket = F.shiftright(draw, 64 - max(MIN_BUCKETS - 1, row_count // BUCKET_ROWS).bit_length())
-    rows = packed(docs, origin=_origin(source), bucket=bucket, draw=draw)
-
-    buckets = stored(rows.groupBy("origin", "bucket").count())
-    queues = stored(_queues(weights, buckets.groupBy("origin").agg(F.sum("count").alias("size")), period))
-    turns = stored(_one_period(_shares(queues, period), period))
-
-    whole_periods, rest = divmod(total_rows, period * block_rows)
-    rows_of_turn = f"{whole_periods * block_rows}L + least(greatest({rest} - offset * {block_rows}L, 0), {block_rows})"
-    quotas = turns.groupBy("queue", "share", "size").agg(F.expr(f"sum({rows_of_turn}) AS quota"))
-
-    # Both broadcast tables have at most `period` rows.
-    drawn = (
-        _ranked(rows, buckets.join(queues.select("origin", "queue"), "origin"))
-        .join(F.broadcast(quotas), "queue", "left")
-        .withColumn("epoch", F.expr("explode_outer(if(rank < quota, sequence(0, (quota - 1 - rank) div size), NULL))"))
-        .withColumn("nth", F.expr("epoch * size + rank"))
-        .withColumn("block", F.expr(f"nth div {block_rows}"))
-        .withColumn("turn", F.expr("block % share"))
-        .join(F.broadcast(turns.select("queue", "turn", "offset")), ["queue", "turn"], "left")
-        .withColumn("slot", F.expr(f"block div share * {period} + offset"))
+    rows = packed(docs, origin=_origin(source), draw=F.xxhash64(F.lit(seed), "doc_id"))
+    rows = rows.withColumn("content", F.xxhash64(F.col("row").cast("string"), "origin"))
+    bucket = F.shiftright("draw", 64 - max(MIN_BUCKETS - 1, row_count // BUCKET_ROWS).bit_length())
+    tickets = stored(rows.select("origin", bucket.alias("bucket"), "draw", "content"))
+
+    buckets = stored(tickets.groupBy("origin", "bucket").count())
+    sources = stored(_sources(buckets.groupBy("origin").agg(F.sum("count").alias("size")), weights, min_weight))
+    # There are at most 1 / min_weight + 1 queues, so they can be collected and broadcast.
+    queues = stored(_queues(sources))
+    shares = [share for _, share in sorted(queues.select("number", "share").collect())]
+    order = pfair_order(docs.sparkSession, shares, math.ceil(total_rows / block_rows))
+    draws = stored(_draws(order.join(F.broadcast(queues), "number"), total_rows, block_rows))
+
+    placed = (
+        _ranked(tickets, buckets.join(sources.select("origin", "queue"), "origin"))
+        .join(draws, ["queue", "rank"], "left")
+        .join(F.broadcast(queues.select("queue", "share")), "queue", "left")
     )
     return unpacked(
-        drawn,
-        weight=F.expr(f"coalesce(share, 0) / {period}"),
-        epoch=F.col("epoch"),
-        block=F.col("block"),
-        release=F.expr(f"block * {period} div share"),
-        deadline=F.expr(f"((block + 1) * {period} - 1) div share + 1"),
-        slot=F.col("slot"),
-        position=F.expr(f"slot * {block_rows} + nth % {block_rows}"),
+        first_per_key(rows.drop("origin"), ["draw", "content"], ["draw"]).join(placed, ["draw", "content"]),
+        weight=F.zeroifnull("share") / (sum(shares) or 1),
+        **{name: F.col(name) for name in _PLACEMENT},
     )
 
 
@@ -117,48 +91,47 @@ def _origin(source: str) -> Column:
     return F.struct(F.col(quote(source)).cast("string").alias("name"))
 
 
-def _queues(weights: DataFrame, sizes: DataFrame, period: int) -> DataFrame:
-    """For each source with a weight: its `size`, its `exact` share of a period, and its own `queue` or the pool."""
-    weighted = (
-        weights.where("weight > 0 AND NOT isnan(weight)")
-        .groupBy(_origin("source").alias("origin"))
-        .agg(F.sum(F.col("weight").cast("double")).alias("weight"))
-        .join(sizes, "origin")
+def _sources(sizes: DataFrame, weights: DataFrame, min_weight: float) -> DataFrame:
+    """For each source: its `size`, its `share`, which is null without a weight, and its own `queue` or the pool."""
+    usable = (
+        weights.select(_origin("source").alias("origin"), F.col("weight").cast("double"))
+        .where("weight > 0 AND weight < double('inf')")
+        .groupBy("origin")
+        .agg(F.sum("weight").alias("weight"))
     )
+    weighted = stored(sizes.join(usable, "origin", "left"))
     total = weighted.agg(F.sum("weight")).first()[0] or 1.0
-    return weighted.withColumn("exact", (F.col("weight") / total * period).cast("decimal(20, 9)")).selectExpr(
-        "origin", "size", "exact", "struct(exact < 1 AS pooled, if(exact < 1, NULL, origin.name) AS name) AS queue"
-    )
+    share = F.col("weight") / 10.0 ** math.ceil(math.log10(total)) * 10**_DIGITS
+    pooled = F.coalesce(F.col("weight") < total * min_weight, F.lit(False))
+    queue = F.struct(pooled.alias("pooled"), F.when(~pooled, F.col("origin.name")).alias("name"))
+    return weighted.select("origin", "size", share.alias("share"), queue.alias("queue"))
 
 
-def _shares(queues: DataFrame, period: int) -> DataFrame:
-    """The whole `share` of a period's slots, by largest remainders, of each of the at most `period` queues."""
+def _queues(sources: DataFrame) -> DataFrame:
+    """The queues that are drawn from: their `number` from 0, `size` and whole `share`."""
     return (
-        queues.groupBy("queue")
-        .agg(F.sum("size").alias("size"), F.sum("exact").alias("exact"))
-        .selectExpr(
-            "*",
-            "row_number() OVER (ORDER BY exact % 1 DESC, queue) AS claim",
-            f"{period} - sum(exact div 1) OVER () AS spare",
-        )
-        .selectExpr("queue", "size", "exact div 1 + if(claim <= spare, 1, 0) AS share")
-        .where("share > 0")
+        sources.dropna(subset="share")
+        .groupBy("queue")
+        .agg(F.sum("size").alias("size"), F.round(F.sum("share")).cast("long").alias("share"))
+        .selectExpr("*", "share / sum(share) OVER () AS weight")
+        .where(F.col("weight") >= MIN_POOL_WEIGHT)
+        .selectExpr("queue", "size", "share", "row_number() OVER (ORDER BY queue) - 1L AS number")
     )
 
 
-def _one_period(shares: DataFrame, period: int) -> DataFrame:
-    """For each `offset` in a period, the queue that it goes to, and which `turn` of that queue it is."""
+def _draws(blocks: DataFrame, total_rows: int, block_rows: int) -> DataFrame:
+    """For each `position` in the mix, its block and the `queue`, `rank` and `epoch` of the document that fills it."""
     return (
-        shares.agg(F.expr("sort_array(collect_list(struct(queue, share, size))) AS sources"))
-        .where("size(sources) > 0")
-        .select(F.posexplode(F.expr(_EARLIEST_DEADLINE_FIRST.format(period=period))).alias("offset", "winner"))
-        .select("offset", "winner.*")
-        .withColumn("turn", F.row_number().over(Window.partitionBy("queue").orderBy("offset")) - 1)
+        blocks.withColumn("offset", F.expr(f"explode(sequence(0, {block_rows} - 1))"))
+        .selectExpr("*", f"slot * {block_rows} + offset AS position", f"block * {block_rows} + offset AS nth")
+        .where(F.col("position") < total_rows)
+        .selectExpr("*", "nth % size AS rank", "nth div size AS epoch")
+        .select("queue", "rank", *_PLACEMENT)
     )
 
 
-def _ranked(rows: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Each row's `queue` and `rank` in it, from 0, in the order of bucket, source and draw."""
+def _ranked(tickets: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Each ticket's `queue` and `rank` in it, from 0, in the order of bucket, source and draw."""
 
     def rows_before(order: str, *within: str) -> Column:
         return F.sum("count").over(Window.partitionBy(*within).orderBy(order)) - F.col("count")
@@ -167,9 +140,9 @@ def _ranked(rows: DataFrame, buckets: DataFrame) -> DataFrame:
     starts = buckets.withColumn("in_bucket", rows_before("origin", "queue", "bucket")).join(
         whole.select("queue", "bucket", rows_before("bucket", "queue").alias("in_queue")), ["queue", "bucket"]
     )
-    by_draw = Window.partitionBy("origin", "bucket").orderBy("draw", F.xxhash64(F.col("row").cast("string")))
+    by_draw = Window.partitionBy("origin", "bucket").orderBy("draw", "content")
     return (
-        rows.withColumn("rank", F.row_number().over(by_draw) - 1)
-        .join(starts, ["origin", "bucket"], "left")
-        .selectExpr("row", "queue", "in_queue + in_bucket + rank AS rank")
+        tickets.withColumn("rank", F.row_number().over(by_draw) - 1)
+        .join(starts, ["origin", "bucket"])
+        .selectExpr("draw", "content", "queue", "in_queue + in_bucket + rank AS rank")
     )

@@ -32,18 +32,18 @@ def schedule_by_hand(shares, slots):
 
 
 @pytest.mark.parametrize(
-    ("weights", "period", "block_rows"),
+    ("weights", "block_rows"),
     [
-        ({"a": 5, "b": 3, "c": 2}, 6000, 1),
+        ({"a": 5, "b": 3, "c": 2}, 1),
         # In deadline order alone, without release times, the heavy source would run several blocks ahead.
-        ({"a": 8, **dict.fromkeys("bcdefghi", 1)}, 16, 1),
-        ({"a": 31, "b": 17, "c": 7, "d": 3, "e": 1}, 59, 3),
+        ({"a": 8, **dict.fromkeys("bcdefghi", 1)}, 1),
+        ({"a": 31, "b": 17, "c": 7, "d": 3, "e": 1}, 3),
     ],
     ids=["tenths", "one heavy source", "blocks"],
 )
-def test_every_prefix_is_within_one_block_of_the_weights(spark, weights, period, block_rows):
+def test_every_prefix_is_within_one_block_of_the_weights(spark, weights, block_rows):
     docs, total = corpus(**dict.fromkeys(weights, 60)), 400
-    mixed = in_order(mix_sources(docs, frame(WEIGHTS, weights.items()), "source", total, block_rows, period))
+    mixed = in_order(mix_sources(docs, frame(WEIGHTS, weights.items()), "source", total, block_rows))
     assert [row.position for row in mixed] == list(range(total))
     assert all(row.release <= row.slot < row.deadline for row in mixed)
 
@@ -56,6 +56,16 @@ def test_every_prefix_is_within_one_block_of_the_weights(spark, weights, period,
         assert all(abs(served[name] - share * length) < 1 for name, share in shares.items())
 
 
+def test_irrational_weights_do_not_drift_in_a_long_mix(spark):
+    weights = {"a": math.sqrt(2), "b": math.pi, "c": 1.0, "d": math.e / 1000}
+    mixed = mix_sources(corpus(**dict.fromkeys(weights, 50)), frame(WEIGHTS, weights.items()), total_rows=60_000)
+    served, whole = Counter(), sum(weights.values())
+    for length, row in enumerate(in_order(mixed.select("source", "position")), start=1):
+        served[row.source] += 1
+        assert all(abs(served[name] - weight / whole * length) < 1 for name, weight in weights.items())
+    assert served.total() == 60_000
+
+
 def test_a_source_repeats_only_when_it_is_used_up_and_no_document_is_lost(spark):
     weights = frame(WEIGHTS, [("big", 1), ("small", 0.5), ("small", 0.5), ("absent", 9), ("off", 0), ("odd", None)])
     mixed = mix_sources(corpus(big=170, small=20, off=5, unlisted=5), weights)
@@ -74,16 +84,22 @@ def test_the_order_depends_on_the_seed_and_not_on_partitions(spark):
     assert in_order(mix_sources(docs, tempered_weights(docs), seed=1)) != first
 
 
-def test_sources_too_light_for_a_slot_share_those_of_their_total_weight(spark):
+def test_light_sources_share_the_slots_of_their_total_weight(spark):
     docs = corpus(big=300, **{f"tiny{number}": 2 for number in range(300)})
-    mixed = in_order(mix_sources(docs, tempered_weights(docs, exponent=1), period=3))
+    mixed = in_order(mix_sources(docs, tempered_weights(docs, exponent=1), min_weight=0.01))
     assert [row.source == "big" for row in mixed] == [False, True, False] * 300
     assert sorted(row.doc_id for row in mixed) == list(range(900))
 
 
+def test_vanishing_and_infinite_weights_are_not_drawn(spark):
+    weights = frame(WEIGHTS, [("a", 1), ("tiny", 1e-9), ("endless", math.inf), ("unknown", math.nan)])
+    mixed = mix_sources(corpus(a=3, tiny=3, endless=3, unknown=3), weights)
+    assert [row.source for row in in_order(mixed)] == ["a"] * 12
+
+
 def test_odd_rows_are_each_drawn_once_at_their_natural_weights(spark):
     docs = with_clashing_columns(documents(ODD_ROWS))
-    mixed = mix_sources(docs, tempered_weights(docs, exponent=1), period=len(ODD_ROWS))
+    mixed = mix_sources(docs, tempered_weights(docs, exponent=1))
     assert len(set(mixed.columns)) == len(mixed.columns)
     assert bag(row[:5] for row in in_order(mixed)) == bag(ODD_ROWS)
 
