@@ -41,7 +41,7 @@ def checkpoint_folder(spark: SparkSession) -> Folder:
     with _CHECKPOINT_DIR_LOCK:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get("spark.checkpoint.dir", None)
-            if configured is None and not context.master.startswith("local"):
+            if configured is None and context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="siltbed-"))
     return Folder.at(spark, context.getCheckpointDir())
