@@ -2,10 +2,11 @@
 
 One dictionary is built from text labelled good and one from text labelled bad. A text's margin is the bytes that
 the good one saves over the bad one, per byte of text. A logistic curve, fitted to labelled texts that neither
-dictionary has seen, turns the margin into a probability (Platt, 1999).
+dictionary has seen, turns the margin into a probability.
 
 Texts are compressed in separate chunks, from first byte to last. In one piece a long text would soon be its own
-dictionary, and its margin would shrink with its length.
+dictionary, and its margin would shrink with its length. In a short text one byte of chance would outweigh the
+evidence, so every text is counted together with `PRIOR_BYTES` that save as much as those of the median text.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from siltbed.llm.batches import per_text
 from siltbed.runtime import stored
 
 LEVEL = 3
-CHUNK_BYTES = 1024
+CHUNK_BYTES, PRIOR_BYTES = 1024, 256
 
 # Fixed sizes of the dictionary builder's segments and of the strings it counts, which spare it a search.
 _SEGMENT_BYTES, _MATCH_BYTES = 256, 6
@@ -35,10 +36,11 @@ _NEWTON_STEPS, _RIDGE = 100, 1e-6
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The two dictionaries, and the line that gives the log odds of being good from a margin."""
+    """The two dictionaries, the median saving per byte, and the line from a margin to the log odds of being good."""
 
     good: bytes
     bad: bytes
+    typical: float
     slope: float
     intercept: float
 
@@ -57,24 +59,27 @@ class CompressionClassifier:
         `sample_bytes` of whole texts, are collected to build its dictionary. The others calibrate the score. Copies
         of a text always fall on the same side.
 
-        Null ids, other labels and ids with conflicting labels are ignored, and repeated rows count once. A class
-        with too little text to build a dictionary from has that text as its dictionary. With nothing to calibrate
-        on, every score is 0.5.
+        Empty texts, null ids, other labels and ids with conflicting labels are ignored, and repeated rows count
+        once. A class with too little text to build a dictionary from has that text as its dictionary. With nothing
+        to calibrate on, every score is 0.5.
         """
         sample = stored(_labelled_sample(docs, labels, label, sample_rows))
         examples = [_examples(sample.where(F.col("label") == side), sample_bytes) for side in (0, 1)]
         bad, good = (_dictionary(list(texts.values()), dictionary_bytes) for texts in examples)
         seen = control_rows(docs.sparkSession, ({"draw": draw} for texts in examples for draw in texts), "draw BIGINT")
         unseen = sample.join(F.broadcast(seen), "draw", "left_anti")
-        points = sorted(unseen.select(_margin(good, bad), "label").collect())
-        return CompressionClassifier(good, bad, *_logistic_fit(*np.array(points, float).reshape(-1, 2).T))
+        points = sorted(unseen.withColumn("sizes", _sizes(good, bad)).select("sizes.*", "label").collect())
+        saved, length, classes = np.array([point for point in points if point.length], float).reshape(-1, 3).T
+        typical = float(np.median(saved / length)) if len(length) else 0.0
+        return CompressionClassifier(good, bad, typical, *_logistic_fit(_margin(saved, length, typical), classes))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """`docs` with `margin` and `score`, from 0 to 1, in the place of any columns with these names.
 
         Both depend on `text` alone, and nothing is shuffled. Null and empty texts have margin 0.
         """
-        margin = _margin(self.good, self.bad)
+        sizes = _sizes(self.good, self.bad)
+        margin = F.when(sizes["length"] > 0, _margin(sizes["saved"], sizes["length"], self.typical)).otherwise(0.0)
         return docs.withColumns({"margin": margin, "score": 1 / (1 + F.exp(-self.slope * margin - self.intercept))})
 
 
@@ -121,13 +126,18 @@ def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
     return b"".join(texts)[-size:]
 
 
-def _margin(good: bytes, bad: bytes) -> Column:
-    def margins(texts: pa.Array) -> list[np.ndarray]:
+def _margin[T: (Column, np.ndarray)](saved: T, length: T, typical: float) -> T:
+    return (saved + typical * PRIOR_BYTES) / (length + PRIOR_BYTES)
+
+
+def _sizes(good: bytes, bad: bytes) -> Column:
+    """The bytes of `text` that the good dictionary has `saved` over the bad one, and its `length` in bytes."""
+
+    def measure(texts: pa.Array) -> tuple[np.ndarray, list[int]]:
         contents = texts.cast(pa.large_binary()).tolist()
-        saved = _compressed_sizes(contents, bad) - _compressed_sizes(contents, good)
-        return [saved / np.maximum([len(content) for content in contents], 1)]
+        return _compressed_sizes(contents, bad) - _compressed_sizes(contents, good), list(map(len, contents))
 
-    return per_text(margins, "margin DOUBLE")["margin"]
+    return per_text(measure, "saved BIGINT, length BIGINT")
 
 
 def _compressed_sizes(contents: Sequence[bytes], dictionary: bytes) -> np.ndarray:
@@ -141,20 +151,22 @@ def _compressed_sizes(contents: Sequence[bytes], dictionary: bytes) -> np.ndarra
 
 
 def _logistic_fit(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by damped Newton steps. The targets stop short of 0 and 1, so that both stay finite."""
-    good, bad = labels.sum(), len(labels) - labels.sum()
-    targets = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
+    """Slope and intercept by damped Newton steps.
+
+    A slight penalty keeps both finite if the classes do not overlap. Softening the labels would do so too, but would
+    let plainly bad texts, far from the boundary, flatten the curve.
+    """
     inputs = np.column_stack([margins, np.ones(len(margins))])
 
     def loss(line: np.ndarray) -> float:
         odds = inputs @ line
-        return np.sum(np.logaddexp(0, odds) - targets * odds) + _RIDGE * line @ line / 2
+        return np.sum(np.logaddexp(0, odds) - labels * odds) + _RIDGE * line @ line / 2
 
     line = np.zeros(2)
     for _ in range(_NEWTON_STEPS):
         fitted = np.exp(-np.logaddexp(0, -inputs @ line))
         curvature = inputs.T * (fitted * (1 - fitted)) @ inputs + _RIDGE * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (fitted - targets) + _RIDGE * line)
+        step = np.linalg.solve(curvature, inputs.T @ (fitted - labels) + _RIDGE * line)
         while loss(line - step) > loss(line):
             step /= 2
         line -= step

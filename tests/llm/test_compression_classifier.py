@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import zstandard
 
-from siltbed.llm.compression_classifier import CHUNK_BYTES, LEVEL, CompressionClassifier, _logistic_fit
+from siltbed.llm.compression_classifier import CHUNK_BYTES, LEVEL, PRIOR_BYTES, CompressionClassifier, _logistic_fit
 from tests.llm.corpus import ODD_ROWS, documents, prose, rows_of, with_clashing_columns
 from tests.support import frame
 
@@ -38,6 +38,11 @@ def test_new_texts_of_any_length_fall_on_their_side(classifier):
     assert [round(row.score) for row in scored] == [good for good, _ in cases]
 
 
+def test_a_word_or_two_are_too_little_evidence_to_condemn_a_text(classifier):
+    texts = [prose(("short", number), 1 + number % 2) for number in range(200)]
+    assert all(row.score > 0.5 for row in classifier.score(documents(rows_of(texts))).collect())
+
+
 def test_scores_of_odd_rows_follow_from_the_compressed_sizes_of_whole_texts(classifier):
     good, bad = (
         zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False)
@@ -48,7 +53,8 @@ def test_scores_of_odd_rows_follow_from_the_compressed_sizes_of_whole_texts(clas
     for row in scored:
         content = (row.text or "").encode()
         chunks = [content[at : at + CHUNK_BYTES] for at in range(0, len(content), CHUNK_BYTES)]
-        margin = sum(len(bad.compress(chunk)) - len(good.compress(chunk)) for chunk in chunks) / (len(content) or 1)
+        saved = sum(len(bad.compress(chunk)) - len(good.compress(chunk)) for chunk in chunks)
+        margin = (saved + classifier.typical * PRIOR_BYTES) / (len(content) + PRIOR_BYTES) if content else 0
         assert row.score == pytest.approx(1 / (1 + np.exp(-classifier.slope * margin - classifier.intercept)))
 
 

@@ -129,7 +129,7 @@ def test_quality_of_held_out_documents(per_document, data_dir):
     quality = dict(duckdb_rows(data_dir, "SELECT doc_id, quality FROM labels"))
     rows = per_document(queries.quality_scores)
     assert all(row.held_out == (fold(row.doc_id, 5) == 0) and row.predicted == (row.score >= 0.3) for row in rows)
-    for label, recall in ((1, 0.95), (0, 0.6)):
+    for label, recall in ((1, 0.95), (0, 0.75)):
         judged = [row.predicted for row in rows if row.held_out and quality.get(row.doc_id) == label]
         assert judged.count(label) / len(judged) > recall
 
