@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from siltbed import Lake
 from siltbed.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES
@@ -22,7 +23,7 @@ def spark(tmp_path_factory):
         "spark.sql.ui.retainedExecutions": "10",
         "spark.log.level": "OFF",
     }
-    return local_session(settings=settings)
+    return SparkSession.getActiveSession() or local_session(settings=settings)
 
 
 @pytest.fixture(scope="session")
