@@ -1,7 +1,8 @@
 """Mixing sources to target weights in proportionate-fair order, in Spark SQL alone.
 
 The mix is a sequence of slots, each filled by one block of a source's documents. `pfair` says which block, and the
-documents are ranked within their source to say which of them it holds. Both steps work on hashes of the rows.
+documents are ranked within their source to say which of them it holds. Both steps work on tickets: two hashes that
+stand for a row and all its repeats.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from siltbed.functions.expressions import quote
 from siltbed.llm.frames import packed, unpacked
 from siltbed.llm.pfair import pfair_order
 from siltbed.operators.dedupe import first_per_key
-from siltbed.runtime import stored
+from siltbed.operators.skew import SALT, HotKeys
+from siltbed.runtime import shuffle_partitions, stored
 
 # The first bounds the number of sources that compete for a slot, and the second the slots that a task holds at once.
 MIN_WEIGHT, MIN_POOL_WEIGHT = 1e-4, 1e-6
@@ -24,6 +26,7 @@ MIN_BUCKETS, BUCKET_ROWS = 256, 50_000
 
 # Weights become whole numbers, of which the sum has this many digits. Equal and decimal ones so stay exact.
 _DIGITS = 14
+_TICKET = ["draw", "content"]
 _PLACEMENT = ("epoch", "block", "release", "deadline", "slot", "position")
 
 
@@ -54,19 +57,25 @@ def mix_sources(
     document has a row for each time it is drawn, or else one row in which all of these but `weight` are null.
 
     A null source is a source like any other. One without a positive, finite weight is not drawn. Equal deadlines go
-    to the lesser source. Repeated rows are separate documents; equal or null ids are ordered by their other columns.
-    Whole rows are shuffled once, and a large source is ranked by many tasks.
+    to the lesser source. A row's place in its source depends on all its values, so equal and null ids are scattered
+    like any others. Repeated rows are separate documents, and follow each other there.
+
+    Whole rows are shuffled once. A large source, a row with very many repeats and a document that is drawn very
+    often are each shared out over many tasks.
     """
     if block_rows < 1 or not MIN_WEIGHT <= min_weight <= 1:
         raise ValueError(f"block_rows must be at least 1, and min_weight between {MIN_WEIGHT} and 1")
     row_count = docs.count()
     total_rows = row_count if total_rows is None else total_rows
-    rows = packed(docs, origin=_origin(source), draw=F.xxhash64(F.lit(seed), "doc_id"))
-    rows = rows.withColumn("content", F.xxhash64(F.col("row").cast("string"), "origin"))
+    rows = (
+        packed(docs, origin=_origin(source))
+        .withColumn("content", F.xxhash64(F.col("row").cast("string"), "origin"))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "row.doc_id", "content"))
+    )
     bucket = F.shiftright("draw", 64 - max(MIN_BUCKETS - 1, row_count // BUCKET_ROWS).bit_length())
-    tickets = stored(rows.select("origin", bucket.alias("bucket"), "draw", "content"))
+    tickets = stored(rows.groupBy("origin", bucket.alias("bucket"), *_TICKET).count())
 
-    buckets = stored(tickets.groupBy("origin", "bucket").count())
+    buckets = stored(tickets.groupBy("origin", "bucket").agg(F.sum("count").alias("count")))
     sources = stored(_sources(buckets.groupBy("origin").agg(F.sum("count").alias("size")), weights, min_weight))
     # There are at most 1 / min_weight + 1 queues, so they can be collected and broadcast.
     queues = stored(_queues(sources))
@@ -74,13 +83,14 @@ def mix_sources(
     order = pfair_order(docs.sparkSession, shares, math.ceil(total_rows / block_rows))
     draws = stored(_draws(order.join(F.broadcast(queues), "number"), total_rows, block_rows))
 
-    placed = (
-        _ranked(tickets, buckets.join(sources.select("origin", "queue"), "origin"))
-        .join(draws, ["queue", "rank"], "left")
+    ranked = _ranked(tickets, buckets.join(sources.select("origin", "queue"), "origin"))
+    placed = stored(
+        _join_uses(ranked, draws, ["queue", "rank"], "left")
         .join(F.broadcast(queues.select("queue", "share")), "queue", "left")
+        .select(*_TICKET, "share", *_PLACEMENT)
     )
     return unpacked(
-        first_per_key(rows.drop("origin"), ["draw", "content"], ["draw"]).join(placed, ["draw", "content"]),
+        _join_uses(first_per_key(rows.drop("origin"), _TICKET, ["draw"]), placed, _TICKET, "inner"),
         weight=F.zeroifnull("share") / (sum(shares) or 1),
         **{name: F.col(name) for name in _PLACEMENT},
     )
@@ -131,18 +141,36 @@ def _draws(blocks: DataFrame, total_rows: int, block_rows: int) -> DataFrame:
 
 
 def _ranked(tickets: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Each ticket's `queue` and `rank` in it, from 0, in the order of bucket, source and draw."""
+    """Each ticket once per repeat, with its `queue` and `rank` in it, from 0, by bucket, source and draw."""
 
-    def rows_before(order: str, *within: str) -> Column:
-        return F.sum("count").over(Window.partitionBy(*within).orderBy(order)) - F.col("count")
+    def rows_before(within: list[str], *order: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*within).orderBy(*order)) - F.col("count")
 
     whole = buckets.groupBy("queue", "bucket").agg(F.sum("count").alias("count"))
-    starts = buckets.withColumn("in_bucket", rows_before("origin", "queue", "bucket")).join(
-        whole.select("queue", "bucket", rows_before("bucket", "queue").alias("in_queue")), ["queue", "bucket"]
+    starts = buckets.select("*", rows_before(["queue", "bucket"], "origin").alias("in_bucket")).join(
+        whole.select("queue", "bucket", rows_before(["queue"], "bucket").alias("in_queue")), ["queue", "bucket"]
     )
-    by_draw = Window.partitionBy("origin", "bucket").orderBy("draw", "content")
     return (
-        tickets.withColumn("rank", F.row_number().over(by_draw) - 1)
-        .join(starts, ["origin", "bucket"])
-        .selectExpr("draw", "content", "queue", "in_queue + in_bucket + rank AS rank")
+        tickets.withColumn("in_source", rows_before(["origin", "bucket"], *_TICKET))
+        .join(starts.drop("count"), ["origin", "bucket"])
+        .selectExpr(*_TICKET, "queue", "count", "in_queue + in_bucket + in_source AS first")
+        .withColumn("last", F.expr("first + count - 1"))
+        # A ticket's ranks are dealt out in pieces before they become rows.
+        .withColumn("piece", F.expr(f"explode(sequence(first, last, {BUCKET_ROWS}))"))
+        .repartition("draw", "piece")
+        .selectExpr(*_TICKET, "queue", f"explode(sequence(piece, least(piece + {BUCKET_ROWS} - 1, last))) AS rank")
     )
+
+
+def _join_uses(rows: DataFrame, uses: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join `rows` with distinct `keys` to their stored `uses`. A row with very many is copied to several tasks.
+
+    Only those rows are salted, so the others keep any partitioning by `keys` that they have.
+    """
+    hot = HotKeys.find(uses, keys)
+    if not hot:
+        return rows.join(uses, keys, how)
+    is_hot, salted = F.expr(hot.is_hot), [*keys, SALT]
+    pieces = hot.scatter(uses.where(is_hot)).repartition(shuffle_partitions(uses.sparkSession), *salted)
+    shared_out = hot.replicate(rows.where(is_hot)).join(pieces, salted).drop(SALT)
+    return rows.where(~is_hot).join(uses.where(~is_hot), keys, how).unionByName(shared_out)

@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import pytest
 
+from siltbed.llm import mixing
 from siltbed.llm.mixing import mix_sources, tempered_weights
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 from tests.support import bag, frame, session_setting
@@ -104,6 +105,24 @@ def test_odd_rows_are_each_drawn_once_at_their_natural_weights(spark):
     assert bag(row[:5] for row in in_order(mixed)) == bag(ODD_ROWS)
 
 
+def test_repeats_shared_ids_and_a_much_drawn_document_are_shared_out_over_tasks(spark, request, monkeypatch):
+    rows = [(1, "lone", "drawn often"), *[(2, "big", "repeated")] * 200, *((None, "big", str(n)) for n in range(200))]
+    docs = frame("doc_id BIGINT, source STRING, text STRING", [*rows, (3, "unlisted", "never drawn")])
+    weights = frame(WEIGHTS, [("lone", 1), ("big", 2)])
+    unsplit = bag(mix_sources(docs, weights, total_rows=600))
+
+    request.getfixturevalue("splitting")
+    ranked, seen = mixing._ranked, []
+    monkeypatch.setattr(mixing, "BUCKET_ROWS", 16)
+    monkeypatch.setattr(mixing, "_ranked", lambda tickets, buckets: seen.append(tickets) or ranked(tickets, buckets))
+    split = mix_sources(docs, weights, total_rows=600).selectExpr("*", "spark_partition_id() AS task").collect()
+
+    assert bag(row[:-1] for row in split) == unsplit
+    assert bag(row[:3] for row in split if row.position is not None) == bag(rows + rows[:1] * 199)
+    assert max(Counter((row.text, row.task) for row in split).values()) < 100
+    assert max(bag(seen[0].select("origin", "bucket")).values()) <= 16
+
+
 def test_no_documents_give_no_rows_and_no_weights_no_draws(spark):
     assert mix_sources(documents([]), frame(WEIGHTS, [("a", 1)])).collect() == []
     assert bag(mix_sources(corpus(a=2), frame(WEIGHTS, [])).select("position")) == bag([(None,)] * 2)
