@@ -67,11 +67,8 @@ def mix_sources(
         raise ValueError(f"block_rows must be at least 1, and min_weight between {MIN_WEIGHT} and 1")
     row_count = docs.count()
     total_rows = row_count if total_rows is None else total_rows
-    rows = (
-        packed(docs, origin=_origin(source))
-        .withColumn("content", F.xxhash64(F.col("row").cast("string"), "origin"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "row.doc_id", "content"))
-    )
+    rows = packed(docs, origin=_origin(source), content=_content_hash(docs))
+    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "row.doc_id", "content"))
     bucket = F.shiftright("draw", 64 - max(MIN_BUCKETS - 1, row_count // BUCKET_ROWS).bit_length())
     tickets = stored(rows.groupBy("origin", bucket.alias("bucket"), *_TICKET).count())
 
@@ -101,6 +98,12 @@ def _origin(source: str) -> Column:
     return F.struct(F.col(quote(source)).cast("string").alias("name"))
 
 
+def _content_hash(docs: DataFrame) -> Column:
+    """A hash of a whole row. Spark hashes no maps and skips nulls, so each value goes in as text, with a null flag."""
+    values = [F.col(quote(name)) for name in docs.columns]
+    return F.xxhash64(*(part for value in values for part in (value.isNull(), value.cast("string"))))
+
+
 def _sources(sizes: DataFrame, weights: DataFrame, min_weight: float) -> DataFrame:
     """For each source: its `size`, its `share`, which is null without a weight, and its own `queue` or the pool."""
     usable = (

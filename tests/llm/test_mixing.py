@@ -105,6 +105,12 @@ def test_odd_rows_are_each_drawn_once_at_their_natural_weights(spark):
     assert bag(row[:5] for row in in_order(mixed)) == bag(ODD_ROWS)
 
 
+def test_rows_that_only_print_alike_are_not_repeats(spark):
+    rows = [(1, "a", *texts) for texts in [(None, "x"), ("null", "x"), ("x", None), ("x, y", "z"), ("x", "y, z")]]
+    docs = frame("doc_id BIGINT, source STRING, title STRING, text STRING", rows)
+    assert bag(row[:4] for row in in_order(mix_sources(docs, tempered_weights(docs)))) == bag(rows)
+
+
 def test_repeats_shared_ids_and_a_much_drawn_document_are_shared_out_over_tasks(spark, request, monkeypatch):
     rows = [(1, "lone", "drawn often"), *[(2, "big", "repeated")] * 200, *((None, "big", str(n)) for n in range(200))]
     docs = frame("doc_id BIGINT, source STRING, text STRING", [*rows, (3, "unlisted", "never drawn")])
