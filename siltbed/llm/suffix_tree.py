@@ -4,12 +4,13 @@ The tree follows Ron, Singer and Tishby, "The Power of Amnesia" (1996). It is gr
 contexts that are frequent enough, and retains those whose next-word distribution diverges from that of their
 suffix. Each token is then predicted by the longest retained suffix of the words before it.
 
-The model has two parts. The root counts every distinct word, grows with the corpus and stays a table that is
-joined. The other states hold only sequences with at least `min_frequency` of all tokens, so at most
-1 / `min_frequency` of each length, and travel with the tasks. Frequent words, which would be hot join keys, are
-thus never shuffled.
+The tree is counted, tested and kept in Spark tables. Each of its sequences has a `lift`, such that a text's score is
+that under the root plus the lifts of all sequences in the text. Those with at least `min_frequency` of all tokens,
+so at most 1 / `min_frequency` of each length, would be hot join keys and travel with the tasks. All others are
+joined. Scores do not depend on which way a sequence takes.
 
-Tokens are the runs of anything but ASCII white space, with A-Z in lower case, and one end token per text.
+Tokens are the runs of anything but ASCII white space, with A-Z in lower case, and one end token per text. A
+sequence is spelled as its tokens with a blank between each two.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import batched
 
 import numpy as np
@@ -25,42 +27,49 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltbed.llm.batches import WHITE_SPACE, Words, bounds_of, index_in, per_text, pieces, segment_sums
-from siltbed.runtime import stored
+from siltbed.llm.batches import WHITE_SPACE, Words, bounds_of, index_in, per_text, pieces, segment_sums, utf8_bytes
+from siltbed.runtime import shuffle_partitions, stored
 
 # Added to every count at the root, and taken from every count in the other states.
 PSEUDO_COUNT, DISCOUNT = 0.1, 0.75
-# Longer words are left to the root however frequent they are, which bounds the tree in bytes too.
+# Sequences with a longer word are joined however frequent they are, which bounds in bytes what travels.
 MAX_SYMBOL_BYTES = 64
+# A filter has at most this many blocks of 64 bits. A fuller one lets more through to the exact count or join.
+MAX_FILTER_BLOCKS = 1 << 22
 
 # The end token is spelled as the empty word, and so sorts first. It is also the context of a text's first word.
 _END = 0
 _PIECES_PER_TALLY = 16
+_PIECES_PER_PARCEL, _TOKENS_PER_BUCKET = 4, 250_000
+# An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
+_MIXER = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
 class Level:
-    """The contexts of one length, and the frequent sequences that continue them by a word.
+    """Of the travelling contexts of one length, which are `retained`, and the travelling sequences a word longer.
 
     A sequence's key is its context's number times the size of the alphabet, plus its last symbol. Its place among
     the `keys` is its number as a context of the next level.
     """
 
     keys: np.ndarray
-    probability: np.ndarray
+    lifts: np.ndarray
     retained: np.ndarray
-    backoff: np.ndarray
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted model. `vocabulary` has each training token as `key`, with its count `n`."""
+    """A fitted model. `alphabet` and `levels` travel; `joined` has the `key`, `length`, `n` and `lift` of the rest."""
 
-    vocabulary: DataFrame
+    joined: DataFrame
+    joined_filter: _Filter
+    depth: int
     train_tokens: int
     distinct_tokens: int
     alphabet: pa.Array
     symbol_counts: np.ndarray
+    symbol_lifts: np.ndarray
     levels: Sequence[Level]
 
     @staticmethod
@@ -73,33 +82,34 @@ class SuffixTreeModel:
     ) -> SuffixTreeModel:
         """Learn from every `text` of `docs`, in one pass for the words and one per context length.
 
-        A sequence is frequent if it has `min_count` occurrences and `min_frequency` of all tokens. It is counted
-        only where both its prefix and its suffix are frequent, which loses none. A context is retained if it
+        A sequence is frequent if it has `min_count` occurrences, whatever the size of the corpus. It is counted
+        only where both its prefix and its suffix may be frequent, which loses none. A context is retained if it
         diverges from its suffix by `min_divergence` nats, and by more than its parameters cost under the Bayesian
-        information criterion; or if it is the suffix of a retained one.
+        information criterion; or if it is the suffix of a retained one. `min_frequency` changes no score.
 
         Null texts are empty, and repeated rows count each time. Without any rows, every text has probability 1.
         """
         texts = docs.select(F.col("text").cast("string"))
         vocabulary = stored(_tally(texts, _tokens, "STRING"))
         tokens, distinct = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
-        frequent = F.col("n") >= max(min_count, math.ceil(min_frequency * tokens))
+        words = vocabulary.withColumn("probability", (F.col("n") + PSEUDO_COUNT) / _root_mass(tokens, distinct))
 
-        symbols = vocabulary.where((F.col("key") == "") | frequent & (F.octet_length("key") <= MAX_SYMBOL_BYTES))
-        symbols = symbols.toArrow().sort_by("key") if tokens else pa.table({"key": [""], "n": [0]})
-        alphabet, symbol_counts = symbols["key"].combine_chunks().cast(pa.large_string()), symbols["n"].to_numpy()
-
-        keys, counts = [], [symbol_counts]
-        while len(keys) < max_depth:
-            candidates = _tally(texts, lambda piece: _candidates(piece, alphabet, keys), "BIGINT")
-            longer = candidates.where(frequent).toArrow().sort_by("key")
-            if not longer.num_rows:
+        shorter, by_length = words.where(F.col("n") >= min_count), []
+        for length in range(2, max_depth + 2):
+            frequent = _frequent(texts, length, _Filter.of(shorter), min_count, tokens)
+            shorter = stored(_smoothed(stored(frequent), shorter, length))
+            if shorter.isEmpty():
                 break
-            keys.append(longer["key"].to_numpy())
-            counts.append(longer["n"].to_numpy())
-        root = (symbol_counts + PSEUDO_COUNT) / _root_mass(tokens, distinct)
-        levels = _estimate(root, keys, counts, min_divergence)
-        return SuffixTreeModel(vocabulary, tokens, distinct, alphabet, symbol_counts, levels)
+            by_length.append(shorter)
+
+        short_words = F.expr(f"forall(split(key, ' '), word -> octet_length(word) <= {MAX_SYMBOL_BYTES})")
+        common = F.col("n") >= max(min_count, math.ceil(min_frequency * tokens))
+        tree = _tree(vocabulary, by_length, min_divergence)
+        tree = stored(tree.withColumn("travels", (F.col("key") == "") | common & short_words))
+        joined = tree.where("NOT travels AND (length = 1 OR lift <> 0)").select("key", "length", "n", "lift")
+        joined_filter = _Filter.of(joined.where("length > 1"))
+        travelling = _travelling(tree.where("travels").toArrow())
+        return SuffixTreeModel(joined, joined_filter, len(by_length), tokens, distinct, *travelling)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
@@ -108,27 +118,37 @@ class SuffixTreeModel:
         counts the tokens seen in training. A null or empty text is just an end token. Repeated rows and null ids
         are scored like any other, and other columns are ignored.
         """
-        alphabet, counts, levels = self.alphabet, self.symbol_counts, self.levels
-        mass = _root_mass(self.train_tokens, self.distinct_tokens)
-        walked = per_text(
-            lambda piece: _walk(piece, alphabet, counts, levels, mass),
-            "n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, lift DOUBLE, rare_words ARRAY<STRING>",
+        walk = partial(
+            _walk,
+            alphabet=self.alphabet,
+            counts=self.symbol_counts,
+            lifts=self.symbol_lifts,
+            levels=self.levels,
+            joined=self.joined_filter,
+            depth=self.depth,
+            mass=_root_mass(self.train_tokens, self.distinct_tokens),
         )
-        partial = stored(
+        walked = per_text(walk, "n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, lift DOUBLE, rare ARRAY<STRING>")
+        unjoined = stored(
             docs.select("doc_id", walked.alias("walked")).select(
                 F.monotonically_increasing_id().alias("row"), "doc_id", "walked.*"
             )
         )
         # Words outside the alphabet were scored as unseen. Their true counts change both scores alike.
+        is_word = F.col("length") == 1
         corrections = (
-            partial.select("row", F.explode("rare_words").alias("key"))
-            .join(self.vocabulary, "key")
+            unjoined.select("row", F.explode("rare").alias("key"))
+            .join(self.joined, "key")
             .groupBy("row")
-            .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") / PSEUDO_COUNT + 1)).alias("gain"))
+            .agg(
+                F.count_if(is_word).alias("rare_known"),
+                F.sum(F.when(is_word, F.log10(F.col("n") / PSEUDO_COUNT + 1))).alias("gain"),
+                F.sum("lift").alias("rare_lift"),
+            )
         )
         base_score = F.col("base_score") + F.coalesce("gain", F.lit(0.0))
-        score = base_score + F.col("lift")
-        return partial.join(corrections, "row", "left").select(
+        score = base_score + F.col("lift") + F.coalesce("rare_lift", F.lit(0.0))
+        return unjoined.join(corrections, "row", "left").select(
             "doc_id",
             "n_tokens",
             F.expr("n_known + coalesce(rare_known, 0) AS n_known"),
@@ -159,81 +179,239 @@ def _tokens(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([words.values.cast(pa.string()), pa.repeat("", len(texts))])
 
 
-class _Symbols:
-    """The tokens of some texts as places in the alphabet, with -1 for words outside it."""
+class _Hashes:
+    """Polynomial hashes of any stretches of some bytes. They filter and deal out sequences, but never identify one."""
+
+    def __init__(self, data: np.ndarray):
+        powers = np.cumprod(np.full(len(data), _MIXER, np.uint64))
+        self._sums = np.append(np.uint64(0), np.cumsum(data * powers + powers))
+        self._inverses = np.cumprod(np.full(len(data) + 1, pow(_MIXER, -1, 2**64), np.uint64))
+
+    def between(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        hashes = (self._sums[stops] - self._sums[starts]) * self._inverses[starts]
+        hashes = (hashes ^ hashes >> 29) * np.uint64(_MIXER)
+        return hashes ^ hashes >> 32
+
+    @classmethod
+    def of(cls, keys: pa.Array) -> np.ndarray:
+        data, bounds = utf8_bytes(keys)
+        return cls(data).between(bounds[:-1], bounds[1:])
+
+
+@dataclass(frozen=True)
+class _Filter:
+    """A blocked Bloom filter of sequences. It never denies one that it holds."""
+
+    blocks: np.ndarray
+
+    @classmethod
+    def of(cls, sequences: DataFrame) -> _Filter:
+        size = min(sequences.count() // 2 + 1, MAX_FILTER_BLOCKS)
+
+        def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for keys in (piece for batch in batches for piece in pieces(batch["key"])):
+                block, bits = cls._places(_Hashes.of(keys), size)
+                yield pa.record_batch([block, bits], ["block", "bits"])
+
+        places = sequences.select("key").mapInArrow(set_bits, "block BIGINT, bits BIGINT")
+        filled = places.groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow()
+        blocks = np.zeros(size, np.int64)
+        blocks[filled["block"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(blocks)
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        block, bits = self._places(hashes, len(self.blocks))
+        return self.blocks[block] & bits == bits
+
+    @staticmethod
+    def _places(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        bits = 1 << (hashes & 63) | 1 << (hashes >> 6 & 63) | 1 << (hashes >> 12 & 63)
+        return ((hashes >> 32) * size >> 32).view(np.int64), bits.view(np.int64)
+
+
+class _Sequences:
+    """The tokens of some texts, numbered in a row, and the sequences that end at them."""
 
-    def __init__(self, texts: pa.Array, alphabet: pa.Array):
+    def __init__(self, texts: pa.Array):
         self.words = Words.of(pc.ascii_lower(texts), WHITE_SPACE)
-        self.of_words = index_in(self.words.values, alphabet)
-        self.values = np.insert(self.of_words, self.words.bounds[1:], _END)
         self.bounds = bounds_of(self.words.counts + 1)
-        self._alphabet_size = len(alphabet)
+        self._before = np.arange(self.bounds[-1]) - np.repeat(self.bounds[:-1], self.words.counts + 1) + 1
 
-    def extend(self, sequences: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """From the sequence of `length` that ends at each token: the one before the token, and the key of both.
+        # With a blank after every token, a sequence is a stretch of bytes. One text's end token starts the next.
+        letters, offsets = utf8_bytes(self.words.values)
+        stops = np.insert(offsets[1:], self.words.bounds, offsets[self.words.bounds])
+        self._data = np.insert(letters, stops, ord(" "))
+        self._starts = np.append(0, stops + np.arange(1, len(stops) + 1))
+        self._hashes = _Hashes(self._data)
 
-        Throughout, -1 stands for a sequence that is not frequent, or that cannot be.
-        """
-        contexts = np.roll(sequences, 1)
-        contexts[self.bounds[:-1]] = _END if length == 1 else -1
-        return contexts, np.where((contexts >= 0) & (sequences >= 0), contexts * self._alphabet_size + self.values, -1)
+    def ends(self, length: int) -> np.ndarray:
+        """The tokens that are far enough into their text to end a sequence of `length`."""
+        return np.flatnonzero(self._before >= length - 1)
+
+    def hashes(self, ends: np.ndarray, length: int) -> np.ndarray:
+        return self._hashes.between(*self._stretches(ends, length))
 
+    def spelled(self, ends: np.ndarray, lengths: int | np.ndarray) -> pa.Array:
+        starts, stops = self._stretches(ends, lengths)
+        offsets = bounds_of(stops - starts)
+        data = self._data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], stops - starts)]
+        return pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(offsets), pa.py_buffer(data))
 
-def _candidates(texts: pa.Array, alphabet: pa.Array, keys: Sequence[np.ndarray]) -> pa.Array:
-    """The key of each occurrence of a sequence that is a word longer than those known, and may be frequent."""
-    symbols = _Symbols(texts, alphabet)
-    _, longer = symbols.extend(symbols.values, 1)
-    for length, known in enumerate(keys, start=2):
-        _, longer = symbols.extend(index_in(longer, known), length)
-    return pa.array(longer[longer >= 0])
+    def _stretches(self, ends: np.ndarray, lengths: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self._starts[ends + 2 - lengths], self._starts[ends + 2] - 1
 
 
-def _estimate(
-    root: np.ndarray, keys: Sequence[np.ndarray], counts: Sequence[np.ndarray], min_divergence: float
-) -> list[Level]:
-    """Smooth each context's distribution, and test it against its suffix's.
+def _candidates(texts: pa.Array, length: int, shorter: _Filter) -> pa.Array:
+    """Each occurrence of a sequence of `length` whose prefix and suffix may both be among the `shorter` ones."""
+    sequences = _Sequences(texts)
+    ends = sequences.ends(length)
+    for back in (0, 1):
+        ends = ends[shorter.may_hold(sequences.hashes(ends - back, length - 1))]
+    return sequences.spelled(ends, length)
+
+
+def _frequent(texts: DataFrame, length: int, shorter: _Filter, min_count: int, tokens: int) -> DataFrame:
+    """Each sequence of `length` that occurs `min_count` times, as `key` with its count `n`.
+
+    Most candidates occur once, and a shuffled row for each would cost more than all else. So tasks count, and then
+    send one parcel of keys to each bucket. There are as many buckets as it takes to keep each one small.
+    """
+    buckets = max(tokens // _TOKENS_PER_BUCKET, 4 * shuffle_partitions(texts.sparkSession))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (_candidates(piece, length, shorter) for batch in batches for piece in pieces(batch["text"]))
+        for group in batched(filter(len, found), _PIECES_PER_PARCEL):
+            keys, counts = pc.value_counts(pa.chunked_array(group)).flatten()
+            bucket = (_Hashes.of(keys) % buckets).astype(np.min_scalar_type(buckets))
+            order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket)
+            used = np.flatnonzero(sizes)
+            bounds = bounds_of(sizes[used])
+            keys, counts = (pa.LargeListArray.from_arrays(bounds, values.take(order)) for values in (keys, counts))
+            lines = pc.binary_join(keys, pa.scalar("\n", pa.large_string())).cast(pa.string())
+            yield pa.record_batch([used, lines, counts.cast(pa.list_(pa.int32()))], ["bucket", "keys", "counts"])
+
+    def add_up(parcels: pa.Table) -> pa.Table:
+        keys, counts = pc.list_flatten(pc.split_pattern(parcels["keys"], "\n")), pc.list_flatten(parcels["counts"])
+        encoded = pc.dictionary_encode(keys.combine_chunks())
+        totals = np.bincount(encoded.indices.to_numpy(), counts.to_numpy()).astype(np.int64)
+        return pa.table({"key": encoded.dictionary, "n": totals}).filter(totals >= min_count)
+
+    parcels = texts.mapInArrow(send, "bucket BIGINT, keys STRING, counts ARRAY<INT>")
+    return parcels.groupBy("bucket").applyInArrow(add_up, "key STRING, n BIGINT")
+
+
+def _smoothed(frequent: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+    """The sequences of `length`, with their last word's `probability` after their `context` and after its suffix."""
+    context, suffix = (F.substring_index("key", " ", words) for words in (length - 1, 1 - length))
+    return (
+        frequent.withColumns({"length": F.lit(length), "context": context, "suffix": suffix})
+        .join(shorter.selectExpr("key AS context", "n AS seen"), "context")
+        .join(shorter.selectExpr("key AS suffix", "probability AS inherited"), "suffix")
+        .withColumn("probability", (F.col("n") - DISCOUNT) / F.col("seen"))
+        .drop("suffix")
+    )
+
+
+def _retained(sequences: DataFrame, min_divergence: float) -> DataFrame:
+    """Test each context's distribution against its suffix's, and give the retained ones with their `backoff`.
 
     Frequent continuations get their discounted share. What is left goes to all other words, in proportion to
     their probability after the suffix, so that every state's distribution sums to 1.
     """
-    levels, suffixes, shorter = [], [], root
-    for depth, own_keys in enumerate(keys):
-        context, symbol = np.divmod(own_keys, len(root))
-        suffix = np.searchsorted(keys[depth - 1], suffixes[-1][context] * len(root) + symbol) if depth else symbol
-        seen = counts[depth]
-        own, inherited = (counts[depth + 1] - DISCOUNT) / seen[context], shorter[suffix]
-        left_over = 1 - np.bincount(context, own, len(seen))
-        backoff = left_over / (1 - np.bincount(context, inherited, len(seen)))
-        divergence = np.bincount(context, own * np.log(own / inherited), len(seen)) + left_over * np.log(backoff)
-        cost = np.bincount(context, minlength=len(seen)) * np.log(seen) / 2
-        levels.append(Level(own_keys, own, (divergence >= min_divergence) & (seen * divergence > cost), backoff))
-        suffixes.append(suffix)
-        shorter = own
-    for depth in range(len(levels) - 1, 0, -1):
-        levels[depth - 1].retained[suffixes[depth - 1][levels[depth].retained]] = True
-    return levels
-
-
-def _walk(texts: pa.Array, alphabet: pa.Array, counts: np.ndarray, levels: Sequence[Level], mass: float) -> tuple:
-    """Follow every token down to its longest retained context, taking words outside the alphabet as unseen."""
-    symbols = _Symbols(texts, alphabet)
-    seen = np.append(counts, 0)[symbols.values]
-    at_root = (seen + PSEUDO_COUNT) / mass
-    probability, sequences = at_root.copy(), symbols.values
-    for length, level in enumerate(levels, start=1):
-        contexts, longer = symbols.extend(sequences, length)
-        sequences = index_in(longer, level.keys)
-        deeper = np.flatnonzero((contexts >= 0) & level.retained[contexts])
-        own = sequences[deeper]
-        backed_off = probability[deeper] * level.backoff[contexts[deeper]]
-        probability[deeper] = np.where(own >= 0, level.probability[own], backed_off)
-
-    rare = symbols.of_words < 0
-    rare_bounds = bounds_of(segment_sums(rare, symbols.words.bounds))
+    divergence, seen = F.expr("own_divergence + left_over * ln(backoff)"), F.col("seen")
+    contexts = stored(
+        sequences.groupBy("context", (F.col("length") - 1).alias("depth"), "seen")
+        .agg(
+            (1 - F.sum(F.col("n") - DISCOUNT) / seen).alias("left_over"),
+            F.expr("1 - sum(inherited) AS left_by_suffix"),
+            F.expr("sum(probability * ln(probability / inherited)) AS own_divergence"),
+            F.expr("count(*) * ln(seen) / 2 AS cost"),
+        )
+        .withColumn("backoff", F.expr("left_over / left_by_suffix"))
+        .withColumn("diverges", (divergence >= min_divergence) & (seen * divergence > F.col("cost")))
+        .select("context", "depth", "seen", "backoff", "diverges")
+    )
+    suffixes = "explode(transform(sequence(1, depth), words -> substring_index(context, ' ', -words))) AS context"
+    return contexts.join(contexts.where("diverges").selectExpr(suffixes).distinct(), "context")
+
+
+def _tree(vocabulary: DataFrame, by_length: Sequence[DataFrame], min_divergence: float) -> DataFrame:
+    """Every word and frequent sequence: `key`, `length`, `n`, `lift`, and whether it is a `retained` context.
+
+    The suffixes of a retained context are retained too, so a token's probability is that at the root times a factor
+    for each retained context before it. The context's lift has the factor for any word, its backoff. The lift of a
+    frequent continuation turns that into its own.
+    """
+    words = vocabulary.selectExpr("key", "1 AS length", "n", "0D AS lift", "false AS retained")
+    if not by_length:
+        return words
+    sequences = reduce(DataFrame.unionByName, by_length)
+    states = stored(_retained(sequences, min_divergence))
+    continuations = sequences.join(states.select("context", "backoff"), "context", "left").selectExpr(
+        "key", "length", "n", "coalesce(log10(probability / inherited / backoff), 0D)", "false"
+    )
+    return (
+        words.union(continuations)
+        .union(states.selectExpr("context", "depth", "seen", "log10(backoff)", "true"))
+        .groupBy("key", "length", "n")
+        .agg(F.sum("lift").alias("lift"), F.bool_or("retained").alias("retained"))
+    )
+
+
+def _travelling(tree: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, list[Level]]:
+    """The alphabet, its counts and lifts, and the levels of a part of the tree that has all its own prefixes."""
+    if not tree.num_rows:
+        return pa.array([""], pa.large_string()), np.zeros(1, np.int64), np.zeros(1), []
+    symbols = shorter = tree.filter(pc.field("length") == 1).sort_by("key")
+    alphabet, levels = symbols["key"].combine_chunks().cast(pa.large_string()), []
+    for length in range(2, pc.max(tree["length"]).as_py() + 1):
+        own = tree.filter(pc.field("length") == length)
+        spelling = index_in(pc.list_flatten(pc.split_pattern(own["key"], " ")), alphabet).reshape(-1, length).T
+        keys = spelling[0] * len(alphabet) + spelling[1]
+        for level, symbol in zip(levels, spelling[2:], strict=True):
+            keys = np.searchsorted(level.keys, keys) * len(alphabet) + symbol
+        order = np.argsort(keys)
+        levels.append(Level(keys[order], own["lift"].to_numpy()[order], shorter["retained"].to_numpy()))
+        shorter = own.take(order)
+    return alphabet, symbols["n"].to_numpy(), symbols["lift"].to_numpy(), levels
+
+
+def _walk(
+    texts: pa.Array,
+    alphabet: pa.Array,
+    counts: np.ndarray,
+    lifts: np.ndarray,
+    levels: Sequence[Level],
+    joined: _Filter,
+    depth: int,
+    mass: float,
+) -> tuple:
+    """Score the texts by the travelling sequences alone, and list those that are left to the join."""
+    sequences = _Sequences(texts)
+    bounds = sequences.bounds
+    symbols = np.insert(index_in(sequences.words.values, alphabet), sequences.words.bounds[1:], _END)
+    seen, lift = np.append(counts, 0)[symbols], np.append(lifts, 0)[symbols]
+
+    # At each token, the number of the travelling sequence that ends there, or -1.
+    numbers, rare = symbols, [np.flatnonzero(symbols < 0)]
+    for length in range(2, depth + 2):
+        ends = sequences.ends(length)
+        if length - 2 < len(levels):
+            level, contexts = levels[length - 2], np.roll(numbers, 1)
+            contexts[bounds[:-1]] = _END if length == 2 else -1
+            keys = np.where((contexts >= 0) & (numbers >= 0), contexts * len(alphabet) + symbols, -1)
+            numbers = index_in(keys, level.keys)
+            lift += np.append(level.lifts, 0)[numbers]
+            ends = ends[numbers[ends] < 0]
+        rare.append(ends[joined.may_hold(sequences.hashes(ends, length))])
+
+    ends, lengths = np.concatenate(rare), np.repeat(np.arange(1, depth + 2), list(map(len, rare)))
+    order = np.argsort(ends, kind="stable")
+    ends, lengths = ends[order], lengths[order]
     return (
-        np.diff(symbols.bounds),
-        segment_sums(seen > 0, symbols.bounds),
-        segment_sums(np.log10(at_root), symbols.bounds),
-        segment_sums(np.log10(probability / at_root), symbols.bounds),
-        pa.LargeListArray.from_arrays(rare_bounds, symbols.words.values.filter(rare)),
+        np.diff(bounds),
+        segment_sums(seen > 0, bounds),
+        segment_sums(np.log10((seen + PSEUDO_COUNT) / mass), bounds),
+        segment_sums(lift, bounds),
+        pa.LargeListArray.from_arrays(np.searchsorted(ends, bounds), sequences.spelled(ends, lengths)),
     )

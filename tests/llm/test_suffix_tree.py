@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from siltbed.llm import suffix_tree
 from siltbed.llm.suffix_tree import DISCOUNT, SuffixTreeModel
 from tests.llm.corpus import ODD_ROWS, ascii_lower, blank_separated, documents, rows_of, with_clashing_columns
 
@@ -113,6 +114,15 @@ def test_base_scores_do_not_depend_on_which_words_travel_with_the_tasks(spark, m
         assert ours[:4] == pytest.approx(theirs[:4])
 
 
+@pytest.mark.parametrize(("min_frequency", "filter_blocks"), [(0.01, 1000), (0.9, 1)], ids=["some", "all, unfiltered"])
+def test_sequences_too_rare_or_long_to_travel_are_joined(spark, monkeypatch, min_frequency, filter_blocks):
+    monkeypatch.setattr(suffix_tree, "MAX_FILTER_BLOCKS", filter_blocks, raising=False)
+    texts = TRAINING + ["a passage that few texts share"] * 8 + [f"a {'long' * 20} word"] * 200
+    model = SuffixTreeModel.fit(documents(rows_of(texts)), min_frequency=min_frequency)
+    assert "passage" not in model.alphabet.tolist()
+    assert_scores_equal(model, TreeByHand(texts), rows_of([*texts[280:320], chain("new"), "passage that differs"]))
+
+
 def test_no_training_rows_and_no_rows_to_score(spark):
     blank = SuffixTreeModel.fit(documents([]))
     assert blank.score(documents(rows_of(["a b"]))).collect() == [(0, 3, 0, 0.0, 0.0, 1.0)]
