@@ -3,6 +3,9 @@
 The mix is a sequence of slots, each filled by one block of a source's documents. `pfair` says which block, and the
 documents are ranked within their source to say which of them it holds. Both steps work on tickets: two hashes that
 stand for a row and all its repeats.
+
+Light sources, of which there can be any number, compete for slots in pools. A pool holds sources whose weights are
+within a factor of two, and hands its slots to their blocks in the order of these blocks' own deadlines.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from siltbed.operators.dedupe import first_per_key
 from siltbed.operators.skew import SALT, HotKeys
 from siltbed.runtime import shuffle_partitions, stored
 
-# The first bounds the number of sources that compete for a slot, and the second the slots that a task holds at once.
+# The first bounds the number of sources that compete for a slot. A task holds one slot for each time that the lightest
+# weight goes into 1, so pools under the second take part only in a mix that is long enough to owe them a block.
 MIN_WEIGHT, MIN_POOL_WEIGHT = 1e-4, 1e-6
 # Each source is ranked in at least this many buckets, and in so many that none has more rows than this.
 MIN_BUCKETS, BUCKET_ROWS = 256, 50_000
@@ -47,8 +51,10 @@ def mix_sources(
     """Draw `total_rows` documents, by default as many as there are, so that every prefix has the target weights.
 
     `weights` has the columns `source` and `weight`. They are added up per source and scaled to 1 over the sources
-    that have documents. In every prefix, each source is less than one block from its weight. Sources lighter than
-    `min_weight`, however many, are pooled and count as one, which is not drawn if it is under `MIN_POOL_WEIGHT`.
+    that have documents. In the whole mix and in every prefix, each source is less than one block from its weight,
+    with one exception. A source lighter than `min_weight` meets all its deadlines too, but can be served before a
+    release, so that inside the mix it may lead by up to two blocks plus its weight.
+
     Each source gives its documents in an order fixed by `seed`, `block_rows` to a block, and starts again if it runs
     out. Every source is considered for every block, so thousands of sources call for larger blocks.
 
@@ -74,18 +80,23 @@ def mix_sources(
 
     buckets = stored(tickets.groupBy("origin", "bucket").agg(F.sum("count").alias("count")))
     sources = stored(_sources(buckets.groupBy("origin").agg(F.sum("count").alias("size")), weights, min_weight))
-    # There are at most 1 / min_weight + 1 queues, so they can be collected and broadcast.
-    queues = stored(_queues(sources))
-    shares = [share for _, share in sorted(queues.select("number", "share").collect())]
-    order = pfair_order(docs.sparkSession, shares, math.ceil(total_rows / block_rows))
-    draws = stored(_draws(order.join(F.broadcast(queues), "number"), total_rows, block_rows))
-
-    ranked = _ranked(tickets, buckets.join(sources.select("origin", "queue"), "origin"))
-    placed = stored(
-        _join_uses(ranked, draws, ["queue", "rank"], "left")
-        .join(F.broadcast(queues.select("queue", "share")), "queue", "left")
-        .select(*_TICKET, "share", *_PLACEMENT)
-    )
+    # There are at most 1 / min_weight queues, and a pool for each power of two, so they can be collected and broadcast.
+    slots = math.ceil(total_rows / block_rows)
+    queues = stored(_queues(sources, slots))
+    listed = sorted(queues.select("number", "share", "queue.pool").collect())
+    shares = [queue.share for queue in listed]
+    sources = sources.join(F.broadcast(queues.select("queue", "number")), "queue", "left")
+    order = pfair_order(docs.sparkSession, shares, slots)
+    if any(queue.pool for queue in listed):
+        order = stored(order)
+        blocks = _own_blocks(order, sources).unionByName(_pooled_blocks(order, sources, sum(shares), slots))
+    else:
+        blocks = _own_blocks(order, sources)
+    draws = stored(_draws(blocks, total_rows, block_rows))
+
+    drawn_shares = sources.selectExpr("origin", "if(number IS NOT NULL, share, NULL) AS share")
+    ranked = _ranked(tickets, buckets.join(drawn_shares, "origin"))
+    placed = stored(_join_uses(ranked, draws, ["origin", "rank"], "left").select(*_TICKET, "share", *_PLACEMENT))
     return unpacked(
         _join_uses(first_per_key(rows.drop("origin"), _TICKET, ["draw"]), placed, _TICKET, "inner"),
         weight=F.zeroifnull("share") / (sum(shares) or 1),
@@ -105,7 +116,7 @@ def _content_hash(docs: DataFrame) -> Column:
 
 
 def _sources(sizes: DataFrame, weights: DataFrame, min_weight: float) -> DataFrame:
-    """For each source: its `size`, its `share`, which is null without a weight, and its own `queue` or the pool."""
+    """For each source: its `size`, its whole `share`, which is null without a weight, and its own `queue` or a pool."""
     usable = (
         weights.select(_origin("source").alias("origin"), F.col("weight").cast("double"))
         .where("weight > 0 AND weight < double('inf')")
@@ -114,54 +125,88 @@ def _sources(sizes: DataFrame, weights: DataFrame, min_weight: float) -> DataFra
     )
     weighted = stored(sizes.join(usable, "origin", "left"))
     total = weighted.agg(F.sum("weight")).first()[0] or 1.0
-    share = F.col("weight") / 10.0 ** math.ceil(math.log10(total)) * 10**_DIGITS
+    share = F.round(F.col("weight") / 10.0 ** math.ceil(math.log10(total)) * 10**_DIGITS).cast("long")
     pooled = F.coalesce(F.col("weight") < total * min_weight, F.lit(False))
-    queue = F.struct(pooled.alias("pooled"), F.when(~pooled, F.col("origin.name")).alias("name"))
+    pool = F.when(pooled, F.length(F.bin(share))).otherwise(0)
+    queue = F.struct(pool.alias("pool"), F.when(~pooled, F.col("origin.name")).alias("name"))
     return weighted.select("origin", "size", share.alias("share"), queue.alias("queue"))
 
 
-def _queues(sources: DataFrame) -> DataFrame:
-    """The queues that are drawn from: their `number` from 0, `size` and whole `share`."""
+def _queues(sources: DataFrame, slots: int) -> DataFrame:
+    """The queues that are drawn from: their `number` from 0 and their `share`."""
     return (
-        sources.dropna(subset="share")
+        sources.where("share > 0")
         .groupBy("queue")
-        .agg(F.sum("size").alias("size"), F.round(F.sum("share")).cast("long").alias("share"))
-        .selectExpr("*", "share / sum(share) OVER () AS weight")
-        .where(F.col("weight") >= MIN_POOL_WEIGHT)
-        .selectExpr("queue", "size", "share", "row_number() OVER (ORDER BY queue) - 1L AS number")
+        .agg(F.sum("share").alias("share"))
+        .selectExpr("*", "sum(share) OVER (ORDER BY share) / sum(share) OVER () AS with_lighter")
+        .where((F.col("with_lighter") >= MIN_POOL_WEIGHT) | (F.col("with_lighter") * slots >= 1))
+        .selectExpr("queue", "share", "row_number() OVER (ORDER BY queue) - 1L AS number")
+    )
+
+
+def _own_blocks(order: DataFrame, sources: DataFrame) -> DataFrame:
+    """The slots of the sources that have a queue to themselves, with their `origin` and `size`."""
+    alone = sources.where("queue.pool = 0 AND number IS NOT NULL")
+    return order.join(F.broadcast(alone.select("number", "origin", "size")), "number")
+
+
+def _pooled_blocks(order: DataFrame, sources: DataFrame, whole: int, slots: int) -> DataFrame:
+    """The slots of the pools, each with the `origin`, `size`, `block`, `release` and `deadline` of what fills it.
+
+    Only blocks that are released within the mix line up, so no source ends a block ahead. A pool has had a slot for
+    each of them that is due, so none is ever a block behind.
+    """
+    tasks, in_line = shuffle_partitions(order.sparkSession), ["number", "deadline", "origin"]
+    blocks = stored(
+        sources.where("queue.pool > 0 AND number IS NOT NULL")
+        .repartition(tasks, "origin")
+        .selectExpr("number", "origin", "size", "CAST(share AS DECIMAL(17)) AS share")
+        .withColumn("block", F.expr(f"explode(sequence(0L, greatest(share * {slots} - 1, 0) div {whole}))"))
+        .withColumn("release", F.expr(f"block * {whole}BD div share"))
+        .withColumn("deadline", F.expr(f"((block + 1) * {whole}BD - 1) div share + 1"))
+        .drop("share")
+        .repartitionByRange(*in_line)
+        .sortWithinPartitions(*in_line)
+        .withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    )
+    parts = blocks.groupBy("number", "part").agg(F.count("*").alias("count"), F.min("place").alias("first"))
+    shift = "sum(count) OVER (PARTITION BY number ORDER BY part) - count - first AS shift"
+    return (
+        blocks.join(F.broadcast(parts.selectExpr("number", "part", shift)), ["number", "part"])
+        .withColumn("turn", F.expr("place + shift"))
+        .join(order.selectExpr("number", "block AS turn", "slot"), ["number", "turn"])
+        .drop("part", "place", "shift", "turn")
     )
 
 
 def _draws(blocks: DataFrame, total_rows: int, block_rows: int) -> DataFrame:
-    """For each `position` in the mix, its block and the `queue`, `rank` and `epoch` of the document that fills it."""
+    """For each `position` in the mix, its block and the `origin`, `rank` and `epoch` of the document that fills it."""
     return (
         blocks.withColumn("offset", F.expr(f"explode(sequence(0, {block_rows} - 1))"))
         .selectExpr("*", f"slot * {block_rows} + offset AS position", f"block * {block_rows} + offset AS nth")
         .where(F.col("position") < total_rows)
         .selectExpr("*", "nth % size AS rank", "nth div size AS epoch")
-        .select("queue", "rank", *_PLACEMENT)
+        .select("origin", "rank", *_PLACEMENT)
     )
 
 
 def _ranked(tickets: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Each ticket once per repeat, with its `queue` and `rank` in it, from 0, by bucket, source and draw."""
+    """Each ticket once per repeat, with its `origin`, that source's `share` and its `rank` there, from 0, by draw."""
 
     def rows_before(within: list[str], *order: str) -> Column:
         return F.sum("count").over(Window.partitionBy(*within).orderBy(*order)) - F.col("count")
 
-    whole = buckets.groupBy("queue", "bucket").agg(F.sum("count").alias("count"))
-    starts = buckets.select("*", rows_before(["queue", "bucket"], "origin").alias("in_bucket")).join(
-        whole.select("queue", "bucket", rows_before(["queue"], "bucket").alias("in_queue")), ["queue", "bucket"]
-    )
+    starts = buckets.withColumn("start", rows_before(["origin"], "bucket"))
     return (
-        tickets.withColumn("in_source", rows_before(["origin", "bucket"], *_TICKET))
+        tickets.withColumn("in_bucket", rows_before(["origin", "bucket"], *_TICKET))
         .join(starts.drop("count"), ["origin", "bucket"])
-        .selectExpr(*_TICKET, "queue", "count", "in_queue + in_bucket + in_source AS first")
+        .selectExpr(*_TICKET, "origin", "share", "count", "start + in_bucket AS first")
         .withColumn("last", F.expr("first + count - 1"))
         # A ticket's ranks are dealt out in pieces before they become rows.
         .withColumn("piece", F.expr(f"explode(sequence(first, last, {BUCKET_ROWS}))"))
         .repartition("draw", "piece")
-        .selectExpr(*_TICKET, "queue", f"explode(sequence(piece, least(piece + {BUCKET_ROWS} - 1, last))) AS rank")
+        .withColumn("rank", F.expr(f"explode(sequence(piece, least(piece + {BUCKET_ROWS} - 1, last)))"))
+        .select(*_TICKET, "origin", "share", "rank")
     )
 
 

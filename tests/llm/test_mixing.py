@@ -92,6 +92,26 @@ def test_light_sources_share_the_slots_of_their_total_weight(spark):
     assert sorted(row.doc_id for row in mixed) == list(range(900))
 
 
+@pytest.mark.parametrize("block_rows", [1, 3])
+def test_light_sources_are_drawn_by_their_own_weights_and_deadlines(spark, block_rows):
+    weights = {"heavy": 400, **{f"mid{n}": 9 + n for n in range(20)}, **{f"tail{n}": 1 for n in range(200)}}
+    docs = corpus(**{name: 7 if name.startswith("tail") else 3 for name in weights})
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        mixed = in_order(mix_sources(docs, frame(WEIGHTS, weights.items()), "source", 4500, block_rows, 0.05))
+    assert [row.position for row in mixed] == list(range(4500))
+    assert len({(row.doc_id, row.epoch) for row in mixed}) == len(mixed)
+
+    whole, served = sum(weights.values()), Counter()
+    for length, row in enumerate(mixed[::block_rows], start=1):
+        share = Fraction(weights[row.source], whole)
+        assert (row.weight, row.block) == (pytest.approx(float(share)), served[row.source])
+        assert (row.release, row.deadline) == (math.floor(row.block / share), math.ceil((row.block + 1) / share))
+        served[row.source] += 1
+        leads = {name: served[name] - weight * length / whole for name, weight in weights.items()}
+        assert row.slot < row.deadline and leads["heavy"] < 1 and all(-1 < lead < 2 for lead in leads.values())
+    assert all(abs(lead) < 1 for lead in leads.values())
+
+
 def test_vanishing_and_infinite_weights_are_not_drawn(spark):
     weights = frame(WEIGHTS, [("a", 1), ("tiny", 1e-9), ("endless", math.inf), ("unknown", math.nan)])
     mixed = mix_sources(corpus(a=3, tiny=3, endless=3, unknown=3), weights)
