@@ -11,24 +11,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltbed.llm.decontamination import drop_contaminated
-from siltbed.llm.language_id import LanguageProfiles
+from siltbed.llm.language_id import LanguageProfiles, rejection_thresholds
 from siltbed.llm.line_dedup import drop_boilerplate_lines
 from siltbed.llm.mixing import mix_sources, tempered_weights
 from siltbed.llm.simhash import drop_near_duplicates
 from siltbed.queries.inputs import read_table
 from siltbed.runtime import stored
 
+# No language's threshold is lower, and one that has no held-out text to set it by gets this.
 MIN_LANGUAGE_SCORE = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter or resemble none of the languages that `lang` marks in `docs`.
 
+    A text must reach the threshold of its nearest language, which is set by that language's held-out scores.
+
     Rows are judged by their text alone, so repeats share a verdict and a null `lang` does no harm. If there is no
     language to learn, nothing can be judged and all rows stay.
     """
     profiles = LanguageProfiles.fit(docs)
-    return docs.where(profiles.prediction()["score"] >= MIN_LANGUAGE_SCORE) if profiles.languages else docs
+    if not profiles.languages:
+        return docs
+    learned, prediction = rejection_thresholds(docs), profiles.prediction()
+    languages = list(profiles.languages)
+    thresholds = F.map_from_arrays(F.lit(languages), F.lit([learned.get(language, 0.0) for language in languages]))
+    threshold = F.greatest(F.try_element_at(thresholds, prediction["lang_pred"]), F.lit(MIN_LANGUAGE_SCORE))
+    return docs.where(prediction["score"] >= threshold)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

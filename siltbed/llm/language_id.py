@@ -25,6 +25,8 @@ from siltbed.llm.batches import bounds_of, per_text, pieces, segment_sums
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
+# A text is foreign to a language under this fraction of the score that all but this share of its own texts reach.
+REJECTION_FRACTION, REJECTION_QUANTILE = 2 / 3, 0.01
 
 # An n-gram is a number with this many bits per code point.
 _BITS, _BLANK = 21, ord(" ")
@@ -104,6 +106,21 @@ class LanguageProfiles:
         return np.bincount(self.owners[entry], saved, len(self.languages)) / (self.size * len(profile))
 
 
+def rejection_thresholds(docs: DataFrame, folds: int = 4) -> dict[str, float]:
+    """For each `lang`, the score under which a text that is nearest to it is taken to be in some other language.
+
+    One of `folds` of the texts, copies together, is scored by profiles learned from the others. The threshold lies
+    well under the low end of a language's scores there, so that its own unusual texts stay. A language of which no
+    held-out text is recognised has no entry.
+    """
+    held_out = F.pmod(F.xxhash64(F.col("text").cast("string")), F.lit(folds)) == 0
+    scored = LanguageProfiles.fit(docs.where(~held_out)).identify(docs.where(held_out).select("lang", "text"))
+    recognised = scored.where("lang_pred = CAST(lang AS STRING) AND score > 0")
+    # Rounding keeps the exact percentile's table of distinct values small.
+    low_end = F.percentile(F.round("score", 3), REJECTION_QUANTILE)
+    return dict(recognised.groupBy("lang_pred").agg(low_end * REJECTION_FRACTION).collect())
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in pc.unique(batch["lang"]):

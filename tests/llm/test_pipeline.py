@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from siltbed.queries.inputs import read_table
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import arrow_table, bag
 
@@ -71,6 +72,18 @@ def test_a_stage_leaves_clean_documents_alone_and_takes_an_empty_table(spark, ta
     )
 
 
+def test_unlearned_languages_in_latin_script_are_rejected_and_learned_ones_stay(spark, data_dir):
+    # An Italian and a Polish sentence, made up for the test.
+    foreign = [
+        "Domani mattina andremo al mercato per comprare frutta fresca e poi torneremo a casa a preparare il pranzo.",
+        "Jutro rano pójdziemy na targ kupić świeże owoce, a potem wrócimy do domu przygotować obiad dla całej rodziny.",
+    ]
+    known = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = known.union(documents([(None, text, None, None, None) for text in foreign]).select(known.columns))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, data_dir)
+    assert bag(kept.select("doc_id")) == bag(known.select("doc_id"))
+
+
 def test_without_any_labelled_language_nothing_is_rejected(spark, tables):
     docs = documents([(1, "some text", None, None, None)])
     assert corpus_pipeline.keep_known_languages(spark, docs, tables).count() == 1
