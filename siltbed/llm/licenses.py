@@ -28,7 +28,17 @@ from siltbed.llm.frames import ascii_lower
 from siltbed.llm.license_templates import PHRASES, TEMPLATES, WORD, Template, words_of
 from siltbed.runtime import stored
 
-_INDEX = "token BIGINT, template INT, label STRING, family STRING, needed INT, template_tokens ARRAY<BIGINT>"
+# One or more lines without a word, such as blank ones or those with only a comment sign.
+_PARAGRAPH_BREAK = r"\n[\x00-\x2F\x3A-\x60\x7B-\x7F]*\n"
+# A wrapped notice may be longer than its template by one word for every so many.
+_WORDS_PER_INSERTION = 6
+_INDEX = """token BIGINT, template INT, label STRING, family STRING, needed INT, template_tokens ARRAY<BIGINT>,
+    template_words ARRAY<STRING>, span INT"""
+_OVERLAP_WITHIN_SPAN = """
+    array_max(transform(running, (word, i) -> if(
+        array_contains(template_words, word), size(array_intersect(slice(running, i + 1, span), template_words)), 0
+    )))
+"""
 
 
 def scan_licenses(
@@ -37,6 +47,7 @@ def scan_licenses(
     phrases: Mapping[str, str] = PHRASES,
     threshold: float = 0.9,
     block_separator: str = r"\n",
+    paragraphs: bool = False,
 ) -> DataFrame:
     """One row per input row, with the licenses that its text names or quotes.
 
@@ -48,14 +59,20 @@ def scan_licenses(
     - `score`: the highest containment of a matching template, or 0
     - `n_matches`: how many pairs of a block and a template match
 
+    With `paragraphs`, which finds hard-wrapped notices, each run of blocks between lines without a word is a block
+    too. There, a template's words must stand together, in a stretch at most a sixth longer than the template. A
+    paragraph counts for the families of templates that none of its own blocks matches, so no notice counts twice.
+
     Among equally contained templates the longer wins, and then the greater label. Null texts are empty. Repeated
     rows and null ids get their own rows, and other columns are ignored.
     """
-    scanned = _scan(docs, templates, phrases, block_separator)
+    scanned = _scan(docs, templates, phrases, block_separator, paragraphs)
     quoted = (
         _containment_join(scanned, templates, threshold)
-        .groupBy("row", "block", "family")
+        .groupBy("row", "paragraph", "whole", "block", "family")
         .agg(F.expr("max(struct(containment, overlap, label)) AS best"), F.count("*").alias("matches"))
+        .withColumn("only_whole", F.expr("bool_and(whole) OVER (PARTITION BY row, paragraph, family)"))
+        .where("only_whole OR NOT whole")
         .groupBy("row")
         .agg(*map(F.expr, ["collect_set(best.label) AS quoted", "max(best.containment) AS score", "sum(matches) AS n"]))
     )
@@ -81,7 +98,7 @@ def matching_blocks(
     matches blank lines. Odd rows are treated as in `scan_licenses`.
     """
     matches = _containment_join(_scan(docs, templates, {}, block_separator), templates, threshold)
-    return matches.select("doc_id", "block", "template", "label", "overlap", "containment")
+    return matches.selectExpr("doc_id", "paragraph AS block", "template", "label", "overlap", "containment")
 
 
 def _vocabulary(templates: Sequence[Template]) -> list[str]:
@@ -90,20 +107,30 @@ def _vocabulary(templates: Sequence[Template]) -> list[str]:
     return sorted(frozenset().union(*(template.tokens for template in templates)))
 
 
-def _scan(docs: DataFrame, templates: Sequence[Template], phrases: Mapping[str, str], separator: str) -> DataFrame:
-    """Read the texts once, and store the phrases' `places` and the template words of each of their `blocks`."""
+def _scan(
+    docs: DataFrame, templates: Sequence[Template], phrases: Mapping[str, str], separator: str, paragraphs: bool = False
+) -> DataFrame:
+    """Read the texts once, and store the phrases' `places` and the words of each block, by `paragraphs`.
+
+    Words that no template has are null. Unless paragraphs are asked for, each block is one by itself.
+    """
     wanted = ", ".join(map(literal, _vocabulary(templates)))
     text = ascii_lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    blocks = F.transform(F.split(text, separator), lambda block: F.regexp_extract_all(block, F.lit(WORD), 0))
+    if paragraphs:
+        parts = F.transform(F.split(text, _PARAGRAPH_BREAK), lambda paragraph: F.split(paragraph, separator))
+    else:
+        parts = F.transform(F.split(text, separator), lambda block: F.array(block))
+    words = F.transform(parts, lambda part: F.transform(part, lambda one: F.regexp_extract_all(one, F.lit(WORD), 0)))
+    template_words = f"transform(blocks, block -> transform(block, word -> if(word IN ({wanted}), word, NULL)))"
     return stored(
-        docs.select("doc_id", blocks.alias("blocks"))
-        .withColumn("words", F.flatten("blocks"))
+        docs.select("doc_id", words.alias("paragraphs"))
+        .withColumn("words", F.flatten(F.flatten("paragraphs")))
         .select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
             _phrase_places(phrases).alias("places"),
-            F.expr(f"transform(blocks, block -> array_distinct(filter(block, word -> word IN ({wanted})))) AS blocks"),
+            F.expr(f"transform(paragraphs, blocks -> {template_words}) AS paragraphs"),
         )
     )
 
@@ -123,7 +150,13 @@ def _phrase_places(phrases: Mapping[str, str]) -> Column:
 def _containment_join(scanned: DataFrame, templates: Sequence[Template], threshold: float) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the containment threshold must be above 0 and at most 1")
-    blocks = scanned.select("row", "doc_id", F.posexplode("blocks").alias("block", "words"))
+    with_whole = "if(size(own) > 1, concat(own, array(flatten(own))), own)"
+    blocks = (
+        scanned.select("row", "doc_id", F.posexplode("paragraphs").alias("paragraph", "own"))
+        .selectExpr("row", "doc_id", "paragraph", "size(own) AS parts", f"{with_whole} AS blocks")
+        .selectExpr("row", "doc_id", "paragraph", "parts", "posexplode(blocks) AS (block, running)")
+        .selectExpr("*", "block = parts AS whole", "array_compact(array_distinct(running)) AS words")
+    )
     frequency = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
     # A word's token is its place in this list. Rare words get the high ones, and a search for a common one ends early.
     commonest_first = sorted(_vocabulary(templates), key=lambda word: -frequency.get(word, 0))
@@ -133,7 +166,8 @@ def _containment_join(scanned: DataFrame, templates: Sequence[Template], thresho
     token = f"array_position({constant_array(commonest_first, StringType())}, word)"
     probes = (
         blocks.where(F.size("words") >= least_needed)
-        .selectExpr("row", "doc_id", "block", f"sort_array(transform(words, word -> {token}), false) AS tokens")
+        .withColumn("tokens", F.expr(f"sort_array(transform(words, word -> {token}), false)"))
+        .drop("words")
         .selectExpr("*", f"posexplode(slice(tokens, 1, size(tokens) - {least_needed} + 1)) AS (position, token)")
     )
     return (
@@ -142,7 +176,9 @@ def _containment_join(scanned: DataFrame, templates: Sequence[Template], thresho
         .withColumn("shared", F.array_intersect("tokens", "template_tokens"))
         # A pair meets once per common prefix word. Keeping the meeting on the rarest saves a shuffle.
         .where("size(shared) >= needed AND array_max(shared) = token")
-        .withColumns({"overlap": F.size("shared"), "containment": F.size("shared") / F.size("template_tokens")})
+        .withColumn("overlap", F.expr(f"if(whole, {_OVERLAP_WITHIN_SPAN}, size(shared))"))
+        .where("overlap >= needed")
+        .withColumn("containment", F.col("overlap") / F.size("template_tokens"))
     )
 
 
@@ -154,5 +190,7 @@ def _prefix_index(templates: Sequence[Template], commonest_first: Sequence[str],
         tokens = sorted((token_of[word] for word in template.tokens), reverse=True)
         needed = math.ceil(Fraction(str(threshold)) * len(tokens))
         entry = {"template": number, "label": template.label, "family": template.family, "needed": needed}
+        words = words_of(template.text)
+        entry |= {"template_words": words, "span": len(words) + len(words) // _WORDS_PER_INSERTION}
         index += [{**entry, "token": token, "template_tokens": tokens} for token in tokens[: len(tokens) - needed + 1]]
     return index

@@ -57,7 +57,7 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names (`base_labels`), and those that it names or quotes (`labels`)."""
-    return scan_licenses(read_table(spark, data_dir, "documents")).selectExpr(
+    return scan_licenses(read_table(spark, data_dir, "documents"), paragraphs=True).selectExpr(
         "doc_id",
         "n_words",
         "n_phrases AS n_base",

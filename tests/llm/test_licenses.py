@@ -1,10 +1,12 @@
 """The containment join against a comparison of every block with every template."""
 
 import random
+import textwrap
 from fractions import Fraction
 
 import pytest
 
+from siltbed.llm import queries
 from siltbed.llm.license_templates import PHRASES, TEMPLATES, Template
 from siltbed.llm.licenses import matching_blocks, scan_licenses
 from tests.llm.corpus import ODD_ROWS, alphanumeric, documents, prose, rows_of, with_clashing_columns
@@ -68,6 +70,22 @@ def test_an_altered_and_wrapped_notice_matches_as_a_paragraph(spark):
     assert found.score == pytest.approx(1 - 1 / len(bsd.tokens))
 
 
+def test_the_query_labels_wrapped_headers_like_those_on_one_line(spark, monkeypatch):
+    headers = [template for template in TEMPLATES if len(template.text) > 80]
+    layouts = [(999, ""), (80, " * "), (72, "")]
+    texts = [
+        f"{prose(1)}\n{textwrap.fill(header.text, width, initial_indent=sign, subsequent_indent=sign)}\n{prose(2)}"
+        for header in headers
+        for width, sign in layouts
+    ]
+    texts += ["All\n\nrights\n#\nreserved", "Licensed under the CC BY 4.0 license\nsa maison mit Garten"]
+    monkeypatch.setattr(queries, "read_table", lambda *_: documents(rows_of(texts)))
+    *found, apart, one_line = sorted(queries.license_labels(spark, "").collect())
+    for header, row in zip((header for header in headers for _ in layouts), found, strict=True):
+        assert (set(row.labels.split(",")), row.score) == ({header.label, *row.base_labels.split(",")} - {""}, 1)
+    assert (apart.labels, one_line.labels, one_line.n_matches) == ("", "cc-by", 1)
+
+
 def test_no_documents_give_no_rows_and_no_templates_an_error(spark):
     assert scan_licenses(documents([])).collect() == []
     with pytest.raises(ValueError, match="templates"):
