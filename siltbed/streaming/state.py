@@ -18,6 +18,7 @@ from siltbed.operators.key_filter import USEFUL_KEYS, KeyFilter
 from siltbed.operators.skew import is_small
 from siltbed.operators.versions import ChangeLog, newest_changes
 from siltbed.plans.runs import Run
+from siltbed.runtime import Workspace
 from siltbed.storage import Folder
 from siltbed.streaming.jobs import StreamJob
 from siltbed.tables import Lake, Table, TableDefinition
@@ -80,7 +81,10 @@ def running_totals(totals: DataFrame, groups: Sequence[str], lake: Lake, name: s
     table = _state_table(lake, name, totals, TableDefinition())
 
     def store(batch: DataFrame, run: Run) -> None:
-        table.merge(batch, groups, merge.upsert(), unique_source=True)
+        # A merge reads its source twice, and each reading of this batch commits Spark's state again. Two executors
+        # that do so at once can leave a state file with the other's checksum, which the next batch refuses to load.
+        with Workspace(lake.spark) as work:
+            table.merge(work.keep(batch), groups, merge.upsert(), unique_source=True)
 
     return StreamJob(totals, checkpoint, store, "update")
 

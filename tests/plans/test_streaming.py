@@ -10,7 +10,7 @@ from siltbed.customers import PROJECT
 from siltbed.plans.type4 import Type4Tables
 from siltbed.sources.landing import LineTable, deliver
 from siltbed.streaming import state
-from siltbed.streaming.jobs import dataflow_stream, target_stream
+from siltbed.streaming.jobs import StreamJob, dataflow_stream, target_stream
 from siltbed.streaming.replay import Replay
 from tests.support import CHANGES, LOG, bag, frame, land, random_changes, unreadable, versions_by_hand
 
@@ -37,6 +37,21 @@ def play(lake, make_job, in_order=False):
         catch_up_with_a_crash(job)
 
 
+@pytest.fixture
+def state_commits(monkeypatch):
+    """For each batch that a job catches up on, how many times a partition of Spark's state was committed."""
+    commits = []
+
+    def catch_up(job):
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+        operators = [operator for batch in query.recentProgress for operator in batch.stateOperators]
+        commits.extend(operator.numStateStoreInstances / operator.numShufflePartitions for operator in operators)
+
+    monkeypatch.setattr(StreamJob, "catch_up", catch_up)
+    return commits
+
+
 def test_a_dataflow_loads_each_landed_file_once(shop):
     job = dataflow_stream(shop.dataflow(), shop.lake.root / "_checkpoint")
     for day in (2, 1):
@@ -77,6 +92,14 @@ def test_running_totals_count_nothing_twice(lake):
     assert dict(lake.table(NAME).read().collect()) == {flag: [row[2] for row in ROWS].count(flag) for flag in "IUD"}
 
 
+def test_running_totals_commit_their_state_once_per_batch(lake, state_commits):
+    rows = frame(CHANGES, ROWS)
+    replay = Replay.of_rows(rows, lake.root / "_files", 2, "arrival", in_order=False)
+    totals = replay.row_stream(rows).groupBy("flag").count()
+    replay.play(state.running_totals(totals, ["flag"], lake, NAME, lake.root / "_checkpoint"))
+    assert state_commits == [1, 1]
+
+
 def test_a_stream_reads_renamed_files_under_their_true_paths_and_skips_their_headers(shop):
     source = {"path": "in/*_%Y%m%d.csv", "header": True, "lineage": {"filename": "_file"}}
     flow = shop.dataflow(source, {"definition": None})
