@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from siltbed import TableDefinition, Target
 from siltbed.customers import PROJECT
 from siltbed.plans.type4 import Type4Tables
+from siltbed.queries import streams
 from siltbed.sources.landing import LineTable, deliver
 from siltbed.streaming import state
 from siltbed.streaming.jobs import StreamJob, dataflow_stream, target_stream
@@ -100,6 +101,15 @@ def test_running_totals_commit_their_state_once_per_batch(lake, state_commits):
     assert state_commits == [1, 1]
 
 
+def test_the_threshold_monitor_commits_its_state_once_per_batch(spark, tmp_path, state_commits):
+    path = "landing/20220701/customer_preferences_20220701.csv"
+    # The malformed lines are made up for this test.
+    lines = [(number, path, f"{number},true" if number % 10 else "oops") for number in range(40)]
+    frame("line_id BIGINT, file_path STRING, raw_line STRING", lines).write.parquet(f"{tmp_path}/landing_csv.parquet")
+    assert streams.threshold_monitor(spark, str(tmp_path)).collect() == [(path, 40, 4, 10.0, "warning")]
+    assert state_commits == [1] * streams.WAVES
+
+
 def test_a_stream_reads_renamed_files_under_their_true_paths_and_skips_their_headers(shop):
     source = {"path": "in/*_%Y%m%d.csv", "header": True, "lineage": {"filename": "_file"}}
     flow = shop.dataflow(source, {"definition": None})
