@@ -7,16 +7,17 @@ suffix. Each token is then predicted by the longest retained suffix of the words
 The tree is counted, tested and kept in Spark tables. Each of its sequences has a `lift`, such that a text's score is
 that under the root plus the lifts of all sequences in the text. Those with at least `min_frequency` of all tokens,
 so at most 1 / `min_frequency` of each length, would be hot join keys and travel with the tasks. All others are
-joined. Scores do not depend on which way a sequence takes.
+joined, in parcels. Scores do not depend on which way a sequence takes.
 
-Tokens are the runs of anything but ASCII white space, with A-Z in lower case, and one end token per text. A
-sequence is spelled as its tokens with a blank between each two.
+Tokens are the runs of anything but ASCII white space, with A-Z in lower case, and one end token per text. That is
+spelled as the empty word, and is also the context of a text's first word. A sequence is spelled as its tokens with a
+blank between each two.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched
@@ -27,8 +28,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltbed.llm.batches import WHITE_SPACE, Words, bounds_of, index_in, per_text, pieces, segment_sums, utf8_bytes
-from siltbed.runtime import shuffle_partitions, stored
+from siltbed.llm.batches import Words, bounds_of, index_in, per_text, pieces, segment_sums
+from siltbed.llm.coded_words import CODED_COLUMNS, END, CodedWords, as_binary
+from siltbed.llm.sequences import SequenceFilter, frequent_sequences, joined_sums
+from siltbed.runtime import Workspace, release_shuffle_files, stored
 
 # Added to every count at the root, and taken from every count in the other states.
 PSEUDO_COUNT, DISCOUNT = 0.1, 0.75
@@ -37,12 +40,9 @@ MAX_SYMBOL_BYTES = 64
 # A filter has at most this many blocks of 64 bits. A fuller one lets more through to the exact count or join.
 MAX_FILTER_BLOCKS = 1 << 22
 
-# The end token is spelled as the empty word, and so sorts first. It is also the context of a text's first word.
-_END = 0
 _PIECES_PER_TALLY = 16
-_PIECES_PER_PARCEL, _TOKENS_PER_BUCKET = 4, 250_000
-# An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
-_MIXER = 0x9E3779B97F4A7C15
+# Each piece of text pays for indexing the alphabet, so these are larger than usual.
+_CODING_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ class SuffixTreeModel:
     """A fitted model. `alphabet` and `levels` travel; `joined` has the `key`, `length`, `n` and `lift` of the rest."""
 
     joined: DataFrame
-    joined_filter: _Filter
+    joined_filter: SequenceFilter
     depth: int
     train_tokens: int
     distinct_tokens: int
@@ -80,7 +80,7 @@ class SuffixTreeModel:
         min_count: int = 5,
         min_divergence: float = 0.01,
     ) -> SuffixTreeModel:
-        """Learn from every `text` of `docs`, in one pass for the words and one per context length.
+        """Learn from every `text` of `docs`, in a pass to count its words, one to code them and one per length.
 
         A sequence is frequent if it has `min_count` occurrences, whatever the size of the corpus. It is counted
         only where both its prefix and its suffix may be frequent, which loses none. A context is retained if it
@@ -89,27 +89,36 @@ class SuffixTreeModel:
 
         Null texts are empty, and repeated rows count each time. Without any rows, every text has probability 1.
         """
-        texts = docs.select(F.col("text").cast("string"))
-        vocabulary = stored(_tally(texts, _tokens, "STRING"))
-        tokens, distinct = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
-        words = vocabulary.withColumn("probability", (F.col("n") + PSEUDO_COUNT) / _root_mass(tokens, distinct))
-
-        shorter, by_length = words.where(F.col("n") >= min_count), []
-        for length in range(2, max_depth + 2):
-            frequent = _frequent(texts, length, _Filter.of(shorter), min_count, tokens)
-            shorter = stored(_smoothed(stored(frequent), shorter, length))
-            if shorter.isEmpty():
-                break
-            by_length.append(shorter)
-
-        short_words = F.expr(f"forall(split(key, ' '), word -> octet_length(word) <= {MAX_SYMBOL_BYTES})")
-        common = F.col("n") >= max(min_count, math.ceil(min_frequency * tokens))
-        tree = _tree(vocabulary, by_length, min_divergence)
-        tree = stored(tree.withColumn("travels", (F.col("key") == "") | common & short_words))
+        spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
+        with Workspace(spark) as work:
+            vocabulary = work.keep(_vocabulary(texts))
+            tokens, distinct = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
+            words = vocabulary.withColumn("probability", (F.col("n") + PSEUDO_COUNT) / _root_mass(tokens, distinct))
+
+            short_words = F.expr(f"forall(split(key, ' '), word -> octet_length(word) <= {MAX_SYMBOL_BYTES})")
+            common = F.col("n") >= max(min_count, math.ceil(min_frequency * tokens))
+            travels = (F.col("key") == "") | common & short_words
+            alphabet = _alphabet(vocabulary.where(travels).toArrow())
+            coding = per_text(partial(_code, alphabet=alphabet), CODED_COLUMNS, _CODING_BYTES)
+            coded = work.keep(texts.select(coding.alias("coded")).select("coded.*"))
+
+            shorter, by_length = words.where(F.col("n") >= min_count), []
+            for length in range(2, max_depth + 2):
+                known = SequenceFilter.of(shorter, alphabet, MAX_FILTER_BLOCKS)
+                release_shuffle_files(spark)
+                frequent = frequent_sequences(coded, tokens, alphabet, length, known, min_count)
+                shorter = work.keep(_smoothed(frequent, shorter, length))
+                if shorter.isEmpty():
+                    break
+                by_length.append(shorter)
+
+            release_shuffle_files(spark)
+            tree = stored(_tree(vocabulary, by_length, min_divergence, work).withColumn("travels", travels))
         joined = tree.where("NOT travels AND (length = 1 OR lift <> 0)").select("key", "length", "n", "lift")
-        joined_filter = _Filter.of(joined.where("length > 1"))
-        travelling = _travelling(tree.where("travels").toArrow())
-        return SuffixTreeModel(joined, joined_filter, len(by_length), tokens, distinct, *travelling)
+        joined_filter = SequenceFilter.of(joined.where("length > 1"), alphabet, MAX_FILTER_BLOCKS)
+        travelling = _travelling(tree.where("travels").toArrow(), alphabet)
+        release_shuffle_files(spark)
+        return SuffixTreeModel(joined, joined_filter, len(by_length), tokens, distinct, alphabet, *travelling)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
@@ -124,11 +133,11 @@ class SuffixTreeModel:
             counts=self.symbol_counts,
             lifts=self.symbol_lifts,
             levels=self.levels,
-            joined=self.joined_filter,
             depth=self.depth,
             mass=_root_mass(self.train_tokens, self.distinct_tokens),
         )
-        walked = per_text(walk, "n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, lift DOUBLE, rare ARRAY<STRING>")
+        columns = f"n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, lift DOUBLE, settled BINARY, {CODED_COLUMNS}"
+        walked = per_text(walk, columns, _CODING_BYTES)
         unjoined = stored(
             docs.select("doc_id", walked.alias("walked")).select(
                 F.monotonically_increasing_id().alias("row"), "doc_id", "walked.*"
@@ -136,22 +145,19 @@ class SuffixTreeModel:
         )
         # Words outside the alphabet were scored as unseen. Their true counts change both scores alike.
         is_word = F.col("length") == 1
-        corrections = (
-            unjoined.select("row", F.explode("rare").alias("key"))
-            .join(self.joined, "key")
-            .groupBy("row")
-            .agg(
-                F.count_if(is_word).alias("rare_known"),
-                F.sum(F.when(is_word, F.log10(F.col("n") / PSEUDO_COUNT + 1))).alias("gain"),
-                F.sum("lift").alias("rare_lift"),
-            )
-        )
+        changes = {
+            "rare_known": is_word.cast("int"),
+            "gain": F.when(is_word, F.log10(F.col("n") / PSEUDO_COUNT + 1)).otherwise(0.0),
+            "rare_lift": F.col("lift"),
+        }
+        tokens, rare = unjoined.selectExpr("coalesce(sum(n_tokens), 0)").first()[0], self.joined.withColumns(changes)
+        corrections = joined_sums(unjoined, tokens, self.alphabet, self.depth + 1, rare, self.joined_filter, [*changes])
         base_score = F.col("base_score") + F.coalesce("gain", F.lit(0.0))
         score = base_score + F.col("lift") + F.coalesce("rare_lift", F.lit(0.0))
         return unjoined.join(corrections, "row", "left").select(
             "doc_id",
             "n_tokens",
-            F.expr("n_known + coalesce(rare_known, 0) AS n_known"),
+            F.expr("n_known + CAST(coalesce(rare_known, 0) AS BIGINT) AS n_known"),
             base_score.alias("base_score"),
             score.alias("score"),
             F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
@@ -163,141 +169,33 @@ def _root_mass(tokens: int, distinct: int) -> float:
     return tokens + PSEUDO_COUNT * (distinct + 1)
 
 
-def _tally(texts: DataFrame, keys_of: Callable[[pa.Array], pa.Array], key_type: str) -> DataFrame:
-    """Each `key` that `keys_of` finds in the texts, with its count `n`. Tasks count before they shuffle."""
-
-    def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (keys_of(piece) for batch in batches for piece in pieces(batch["text"]))
-        for group in batched(found, _PIECES_PER_TALLY):
-            yield pa.record_batch(pc.value_counts(pa.chunked_array(group)).flatten(), ["key", "n"])
-
-    return texts.mapInArrow(count_keys, f"key {key_type}, n BIGINT").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _tokens(texts: pa.Array) -> pa.Array:
-    words = Words.of(pc.ascii_lower(texts), WHITE_SPACE)
-    return pa.concat_arrays([words.values.cast(pa.string()), pa.repeat("", len(texts))])
-
-
-class _Hashes:
-    """Polynomial hashes of any stretches of some bytes. They filter and deal out sequences, but never identify one."""
-
-    def __init__(self, data: np.ndarray):
-        powers = np.cumprod(np.full(len(data), _MIXER, np.uint64))
-        self._sums = np.append(np.uint64(0), np.cumsum(data * powers + powers))
-        self._inverses = np.cumprod(np.full(len(data) + 1, pow(_MIXER, -1, 2**64), np.uint64))
-
-    def between(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        hashes = (self._sums[stops] - self._sums[starts]) * self._inverses[starts]
-        hashes = (hashes ^ hashes >> 29) * np.uint64(_MIXER)
-        return hashes ^ hashes >> 32
-
-    @classmethod
-    def of(cls, keys: pa.Array) -> np.ndarray:
-        data, bounds = utf8_bytes(keys)
-        return cls(data).between(bounds[:-1], bounds[1:])
-
-
-@dataclass(frozen=True)
-class _Filter:
-    """A blocked Bloom filter of sequences. It never denies one that it holds."""
-
-    blocks: np.ndarray
-
-    @classmethod
-    def of(cls, sequences: DataFrame) -> _Filter:
-        size = min(sequences.count() // 2 + 1, MAX_FILTER_BLOCKS)
-
-        def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for keys in (piece for batch in batches for piece in pieces(batch["key"])):
-                block, bits = cls._places(_Hashes.of(keys), size)
-                yield pa.record_batch([block, bits], ["block", "bits"])
-
-        places = sequences.select("key").mapInArrow(set_bits, "block BIGINT, bits BIGINT")
-        filled = places.groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow()
-        blocks = np.zeros(size, np.int64)
-        blocks[filled["block"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(blocks)
-
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        block, bits = self._places(hashes, len(self.blocks))
-        return self.blocks[block] & bits == bits
-
-    @staticmethod
-    def _places(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        bits = 1 << (hashes & 63) | 1 << (hashes >> 6 & 63) | 1 << (hashes >> 12 & 63)
-        return ((hashes >> 32) * size >> 32).view(np.int64), bits.view(np.int64)
-
+def _tokens(texts: pa.Array) -> Words:
+    # Splitting at a trailing blank leaves the empty word, which is the end token.
+    ended = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " ")
+    tokens = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
+    return Words(tokens.flatten(), bounds_of(tokens.value_lengths().to_numpy()))
 
-class _Sequences:
-    """The tokens of some texts, numbered in a row, and the sequences that end at them."""
 
-    def __init__(self, texts: pa.Array):
-        self.words = Words.of(pc.ascii_lower(texts), WHITE_SPACE)
-        self.bounds = bounds_of(self.words.counts + 1)
-        self._before = np.arange(self.bounds[-1]) - np.repeat(self.bounds[:-1], self.words.counts + 1) + 1
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    """Each token of the texts as `key`, with its count `n`. Tasks count before they shuffle."""
 
-        # With a blank after every token, a sequence is a stretch of bytes. One text's end token starts the next.
-        letters, offsets = utf8_bytes(self.words.values)
-        stops = np.insert(offsets[1:], self.words.bounds, offsets[self.words.bounds])
-        self._data = np.insert(letters, stops, ord(" "))
-        self._starts = np.append(0, stops + np.arange(1, len(stops) + 1))
-        self._hashes = _Hashes(self._data)
-
-    def ends(self, length: int) -> np.ndarray:
-        """The tokens that are far enough into their text to end a sequence of `length`."""
-        return np.flatnonzero(self._before >= length - 1)
-
-    def hashes(self, ends: np.ndarray, length: int) -> np.ndarray:
-        return self._hashes.between(*self._stretches(ends, length))
-
-    def spelled(self, ends: np.ndarray, lengths: int | np.ndarray) -> pa.Array:
-        starts, stops = self._stretches(ends, lengths)
-        offsets = bounds_of(stops - starts)
-        data = self._data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], stops - starts)]
-        return pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(offsets), pa.py_buffer(data))
-
-    def _stretches(self, ends: np.ndarray, lengths: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self._starts[ends + 2 - lengths], self._starts[ends + 2] - 1
+    def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (_tokens(piece).values for batch in batches for piece in pieces(batch["text"]))
+        for group in batched(found, _PIECES_PER_TALLY):
+            yield pa.record_batch(pc.value_counts(pa.chunked_array(group)).flatten(), ["key", "n"])
 
+    return texts.mapInArrow(count_tokens, "key STRING, n BIGINT").groupBy("key").agg(F.sum("n").alias("n"))
 
-def _candidates(texts: pa.Array, length: int, shorter: _Filter) -> pa.Array:
-    """Each occurrence of a sequence of `length` whose prefix and suffix may both be among the `shorter` ones."""
-    sequences = _Sequences(texts)
-    ends = sequences.ends(length)
-    for back in (0, 1):
-        ends = ends[shorter.may_hold(sequences.hashes(ends - back, length - 1))]
-    return sequences.spelled(ends, length)
 
+def _alphabet(words: pa.Table) -> pa.Array:
+    """The end token and then the other `words`, the most frequent first, as only the first ones get a code."""
+    ranked = words.filter(pc.field("key") != "").sort_by([("n", "descending"), ("key", "ascending")])
+    return pa.concat_arrays([pa.array([""]), *ranked["key"].cast(pa.string()).chunks])
 
-def _frequent(texts: DataFrame, length: int, shorter: _Filter, min_count: int, tokens: int) -> DataFrame:
-    """Each sequence of `length` that occurs `min_count` times, as `key` with its count `n`.
 
-    Most candidates occur once, and a shuffled row for each would cost more than all else. So tasks count, and then
-    send one parcel of keys to each bucket. There are as many buckets as it takes to keep each one small.
-    """
-    buckets = max(tokens // _TOKENS_PER_BUCKET, 4 * shuffle_partitions(texts.sparkSession))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (_candidates(piece, length, shorter) for batch in batches for piece in pieces(batch["text"]))
-        for group in batched(filter(len, found), _PIECES_PER_PARCEL):
-            keys, counts = pc.value_counts(pa.chunked_array(group)).flatten()
-            bucket = (_Hashes.of(keys) % buckets).astype(np.min_scalar_type(buckets))
-            order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket)
-            used = np.flatnonzero(sizes)
-            bounds = bounds_of(sizes[used])
-            keys, counts = (pa.LargeListArray.from_arrays(bounds, values.take(order)) for values in (keys, counts))
-            lines = pc.binary_join(keys, pa.scalar("\n", pa.large_string())).cast(pa.string())
-            yield pa.record_batch([used, lines, counts.cast(pa.list_(pa.int32()))], ["bucket", "keys", "counts"])
-
-    def add_up(parcels: pa.Table) -> pa.Table:
-        keys, counts = pc.list_flatten(pc.split_pattern(parcels["keys"], "\n")), pc.list_flatten(parcels["counts"])
-        encoded = pc.dictionary_encode(keys.combine_chunks())
-        totals = np.bincount(encoded.indices.to_numpy(), counts.to_numpy()).astype(np.int64)
-        return pa.table({"key": encoded.dictionary, "n": totals}).filter(totals >= min_count)
-
-    parcels = texts.mapInArrow(send, "bucket BIGINT, keys STRING, counts ARRAY<INT>")
-    return parcels.groupBy("bucket").applyInArrow(add_up, "key STRING, n BIGINT")
+def _code(texts: pa.Array, alphabet: pa.Array) -> tuple[pa.Array, pa.Array]:
+    tokens = _tokens(texts)
+    return CodedWords.of(tokens.values, index_in(tokens.values, alphabet)).columns(tokens.bounds)
 
 
 def _smoothed(frequent: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
@@ -312,14 +210,14 @@ def _smoothed(frequent: DataFrame, shorter: DataFrame, length: int) -> DataFrame
     )
 
 
-def _retained(sequences: DataFrame, min_divergence: float) -> DataFrame:
+def _retained(sequences: DataFrame, min_divergence: float, work: Workspace) -> DataFrame:
     """Test each context's distribution against its suffix's, and give the retained ones with their `backoff`.
 
     Frequent continuations get their discounted share. What is left goes to all other words, in proportion to
     their probability after the suffix, so that every state's distribution sums to 1.
     """
     divergence, seen = F.expr("own_divergence + left_over * ln(backoff)"), F.col("seen")
-    contexts = stored(
+    contexts = work.keep(
         sequences.groupBy("context", (F.col("length") - 1).alias("depth"), "seen")
         .agg(
             (1 - F.sum(F.col("n") - DISCOUNT) / seen).alias("left_over"),
@@ -335,7 +233,7 @@ def _retained(sequences: DataFrame, min_divergence: float) -> DataFrame:
     return contexts.join(contexts.where("diverges").selectExpr(suffixes).distinct(), "context")
 
 
-def _tree(vocabulary: DataFrame, by_length: Sequence[DataFrame], min_divergence: float) -> DataFrame:
+def _tree(vocabulary: DataFrame, by_length: Sequence[DataFrame], min_divergence: float, work: Workspace) -> DataFrame:
     """Every word and frequent sequence: `key`, `length`, `n`, `lift`, and whether it is a `retained` context.
 
     The suffixes of a retained context are retained too, so a token's probability is that at the root times a factor
@@ -346,7 +244,7 @@ def _tree(vocabulary: DataFrame, by_length: Sequence[DataFrame], min_divergence:
     if not by_length:
         return words
     sequences = reduce(DataFrame.unionByName, by_length)
-    states = stored(_retained(sequences, min_divergence))
+    states = work.keep(_retained(sequences, min_divergence, work))
     continuations = sequences.join(states.select("context", "backoff"), "context", "left").selectExpr(
         "key", "length", "n", "coalesce(log10(probability / inherited / backoff), 0D)", "false"
     )
@@ -358,12 +256,12 @@ def _tree(vocabulary: DataFrame, by_length: Sequence[DataFrame], min_divergence:
     )
 
 
-def _travelling(tree: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, list[Level]]:
-    """The alphabet, its counts and lifts, and the levels of a part of the tree that has all its own prefixes."""
+def _travelling(tree: pa.Table, alphabet: pa.Array) -> tuple[np.ndarray, np.ndarray, list[Level]]:
+    """The alphabet's counts and lifts, and the levels of a part of the tree that has all its own prefixes."""
     if not tree.num_rows:
-        return pa.array([""], pa.large_string()), np.zeros(1, np.int64), np.zeros(1), []
-    symbols = shorter = tree.filter(pc.field("length") == 1).sort_by("key")
-    alphabet, levels = symbols["key"].combine_chunks().cast(pa.large_string()), []
+        return np.zeros(1, np.int64), np.zeros(1), []
+    words, levels = tree.filter(pc.field("length") == 1), []
+    symbols = shorter = words.take(np.argsort(index_in(words["key"], alphabet)))
     for length in range(2, pc.max(tree["length"]).as_py() + 1):
         own = tree.filter(pc.field("length") == length)
         spelling = index_in(pc.list_flatten(pc.split_pattern(own["key"], " ")), alphabet).reshape(-1, length).T
@@ -373,7 +271,7 @@ def _travelling(tree: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, list[
         order = np.argsort(keys)
         levels.append(Level(keys[order], own["lift"].to_numpy()[order], shorter["retained"].to_numpy()))
         shorter = own.take(order)
-    return alphabet, symbols["n"].to_numpy(), symbols["lift"].to_numpy(), levels
+    return symbols["n"].to_numpy(), symbols["lift"].to_numpy(), levels
 
 
 def _walk(
@@ -382,36 +280,30 @@ def _walk(
     counts: np.ndarray,
     lifts: np.ndarray,
     levels: Sequence[Level],
-    joined: _Filter,
     depth: int,
     mass: float,
 ) -> tuple:
-    """Score the texts by the travelling sequences alone, and list those that are left to the join."""
-    sequences = _Sequences(texts)
-    bounds = sequences.bounds
-    symbols = np.insert(index_in(sequences.words.values, alphabet), sequences.words.bounds[1:], _END)
-    seen, lift = np.append(counts, 0)[symbols], np.append(lifts, 0)[symbols]
-
-    # At each token, the number of the travelling sequence that ends there, or -1.
-    numbers, rare = symbols, [np.flatnonzero(symbols < 0)]
-    for length in range(2, depth + 2):
-        ends = sequences.ends(length)
-        if length - 2 < len(levels):
-            level, contexts = levels[length - 2], np.roll(numbers, 1)
-            contexts[bounds[:-1]] = _END if length == 2 else -1
-            keys = np.where((contexts >= 0) & (numbers >= 0), contexts * len(alphabet) + symbols, -1)
-            numbers = index_in(keys, level.keys)
-            lift += np.append(level.lifts, 0)[numbers]
-            ends = ends[numbers[ends] < 0]
-        rare.append(ends[joined.may_hold(sequences.hashes(ends, length))])
-
-    ends, lengths = np.concatenate(rare), np.repeat(np.arange(1, depth + 2), list(map(len, rare)))
-    order = np.argsort(ends, kind="stable")
-    ends, lengths = ends[order], lengths[order]
+    """Score the texts by the travelling sequences alone, and code them for the join with all others."""
+    tokens = _tokens(texts)
+    bounds, symbols = tokens.bounds, index_in(tokens.values, alphabet)
+    counts, lift = np.append(counts, 0), np.append(lifts, 0)[symbols]
+
+    # At each token, the number of the travelling sequence that ends there, or -1, and the length of the longest.
+    numbers, settled = symbols, (symbols >= 0).astype(np.min_scalar_type(depth + 1))
+    for length, level in enumerate(levels, 2):
+        contexts = np.roll(numbers, 1)
+        contexts[bounds[:-1]] = END if length == 2 else -1
+        ends = np.flatnonzero((contexts >= 0) & (numbers >= 0))
+        numbers = np.full(len(symbols), -1)
+        numbers[ends] = index_in(contexts[ends] * len(alphabet) + symbols[ends], level.keys)
+        lift += np.append(level.lifts, 0)[numbers]
+        settled += numbers >= 0
+
     return (
-        np.diff(bounds),
-        segment_sums(seen > 0, bounds),
-        segment_sums(np.log10((seen + PSEUDO_COUNT) / mass), bounds),
+        tokens.counts,
+        segment_sums((counts > 0)[symbols], bounds),
+        segment_sums(np.log10((counts + PSEUDO_COUNT) / mass)[symbols], bounds),
         segment_sums(lift, bounds),
-        pa.LargeListArray.from_arrays(np.searchsorted(ends, bounds), sequences.spelled(ends, lengths)),
+        as_binary(settled, bounds),
+        *CodedWords.of(tokens.values, symbols).columns(bounds),
     )

@@ -70,6 +70,11 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+def release_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark clean up after finished jobs now. It otherwise waits for its own next garbage collection."""
+    spark._jvm.System.gc()
+
+
 def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer for a new folder that nobody watches, and that so needs no _SUCCESS file."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

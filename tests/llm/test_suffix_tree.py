@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from siltbed.llm import suffix_tree
+from siltbed.llm.coded_words import SPELLED
 from siltbed.llm.suffix_tree import DISCOUNT, SuffixTreeModel
 from tests.llm.corpus import ODD_ROWS, ascii_lower, blank_separated, documents, rows_of, with_clashing_columns
 
@@ -123,6 +124,36 @@ def test_sequences_too_rare_or_long_to_travel_are_joined(spark, monkeypatch, min
     assert_scores_equal(model, TreeByHand(texts), rows_of([*texts[280:320], chain("new"), "passage that differs"]))
 
 
+def most_rows(plan):
+    """The largest number of rows that any step of an executed plan made."""
+    kind, rows, children = plan.getClass().getSimpleName(), plan.metrics().get("numOutputRows"), plan.children()
+    if kind == "AdaptiveSparkPlanExec":
+        return most_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return most_rows(plan.plan())
+    rows = rows if rows.isDefined() else plan.metrics().get("pythonNumRowsReceived")
+    below = [most_rows(children.apply(child)) for child in range(children.size())]
+    return max([rows.get().value() if rows.isDefined() else 0, *below])
+
+
+def test_the_join_makes_no_row_for_each_occurrence_of_a_rare_sequence(model):
+    texts = [" ".join(f"rare{(text + word) % 900}" for word in range(2000)) for text in range(20)]
+    scored = model.score(documents(rows_of(texts)))
+    tokens = sum(row.n_tokens for row in scored.collect())
+    assert len(texts) <= most_rows(scored._jdf.queryExecution().executedPlan()) < tokens / 10
+
+
+def test_an_alphabet_may_have_more_words_than_there_are_codes_and_a_task_many_texts(spark):
+    texts = [" \t".join(f"W{text}.{word}" for word in range(14)) + " \r\n" for text in range(5000)]
+    texts = [f"{'long' * 20}{number // 2} {text}" for number, text in enumerate(texts)]
+    docs = documents(rows_of(texts)).coalesce(1)
+    model = SuffixTreeModel.fit(docs.selectExpr("explode(array_repeat(text, 5)) AS text"), max_depth=2)
+    assert len(model.alphabet) > SPELLED
+    by_hand = TreeByHand(texts * 5, depth=2)
+    for row, text in zip(sorted(model.score(docs).collect()), texts, strict=True):
+        assert row[1:5] == pytest.approx(by_hand.score(text), rel=1e-9)
+
+
 def test_no_training_rows_and_no_rows_to_score(spark):
     blank = SuffixTreeModel.fit(documents([]))
     assert blank.score(documents(rows_of(["a b"]))).collect() == [(0, 3, 0, 0.0, 0.0, 1.0)]
