@@ -10,18 +10,29 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES, BATCH_BYTES = 1 << 20, 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The two kinds of word separator: ASCII white space, or all of ASCII but letters and digits.
 WHITE_SPACE = string.whitespace.encode()
 NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send Python about `BATCH_BYTES` of whole rows at a time, unless it sets a size of its own.
+
+    Spark's default lets a batch of texts reach tens of megabytes. The JVM and every Python worker hold several copies
+    of one outside the heap, and keep that memory for later jobs. No result depends on the size.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def per_text(kernel: Callable[[pa.Array], Sequence], columns: str, piece_bytes: int = PIECE_BYTES) -> Column:
     """A struct of `columns`, given in DDL, that `kernel` computes from the column `text`.
 

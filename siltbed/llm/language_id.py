@@ -115,10 +115,12 @@ def rejection_thresholds(docs: DataFrame, folds: int = 4) -> dict[str, float]:
     """
     held_out = F.pmod(F.xxhash64(F.col("text").cast("string")), F.lit(folds)) == 0
     scored = LanguageProfiles.fit(docs.where(~held_out)).identify(docs.where(held_out).select("lang", "text"))
-    recognised = scored.where("lang_pred = CAST(lang AS STRING) AND score > 0")
+    # As a filter, this would get a copy of the prediction, and with it a second Python worker in every task.
+    recognised = F.expr("lang_pred = CAST(lang AS STRING) AND score > 0")
     # Rounding keeps the exact percentile's table of distinct values small.
-    low_end = F.percentile(F.round("score", 3), REJECTION_QUANTILE)
-    return dict(recognised.groupBy("lang_pred").agg(low_end * REJECTION_FRACTION).collect())
+    low_end = F.percentile(F.when(recognised, F.round("score", 3)), REJECTION_QUANTILE)
+    thresholds = scored.groupBy("lang_pred").agg((low_end * REJECTION_FRACTION).alias("threshold"))
+    return dict(thresholds.where("threshold IS NOT NULL").collect())
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

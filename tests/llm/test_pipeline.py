@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from siltbed.llm.batches import BATCH_BYTES, BATCH_BYTES_SETTING, limit_arrow_batches, per_text
+from siltbed.llm.language_id import LanguageProfiles, rejection_thresholds
 from siltbed.queries.inputs import read_table
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import arrow_table, bag
@@ -87,3 +89,32 @@ def test_unlearned_languages_in_latin_script_are_rejected_and_learned_ones_stay(
 def test_without_any_labelled_language_nothing_is_rejected(spark, tables):
     docs = documents([(1, "some text", None, None, None)])
     assert corpus_pipeline.keep_known_languages(spark, docs, tables).count() == 1
+
+
+@pytest.mark.parametrize("name", ["language_id", "simhash_near_dedup", "decontamination"])
+def test_a_stage_sends_its_texts_to_python_in_small_batches(spark, tables, name):
+    session = spark.newSession()
+    dict(corpus_pipeline.STAGES)[name](session, read_table(session, tables, "documents"), tables)
+    texts = session.range(0, 2000, 1, 1).selectExpr("repeat('word ', 2000) AS text")
+    batch = per_text(lambda texts: [[texts.nbytes] * len(texts)], "bytes BIGINT", piece_bytes=1 << 30)
+    assert max(size for (size,) in texts.select(batch["bytes"]).collect()) < 1.1 * BATCH_BYTES
+
+
+def test_a_session_keeps_its_own_batch_size(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "20m")
+    limit_arrow_batches(session)
+    assert session.conf.get(BATCH_BYTES_SETTING) == "20m"
+
+
+def test_a_held_out_text_is_scored_once_for_the_language_thresholds(spark, tables, monkeypatch):
+    scored = spark.sparkContext.accumulator(0)
+
+    def predict(texts):
+        scored.add(len(texts))
+        return ["xa"] * len(texts), [0.9] * len(texts)
+
+    monkeypatch.setattr(LanguageProfiles, "prediction", lambda _: per_text(predict, "lang_pred STRING, score DOUBLE"))
+    docs = read_table(spark, tables, "documents")
+    assert rejection_thresholds(docs) == {"xa": pytest.approx(0.6)}
+    assert scored.value == docs.where("pmod(xxhash64(text), 4) = 0").count()
