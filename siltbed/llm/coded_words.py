@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -60,22 +61,26 @@ class CodedWords:
 
     def columns(self, bounds: np.ndarray) -> tuple[pa.Array, pa.Array]:
         """The `CODED_COLUMNS`, with a row for the words between each two neighbouring `bounds`."""
-        spelled_bounds = np.searchsorted(np.flatnonzero(self.codes == SPELLED), bounds).astype(np.int32)
+        spelled_bounds = np.searchsorted(self._spelled_places, bounds).astype(np.int32)
         spelled = pa.ListArray.from_arrays(spelled_bounds, self.spelled)
         return as_binary(self.codes, bounds), pc.binary_join(spelled, " ")
 
     def keys(self, length: int, alphabet: pa.Array) -> pa.Array:
         """These sequences of `length`, each as its words with a blank between each two."""
         places = self.codes.astype(np.int64)
-        places[self.codes == SPELLED] = len(alphabet) + np.arange(len(self.spelled))
+        places[self._spelled_places] = len(alphabet) + np.arange(len(self.spelled))
         words = pa.concat_arrays([alphabet, self.spelled])
         return pc.binary_join_element_wise(*(words.take(places[word::length]) for word in range(length)), " ")
 
     def sequences(self, ends: np.ndarray, length: int) -> CodedWords:
         """The `length` words up to each of `ends`. Before the first text stands the end token of the last."""
-        places = (ends[:, None] + np.arange(1 - length, 1)).ravel()
-        codes, spelled_before = self.codes[places], bounds_of(self.codes == SPELLED)[:-1]
-        return CodedWords(codes, self.spelled.take(spelled_before[places[codes == SPELLED]]))
+        places = np.column_stack([ends - back for back in reversed(range(length))]).ravel()
+        codes = self.codes[places]
+        return CodedWords(codes, self.spelled.take(self._in_spelled[places[np.flatnonzero(codes == SPELLED)]]))
+
+    def sequence_ends(self, length: int) -> np.ndarray:
+        """Where each of these sequences of `length` has its last word."""
+        return np.arange(length - 1, len(self.codes), length)
 
     def can_end(self, length: int) -> np.ndarray:
         """Which tokens are far enough into their text to end a sequence of `length`."""
@@ -86,11 +91,8 @@ class CodedWords:
 
     def hashes(self, longest: int) -> Iterator[np.ndarray]:
         """For each length from 1, a hash of the words up to each. It filters and deals out, but never identifies."""
-        data, bounds = utf8_bytes(self.spelled)
-        powers = np.cumprod(np.full(np.diff(bounds).max(initial=0), _MIXER))
-        terms = (data + np.uint64(1)) * powers[enumerate_segments(np.diff(bounds))[1]]
         words, hashes = self.codes.astype(np.uint64), np.full(len(self.codes), _MIXER)
-        words[self.codes == SPELLED] = np.add.reduceat(terms, bounds[:-1])
+        words[self._spelled_places] = _word_hashes(self.spelled)
         for _ in range(longest):
             hashes = np.roll(hashes, 1)
             hashes += words
@@ -98,11 +100,58 @@ class CodedWords:
             hashes ^= hashes >> 32
             yield hashes
 
-    def numbers(self, length: int) -> np.ndarray:
-        """A small number for each of these sequences of `length`, which only equal ones share."""
-        words = self.codes.astype(np.int64)
-        words[self.codes == SPELLED] += pc.dictionary_encode(self.spelled).indices.to_numpy()
-        numbers = words[::length]
-        for word in range(1, length):
-            numbers = pc.dictionary_encode(numbers << 32 | words[word::length]).indices.to_numpy().astype(np.int64)
+    def numbers(self, ends: np.ndarray, length: int) -> np.ndarray:
+        """A small number for the `length` words up to each of `ends`, which only equal sequences share.
+
+        For more than one word, the numbers count from 0 without gaps.
+        """
+        words, distinct = self.codes.astype(np.int32), pc.dictionary_encode(self.spelled)
+        words[self._spelled_places] = SPELLED + distinct.indices.to_numpy()
+        numbers = words[ends].astype(np.int64)
+        for back in range(1, length):
+            numbers *= SPELLED + len(distinct.dictionary)
+            numbers += words[ends - back]
+            numbers = dense_ranks(numbers)
         return numbers
+
+    @cached_property
+    def _spelled_places(self) -> np.ndarray:
+        return np.flatnonzero(self.codes == SPELLED)
+
+    @cached_property
+    def _in_spelled(self) -> np.ndarray:
+        """For each word that is spelled out, its place in `spelled`."""
+        places = np.zeros(len(self.codes), np.int32)
+        places[self._spelled_places] = np.arange(len(self.spelled))
+        return places
+
+
+def dense_ranks(values: np.ndarray) -> np.ndarray:
+    """For each of the non-negative 64-bit `values`, how many distinct ones are less."""
+    place_bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + place_bits > 63:
+        return np.unique(values, return_inverse=True)[1]
+    # Sorting numbers that carry their own place is faster than an indirect sort or a hash table.
+    ordered = values << place_bits
+    ordered |= np.arange(len(values))
+    ordered.sort()
+    places = ordered & ((1 << place_bits) - 1)
+    ordered >>= place_bits
+    ranks = np.zeros(len(values), np.int64)
+    ranks[places[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    return ranks
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """A hash of all bytes of each of the non-empty `words`, which are read eight at a time."""
+    data, bounds = utf8_bytes(words)
+    eight_from = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    chunk_counts = (np.diff(bounds) + 7) // 8
+    word, nth = enumerate_segments(chunk_counts)
+    starts = bounds[word] + 8 * nth
+    foreign_bits = 8 * np.maximum(starts + 8 - bounds[1:][word], 0)
+    terms = eight_from[starts] << foreign_bits.view(np.uint64)
+    terms ^= terms >> 32
+    terms *= np.cumprod(np.full(chunk_counts.max(initial=0), _MIXER))[nth]
+    terms ^= terms >> 32
+    return np.add.reduceat(terms, bounds_of(chunk_counts)[:-1])

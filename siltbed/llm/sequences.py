@@ -74,7 +74,7 @@ def frequent_sequences(
             *_, suffixes, hashes = words.hashes(length)
             known = shorter.may_hold(suffixes)
             ends = np.flatnonzero(known & np.roll(known, 1) & words.can_end(length))
-            examples, counts = _tally(words.sequences(ends, length).numbers(length))
+            examples, counts = _tally(words.numbers(ends, length))
             ends = ends[examples]
             yield _parcels(words, ends, length, hashes[ends], buckets, counts.astype(np.uint32))
 
@@ -82,8 +82,9 @@ def frequent_sequences(
         if received := list(batches):
             parcels = pa.concat_batches(received)
             words = CodedWords.of_columns(parcels)
-            examples, counts = _tally(words.numbers(length), from_binary(parcels["values"], np.uint32))
-            frequent = words.sequences((examples[counts >= min_count] + 1) * length - 1, length)
+            ends = words.sequence_ends(length)
+            examples, counts = _tally(words.numbers(ends, length), from_binary(parcels["values"], np.uint32))
+            frequent = words.sequences(ends[examples[counts >= min_count]], length)
             yield pa.record_batch([frequent.keys(length, alphabet), counts[counts >= min_count]], ["key", "n"])
 
     parcels = texts.mapInArrow(send, _PARCEL).repartitionById(buckets, "bucket")
@@ -109,7 +110,7 @@ def joined_sums(
     def send_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, length, words, hashes in _coded_keys(batches, alphabet):
             values = np.column_stack([rows[name].to_numpy() for name in columns])
-            yield _parcels(words, np.arange(length - 1, len(words.codes), length), length, hashes, buckets, values)
+            yield _parcels(words, words.sequence_ends(length), length, hashes, buckets, values)
 
     def send_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         neighbours = (batch[start:stop] for batch in batches for start, stop in pairwise(_home_bounds(batch["row"])))
@@ -236,7 +237,8 @@ def _matches(entries: pa.RecordBatch, asked: pa.RecordBatch, width: int) -> tupl
     for length in pc.unique(asked["length"]).tolist():
         held, wanted = (parcels.filter(pc.equal(parcels["length"], length)) for parcels in (entries, asked))
         columns = from_binary(held["values"], np.float64).reshape(-1, width).T
-        numbers, count = CodedWords.of_columns(pa.concat_batches([held, wanted])).numbers(length), columns.shape[1]
+        words = CodedWords.of_columns(pa.concat_batches([held, wanted]))
+        numbers, count = words.numbers(words.sequence_ends(length), length), columns.shape[1]
         entry_of = np.full(numbers.max() + 1, -1)
         entry_of[numbers[:count]] = np.arange(count)
         found = entry_of[numbers[count:]]

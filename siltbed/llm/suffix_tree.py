@@ -113,7 +113,7 @@ class SuffixTreeModel:
                 by_length.append(shorter)
 
             release_shuffle_files(spark)
-            tree = stored(_tree(vocabulary, by_length, min_divergence, work).withColumn("travels", travels))
+            tree = stored(_tree(vocabulary, by_length, min_count, min_divergence, work).withColumn("travels", travels))
         joined = tree.where("NOT travels AND (length = 1 OR lift <> 0)").select("key", "length", "n", "lift")
         joined_filter = SequenceFilter.of(joined.where("length > 1"), alphabet, MAX_FILTER_BLOCKS)
         travelling = _travelling(tree.where("travels").toArrow(), alphabet)
@@ -233,7 +233,9 @@ def _retained(sequences: DataFrame, min_divergence: float, work: Workspace) -> D
     return contexts.join(contexts.where("diverges").selectExpr(suffixes).distinct(), "context")
 
 
-def _tree(vocabulary: DataFrame, by_length: Sequence[DataFrame], min_divergence: float, work: Workspace) -> DataFrame:
+def _tree(
+    vocabulary: DataFrame, by_length: Sequence[DataFrame], min_count: int, min_divergence: float, work: Workspace
+) -> DataFrame:
     """Every word and frequent sequence: `key`, `length`, `n`, `lift`, and whether it is a `retained` context.
 
     The suffixes of a retained context are retained too, so a token's probability is that at the root times a factor
@@ -248,11 +250,15 @@ def _tree(vocabulary: DataFrame, by_length: Sequence[DataFrame], min_divergence:
     continuations = sequences.join(states.select("context", "backoff"), "context", "left").selectExpr(
         "key", "length", "n", "coalesce(log10(probability / inherited / backoff), 0D)", "false"
     )
+    # Most words are too rare to be a context, and so need no shuffle to meet their state.
+    is_rare = F.col("n") < min_count
     return (
-        words.union(continuations)
+        words.where(~is_rare)
+        .union(continuations)
         .union(states.selectExpr("context", "depth", "seen", "log10(backoff)", "true"))
         .groupBy("key", "length", "n")
         .agg(F.sum("lift").alias("lift"), F.bool_or("retained").alias("retained"))
+        .union(words.where(is_rare))
     )
 
 
