@@ -94,8 +94,19 @@ class HotKeys:
             .take(MAX_HOT_KEYS)
         )
         sizes = {key: int(count / rate) for key, count in largest}
-        most_pieces = min(MAX_PIECES, PIECES_PER_TASK * shuffle_partitions(rows.sparkSession))
-        return HotKeys(tuple(keys), sizes, max(threshold / 2, sum(sizes.values()) / most_pieces))
+        return HotKeys(tuple(keys), sizes, _piece_rows(rows.sparkSession, sizes, threshold))
+
+    @staticmethod
+    def counted(totals: DataFrame, keys: Sequence[str], size: str) -> HotKeys:
+        """The hot keys of `totals`, which has one row per key and in `size` how many rows that key stands for."""
+        threshold = hot_key_rows(totals.sparkSession)
+        largest = totals.where(f"{size} >= {threshold}").orderBy(size, ascending=False)
+        sizes = dict(largest.selectExpr(f"xxhash64({column_list(keys)})", size).take(MAX_HOT_KEYS))
+        return HotKeys(tuple(keys), sizes, _piece_rows(totals.sparkSession, sizes, threshold))
+
+    @staticmethod
+    def none(keys: Sequence[str]) -> HotKeys:
+        return HotKeys(tuple(keys), {}, math.inf)
 
     def __bool__(self) -> bool:
         return bool(self.sizes)
@@ -138,6 +149,11 @@ class HotKeys:
         return rows.selectExpr("*", f"{pieces} AS {salt}")
 
 
+def _piece_rows(spark: SparkSession, sizes: Mapping[int, int], threshold: int) -> float:
+    most_pieces = min(MAX_PIECES, PIECES_PER_TASK * shuffle_partitions(spark))
+    return max(threshold / 2, sum(sizes.values()) / most_pieces)
+
+
 def co_located(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`rows` shuffled by `keys`, so that several steps which group by them, or more finely, share one shuffle.
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from siltbed.functions.expressions import literal, quote_all
 from siltbed.operators.key_filter import USEFUL_KEYS, KeyFilter
-from siltbed.operators.skew import having_keys
+from siltbed.operators.skew import HotKeys, having_keys, hot_key_rows
 from siltbed.operators.versions import (
     FROM_CURRENT,
     FROM_FEED,
@@ -45,22 +45,29 @@ from siltbed.tables.definition import APPEND_ONLY
 BYPASS_RATIO = 4
 # A filter for this many keys lets about three in a hundred of the others pass. A load with more takes several jobs.
 KEYS_PER_JOB = USEFUL_KEYS // 16
+# A key's stored versions count towards its size from this share of a hot key on. Parquet skips shorter histories.
+LONG_HISTORY_SHARE = 0.1
 
 # The append form counts its loads in both tables under this note. History is ahead only after a stop between the
 # two writes, and its other note then says on which day the changes of the unfinished loads begin.
 _LOADS, _FIRST_DAY = "type4 loads", "type4 first day"
 _NEW_ROWS = {"new_in_current": "active", "new_in_history": "NOT active"}
+_KEY_ROWS = "_key_rows"
 
 
 @dataclass(frozen=True)
 class Incoming:
-    """Valid rows to load, with their number, the buckets into which they fall and days between which they lie."""
+    """Valid rows to load, with their number, the buckets into which they fall and days between which they lie.
+
+    `hot_buckets` are those known to get a hot key.
+    """
 
     rows: DataFrame
     row_count: int
     buckets: Collection[int]
     first_day: date = date.min
     last_day: date = date.max
+    hot_buckets: Collection[int] = ()
 
 
 @dataclass(frozen=True)
@@ -134,7 +141,11 @@ class Type4Tables:
             return self.stage_afresh(incoming, mark, versioned=True)
         prefer = (*self.log.prefer, f"{ORIGIN} DESC") if corrections_win else (ORIGIN, *self.log.prefer)
         with Workspace(incoming.rows.sparkSession) as work:
-            changed = incoming if corrections_win else self._summed_up(work.keep(self._changed_keys(incoming)))
+            if corrections_win:
+                is_hot = f"{_KEY_ROWS} >= {hot_key_rows(work.spark)}"
+                changed = self._summed_up(work.keep(self._loaded_keys(incoming)), is_hot)
+            else:
+                changed = self._summed_up(work.keep(self._changed_keys(incoming)))
             if not changed.row_count:
                 return [StagedWrite(self.current, metrics=dict.fromkeys(_NEW_ROWS, 0))]
             staged = [self._stage_keys(keys, incoming, prefer, work) for keys in self._by_buckets(changed)]
@@ -196,8 +207,10 @@ class Type4Tables:
     def _layout(self) -> TableDefinition:
         return self.current.snapshot().definition
 
-    def _summed_up(self, rows: DataFrame) -> Incoming:
-        return Incoming(rows, *rows.selectExpr("count(*)", self._layout.bucket_set).first())
+    def _summed_up(self, rows: DataFrame, is_hot: str = "false") -> Incoming:
+        bucket_set = self._layout.bucket_set
+        count, buckets, hot = rows.selectExpr("count(*)", bucket_set, f"{bucket_set} FILTER (WHERE {is_hot})").first()
+        return Incoming(rows, count, buckets, hot_buckets=hot)
 
     def _stored(self, incoming: Incoming, always_filter: bool = True) -> list[_Stored]:
         """The current and the history rows that `incoming` can affect.
@@ -211,6 +224,25 @@ class Type4Tables:
         keys = KeyFilter.of(incoming.rows, self.log.keys)
         return [replace(part, keys=keys) for part in parts]
 
+    def _loaded_keys(self, incoming: Incoming) -> DataFrame:
+        """The keys of a load, each with about how many rows it has to version.
+
+        A key's highest version is the number of its stored rows, so superseded ones need not be sorted out.
+        """
+        _, history = self._stored(incoming, always_filter=False)
+        history = replace(history, snapshot=replace(history.snapshot, superseding=()))
+        keys = quote_all(self.log.keys)
+        long_history = math.ceil(hot_key_rows(incoming.rows.sparkSession) * LONG_HISTORY_SHARE)
+        return (
+            incoming.rows.selectExpr(*keys, "1 AS _arrivals", "0 AS version")
+            .unionByName(history.affected, allowMissingColumns=True)
+            .where(f"_arrivals > 0 OR version >= {long_history}")
+            .groupBy(*keys)
+            .agg(F.expr("sum(_arrivals) AS _arrivals"), F.expr("max(version) AS version"))
+            .where("_arrivals > 0")
+            .selectExpr(*keys, f"_arrivals + version AS {_KEY_ROWS}")
+        )
+
     def _changed_keys(self, incoming: Incoming) -> DataFrame:
         """The keys with a change that is not stored yet, or that a stopped load left in both tables.
 
@@ -229,11 +261,18 @@ class Type4Tables:
         )
 
     def _by_buckets(self, changed: Incoming) -> list[Incoming]:
-        """The changed keys in groups of buckets, each with few enough keys for a filter to stay selective."""
+        """The changed keys in groups of buckets, each with few enough keys for a filter to stay selective.
+
+        Splitting a hot key takes several passes, so buckets that have one are not grouped with the others.
+        """
         size = max(1, len(changed.buckets) * KEYS_PER_JOB // changed.row_count)
         count = min(changed.row_count, math.ceil(changed.row_count * size / len(changed.buckets)))
-        groups = batched(sorted(changed.buckets), min(size, len(changed.buckets)))
-        return [Incoming(self._in_buckets(changed.rows, buckets), count, buckets) for buckets in groups]
+        hot = set(changed.hot_buckets)
+        return [
+            Incoming(self._in_buckets(changed.rows, buckets), count, buckets, hot_buckets=hot.intersection(buckets))
+            for alike in (set(changed.buckets) - hot, hot)
+            for buckets in batched(sorted(alike), min(size, len(changed.buckets)))
+        ]
 
     def _in_buckets(self, rows: DataFrame, buckets: Collection[int]) -> DataFrame:
         return rows.where(f"{self._layout.bucket} IN ({', '.join(map(str, buckets))})")
@@ -245,19 +284,27 @@ class Type4Tables:
         current, history = self._stored(changed)
         arriving = current.narrowed(self._in_buckets(incoming.rows, changed.buckets))
         candidates = _candidates(current.affected, history.affected, arriving)
-        if current.keys and _dwarfs([current, history], incoming):
+        hot = None
+        if changed.hot_buckets:
+            # Cutting the hot keys up then looks at these rows, and does not filter and join history again.
+            candidates, hot = work.keep(candidates), HotKeys.counted(changed.rows, self.log.keys, _KEY_ROWS)
+        elif _KEY_ROWS in changed.rows.columns:
+            hot = HotKeys.none(self.log.keys)
+        elif current.keys and _dwarfs([current, history], incoming):
             # Planning the tasks then looks at the few rows that are left, and not at all of history again.
             candidates = work.keep(candidates)
-        changes, counts = _counting_new(self._versioned(candidates, changed, prefer))
+        changes, counts = _counting_new(self._versioned(candidates, changed, prefer, hot))
         rows, replaced = current.add_untouched(changes), Replace.WRITTEN_KEYS
         if not (history.keys and history.snapshot.definition.supersede_by == self.log.keys):
             rows, replaced = history.add_untouched(rows), history.snapshot
         return _marked(self._stage_both(rows, rows.columns, current.snapshot, replaced, changed), None, counts)
 
-    def _versioned(self, candidates: DataFrame, incoming: Incoming, prefer: tuple[str, ...]) -> DataFrame:
+    def _versioned(
+        self, candidates: DataFrame, incoming: Incoming, prefer: tuple[str, ...], hot: HotKeys | None = None
+    ) -> DataFrame:
         """One row per change, versioned anew, in tasks that each hold a single bucket or a piece of hot keys."""
         tasks = self._layout.bucket_tasks([candidates], len(incoming.buckets))
-        return dated_versions(candidates, replace(self.log, prefer=prefer), tasks=tasks)
+        return dated_versions(candidates, replace(self.log, prefer=prefer), hot, tasks)
 
     def _stage_both(
         self, rows: DataFrame, names: list[str], current: Snapshot, history: Replace | Snapshot, load: Incoming

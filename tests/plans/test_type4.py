@@ -10,11 +10,13 @@ from siltbed.errors import AppendOnlyViolation, LoadTypeRefused, SchemaMismatch
 from siltbed.plans import type4
 from siltbed.plans.type4 import Type4Tables
 from siltbed.runtime import Workspace
-from tests.support import CHANGES, LOG, bag, frame, random_changes, unreadable, versions_by_hand
+from siltbed.tables import Snapshot
+from tests.support import CHANGES, LOG, ReadCounter, bag, frame, random_changes, unreadable, versions_by_hand
 
 NAME = "raw.items"
 LAYOUT = TableDefinition(bucket_by=("id",), buckets=4)
 VERSIONED, APPENDED = (Target(NAME, LAYOUT, mode, change_log=LOG) for mode in ("type4_merge", "type4_append"))
+CORRECTED = replace(VERSIONED, change_log=replace(LOG, prefer=("arrival DESC",)), corrections_win=True)
 LOADS = [random_changes(1)[start : start + 100] for start in (0, 100, 200)]
 
 both_forms = pytest.mark.parametrize("target", [VERSIONED, APPENDED], ids=lambda target: target.mode)
@@ -40,6 +42,29 @@ def assert_holds(tables, loads):
         assert bag(stored) == bag(row[: len(stored.columns)] for row in expected if row[-1] == active)
 
 
+def updates(key, hours):
+    return [(key, datetime(2022, 1, 1) + timedelta(hours=hour), "U", hour, "x") for hour in hours]
+
+
+def history_rows_read(lake, target, changes):
+    """Load `changes`, and count the rows that the load reads from history."""
+    counter, load = ReadCounter(), Snapshot._load
+
+    def watched(snapshot, *options):
+        rows = load(snapshot, *options)
+        return counter.watch(rows) if "_history" in snapshot.data.path else rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Snapshot, "_load", watched)
+        target.load(lake, frame(CHANGES, changes))
+    return counter.rows
+
+
+def history_files_of(tables, key):
+    rows = tables.history.snapshot().read("_metadata.file_path").where(f"id = {key}")
+    return {row.file_path for row in rows.collect()}
+
+
 def stop_between_writes(lake, target, changes, run):
     with Workspace(lake.spark) as work:
         for write in target.check(lake, frame(CHANGES, changes), run, work).stage().writes[:-1]:
@@ -135,6 +160,25 @@ def test_corrections_win_whichever_load_brings_them(lake):
     assert_holds(tables, [changes[::-1] for changes in LOADS[::-1]])
 
 
+def test_a_key_that_grows_hot_is_split_without_more_passes_over_history(lake, splitting, monkeypatch):
+    monkeypatch.setattr(type4, "BYPASS_RATIO", 10**6)
+    others = [change for key in range(1, 9) for change in updates(key, range(3))]
+    first, second = [*updates(0, range(15)), *others[::2]], [*updates(0, range(15, 30)), *others[1::2]]
+    tables = load_all(lake, CORRECTED, [first])
+    stored = tables.history.read().count()
+    assert history_rows_read(lake, CORRECTED, second) <= 2 * stored
+    assert len(history_files_of(tables, 0)) > 1
+    assert_holds(tables, [first, second])
+
+
+def test_corrections_may_be_repeated_empty_or_without_a_key(lake, either_way):
+    first = updates(0, range(25))
+    corrections = [(0, at, flag, 100 + arrival, None) for _, at, flag, arrival, _ in first[-2:]]
+    tables = load_all(lake, CORRECTED, [first, [], [*corrections, *corrections, *updates(None, range(25))]])
+    assert_holds(tables, [corrections, first])
+    assert lake.table(f"{NAME}_quarantine").read().count() == 25
+
+
 @pytest.mark.parametrize("filter_limit", [0, 1000])
 def test_a_withdrawn_load_gives_way_to_its_resends(lake, bypassing, monkeypatch, filter_limit):
     monkeypatch.setattr(type4, "USEFUL_KEYS", filter_limit)

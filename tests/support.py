@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -66,6 +67,26 @@ def unreadable(rows: DataFrame):
         file.write_bytes(content)
 
 
+class ReadCounter:
+    """Counts the rows that all jobs together read from the DataFrames that it watches."""
+
+    def __init__(self):
+        self._total = SparkSession.active().sparkContext.accumulator(0)
+
+    @property
+    def rows(self) -> int:
+        return self._total.value
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        total = self._total
+
+        def count_row():
+            total.add(1)
+            return True
+
+        return rows.where(F.udf(count_row, "boolean").asNondeterministic()())
+
+
 def land(root: Path, files: dict[str, str]) -> LandingFolder:
     for path, text in files.items():
         (root / path).parent.mkdir(parents=True, exist_ok=True)
