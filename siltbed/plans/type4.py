@@ -141,11 +141,8 @@ class Type4Tables:
             return self.stage_afresh(incoming, mark, versioned=True)
         prefer = (*self.log.prefer, f"{ORIGIN} DESC") if corrections_win else (ORIGIN, *self.log.prefer)
         with Workspace(incoming.rows.sparkSession) as work:
-            if corrections_win:
-                is_hot = f"{_KEY_ROWS} >= {hot_key_rows(work.spark)}"
-                changed = self._summed_up(work.keep(self._loaded_keys(incoming)), is_hot)
-            else:
-                changed = self._summed_up(work.keep(self._changed_keys(incoming)))
+            is_hot = f"{_KEY_ROWS} >= {hot_key_rows(work.spark)}"
+            changed = self._summed_up(self._changed_keys(incoming, corrections_win), work, is_hot)
             if not changed.row_count:
                 return [StagedWrite(self.current, metrics=dict.fromkeys(_NEW_ROWS, 0))]
             staged = [self._stage_keys(keys, incoming, prefer, work) for keys in self._by_buckets(changed)]
@@ -192,10 +189,10 @@ class Type4Tables:
         Here rows move from history to current, so current is published first. The buckets that hold a withdrawn
         row are rewritten, so that none stays in the table's files.
         """
-        bad, still_counts = self._summed_up(feed.where(bad_load)), f"({bad_load}) IS NOT TRUE"
-        moments = bad.rows.select(*quote_all([*self.log.keys, self.log.time])).distinct()
+        moments = feed.where(bad_load).select(*quote_all([*self.log.keys, self.log.time]))
         with Workspace(feed.sparkSession) as work:
-            resent = work.keep(having_keys(feed.where(still_counts), moments))
+            bad, still_counts = self._summed_up(moments, work), f"({bad_load}) IS NOT TRUE"
+            resent = work.keep(having_keys(feed.where(still_counts), bad.rows.distinct()))
             current, history = self._stored(bad)
             candidates = _candidates(current.affected, history.affected, resent).where(still_counts)
             changes = self._versioned(candidates, bad, (ORIGIN, *self.log.prefer)).drop(ORIGIN)
@@ -207,10 +204,13 @@ class Type4Tables:
     def _layout(self) -> TableDefinition:
         return self.current.snapshot().definition
 
-    def _summed_up(self, rows: DataFrame, is_hot: str = "false") -> Incoming:
-        bucket_set = self._layout.bucket_set
-        count, buckets, hot = rows.selectExpr("count(*)", bucket_set, f"{bucket_set} FILTER (WHERE {is_hot})").first()
-        return Incoming(rows, count, buckets, hot_buckets=hot)
+    def _summed_up(self, rows: DataFrame, work: Workspace, is_hot: str = "false") -> Incoming:
+        """Compute `rows` once, counting them and their buckets on the way."""
+        seen, bucket_set = Observation(), self._layout.bucket_set
+        totals = {"row_count": "count(*)", "buckets": bucket_set}
+        totals["hot_buckets"] = f"collect_set(if({is_hot}, {self._layout.bucket}, NULL))"
+        kept = work.keep(rows.observe(seen, *(F.expr(total).alias(name) for name, total in totals.items())))
+        return Incoming(kept, **seen.get)
 
     def _stored(self, incoming: Incoming, always_filter: bool = True) -> list[_Stored]:
         """The current and the history rows that `incoming` can affect.
@@ -224,40 +224,31 @@ class Type4Tables:
         keys = KeyFilter.of(incoming.rows, self.log.keys)
         return [replace(part, keys=keys) for part in parts]
 
-    def _loaded_keys(self, incoming: Incoming) -> DataFrame:
-        """The keys of a load, each with about how many rows it has to version.
+    def _changed_keys(self, incoming: Incoming, corrections_win: bool) -> DataFrame:
+        """The keys to version anew, each with about how many rows that takes.
 
-        A key's highest version is the number of its stored rows, so superseded ones need not be sorted out.
-        """
-        _, history = self._stored(incoming, always_filter=False)
-        history = replace(history, snapshot=replace(history.snapshot, superseding=()))
-        keys = quote_all(self.log.keys)
-        long_history = math.ceil(hot_key_rows(incoming.rows.sparkSession) * LONG_HISTORY_SHARE)
-        return (
-            incoming.rows.selectExpr(*keys, "1 AS _arrivals", "0 AS version")
-            .unionByName(history.affected, allowMissingColumns=True)
-            .where(f"_arrivals > 0 OR version >= {long_history}")
-            .groupBy(*keys)
-            .agg(F.expr("sum(_arrivals) AS _arrivals"), F.expr("max(version) AS version"))
-            .where("_arrivals > 0")
-            .selectExpr(*keys, f"_arrivals + version AS {_KEY_ROWS}")
-        )
-
-    def _changed_keys(self, incoming: Incoming) -> DataFrame:
-        """The keys with a change that is not stored yet, or that a stopped load left in both tables.
-
-        Superseded history rows are changes that are still stored, so they need not be sorted out.
+        Those are the keys with a change that is not stored yet, or that a stopped load left in both tables; if
+        `corrections_win`, all of the load's. Superseded history rows are changes that are still stored, and a key's
+        highest version is the number of its stored rows, so they need not be sorted out.
         """
         current, history = self._stored(incoming, always_filter=False)
         history = replace(history, snapshot=replace(history.snapshot, superseding=()))
-        seen_in = (f"bool_or({ORIGIN} = '{origin}') AS {origin}" for origin in (FROM_CURRENT, FROM_HISTORY))
+        arriving = incoming.rows.selectExpr("*", "1 AS _arrivals", "0 AS _stored_rows")
+        rows = _candidates(current.affected, history.affected.withColumnRenamed("version", "_stored_rows"), arriving)
+        sizes = ["sum(_arrivals) AS _arrivals", "max(_stored_rows) AS _stored_rows"]
+        if corrections_win:
+            changes, is_new = rows, "_arrivals > 0"
+        else:
+            seen_in = [f"bool_or({ORIGIN} = '{origin}') AS {origin}" for origin in (FROM_CURRENT, FROM_HISTORY)]
+            changes = rows.groupBy(*map(F.expr, self.log.identity)).agg(*map(F.expr, [*seen_in, *sizes]))
+            is_new = f"{FROM_CURRENT} = {FROM_HISTORY}"
+        keys, long_history = quote_all(self.log.keys), math.ceil(hot_key_rows(rows.sparkSession) * LONG_HISTORY_SHARE)
         return (
-            _candidates(current.affected, history.affected, incoming.rows)
-            .groupBy(*map(F.expr, self.log.identity))
-            .agg(*map(F.expr, seen_in))
-            .where(f"{FROM_CURRENT} = {FROM_HISTORY}")
-            .select(*quote_all(self.log.keys))
-            .distinct()
+            changes.where(f"{is_new} OR _arrivals > 0 OR _stored_rows >= {long_history}")
+            .groupBy(*keys)
+            .agg(*map(F.expr, [f"bool_or({is_new}) AS _changed", *sizes]))
+            .where("_changed")
+            .selectExpr(*keys, f"coalesce(_arrivals, 0) + _stored_rows AS {_KEY_ROWS}")
         )
 
     def _by_buckets(self, changed: Incoming) -> list[Incoming]:
@@ -284,15 +275,11 @@ class Type4Tables:
         current, history = self._stored(changed)
         arriving = current.narrowed(self._in_buckets(incoming.rows, changed.buckets))
         candidates = _candidates(current.affected, history.affected, arriving)
-        hot = None
-        if changed.hot_buckets:
-            # Cutting the hot keys up then looks at these rows, and does not filter and join history again.
-            candidates, hot = work.keep(candidates), HotKeys.counted(changed.rows, self.log.keys, _KEY_ROWS)
-        elif _KEY_ROWS in changed.rows.columns:
-            hot = HotKeys.none(self.log.keys)
-        elif current.keys and _dwarfs([current, history], incoming):
-            # Planning the tasks then looks at the few rows that are left, and not at all of history again.
+        if changed.hot_buckets or (current.keys and _dwarfs([current, history], incoming)):
+            # Planning the tasks then looks at the rows that are left, and does not filter and join history again.
             candidates = work.keep(candidates)
+        keys = self.log.keys
+        hot = HotKeys.counted(changed.rows, keys, _KEY_ROWS) if changed.hot_buckets else HotKeys.none(keys)
         changes, counts = _counting_new(self._versioned(candidates, changed, prefer, hot))
         rows, replaced = current.add_untouched(changes), Replace.WRITTEN_KEYS
         if not (history.keys and history.snapshot.definition.supersede_by == self.log.keys):

@@ -160,17 +160,28 @@ def test_corrections_win_whichever_load_brings_them(lake):
     assert_holds(tables, [changes[::-1] for changes in LOADS[::-1]])
 
 
-def test_a_key_that_grows_hot_is_split_without_more_passes_over_history(lake, splitting, monkeypatch):
+@pytest.mark.parametrize("target", [VERSIONED, CORRECTED], ids=["resends lose", "corrections win"])
+def test_a_key_that_grows_hot_is_split_without_more_passes_over_history(lake, splitting, monkeypatch, target):
     monkeypatch.setattr(type4, "BYPASS_RATIO", 10**6)
     others = [change for key in range(1, 9) for change in updates(key, range(3))]
     first, second = [*updates(0, range(15)), *others[::2]], [*updates(0, range(15, 30)), *others[1::2]]
-    tables = load_all(lake, CORRECTED, [first])
+    tables = load_all(lake, target, [first])
     stored = tables.history.read().count()
-    assert history_rows_read(lake, CORRECTED, second) <= 2 * stored
+    assert history_rows_read(lake, target, second) <= 2 * stored
     assert len(history_files_of(tables, 0)) > 1
     assert_holds(tables, [first, second])
 
 
+def test_a_rerun_with_repeated_and_keyless_rows_takes_two_passes_over_history(lake, splitting, monkeypatch):
+    monkeypatch.setattr(type4, "BYPASS_RATIO", 10**6)
+    first, second = [*updates(1, [0]), *updates(2, [0])], [*updates(1, [1, 1, 2]), *updates(2, [0])]
+    tables, delivered = load_all(lake, VERSIONED, [first]), [*second, *updates(None, [0])]
+    stop_between_writes(lake, VERSIONED, delivered, Run())
+    stored = tables.history.read().count()
+    assert history_rows_read(lake, VERSIONED, delivered) <= 2 * stored
+    assert_holds(load_all(lake, VERSIONED, [[], delivered]), [first, second])
+
+
 def test_corrections_may_be_repeated_empty_or_without_a_key(lake, either_way):
     first = updates(0, range(25))
     corrections = [(0, at, flag, 100 + arrival, None) for _, at, flag, arrival, _ in first[-2:]]
@@ -188,6 +199,12 @@ def test_a_withdrawn_load_gives_way_to_its_resends(lake, bypassing, monkeypatch,
     assert_holds(tables, LOADS[1:])
 
 
+def test_withdrawing_rows_that_never_came_changes_nothing(lake):
+    tables = load_all(lake, VERSIONED, [LOADS[0]])
+    tables.withdraw(frame(CHANGES, LOADS[0]), "arrival < 0")
+    assert_holds(tables, [LOADS[0]])
+
+
 def test_a_repeat_writes_no_file_and_a_small_load_only_the_history_of_its_keys(spark, lake):
     tables = load_all(lake, VERSIONED, [LOADS[0]])
     before = [table.snapshot() for table in (tables.current, tables.history)]
@@ -218,6 +235,15 @@ def test_a_load_with_very_many_keys_takes_several_jobs_and_one_step(lake, monkey
     assert_holds(tables, LOADS[:2])
 
 
+def test_the_tasks_of_a_small_load_follow_its_keys_and_not_the_size_of_history(lake, monkeypatch):
+    bulk = frame(CHANGES, [change for key in range(2000) for change in updates(key, range(10))])
+    CORRECTED.load(lake, bulk.selectExpr("* EXCEPT (value)", "sha2(id || at, 256) AS value"))
+    before = lake.table(f"{NAME}_history").snapshot()
+    monkeypatch.setattr("siltbed.tables.definition.TASK_BYTES", before.size // 16)
+    tables = load_all(lake, CORRECTED, [[change for key in range(40) for change in updates(key, [10])]])
+    assert len(set(tables.history.read().inputFiles()) - set(before.read().inputFiles())) == LAYOUT.buckets
+
+
 def test_a_new_day_of_the_append_form_does_not_open_older_history(lake):
     tables, next_day = load_all(lake, APPENDED, [LOADS[0]]), max(row[1] for row in LOADS[0]) + timedelta(days=1)
     later = [[(key, next_day + timedelta(days), "UD"[key % 2], 0, "x") for key in range(30)] for days in (1, 1, 0)]
