@@ -43,6 +43,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def sample_rate(spark: SparkSession, weight: int = 1) -> float:
+    """The share of rows from which hot keys are found, if each row counts `weight` times."""
+    return min(1.0, SAMPLES_PER_HOT_KEY / max(2, hot_key_rows(spark) // weight))
+
+
 def small_input_bytes(spark: SparkSession) -> int:
     """The input size below which no job is spent on planning, set by `spark.siltbed.smallInputBytes`."""
     return int(spark.conf.get(SMALL_INPUT_BYTES, str(DEFAULT_SMALL_INPUT_BYTES)))
@@ -78,16 +83,25 @@ class HotKeys:
     piece_rows: float
 
     @staticmethod
-    def find(rows: DataFrame, keys: Sequence[str], largest_key: float = math.inf, weight: int = 1) -> HotKeys:
-        """Count a sample of the key columns. A small input, or a low bound on the `largest_key`, saves that job."""
+    def find(
+        rows: DataFrame,
+        keys: Sequence[str],
+        largest_key: float = math.inf,
+        weight: int = 1,
+        sample: DataFrame | None = None,
+    ) -> HotKeys:
+        """Count a sample of the key columns. A small input, or a low bound on the `largest_key`, saves that job.
+
+        A `sample` that is already drawn at `sample_rate` saves reading `rows`.
+        """
         threshold = max(2, hot_key_rows(rows.sparkSession) // weight)
         if largest_key < threshold or is_small(rows):
             return HotKeys(tuple(keys), {}, threshold)
-        rate = min(1.0, SAMPLES_PER_HOT_KEY / threshold)
+        rate = sample_rate(rows.sparkSession, weight)
+        if sample is None:
+            sample = rows.select(*quote_all(keys)).sample(rate, seed=0)
         largest = (
-            rows.select(*quote_all(keys))
-            .sample(rate, seed=0)
-            .groupBy(F.expr(f"xxhash64({column_list(keys)})"))
+            sample.groupBy(F.expr(f"xxhash64({column_list(keys)})"))
             .count()
             .where(f"count >= {threshold * rate}")
             .orderBy("count", ascending=False)

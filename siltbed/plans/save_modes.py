@@ -35,6 +35,7 @@ class Batch:
     """What a save mode is given: the `columns` of the `checked` rows, of which `row_count` pass all `rules`.
 
     Those fall into `buckets` and, if they are changes, were made from the first to the last of `days`.
+    `sample` holds some of them, if they were sampled for hot keys while they were checked.
     """
 
     target: Target
@@ -48,6 +49,7 @@ class Batch:
     row_count: int
     buckets: Collection[int]
     days: tuple[date, date]
+    sample: DataFrame | None = None
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -67,7 +69,8 @@ class SaveMode:
 
     A mode that `takes_snapshots` treats the keys that a load lacks as deleted. One that `replaces_columns` is
     not bound by the stored ones. One that `derives_rows` stores something other than what it is given, so its
-    tables take no other mode; only a full load can rebuild them, if the mode has a way to `reload`.
+    tables take no other mode; only a full load can rebuild them, if the mode has a way to `reload`. One that
+    `wants_sample` has it drawn while the rows are checked, to find their hot keys without another pass.
     """
 
     stage: Callable[[Batch], list[StagedWrite]]
@@ -76,6 +79,7 @@ class SaveMode:
     replaces_columns: bool = False
     derives_rows: bool = False
     reload: Callable[[Batch], list[StagedWrite]] | None = None
+    wants_sample: bool = False
 
 
 def load_type(mode: str) -> str:
@@ -179,7 +183,7 @@ def _type4_load(batch: Batch, insert_only: bool) -> tuple[Type4Tables, Incoming]
         raise SchemaMismatch(f"history loads work out {sorted(taken)} themselves; rename those columns")
     batch.table.snapshot().definition.accepting(batch.rows.schema, target.merge_schema)
     tables = Type4Tables.open(batch.lake, target.name, target.change_log, insert_only=insert_only)
-    return tables, Incoming(batch.rows, batch.row_count, batch.buckets, *batch.days)
+    return tables, Incoming(batch.rows, batch.row_count, batch.buckets, *batch.days, sample=batch.sample)
 
 
 SAVE_MODES = {
@@ -191,7 +195,11 @@ SAVE_MODES = {
     "merge_compare": SaveMode(_compare, needs="keys", takes_snapshots=True),
     "merge_cdc": SaveMode(_apply_changes, needs="change_log", derives_rows=True, reload=_reapply_changes),
     "scd2": SaveMode(_scd2, needs="keys", takes_snapshots=True, derives_rows=True),
-    "type4_merge": SaveMode(_type4_versioned, "change_log", derives_rows=True, reload=partial(_type4_reloaded, False)),
-    "type4_append": SaveMode(_type4_appended, "change_log", derives_rows=True, reload=partial(_type4_reloaded, True)),
+    "type4_merge": SaveMode(
+        _type4_versioned, "change_log", derives_rows=True, reload=partial(_type4_reloaded, False), wants_sample=True
+    ),
+    "type4_append": SaveMode(
+        _type4_appended, "change_log", derives_rows=True, reload=partial(_type4_reloaded, True), wants_sample=True
+    ),
 }
 LOAD_TYPES = tuple(dict.fromkeys(map(load_type, SAVE_MODES)))

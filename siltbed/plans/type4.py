@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from siltbed.functions.expressions import literal, quote_all
 from siltbed.operators.key_filter import USEFUL_KEYS, KeyFilter
-from siltbed.operators.skew import HotKeys, having_keys, hot_key_rows
+from siltbed.operators.skew import HotKeys, having_keys, hot_key_rows, sample_rate
 from siltbed.operators.versions import (
     FROM_CURRENT,
     FROM_FEED,
@@ -59,7 +59,7 @@ _KEY_ROWS = "_key_rows"
 class Incoming:
     """Valid rows to load, with their number, the buckets into which they fall and days between which they lie.
 
-    `hot_buckets` are those known to get a hot key.
+    `hot_buckets` are those known to get a hot key. A `sample` of the rows is drawn at `sample_rate`.
     """
 
     rows: DataFrame
@@ -68,6 +68,7 @@ class Incoming:
     first_day: date = date.min
     last_day: date = date.max
     hot_buckets: Collection[int] = ()
+    sample: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -154,7 +155,7 @@ class Type4Tables:
 
         Older ones can neither repeat nor supersede an incoming change, and their partitions are not even listed.
         """
-        log = self.log
+        log, sample = self.log, incoming.sample
         if _load_count(self.history) > _load_count(self.current):
             # Any current row may be one that a stopped load has appended, so this one checks them all.
             history = self.history.snapshot()
@@ -165,9 +166,14 @@ class Type4Tables:
             known, matters = recent.affected, f"{log.day} >= {literal(incoming.first_day)}"
         if known.columns:
             known = known.where(matters).select(*quote_all([*log.keys, log.time, log.flag]))
+            if sample is not None:
+                # The current table has one row per key, so it makes no key hot and is not sampled.
+                drawn = known.sample(sample_rate(known.sparkSession), seed=0)
+                sample = sample.unionByName(drawn, allowMissingColumns=True)
 
         prefer = (f"{ORIGIN} = '{FROM_HISTORY}' DESC", ORIGIN, *log.prefer)
-        changes = self._versioned(_candidates(current.affected, known, incoming.rows), incoming, prefer)
+        candidates = _candidates(current.affected, known, incoming.rows)
+        changes = self._versioned(candidates, incoming, prefer, HotKeys.find(candidates, log.keys, sample=sample))
         changes, counts = _counting_new(changes.where(f"{ORIGIN} <> '{FROM_HISTORY}'"))
         rows = current.add_untouched(changes, "true AS active")
         writes = self._stage_both(rows, _without_validity(rows), current.snapshot, Replace.NOTHING, incoming)
@@ -177,7 +183,8 @@ class Type4Tables:
         """Stage both tables as a first load of `incoming` leaves them, in the place of whatever they hold."""
         nothing = self.current.snapshot().with_folders(()).read()
         candidates = _candidates(nothing, nothing, incoming.rows)
-        rows, counts = _counting_new(self._versioned(candidates, incoming, self.log.prefer))
+        hot = HotKeys.find(candidates, self.log.keys, sample=incoming.sample)
+        rows, counts = _counting_new(self._versioned(candidates, incoming, self.log.prefer, hot))
         columns = rows.columns if versioned else _without_validity(rows)
         writes = self._stage_both(rows, columns, self.current.snapshot(), Replace.DERIVED_ROWS, incoming)
         return _marked(self._counted(writes, date.min), mark, counts if incoming.row_count else None)

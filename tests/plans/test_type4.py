@@ -7,11 +7,22 @@ import pytest
 
 from siltbed import Run, TableDefinition, Target
 from siltbed.errors import AppendOnlyViolation, LoadTypeRefused, SchemaMismatch
+from siltbed.operators.skew import SMALL_INPUT_BYTES
 from siltbed.plans import type4
 from siltbed.plans.type4 import Type4Tables
 from siltbed.runtime import Workspace
 from siltbed.tables import Snapshot
-from tests.support import CHANGES, LOG, ReadCounter, bag, frame, random_changes, unreadable, versions_by_hand
+from tests.support import (
+    CHANGES,
+    LOG,
+    ReadCounter,
+    bag,
+    frame,
+    random_changes,
+    session_setting,
+    unreadable,
+    versions_by_hand,
+)
 
 NAME = "raw.items"
 LAYOUT = TableDefinition(bucket_by=("id",), buckets=4)
@@ -148,6 +159,33 @@ def test_changes_that_cannot_be_placed_are_quarantined_without_any_declared_cons
     assert dict(broken.collect()) == {1: "id_not_null", 2: "at_not_null", 3: "flag_known"}
 
 
+def test_a_load_is_read_once_to_check_it_and_once_to_write_it(spark, lake):
+    valid, invalid = updates(1, [0, 0, 1]), [*updates(None, [0, 0]), (2, None, "U", 0, None)]
+    counter = ReadCounter()
+    with session_setting(spark, SMALL_INPUT_BYTES, "0"):
+        counts = APPENDED.load(lake, counter.watch(frame(CHANGES, [*valid, *invalid]))).counts()
+    assert (counts.written, counts.quarantined) == (3, 3)
+    assert bag(row[:5] for row in lake.table(f"{NAME}_quarantine").read().collect()) == bag(invalid)
+    assert_holds(Type4Tables.open(lake, NAME, LOG), [valid])
+    assert counter.rows == 2 * len([*valid, *invalid])
+
+
+def test_empty_and_clean_loads_quarantine_nothing_even_with_a_column_of_no_type(lake):
+    for changes in ([], updates(1, [0, 1])):
+        counts = APPENDED.load(lake, frame(CHANGES, changes)).counts()
+        assert (counts.written, counts.quarantined) == (len(changes), 0)
+    APPENDED.load(lake, frame(CHANGES, updates(1, [2])).selectExpr("* EXCEPT (value)", "NULL AS value"))
+    assert bag(lake.table(NAME).read().select("arrival", "value")) == bag([(2, None)])
+    assert not lake.table(f"{NAME}_quarantine").snapshot().folders
+
+
+def test_the_append_form_splits_a_key_that_is_hot_only_with_its_recent_history(lake, splitting):
+    loads = [updates(0, range(15)), updates(0, range(15, 30))]
+    tables = load_all(lake, APPENDED, loads)
+    assert len(history_files_of(tables, 0)) > len(loads)
+    assert_holds(tables, loads)
+
+
 @both_forms
 def test_a_column_that_versioning_would_overwrite_is_refused(lake, target):
     with pytest.raises(SchemaMismatch, match="version"):
